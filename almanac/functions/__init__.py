@@ -1 +1,5 @@
-"""Column expressions: text, numbers, local times, wind labels and JSON documents."""
+"""Column expressions: text, numbers, local times, wind labels and JSON documents.
+
+Their arguments are column names or SQL expressions. Each is parsed as one SQL text, which keeps the
+planning of wide rows to a few calls into the JVM.
+"""

@@ -9,35 +9,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The types that Spark gives parsed JSON values.
+JSON_KINDS = {
+    "VOID": "null",
+    "STRING": "text",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
 
-def json_value(rows: DataFrame, text_column: str) -> Column:
-    """The text in a column of ``rows`` as a variant; null unless the whole text is one JSON value.
+# Any JSON object, and nothing else, can be cast to this type.
+ANY_OBJECT = "struct<>"
+
+
+def json_value(rows: DataFrame, text_column: str, as_type: str = "variant") -> Column:
+    """The text in a column of ``rows``, parsed; null unless the whole text is one JSON value of that type.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
     first element of an array whose second is a hash of the text: the hash is found in its place only
     if the text was exactly one value. A member name may repeat, and the last one then counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text_column).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text_column, F.lit(","), seal, F.lit("]")))
-    sealed = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == seal)
-    return F.try_variant_get(F.get(sealed, 0), "$[0]", "variant")
+    seal = f"string(xxhash64({text_column}))"
+    pair = f"try_parse_json(concat('[', {text_column}, ',', {seal}, ']'))"
+    sealed = f"get(filter(array({pair}), pair -> try_variant_get(pair, '$[1]', 'string') = {seal}), 0)"
+    return F.expr(f"try_variant_get({sealed}, '$[0]', '{as_type}')")
 
 
-def json_kind(value: Column | str) -> Column:
+def json_kind(value: str) -> Column:
     """What a variant holds: ``null``, ``text``, ``number``, ``boolean``, ``object`` or ``array``."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(spark_type.startswith("DECIMAL") | spark_type.isin("BIGINT", "DOUBLE"), "number")
-        .when(spark_type == "STRING", "text")
-        .when(spark_type != "VOID", F.lower(spark_type))
-        .otherwise("null")
-    )
+    kinds = ", ".join(f"'{spark_type[:3]}', '{kind}'" for spark_type, kind in JSON_KINDS.items())
+    return F.expr(f"map({kinds})[left(schema_of_variant({value}), 3)]")
 
 
-def scalar_text(value: Column) -> Column:
+def scalar_text(value: str) -> Column:
     """A JSON string, number or boolean as text; null for anything else."""
-    return F.when(json_kind(value).isin("text", "number", "boolean"), value.cast("string"))
+    return F.expr(f"if(contains(schema_of_variant({value}), '<'), NULL, string({value}))")
 
 
 def text_members(*names: str) -> str:

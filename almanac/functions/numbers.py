@@ -9,48 +9,55 @@ from pyspark.sql import functions as F
 NUMBER_TEXT = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 
-def is_finite(number: Column | str) -> Column:
-    """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
-    return F.abs(number) < float("inf")
+def is_finite(*numbers: str) -> Column:
+    """Whether none of the numbers is infinite or NaN, which Spark orders above infinity; null for a null."""
+    return F.expr(" AND ".join(f"abs({number}) < double('inf')" for number in numbers))
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: str) -> Column:
     """The finite number that ``text`` spells, else null.
 
     A plain cast is too generous for feed values: it accepts ``1d``, ``0x1p3`` and ``NaN``.
     """
-    number = F.regexp_extract(text, NUMBER_TEXT, 1).try_cast("double")
+    return F.expr(_number(text))
+
+
+def count_numbers(texts: str) -> Column:
+    """How many texts in an array spell a finite number."""
+    return F.expr(f"size(filter({texts}, text -> {_number('text')} IS NOT NULL))")
+
+
+def _number(text: str) -> str:
+    number = f"try_cast(regexp_extract({text}, r'{NUMBER_TEXT}', 1) AS double)"
     # Dropping the infinities from a one-element array evaluates the pattern once; a CASE would do so twice.
-    finite = F.array_remove(F.array_remove(F.array(number), float("inf")), float("-inf"))
-    return F.get(finite, 0)
+    return f"get(array_remove(array_remove(array({number}), double('inf')), double('-inf')), 0)"
 
 
-def whole_number(number: Column) -> Column:
+def whole_number(number: str) -> Column:
     """``number`` as an int, or null if it has a fraction or doesn't fit."""
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    return F.expr(f"if(({number}) = rint({number}), try_cast({number} AS int), NULL)")
 
 
-def nan_to_null(number: Column | str) -> Column:
+def nan_to_null(number: str) -> Column:
     """Null in place of NaN, so that a missing value has one spelling."""
-    return F.nanvl(number, F.lit(None))
+    return F.expr(f"nanvl({number}, NULL)")
 
 
-def to_six_places(degrees: Column) -> Column:
+def to_six_places(degrees: str) -> Column:
     """``degrees`` rounded half to even at the sixth decimal, in double arithmetic."""
-    return F.rint(degrees * 1e6) / 1e6
+    return F.expr(f"rint(({degrees}) * 1e6) / 1e6")
 
 
-def is_located(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
-    """Whether a row has a usable position: both of its parts are finite."""
-    return is_finite(latitude) & is_finite(longitude)
+def is_located() -> Column:
+    """Whether a row has a usable position: its ``latitude`` and ``longitude`` are finite."""
+    return is_finite("latitude", "longitude")
 
 
-def squared_length(north: Column, east: Column) -> Column:
+def squared_length(north: str, east: str) -> Column:
     """The squared planar length of a difference in degrees, which is how nearness is measured."""
-    return north * north + east * east
+    return F.expr(f"({north}) * ({north}) + ({east}) * ({east})")
 
 
-def rounded_percentage(part: Column, total: Column) -> Column:
+def rounded_percentage(part: str, total: str) -> Column:
     """``100 * part / total`` for two counts, rounded half up to two decimals without floating error."""
-    hundredths = F.call_function("div", part * 20000 + total, total * 2)
-    return hundredths / 100
+    return F.expr(f"((({part}) * 20000 + ({total})) div (({total}) * 2)) / 100")

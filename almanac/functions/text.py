@@ -13,17 +13,17 @@ WHITE_SPACE = (
 )
 
 
-def trimmed(text: Column | str) -> Column:
+def trimmed(text: str) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.expr(f"btrim({text}, '{WHITE_SPACE}')")
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: str) -> Column:
     """Trimmed text, with the empty text in place of null."""
-    return F.coalesce(trimmed(text), F.lit(""))
+    return trimmed(f"coalesce({text}, '')")
 
 
-def join_text(separator: str, first: Column | str, *others: Column | str) -> Column:
+def join_text(separator: str, *parts: str) -> Column:
     """The parts joined by ``separator``; unlike ``concat_ws``, null if any part is missing."""
     between = F.lit(separator)
-    return F.concat(first, *(piece for part in others for piece in (between, part)))
+    return F.concat(*[piece for part in parts for piece in (between, F.expr(part))][1:])

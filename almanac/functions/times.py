@@ -28,40 +28,38 @@ def local_now(zone: str = LOCAL_ZONE) -> datetime:
 
 def local_literal(moment: date | datetime) -> Column:
     """A local time as a literal; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def parse_local_time(text: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    """ISO time text as wall-clock time in ``zone``; null if unreadable. Without an offset it is local."""
-    clock = F.regexp_extract(text, TIME_TEXT, 1).try_cast("timestamp_ntz")
-    offset = F.regexp_extract(text, TIME_TEXT, 2)
-    # "+05:30" becomes 530 and "-05:30" becomes -530, so that both parts carry the sign.
-    digits = F.translate(offset, "Z:", "0").try_cast("int")
-    in_utc = clock - F.make_dt_interval(hours=(digits / 100).cast("int"), mins=digits % 100)
-    return F.when(offset == "", clock).otherwise(F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc))
+def parse_local_time(text: str, zone: str = LOCAL_ZONE) -> Column:
+    """ISO time text as wall-clock time in the named ``zone``; null if unreadable. Without an offset it is local."""
+    clock = f"try_cast(regexp_extract({text}, r'{TIME_TEXT}', 1) AS timestamp_ntz)"
+    offset = f"regexp_extract({text}, r'{TIME_TEXT}', 2)"
+    ahead_of_utc = f"CAST(replace({offset}, 'Z', '0:00') AS INTERVAL HOUR TO MINUTE)"
+    return F.expr(f"if({offset} = '', {clock}, convert_timezone('UTC', '{ZoneInfo(zone)}', {clock} - {ahead_of_utc}))")
 
 
-def date_of(moment: Column | str) -> Column:
+def date_of(moment: str) -> Column:
     """The calendar date of a local time."""
-    return (F.col(moment) if isinstance(moment, str) else moment).cast("date")
+    return F.expr(f"date({moment})")
 
 
-def cut_to_second(moment: Column) -> Column:
+def cut_to_second(moment: str) -> Column:
     """A local time without its fraction of a second."""
-    midnight = date_of(moment).cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", (moment - midnight).cast("bigint"), midnight)
+    midnight = f"CAST(date({moment}) AS timestamp_ntz)"
+    return F.expr(f"{midnight} + CAST(bigint(({moment}) - {midnight}) AS INTERVAL SECOND)")
 
 
-def cut_to_hour(moment: Column | str) -> Column:
+def cut_to_hour(moment: str) -> Column:
     """The start of the clock hour that holds a local time."""
-    return F.timestamp_add("HOUR", F.hour(moment), date_of(moment).cast("timestamp_ntz"))
+    return F.expr(f"CAST(date({moment}) AS timestamp_ntz) + CAST(hour({moment}) AS INTERVAL HOUR)")
 
 
-def hour_number(moment: Column | str) -> Column:
+def hour_number(moment: str) -> Column:
     """Whole clock hours since the start of 1970, so that consecutive hours differ by one."""
-    return F.unix_date(date_of(moment)).cast("bigint") * 24 + F.hour(moment)
+    return F.expr(f"unix_date(date({moment})) * 24L + hour({moment})")
 
 
-def hour_start(number: Column | str) -> Column:
+def hour_start(number: str) -> Column:
     """The local time at which the hour with this :func:`hour_number` starts."""
-    return F.timestamp_add("HOUR", number, local_literal(date(1970, 1, 1)))
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + CAST({number} AS INTERVAL HOUR)")

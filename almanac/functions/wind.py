@@ -5,29 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from almanac.functions.numbers import is_finite
-
 # The 16 points of the compass, clockwise from north.
 COMPASS_POINTS = "N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW"
 SECTOR_DEGREES = 22.5
 
 
-def compass_sector(degrees: Column) -> Column:
+def _sector(degrees: str) -> str:
+    half_sectors = f"floor(({degrees}) % 360 / {SECTOR_DEGREES / 2}D)"
+    return f"if(abs({degrees}) < double('inf'), int(pmod(shiftright({half_sectors} + 1, 1), 16)), NULL)"
+
+
+def compass_sector(degrees: str) -> Column:
     """The sector, 0 (north) to 15, of any finite angle. A boundary belongs to the next one clockwise."""
-    half_sectors = F.floor(degrees % 360 / (SECTOR_DEGREES / 2))
-    return F.when(is_finite(degrees), F.pmod(F.shiftright(half_sectors + 1, 1), 16).cast("int"))
+    return F.expr(_sector(degrees))
 
 
-def sector_label(sector: Column) -> Column:
+def sector_label(sector: str) -> Column:
     """The name of a compass sector."""
-    return F.get(F.split(F.lit(COMPASS_POINTS), " "), sector)
+    return F.expr(f"get(split('{COMPASS_POINTS}', ' '), {sector})")
 
 
-def wind_compass(degrees: Column) -> Column:
+def wind_compass(degrees: str) -> Column:
     """The 16-point label of a wind direction; null unless the angle is finite."""
-    return sector_label(compass_sector(degrees))
+    return sector_label(_sector(degrees))
 
 
-def wind_label(supplied: Column, degrees: Column) -> Column:
+def wind_label(supplied: str, degrees: str) -> Column:
     """The label that the service supplied, even an empty one, else the compass label."""
-    return F.coalesce(supplied, wind_compass(degrees))
+    return F.coalesce(F.expr(supplied), wind_compass(degrees))

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
-    """The first whole row of each key. Null key parts equal each other.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first whole row of each key by ``order``, which holds SQL sort items. Null key parts are equal.
 
     Spark plans a filter on ``row_number`` as a group limit that also runs before the shuffle. Each
     map task therefore sends one row per key, and a hot key never gathers in one task.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def last_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last whole row of each key; a null in ``order`` counts as earliest."""
-    return first_per_key(rows, key, [F.desc(name) for name in order])
+    return first_per_key(rows, key, [f"{name} DESC" for name in order])
 
 
 def first_seen(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:

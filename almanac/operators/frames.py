@@ -7,7 +7,6 @@ from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from almanac.functions.numbers import nan_to_null
 from almanac.functions.times import local_literal
@@ -31,7 +30,8 @@ def conform(rows: DataFrame, schema: Schema, sources: Mapping[str, str] | None =
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return conform(spark.range(0).drop("id"), schema).limit(0)
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return spark.sql(f"SELECT {columns} WHERE false")
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def in_date_range(rows: DataFrame, column: str, start: date | None, end: date |
     """
     if start is None or end is None:
         return rows
-    kind = rows.schema[column].dataType
-    return rows.where(F.col(column).between(*(F.lit(bound.isoformat()).cast(kind) for bound in (start, end))))
+    kind = dict(rows.dtypes)[column]
+    return rows.where(f"`{column}` BETWEEN {kind} '{start.isoformat()}' AND {kind} '{end.isoformat()}'")
 
 
 def stack(batches: Iterable[DataFrame]) -> DataFrame:

@@ -19,15 +19,16 @@ class LookupKeyError(ValueError):
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a frame with at most one row per ``key``; null matches null.
+    """Join ``rows``, among which any key may be hot, to a frame with one or a few rows per key. Null matches null.
 
-    This is also the way to bring an aggregate back to its rows. Adaptive execution splits a hot key
-    only if both sides come straight from a shuffle; a plain join would reuse the aggregate's
-    partitioning and lose that, whereas a null-safe join shuffles both sides on keys of its own.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and no later
+    step relies on the join's partitioning. A plain join next to an aggregate or window on the same
+    columns fails those tests. A null-safe one shuffles on keys of its own, and so always meets them.
     """
     hidden = {name: f"_key_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in hidden.items()]
-    return rows.join(per_key.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
+    renamed = per_key.toDF(*(hidden.get(name, name) for name in per_key.columns))
+    matches = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in hidden.items()))
+    return rows.join(renamed, matches, how).drop(*hidden.values())
 
 
 def lookup_unique(rows: DataFrame, table: DataFrame, key: Sequence[str], required: bool = False) -> DataFrame:

@@ -45,7 +45,7 @@ def upsert(
     else:
         untouched = stored.join(keyed.select(*key).distinct(), list(key), "left_anti")
         merged = [untouched, last_per_key(keyed, key, order) if order else keyed]
-    return stack([*merged, batch.where(~has_key(key))]).select(*stored.columns)
+    return stack([*merged, batch.where(~has_key(key))]).selectExpr(*stored.columns)
 
 
 def _update_columns(
@@ -58,24 +58,23 @@ def _update_columns(
     on_update: Mapping[str, Column],
 ) -> DataFrame:
     """A new key is inserted from its first row; every further row of a key is a conflict."""
-    position = F.struct(*(order or key))
+    position = f"struct({', '.join(order or key)})"
     changes = batch.groupBy(*key).agg(
-        F.min_by(F.struct(*key, *supplied), position).alias("_first"),
-        F.max_by(F.struct(*key, *updated), position).alias("_last"),
-        F.count("*").alias("_rows"),
+        F.expr(f"min_by(struct({', '.join([*key, *supplied])}), {position}) AS _first"),
+        F.expr(f"max_by(struct({', '.join([*key, *updated])}), {position}) AS _last"),
+        F.expr("count(*) AS _rows"),
     )
-    was_stored = F.col("_stored").isNotNull()
-    conflicted = F.col("_rows") > F.when(was_stored, 0).otherwise(1)
-    after_conflict = {**{name: F.col("_last")[name] for name in updated}, **on_update}
+    conflicted = "_rows > if(_stored, 0, 1)"
 
-    def merged(name: str) -> Column:
-        value = F.when(was_stored, F.col(name)).otherwise(F.col("_first")[name] if name in supplied else None)
-        if name in after_conflict:
-            value = F.when(conflicted, after_conflict[name]).otherwise(value)
-        return value.alias(name)
+    def merged(name: str) -> str:
+        inserted = f"if(_stored, {name}, {f'_first.{name}' if name in supplied else 'NULL'})"
+        return f"if({conflicted}, _last.{name}, {inserted}) AS {name}" if name in updated else f"{inserted} AS {name}"
 
-    both = stored.withColumn("_stored", F.lit(True)).join(changes, list(key), "full")
-    return both.select(*key, *(merged(name) for name in stored.columns if name not in key))
+    both = stored.selectExpr("*", "true AS _stored").join(changes, list(key), "full")
+    rows = both.selectExpr(*key, *(merged(name) for name in stored.columns if name not in key), f"{conflicted} AS _hit")
+    return rows.withColumns(
+        {name: F.when(rows["_hit"], value).otherwise(rows[name]) for name, value in on_update.items()}
+    )
 
 
 def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -85,9 +84,9 @@ def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Seq
     return firsts.join(stored.select(*key), list(key), "left_anti").unionByName(batch.where(~has_key(key)))
 
 
-def keep_best(stored: DataFrame, batch: DataFrame, key: Sequence[str], preference: Sequence[Column]) -> DataFrame:
+def keep_best(stored: DataFrame, batch: DataFrame, key: Sequence[str], preference: Sequence[str]) -> DataFrame:
     """One row per key from both frames: the first by ``preference``, over columns that are stored too.
 
     Since stored rows compete on equal terms, neither the order of batches nor a replay matters.
     """
-    return first_per_key(stored.unionByName(batch.select(*stored.columns)), key, preference)
+    return first_per_key(stored.unionByName(batch.selectExpr(*stored.columns)), key, preference)

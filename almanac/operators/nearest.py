@@ -23,6 +23,9 @@ from almanac.schemas import POSITION
 
 LEVEL_BITS = 4
 
+# About 10 MB in memory.
+MAX_BROADCAST_BOXES = 100_000
+
 
 class NearestJoin:
     """Finds, for any number of frames, the nearest of one set of candidates.
@@ -39,7 +42,8 @@ class NearestJoin:
         spots = first_per_key(candidates.where(is_located()), self._spot, tie_order)
         along_curve = number_rows(spots.withColumn("_curve", _z_order()), [*within, "_curve", *POSITION], "_node", 0)
         self._points = along_curve.drop("_curve").withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
-        self._last_node = (self._points.groupBy(*within).count().agg(F.max("count")).first()[0] or 1) - 1
+        sizes = self._points.groupBy(*within).count().selectExpr("sum(count)", "count(*)", "max(count)").first()
+        self._size, self._groups, self._largest_group = (size or 1 for size in sizes)
 
     def attach_to(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         """``rows`` with ``columns`` of their nearest candidate, which may include ``distance2``.
@@ -51,28 +55,35 @@ class NearestJoin:
 
     def search(self, rows: DataFrame) -> DataFrame:
         """One row per distinct position in ``rows``, with its nearest candidate and ``distance2``."""
-        positions = spread(rows.where(is_located()).select(*self._spot).distinct(), *self._spot)
-        top = max(self._last_node.bit_length() - 1, 0) // LEVEL_BITS
+        positions = spread(rows.where(is_located()).selectExpr(*self._spot).distinct(), *self._spot)
+        top = max((self._largest_group - 1).bit_length() - 1, 0) // LEVEL_BITS
         if self._within:
-            pairs = positions.join(self._level(top), self._within)
+            pairs = attach(positions, self._level(top), self._within, "inner")
         else:
-            top_nodes = F.expr(f"explode(sequence(0L, {self._last_node >> (top * LEVEL_BITS)}L))")
-            pairs = positions.withColumn("_node", top_nodes).join(self._level(top), "_node")
+            top_nodes = f"explode(sequence(0L, {(self._largest_group - 1) >> (top * LEVEL_BITS)}L)) AS _node"
+            pairs = positions.selectExpr("*", top_nodes).join(self._level(top), "_node")
 
         for level in reversed(range(top)):
-            children = self._level(level).withColumn("_parent", F.shiftright("_node", LEVEL_BITS))
-            pairs = self._promising(pairs).join(children, [*self._within, "_parent"])
+            children = self._level(level).selectExpr("*", f"shiftright(_node, {LEVEL_BITS}) AS _parent")
+            pairs = attach(self._promising(pairs), children, [*self._within, "_parent"], "inner")
 
-        distance2 = squared_length(F.expr("latitude - _lat"), F.expr("longitude - _lon"))
+        distance2 = squared_length("latitude - _lat", "longitude - _lon")
         return first_per_key(pairs.withColumn("distance2", distance2), self._spot, ["distance2", *self._tie_order])
 
     def _level(self, level: int) -> DataFrame:
-        """The candidates themselves at level 0, and above it the boxes around them."""
+        """The candidates themselves at level 0, and above it the boxes around them.
+
+        Levels that the counts prove small are broadcast, so positions descend them without a shuffle.
+        """
         if level == 0:
             return self._points
-        box = F.shiftright("_node", level * LEVEL_BITS).alias("_node")
+        shift = level * LEVEL_BITS
         edges = ("min(_lat) AS _south", "max(_lat) AS _north", "min(_lon) AS _west", "max(_lon) AS _east")
-        return self._points.groupBy(*self._within, box).agg(*map(F.expr, edges))
+        boxes = self._points.groupBy(
+            *self._within, F.expr(f"shiftright(_node, {shift}) AS _node")
+        ).agg(*map(F.expr, edges))
+        most_boxes = (self._size >> shift) + self._groups
+        return F.broadcast(boxes) if most_boxes <= MAX_BROADCAST_BOXES else boxes
 
     def _promising(self, pairs: DataFrame) -> DataFrame:
         """Drop the boxes that lie farther from a position than some candidate is sure to be.

@@ -25,15 +25,24 @@ SUSPECT_DEGREES = 0.5
 STRETCH_BITS = 16
 
 
-def geocoder_query(name: Column | str) -> Column:
+def names_to_geocode(places: DataFrame) -> DataFrame:
+    """The distinct English names, ``name_en``, of the provinces and districts in a place list."""
+    return places.selectExpr("explode(array(province, district)) AS name_en").dropna().distinct()
+
+
+def geocoder_query(name: str) -> Column:
     """What the geocoder is asked for a place with this English name."""
-    return join_text(", ", name, F.lit(COUNTRY_EN))
+    return join_text(", ", name, repr(COUNTRY_EN))
 
 
 def _with_answer(rows: DataFrame, geocodes: DataFrame, origin: str, query: Column, flag: str) -> DataFrame:
     """Move rows to the newest located answer of ``origin`` to their query, and ``flag`` those that have one."""
     answers = last_per_key(geocodes.where((F.col("origin") == origin) & is_located()), ["query_text"], ["geocode_id"])
-    found = attach(rows.withColumn("query_text", query), answers.select("query_text", F.struct(*POSITION).alias("answer")), ["query_text"])
+    found = attach(
+        rows.withColumn("query_text", query),
+        answers.select("query_text", F.struct(*POSITION).alias("answer")),
+        ["query_text"],
+    )
     moved = {name: F.coalesce(f"answer.{name}", name) for name in POSITION}
     return found.withColumns({**moved, flag: F.col("answer").isNotNull()}).drop("query_text", "answer")
 
@@ -64,7 +73,9 @@ def postal_code_lists(places: DataFrame) -> DataFrame:
     stretches = places.groupBy(*PROVINCE, F.shiftright("row_no", STRETCH_BITS).alias("stretch")).agg(
         F.expr("sort_array(collect_list(struct(row_no, postal_code))).postal_code AS codes")
     )
-    return stretches.groupBy(*PROVINCE).agg(F.expr("flatten(sort_array(collect_list(struct(stretch, codes))).codes) AS postal_code"))
+    return stretches.groupBy(*PROVINCE).agg(
+        F.expr("flatten(sort_array(collect_list(struct(stretch, codes))).codes) AS postal_code")
+    )
 
 
 def provinces(hierarchy: Hierarchy, geocodes: DataFrame, regions: DataFrame) -> DataFrame:
@@ -84,7 +95,9 @@ def with_postal_codes(province_rows: DataFrame, hierarchy: Hierarchy) -> DataFra
 
 def districts(hierarchy: Hierarchy, geocodes: DataFrame) -> DataFrame:
     """Every district with its position: corrected by hand, else geocoded by name, else (0, 0)."""
-    table = hierarchy.districts.selectExpr("district_id AS id", "postal_code", "district_thai AS name_th", "district AS name_en", "row_no")
+    table = hierarchy.districts.selectExpr(
+        "district_id AS id", "postal_code", "district_thai AS name_th", "district AS name_en", "row_no"
+    )
     return apply_corrections(geocode(table, geocodes), geocodes)
 
 
@@ -105,8 +118,10 @@ def subdistricts(hierarchy: Hierarchy) -> DataFrame:
         F.col("subdistrict").alias("name_en"),
         F.col("subdistrict_thai").alias("name_th"),
         *POSITION,
-        join_text(", ", "subdistrict", "district", "province", F.lit(COUNTRY_EN)).alias("full_address_eng"),
-        join_text(", ", "subdistrict_thai", "district_thai", "province_thai", F.lit(COUNTRY_TH)).alias("full_address_th"),
+        join_text(", ", "subdistrict", "district", "province", repr(COUNTRY_EN)).alias("full_address_eng"),
+        join_text(
+            ", ", "subdistrict_thai", "district_thai", "province_thai", repr(COUNTRY_TH)
+        ).alias("full_address_th"),
     )
 
 
@@ -127,7 +142,7 @@ def audit_geocodes(hierarchy: Hierarchy, geocodes: DataFrame, suspect_degrees: f
             *(F.expr(f"max(median) FILTER (WHERE axis = '{axis}') AS centre_{axis}") for axis in POSITION),
         )
     )
-    distance = F.sqrt(squared_length(F.expr("latitude - centre_latitude"), F.expr("longitude - centre_longitude")))
+    distance = F.sqrt(squared_length("latitude - centre_latitude", "longitude - centre_longitude"))
     return (
         districts(hierarchy, geocodes)
         .select("id", "name_en", *POSITION)

@@ -30,7 +30,9 @@ MAX_BROADCAST_CENTRES = 2048
 DISTANCES_PER_STEP = 2**20
 
 
-def cluster_places(places: DataFrame, iterations: int = 10, max_broadcast_centres: int = MAX_BROADCAST_CENTRES) -> DataFrame:
+def cluster_places(
+    places: DataFrame, iterations: int = 10, max_broadcast_centres: int = MAX_BROADCAST_CENTRES
+) -> DataFrame:
     """Start a centre at each province's first located place and move the centres ``iterations`` times.
 
     Returns ``centre_id`` (that place's ``row_no``), the final position, and the ``place_count`` of the
@@ -48,9 +50,11 @@ def cluster_places(places: DataFrame, iterations: int = 10, max_broadcast_centre
 
 def _move_many_centres(centres: DataFrame, points: DataFrame) -> DataFrame:
     assigned = NearestJoin(centres, ["centre_id"]).attach_to(points, "centre_id")
-    moved = assigned.groupBy("centre_id").agg(*(F.avg(name).alias(name) for name in POSITION), F.count("*").alias("place_count"))
+    moved = assigned.groupBy("centre_id").agg(
+        *(F.avg(name).alias(name) for name in POSITION), F.count("*").alias("place_count")
+    )
     both = moved.where("centre_id IS NOT NULL").unionByName(centres.withColumn("place_count", F.lit(0)))
-    return materialize(first_per_key(both, ["centre_id"], [F.desc("place_count")]))
+    return materialize(first_per_key(both, ["centre_id"], ["place_count DESC"]))
 
 
 def _move_few_centres(centres: DataFrame, points: DataFrame) -> DataFrame:

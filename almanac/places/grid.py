@@ -27,15 +27,16 @@ def grid_entries(source_files: DataFrame) -> DataFrame:
         .selectExpr("file_id", "file_path", "well_formed", "posexplode_outer(points) AS (entry_no, key, point)")
         .where("entry_no IS NOT NULL OR NOT well_formed")
         .withColumn("point", F.try_variant_get("point", "$", text_members(*POSITION)))
+        .withColumns({name: parse_number(f"point.{name}") for name in POSITION})
     )
     problem = F.when(~F.col("well_formed"), "malformed_file")
     for name in POSITION:
-        problem = problem.when(F.col(f"point.{name}").isNotNull() & parse_number(f"point.{name}").isNull(), f"unreadable_{name}")
+        problem = problem.when(F.expr(f"point.{name} IS NOT NULL AND {name} IS NULL"), f"unreadable_{name}")
     return entries.select(
         *GRID_ORDER,
         "file_path",
         F.concat(F.lit("COOR"), "key").alias("id"),
-        *(to_six_places(parse_number(f"point.{name}")).alias(name) for name in POSITION),
+        *(to_six_places(name).alias(name) for name in POSITION),
         problem.alias("problem"),
     )
 

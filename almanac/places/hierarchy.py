@@ -73,14 +73,22 @@ def _with_ids(rows: DataFrame, prefix: str, name: str) -> DataFrame:
 def name_conflicts(places: DataFrame, kinds: Sequence[str] = tuple(CONFLICT_KINDS)) -> DataFrame:
     """The names that go with more than one spelling or parent, each with its most usual one."""
     tallies = (F.sum("place_rows").alias("place_rows"), F.min("first_row_no").alias("first_row_no"))
-    combinations = places.selectExpr("*", "1L AS place_rows", "row_no AS first_row_no").groupBy(*PROVINCE, *DISTRICT).agg(*tallies)
+    combinations = places.selectExpr(
+        "*", "1L AS place_rows", "row_no AS first_row_no"
+    ).groupBy(*PROVINCE, *DISTRICT).agg(*tallies)
     views = ", ".join(f"'{kind}', {', '.join(CONFLICT_KINDS[kind])}" for kind in kinds)
     return (
-        combinations.selectExpr("place_rows", "first_row_no", f"stack({len(kinds)}, {views}) AS (kind, name, postal_code, value)")
+        combinations.selectExpr(
+            "place_rows", "first_row_no", f"stack({len(kinds)}, {views}) AS (kind, name, postal_code, value)"
+        )
         .groupBy("kind", "name", "postal_code", "value")
         .agg(*tallies)
         .groupBy("kind", "name", "postal_code")
-        .agg(F.count("*").alias("variants"), F.expr("min_by(value, struct(-place_rows, first_row_no)) AS usual_value"), *tallies)
+        .agg(
+            F.count("*").alias("variants"),
+            F.expr("min_by(value, struct(-place_rows, first_row_no)) AS usual_value"),
+            *tallies,
+        )
         .where("variants > 1")
         .select("kind", "first_row_no", "name", "postal_code", "variants", "place_rows", "usual_value")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almanac.places import areas
 from almanac.places.clustering import cluster_places
+from almanac.places.grid import grid_entries
 from almanac.places.hierarchy import Hierarchy, name_conflicts
 from almanac.places.stations import observing_stations, station_entries
 from almanac.plans.location_tables import LocationTables
@@ -65,6 +66,17 @@ def build_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _location_tables(spark, data_dir).stations()
 
 
+def grid_file_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of the grid files, superseded ones included, with the reason if the grid rejects it or its file."""
+    return grid_entries(Inputs(spark, data_dir)["source_files"])
+
+
+def geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province and district name with its saved position, which shows the names still to be geocoded."""
+    inputs = Inputs(spark, data_dir)
+    return areas.geocode(areas.names_to_geocode(inputs["places"]), inputs["geocodes"])
+
+
 def nearest_coordinate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's nearest active forecast location and its squared distance."""
     inputs = Inputs(spark, data_dir)

@@ -46,8 +46,8 @@ def station_entries(source_files: DataFrame) -> DataFrame:
         *file,
         "well_formed",
         F.expr("if(entry IS NULL, NULL, position) AS entry_no"),
-        *(scalar_text(F.col(f"entry.{field}")).alias(name) for name, field in TEXT_FIELDS.items()),
-        *(parse_number(F.col(f"entry.{field}").cast("string")).alias(name) for name, field in POSITION_FIELDS.items()),
+        *(scalar_text(f"entry.{field}").alias(name) for name, field in TEXT_FIELDS.items()),
+        *(parse_number(f"string(entry.{field})").alias(name) for name, field in POSITION_FIELDS.items()),
         names_are_text.alias("names_are_text"),
     )
 
@@ -55,7 +55,9 @@ def station_entries(source_files: DataFrame) -> DataFrame:
 def province_ids_by_thai_name(hierarchy: Hierarchy) -> DataFrame:
     """Per Thai province name, its lowest-numbered ``province_id`` and how many ``ids`` it has."""
     named = hierarchy.provinces.where(has_key(PROVINCE))
-    return named.groupBy("province_thai").agg(F.min_by("province_id", "row_no").alias("province_id"), F.count("*").alias("ids"))
+    return named.groupBy("province_thai").agg(
+        F.min_by("province_id", "row_no").alias("province_id"), F.count("*").alias("ids")
+    )
 
 
 def station_table(entries: DataFrame, hierarchy: Hierarchy) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +11,13 @@ from almanac.operators.frames import stack
 from almanac.operators.lookup import attach
 from almanac.operators.merge import has_key
 from almanac.schemas import LOCATION_NAME_LIMIT, POSITION, WIND_LABEL_LIMIT
-from almanac.sources.inputs import Inputs
+from almanac.sources.inputs import TablesByName
 from almanac.sources.store import Run
 from almanac.sources.table import StoredTable
 from almanac.tables import FINISHED_PRICES, PRICE_FACTS
 
 
-def input_violations(inputs: Inputs | Mapping[str, DataFrame]) -> DataFrame:
+def input_violations(inputs: TablesByName) -> DataFrame:
     """One row per input row and rule it breaks: ``table_name``, ``rule``, ``row_id`` and a forecast's ``row_time``."""
 
     def checked(name: str, *constraints: Constraint, rows: DataFrame | None = None, time: str = "NULL") -> DataFrame:
@@ -54,7 +52,9 @@ def append_batches(run: Run, table: StoredTable, rows: DataFrame) -> DataFrame:
     key = list(table.spec.key)
     claims = rows.where(has_key(key)).groupBy(*key, "batch").count()
     stored = table.read_around(rows).where(has_key(key)).select(*key, F.lit(1).alias("count"))
-    repeated = claims.drop("batch").unionByName(stored).groupBy(*key).agg(F.sum("count").alias("times")).where("times > 1")
+    repeated = claims.drop("batch").unionByName(stored).groupBy(*key).agg(
+        F.sum("count").alias("times")
+    ).where("times > 1")
     run.set_aside("repeated_keys", attach(claims.drop("count"), repeated, key, "inner"))
 
     refusals = run.listing("repeated_keys").groupBy("batch").agg(F.count("*").alias("repeated_keys"))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.numbers import parse_number
+from almanac.operators.dedupe import last_per_key
 from almanac.operators.lookup import attach
 from almanac.operators.numbering import continue_ids
-from almanac.places.areas import geocoder_query
+from almanac.places.areas import geocoder_query, names_to_geocode
 from almanac.scratch import materialize
+from almanac.sources.files import read_documents
 from almanac.sources.http import CallPolicy, Client, Endpoint, WebClient, bearer, call_service
 from almanac.sources.store import Run
+from almanac.sources.table import StoredTable
 from almanac.tables import FORECAST_RESPONSES, GEOCODES, OBSERVATION_PAYLOADS, SOURCE_FILES
 from almanac.weather.requests import as_service_requests
 from almanac.weather.responses import ANSWERED, REQUEST
@@ -51,10 +55,17 @@ def land_forecasts(
 
     made, with_id = calls.selectExpr("count(*)", "count(response_id)").first()
     if made:
-        table.append(calls if with_id == made else continue_ids(calls, [*REQUEST, "attempt"], table.read(), "response_id"))
+        table.append(
+            calls if with_id == made else continue_ids(calls, [*REQUEST, "attempt"], table.read(), "response_id")
+        )
     return run.complete("forecast_fetch", {"calls": made})
 
 
+def geocoder_queries(places: DataFrame) -> DataFrame:
+    """The distinct ``query_text`` of the provinces and districts in a place list."""
+    return names_to_geocode(places).select(geocoder_query("name_en").alias("query_text"))
+
+
 def land_geocodes(
     run: Run, queries: DataFrame, geocoder: Endpoint, client: Client = WebClient(), policy: CallPolicy = GEOCODER_POLICY
 ) -> dict:
@@ -63,51 +74,70 @@ def land_geocodes(
     "Not found" is saved too, as a null position. A call that failed is not, so the next run asks again.
     """
     table = run.table(GEOCODES)
-    stored = table.read()
-    requests = queries.join(stored.where("origin = 'geocoder'"), "query_text", "left_anti").selectExpr(
+    answered = table.read().where("origin = 'geocoder'").select("query_text").distinct()
+    requests = queries.join(answered, "query_text", "left_anti").selectExpr(
         "*", "map('q', query_text, 'format', 'json', 'limit', '1') AS parameters"
     )
     answers = _answers(run, "geocoder", requests, geocoder, client, policy).select(
         F.lit("geocoder").alias("origin"),
         "query_text",
-        parse_number(F.get_json_object("body", "$[0].lat")).alias("latitude"),
-        parse_number(F.get_json_object("body", "$[0].lon")).alias("longitude"),
+        parse_number("get_json_object(body, '$[0].lat')").alias("latitude"),
+        parse_number("get_json_object(body, '$[0].lon')").alias("longitude"),
     )
-    table.append(continue_ids(answers, ["query_text"], stored, "geocode_id"))
-    return run.complete("geocoder", {"answers": answers.count()})
+    return run.complete("geocoder", _append_numbered(table, answers, ["query_text"]))
 
 
-def geocoder_queries(places: DataFrame) -> DataFrame:
-    """The distinct ``query_text`` of the provinces and districts in a place list."""
-    names = places.select(F.explode(F.array("province", "district")).alias("name")).dropna()
-    return names.select(geocoder_query("name").alias("query_text")).distinct()
+def one_poll(spark: SparkSession, parameters: Mapping[str, str] | None = None) -> DataFrame:
+    """A single request, for the services that answer for all stations at once."""
+    query = F.create_map(*(F.lit(part) for pair in (parameters or {}).items() for part in pair))
+    return spark.sql("SELECT 1 AS poll_no").withColumn("parameters", query.cast("map<string, string>"))
 
 
-def land_observations(run: Run, feed: Endpoint, client: Client = WebClient(), policy: CallPolicy = STATION_POLICY) -> dict:
-    """Call the observation feed once and append its answer, with the content type, to the payload log."""
-    table = run.table(OBSERVATION_PAYLOADS)
-    answers = _answers(run, "observations", _single_request(run, "observations"), feed, client, policy)
-    table.append(continue_ids(answers.withColumnRenamed("received_at", "fetched_at"), ["fetched_at"], table.read(), "payload_id"))
-    return run.complete("observation_feed", {"answers": answers.count()})
+def land_observations(
+    run: Run, polls: DataFrame, feed: Endpoint, client: Client = WebClient(), policy: CallPolicy = STATION_POLICY
+) -> dict:
+    """Poll the observation feed and append its answers, with their content types, to the payload log."""
+    answers = _answers(run, "observation", polls, feed, client, policy).withColumnRenamed("received_at", "fetched_at")
+    landed = _append_numbered(run.table(OBSERVATION_PAYLOADS), answers, ["fetched_at", "poll_no"])
+    return run.complete("observation_feed", landed)
 
 
-def land_station_list(run: Run, service: Endpoint, client: Client = WebClient(), policy: CallPolicy = STATION_POLICY) -> dict:
-    """Call the station-list service once and append its answer to the source files."""
-    table = run.table(SOURCE_FILES)
-    answers = _answers(run, "stations", _single_request(run, "stations"), service, client, policy)
-    files = answers.selectExpr("service AS kind", "concat('stations/', translate(string(received_at), ' :', 'T'), '.json') AS file_path", "body")
-    table.append(continue_ids(files, ["file_path"], table.read(), "file_id"))
-    return run.complete("station_list", {"answers": answers.count()})
+def land_station_lists(
+    run: Run, polls: DataFrame, service: Endpoint, client: Client = WebClient(), policy: CallPolicy = STATION_POLICY
+) -> dict:
+    """Poll the station-list service and append its answers to the source files."""
+    files = _answers(run, "station_list", polls, service, client, policy).selectExpr(
+        "'stations' AS kind", "concat('stations/', date(received_at), '/', poll_no) AS file_path", "body", "poll_no"
+    )
+    return run.complete("station_lists", _append_numbered(run.table(SOURCE_FILES), files, ["poll_no"]))
 
 
-def _single_request(run: Run, service: str) -> DataFrame:
-    no_parameters = F.create_map().cast("map<string, string>")
-    return run.spark.range(0, 1, 1, 1).select(F.lit(service).alias("service"), no_parameters.alias("parameters"))
+def land_files(run: Run, kind: str, path: str) -> dict:
+    """Append the files under ``path`` to the source files, oldest first, unless they are landed as they are.
 
+    ``kind`` is ``grid``, ``stations`` or ``mapping``. A file that was edited is landed again, as the newest.
+    """
+    table = run.table(SOURCE_FILES)
+    digest = F.expr("sha2(body, 256) AS digest")
+    of_kind = table.read().where(F.col("kind") == kind).select("file_id", "file_path", digest)
+    landed = last_per_key(of_kind, ["file_path"], ["file_id"])
+    files = read_documents(run.spark, path).select("*", F.lit(kind).alias("kind"), digest)
+    changed = files.join(landed, ["file_path", "digest"], "left_anti")
+    return run.complete(f"{kind}_files", _append_numbered(table, changed, ["modified_at", "file_path"]))
 
-def _answers(run: Run, service: str, requests: DataFrame, endpoint: Endpoint, client: Client, policy: CallPolicy) -> DataFrame:
+
+def _answers(
+    run: Run, service: str, requests: DataFrame, endpoint: Endpoint, client: Client, policy: CallPolicy
+) -> DataFrame:
     """Make the calls once, list those that failed, and return the answered ones."""
     calls = materialize(call_service(requests, endpoint, client, policy))
-    was_answered = F.col("status").eqNullSafe(ANSWERED)
-    run.set_aside(f"failed_{service}_calls", calls.where(~was_answered))
-    return calls.where(was_answered)
+    run.set_aside(f"failed_{service}_calls", calls.where(f"status IS DISTINCT FROM {ANSWERED}"))
+    return calls.where(f"status = {ANSWERED}")
+
+
+def _append_numbered(table: StoredTable, rows: DataFrame, order: Sequence[str]) -> dict:
+    """Append to a log whose first column is the position in it."""
+    numbered = continue_ids(rows, order, table.read(), next(iter(table.spec.schema)))
+    if landed := numbered.count():
+        table.append(numbered)
+    return {"landed": landed}

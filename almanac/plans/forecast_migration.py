@@ -25,7 +25,7 @@ def migrate_forecasts(run: Run, forecasts: DataFrame, coordinates: DataFrame) ->
     """
     table, key = run.table(FORECASTS_BY_HOUR), list(FORECASTS_BY_HOUR.key)
     known = coordinates.selectExpr("id AS coordinate_id", "true AS known")
-    checked = forecasts.join(known, "coordinate_id", "left").withColumns(
+    checked = attach(forecasts, known, ["coordinate_id"]).withColumns(
         {
             "date": F.expr("date(forecast_datetime)"),
             "hour": F.hour("forecast_datetime"),
@@ -33,15 +33,21 @@ def migrate_forecasts(run: Run, forecasts: DataFrame, coordinates: DataFrame) ->
         }
     )
     # Few hours hold two rows. Finding them on the key columns alone spares the wide rows a shuffle.
-    hours = checked.where("reason IS NULL").groupBy(*key).agg(F.count("*").alias("rows"), F.min("forecast_datetime").alias("earliest"))
+    hours = checked.where("reason IS NULL").groupBy(*key).agg(
+        F.count("*").alias("rows"), F.min("forecast_datetime").alias("earliest")
+    )
     contested = materialize(hours.where("rows > 1").drop("rows"))
-    judged = attach(checked, contested, key).withColumn("reason", F.expr("coalesce(reason, if(forecast_datetime > earliest, 'unique', NULL))"))
+    judged = attach(checked, contested, key).withColumn(
+        "reason", F.expr("coalesce(reason, if(forecast_datetime > earliest, 'unique', NULL))")
+    )
 
     stored = table.read()
     added = conform(judged.where("reason IS NULL").join(stored, key, "left_anti"), table.spec.schema, OLD_NAMES)
     run_together(
         run.spark,
         lambda: table.append(continue_ids(added, key, stored)),
-        lambda: run.set_aside("refused_forecasts", judged.where("reason IS NOT NULL").select(*forecasts.columns, "reason")),
+        lambda: run.set_aside(
+            "refused_forecasts", judged.where("reason IS NOT NULL").select(*forecasts.columns, "reason")
+        ),
     )
     return table.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property
 
@@ -18,10 +18,12 @@ from almanac.schemas import POSITION, typed
 from almanac.scratch import materialize
 from almanac.session import run_together
 from almanac.sources.files import write_csv
-from almanac.sources.inputs import Inputs
+from almanac.sources.inputs import TablesByName
 from almanac.sources.store import Run
 
-DIRECTORY = {**typed("string", ("table_name", "id", "parent_id", "name_en", "name_th")), **POSITION, "coordinate_id": "string"}
+DIRECTORY = {
+    **typed("string", ("table_name", "id", "parent_id", "name_en", "name_th")), **POSITION, "coordinate_id": "string"
+}
 
 # Per table that has a parent: the column that points to it, and the parent table.
 PARENTS = {
@@ -40,7 +42,7 @@ class LocationTables:
     refused in the run.
     """
 
-    def __init__(self, run: Run, inputs: Inputs | Mapping[str, DataFrame], folder: str, run_time: datetime):
+    def __init__(self, run: Run, inputs: TablesByName, folder: str, run_time: datetime):
         self._run = run
         self._inputs = inputs
         self._folder = folder
@@ -69,12 +71,16 @@ class LocationTables:
         return self._export("regions", self._inputs["regions"].select("id", "name_en", "name_th"))
 
     def provinces(self) -> DataFrame:
-        snapped = self._snapped(lambda: areas.provinces(self._hierarchy, self._inputs["geocodes"], self._inputs["regions"]))
+        snapped = self._snapped(
+            lambda: areas.provinces(self._hierarchy, self._inputs["geocodes"], self._inputs["regions"])
+        )
         return self._export("provinces", areas.with_postal_codes(snapped, self._hierarchy))
 
     def districts(self) -> DataFrame:
         def build() -> DataFrame:
-            return areas.with_parent_province(areas.districts(self._hierarchy, self._inputs["geocodes"]), self._hierarchy)
+            return areas.with_parent_province(
+                areas.districts(self._hierarchy, self._inputs["geocodes"]), self._hierarchy
+            )
 
         return self._export("districts", self._snapped(build))
 
@@ -92,7 +98,9 @@ class LocationTables:
         written, _, _ = run_together(
             self._run.spark,
             lambda: self._export("stations", station_table(entries, self._hierarchy)),
-            lambda: self._run.set_aside("malformed_station_lists", entries.where("NOT well_formed").select("file_id", "file_path")),
+            lambda: self._run.set_aside(
+                "malformed_station_lists", entries.where("NOT well_formed").select("file_id", "file_path")
+            ),
             lambda: self._run.set_aside("ambiguous_thai_provinces", thai_names.where("ids > 1")),
         )
         return written

@@ -46,4 +46,6 @@ def register_places(table: StoredTable, places: DataFrame, run_time: datetime) -
     """Add a location for each position in ``places`` that has none, named after the first place there."""
     firsts = first_per_key(places.where(is_located()), list(POSITION), ["row_no"])
     batch = firsts.join(table.read().select(*POSITION).distinct(), list(POSITION), "left_anti")
-    return add_locations(table, batch.selectExpr("row_no", *POSITION, "subdistrict AS location_name"), ["row_no"], run_time)
+    return add_locations(
+        table, batch.selectExpr("row_no", *POSITION, "subdistrict AS location_name"), ["row_no"], run_time
+    )

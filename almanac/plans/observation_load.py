@@ -13,7 +13,9 @@ from almanac.tables import OBSERVATIONS
 from almanac.weather import observations as feed
 
 
-def load_observations(run: Run, payloads: DataFrame, *, target: TableSpec = OBSERVATIONS, zone: str = LOCAL_ZONE) -> dict:
+def load_observations(
+    run: Run, payloads: DataFrame, *, target: TableSpec = OBSERVATIONS, zone: str = LOCAL_ZONE
+) -> dict:
     """Insert each observation that isn't stored yet, as it first arrived. Stored rows never change.
 
     Malformed payloads and observations without a readable time are listed in the run.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -13,7 +13,7 @@ from almanac.functions.times import local_now
 from almanac.plans.price_sync import DIMENSION_TABLES, copy_date_range, copy_dimensions
 from almanac.plans.price_tables import derive_product_prices, derive_products, load_dictionary
 from almanac.session import run_together
-from almanac.sources.inputs import Inputs
+from almanac.sources.inputs import TablesByName
 from almanac.sources.store import Run, Store
 from almanac.sources.table import TableSpec
 from almanac.tables import DICTIONARY, FINISHED_PRICES, PRICE_FACTS, PRODUCT_PRICES, PRODUCTS
@@ -33,7 +33,7 @@ class Copies:
 
 def refresh_prices(
     run: Run,
-    inputs: Inputs | Mapping[str, DataFrame],
+    inputs: TablesByName,
     start: date | None = None,
     end: date | None = None,
     run_time: datetime | None = None,
@@ -68,5 +68,9 @@ def refresh_prices(
 def priced_products(store: Store) -> DataFrame:
     """Each stored price that has a product, with that product's Thai name and English description."""
     prices = store.table(PRODUCT_PRICES).read().where("product_id IS NOT NULL")
-    products = store.table(PRODUCTS).read().selectExpr("id AS product_id", "name_th", "name_en", "group_name_en", "category_name_en")
-    return prices.selectExpr("product_id", "date", "id AS price_id", "price_min", "price_max", "unit").join(products, "product_id", "left")
+    products = store.table(PRODUCTS).read().selectExpr(
+        "id AS product_id", "name_th", "name_en", "group_name_en", "category_name_en"
+    )
+    return prices.selectExpr("product_id", "date", "id AS price_id", "price_min", "price_max", "unit").join(
+        products, "product_id", "left"
+    )

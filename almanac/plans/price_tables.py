@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from almanac.operators.frames import conform, in_date_range, stamp
+from almanac.operators.merge import upsert
 from almanac.operators.numbering import max_id
 from almanac.prices.dictionary import dictionary_records
 from almanac.prices.products import as_product_prices, numbered_quotes, product_descriptions
@@ -64,5 +65,7 @@ def derive_product_prices(
     quotes = numbered_quotes(in_date_range(prices, "date_time", start, end), first_id=max_id(table.read()) + 1)
     batch = stamp(as_product_prices(quotes, dictionary, unit_fallback), run_time, PRODUCT_AUDIT_TIMES)
     kept = (*PRODUCT_PRICES.key, "id", "created_datetime") if stable_ids else PRODUCT_PRICES.key
-    submitted = table.upsert(batch, ["id"], [name for name in PRODUCT_PRICES.schema if name not in kept])
+    updated = [name for name in PRODUCT_PRICES.schema if name not in kept]
+    # The untranslated quotes tell which days are touched, so the dictionary is joined only once.
+    submitted = table.rewrite(quotes, lambda stored: upsert(stored, batch, PRODUCT_PRICES.key, ["id"], updated))
     return run.complete(PRODUCT_PRICES.name, {PRODUCT_PRICES.name: submitted})

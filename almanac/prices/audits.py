@@ -49,7 +49,11 @@ def unresolved_keys(facts: DataFrame, dimensions: DataFrame) -> DataFrame:
         facts.selectExpr("price_date", f"stack({len(DIMENSION_OF)}, {pointers}) AS (dim_table, id)")
         .where("id IS NOT NULL")
         .groupBy("dim_table", "id")
-        .agg(F.count("*").alias("fact_rows"), F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.min("price_date").alias("first_date"),
+            F.max("price_date").alias("last_date"),
+        )
     )
     snapshots = dimensions.where(F.col("dim_table").isin(*DIMENSION_OF.values()))
     last_listed = snapshots.groupBy("dim_table", "id").agg(F.max("snapshot_date").alias("last_listed"))
@@ -57,5 +61,12 @@ def unresolved_keys(facts: DataFrame, dimensions: DataFrame) -> DataFrame:
     return (
         attach(used.join(last_listed, ["dim_table", "id"], "left"), latest, ["dim_table"])
         .where("last_listed IS NULL OR last_listed < latest")
-        .selectExpr("dim_table", "id", "if(last_listed IS NULL, 'unknown', 'retired') AS status", "fact_rows", "first_date", "last_date")
+        .selectExpr(
+            "dim_table",
+            "id",
+            "if(last_listed IS NULL, 'unknown', 'retired') AS status",
+            "fact_rows",
+            "first_date",
+            "last_date",
+        )
     )

@@ -32,9 +32,9 @@ CSV_RECORD = rf"(?!\r?\n|\r?\z){CSV_CELL}(?:,{CSV_CELL})*+"
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def short_unit(unit: Column | str) -> Column:
+def short_unit(unit: str) -> Column:
     """The unit in a text like ``baht / kg.``: its second piece, trimmed and without dots; null without a slash."""
-    return F.replace(trimmed(F.get(F.split(unit, "/"), 1)), F.lit("."))
+    return F.replace(trimmed(f"get(split({unit}, '/'), 1)"), F.lit("."))
 
 
 def dictionary_records(source_files: DataFrame) -> DataFrame:
@@ -79,12 +79,16 @@ def _entries(dictionary: DataFrame) -> DataFrame:
     """The four lookups as one table of ``id``, ``field``, non-null ``term`` and ``value``."""
     lookups = ", ".join(f"'{field}', {term}, {value}" for field, (_, term, value) in FIELDS.items())
     entries = dictionary.withColumn("short_unit", short_unit("unit_th"))
-    return entries.selectExpr("id", f"stack({len(FIELDS)}, {lookups}) AS (field, term, value)").where("term IS NOT NULL")
+    return entries.selectExpr(
+        "id", f"stack({len(FIELDS)}, {lookups}) AS (field, term, value)"
+    ).where("term IS NOT NULL")
 
 
 def conflicting_terms(dictionary: DataFrame) -> DataFrame:
     """The terms that have several translations, with the one that wins and how many rows agree with it."""
-    values = _entries(dictionary).groupBy("field", "term", "value").agg(F.count("*").alias("rows"), F.max("id").alias("id"))
+    values = _entries(dictionary).groupBy("field", "term", "value").agg(
+        F.count("*").alias("rows"), F.max("id").alias("id")
+    )
     return (
         values.groupBy("field", "term")
         .agg(
@@ -101,29 +105,43 @@ def conflicting_terms(dictionary: DataFrame) -> DataFrame:
 def untranslated_terms(prices: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The terms in the prices that get no translation, with the reason and how much they matter."""
     columns = {field: column for field, (column, _, _) in FIELDS.items()}
-    combinations = prices.groupBy("product_id", *columns.values()).agg(F.count("*").alias("rows"), F.max("date_time").alias("seen"))
+    combinations = prices.groupBy("product_id", *columns.values()).agg(
+        F.count("*").alias("rows"), F.max("date_time").alias("seen")
+    )
     lookups = ", ".join(f"'{field}', {column}" for field, column in columns.items())
     usage = (
         combinations.selectExpr("product_id", "rows", "seen", f"stack({len(FIELDS)}, {lookups}) AS (field, term)")
         .where("term IS NOT NULL")
         .groupBy("field", "term")
-        .agg(F.sum("rows").alias("price_rows"), F.count_distinct("product_id").alias("products"), F.max("seen").alias("last_seen"))
+        .agg(
+            F.sum("rows").alias("price_rows"),
+            F.count_distinct("product_id").alias("products"),
+            F.max("seen").alias("last_seen"),
+        )
     )
     winners = last_per_key(_entries(dictionary), ["field", "term"], ["id"])
     return (
         usage.join(winners, ["field", "term"], "left")
         .where("value IS NULL")
-        .selectExpr("field", "term", "if(id IS NULL, 'no_row', 'null_value') AS reason", "price_rows", "products", "last_seen")
+        .selectExpr(
+            "field", "term", "if(id IS NULL, 'no_row', 'null_value') AS reason", "price_rows", "products", "last_seen"
+        )
     )
 
 
 def suggest_entries(prices: DataFrame, dictionary: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each product name that the dictionary lacks, the translated entry spelt most like it, if one is close."""
     names = prices.select("product_name").dropna().distinct()
-    unknown = materialize(names.join(dictionary.selectExpr("name_th AS product_name").distinct(), "product_name", "left_anti"))
+    unknown = materialize(
+        names.join(dictionary.selectExpr("name_th AS product_name").distinct(), "product_name", "left_anti")
+    )
     translated = dictionary.selectExpr("id AS mapping_id", "name_th", "name_en").dropna()
     entries = last_per_key(translated, ["name_th"], ["mapping_id"])
 
     pairs = close_spellings(unknown, entries.select("name_th"), max_edits).toDF("product_name", "name_th", "distance")
-    best = first_per_key(attach(pairs, entries, ["name_th"], "inner"), ["product_name"], ["distance", F.desc("mapping_id")])
-    return unknown.join(best, "product_name", "left").select("product_name", "mapping_id", "name_th", "name_en", "distance")
+    best = first_per_key(
+        attach(pairs, entries, ["name_th"], "inner"), ["product_name"], ["distance", "mapping_id DESC"]
+    )
+    return unknown.join(best, "product_name", "left").select(
+        "product_name", "mapping_id", "name_th", "name_en", "distance"
+    )

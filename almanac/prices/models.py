@@ -69,5 +69,7 @@ def _deviation(log_price: str) -> str:
 
 def _features() -> list[str]:
     deviations = [_deviation(f"try_element_at(recent, -{lag})") for lag in range(1, LAGS + 1)]
-    weekdays = [f"double(weekday({column}) = {weekday})" for column in ("date", "previous_date") for weekday in range(7)]
+    weekdays = [
+        f"double(weekday({column}) = {weekday})" for column in ("date", "previous_date") for weekday in range(7)
+    ]
     return deviations + weekdays

@@ -26,23 +26,32 @@ def product_descriptions(prices: DataFrame, dictionary: DataFrame) -> DataFrame:
     What the warehouse calls a category is the product's group, and its price type is the category.
     """
     described = first_seen(prices, ["category_name", "price_type", "product_id", "product_name"], "row_seq").selectExpr(
-        "product_id AS id", "product_name AS name_th", "category_name AS group_name", "price_type AS category_name", "row_seq"
+        "product_id AS id",
+        "product_name AS name_th",
+        "category_name AS group_name",
+        "price_type AS category_name",
+        "row_seq",
     )
     described = translate(described, dictionary, "name", "name_th", "name_en")
     described = translate(described, dictionary, "group", "group_name", "group_name_en")
     return translate(described, dictionary, "category", "category_name", "category_name_en")
 
 
+def with_price_date(quotes: DataFrame) -> DataFrame:
+    """Add the ``date`` under which a quote is stored: its time in whole seconds."""
+    return quotes.withColumn("date", cut_to_second("date_time"))
+
+
 def numbered_quotes(prices: DataFrame, first_id: int) -> DataFrame:
-    """The distinct quotes, with consecutive ids in the order in which they first appear."""
+    """The distinct quotes with their ``date``, and consecutive ids in the order in which they first appear."""
     quotes = first_seen(without_nan(prices, ["min_price", "max_price"]), QUOTE, "row_seq")
-    return number_rows(quotes, ["row_seq"], "id", first_id)
+    return with_price_date(number_rows(quotes, ["row_seq"], "id", first_id))
 
 
 def as_product_prices(quotes: DataFrame, dictionary: DataFrame, unit_fallback: bool = True) -> DataFrame:
-    """Quotes under the price table's column names, timed to the second and with a translated unit."""
-    dated = translate_units(quotes, dictionary, unit_fallback).withColumn("date", cut_to_second(F.col("date_time")))
-    return dated.withColumnsRenamed({"max_price": "price_max", "min_price": "price_min", "unit_name": "unit_th"})
+    """Quotes under the price table's column names, with a translated unit."""
+    translated = translate_units(quotes, dictionary, unit_fallback)
+    return translated.withColumnsRenamed({"max_price": "price_max", "min_price": "price_min", "unit_name": "unit_th"})
 
 
 def product_versions(prices: DataFrame) -> DataFrame:

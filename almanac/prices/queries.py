@@ -69,7 +69,9 @@ def sync_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimensions, stacked, after each was replaced by one snapshot after another."""
-    tables = price_sync.replace_dimensions(Store.scratch(spark).run("snapshots"), Inputs(spark, data_dir)["price_dimensions"])
+    tables = price_sync.replace_dimensions(
+        Store.scratch(spark).run("snapshots"), Inputs(spark, data_dir)["price_dimensions"]
+    )
     return stack([no_rows(spark, DIMENSION_SNAPSHOT.schema), *(table.read() for table in tables)])
 
 
@@ -132,7 +134,9 @@ def build_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product price table after two runs whose ranges overlap, the second continuing the first one's ids."""
     sources, store = _prices_and_dictionary(spark, data_dir), Store.scratch(spark)
-    for settings in ((SEASON_START, date(2024, 1, 15), datetime(2024, 1, 16, 7, 30)), (date(2024, 1, 1), AS_OF, RUN_TIME)):
+    for settings in (
+        (SEASON_START, date(2024, 1, 15), datetime(2024, 1, 16, 7, 30)), (date(2024, 1, 1), AS_OF, RUN_TIME)
+    ):
         price_tables.derive_product_prices(store.run("product_prices"), *sources, *settings)
     return store.table(PRODUCT_PRICES).read()
 
@@ -140,6 +144,11 @@ def reload_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audits
 
 
+def dictionary_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the hand-kept CSV files, cut into cells, with the reason if a load would reject it."""
+    return dictionary.dictionary_records(Inputs(spark, data_dir)["source_files"]).drop("record")
+
+
 def translation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names, groups, categories and units in the prices that the dictionary leaves untranslated."""
     return dictionary.untranslated_terms(*_prices_and_dictionary(spark, data_dir))
@@ -217,7 +226,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of products priced per category and day, week and month, from stored daily sketches."""
-    table = Store.scratch(spark).table(PRODUCT_SKETCHES).replace(sketches.daily_product_sketches(_prices(spark, data_dir)))
+    table = Store.scratch(spark).table(PRODUCT_SKETCHES).replace(
+        sketches.daily_product_sketches(_prices(spark, data_dir))
+    )
     return sketches.distinct_products(table.read())
 
 

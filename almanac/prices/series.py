@@ -84,7 +84,9 @@ def fill_calendar(closing: DataFrame) -> DataFrame:
     )
 
 
-def outliers(closing: DataFrame, factor: float = OUTLIER_FACTOR, days: int = HISTORY_DAYS, min_history: int = MIN_HISTORY) -> DataFrame:
+def outliers(
+    closing: DataFrame, factor: float = OUTLIER_FACTOR, days: int = HISTORY_DAYS, min_history: int = MIN_HISTORY
+) -> DataFrame:
     """The day prices more than ``factor`` times off the median of the product's previous ``days``."""
     earlier = Window.partitionBy("product_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     price, median = F.col("price"), F.col("median_price")
@@ -129,7 +131,9 @@ def category_index(closing: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("products"), F.expr("avg(ln(price) - ln(before.price)) AS log_factor"))
     )
     chained = F.sum("log_factor").over(Window.partitionBy("category_id").orderBy("date"))
-    return days.withColumns({"daily_factor": F.exp("log_factor"), "price_index": 100 * F.exp(chained)}).drop("log_factor")
+    return days.withColumns(
+        {"daily_factor": F.exp("log_factor"), "price_index": 100 * F.exp(chained)}
+    ).drop("log_factor")
 
 
 def retail_markups(closing: DataFrame) -> DataFrame:

@@ -22,7 +22,10 @@ def price_quantiles(prices: DataFrame) -> DataFrame:
     return (
         prices.where(has_key(["date_time", *group]) & has_usable_price())
         .groupBy(F.trunc(date_of("date_time"), "month").alias("month"), *group)
-        .agg(F.count("*").alias("price_rows"), F.approx_percentile("avg_price", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("at"))
+        .agg(
+            F.count("*").alias("price_rows"),
+            F.approx_percentile("avg_price", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("at"),
+        )
         .selectExpr("month", *group, "price_rows", "at[0] AS p05", "at[1] AS p50", "at[2] AS p95")
     )
 
@@ -45,5 +48,7 @@ def distinct_products(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr("*", periods)
         .groupBy("grain", "period_start", "category_id")
-        .agg(F.sum("price_rows").alias("price_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products"))
+        .agg(
+            F.sum("price_rows").alias("price_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products")
+        )
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators.numbering import number_rows
 from almanac.schemas import Schema, ddl
 from almanac.sources.filesystem import Location
 
@@ -17,14 +16,10 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 UNUSED_NULL_TEXT = "\ufdd0\ufdd1"
 
 
-def read_documents(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
-    """One row per file under ``path``: ``file_id``, ``file_path``, ``modified_at`` and the whole ``body``.
-
-    Ids count up in order of modification time, then path, so a higher id is a newer file.
-    """
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file under ``path``: ``file_path``, ``modified_at`` and the whole text as ``body``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    documents = files.selectExpr("path AS file_path", "modificationTime AS modified_at", "string(content) AS body")
-    return number_rows(documents, ["modified_at", "file_path"], "file_id", first_id)
+    return files.selectExpr("path AS file_path", "modificationTime AS modified_at", "string(content) AS body")
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -32,6 +32,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder; 0 if it is missing."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
+
     def write_note(self, note: Any) -> None:
         """Write a small value as a JSON file."""
         stream = self._file_system.create(self._hadoop_path, True)

@@ -20,7 +20,7 @@ from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.schemas import LOCAL_ZONE, ddl
@@ -67,11 +67,6 @@ class CallPolicy:
         return self.backoff_base ** (attempt - 1)
 
 
-def is_transient(status: Column) -> Column:
-    """Whether a call is worth repeating: after a network failure, a rate limit or a server error."""
-    return status.isNull() | (status == TOO_MANY_REQUESTS) | (status >= FIRST_SERVER_ERROR)
-
-
 @dataclass(frozen=True)
 class Endpoint:
     """A service's address, and the headers and query parameters that go with every call to it.
@@ -97,7 +92,9 @@ class Call:
     @property
     def url(self) -> str:
         """The full address, which may hold keys."""
-        address = re.sub(r"\{(\w+)\}", lambda column: urllib.parse.quote(str(self.request[column[1]]), ""), self.endpoint.url)
+        address = re.sub(
+            r"\{(\w+)\}", lambda column: urllib.parse.quote(str(self.request[column[1]]), ""), self.endpoint.url
+        )
         query = urllib.parse.urlencode({**self.endpoint.parameters, **self.parameters})
         return f"{address}{'&' if '?' in address else '?'}{query}" if query else address
 
@@ -115,6 +112,7 @@ class Answer:
 
     @property
     def is_transient(self) -> bool:
+        """Whether the call is worth repeating: after a network failure, a rate limit or a server error."""
         return self.status is None or self.status == TOO_MANY_REQUESTS or self.status >= FIRST_SERVER_ERROR
 
 

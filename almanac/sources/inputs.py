@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.schemas import INPUT_SCHEMAS, ddl
 
 
+class TablesByName(Protocol):
+    """Where a job with many inputs finds them: an :class:`Inputs` folder, or a dictionary of DataFrames."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder with one Parquet file or folder, ``<name>.parquet``, per input table."""

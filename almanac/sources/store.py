@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almanac.functions.times import local_now
 from almanac.scratch import scratch_folder
 from almanac.sources.filesystem import Location
-from almanac.sources.table import StoredTable, TableSpec
+from almanac.sources.table import PARTITION_FROM_BYTES, StoredTable, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +22,10 @@ log = logging.getLogger(__name__)
 class Store:
     """A folder on shared storage with ``tables/<name>``, ``runs/<job>/<run id>`` and ``checkpoints`` in it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_from_bytes: int = PARTITION_FROM_BYTES):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._partition_from_bytes = partition_from_bytes
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -32,7 +33,7 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.folder / "tables" / _folder_name(spec.name), spec)
+        return StoredTable(self.folder / "tables" / _folder_name(spec.name), spec, self._partition_from_bytes)
 
     def checkpoint_folder(self, stream: str) -> str:
         """Where the stream of this name keeps its progress and state."""

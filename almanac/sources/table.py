@@ -1,9 +1,11 @@
 """Keyed Parquet tables that jobs keep current.
 
-A time series is partitioned by day, and a change reads and rewrites only the days that it touches.
-Rows that replace stored ones are first staged in full and noted as pending, and only then published
-by Spark's partition overwrite. A run that stops before the note changes nothing; after it, readers see
-the whole change and the next writer finishes publishing it. A table has one writer at a time.
+A time series is partitioned by day, and a change reads and rewrites only the days that it touches. Until
+it outgrows one ordinary Parquet file it stays in one piece, which spares it a tiny file for every day.
+
+Rows that replace stored ones are first staged in full and noted as pending, and only then published by
+Spark's overwrite. A run that stops before the note changes nothing; after it, readers see the whole
+change and the next writer finishes publishing it. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from almanac.operators import merge
 from almanac.operators.frames import conform, no_rows
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 
 DAY = "day"
 
+PARTITION_FROM_BYTES = 64 * 2**20
+TYPICAL_ROW_BYTES = 24
+
 # Days as ISO text, with None for rows that have no date. The calendar bounds how many there can be.
 Days = Collection[str | None]
 
@@ -52,17 +56,21 @@ class TableSpec:
 class StoredTable:
     """A table in a folder of its own. Until something is written, it reads as empty."""
 
-    def __init__(self, folder: Location, spec: TableSpec):
+    def __init__(self, folder: Location, spec: TableSpec, partition_from_bytes: int = PARTITION_FROM_BYTES):
         self.spec = spec
         self._spark = folder.spark
+        self._partition_from_bytes = partition_from_bytes
+        self._day = f"CAST({spec.day_column or 'NULL'} AS date) AS {DAY}"
         self._folder = folder
         self._data = folder / "data"
         self._declaration = folder / "table.json"
         self._loaded = folder / "loaded.json"
+        self._partitioned = folder / "partitioned.json"
         self._pending = folder / "pending.json"
 
-    def exists(self) -> bool:
-        return self._declaration.exists()
+    def is_loaded(self) -> bool:
+        """Whether a write has ever completed."""
+        return self._loaded.exists()
 
     def create(self) -> StoredTable:
         """Declare the table if it is missing. Refuses a folder that holds anything but this table."""
@@ -75,13 +83,13 @@ class StoredTable:
         return self
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The stored rows; of a table with days, only those from ``start`` to ``end`` inclusive."""
+        """The stored rows; of a time series, optionally only the days from ``start`` to ``end`` inclusive."""
         bounds = [f"{DAY} {test} DATE '{day}'" for test, day in ((">=", start), ("<=", end)) if day]
-        return self._scan(" AND ".join(bounds) or "true")
+        return self._scan(" AND ".join(bounds))
 
     def read_around(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``batch``: those of the same days."""
-        return self._scan(_on_days(self._rows_per_day(batch)))
+        """Stored rows among which are all that share a key with ``batch``, skipping the days it doesn't touch."""
+        return self._scan(_on_days(self._rows_per_day(batch) if self._partitioned.exists() else None))
 
     def upsert(
         self,
@@ -94,7 +102,7 @@ class StoredTable:
         key = self.spec.key
         return self.rewrite(batch, lambda stored: merge.upsert(stored, batch, key, order, update_columns, on_update))
 
-    def keep_best(self, batch: DataFrame, preference: Sequence[Column]) -> int:
+    def keep_best(self, batch: DataFrame, preference: Sequence[str]) -> int:
         """Apply :func:`almanac.operators.merge.keep_best` and return the number of rows submitted."""
         return self.rewrite(batch, lambda stored: merge.keep_best(stored, batch, self.spec.key, preference))
 
@@ -103,100 +111,101 @@ class StoredTable:
         self._finish_pending()
         return self.rewrite(self.read().where(condition), lambda stored: stored.where(~condition.eqNullSafe(True)))
 
+    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace stored rows, at least those of the days on which ``touching`` has rows, by ``change`` of them.
+
+        Returns the number of rows in ``touching``. If there are none, nothing is written.
+        """
+        self._finish_pending()
+        per_day = self._rows_per_day(touching)
+        submitted = sum(per_day.values())
+        if submitted:
+            days = list(per_day) if self._partitioned.exists() else None
+            self._commit(change(self._scan(_on_days(days))), days, self._needs_partitions(lambda: submitted))
+        return submitted
+
     def insert_ignore(self, batch: DataFrame, order: Sequence[str] = ()) -> int:
-        """Add the first row of each new key, rewriting no stored file. Returns the rows submitted."""
+        """Append the first row of each new key and return the number of rows submitted."""
         self._finish_pending()
         per_day = self._rows_per_day(batch)
-        if per_day:
-            self.append(merge.new_rows(self._scan(_on_days(per_day)), batch, self.spec.key, order))
-        return sum(per_day.values())
+        submitted = sum(per_day.values())
+        if submitted:
+            new = merge.new_rows(self._scan(_on_days(per_day)), batch, self.spec.key, order)
+            self._add(new, self._needs_partitions(lambda: submitted))
+        return submitted
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new."""
         self._finish_pending()
-        self._add(rows)
+        self._add(rows, self._needs_partitions(rows.count))
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make ``rows`` the table's whole content."""
         self._finish_pending()
-        self._commit(rows, days=None)
+        self._commit(rows, None, self._needs_partitions(rows.count))
         return self
 
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the days on which ``touching`` has rows by ``change`` of their stored rows.
-
-        Returns the number of rows in ``touching``. If there are none, nothing is written.
-        """
-        self._finish_pending()
-        per_day = self._rows_per_day(touching)
-        if per_day:
-            self._commit(change(self._scan(_on_days(per_day))), list(per_day) if self.spec.day_column else None)
-        return sum(per_day.values())
+    def _needs_partitions(self, count_incoming: Callable[[], int]) -> bool:
+        if not self.spec.day_column:
+            return False
+        if self._partitioned.exists():
+            return True
+        return self._data.size() + count_incoming() * TYPICAL_ROW_BYTES >= self._partition_from_bytes
 
     def _rows_per_day(self, rows: DataFrame) -> dict[str | None, int]:
-        counts = rows.groupBy(self._day()).count().selectExpr(f"string({DAY})", "count")
-        return dict(counts.collect())
-
-    def _day(self) -> Column:
-        source = F.col(self.spec.day_column) if self.spec.day_column else F.lit(None)
-        return source.cast("date").alias(DAY)
+        return dict(rows.selectExpr(self._day).groupBy(DAY).count().selectExpr(f"string({DAY})", "count").collect())
 
     def _scan(self, day_filter: str) -> DataFrame:
         """The committed rows, which include a change that is staged but not yet fully published."""
-        if not self._loaded.exists():
+        if not self.is_loaded():
             return no_rows(self._spark, self.spec.schema)
         pending = self._pending.read_note()
-        if not self.spec.day_column:
-            return self._parquet(self._folder / pending["staged"] if pending else self._data, self.spec.schema)
-
-        def published() -> DataFrame:
-            return self._parquet(self._data, {**self.spec.schema, DAY: "date"})
-
-        if pending is None:
-            rows = published()
+        rows = self._files(self._folder / pending["staged"]) if pending else self._published()
+        if pending and pending["days"] is not None:
+            rows = rows.unionByName(self._published().where(f"({_on_days(pending['days'])}) IS NOT TRUE"))
+        return (rows.where(day_filter) if day_filter else rows).drop(DAY)
+
+    def _published(self) -> DataFrame:
+        if self._partitioned.exists():
+            return self._spark.read.schema(ddl({**self.spec.schema, DAY: "date"})).parquet(self._data.path)
+        return self._files(self._data)
+
+    def _files(self, folder: Location) -> DataFrame:
+        return self._spark.read.schema(ddl(self.spec.schema)).parquet(folder.path).selectExpr("*", self._day)
+
+    def _add(self, rows: DataFrame, by_day: bool) -> None:
+        if self.is_loaded() and by_day == self._partitioned.exists():
+            self.create()._write(rows, "append", by_day)
         else:
-            rows = self._parquet(self._folder / pending["staged"], self.spec.schema).select("*", self._day())
-            if pending["days"] is not None:
-                rows = rows.unionByName(published().where(f"({_on_days(pending['days'])}) IS NOT TRUE"))
-        return rows.where(day_filter).drop(DAY)
-
-    def _parquet(self, folder: Location, schema: Schema) -> DataFrame:
-        return self._spark.read.schema(ddl(schema)).parquet(folder.path)
+            self._commit(self.read().unionByName(conform(rows, self.spec.schema)), None, by_day)
 
-    def _add(self, rows: DataFrame) -> None:
-        """A first load replaces what a stopped one left behind, and counts only once it is marked."""
+    def _commit(self, rows: DataFrame, days: Days | None, by_day: bool) -> None:
+        """Make ``rows`` the content of ``days``, or of the whole table."""
         self.create()
-        if self._loaded.exists():
-            self._write(rows, "append")
-        else:
-            self._write(rows, "overwrite")
+        if not self.is_loaded():
+            # A first load has nothing to lose: it replaces what a stopped one left, and counts once it is marked.
+            self._write(rows, "overwrite", by_day)
             self._loaded.write_note(True)
-
-    def _commit(self, rows: DataFrame, days: Days | None) -> None:
-        """Make ``rows`` the content of ``days``, or of the whole table."""
-        if not self._loaded.exists():
-            self._add(rows)
             return
-        self.create()
         staged = self._folder.make_subfolder("staged")
         try:
             conform(rows, self.spec.schema).write.mode("append").parquet(staged.path)
         except Exception:
             staged.remove()
             raise
-        self._pending.write_note({"staged": staged.path.rpartition("/")[2], "days": days})
-        self._publish(staged, days)
+        change = {"staged": staged.path.rpartition("/")[2], "days": days, "by_day": by_day}
+        self._pending.write_note(change)
+        self._publish(**change)
         staged.remove()
 
     def _finish_pending(self) -> None:
-        if pending := self._pending.read_note():
-            staged = self._folder / pending["staged"]
-            self._publish(staged, pending["days"])
-            log.warning("Finished an interrupted change of %s; %s is no longer needed", self.spec.name, staged.path)
-
-    def _publish(self, staged: Location, days: Days | None) -> None:
-        rows = self._parquet(staged, self.spec.schema)
-        self._write(rows, "overwrite", only_own_days=days is not None)
+        if change := self._pending.read_note():
+            self._publish(**change)
+            log.warning("Finished a stopped change of %s; its folder %s can go", self.spec.name, change["staged"])
+
+    def _publish(self, staged: str, days: Days | None, by_day: bool) -> None:
+        rows = self._files(self._folder / staged)
+        self._write(rows, "overwrite", by_day, only_own_days=days is not None)
         if days is not None:
             # A partition overwrite passes over days that are left without rows.
             emptied = set(days) - set(self._rows_per_day(rows))
@@ -207,20 +216,19 @@ class StoredTable:
         partition = self._data / f"{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
         no_rows(self._spark, self.spec.schema).write.mode("overwrite").parquet(partition.path)
 
-    def _write(self, rows: DataFrame, mode: str, only_own_days: bool = False) -> None:
+    def _write(self, rows: DataFrame, mode: str, by_day: bool, only_own_days: bool = False) -> None:
         """Rebalancing gives a small day one file and cuts a large one into many; each is sorted by key."""
         rows = conform(rows, self.spec.schema)
-        if self.spec.day_column:
-            by_day = rows.select("*", self._day()).hint("rebalance", DAY).sortWithinPartitions(DAY, *self.spec.key)
-            writer = by_day.write.partitionBy(DAY)
-        else:
-            writer = rows.write
-        scope = "dynamic" if only_own_days else "static"
-        writer.mode(mode).option("partitionOverwriteMode", scope).parquet(self._data.path)
+        if by_day:
+            self._partitioned.write_note(True)
+            rows = rows.selectExpr("*", self._day).hint("rebalance", DAY).sortWithinPartitions(DAY, *self.spec.key)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_own_days else "static")
+        (writer.partitionBy(DAY) if by_day else writer).parquet(self._data.path)
 
 
-def _on_days(days: Days) -> str:
-    """A filter on the partition column that selects ``days``."""
+def _on_days(days: Days | None) -> str:
+    """A filter on the partition column that selects ``days``; none for all days."""
+    if days is None:
+        return ""
     dates = ", ".join(f"DATE '{day}'" for day in days if day)
-    tests = [f"{DAY} IN ({dates})" if dates else "false", f"{DAY} IS NULL" if None in days else "false"]
-    return " OR ".join(tests)
+    return f"{f'{DAY} IN ({dates})' if dates else 'false'} OR {f'{DAY} IS NULL' if None in days else 'false'}"

@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from almanac.schemas import Schema, ddl
 from almanac.scratch import scratch_folder
+from almanac.session import session_settings
+from almanac.sources.filesystem import Location
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Every state partition writes its own checkpoint files with each batch, and adaptive execution can't
+# merge them. A replay therefore uses no more of the session's partitions than its log's size calls for.
+LOG_BYTES_PER_PARTITION = 2**20
 
 
 def landed_files(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
@@ -16,15 +26,22 @@ def landed_files(spark: SparkSession, folder: str, schema: Schema, files_per_bat
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(log: DataFrame, arrival: list[str], batches: int = 3) -> DataFrame:
-    """All rows of an archived log, unchanged, as a stream of about ``batches`` batches.
+def replay(
+    log: DataFrame, arrival: Sequence[str], start_job: Callable[[DataFrame], StreamingQuery], batches: int = 3
+) -> None:
+    """Stream all rows of an archived log, unchanged, through a job in about ``batches`` batches, and wait for it.
 
-    Rows that arrived together share a file, but files come in no particular order. This is how to
-    backfill a streaming job's table, or to try the job on past data.
+    Rows that arrived together share a file, but files come in no particular order. This is how to try
+    a streaming job on past data.
     """
     spark = log.sparkSession
     folder = scratch_folder(spark, "replay")
-    files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), batches)
-    log.repartitionByRange(files, *arrival).write.mode("append").parquet(folder)
-    written = len(spark.read.schema(log.schema).parquet(folder).inputFiles())
-    return landed_files(spark, folder, dict(log.dtypes), max(math.ceil(written / batches), 1))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    log.repartitionByRange(max(partitions, batches), *arrival).write.mode("append").parquet(folder)
+
+    files = len(spark.read.schema(log.schema).parquet(folder).inputFiles())
+    landed = landed_files(spark, folder, dict(log.dtypes), max(math.ceil(files / batches), 1))
+    needed = 2 + Location(spark, folder).size() // LOG_BYTES_PER_PARTITION
+    with session_settings(spark, {SHUFFLE_PARTITIONS: str(min(needed, partitions))}):
+        query = start_job(landed)
+    query.awaitTermination()

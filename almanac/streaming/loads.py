@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almanac.operators.frames import without_nan
-from almanac.operators.merge import has_key
+from almanac.operators.merge import has_key, keep_best
 from almanac.prices.dictionary import translate
-from almanac.prices.products import as_product_prices
+from almanac.prices.products import as_product_prices, with_price_date
 from almanac.schemas import LOCAL_ZONE, typed
+from almanac.scratch import materialize
 from almanac.session import run_together
 from almanac.sources.store import Store
 from almanac.sources.table import TableSpec
@@ -29,7 +30,13 @@ from almanac.weather.requests import HOURLY
 LIVE_FORECASTS = replace(
     HOURLY_FORECASTS,
     name="weather_forecast_live",
-    schema={**HOURLY_FORECASTS.schema, "run_ts": "timestamp_ntz", "response_id": "bigint", "block_no": "int", "step_no": "int"},
+    schema={
+        **HOURLY_FORECASTS.schema,
+        "run_ts": "timestamp_ntz",
+        "response_id": "bigint",
+        "block_no": "int",
+        "step_no": "int",
+    },
 )
 
 LIVE_OBSERVATIONS = replace(
@@ -52,10 +59,12 @@ LIVE_PRICES = TableSpec(
 )
 
 
-def stream_forecasts(landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None) -> StreamingQuery:
+def stream_forecasts(
+    landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None
+) -> StreamingQuery:
     """Keep each location and hour at its newest run's step. Any step beats a row that was there before the stream."""
     table = store.table(LIVE_FORECASTS).create()
-    newest_first = [F.desc_nulls_last(name) for name in responses.STEP_ORDER]
+    newest_first = [f"{name} DESC NULLS LAST" for name in responses.STEP_ORDER]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         run = store.run(table.spec.name, f"batch-{batch_id}")
@@ -63,25 +72,30 @@ def stream_forecasts(landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, ev
             run_together(
                 store.spark,
                 lambda: table.keep_best(responses.stamped(steps.where("forecast_datetime IS NOT NULL")), newest_first),
-                lambda: run.set_aside("malformed_bodies", steps.where("NOT well_formed").select("response_id", *responses.FETCH)),
+                lambda: run.set_aside(
+                    "malformed_bodies", steps.where("NOT well_formed").select("response_id", *responses.FETCH)
+                ),
                 lambda: run.set_aside("untimed_steps", responses.untimed_steps(steps)),
             )
 
-    hourly = landed.where(F.col("feed") == HOURLY).select("response_id", *responses.FETCH, "status", "lat", "lon", "body")
+    hourly = landed.where(F.col("feed") == HOURLY).select(
+        "response_id", *responses.FETCH, "status", "lat", "lon", "body"
+    )
     return start_stream(hourly, store, table.spec.name, apply_batch, every)
 
 
-def stream_observations(landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None) -> StreamingQuery:
+def stream_observations(
+    landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None
+) -> StreamingQuery:
     """Store each observation once, from the payload that is first in the log even if it lands later."""
     table = store.table(LIVE_OBSERVATIONS).create()
-    earliest_first = [F.asc(name) for name in observations.ARRIVAL_ORDER]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         run = store.run(table.spec.name, f"batch-{batch_id}")
         with kept(observations.parse_payloads(batch, zone)) as parsed:
             run_together(
                 store.spark,
-                lambda: table.keep_best(observations.timed_observations(parsed), earliest_first),
+                lambda: table.keep_best(observations.timed_observations(parsed), observations.ARRIVAL_ORDER),
                 lambda: run.set_aside("malformed_payloads", observations.malformed_payloads(parsed)),
                 lambda: run.set_aside("untimed_observations", observations.untimed_observations(parsed)),
             )
@@ -93,15 +107,30 @@ def stream_prices(landed: DataFrame, dictionary: DataFrame, store: Store, every:
     """Keep each product and second at the warehouse's latest statement of its price, translated."""
     table = store.table(LIVE_PRICES).create()
     keyed = has_key(["product_id", "date_time"])
+    # The stream keeps a copy, since the dictionary's own files may be replaced while it runs.
+    dictionary = materialize(dictionary)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        quotes = without_nan(batch.where(keyed), ["min_price", "max_price"]).withColumnRenamed("product_name", "name_th")
-        prices = translate(as_product_prices(quotes, dictionary), dictionary, "name", "name_th", "name_en")
+        quotes = with_price_date(without_nan(batch.where(keyed), ["min_price", "max_price"]))
+        named = translate(quotes.withColumnRenamed("product_name", "name_th"), dictionary, "name", "name_th", "name_en")
+        prices = as_product_prices(named, dictionary)
         run_together(
             store.spark,
-            lambda: table.keep_best(prices, [F.desc("row_seq")]),
-            lambda: store.run(table.spec.name, f"batch-{batch_id}").set_aside("prices_without_key", batch.where(~keyed)),
+            lambda: table.rewrite(quotes, lambda stored: keep_best(stored, prices, table.spec.key, ["row_seq DESC"])),
+            lambda: store.run(table.spec.name, f"batch-{batch_id}").set_aside(
+                "prices_without_key", batch.where(~keyed)
+            ),
         )
 
-    needed = ("row_seq", "date_time", "product_id", "product_name", "min_price", "max_price", "unit_name", "unit_name_en", "currency_code")
+    needed = (
+        "row_seq",
+        "date_time",
+        "product_id",
+        "product_name",
+        "min_price",
+        "max_price",
+        "unit_name",
+        "unit_name_en",
+        "currency_code",
+    )
     return start_stream(landed.select(*needed), store, table.spec.name, apply_batch, every)

@@ -19,8 +19,8 @@ from almanac.sources.store import Store
 from almanac.sources.table import TableSpec
 from almanac.streaming.runner import kept, start_stream
 from almanac.weather.observations import OBSERVATION_KEY, STATION, parse_deliveries, timed_observations
-from almanac.weather.quality import WATCHED_MEASURES, completeness_counts
-from almanac.weather.responses import ANSWERED, flatten_responses
+from almanac.weather.quality import WATCHED_MEASURES
+from almanac.weather.responses import ANSWERED, count_steps
 
 CALL_OUTCOMES = {
     "answered": f"status = {ANSWERED}",
@@ -34,7 +34,12 @@ MAX_SILENCE = timedelta(hours=6)
 
 FEED_QUALITY = TableSpec(
     "feed_quality",
-    {"feed": "string", "run_date": "date", **typed("bigint", ("total_records", *PRESENT_COUNTS)), "quality_score": "double"},
+    {
+        "feed": "string",
+        "run_date": "date",
+        **typed("bigint", ("total_records", *PRESENT_COUNTS)),
+        "quality_score": "double",
+    },
     ("feed", "run_date"),
 )
 FETCH_HEALTH = TableSpec(
@@ -51,7 +56,16 @@ STATION_SESSIONS = TableSpec(
 
 def watch_feed_quality(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Per feed and run date, how many steps have landed and how complete they are."""
-    counts = flatten_responses(responses).groupBy("feed", date_of("run_ts").alias("run_date")).agg(*completeness_counts())
+    # Each body is reduced to its counts where it is read, so that only those are shuffled.
+    counted = count_steps(
+        responses.select("response_id", "feed", "run_ts", "status", "body"), WATCHED_MEASURES.values()
+    )
+    totals = (F.sum(measure).alias(name) for name, measure in zip(PRESENT_COUNTS, WATCHED_MEASURES.values()))
+    counts = (
+        counted.dropDuplicates(["response_id"])
+        .groupBy("feed", date_of("run_ts").alias("run_date"))
+        .agg(F.sum("steps").alias("total_records"), *totals)
+    )
     score = F.expr(f"100D * ({' + '.join(PRESENT_COUNTS)}) / ({len(PRESENT_COUNTS)} * total_records)")
     return _publish_updates(counts.withColumn("quality_score", score), store, FEED_QUALITY, every)
 
@@ -60,7 +74,8 @@ def watch_fetch_health(responses: DataFrame, store: Store, every: str | None = N
     """Per feed and clock hour, how the calls to the forecast service ended."""
     calls = responses.select("response_id", "feed", "received_at", "status").dropDuplicates(["response_id"])
     hours = calls.groupBy("feed", cut_to_hour("received_at").alias("window_start")).agg(
-        F.count("*").alias("calls"), *(F.expr(f"count_if({condition}) AS {name}") for name, condition in CALL_OUTCOMES.items())
+        F.count("*").alias("calls"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in CALL_OUTCOMES.items()),
     )
     return _publish_updates(hours, store, FETCH_HEALTH, every)
 

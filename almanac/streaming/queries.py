@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from almanac.sources.inputs import Inputs
 from almanac.sources.store import Store
@@ -10,53 +14,53 @@ from almanac.streaming import loads, monitors
 from almanac.streaming.landing import replay
 from almanac.tables import HOURLY_FORECASTS, OBSERVATIONS
 
-
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(Inputs(spark, data_dir)["forecast_responses"], ["received_at", "response_id"])
+ARRIVAL_ORDER = {
+    "forecast_responses": ("received_at", "response_id"),
+    "observation_payloads": ("fetched_at", "payload_id"),
+    "daily_product_prices": ("row_seq",),
+}
 
 
-def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(Inputs(spark, data_dir)["observation_payloads"], ["fetched_at", "payload_id"])
+def _after_replay(inputs: Inputs, log: str, job: Callable[..., StreamingQuery], store: Store | None = None) -> Store:
+    store = store or Store.scratch(inputs.spark)
+    replay(inputs[log], ARRIVAL_ORDER[log], partial(job, store=store))
+    return store
 
 
 def stream_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly forecast table after all responses have streamed into it, the newest run winning."""
-    store = Store.scratch(spark)
-    table = store.table(loads.LIVE_FORECASTS).replace(Inputs(spark, data_dir)["weather_forecast"])
-    loads.stream_forecasts(_responses(spark, data_dir), store).awaitTermination()
-    return table.read().select(*HOURLY_FORECASTS.schema)
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    table = store.table(loads.LIVE_FORECASTS).replace(inputs["weather_forecast"])
+    _after_replay(inputs, "forecast_responses", loads.stream_forecasts, store)
+    return table.read().selectExpr(*HOURLY_FORECASTS.schema)
 
 
 def stream_observation_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after all payloads have streamed into it, with each row's payload."""
-    store = Store.scratch(spark)
-    loads.stream_observations(_payloads(spark, data_dir), store).awaitTermination()
-    return store.table(loads.LIVE_OBSERVATIONS).read().select(*OBSERVATIONS.schema, "payload_id")
+    store = _after_replay(Inputs(spark, data_dir), "observation_payloads", loads.stream_observations)
+    return store.table(loads.LIVE_OBSERVATIONS).read().selectExpr(*OBSERVATIONS.schema, "payload_id")
 
 
 def stream_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The translated price table after all warehouse rows and restatements have streamed into it."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    loads.stream_prices(replay(inputs["daily_product_prices"], ["row_seq"]), inputs["mapping_list"], store).awaitTermination()
-    return store.table(loads.LIVE_PRICES).read()
+    inputs = Inputs(spark, data_dir)
+    job = partial(loads.stream_prices, dictionary=inputs["mapping_list"])
+    return _after_replay(inputs, "daily_product_prices", job).table(loads.LIVE_PRICES).read()
 
 
 def stream_forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness of each feed and run day, as last published."""
-    store = Store.scratch(spark)
-    monitors.watch_feed_quality(_responses(spark, data_dir), store).awaitTermination()
+    store = _after_replay(Inputs(spark, data_dir), "forecast_responses", monitors.watch_feed_quality)
     return store.table(monitors.FEED_QUALITY).read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of each hour's calls to the forecast service, as last published."""
-    store = Store.scratch(spark)
-    monitors.watch_fetch_health(_responses(spark, data_dir), store).awaitTermination()
+    store = _after_replay(Inputs(spark, data_dir), "forecast_responses", monitors.watch_fetch_health)
     return store.table(monitors.FETCH_HEALTH).read()
 
 
 def stream_station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken reporting periods, as last published."""
-    store = Store.scratch(spark)
-    monitors.watch_station_sessions(_payloads(spark, data_dir), store).awaitTermination()
+    store = _after_replay(Inputs(spark, data_dir), "observation_payloads", monitors.watch_station_sessions)
     return store.table(monitors.STATION_SESSIONS).read()

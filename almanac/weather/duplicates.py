@@ -37,8 +37,8 @@ def same_spot_groups(coordinates: DataFrame, radius: float = SAME_SPOT_DEGREES)
     looking = cells.selectExpr("anchor AS own_anchor", f"inline(array({ahead}))")
     adjacent = materialize(looking.join(cells, list(CELL)).drop(*CELL))
 
-    probes = points.selectExpr("anchor AS own_anchor", *POSITION).join(adjacent, "own_anchor")
-    candidates = points.join(adjacent, "anchor", "left_semi")
+    probes = attach(points.selectExpr("anchor AS own_anchor", *POSITION).distinct(), adjacent, ["own_anchor"], "inner")
+    candidates = attach(points, adjacent, ["anchor"], "left_semi")
     nearest = NearestJoin(candidates, ["id"], within=["anchor"]).attach_to(probes, "distance2")
     links = nearest.where(F.col("distance2") <= radius * radius).select("own_anchor", "anchor").distinct()
     return with_groups(points.select("id", "anchor"), "anchor", links).drop("anchor")

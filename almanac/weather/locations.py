@@ -56,7 +56,9 @@ def usable_locations(coordinates: DataFrame, ids: Ids | None = None) -> DataFram
     return restrict(coordinates.where(is_located()), "id", ids)
 
 
-def choose_locations(coordinates: DataFrame, ids: Ids | None = None, default_ids: Ids = DEFAULT_LOCATION_IDS) -> DataFrame:
+def choose_locations(
+    coordinates: DataFrame, ids: Ids | None = None, default_ids: Ids = DEFAULT_LOCATION_IDS
+) -> DataFrame:
     """``id``, ``source`` and ``location_name`` of the listed ids, else the active ones, else the defaults."""
     if ids is None and not active(coordinates).isEmpty():
         return active(coordinates).select("id", F.lit("active").alias("source"), "location_name")

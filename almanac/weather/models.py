@@ -44,11 +44,15 @@ def correct_temperatures(pairs: DataFrame, train_before: date) -> DataFrame:
     stations. An hour or station that training never saw adds nothing.
     """
     usable = pairs.where(F.col("forecast_tc").isNotNull() & F.col("observed_tc").between(*PLAUSIBLE_CELSIUS))
-    usable = materialize(usable.select(*OBSERVATION_KEY, "forecast_tc", "observed_tc", F.hour("observation_time").alias("hour")))
+    usable = materialize(
+        usable.select(*OBSERVATION_KEY, "forecast_tc", "observed_tc", F.hour("observation_time").alias("hour"))
+    )
     is_training = F.col("observation_time") < local_literal(train_before)
 
     error = F.expr(f"greatest(least(observed_tc - forecast_tc, {MAX_ERROR_CELSIUS}D), -{MAX_ERROR_CELSIUS}D)")
-    cells = usable.where(is_training).groupBy(*STATION, "hour").agg(F.sum(error).alias("error"), F.count("*").alias("pairs"))
+    cells = usable.where(is_training).groupBy(*STATION, "hour").agg(
+        F.sum(error).alias("error"), F.count("*").alias("pairs")
+    )
     by_hour = cells.groupBy("hour").agg(F.expr(f"sum(error) / (sum(pairs) + {PRIOR_PAIRS}) AS hour_effect"))
     by_station = (
         cells.join(by_hour, "hour")
@@ -68,7 +72,9 @@ def predict_conditions(forecasts: DataFrame, train_before: date, max_depth: int
     """
     is_training = F.col("cond").isNotNull() & (F.col("forecast_datetime") < local_literal(train_before))
     readings = forecasts.selectExpr(
-        *FORECAST_KEY, "cond", *(f"coalesce({value}, {MISSING_READING}D) AS {name}" for name, value in CONDITION_FEATURES.items())
+        *FORECAST_KEY,
+        "cond",
+        *(f"coalesce({value}, {MISSING_READING}D) AS {name}" for name, value in CONDITION_FEATURES.items()),
     )
     rows = VectorAssembler(inputCols=list(CONDITION_FEATURES), outputCol="features").transform(readings)
     training, others = rows.where(is_training), rows.where(~is_training)
@@ -76,12 +82,18 @@ def predict_conditions(forecasts: DataFrame, train_before: date, max_depth: int
     by_frequency = training.groupBy("cond").count().orderBy(F.desc("count"), "cond")
     codes = [row.cond for row in by_frequency.take(MAX_CODES)]
     if len(codes) < 2:
-        return others.select(*FORECAST_KEY, "cond", F.lit(codes[0] if codes else None).cast("int").alias("predicted_cond"))
+        return others.select(
+            *FORECAST_KEY, "cond", F.lit(codes[0] if codes else None).cast("int").alias("predicted_cond")
+        )
 
     # Codes beyond the bound share the class of the rarest one within it.
     code_list = F.lit(codes)
     label = F.pmod(F.array_position(code_list, F.col("cond")) - 1, len(codes)).cast("double")
-    labelled = training.select("features", label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(codes)}}))
-    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, minInstancesPerNode=10, seed=1, probabilityCol="", rawPredictionCol="")
+    labelled = training.select(
+        "features", label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(codes)}})
+    )
+    tree = DecisionTreeClassifier(
+        maxDepth=max_depth, maxBins=128, minInstancesPerNode=10, seed=1, probabilityCol="", rawPredictionCol=""
+    )
     predicted = F.get(code_list, F.col("prediction").cast("int"))
     return tree.fit(labelled).transform(others).select(*FORECAST_KEY, "cond", predicted.alias("predicted_cond"))

@@ -77,19 +77,27 @@ def _xml_observations(payloads: DataFrame) -> DataFrame:
 
 
 def _json_observations(payloads: DataFrame) -> DataFrame:
-    members = [f"{field}: string" for field in STATION_FIELDS.values()] + [f"{name}: variant" for name in OBSERVATION_MEMBERS]
+    members = [f"{field}: string" for field in STATION_FIELDS.values()] + [
+        f"{name}: variant" for name in OBSERVATION_MEMBERS
+    ]
     station_list = f"array<struct<{', '.join(members)}>>"
     stations = F.coalesce(*(F.try_variant_get("document", f"$.{name}", station_list) for name in STATION_MEMBERS))
-    is_object = F.try_variant_get("document", "$", "struct<>").isNotNull()
     observations = F.coalesce(*(_observation_list(f"station.{name}") for name in OBSERVATION_MEMBERS))
 
     payload = ("payload_id", "format", "well_formed")
     station = (*payload, "station_no", *STATION_FIELDS.values())
     return (
-        payloads.select("payload_id", "format", F.explode_outer(F.array(json_value(payloads, "body"))).alias("document"))
-        .select("payload_id", "format", is_object.alias("well_formed"), stations.alias("stations"))
+        payloads.select(
+            "payload_id", "format", F.explode_outer(F.array(json_value(payloads, "body"))).alias("document")
+        )
+        .select("payload_id", "format", F.expr("document IS NOT NULL AS well_formed"), stations.alias("stations"))
         .selectExpr(*payload, "posexplode_outer(stations) AS (station_no, station)")
-        .select(*payload, "station_no", *(f"station.{field}" for field in STATION_FIELDS.values()), observations.alias("list"))
+        .select(
+            *payload,
+            "station_no",
+            *(f"station.{field}" for field in STATION_FIELDS.values()),
+            observations.alias("list"),
+        )
         .selectExpr(*station, "posexplode_outer(list) AS (position, observation)")
         .selectExpr(*station, "if(observation IS NULL, NULL, position) AS observation_no", "observation.*")
     )
@@ -166,4 +174,6 @@ def with_forecasts(parsed: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every forecast and every observation in one table, told apart by ``source``."""
     predicted = forecasts.withColumn("source", F.lit("forecast")).withColumnRenamed("forecast_datetime", "valid_time")
     observed = observation_rows(parsed).withColumnsRenamed({"format": "source", "observation_time": "valid_time"})
-    return stack([predicted, observed]).select("source", "valid_time", "coordinate_id", *STATION, *READINGS, "cond", "wdfn")
+    return stack([predicted, observed]).select(
+        "source", "valid_time", "coordinate_id", *STATION, *READINGS, "cond", "wdfn"
+    )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from almanac.functions.times import cut_to_hour, date_of, hour_number, hour_start, local_literal
 from almanac.functions.wind import compass_sector, sector_label, wind_compass
+from almanac.operators.dedupe import last_per_key
 from almanac.operators.frames import without_nan
 from almanac.operators.lookup import attach
 from almanac.operators.numbering import with_neighbours
 from almanac.operators.series import consecutive_runs
-from almanac.operators.dedupe import last_per_key
 from almanac.schemas import POSITION
 from almanac.weather.locations import active
 from almanac.weather.responses import FORECAST_KEY, STEP_ORDER, for_locations
@@ -33,20 +33,22 @@ def _per_day(forecasts: DataFrame, *aggregates: str) -> DataFrame:
 def upcoming_forecasts(forecasts: DataFrame, coordinates: DataFrame, as_of: date) -> DataFrame:
     """The active locations' forecasts for ``as_of`` and later, with date, hour, name and position."""
     locations = without_nan(active(coordinates), POSITION).selectExpr("id AS coordinate_id", "location_name", *POSITION)
-    upcoming = from_day(forecasts, as_of).selectExpr("*", "date(forecast_datetime) AS date", "hour(forecast_datetime) AS hour")
+    upcoming = from_day(forecasts, as_of).selectExpr(
+        "*", "date(forecast_datetime) AS date", "hour(forecast_datetime) AS hour"
+    )
     return upcoming.join(locations, "coordinate_id")
 
 
 def wind_labels(forecasts: DataFrame) -> DataFrame:
     """Each forecast's ``compass`` label, and ``wdfn`` filled with it where the service gave none."""
-    labelled = forecasts.withColumn("compass", wind_compass(F.col("wd10m")))
+    labelled = forecasts.withColumn("compass", wind_compass("wd10m"))
     return labelled.select(*FORECAST_KEY, "wd10m", "compass", F.coalesce("wdfn", "compass").alias("wdfn"))
 
 
 def daily_summary(forecasts: DataFrame) -> DataFrame:
     """One line per location and day. Ties go to the first wind clockwise from north and the highest code."""
     days = _per_day(
-        forecasts.withColumn("sector", compass_sector(F.col("wd10m"))),
+        forecasts.withColumn("sector", compass_sector("wd10m")),
         "count(*) AS steps",
         "min(tc) AS tc_min",
         "max(tc) AS tc_max",
@@ -57,14 +59,16 @@ def daily_summary(forecasts: DataFrame) -> DataFrame:
         "mode(sector, true) AS prevailing_wind",
         "int(-mode(-bigint(cond), true)) AS main_cond",
     )
-    return days.withColumn("prevailing_wind", sector_label(F.col("prevailing_wind")))
+    return days.withColumn("prevailing_wind", sector_label("prevailing_wind"))
 
 
 def place_outlooks(snapped_places: DataFrame, forecasts: DataFrame, first_day: date, days: int = 3) -> DataFrame:
     """For each place with a ``coordinate_id`` and each day, that location's temperature range and rain."""
     end = first_day + timedelta(days)
     in_reach = from_day(forecasts, first_day).where(F.col("forecast_datetime") < local_literal(end))
-    summaries = _per_day(in_reach, "count(*) AS steps", "min(tc) AS tc_min", "max(tc) AS tc_max", "sum(rain) AS rain_total")
+    summaries = _per_day(
+        in_reach, "count(*) AS steps", "min(tc) AS tc_min", "max(tc) AS tc_max", "sum(rain) AS rain_total"
+    )
     place_days = snapped_places.withColumn("date", F.explode(F.sequence(F.lit(first_day), F.lit(end - timedelta(1)))))
     return attach(place_days, summaries, LOCATION_DAY).fillna(0, ["steps"])
 
@@ -90,7 +94,9 @@ def area_summary(forecasts: DataFrame, areas: DataFrame) -> DataFrame:
         "max(tc_max) AS tc_max",
         "try_divide(sum(rain_sum), sum(rain_count)) AS rain_mean",
     )
-    return days.join(areas, "coordinate_id").selectExpr("*", levels).groupBy("date", "level", "area").agg(*map(F.expr, totals))
+    return days.join(areas, "coordinate_id").selectExpr("*", levels).groupBy("date", "level", "area").agg(
+        *map(F.expr, totals)
+    )
 
 
 def blended_outlook(hourly: DataFrame, ten_day: DataFrame, first_day: date) -> DataFrame:
@@ -115,10 +121,12 @@ def blended_outlook(hourly: DataFrame, ten_day: DataFrame, first_day: date) -> D
 def rain_spells(forecasts: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Each unbroken run of wet whole hours at an active location, with its total and its first peak."""
     time = F.col("forecast_datetime")
-    wet = for_locations(forecasts.where((F.col("rain") > 0) & (time == cut_to_hour(time))), active(coordinates))
+    wet = for_locations(
+        forecasts.where((F.col("rain") > 0) & (time == cut_to_hour("forecast_datetime"))), active(coordinates)
+    )
     hours = wet.select(
         "coordinate_id",
-        hour_number(time).alias("hour"),
+        hour_number("forecast_datetime").alias("hour"),
         F.col("rain").alias("rain_total"),
         F.struct((-F.col("rain")).alias("negated_rain"), time.alias("time")).alias("peak"),
     )

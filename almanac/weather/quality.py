@@ -41,27 +41,28 @@ def loaded_before(as_of: date, days: int) -> Column:
     return F.col("created_at") < local_literal(as_of - timedelta(days))
 
 
-def completeness_counts() -> list[Column]:
-    """Aggregates that count the rows, and those of them that have each watched measure."""
-    present = (F.count(column).alias(f"records_with_{name}") for name, column in WATCHED_MEASURES.items())
-    return [F.count("*").alias("total_records"), *present]
-
-
 def daily_completeness(forecasts: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
     """Per recent load day, the number and share of rows that have each watched measure."""
     recent = forecasts.where(~loaded_before(as_of, days))
-    counts = recent.groupBy(date_of("created_at").alias("ingestion_date")).agg(*completeness_counts())
+    counts = recent.groupBy(date_of("created_at").alias("ingestion_date")).agg(
+        F.count("*").alias("total_records"),
+        *(F.count(column).alias(f"records_with_{name}") for name, column in WATCHED_MEASURES.items()),
+    )
     return counts.withColumns(
         {
-            f"{name}_completeness_pct": rounded_percentage(F.col(f"records_with_{name}"), F.col("total_records"))
+            f"{name}_completeness_pct": rounded_percentage(f"records_with_{name}", "total_records")
             for name in WATCHED_MEASURES
         }
     )
 
 
-def assess_quality(forecasts: DataFrame, as_of: date, thresholds: Thresholds = Thresholds(), days: int = RECENT_DAYS) -> DataFrame:
+def assess_quality(
+    forecasts: DataFrame, as_of: date, thresholds: Thresholds = Thresholds(), days: int = RECENT_DAYS
+) -> DataFrame:
     """One row that scores the recent loads and says whether they ``passed``. Logs a warning for each miss."""
-    shares = {f"{name}_pct": F.try_divide(F.count(column) * 100, F.count("*")) for name, column in WATCHED_MEASURES.items()}
+    shares = {
+        f"{name}_pct": F.try_divide(F.count(column) * 100, F.count("*")) for name, column in WATCHED_MEASURES.items()
+    }
     figures = {
         "recent_records": F.count("*"),
         **shares,
@@ -109,7 +110,7 @@ def coverage(forecasts: DataFrame, coordinates: DataFrame, start: datetime, hour
 
     The hours seen are kept as bits, which counts distinct ones in the same single pass as the rest.
     """
-    ahead = forecasts.withColumn("ahead", hour_number("forecast_datetime") - hour_number(local_literal(start)))
+    ahead = forecasts.withColumn("ahead", hour_number("forecast_datetime") - hour_number(f"TIMESTAMP_NTZ '{start}'"))
     covered = " + ".join(
         f"bit_count(bit_or(if(ahead >= {low} AND ahead < {min(low + 64, hours)}, shiftleft(1L, int(ahead - {low})), 0L)))"
         for low in range(0, hours, 64)

@@ -27,9 +27,26 @@ from almanac.scratch import materialize
 from almanac.sources.http import ReplayClient
 from almanac.sources.inputs import Inputs
 from almanac.sources.store import Store
-from almanac.tables import COORDINATES, FORECAST_MIRROR, FORECAST_RESPONSES, HOURLY_FORECASTS, OBSERVATIONS, TEN_DAY_FORECASTS
-from almanac.weather import duplicates, locations, models, observations, outlooks, quality, responses, verification, views
-from almanac.weather.requests import DAILY, HOURLY, plan_requests
+from almanac.tables import (
+    COORDINATES,
+    FORECAST_MIRROR,
+    FORECAST_RESPONSES,
+    HOURLY_FORECASTS,
+    OBSERVATIONS,
+    TEN_DAY_FORECASTS,
+)
+from almanac.weather import (
+    duplicates,
+    locations,
+    models,
+    observations,
+    outlooks,
+    quality,
+    responses,
+    verification,
+    views,
+)
+from almanac.weather.requests import DAILY, HOURLY, plan_refetch, plan_requests
 from almanac.weather.responses import FORECAST_KEY, STEP_ORDER
 
 AS_OF = date(2024, 1, 30)
@@ -53,7 +70,9 @@ def _store_with_forecasts(inputs: Inputs) -> Store:
     return store
 
 
-def _parsed_calls(inputs: Inputs, feeds: tuple[str, ...] = (HOURLY,), values: tuple[str, ...] = tuple(FORECAST_VALUES)) -> DataFrame:
+def _parsed_calls(
+    inputs: Inputs, feeds: tuple[str, ...] = (HOURLY,), values: tuple[str, ...] = tuple(FORECAST_VALUES)
+) -> DataFrame:
     """The last calls of the usable locations, parsed once and only as far as ``values`` go."""
     wanted = inputs["forecast_responses"].where(F.col("feed").isin(*feeds))
     calls = responses.parse_last_calls(wanted, locations.usable_locations(inputs["coordinates"]))
@@ -63,7 +82,9 @@ def _parsed_calls(inputs: Inputs, feeds: tuple[str, ...] = (HOURLY,), values: tu
 def _forecast_pairs(inputs: Inputs) -> DataFrame:
     observed = observations.first_observations(observations.parse_payloads(inputs["observation_payloads"]))
     listed = materialize(observing_stations(station_entries(inputs["source_files"])))
-    return verification.forecast_pairs(observed, nearest_locations(listed, inputs["coordinates"]), inputs["weather_forecast"])
+    return verification.forecast_pairs(
+        observed, nearest_locations(listed, inputs["coordinates"]), inputs["weather_forecast"]
+    )
 
 
 # Loads
@@ -73,7 +94,9 @@ def hourly_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after loading every landed 48-hour run, less the fetches that failed."""
     inputs = Inputs(spark, data_dir)
     store = _store_with_forecasts(inputs)
-    forecast_load.load_hourly_forecasts(store.run("hourly_forecasts"), inputs["forecast_responses"], inputs["coordinates"])
+    forecast_load.load_hourly_forecasts(
+        store.run("hourly_forecasts"), inputs["forecast_responses"], inputs["coordinates"]
+    )
     return store.table(HOURLY_FORECASTS).read()
 
 
@@ -133,7 +156,9 @@ def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     run = _store_with_forecasts(inputs).run("fill_holes")
     table = run.table(HOURLY_FORECASTS)
-    run.complete("insert", {"rows_submitted": table.insert_ignore(responses.accepted_steps(_parsed_calls(inputs)), STEP_ORDER)})
+    run.complete(
+        "insert", {"rows_submitted": table.insert_ignore(responses.accepted_steps(_parsed_calls(inputs)), STEP_ORDER)}
+    )
     return table.read()
 
 
@@ -187,6 +212,13 @@ def plan_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_requests(locations.usable_locations(Inputs(spark, data_dir)["coordinates"]), run_times)
 
 
+def plan_gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service requests that would fill the holes in the active locations' stored series."""
+    inputs = Inputs(spark, data_dir)
+    fetchable = locations.usable_locations(locations.active(inputs["coordinates"]))
+    return plan_refetch(quality.missing_hours(inputs["weather_forecast"]), fetchable)
+
+
 def fetch_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of sending every logged request again, with its recorded answers in place of the service."""
     run = Store.scratch(spark).run("forecast_fetch")
@@ -242,7 +274,9 @@ def observation_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored forecasts and all parsed observations as one weather table."""
     inputs = Inputs(spark, data_dir)
-    return observations.with_forecasts(observations.parse_payloads(inputs["observation_payloads"]), inputs["weather_forecast"])
+    return observations.with_forecasts(
+        observations.parse_payloads(inputs["observation_payloads"]), inputs["weather_forecast"]
+    )
 
 
 # Quality
@@ -309,7 +343,9 @@ def first_upcoming_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred upcoming forecasts in order of location and time."""
     inputs = Inputs(spark, data_dir)
     upcoming = outlooks.upcoming_forecasts(inputs["weather_forecast"], inputs["coordinates"], AS_OF)
-    return top_rows(upcoming.select(*FORECAST_KEY, "date", "hour", "location_name", *FORECAST_VALUES), FORECAST_KEY, 100)
+    return top_rows(
+        upcoming.select(*FORECAST_KEY, "date", "hour", "location_name", *FORECAST_VALUES), FORECAST_KEY, 100
+    )
 
 
 def fill_wind_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions.times import local_literal
+from almanac.operators.lookup import attach
 from almanac.schemas import MEASURES
 
 HOURLY, DAILY = "hourly", "daily"
 
+PIECE = ("segment_no", "lat", "lon", "request_date", "request_hour", "duration")
+
 
 @dataclass(frozen=True)
 class Horizon:
@@ -47,25 +50,42 @@ def plan_requests(locations: DataFrame, run_times: Iterable[datetime], horizon:
         "int(NULL) AS request_hour",
         f"{horizon.days:d} AS duration",
     )
-    return (
-        _hourly_pieces(runs, horizon)
-        .unionByName(daily)
-        .select("feed", "run_ts", "coordinate_id", "segment_no", "lat", "lon", "request_date", "request_hour", "duration")
-    )
+    hourly = _hourly_pieces(runs, "run_ts", f"{horizon.hours:d}", horizon.hours_per_request)
+    return hourly.unionByName(daily).selectExpr("feed", "run_ts", "coordinate_id", *PIECE)
+
+
+def plan_refetch(gaps: DataFrame, locations: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
+    """The hourly requests that would fill each stretch of ``missing_hours`` from ``gap_start`` at a location."""
+    positions = locations.selectExpr("id AS coordinate_id", "latitude AS lat", "longitude AS lon")
+    placed = attach(gaps, positions, ["coordinate_id"], "inner")
+    pieces = _hourly_pieces(placed, "gap_start", "missing_hours", horizon.hours_per_request)
+    return pieces.selectExpr("coordinate_id", "gap_start", *PIECE)
 
 
-def _hourly_pieces(runs: DataFrame, horizon: Horizon) -> DataFrame:
-    """Counting hours from the run day's midnight, pieces follow the run's hour or a midnight at even steps."""
-    first, step = "hour(run_ts)", f"{horizon.hours_per_request:d}"
-    end = f"({first} + {max(horizon.hours, 0):d})"
-    starts = f"filter(sequence({first}, {end}), h -> h < {end} AND (h - greatest({first}, h - h % 24)) % {step} = 0)"
-    return runs.selectExpr("*", f"posexplode({starts}) AS (piece, start)").selectExpr(
-        *runs.columns,
-        f"'{HOURLY}' AS feed",
-        "piece + 1 AS segment_no",
-        "date_add(date(run_ts), int(start div 24)) AS request_date",
-        "start % 24 AS request_hour",
-        f"least({step}, {end} - start, 24 - start % 24) AS duration",
+def _hourly_pieces(windows: DataFrame, start: str, hours: str, limit: int) -> DataFrame:
+    """Cut each row's window into pieces of at most ``limit`` hours that never cross midnight.
+
+    Hours count from the midnight before the start. The window is cut into days, and each day at even steps.
+    """
+
+    def pieces_in(length: str) -> str:
+        return f"(({length} + {limit - 1:d}) div {limit:d})"
+
+    earlier_pieces = f"if(day = 0, 0, {pieces_in('24 - opening')} + (day - 1) * {pieces_in('24')})"
+    return (
+        windows.where(f"{hours} > 0")
+        .selectExpr("*", f"hour({start}) AS opening", f"hour({start}) + {hours} AS closing")
+        .selectExpr("*", "explode(sequence(0, int((closing - 1) div 24))) AS day")
+        .selectExpr("*", "if(day = 0, opening, 0) AS from_hour", "int(least(closing - 24 * day, 24)) AS to_hour")
+        .selectExpr("*", f"posexplode(sequence(from_hour, to_hour - 1, {limit:d})) AS (piece, request_hour)")
+        .selectExpr(
+            *windows.columns,
+            f"'{HOURLY}' AS feed",
+            f"int({earlier_pieces} + piece + 1) AS segment_no",
+            f"date_add(date({start}), day) AS request_date",
+            "request_hour",
+            f"least({limit:d}, to_hour - request_hour) AS duration",
+        )
     )
 
 

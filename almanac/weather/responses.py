@@ -7,19 +7,20 @@ whole: if one request fails, the location gets nothing from that run.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.documents import json_kind, json_value, text_members
-from almanac.functions.numbers import parse_number, whole_number
+from almanac.functions.documents import ANY_OBJECT, json_kind, json_value, text_members
+from almanac.functions.numbers import count_numbers, parse_number, whole_number
 from almanac.functions.times import cut_to_second, date_of, parse_local_time
 from almanac.functions.wind import wind_label
 from almanac.operators.dedupe import first_per_key, last_per_key
 from almanac.operators.lookup import attach
 from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, LOCAL_ZONE, MEASURES
-from almanac.sources.http import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS, CallPolicy, is_transient
+from almanac.sources.http import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS, CallPolicy
 
 FETCH = ("feed", "run_ts", "coordinate_id")
 REQUEST = (*FETCH, "request_date", "request_hour")
@@ -33,21 +34,22 @@ ANSWERED = 200
 
 def allowed_calls(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """The first calls of each request, as many as the policy allows, numbered in ``attempts``. Reads no body."""
-    calls = responses.select("response_id", *REQUEST, "status").distinct()
-    attempt = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("response_id"))
-    return calls.withColumn("attempts", attempt).where(F.col("attempts") <= policy.max_calls)
+    calls = responses.selectExpr("response_id", *REQUEST, "status").distinct()
+    attempts = f"row_number() OVER (PARTITION BY {', '.join(REQUEST)} ORDER BY response_id) AS attempts"
+    return calls.selectExpr("*", attempts).where(f"attempts <= {policy.max_calls}")
 
 
 def last_calls(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """The call that ended each request: the first not worth repeating, else the last one allowed."""
-    deciding_attempt = F.when(~is_transient(F.col("status")), F.col("attempts"))
-    return first_per_key(allowed_calls(responses, policy), REQUEST, [deciding_attempt.asc_nulls_last(), F.desc("attempts")])
+    is_final = f"status != {TOO_MANY_REQUESTS} AND status < {FIRST_SERVER_ERROR}"
+    order = [f"if({is_final}, attempts, NULL) NULLS LAST", "attempts DESC"]
+    return first_per_key(allowed_calls(responses, policy), REQUEST, order)
 
 
 def request_outcomes(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """One row per request: its last call, whether that gave a JSON object, and the waits due before it."""
     calls = _with_bodies(last_calls(responses, policy), responses)
-    is_object = F.try_variant_get(json_value(calls, "body"), "$", "struct<>").isNotNull()
+    is_object = json_value(calls, "body", ANY_OBJECT).isNotNull()
     waited = list(accumulate((policy.backoff(attempt) for attempt in range(1, policy.max_calls)), initial=0.0))
     return calls.select(
         "response_id",
@@ -69,14 +71,19 @@ def _with_bodies(calls: DataFrame, responses: DataFrame) -> DataFrame:
     return calls.join(answered(responses).select("response_id", "lat", "lon", "body"), "response_id", "left")
 
 
-def _explode_steps(responses: DataFrame, data_type: str) -> DataFrame:
-    """Parse each body once into rows with ``well_formed``, ``location`` and ``step``, null where it has none."""
+def _with_document(responses: DataFrame, data_type: str) -> DataFrame:
+    """Add the parsed body. Coming out of a generator, it is parsed once however often later steps use it."""
     steps = f"array<struct<time: string, data: {data_type}>>"
     blocks = f"array<struct<location: {text_members('lat', 'lon')}, forecasts: {steps}>>"
-    document = F.try_variant_get(json_value(responses, "body"), "$", f"struct<WeatherForecasts: {blocks}>")
+    document = json_value(responses, "body", f"struct<WeatherForecasts: {blocks}>")
+    return responses.withColumn("document", F.explode_outer(F.array(document)))
+
+
+def _explode_steps(responses: DataFrame, data_type: str) -> DataFrame:
+    """Turn each body into rows with ``well_formed``, ``location`` and ``step``, null where it has none."""
     kept = [name for name in responses.columns if name != "body"]
     return (
-        responses.select(*kept, F.explode_outer(F.array(document)).alias("document"))
+        _with_document(responses, data_type)
         .selectExpr(*kept, "document IS NOT NULL AS well_formed", "document.WeatherForecasts AS blocks")
         .selectExpr(*kept, "well_formed", "posexplode_outer(blocks) AS (block_no, block)")
         .selectExpr(*kept, "well_formed", "block_no", "block.location", "block.forecasts")
@@ -101,19 +108,31 @@ def parse_responses(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
             "wdfn": F.col("step.data.wdfn"),
         }
     )
-    finished = {"cond": whole_number(F.col("cond")), "wdfn": wind_label(F.col("wdfn"), F.col("wd10m"))}
+    finished = {"cond": whole_number("cond"), "wdfn": wind_label("wdfn", "wd10m")}
     return typed.withColumns(finished).drop("location", "step")
 
 
 def flatten_responses(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One typed row per step of every answered response, whatever became of its fetch."""
     steps = parse_responses(answered(responses), zone).where("step_no IS NOT NULL")
-    return steps.select("response_id", "block_no", "step_no", *FETCH, "lat", "lon", "forecast_datetime", *FORECAST_VALUES)
+    return steps.selectExpr(
+        "response_id", "block_no", "step_no", *FETCH, "lat", "lon", "forecast_datetime", *FORECAST_VALUES
+    )
+
+
+def count_steps(responses: DataFrame, measures: Collection[str]) -> DataFrame:
+    """Replace each answered body by the number of its ``steps`` and, per measure, of those that have a value."""
+    documents = _with_document(responses.where(F.col("status") == ANSWERED), text_members(*measures))
+    steps = documents.withColumn(
+        "steps", F.expr("array_compact(flatten(array_compact(document.WeatherForecasts.forecasts)))")
+    )
+    counts = {name: count_numbers(f"steps.data.{name}") for name in measures}
+    return steps.where("size(steps) > 0").withColumns({**counts, "steps": F.size("steps")}).drop("body", "document")
 
 
 def for_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows whose ``coordinate_id`` is one of the locations."""
-    return rows.join(locations.select(F.col("id").alias("coordinate_id")), "coordinate_id", "left_semi")
+    return attach(rows, locations.selectExpr("id AS coordinate_id"), ["coordinate_id"], "left_semi")
 
 
 def parse_last_calls(responses: DataFrame, locations: DataFrame | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -146,7 +165,7 @@ def newest_per_date(steps: DataFrame) -> DataFrame:
 
 def stamped(steps: DataFrame) -> DataFrame:
     """Steps with both audit times set to their run's start, in whole seconds."""
-    return steps.withColumns(dict.fromkeys(AUDIT_TIMES, cut_to_second(F.col("run_ts"))))
+    return steps.withColumns(dict.fromkeys(AUDIT_TIMES, cut_to_second("run_ts")))
 
 
 def untimed_steps(calls: DataFrame) -> DataFrame:
@@ -157,7 +176,9 @@ def untimed_steps(calls: DataFrame) -> DataFrame:
 
 def failed_fetches(calls: DataFrame) -> DataFrame:
     """One row per fetch with a failed request: the first failure's cause and the good steps lost with it."""
-    requests = calls.groupBy(*FETCH, "response_id", "status", "attempts", "well_formed").agg(F.count("step_no").alias("steps"))
+    requests = calls.groupBy(*FETCH, "response_id", "status", "attempts", "well_formed").agg(
+        F.count("step_no").alias("steps")
+    )
     fetches = requests.groupBy(*FETCH).agg(
         F.count("*").alias("requests"),
         F.expr("count_if(NOT well_formed) AS failed_requests"),
@@ -199,7 +220,9 @@ def load_accounts(responses: DataFrame, calls: DataFrame, stored: DataFrame) ->
 
 def field_drift(responses: DataFrame) -> DataFrame:
     """Per feed, run date and member of the steps' data: how often it came, and as what kind of value."""
-    steps = _explode_steps(answered(responses).select("feed", date_of("run_ts").alias("run_date"), "body"), "map<string, variant>")
+    steps = _explode_steps(
+        answered(responses).select("feed", date_of("run_ts").alias("run_date"), "body"), "map<string, variant>"
+    )
     members = steps.selectExpr("feed", "run_date", "explode(step.data) AS (field, value)")
     kinds = members.groupBy("feed", "run_date", "field", json_kind("value").alias("kind")).count()
     tallies = {

@@ -23,9 +23,13 @@ def forecast_pairs(observations: DataFrame, stations: DataFrame, forecasts: Data
 
     The measures appear as ``observed_<name>`` and ``forecast_<name>``.
     """
-    observed = observations.selectExpr(*STATION, "observation_time", *(f"{name} AS observed_{name}" for name in VERIFIED_MEASURES))
+    observed = observations.selectExpr(
+        *STATION, "observation_time", *(f"{name} AS observed_{name}" for name in VERIFIED_MEASURES)
+    )
     predicted = forecasts.selectExpr(
-        "coordinate_id", "forecast_datetime AS observation_time", *(f"{name} AS forecast_{name}" for name in VERIFIED_MEASURES)
+        "coordinate_id",
+        "forecast_datetime AS observation_time",
+        *(f"{name} AS forecast_{name}" for name in VERIFIED_MEASURES),
     )
     placed = attach(observed, stations.select(*STATION, "coordinate_id"), STATION, "inner")
     return placed.join(predicted, ["coordinate_id", "observation_time"])
