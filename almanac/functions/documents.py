@@ -1,14 +1,22 @@
-"""JSON documents as variants.
+"""JSON documents from feeds in which any level may be missing or wrong.
 
 A variant keeps member names case-sensitive and values typed, and casting one to a nested type turns
-each mistyped part into null on its own. That suits feeds in which any level may be missing or wrong.
+each mistyped part into null on its own.
+
+Spark's parsers stop after the first value and ignore what follows. So a text is *sealed*: it is parsed
+as the first element of an array whose second holds a hash of the text. The hash turns up in its place
+only if the text was exactly one value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almanac.functions.numbers import number_sql
+
 # The types that Spark gives parsed JSON values.
 JSON_KINDS = {
     "VOID": "null",
@@ -21,22 +29,66 @@ JSON_KINDS = {
     "ARRAY": "array",
 }
 
-# Any JSON object, and nothing else, can be cast to this type.
-ANY_OBJECT = "struct<>"
+# The part of a document that is wanted: a dictionary for an object, a one-element list for an array,
+# and the name of a Spark type for a value.
+Shape = str | list | dict
+
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
-def json_value(rows: DataFrame, text_column: str, as_type: str = "variant") -> Column:
-    """The text in a column of ``rows``, parsed; null unless the whole text is one JSON value of that type.
+def json_value(rows: DataFrame, text_column: str) -> Column:
+    """The text in a column of ``rows`` as a variant; null unless the whole text is one JSON value."""
+    return F.expr(_leniently(rows, text_column, "variant"))
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
-    first element of an array whose second is a hash of the text: the hash is found in its place only
-    if the text was exactly one value. A member name may repeat, and the last one then counts.
+
+def json_object(rows: DataFrame, text_column: str, shape: dict[str, Shape]) -> Column:
+    """The text in a column of ``rows`` as a struct; null unless the whole text is one JSON object.
+
+    Any part that doesn't fit the ``shape`` is null by itself, and a double may come as number text.
+    Most documents fit as they are and take Spark's typed reader, which is several times faster. Only
+    those that it complains about are parsed again, as variants.
     """
+    seal = f"xxhash64({text_column})"
+    wrapped = f"""concat('{{"sealed pair":[', {text_column}, ',{{"seal":', {seal}, '}}]}}')"""
+    wrapper = _type({"sealed pair": [{**shape, "seal": "bigint"}], "misfit": "string"})
+    fits = f"parsed.misfit IS NULL AND get(parsed.`sealed pair`, 1).seal = {seal}"
+    fitting = f"get(filter(array(from_json({wrapped}, '{wrapper}', {STRICT_JSON})), parsed -> {fits}), 0).`sealed pair`"
+
+    def as_struct(objects: str, member: Callable[[str, Shape], str]) -> str:
+        members = ", ".join(f"'{name}', {member(f'root.{name}', part)}" for name, part in shape.items())
+        return f"get(transform({objects}, root -> if(root IS NULL, NULL, named_struct({members}))), 0)"
+
+    lenient = _leniently(rows, text_column, _type(shape, double_as="string"))
+    return F.expr(
+        f"coalesce({as_struct(fitting, lambda value, _: value)}, {as_struct(f'array({lenient})', _with_numbers)})"
+    )
+
+
+def _leniently(rows: DataFrame, text_column: str, spark_type: str) -> str:
+    """A member name may repeat, and the last one then counts."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"string(xxhash64({text_column}))"
     pair = f"try_parse_json(concat('[', {text_column}, ',', {seal}, ']'))"
     sealed = f"get(filter(array({pair}), pair -> try_variant_get(pair, '$[1]', 'string') = {seal}), 0)"
-    return F.expr(f"try_variant_get({sealed}, '$[0]', '{as_type}')")
+    return f"try_variant_get({sealed}, '$[0]', '{spark_type}')"
+
+
+def _type(shape: Shape, double_as: str = "double") -> str:
+    if isinstance(shape, dict):
+        return f"struct<{', '.join(f'`{name}`: {_type(part, double_as)}' for name, part in shape.items())}>"
+    if isinstance(shape, list):
+        return f"array<{_type(shape[0], double_as)}>"
+    return double_as if shape == "double" else shape
+
+
+def _with_numbers(value: str, shape: Shape) -> str:
+    """SQL that turns a value whose doubles were read as text into the ``shape``."""
+    if isinstance(shape, dict):
+        members = ", ".join(f"'{name}', {_with_numbers(f'{value}.{name}', part)}" for name, part in shape.items())
+        return f"if({value} IS NULL, NULL, named_struct({members}))"
+    if isinstance(shape, list):
+        return f"transform({value}, item -> {_with_numbers('item', shape[0])})"
+    return number_sql(value) if shape == "double" else value
 
 
 def json_kind(value: str) -> Column:
@@ -52,4 +104,4 @@ def scalar_text(value: str) -> Column:
 
 def text_members(*names: str) -> str:
     """The type of an object whose named members are read as text, whatever they hold."""
-    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+    return _type(dict.fromkeys(names, "string"))

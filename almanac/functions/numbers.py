@@ -19,18 +19,18 @@ def parse_number(text: str) -> Column:
 
     A plain cast is too generous for feed values: it accepts ``1d``, ``0x1p3`` and ``NaN``.
     """
-    return F.expr(_number(text))
+    # Filtering a one-element array evaluates the pattern once; a CASE would do so twice.
+    return F.expr(f"get(filter(array({number_sql(text)}), number -> abs(number) < double('inf')), 0)")
 
 
-def count_numbers(texts: str) -> Column:
-    """How many texts in an array spell a finite number."""
-    return F.expr(f"size(filter({texts}, text -> {_number('text')} IS NOT NULL))")
+def number_sql(text: str) -> str:
+    """SQL for the number that ``text`` spells, which may overflow to infinity."""
+    return f"try_cast(regexp_extract({text}, r'{NUMBER_TEXT}', 1) AS double)"
 
 
-def _number(text: str) -> str:
-    number = f"try_cast(regexp_extract({text}, r'{NUMBER_TEXT}', 1) AS double)"
-    # Dropping the infinities from a one-element array evaluates the pattern once; a CASE would do so twice.
-    return f"get(array_remove(array_remove(array({number}), double('inf')), double('-inf')), 0)"
+def finite_or_null(number: str) -> Column:
+    """``number`` unless it is infinite or NaN."""
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
 def whole_number(number: str) -> Column:

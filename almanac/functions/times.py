@@ -34,9 +34,10 @@ def local_literal(moment: date | datetime) -> Column:
 def parse_local_time(text: str, zone: str = LOCAL_ZONE) -> Column:
     """ISO time text as wall-clock time in the named ``zone``; null if unreadable. Without an offset it is local."""
     clock = f"try_cast(regexp_extract({text}, r'{TIME_TEXT}', 1) AS timestamp_ntz)"
-    offset = f"regexp_extract({text}, r'{TIME_TEXT}', 2)"
-    ahead_of_utc = f"CAST(replace({offset}, 'Z', '0:00') AS INTERVAL HOUR TO MINUTE)"
-    return F.expr(f"if({offset} = '', {clock}, convert_timezone('UTC', '{ZoneInfo(zone)}', {clock} - {ahead_of_utc}))")
+    # "-05:30" becomes -530, so that hours and minutes both carry the sign. No offset gives null.
+    offset = f"int(nullif(translate(regexp_extract({text}, r'{TIME_TEXT}', 2), 'Z:', '0'), ''))"
+    in_utc = f"{clock} - CAST({offset} div 100 * 60 + {offset} % 100 AS INTERVAL MINUTE)"
+    return F.expr(f"coalesce(convert_timezone('UTC', '{ZoneInfo(zone)}', {in_utc}), {clock})")
 
 
 def date_of(moment: str) -> Column:

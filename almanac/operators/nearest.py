@@ -1,24 +1,30 @@
-"""An exact nearest-neighbour join on planar positions, made of equi-joins.
+"""An exact nearest-neighbour join on planar positions, with no search radius and no pairing of all with all.
 
-Candidates are numbered along a Z-order curve. Each 16 in a row form a box, each 16 boxes a larger box,
-and so on, so boxes hold equally many points however unevenly those are spread. A position descends
-these levels with one join each and keeps only the boxes that could hold its nearest candidate (branch
-and bound, after Roussopoulos, Kelley and Vincent, 1995). That takes some dozens of comparisons per
-level, has no search radius, and needs neither side to fit on one machine.
+Neighbouring candidates are put in boxes of 16, those in boxes of 16, and so on, so boxes hold equally
+many points however unevenly these are spread. A position descends the levels and keeps only the boxes
+that could hold its nearest candidate (branch and bound, after Roussopoulos, Kelley and Vincent, 1995),
+which takes some dozens of comparisons per level.
+
+The candidates are counted first. A few are sent to every task, and the rows are then not shuffled at
+all. Beyond that each level is a table and each step down an equi-join, so both sides may be of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from almanac.functions.numbers import is_located, squared_length
 from almanac.operators.dedupe import first_per_key
 from almanac.operators.frames import spread
 from almanac.operators.lookup import attach
 from almanac.operators.numbering import number_rows
+from almanac.operators.point_index import MAX_INDEXED_POINTS, PointIndex
 from almanac.schemas import POSITION
 
 LEVEL_BITS = 4
@@ -28,7 +34,7 @@ MAX_BROADCAST_BOXES = 100_000
 
 
 class NearestJoin:
-    """Finds, for any number of frames, the nearest of one set of candidates.
+    """Finds, for any number of frames, the nearest of one set of candidates, which it reads twice.
 
     Both sides have ``latitude`` and ``longitude``; candidates without a finite position are ignored.
     Equally near candidates are settled by ascending ``tie_order``. With ``within``, a position only
@@ -36,24 +42,63 @@ class NearestJoin:
     """
 
     def __init__(self, candidates: DataFrame, tie_order: Sequence[str], within: Sequence[str] = ()):
+        located = candidates.where(is_located())
+        are_few = not within and 0 < located.count() <= MAX_INDEXED_POINTS
+        self._search = _SearchInTasks(located, tie_order) if are_few else _SearchByJoins(located, tie_order, within)
+
+    def attach_to(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """``rows`` with ``columns`` of their nearest candidate, which may include ``distance2``.
+
+        They are null for a row that isn't located or has no candidate.
+        """
+        return self._search.attach_to(rows, columns)
+
+
+class _SearchInTasks:
+    def __init__(self, candidates: DataFrame, tie_order: Sequence[str]):
+        self._types = {field.name: field.dataType for field in candidates.schema} | {"distance2": DoubleType()}
+        self._table = candidates.toArrow().sort_by(
+            [(name, "ascending") for name in tie_order], null_placement="at_start"
+        )
+        self._index = PointIndex(np.column_stack([self._table[name] for name in POSITION]))
+
+    def attach_to(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        index, values = self._index, {
+            name: self._table[name].combine_chunks() for name in columns if name != "distance2"
+        }
+
+        @F.arrow_udf(StructType([StructField(name, self._types[name]) for name in columns]))
+        def nearest(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
+            positions = np.column_stack([part.to_numpy(zero_copy_only=False) for part in (latitude, longitude)])
+            located = np.isfinite(positions).all(axis=1)
+            found, distance2 = np.zeros(len(positions), int), np.zeros(len(positions))
+            found[located], distance2[located] = index.nearest(positions[located])
+            result = {name: column.take(pa.array(found, mask=~located)) for name, column in values.items()}
+            result["distance2"] = pa.array(distance2, mask=~located)
+            return pa.StructArray.from_arrays([result[name] for name in columns], columns)
+
+        # A generator keeps later filters from being pushed below the search and repeating it.
+        return rows.select("*", F.inline(F.array(nearest(*POSITION))))
+
+
+class _SearchByJoins:
+    """Boxes are runs of candidates along a Z-order curve, so a box's number is a prefix of its points' numbers."""
+
+    def __init__(self, candidates: DataFrame, tie_order: Sequence[str], within: Sequence[str]):
         self._within = list(within)
         self._spot = [*within, *POSITION]
         self._tie_order = list(tie_order)
-        spots = first_per_key(candidates.where(is_located()), self._spot, tie_order)
+        spots = first_per_key(candidates, self._spot, tie_order)
         along_curve = number_rows(spots.withColumn("_curve", _z_order()), [*within, "_curve", *POSITION], "_node", 0)
         self._points = along_curve.drop("_curve").withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
         sizes = self._points.groupBy(*within).count().selectExpr("sum(count)", "count(*)", "max(count)").first()
         self._size, self._groups, self._largest_group = (size or 1 for size in sizes)
 
-    def attach_to(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """``rows`` with ``columns`` of their nearest candidate, which may include ``distance2``.
-
-        They are null for a row that isn't located or has no candidate. Rows at one position share one
-        search, so a position that is repeated very often costs no more than any other.
-        """
-        return attach(rows, self.search(rows).select(*self._spot, *columns), self._spot)
+    def attach_to(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Rows at one position share one search, so a position that comes very often costs no more than another."""
+        return attach(rows, self._search(rows).selectExpr(*self._spot, *columns), self._spot)
 
-    def search(self, rows: DataFrame) -> DataFrame:
+    def _search(self, rows: DataFrame) -> DataFrame:
         """One row per distinct position in ``rows``, with its nearest candidate and ``distance2``."""
         positions = spread(rows.where(is_located()).selectExpr(*self._spot).distinct(), *self._spot)
         top = max((self._largest_group - 1).bit_length() - 1, 0) // LEVEL_BITS

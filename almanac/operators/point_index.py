@@ -1,0 +1,65 @@
+"""Exact nearest-point search inside a task, for candidates that are few enough to send to every task."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# With its ids and boxes, an index of this many points takes about 15 MB.
+MAX_INDEXED_POINTS = 250_000
+
+STRIPS = 4
+FAN_OUT = STRIPS * STRIPS
+
+# A search that holds more open boxes than this is done in halves, which bounds its memory.
+MAX_OPEN_BOXES = 2**16
+
+
+class PointIndex:
+    """Nested boxes of 16 over an array of (latitude, longitude) rows, cut in strips of equally many points."""
+
+    def __init__(self, points: np.ndarray):
+        _, order = np.unique(points, axis=0, return_index=True)
+        depth = max((len(order) - 1).bit_length() + 3, 4) // 4
+        for cut in range(2 * depth, 2, -1):
+            strip = np.arange(len(order)) // STRIPS**cut
+            order = order[np.lexsort((points[order, cut % 2], strip))]
+
+        self._rows = order
+        self._levels = [(points[order], points[order])]
+        while len(self._levels) < depth:
+            low, high = self._levels[0]
+            starts = np.arange(0, len(low), FAN_OUT)
+            self._levels.insert(0, (np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)))
+
+    def nearest(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each finite position, the row of its nearest point (the lowest on a tie) and the squared distance."""
+        asker, box = np.arange(len(positions)), np.zeros(len(positions), int)
+        for low, high in self._levels:
+            if len(box) > MAX_OPEN_BOXES and len(positions) > 1:
+                rows, distances = zip(*map(self.nearest, np.array_split(positions, 2)))
+                return np.concatenate(rows), np.concatenate(distances)
+            children = (box[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
+            asker, box = np.repeat(asker, FAN_OUT)[children < len(low)], children[children < len(low)]
+            at_least, at_most = _distance_bounds(positions[asker], low[box], high[box])
+            assured = _least_per_asker(at_most, asker)
+            is_open = at_least <= assured[asker]
+            asker, box = asker[is_open], box[is_open]
+        return _least_per_asker(self._rows[box], asker), assured
+
+
+def _distance_bounds(positions: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How near and how far the nearest point in a box can be, given that every edge touches a point."""
+    with np.errstate(over="ignore"):
+        below, above = (low - positions).T, (positions - high).T
+        gap = np.maximum(np.maximum(below, above), 0) ** 2
+        near, far = np.minimum(below**2, above**2), np.maximum(below**2, above**2)
+        return gap[0] + gap[1], np.minimum(near[0] + far[1], far[0] + near[1])
+
+
+def _least_per_asker(values: np.ndarray, asker: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(values, np.flatnonzero(np.diff(asker, prepend=-1)))

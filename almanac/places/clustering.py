@@ -6,32 +6,23 @@ get the same points from every run.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions.numbers import is_located
 from almanac.operators.dedupe import first_per_key
 from almanac.operators.nearest import NearestJoin
+from almanac.operators.point_index import MAX_INDEXED_POINTS, PointIndex
 from almanac.schemas import POSITION
 from almanac.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Up to this many centres are sent to every task. More stay a table and are found by the nearest join.
-MAX_BROADCAST_CENTRES = 2048
-
-# How many distances a task holds at a time.
-DISTANCES_PER_STEP = 2**20
-
 
 def cluster_places(
-    places: DataFrame, iterations: int = 10, max_broadcast_centres: int = MAX_BROADCAST_CENTRES
+    places: DataFrame, iterations: int = 10, max_broadcast_centres: int = MAX_INDEXED_POINTS
 ) -> DataFrame:
     """Start a centre at each province's first located place and move the centres ``iterations`` times.
 
@@ -42,45 +33,48 @@ def cluster_places(
     points = located.select(*POSITION)
     firsts = first_per_key(located.where("province IS NOT NULL"), ["province"], ["row_no"])
     centres = materialize(firsts.selectExpr("row_no AS centre_id", *POSITION, "0L AS place_count"))
-    move = _move_few_centres if centres.count() <= max_broadcast_centres else _move_many_centres
+    count = centres.count()
+    move = _move_few_centres if count <= max_broadcast_centres else _move_many_centres
+    return move(centres, points, iterations) if count else centres
+
+
+def _move_many_centres(centres: DataFrame, points: DataFrame, iterations: int) -> DataFrame:
+    """The centres stay a table, which is written anew after each iteration."""
+    means = [F.avg(name).alias(name) for name in POSITION]
     for _ in range(iterations):
-        centres = move(centres, points)
+        assigned = NearestJoin(centres, ["centre_id"]).attach_to(points, "centre_id")
+        moved = assigned.groupBy("centre_id").agg(*means, F.count("*").alias("place_count"))
+        unmoved = centres.withColumn("place_count", F.lit(0))
+        centres = materialize(first_per_key(moved.unionByName(unmoved), ["centre_id"], ["place_count DESC"]))
     return centres
 
 
-def _move_many_centres(centres: DataFrame, points: DataFrame) -> DataFrame:
-    assigned = NearestJoin(centres, ["centre_id"]).attach_to(points, "centre_id")
-    moved = assigned.groupBy("centre_id").agg(
-        *(F.avg(name).alias(name) for name in POSITION), F.count("*").alias("place_count")
+def _move_few_centres(centres: DataFrame, points: DataFrame, iterations: int) -> DataFrame:
+    """The centres travel to the tasks and sums travel back, so the points are never shuffled."""
+    table = centres.toArrow().sort_by("centre_id")
+    positions, place_counts = np.column_stack([table[name] for name in POSITION]), np.zeros(len(table), np.int64)
+    for _ in range(iterations):
+        used, north, east, places = _sums_per_centre(points, positions)
+        positions[used] = np.column_stack([north / places, east / places])
+        place_counts[:] = 0
+        place_counts[used] = places
+    return centres.sparkSession.createDataFrame(
+        pa.table([table["centre_id"], *positions.T, place_counts], centres.columns)
     )
-    both = moved.where("centre_id IS NOT NULL").unionByName(centres.withColumn("place_count", F.lit(0)))
-    return materialize(first_per_key(both, ["centre_id"], ["place_count DESC"]))
 
 
-def _move_few_centres(centres: DataFrame, points: DataFrame) -> DataFrame:
-    """Each task sums its own points per centre, so the points are never shuffled."""
-    table = centres.toArrow().sort_by("centre_id")
-    if not table.num_rows:
-        return centres
-    latitudes, longitudes = (table[name].to_numpy() for name in POSITION)
+def _sums_per_centre(points: DataFrame, centres: np.ndarray) -> list[np.ndarray]:
+    """The centres that are nearest to any point, with their points' summed latitudes, longitudes and number."""
+    index, size = PointIndex(centres), len(centres)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(latitudes)
-        sums, step = np.zeros((3, size)), max(DISTANCES_PER_STEP // size, 1)
+        sums = np.zeros((3, size))
         for batch in batches:
-            for offset in range(0, batch.num_rows, step):
-                north, east = (column.to_numpy() for column in batch.slice(offset, step).columns)
-                nearest = ((north[:, None] - latitudes) ** 2 + (east[:, None] - longitudes) ** 2).argmin(axis=1)
-                sums += [np.bincount(nearest, weights, size) for weights in (north, east, None)]
-        yield pa.RecordBatch.from_arrays([np.arange(size), *sums], ["slot", "north", "east", "places"])
-
-    partial_sums = points.mapInArrow(sum_partition, "slot bigint, north double, east double, places double")
-    totals = partial_sums.groupBy("slot").sum("north", "east", "places").toArrow().sort_by("slot")
-    north, east, places = (column.to_numpy() for column in totals.columns[1:])
-    moved = {
-        "centre_id": table["centre_id"],
-        "latitude": np.divide(north, places, out=latitudes.copy(), where=places > 0),
-        "longitude": np.divide(east, places, out=longitudes.copy(), where=places > 0),
-        "place_count": places.astype(np.int64),
-    }
-    return centres.sparkSession.createDataFrame(pa.table(moved))
+            positions = np.column_stack(batch.columns)
+            nearest, _ = index.nearest(positions)
+            sums += [np.bincount(nearest, weights, size) for weights in (*positions.T, None)]
+        used = np.flatnonzero(sums[2])
+        yield pa.RecordBatch.from_arrays([used, *sums[:, used]], ["centre", "north", "east", "places"])
+
+    partial_sums = points.mapInArrow(sum_partition, "centre bigint, north double, east double, places double")
+    return [column.to_numpy() for column in partial_sums.groupBy("centre").sum("north", "east", "places").toArrow()]

@@ -75,8 +75,8 @@ def _parsed_calls(
 ) -> DataFrame:
     """The last calls of the usable locations, parsed once and only as far as ``values`` go."""
     wanted = inputs["forecast_responses"].where(F.col("feed").isin(*feeds))
-    calls = responses.parse_last_calls(wanted, locations.usable_locations(inputs["coordinates"]))
-    return materialize(calls.drop("time_text", *(name for name in FORECAST_VALUES if name not in values)))
+    usable = locations.usable_locations(inputs["coordinates"])
+    return materialize(responses.parse_last_calls(wanted, usable, values=values).drop("time_text"))
 
 
 def _forecast_pairs(inputs: Inputs) -> DataFrame:
@@ -237,7 +237,8 @@ def flatten_forecast_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that each run lost, with the cause and the good steps discarded with them."""
-    return responses.failed_fetches(responses.parse_last_calls(Inputs(spark, data_dir)["forecast_responses"]))
+    calls = responses.parse_last_calls(Inputs(spark, data_dir)["forecast_responses"], values=())
+    return responses.failed_fetches(calls)
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.documents import ANY_OBJECT, json_kind, json_value, text_members
-from almanac.functions.numbers import count_numbers, parse_number, whole_number
+from almanac.functions.documents import Shape, json_kind, json_object
+from almanac.functions.numbers import finite_or_null, whole_number
 from almanac.functions.times import cut_to_second, date_of, parse_local_time
 from almanac.functions.wind import wind_label
 from almanac.operators.dedupe import first_per_key, last_per_key
 from almanac.operators.lookup import attach
-from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, LOCAL_ZONE, MEASURES
+from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, LOCAL_ZONE, MEASURES, typed
 from almanac.sources.http import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS, CallPolicy
 
 FETCH = ("feed", "run_ts", "coordinate_id")
@@ -49,7 +49,7 @@ def last_calls(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataF
 def request_outcomes(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """One row per request: its last call, whether that gave a JSON object, and the waits due before it."""
     calls = _with_bodies(last_calls(responses, policy), responses)
-    is_object = json_value(calls, "body", ANY_OBJECT).isNotNull()
+    is_object = json_object(calls, "body", {}).isNotNull()
     waited = list(accumulate((policy.backoff(attempt) for attempt in range(1, policy.max_calls)), initial=0.0))
     return calls.select(
         "response_id",
@@ -71,45 +71,45 @@ def _with_bodies(calls: DataFrame, responses: DataFrame) -> DataFrame:
     return calls.join(answered(responses).select("response_id", "lat", "lon", "body"), "response_id", "left")
 
 
-def _with_document(responses: DataFrame, data_type: str) -> DataFrame:
+def _with_document(responses: DataFrame, data: Shape) -> DataFrame:
     """Add the parsed body. Coming out of a generator, it is parsed once however often later steps use it."""
-    steps = f"array<struct<time: string, data: {data_type}>>"
-    blocks = f"array<struct<location: {text_members('lat', 'lon')}, forecasts: {steps}>>"
-    document = json_value(responses, "body", f"struct<WeatherForecasts: {blocks}>")
+    block = {"location": {"lat": "double", "lon": "double"}, "forecasts": [{"time": "string", "data": data}]}
+    document = json_object(responses, "body", {"WeatherForecasts": [block]})
     return responses.withColumn("document", F.explode_outer(F.array(document)))
 
 
-def _explode_steps(responses: DataFrame, data_type: str) -> DataFrame:
+def _explode_steps(responses: DataFrame, data: Shape) -> DataFrame:
     """Turn each body into rows with ``well_formed``, ``location`` and ``step``, null where it has none."""
     kept = [name for name in responses.columns if name != "body"]
     return (
-        _with_document(responses, data_type)
+        _with_document(responses, data)
         .selectExpr(*kept, "document IS NOT NULL AS well_formed", "document.WeatherForecasts AS blocks")
-        .selectExpr(*kept, "well_formed", "posexplode_outer(blocks) AS (block_no, block)")
-        .selectExpr(*kept, "well_formed", "block_no", "block.location", "block.forecasts")
-        .selectExpr(*kept, "well_formed", "block_no", "location", "posexplode_outer(forecasts) AS (step_no, step)")
+        .selectExpr("* EXCEPT (blocks)", "posexplode_outer(blocks) AS (block_no, block)")
+        .selectExpr("* EXCEPT (block)", "block.*")
+        .selectExpr("* EXCEPT (forecasts)", "posexplode_outer(forecasts) AS (step_no, step)")
     )
 
 
-def parse_responses(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def parse_responses(
+    responses: DataFrame, zone: str = LOCAL_ZONE, values: Collection[str] = FORECAST_VALUES
+) -> DataFrame:
     """Replace each body by its typed steps, with ``well_formed`` saying whether it was a JSON object.
 
     No response is lost: one without steps leaves a row whose ``step_no`` is null. A bad value spoils
-    only itself.
+    only itself. Asking for fewer ``values`` makes parsing faster; ``wdfn`` needs ``wd10m``.
     """
-    steps = _explode_steps(responses, text_members(*FORECAST_VALUES))
-    typed = steps.withColumns(
+    measures = [name for name in values if name in MEASURES]
+    steps = _explode_steps(responses, {**typed("double", measures), "wdfn": "string"}).withColumns(
         {
             "step_no": F.expr("if(step IS NULL, NULL, step_no)"),
-            **{name: F.coalesce(parse_number(f"location.{name}"), name) for name in ("lat", "lon")},
-            "time_text": F.col("step.time"),
+            **{name: F.coalesce(finite_or_null(f"location.{name}"), name) for name in ("lat", "lon")},
+            "time_text": F.expr("step.time"),
             "forecast_datetime": parse_local_time("step.time", zone),
-            **{name: parse_number(f"step.data.{name}") for name in MEASURES},
-            "wdfn": F.col("step.data.wdfn"),
+            **{name: finite_or_null(f"step.data.{name}") for name in measures},
         }
     )
-    finished = {"cond": whole_number("cond"), "wdfn": wind_label("wdfn", "wd10m")}
-    return typed.withColumns(finished).drop("location", "step")
+    derived = {"cond": whole_number("cond"), "wdfn": wind_label("step.data.wdfn", "wd10m")}
+    return steps.withColumns({name: derived[name] for name in derived if name in values}).drop("location", "step")
 
 
 def flatten_responses(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -122,12 +122,14 @@ def flatten_responses(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 
 def count_steps(responses: DataFrame, measures: Collection[str]) -> DataFrame:
     """Replace each answered body by the number of its ``steps`` and, per measure, of those that have a value."""
-    documents = _with_document(responses.where(F.col("status") == ANSWERED), text_members(*measures))
-    steps = documents.withColumn(
-        "steps", F.expr("array_compact(flatten(array_compact(document.WeatherForecasts.forecasts)))")
-    )
-    counts = {name: count_numbers(f"steps.data.{name}") for name in measures}
-    return steps.where("size(steps) > 0").withColumns({**counts, "steps": F.size("steps")}).drop("body", "document")
+    documents = _with_document(responses.where(F.col("status") == ANSWERED), typed("double", measures))
+    steps = documents.selectExpr("*", "flatten(array_compact(document.WeatherForecasts.forecasts)) AS steps")
+    counts = {
+        name: F.expr(f"size(filter(steps.data.{name}, value -> abs(value) < double('inf')))") for name in measures
+    }
+    return steps.withColumns(
+        {**counts, "steps": F.size(F.array_compact("steps"))}
+    ).where("steps > 0").drop("body", "document")
 
 
 def for_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
@@ -135,13 +137,19 @@ def for_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return attach(rows, locations.selectExpr("id AS coordinate_id"), ["coordinate_id"], "left_semi")
 
 
-def parse_last_calls(responses: DataFrame, locations: DataFrame | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
+def parse_last_calls(
+    responses: DataFrame,
+    locations: DataFrame | None = None,
+    zone: str = LOCAL_ZONE,
+    values: Collection[str] = FORECAST_VALUES,
+) -> DataFrame:
     """:func:`parse_responses` of the call that ended each request, for all locations or the given ones.
 
     The functions below start from this frame and read it more than once, so materialize it first.
     """
     calls = last_calls(responses if locations is None else for_locations(responses, locations))
-    return parse_responses(_with_bodies(calls.drop("request_date", "request_hour"), responses), zone).drop("lat", "lon")
+    with_bodies = _with_bodies(calls.drop("request_date", "request_hour"), responses)
+    return parse_responses(with_bodies, zone, values).drop("lat", "lon")
 
 
 def fetch_verdicts(calls: DataFrame) -> DataFrame:

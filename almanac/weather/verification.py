@@ -12,6 +12,7 @@ from almanac.operators.dedupe import last_per_key
 from almanac.operators.lookup import attach
 from almanac.operators.nearest import NearestJoin
 from almanac.schemas import POSITION
+from almanac.scratch import materialize
 from almanac.weather.observations import STATION
 
 VERIFIED_MEASURES = ("tc", "rh", "slp", "ws10m", "rain")
@@ -60,5 +61,5 @@ def current_weather(
     is_recent = F.col("observation_time").between(local_literal(now - max_age), local_literal(now))
     reading = (*STATION, "observation_time", "tc", "rh", "rain")
     latest = last_per_key(observations.where(is_recent & F.col("tc").isNotNull()), STATION, ["observation_time"])
-    live = latest.select(*reading).join(stations.select(*STATION, *POSITION), list(STATION))
+    live = materialize(latest.select(*reading).join(stations.select(*STATION, *POSITION), list(STATION)))
     return NearestJoin(live, STATION).attach_to(places.select("row_no", *POSITION), *reading).drop(*POSITION)

@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 
 from almanac.operators import nearest
 from almanac.operators.nearest import NearestJoin
+from almanac.operators.point_index import PointIndex
 from almanac.session import session_settings
 from tests.brute_force import distance2, is_located
 from tests.samples import INF, NAN, tuples
@@ -37,7 +39,9 @@ def by_join(frame, places, candidates, within=()):
 
 
 @pytest.mark.parametrize("count", [0, 1, 16, 17, 5000])
-def test_equals_trying_every_candidate(frame, count):
+@pytest.mark.parametrize("max_indexed", [0, nearest.MAX_INDEXED_POINTS], ids=["by joins", "in tasks"])
+def test_equals_trying_every_candidate(frame, monkeypatch, count, max_indexed):
+    monkeypatch.setattr(nearest, "MAX_INDEXED_POINTS", max_indexed)
     places, candidates = scatter(1, 120), [row for row in scatter(2, count) if row[2] != 0][:count]
     assert by_join(frame, places, candidates) == by_trying_all(places, candidates)
 
@@ -47,3 +51,15 @@ def test_within_groups_and_without_any_broadcast(spark, frame, monkeypatch):
     places, candidates = scatter(3, 120), [row for row in scatter(4, 500) if row[1] != 2]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert by_join(frame, places, candidates, ["zone"]) == by_trying_all(places, candidates, same_zone=True)
+
+
+def test_a_search_in_which_every_box_stays_open_is_split():
+    angles = np.linspace(0, 6.28, 20_000)
+    ring = np.column_stack([np.sin(angles), np.cos(angles)])
+    positions = np.random.default_rng(1).normal(0, 1e-9, (300, 2))
+    rows, _ = PointIndex(ring).nearest(positions)
+    assert list(rows) == [((ring - position) ** 2).sum(axis=1).argmin() for position in positions]
+
+
+def test_rows_without_any_position(frame):
+    assert by_join(frame, [(1, 0, None, None)], [(1, 0, 1.0, 1.0)]) == [(1, None, None)]
