@@ -29,7 +29,8 @@ from almanac.sources.inputs import Inputs
 from almanac.sources.store import Run, Store
 from almanac.streaming import loads, monitors
 from almanac.streaming.landing import landed_files
-from almanac.weather.locations import parse_id_list, usable_locations
+from almanac.weather import views
+from almanac.weather.locations import locations_from_sql, parse_id_list, usable_locations
 from almanac.weather.requests import DAILY, HOURLY, Horizon, plan_requests
 
 # Secrets come from the environment, so that they show in no process list.
@@ -72,7 +73,7 @@ class Job:
         return self.read(name)
 
     def read(self, name: str, since: date | None = None) -> DataFrame:
-        """An input from the store if it is kept there, else from the input folder; of a log, the days from ``since``."""
+        """An input from the store if it is there, else from the input folder; of a log, the days from ``since``."""
         spec = KEPT_INPUTS.get(name)
         if spec and (table := self.run.store.table(spec)).is_loaded():
             return table.read(since)
@@ -81,6 +82,18 @@ class Job:
         rows = Inputs(self.run.spark, self.options.inputs)[name]
         return rows.where(f"{spec.day_column} >= TIMESTAMP_NTZ '{since}'") if since else rows
 
+    def register_views(self) -> None:
+        """Make the input tables, the stored tables and the two monitoring views available to SQL by name."""
+        named = self.run.store.loaded_tables()
+        if self.options.inputs:
+            named = Inputs(self.run.spark, self.options.inputs).available() | named
+        for name, rows in named.items():
+            rows.createOrReplaceTempView(f"`{name}`")
+        if "weather_forecast" in named:
+            views.register_data_quality(named["weather_forecast"], self.now.date())
+            if "coordinates" in named:
+                views.register_latest_forecasts(named["weather_forecast"], named["coordinates"], self.now.date())
+
     @property
     def now(self) -> datetime:
         return self.options.now or local_now(self.options.zone)
@@ -97,11 +110,16 @@ def seed(job: Job) -> dict:
 def fetch(job: Job) -> dict:
     """Call the forecast service for each location and land the answers. Repeat with the same --now to resume."""
     options = job.options
+    if options.locations_sql:
+        job.register_views()
+        candidates = locations_from_sql(job.run.spark, options.locations_sql)
+    else:
+        candidates = job["coordinates"]
     horizon = Horizon(options.hours, options.hours_per_request, options.days)
-    requests = plan_requests(usable_locations(job["coordinates"], options.ids), [job.now], horizon)
+    requests = plan_requests(usable_locations(candidates, options.ids), [job.now], horizon)
     policy = CallPolicy(timeout_seconds=options.timeout, pause_seconds=options.pause, connections=options.connections)
-    wanted = requests.where(requests["feed"] == options.feed)
-    return feed_landing.land_forecasts(job.run, wanted, options.url, os.environ.get(TOKEN_VARIABLE), policy=policy)
+    wanted, token = requests.where(requests["feed"] == options.feed), os.environ.get(TOKEN_VARIABLE)
+    return feed_landing.land_forecasts(job.run, wanted, options.url, token, policy=policy, waves=options.waves)
 
 
 def land(job: Job) -> dict:
@@ -117,7 +135,9 @@ def land(job: Job) -> dict:
 
 
 def land_files(job: Job) -> dict:
-    """Land new or edited grid, station-list or dictionary files."""
+    """Land new or edited grid, station-list or dictionary files, or saved observation payloads."""
+    if job.options.kind == "observations":
+        return feed_landing.land_payload_files(job.run, job.options.path, job.options.zone)
     return feed_landing.land_files(job.run, job.options.kind, job.options.path)
 
 
@@ -186,6 +206,14 @@ def stream(job: Job) -> dict:
     return {"last_batch": query.lastProgress and query.lastProgress["batchId"]}
 
 
+def sql(job: Job) -> dict:
+    """Run a statement over the tables and the views latest_forecasts and forecast_data_quality."""
+    job.register_views()
+    result = job.run.spark.sql(job.options.statement)
+    _show_or_save(result, job.options.output)
+    return {"columns": result.columns}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="almanac", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -203,6 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
     feed = {"choices": (HOURLY, DAILY), "default": HOURLY}
     ids = {"type": parse_id_list, "help": "comma-separated location ids"}
     since = {"type": date.fromisoformat, "help": "read the log only from this day on"}
+    output = {"help": "new folder to write the result to, as Parquet"}
     keep_days = {"type": int, "default": forecast_load.RETENTION_DAYS}
 
     option = command(seed)
@@ -212,6 +241,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("url", help=f"address of the service; the token is read from {TOKEN_VARIABLE}")
     option("--feed", **feed)
     option("--ids", **ids)
+    option("--locations-sql", help="statement that gives the locations' id, latitude and longitude")
+    option("--waves", type=int, default=1, help="how many parts to land the run in")
     option("--hours", type=int, default=Horizon.hours)
     option("--hours-per-request", type=int, default=Horizon.hours_per_request)
     option("--days", type=int, default=Horizon.days)
@@ -224,7 +255,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("url", help=f"address of the service; query keys are read as a JSON object from {SERVICE_KEYS_VARIABLE}")
 
     option = command(land_files)
-    option("kind", choices=("grid", "stations", "mapping"))
+    option("kind", choices=("grid", "stations", "mapping", "observations"))
     option("path")
 
     option = command(load_forecasts)
@@ -263,17 +294,20 @@ def build_parser() -> argparse.ArgumentParser:
     option("--every", help='keep running with a batch every "1 minute", say; by default stop once caught up')
     option("--files-per-batch", type=int)
 
+    option = command(sql)
+    option("statement")
+    option("--output", **output)
+
     query = commands.add_parser("query", help="Show or save a ready-made query's result, or list the queries.")
     query.add_argument("name", nargs="?", choices=QUERIES, metavar="name")
     query.add_argument("--inputs", help="folder of the input tables")
-    query.add_argument("--output", help="new folder to write the result to, as Parquet")
+    query.add_argument("--output", **output)
     return parser
 
 
-def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.inputs)
-    if options.output:
-        result.write.parquet(options.output)
+def _show_or_save(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -291,7 +325,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("almanac").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"almanac-{options.command}")
     if options.command == "query":
-        run_query(spark, options)
+        _show_or_save(QUERIES[options.name](spark, options.inputs), options.output)
     else:
         run = Store(spark, options.store).run(options.command, options.run_id)
         print(json.dumps(options.work(Job(options, run))))

@@ -10,8 +10,6 @@ only if the text was exactly one value.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,75 +31,81 @@ JSON_KINDS = {
 # and the name of a Spark type for a value.
 Shape = str | list | dict
 
-STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def json_value(rows: DataFrame, text_column: str) -> Column:
-    """The text in a column of ``rows`` as a variant; null unless the whole text is one JSON value."""
-    return F.expr(_leniently(rows, text_column, "variant"))
+def with_document(rows: DataFrame, shape: dict[str, Shape] | None = None) -> DataFrame:
+    """Add ``document``, the parsed ``body``, which is null unless the body is well-formed as a whole.
 
+    Without a ``shape`` it is a variant of any kind. With one it is a struct and the body must be an
+    object; a part that doesn't fit is then null by itself, and a double may come as number text.
+    """
+    # JSON allows a member name to repeat. The last one then counts.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Most bodies fit their shape as they are and take Spark's typed reader, which is several times
+    # faster. Only those that it complains about are parsed again, by way of a variant.
+    document = _as_variant("variant") if shape is None else f"coalesce({_if_fitting(shape)}, {_made_to_fit(shape)})"
+    # Coming out of a generator, the document is parsed once however often later steps use it.
+    return rows.selectExpr("*", f"explode_outer(array({document})) AS document")
 
-def json_object(rows: DataFrame, text_column: str, shape: dict[str, Shape]) -> Column:
-    """The text in a column of ``rows`` as a struct; null unless the whole text is one JSON object.
 
-    Any part that doesn't fit the ``shape`` is null by itself, and a double may come as number text.
-    Most documents fit as they are and take Spark's typed reader, which is several times faster. Only
-    those that it complains about are parsed again, as variants.
-    """
-    seal = f"xxhash64({text_column})"
-    wrapped = f"""concat('{{"sealed pair":[', {text_column}, ',{{"seal":', {seal}, '}}]}}')"""
-    wrapper = _type({"sealed pair": [{**shape, "seal": "bigint"}], "misfit": "string"})
-    fits = f"parsed.misfit IS NULL AND get(parsed.`sealed pair`, 1).seal = {seal}"
-    fitting = f"get(filter(array(from_json({wrapped}, '{wrapper}', {STRICT_JSON})), parsed -> {fits}), 0).`sealed pair`"
-
-    def as_struct(objects: str, member: Callable[[str, Shape], str]) -> str:
-        members = ", ".join(f"'{name}', {member(f'root.{name}', part)}" for name, part in shape.items())
-        return f"get(transform({objects}, root -> if(root IS NULL, NULL, named_struct({members}))), 0)"
-
-    lenient = _leniently(rows, text_column, _type(shape, double_as="string"))
-    return F.expr(
-        f"coalesce({as_struct(fitting, lambda value, _: value)}, {as_struct(f'array({lenient})', _with_numbers)})"
-    )
+def json_kind(value: str) -> Column:
+    """What a variant holds: ``null``, ``text``, ``number``, ``boolean``, ``object`` or ``array``."""
+    kinds = ", ".join(f"'{spark_type[:3]}', '{kind}'" for spark_type, kind in JSON_KINDS.items())
+    return F.expr(f"map({kinds})[left(schema_of_variant({value}), 3)]")
 
 
-def _leniently(rows: DataFrame, text_column: str, spark_type: str) -> str:
-    """A member name may repeat, and the last one then counts."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = f"string(xxhash64({text_column}))"
-    pair = f"try_parse_json(concat('[', {text_column}, ',', {seal}, ']'))"
-    sealed = f"get(filter(array({pair}), pair -> try_variant_get(pair, '$[1]', 'string') = {seal}), 0)"
-    return f"try_variant_get({sealed}, '$[0]', '{spark_type}')"
+def scalar_text(value: str) -> Column:
+    """A JSON string, number or boolean as text; null for anything else."""
+    return F.expr(f"if(contains(schema_of_variant({value}), '<'), NULL, string({value}))")
 
 
-def _type(shape: Shape, double_as: str = "double") -> str:
+def type_of(shape: Shape, double_as: str = "double") -> str:
+    """The Spark type of a shape."""
     if isinstance(shape, dict):
-        return f"struct<{', '.join(f'`{name}`: {_type(part, double_as)}' for name, part in shape.items())}>"
+        members = ", ".join(f"`{name}`: {type_of(part, double_as)}" for name, part in shape.items())
+        return f"struct<{members}>"
     if isinstance(shape, list):
-        return f"array<{_type(shape[0], double_as)}>"
+        return f"array<{type_of(shape[0], double_as)}>"
     return double_as if shape == "double" else shape
 
 
+def _let(name: str, value: str, result: str) -> str:
+    """SQL that computes ``value`` once, and ``result`` with ``name`` standing for it."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def _as_variant(spark_type: str) -> str:
+    pair = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
+    is_sealed = "try_variant_get(pair, '$[1]', 'bigint') = xxhash64(body)"
+    return _let("pair", pair, f"if({is_sealed}, try_variant_get(pair, '$[0]', '{spark_type}'), NULL)")
+
+
+def _if_fitting(shape: dict[str, Shape]) -> str:
+    text = """concat('{"sealed_pair": [', body, ', {"seal": ', xxhash64(body), '}]}')"""
+    schema = type_of({"sealed_pair": [{**shape, "seal": "bigint"}], "misfit": "string"})
+    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items())
+    fits = "parsed.misfit IS NULL AND get(parsed.sealed_pair, 1).seal = xxhash64(body)"
+    fitting = _let(
+        "parsed", f"from_json({text}, '{schema}', map({options}))", f"if({fits}, parsed.sealed_pair[0], NULL)"
+    )
+    return _let("root", fitting, _object("root", {name: f"root.{name}" for name in shape}))
+
+
+def _made_to_fit(shape: dict[str, Shape]) -> str:
+    return _let("root", _as_variant(type_of(shape, double_as="string")), _with_numbers("root", shape))
+
+
 def _with_numbers(value: str, shape: Shape) -> str:
-    """SQL that turns a value whose doubles were read as text into the ``shape``."""
+    """SQL that gives the ``shape`` to a value whose doubles were read as text."""
     if isinstance(shape, dict):
-        members = ", ".join(f"'{name}', {_with_numbers(f'{value}.{name}', part)}" for name, part in shape.items())
-        return f"if({value} IS NULL, NULL, named_struct({members}))"
+        return _object(value, {name: _with_numbers(f"{value}.{name}", part) for name, part in shape.items()})
     if isinstance(shape, list):
         return f"transform({value}, item -> {_with_numbers('item', shape[0])})"
     return number_sql(value) if shape == "double" else value
 
 
-def json_kind(value: str) -> Column:
-    """What a variant holds: ``null``, ``text``, ``number``, ``boolean``, ``object`` or ``array``."""
-    kinds = ", ".join(f"'{spark_type[:3]}', '{kind}'" for spark_type, kind in JSON_KINDS.items())
-    return F.expr(f"map({kinds})[left(schema_of_variant({value}), 3)]")
-
-
-def scalar_text(value: str) -> Column:
-    """A JSON string, number or boolean as text; null for anything else."""
-    return F.expr(f"if(contains(schema_of_variant({value}), '<'), NULL, string({value}))")
-
-
-def text_members(*names: str) -> str:
-    """The type of an object whose named members are read as text, whatever they hold."""
-    return _type(dict.fromkeys(names, "string"))
+def _object(source: str, members: dict[str, str]) -> str:
+    """SQL for a struct of ``members`` that is null where ``source`` is."""
+    arguments = ", ".join(f"'{name}', {value}" for name, value in members.items())
+    return f"if({source} IS NULL, NULL, named_struct({arguments}))"

@@ -40,6 +40,12 @@ def parse_local_time(text: str, zone: str = LOCAL_ZONE) -> Column:
     return F.expr(f"coalesce(convert_timezone('UTC', '{ZoneInfo(zone)}', {in_utc}), {clock})")
 
 
+def local_time_of(instant: str, zone: str = LOCAL_ZONE) -> Column:
+    """The wall-clock time in the named ``zone`` at a zoned timestamp."""
+    in_utc = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+    return F.expr(f"convert_timezone('UTC', '{ZoneInfo(zone)}', {in_utc})")
+
+
 def date_of(moment: str) -> Column:
     """The calendar date of a local time."""
     return F.expr(f"date({moment})")

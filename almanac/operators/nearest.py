@@ -124,9 +124,8 @@ class _SearchByJoins:
             return self._points
         shift = level * LEVEL_BITS
         edges = ("min(_lat) AS _south", "max(_lat) AS _north", "min(_lon) AS _west", "max(_lon) AS _east")
-        boxes = self._points.groupBy(
-            *self._within, F.expr(f"shiftright(_node, {shift}) AS _node")
-        ).agg(*map(F.expr, edges))
+        box = F.expr(f"shiftright(_node, {shift}) AS _node")
+        boxes = self._points.groupBy(*self._within, box).agg(*map(F.expr, edges))
         most_boxes = (self._size >> shift) + self._groups
         return F.broadcast(boxes) if most_boxes <= MAX_BROADCAST_BOXES else boxes
 

@@ -29,15 +29,15 @@ def close_spellings(unknown: DataFrame, known: DataFrame, max_edits: int = 2) ->
     ``distance``.
     """
     pieces = _pieces(unknown, max_edits, is_known=False).unionByName(_pieces(known, max_edits, is_known=True))
-    variants_per_text = f"least(pow(max(length(text)) + 1, {max_edits}) / factorial({max_edits}), {MAX_DIRECT_PARTNERS})"
+    variants_per_text = f"pow(max(length(text)) + 1, {max_edits}) / factorial({max_edits})"
     buckets = (
         pieces.groupBy("bucket")
         .agg(
             F.expr("double(count_if(is_known)) * count_if(NOT is_known) AS pairs"),
-            F.expr(f"count(*) * {variants_per_text} AS variants"),
+            F.expr(f"count(*) * least({variants_per_text}, {MAX_DIRECT_PARTNERS}) AS affordable"),
         )
         .where("pairs > 0")
-        .selectExpr("bucket", "pairs > variants AS is_crowded")
+        .selectExpr("bucket", "pairs > affordable AS is_crowded")
     )
     shared = materialize(attach(pieces, buckets, ["bucket"], "inner"))
 

@@ -32,7 +32,7 @@ def names_to_geocode(places: DataFrame) -> DataFrame:
 
 def geocoder_query(name: str) -> Column:
     """What the geocoder is asked for a place with this English name."""
-    return join_text(", ", name, repr(COUNTRY_EN))
+    return join_text(", ", name, f"'{COUNTRY_EN}'")
 
 
 def _with_answer(rows: DataFrame, geocodes: DataFrame, origin: str, query: Column, flag: str) -> DataFrame:
@@ -110,6 +110,8 @@ def with_parent_province(district_rows: DataFrame, hierarchy: Hierarchy) -> Data
 
 def subdistricts(hierarchy: Hierarchy) -> DataFrame:
     """Every row whose province is in the province table, with its full address in both languages."""
+    english = join_text(", ", "subdistrict", "district", "province", f"'{COUNTRY_EN}'")
+    thai = join_text(", ", "subdistrict_thai", "district_thai", "province_thai", f"'{COUNTRY_TH}'")
     return hierarchy.rows.where(has_key(PROVINCE)).select(
         F.col("subdistrict_id").alias("id"),
         "province_id",
@@ -118,10 +120,8 @@ def subdistricts(hierarchy: Hierarchy) -> DataFrame:
         F.col("subdistrict").alias("name_en"),
         F.col("subdistrict_thai").alias("name_th"),
         *POSITION,
-        join_text(", ", "subdistrict", "district", "province", repr(COUNTRY_EN)).alias("full_address_eng"),
-        join_text(
-            ", ", "subdistrict_thai", "district_thai", "province_thai", repr(COUNTRY_TH)
-        ).alias("full_address_th"),
+        english.alias("full_address_eng"),
+        thai.alias("full_address_th"),
     )
 
 

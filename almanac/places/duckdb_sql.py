@@ -100,7 +100,9 @@ SUBDISTRICT_TABLE = f"WITH {_GRID}, {_AREAS} SELECT *, {_GRID_POINT}, {_AUDIT_TI
 GRID_ENTRIES = f"""
 WITH {_GRID} FROM grid_entries
 UNION ALL BY NAME
-SELECT file_id, file_path, 'malformed_file' AS problem FROM source_files WHERE kind = 'grid' AND NOT json_valid(body)"""
+SELECT file_id, file_path, 'malformed_file' AS problem FROM source_files
+WHERE kind = 'grid' AND json_type({document("body")}) IS DISTINCT FROM 'OBJECT'
+"""
 
 GEOCODED_NAMES = f"""
 WITH {_AREAS}

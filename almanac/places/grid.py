@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.documents import json_value, text_members
+from almanac.functions.documents import type_of, with_document
 from almanac.functions.numbers import parse_number, to_six_places
 from almanac.operators.dedupe import last_per_key
 from almanac.operators.nearest import NearestJoin
-from almanac.schemas import POSITION
+from almanac.schemas import POSITION, typed
 
 GRID_ORDER = ("file_id", "entry_no")
 
@@ -19,14 +19,12 @@ def grid_entries(source_files: DataFrame) -> DataFrame:
 
     The entries are read as a map, since that keeps their order and repeats where a variant would not.
     """
-    files = source_files.where("kind = 'grid'")
-    points = F.from_json("body", "coordinates map<string, variant>")["coordinates"]
+    files = with_document(source_files.where("kind = 'grid'"), {"coordinates": "map<string, variant>"})
     entries = (
-        files.withColumn("well_formed", json_value(files, "body").isNotNull())
-        .select("file_id", "file_path", "well_formed", F.when(F.col("well_formed"), points).alias("points"))
-        .selectExpr("file_id", "file_path", "well_formed", "posexplode_outer(points) AS (entry_no, key, point)")
+        files.selectExpr("file_id", "file_path", "document IS NOT NULL AS well_formed", "document.coordinates")
+        .selectExpr("* EXCEPT (coordinates)", "posexplode_outer(coordinates) AS (entry_no, key, point)")
         .where("entry_no IS NOT NULL OR NOT well_formed")
-        .withColumn("point", F.try_variant_get("point", "$", text_members(*POSITION)))
+        .withColumn("point", F.try_variant_get("point", "$", type_of(typed("string", POSITION))))
         .withColumns({name: parse_number(f"point.{name}") for name in POSITION})
     )
     problem = F.when(~F.col("well_formed"), "malformed_file")

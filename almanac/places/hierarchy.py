@@ -73,9 +73,8 @@ def _with_ids(rows: DataFrame, prefix: str, name: str) -> DataFrame:
 def name_conflicts(places: DataFrame, kinds: Sequence[str] = tuple(CONFLICT_KINDS)) -> DataFrame:
     """The names that go with more than one spelling or parent, each with its most usual one."""
     tallies = (F.sum("place_rows").alias("place_rows"), F.min("first_row_no").alias("first_row_no"))
-    combinations = places.selectExpr(
-        "*", "1L AS place_rows", "row_no AS first_row_no"
-    ).groupBy(*PROVINCE, *DISTRICT).agg(*tallies)
+    counted = places.selectExpr("*", "1L AS place_rows", "row_no AS first_row_no")
+    combinations = counted.groupBy(*PROVINCE, *DISTRICT).agg(*tallies)
     views = ", ".join(f"'{kind}', {', '.join(CONFLICT_KINDS[kind])}" for kind in kinds)
     return (
         combinations.selectExpr(

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.documents import json_kind, json_value, scalar_text
+from almanac.functions.documents import json_kind, scalar_text, with_document
 from almanac.functions.numbers import is_located, parse_number
 from almanac.functions.text import trimmed
 from almanac.operators.dedupe import last_per_key
 from almanac.operators.lookup import attach
 from almanac.operators.merge import has_key
 from almanac.places.hierarchy import PROVINCE, Hierarchy
-from almanac.schemas import POSITION
+from almanac.schemas import POSITION, typed
 
 # Column names, and the station list's names for them.
 TEXT_FIELDS = {
@@ -29,17 +29,10 @@ LIST_ORDER = ("file_id", "entry_no")
 
 def station_entries(source_files: DataFrame) -> DataFrame:
     """One typed row per listed station. A file without stations leaves a row whose ``entry_no`` is null."""
-    files = source_files.where("kind = 'stations'")
-    members = ", ".join(f"{field}: variant" for field in (*TEXT_FIELDS.values(), *POSITION_FIELDS.values()))
+    entry = typed("variant", (*TEXT_FIELDS.values(), *POSITION_FIELDS.values()))
     file = ("file_id", "file_path")
-    entries = (
-        files.select(*file, F.explode_outer(F.array(json_value(files, "body"))).alias("document"))
-        .selectExpr(
-            *file,
-            "document IS NOT NULL AS well_formed",
-            f"try_variant_get(document, '$.Station', 'array<struct<{members}>>') AS entries",
-        )
-        .selectExpr(*file, "well_formed", "posexplode_outer(entries) AS (position, entry)")
+    entries = with_document(source_files.where("kind = 'stations'"), {"Station": [entry]}).selectExpr(
+        *file, "document IS NOT NULL AS well_formed", "posexplode_outer(document.Station) AS (position, entry)"
     )
     names_are_text = (json_kind("entry.StationNameThai") == "text") & (json_kind("entry.Province") == "text")
     return entries.select(

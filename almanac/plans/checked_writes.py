@@ -52,10 +52,8 @@ def append_batches(run: Run, table: StoredTable, rows: DataFrame) -> DataFrame:
     key = list(table.spec.key)
     claims = rows.where(has_key(key)).groupBy(*key, "batch").count()
     stored = table.read_around(rows).where(has_key(key)).select(*key, F.lit(1).alias("count"))
-    repeated = claims.drop("batch").unionByName(stored).groupBy(*key).agg(
-        F.sum("count").alias("times")
-    ).where("times > 1")
-    run.set_aside("repeated_keys", attach(claims.drop("count"), repeated, key, "inner"))
+    uses = claims.drop("batch").unionByName(stored).groupBy(*key).agg(F.sum("count").alias("times"))
+    run.set_aside("repeated_keys", attach(claims.drop("count"), uses.where("times > 1"), key, "inner"))
 
     refusals = run.listing("repeated_keys").groupBy("batch").agg(F.count("*").alias("repeated_keys"))
     table.append(attach(rows, refusals, ["batch"], "left_anti"))

@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.numbers import parse_number
+from almanac.functions.times import local_time_of
 from almanac.operators.dedupe import last_per_key
 from almanac.operators.lookup import attach
 from almanac.operators.numbering import continue_ids
 from almanac.places.areas import geocoder_query, names_to_geocode
-from almanac.scratch import materialize
+from almanac.schemas import LOCAL_ZONE
+from almanac.scratch import materialize, scratch_scope
 from almanac.sources.files import read_documents
 from almanac.sources.http import CallPolicy, Client, Endpoint, WebClient, bearer, call_service
 from almanac.sources.store import Run
 from almanac.sources.table import StoredTable
 from almanac.tables import FORECAST_RESPONSES, GEOCODES, OBSERVATION_PAYLOADS, SOURCE_FILES
 from almanac.weather.requests import as_service_requests
-from almanac.weather.responses import ANSWERED, REQUEST
+from almanac.weather.responses import ANSWERED, FETCH, REQUEST
 
 log = logging.getLogger(__name__)
 
@@ -38,26 +40,34 @@ def land_forecasts(
     token: str | None,
     client: Client = WebClient(),
     policy: CallPolicy = CallPolicy(),
+    waves: int = 1,
 ) -> dict:
     """Send the planned requests that aren't in the response log yet, and append every call to it.
 
-    ``{feed}`` in the address stands for ``hourly`` or ``daily``. Without a token the run is skipped.
+    ``{feed}`` in the address stands for ``hourly`` or ``daily``. Without a token the run is skipped. A
+    long run can be landed in several ``waves``, so that a stop costs the calls of only one.
     """
     if not (token and token.strip()):
         log.warning("Skipping the forecast fetch: there is no token")
         return {"calls": 0}
 
     table = run.table(FORECAST_RESPONSES)
-    landed = table.read_around(requests).select(*REQUEST).distinct()
     endpoint = Endpoint(url, {"Accept": "application/json", "Authorization": bearer(token)})
-    outstanding = as_service_requests(attach(requests, landed, REQUEST, "left_anti"))
-    calls = materialize(call_service(outstanding, endpoint, client, policy)).withColumnRenamed("log_id", "response_id")
-
-    made, with_id = calls.selectExpr("count(*)", "count(response_id)").first()
-    if made:
-        table.append(
-            calls if with_id == made else continue_ids(calls, [*REQUEST, "attempt"], table.read(), "response_id")
-        )
+
+    @scratch_scope()
+    def land(wanted: DataFrame) -> int:
+        landed = table.read_around(wanted).select(*REQUEST).distinct()
+        outstanding = as_service_requests(attach(wanted, landed, REQUEST, "left_anti"))
+        calls = materialize(call_service(outstanding, endpoint, client, policy))
+        made, recorded = calls.selectExpr("count(*)", "count(log_id)").first()
+        if recorded < made:
+            table.append(continue_ids(calls, [*REQUEST, "attempt"], table.read(), "response_id"))
+        elif made:
+            table.append(calls.withColumnRenamed("log_id", "response_id"))
+        return made
+
+    wave_of_request = F.pmod(F.xxhash64(*FETCH), waves)
+    made = sum(land(requests.where(wave_of_request == wave) if waves > 1 else requests) for wave in range(waves))
     return run.complete("forecast_fetch", {"calls": made})
 
 
@@ -66,6 +76,7 @@ def geocoder_queries(places: DataFrame) -> DataFrame:
     return names_to_geocode(places).select(geocoder_query("name_en").alias("query_text"))
 
 
+@scratch_scope()
 def land_geocodes(
     run: Run, queries: DataFrame, geocoder: Endpoint, client: Client = WebClient(), policy: CallPolicy = GEOCODER_POLICY
 ) -> dict:
@@ -93,6 +104,7 @@ def one_poll(spark: SparkSession, parameters: Mapping[str, str] | None = None) -
     return spark.sql("SELECT 1 AS poll_no").withColumn("parameters", query.cast("map<string, string>"))
 
 
+@scratch_scope()
 def land_observations(
     run: Run, polls: DataFrame, feed: Endpoint, client: Client = WebClient(), policy: CallPolicy = STATION_POLICY
 ) -> dict:
@@ -102,6 +114,7 @@ def land_observations(
     return run.complete("observation_feed", landed)
 
 
+@scratch_scope()
 def land_station_lists(
     run: Run, polls: DataFrame, service: Endpoint, client: Client = WebClient(), policy: CallPolicy = STATION_POLICY
 ) -> dict:
@@ -112,6 +125,7 @@ def land_station_lists(
     return run.complete("station_lists", _append_numbered(run.table(SOURCE_FILES), files, ["poll_no"]))
 
 
+@scratch_scope()
 def land_files(run: Run, kind: str, path: str) -> dict:
     """Append the files under ``path`` to the source files, oldest first, unless they are landed as they are.
 
@@ -126,6 +140,22 @@ def land_files(run: Run, kind: str, path: str) -> dict:
     return run.complete(f"{kind}_files", _append_numbered(table, changed, ["modified_at", "file_path"]))
 
 
+@scratch_scope()
+def land_payload_files(run: Run, path: str, zone: str = LOCAL_ZONE) -> dict:
+    """Append saved answers of the observation feed to the payload log; one is JSON if its name ends that way.
+
+    Landing a file twice does no harm, since each observation is stored once.
+    """
+    payloads = read_documents(run.spark, path).select(
+        "file_path",
+        "body",
+        local_time_of("modified_at", zone).alias("fetched_at"),
+        F.expr("if(file_path ILIKE '%.json', 'application/json', 'application/xml') AS content_type"),
+    )
+    landed = _append_numbered(run.table(OBSERVATION_PAYLOADS), payloads, ["fetched_at", "file_path"])
+    return run.complete("payload_files", landed)
+
+
 def _answers(
     run: Run, service: str, requests: DataFrame, endpoint: Endpoint, client: Client, policy: CallPolicy
 ) -> DataFrame:

@@ -9,45 +9,48 @@ from almanac.operators.frames import conform
 from almanac.operators.lookup import attach
 from almanac.operators.numbering import continue_ids
 from almanac.schemas import WIND_LABEL_LIMIT, WIND_LEVELS
-from almanac.scratch import materialize
+from almanac.scratch import materialize, scratch_scope
 from almanac.session import run_together
 from almanac.sources.store import Run
 from almanac.tables import FORECASTS_BY_HOUR
 
+KEY = list(FORECASTS_BY_HOUR.key)
 OLD_NAMES = {f"{part}_{level}": f"{part}{level}" for part in ("ws", "wd") for level in WIND_LEVELS}
 
 
+@scratch_scope()
 def migrate_forecasts(run: Run, forecasts: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Add the rows that meet the new table's constraints and aren't in it yet; return the table.
 
-    A row of an unknown location, with too long a wind label, or later in its hour than another is set
-    aside with the reason. Ids continue without gaps in order of location, date and hour.
+    The others are set aside with the reason. Ids continue without gaps in order of location, date and hour.
     """
-    table, key = run.table(FORECASTS_BY_HOUR), list(FORECASTS_BY_HOUR.key)
-    known = coordinates.selectExpr("id AS coordinate_id", "true AS known")
-    checked = attach(forecasts, known, ["coordinate_id"]).withColumns(
-        {
-            "date": F.expr("date(forecast_datetime)"),
-            "hour": F.hour("forecast_datetime"),
-            "reason": F.when(F.isnull("known"), "foreign_key").when(F.length("wdfn") > WIND_LABEL_LIMIT, "length"),
-        }
-    )
-    # Few hours hold two rows. Finding them on the key columns alone spares the wide rows a shuffle.
-    hours = checked.where("reason IS NULL").groupBy(*key).agg(
-        F.count("*").alias("rows"), F.min("forecast_datetime").alias("earliest")
-    )
-    contested = materialize(hours.where("rows > 1").drop("rows"))
-    judged = attach(checked, contested, key).withColumn(
-        "reason", F.expr("coalesce(reason, if(forecast_datetime > earliest, 'unique', NULL))")
-    )
-
+    table, judged = run.table(FORECASTS_BY_HOUR), _with_refusal_reason(forecasts, coordinates)
     stored = table.read()
-    added = conform(judged.where("reason IS NULL").join(stored, key, "left_anti"), table.spec.schema, OLD_NAMES)
+    added = conform(judged.where("reason IS NULL").join(stored, KEY, "left_anti"), table.spec.schema, OLD_NAMES)
+    refused = judged.where("reason IS NOT NULL").selectExpr(*forecasts.columns, "reason")
     run_together(
         run.spark,
-        lambda: table.append(continue_ids(added, key, stored)),
-        lambda: run.set_aside(
-            "refused_forecasts", judged.where("reason IS NOT NULL").select(*forecasts.columns, "reason")
-        ),
+        lambda: table.append(continue_ids(added, KEY, stored)),
+        lambda: run.set_aside("refused_forecasts", refused),
     )
     return table.read()
+
+
+def _with_refusal_reason(forecasts: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """A row is refused for an unknown location, too long a wind label, or coming later in its hour than another."""
+    known = coordinates.selectExpr("id AS coordinate_id", "true AS known")
+    checked = attach(forecasts, known, ["coordinate_id"]).selectExpr(
+        "*",
+        "date(forecast_datetime) AS date",
+        "hour(forecast_datetime) AS hour",
+        f"if(known, if(length(wdfn) > {WIND_LABEL_LIMIT}, 'length', NULL), 'foreign_key') AS reason",
+    )
+    # Few hours hold two rows. Finding them on the key columns alone spares the wide rows a sort.
+    contested = materialize(
+        checked.where("reason IS NULL")
+        .groupBy(*KEY)
+        .agg(F.count("*").alias("rows"), F.min("forecast_datetime").alias("earliest"))
+        .where("rows > 1")
+    )
+    reason = F.expr("coalesce(reason, if(forecast_datetime > earliest, 'unique', NULL))")
+    return attach(checked, contested, KEY).withColumn("reason", reason)

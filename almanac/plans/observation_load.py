@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from almanac.schemas import LOCAL_ZONE
-from almanac.scratch import materialize
+from almanac.scratch import materialize, scratch_scope
 from almanac.session import run_together
 from almanac.sources.store import Run
 from almanac.sources.table import TableSpec
@@ -13,6 +13,7 @@ from almanac.tables import OBSERVATIONS
 from almanac.weather import observations as feed
 
 
+@scratch_scope()
 def load_observations(
     run: Run, payloads: DataFrame, *, target: TableSpec = OBSERVATIONS, zone: str = LOCAL_ZONE
 ) -> dict:

@@ -14,12 +14,13 @@ from almanac.operators.merge import upsert
 from almanac.operators.numbering import max_id
 from almanac.prices.dictionary import dictionary_records
 from almanac.prices.products import as_product_prices, numbered_quotes, product_descriptions
-from almanac.scratch import materialize
+from almanac.scratch import materialize, scratch_scope
 from almanac.session import run_together
 from almanac.sources.store import Run
 from almanac.tables import DICTIONARY, PRODUCT_AUDIT_TIMES, PRODUCT_PRICES, PRODUCTS
 
 
+@scratch_scope()
 def load_dictionary(run: Run, source_files: DataFrame) -> dict[str, int]:
     """Upsert the valid records of the mapping CSV files; the last record of the newest file wins."""
     records = materialize(dictionary_records(source_files))
@@ -32,6 +33,7 @@ def load_dictionary(run: Run, source_files: DataFrame) -> dict[str, int]:
     return run.complete(DICTIONARY.name, {DICTIONARY.name: submitted})
 
 
+@scratch_scope()
 def derive_products(
     run: Run, prices: DataFrame, dictionary: DataFrame, start: date | None, end: date | None, run_time: datetime
 ) -> dict[str, int]:
@@ -46,6 +48,7 @@ def derive_products(
     return run.complete(PRODUCTS.name, {PRODUCTS.name: submitted})
 
 
+@scratch_scope()
 def derive_product_prices(
     run: Run,
     prices: DataFrame,

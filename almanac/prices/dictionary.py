@@ -79,9 +79,8 @@ def _entries(dictionary: DataFrame) -> DataFrame:
     """The four lookups as one table of ``id``, ``field``, non-null ``term`` and ``value``."""
     lookups = ", ".join(f"'{field}', {term}, {value}" for field, (_, term, value) in FIELDS.items())
     entries = dictionary.withColumn("short_unit", short_unit("unit_th"))
-    return entries.selectExpr(
-        "id", f"stack({len(FIELDS)}, {lookups}) AS (field, term, value)"
-    ).where("term IS NOT NULL")
+    stacked = entries.selectExpr("id", f"stack({len(FIELDS)}, {lookups}) AS (field, term, value)")
+    return stacked.where("term IS NOT NULL")
 
 
 def conflicting_terms(dictionary: DataFrame) -> DataFrame:

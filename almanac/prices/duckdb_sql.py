@@ -9,11 +9,13 @@ _SHORT_UNIT = "replace(" + trimmed("string_split(m.unit_th, '/')[2]") + ", '.',
 
 
 def translation(value: str, term: str, looked_up: str, dictionary: str = "mapping_list") -> str:
-    return f"(SELECT first(m.{value} ORDER BY m.id DESC) FROM {dictionary} m WHERE {term} IS NOT DISTINCT FROM {looked_up})"
+    matching = f"{dictionary} m WHERE {term} IS NOT DISTINCT FROM {looked_up}"
+    return f"(SELECT first(m.{value} ORDER BY m.id DESC) FROM {matching})"
 
 
 def unit(dictionary: str = "mapping_list") -> str:
-    return f"coalesce({translation('unit_en', _SHORT_UNIT, 'unit_name', dictionary)}, currency_code || '/' || unit_name_en)"
+    translated = translation("unit_en", _SHORT_UNIT, "unit_name", dictionary)
+    return f"coalesce({translated}, currency_code || '/' || unit_name_en)"
 
 
 def _products(prices: str, dictionary: str = "mapping_list") -> str:
@@ -32,7 +34,8 @@ def _products(prices: str, dictionary: str = "mapping_list") -> str:
 
 def _quotes(prices: str, run_time: str, last_id: str = "0", dictionary: str = "mapping_list") -> str:
     return f"""
-    SELECT {last_id} + row_number() OVER (ORDER BY first_seq) AS id, product_id, date_trunc('second', date_time) AS date,
+    SELECT {last_id} + row_number() OVER (ORDER BY first_seq) AS id, product_id,
+        date_trunc('second', date_time) AS date,
         max_price AS price_max, min_price AS price_min, unit_name AS unit_th, {unit(dictionary)} AS unit,
         TIMESTAMP '{run_time}' AS created_datetime, TIMESTAMP '{run_time}' AS updated_datetime
     FROM (
@@ -76,9 +79,11 @@ PRODUCT_TABLE = _products("daily_product_prices")
 PRODUCT_PRICE_TABLE = f"FROM ({_quotes(f'daily_product_prices WHERE {_SEASON}', _RUN_TIME)}) {_NEWEST_QUOTE}"
 
 RELOADED_PRODUCT_PRICE_TABLE = f"""
-WITH first_run AS ({_quotes("daily_product_prices WHERE date_time BETWEEN '2023-10-01' AND '2024-01-15'", "2024-01-16 07:30:00")}),
+WITH earlier AS (FROM daily_product_prices WHERE date_time BETWEEN '2023-10-01' AND '2024-01-15'),
+first_run AS ({_quotes("earlier", "2024-01-16 07:30:00")}),
 overlapping AS (FROM daily_product_prices WHERE date_time BETWEEN '2024-01-01' AND '2024-01-30')
-FROM (FROM first_run UNION ALL {_quotes("overlapping", _RUN_TIME, "(SELECT count(*) FROM first_run)")}) {_NEWEST_QUOTE}"""
+FROM (FROM first_run UNION ALL {_quotes("overlapping", _RUN_TIME, "(SELECT count(*) FROM first_run)")})
+    {_NEWEST_QUOTE}"""
 
 # DuckDB can't read CSV from a column, so the next two also need the table loaded_dictionary: the
 # dictionary after its CSV files have been applied.
@@ -87,7 +92,8 @@ LOADED_DICTIONARY = "FROM loaded_dictionary"
 PRICED_PRODUCTS = f"""
 WITH synced AS ({_SYNCED_PRICES}),
 prices AS (FROM ({_quotes("synced", _RUN_TIME, dictionary="loaded_dictionary")}) {_NEWEST_QUOTE})
-SELECT product_id, date, prices.id AS price_id, price_min, price_max, unit, name_th, name_en, group_name_en, category_name_en
+SELECT product_id, date, prices.id AS price_id, price_min, price_max, unit, name_th, name_en, group_name_en,
+    category_name_en
 FROM prices JOIN ({_products("synced", "loaded_dictionary")}) products ON products.id = product_id"""
 
 _ENTRIES = f"""
@@ -142,7 +148,8 @@ WITH RECURSIVE names AS (
     SELECT DISTINCT product_id, price_type, nullif({trimmed("product_name")}, '') AS name
     FROM daily_product_prices WHERE product_id IS NOT NULL
 ),
-links AS (SELECT DISTINCT a.product_id AS one, b.product_id AS other FROM names a JOIN names b USING (price_type, name)),
+links AS (SELECT DISTINCT a.product_id AS one, b.product_id AS other
+    FROM names a JOIN names b USING (price_type, name)),
 reach(one, other) AS (
     SELECT product_id, product_id FROM names
     UNION SELECT reach.one, links.other FROM reach JOIN links ON reach.other = links.one
@@ -168,7 +175,8 @@ WHERE status != 'differs' OR [fact_min, fact_max, fact_avg] IS DISTINCT FROM [go
 
 UNRESOLVED_KEYS = f"""
 SELECT dim_table, id,
-    if(EXISTS (FROM price_dimensions d WHERE d.dim_table = used.dim_table AND d.id = used.id), 'retired', 'unknown') AS status,
+    if(EXISTS (FROM price_dimensions d WHERE d.dim_table = used.dim_table AND d.id = used.id), 'retired',
+        'unknown') AS status,
     count(*) AS fact_rows, min(price_date) AS first_date, max(price_date) AS last_date
 FROM (
     SELECT unnest(['dim_products', 'dim_units']) AS dim_table, unnest([product_id, unit_id]) AS id, price_date
@@ -180,13 +188,15 @@ PRICE_BOARD = f"""
 WITH {_CLOSING}
 SELECT product_id, product_name, {translation("name_en", "m.name_th", "product_name")} AS name_en, unit_name,
     currency_code, date AS price_date, price, (DATE '2024-01-30' - date)::INT AS age_days,
-    lag(date) OVER series AS previous_date, lag(price) OVER series AS previous_price, price / previous_price AS price_ratio
+    lag(date) OVER series AS previous_date, lag(price) OVER series AS previous_price,
+    price / previous_price AS price_ratio
 FROM closing WHERE date <= '2024-01-30' {_SERIES} QUALIFY date = max(date) OVER (PARTITION BY product_id)"""
 
 FILLED_CALENDAR = f"""
 WITH {_CLOSING},
 calendar AS (
-    SELECT product_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM closing GROUP BY 1
+    SELECT product_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM closing
+    GROUP BY 1
 )
 SELECT d.product_id, d.date, price, (d.date - c.date)::INT AS age_days,
     avg(price) OVER (PARTITION BY d.product_id ORDER BY d.date ROWS 6 PRECEDING) AS mean_7d
@@ -201,7 +211,8 @@ GROUP BY 1, 2, 3 HAVING history_days >= 5 AND direction IS NOT NULL"""
 
 MONTHLY_SUMMARY = f"""
 WITH {_CLOSING}
-SELECT product_id, date_trunc('month', date)::DATE AS month, count(*) AS priced_days, arg_min(price, date) AS open_price,
+SELECT product_id, date_trunc('month', date)::DATE AS month, count(*) AS priced_days,
+    arg_min(price, date) AS open_price,
     arg_max(price, date) AS close_price, min(price) AS low_price, max(price) AS high_price, avg(price) AS mean_price,
     median(price) AS median_price
 FROM closing GROUP BY 1, 2"""

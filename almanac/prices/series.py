@@ -131,9 +131,8 @@ def category_index(closing: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("products"), F.expr("avg(ln(price) - ln(before.price)) AS log_factor"))
     )
     chained = F.sum("log_factor").over(Window.partitionBy("category_id").orderBy("date"))
-    return days.withColumns(
-        {"daily_factor": F.exp("log_factor"), "price_index": 100 * F.exp(chained)}
-    ).drop("log_factor")
+    index = {"daily_factor": F.exp("log_factor"), "price_index": 100 * F.exp(chained)}
+    return days.withColumns(index).drop("log_factor")
 
 
 def retail_markups(closing: DataFrame) -> DataFrame:

@@ -44,9 +44,9 @@ def daily_product_sketches(prices: DataFrame) -> DataFrame:
 
 def distinct_products(sketches: DataFrame) -> DataFrame:
     """The estimated number of different products per category and day, week and month, from daily sketches."""
-    periods = "stack(3, 'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month')) AS (grain, period_start)"
+    periods = "stack(3, 'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'))"
     return (
-        sketches.selectExpr("*", periods)
+        sketches.selectExpr("*", f"{periods} AS (grain, period_start)")
         .groupBy("grain", "period_start", "category_id")
         .agg(
             F.sum("price_rows").alias("price_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products")

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.sources.filesystem import Location
+from almanac.sources.filesystem import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -27,12 +32,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder on shared storage that lasts until the application ends."""
+    """Make a new, empty folder on shared storage that lasts until the scope, or else the application, ends."""
     folder = Location(spark, shared_folder(spark)).make_subfolder(f"almanac-{label}")
-    folder.remove_at_exit()
+    if (made := _made_in_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block or decorated job, the scratch folders that were made inside it."""
+    made: list[OwnFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 

@@ -32,6 +32,11 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def children(self) -> list[Location]:
+        """What the folder holds; nothing if it is missing."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return [self / entry.getPath().getName() for entry in entries]
+
     def size(self) -> int:
         """The bytes in the file, or in all files under the folder; 0 if it is missing."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0

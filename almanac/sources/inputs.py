@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.schemas import INPUT_SCHEMAS, ddl
+from almanac.sources.filesystem import Location
 
 
 class TablesByName(Protocol):
@@ -25,4 +26,11 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         """Scan a table with its declared schema."""
-        return self.spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(self._location(name).path)
+
+    def available(self) -> dict[str, DataFrame]:
+        """The input tables that the folder has."""
+        return {name: self[name] for name in INPUT_SCHEMAS if self._location(name).exists()}
+
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, self.folder) / f"{name}.parquet"

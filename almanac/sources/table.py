@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -27,6 +27,7 @@ from almanac.sources.filesystem import Location
 log = logging.getLogger(__name__)
 
 DAY = "day"
+DECLARATION = "table.json"
 
 PARTITION_FROM_BYTES = 64 * 2**20
 TYPICAL_ROW_BYTES = 24
@@ -48,6 +49,12 @@ class TableSpec:
         if self.key and self.day_column and self.day_column not in self.key:
             raise ValueError(f"{self.name}: the day must follow from the key, or an update could miss its row")
 
+    @classmethod
+    def declared_in(cls, folder: Location) -> TableSpec | None:
+        """The table that a folder says it holds, if any."""
+        note = (folder / DECLARATION).read_note()
+        return note and cls(**{**note, "key": tuple(note["key"])})
+
     def named(self, name: str) -> TableSpec:
         """The same table under another name."""
         return replace(self, name=name)
@@ -61,9 +68,9 @@ class StoredTable:
         self._spark = folder.spark
         self._partition_from_bytes = partition_from_bytes
         self._day = f"CAST({spec.day_column or 'NULL'} AS date) AS {DAY}"
+        self._schema_with_day = {**spec.schema, DAY: "date"}
         self._folder = folder
         self._data = folder / "data"
-        self._declaration = folder / "table.json"
         self._loaded = folder / "loaded.json"
         self._partitioned = folder / "partitioned.json"
         self._pending = folder / "pending.json"
@@ -74,22 +81,21 @@ class StoredTable:
 
     def create(self) -> StoredTable:
         """Declare the table if it is missing. Refuses a folder that holds anything but this table."""
-        declared = {"schema": ddl(self.spec.schema), "key": list(self.spec.key), "day_column": self.spec.day_column}
-        found = self._declaration.read_note()
+        found = TableSpec.declared_in(self._folder)
         if found is None and not self._data.exists():
-            self._declaration.write_note(declared)
-        elif found != declared:
+            (self._folder / DECLARATION).write_note(asdict(self.spec))
+        elif found != self.spec:
             raise ValueError(f"{self._folder.path} holds something other than the table {self.spec.name}")
         return self
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored rows; of a time series, optionally only the days from ``start`` to ``end`` inclusive."""
         bounds = [f"{DAY} {test} DATE '{day}'" for test, day in ((">=", start), ("<=", end)) if day]
-        return self._scan(" AND ".join(bounds))
+        return self._committed(days=None).where(" AND ".join(bounds) or "true").drop(DAY)
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """Stored rows among which are all that share a key with ``batch``, skipping the days it doesn't touch."""
-        return self._scan(_on_days(self._rows_per_day(batch) if self._partitioned.exists() else None))
+        return self._read_days(self._rows_per_day(batch) if self._partitioned.exists() else None)
 
     def upsert(
         self,
@@ -121,7 +127,7 @@ class StoredTable:
         submitted = sum(per_day.values())
         if submitted:
             days = list(per_day) if self._partitioned.exists() else None
-            self._commit(change(self._scan(_on_days(days))), days, self._needs_partitions(lambda: submitted))
+            self._commit(change(self._read_days(days)), days, self._needs_partitions(lambda: submitted))
         return submitted
 
     def insert_ignore(self, batch: DataFrame, order: Sequence[str] = ()) -> int:
@@ -130,7 +136,7 @@ class StoredTable:
         per_day = self._rows_per_day(batch)
         submitted = sum(per_day.values())
         if submitted:
-            new = merge.new_rows(self._scan(_on_days(per_day)), batch, self.spec.key, order)
+            new = merge.new_rows(self._read_days(per_day), batch, self.spec.key, order)
             self._add(new, self._needs_partitions(lambda: submitted))
         return submitted
 
@@ -155,20 +161,31 @@ class StoredTable:
     def _rows_per_day(self, rows: DataFrame) -> dict[str | None, int]:
         return dict(rows.selectExpr(self._day).groupBy(DAY).count().selectExpr(f"string({DAY})", "count").collect())
 
-    def _scan(self, day_filter: str) -> DataFrame:
-        """The committed rows, which include a change that is staged but not yet fully published."""
+    def _read_days(self, days: Days | None) -> DataFrame:
+        return self._committed(days).drop(DAY)
+
+    def _committed(self, days: Days | None) -> DataFrame:
+        """The rows of ``days``, or all, including a change that is staged but not yet fully published."""
         if not self.is_loaded():
-            return no_rows(self._spark, self.spec.schema)
+            return no_rows(self._spark, self._schema_with_day)
         pending = self._pending.read_note()
-        rows = self._files(self._folder / pending["staged"]) if pending else self._published()
+        rows = self._files(self._folder / pending["staged"]) if pending else self._published(days)
         if pending and pending["days"] is not None:
-            rows = rows.unionByName(self._published().where(f"({_on_days(pending['days'])}) IS NOT TRUE"))
-        return (rows.where(day_filter) if day_filter else rows).drop(DAY)
-
-    def _published(self) -> DataFrame:
-        if self._partitioned.exists():
-            return self._spark.read.schema(ddl({**self.spec.schema, DAY: "date"})).parquet(self._data.path)
-        return self._files(self._data)
+            rows = rows.unionByName(self._published(days).where(f"({_on_days(pending['days'])}) IS NOT TRUE"))
+        return rows if days is None else rows.where(_on_days(days))
+
+    def _published(self, days: Days | None) -> DataFrame:
+        """Given the table's root, Spark would list the files of all days before it prunes any."""
+        if not self._partitioned.exists():
+            return self._files(self._data)
+        folders = [self._data] if days is None else [folder for folder in map(self._partition, days) if folder.exists()]
+        if not folders:
+            return no_rows(self._spark, self._schema_with_day)
+        reader = self._spark.read.schema(ddl(self._schema_with_day)).option("basePath", self._data.path)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _partition(self, day: str | None) -> Location:
+        return self._data / f"{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
     def _files(self, folder: Location) -> DataFrame:
         return self._spark.read.schema(ddl(self.spec.schema)).parquet(folder.path).selectExpr("*", self._day)
@@ -213,8 +230,7 @@ class StoredTable:
         self._pending.write_note(None)
 
     def _empty_day(self, day: str | None) -> None:
-        partition = self._data / f"{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
-        no_rows(self._spark, self.spec.schema).write.mode("overwrite").parquet(partition.path)
+        no_rows(self._spark, self.spec.schema).write.mode("overwrite").parquet(self._partition(day).path)
 
     def _write(self, rows: DataFrame, mode: str, by_day: bool, only_own_days: bool = False) -> None:
         """Rebalancing gives a small day one file and cuts a large one into many; each is sorted by key."""
@@ -226,9 +242,8 @@ class StoredTable:
         (writer.partitionBy(DAY) if by_day else writer).parquet(self._data.path)
 
 
-def _on_days(days: Days | None) -> str:
-    """A filter on the partition column that selects ``days``; none for all days."""
-    if days is None:
-        return ""
+def _on_days(days: Days) -> str:
+    """A filter on the partition column that selects ``days``."""
     dates = ", ".join(f"DATE '{day}'" for day in days if day)
-    return f"{f'{DAY} IN ({dates})' if dates else 'false'} OR {f'{DAY} IS NULL' if None in days else 'false'}"
+    dated = f"{DAY} IN ({dates})" if dates else "false"
+    return f"{dated} OR {DAY} IS NULL" if None in days else dated

@@ -27,7 +27,8 @@ SELECT feed, run_ts::DATE AS run_date, count(*) AS total_records, count(tc) AS r
 FROM steps GROUP BY 1, 2"""
 
 FETCH_HEALTH = """
-SELECT feed, date_trunc('hour', received_at) AS window_start, count(*) AS calls, count(*) FILTER (status = 200) AS answered,
+SELECT feed, date_trunc('hour', received_at) AS window_start, count(*) AS calls,
+    count(*) FILTER (status = 200) AS answered,
     count(*) FILTER (status = 429) AS rate_limited, count(*) FILTER (status >= 500) AS server_errors,
     count(*) FILTER (status IS NULL) AS network_errors,
     calls - answered - rate_limited - server_errors - network_errors AS refused
@@ -47,5 +48,6 @@ marked AS (
     FROM kept
 )
 SELECT station_name_th, province, min(time) AS session_start, max(time) AS session_end, count(*) AS observations
-FROM (SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY station_name_th, province ORDER BY time) AS period FROM marked)
+FROM (SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY station_name_th, province ORDER BY time) AS period
+    FROM marked)
 GROUP BY station_name_th, province, period"""

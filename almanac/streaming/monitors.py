@@ -85,7 +85,8 @@ def watch_station_sessions(
 ) -> StreamingQuery:
     """Each station's unbroken reporting periods. A backlog can join two, so each batch republishes them all."""
     reports = timed_observations(parse_deliveries(payloads)).select(*OBSERVATION_KEY).dropDuplicates()
-    sessions = reports.groupBy(*STATION, F.session_window("observation_time", f"{max_silence.total_seconds()} seconds")).agg(
+    period = F.session_window("observation_time", f"{max_silence.total_seconds()} seconds")
+    sessions = reports.groupBy(*STATION, period).agg(
         F.min("observation_time").alias("session_start"),
         F.max("observation_time").alias("session_end"),
         F.count("*").alias("observations"),

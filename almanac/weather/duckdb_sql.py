@@ -29,8 +29,10 @@ _FETCH = "feed, run_ts, coordinate_id"
 _ROW = f"{_KEY}, {VALUES}, created_at, updated_at"
 
 STEPS = f"""
-calls AS (SELECT *, CASE WHEN status = 200 THEN {document("body")} END AS doc FROM (SELECT DISTINCT * FROM forecast_responses)),
-blocks AS (SELECT response_id, {_FETCH}, lat, lon, {elements("doc -> 'WeatherForecasts'", "block", "block_no")} FROM calls),
+calls AS (SELECT *, CASE WHEN status = 200 THEN {document("body")} END AS doc
+    FROM (SELECT DISTINCT * FROM forecast_responses)),
+blocks AS (SELECT response_id, {_FETCH}, lat, lon, {elements("doc -> 'WeatherForecasts'", "block", "block_no")}
+    FROM calls),
 raw_steps AS (
     SELECT *, step -> 'data' AS data FROM (
         SELECT * EXCLUDE (block), block -> 'location' AS location, {elements("block -> 'forecasts'", "step", "step_no")}
@@ -104,7 +106,8 @@ FROM batch WHERE age = 1 AND coordinate_id IN (678, 2994, 2789, 503)"""
 
 HOURLY_TABLE_WITH_HOLES_FILLED = f"""
 WITH {_LOADS}
-FROM weather_forecast UNION ALL SELECT {_ROW} FROM batch ANTI JOIN weather_forecast USING ({_KEY}) WHERE age = versions"""
+FROM weather_forecast UNION ALL SELECT {_ROW} FROM batch ANTI JOIN weather_forecast USING ({_KEY})
+WHERE age = versions"""
 
 HOURLY_TABLE_PARTLY_REVISED = f"""
 WITH {_LOADS},
@@ -121,7 +124,8 @@ INGEST_CYCLE_SUMMARY = f"""
 WITH {_LOADS},
 chosen AS (SELECT id AS coordinate_id FROM coordinates WHERE is_active AND {LOCATED}),
 submitted AS (FROM batch SEMI JOIN chosen USING (coordinate_id)),
-loaded AS (SELECT {_ROW} FROM submitted WHERE age = 1 UNION ALL FROM weather_forecast ANTI JOIN submitted USING ({_KEY})),
+loaded AS (SELECT {_ROW} FROM submitted WHERE age = 1 UNION ALL
+    FROM weather_forecast ANTI JOIN submitted USING ({_KEY})),
 tried AS (FROM fetches SEMI JOIN chosen USING (coordinate_id) WHERE feed = 'hourly')
 SELECT (SELECT count(*) FROM chosen) AS locations, (SELECT count(*) FROM tried WHERE is_accepted) AS fetches_ok,
     (SELECT count(*) FROM tried WHERE NOT is_accepted) AS fetches_failed,
@@ -133,7 +137,8 @@ FROM ({_verdict("loaded", "2024-01-27")})"""
 FAILED_FETCHES = f"""
 WITH {_LOADS}
 SELECT * EXCLUDE (discarded_steps), CASE WHEN status IS NULL THEN 'network' WHEN status = 429 THEN 'rate_limited'
-    WHEN status >= 500 THEN 'server_error' WHEN status = 200 THEN 'bad_body' ELSE 'refused' END AS reason, discarded_steps
+    WHEN status >= 500 THEN 'server_error' WHEN status = 200 THEN 'bad_body'
+    ELSE 'refused' END AS reason, discarded_steps
 FROM (
     SELECT {_FETCH}, count(*) AS requests, count(*) FILTER (NOT ok) AS failed_requests,
         first(status ORDER BY ok, response_id) AS status, first(attempts ORDER BY ok, response_id) AS attempts,
@@ -193,7 +198,8 @@ SELECT row_number() OVER (ORDER BY {_KEY}) AS id, coordinate_id, forecast_dateti
     cloudlow, cloudmed, cloudhigh, cond, wdfn, created_at, updated_at
 FROM (
     FROM weather_forecast WHERE coordinate_id IN (SELECT id FROM coordinates) AND coalesce(length(wdfn), 0) <= 50
-    QUALIFY row_number() OVER (PARTITION BY coordinate_id, date_trunc('hour', forecast_datetime) ORDER BY forecast_datetime) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY coordinate_id, date_trunc('hour', forecast_datetime)
+        ORDER BY forecast_datetime) = 1)"""
 
 RETAINED_FORECASTS = "FROM weather_forecast WHERE created_at IS NULL OR created_at >= '2023-12-31'"
 
@@ -227,7 +233,8 @@ WITH chosen(setting, id, source) AS (
     UNION ALL SELECT 'daily', range, 'default' FROM range(1, 6) WHERE NOT EXISTS (FROM coordinates WHERE is_active)
     UNION ALL SELECT 'outage', range, 'default' FROM range(1, 6)
 )
-SELECT chosen.*, if(setting = 'outage', NULL, location_name) AS location_name FROM chosen LEFT JOIN coordinates USING (id)"""
+SELECT chosen.*, if(setting = 'outage', NULL, location_name) AS location_name FROM chosen
+LEFT JOIN coordinates USING (id)"""
 
 LOCATION_STATUS = """
 SELECT id, location_name, if(id IN (6, 7), NOT flag, flag) AS is_active, created_at,
@@ -238,14 +245,16 @@ FROM (
 
 ADDED_LOCATIONS = f"""
 SELECT (SELECT coalesce(max(id), 0) FROM coordinates) + row_number() OVER (ORDER BY row_no) AS id, latitude, longitude,
-    subdistrict AS location_name, true AS is_active, TIMESTAMP '2024-01-30 07:30:00' AS created_at, created_at AS updated_at
+    subdistrict AS location_name, true AS is_active, TIMESTAMP '2024-01-30 07:30:00' AS created_at,
+    created_at AS updated_at
 FROM (
     FROM places ANTI JOIN coordinates USING (latitude, longitude) WHERE {LOCATED}
     QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY row_no) = 1)"""
 
 LOCATIONS_TO_REFETCH = f"""
 SELECT id, latitude, longitude, latitude::VARCHAR AS lat, longitude::VARCHAR AS lon FROM coordinates
-WHERE is_active AND {LOCATED} AND id NOT IN (SELECT coordinate_id FROM weather_forecast WHERE forecast_datetime >= '2024-02-01')"""
+WHERE is_active AND {LOCATED} AND id NOT IN (SELECT coordinate_id FROM weather_forecast
+    WHERE forecast_datetime >= '2024-02-01')"""
 
 SAME_SPOT_GROUPS = f"""
 WITH RECURSIVE points AS (FROM coordinates WHERE {LOCATED}),
@@ -254,7 +263,8 @@ reach AS (FROM links UNION SELECT reach.one, links.other FROM reach JOIN links O
 SELECT one AS id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY 1"""
 
 PLANNED_REQUESTS = """
-WITH RECURSIVE runs AS (SELECT unnest(['2024-01-30', '2024-01-30 07:30:00', '2024-01-30 23:59:59']::TIMESTAMP[]) AS run_ts),
+WITH RECURSIVE runs AS (SELECT unnest(['2024-01-30', '2024-01-30 07:30:00',
+    '2024-01-30 23:59:59']::TIMESTAMP[]) AS run_ts),
 pieces(run_ts, segment_no, opening, remaining, duration) AS (
     SELECT run_ts, 1, date_trunc('hour', run_ts), 48::BIGINT, least(12, 24 - hour(run_ts)) FROM runs
     UNION ALL
@@ -272,15 +282,18 @@ WHERE isfinite(latitude) AND isfinite(longitude)"""
 CONSTRAINT_VIOLATIONS = """
 SELECT 'weather_forecast' AS table_name, 'foreign_key' AS rule, coordinate_id AS row_id, forecast_datetime AS row_time
 FROM weather_forecast WHERE coordinate_id NOT IN (SELECT id FROM coordinates)
-UNION ALL SELECT 'weather_forecast', 'length', coordinate_id, forecast_datetime FROM weather_forecast WHERE length(wdfn) > 50
+UNION ALL SELECT 'weather_forecast', 'length', coordinate_id, forecast_datetime FROM weather_forecast
+WHERE length(wdfn) > 50
 UNION ALL SELECT 'weather_forecast', 'unique', coordinate_id, forecast_datetime FROM weather_forecast
     QUALIFY count(*) OVER (PARTITION BY coordinate_id, date_trunc('hour', forecast_datetime)) > 1
 UNION ALL SELECT 'coordinates', 'not_null', id, NULL FROM coordinates WHERE latitude IS NULL OR longitude IS NULL
 UNION ALL SELECT 'coordinates', 'length', id, NULL FROM coordinates WHERE length(location_name) > 255
 UNION ALL SELECT 'daily_product_prices', 'unique', row_seq, NULL FROM daily_product_prices
-    WHERE date_time IS NOT NULL AND product_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY date_time, product_id) > 1
+    WHERE date_time IS NOT NULL AND product_id IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY date_time, product_id) > 1
 UNION ALL SELECT 'fact_daily_prices', 'unique', row_seq, NULL FROM fact_daily_prices
-    WHERE price_date IS NOT NULL AND product_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY price_date, product_id) > 1
+    WHERE price_date IS NOT NULL AND product_id IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY price_date, product_id) > 1
 UNION ALL SELECT 'price_dimensions', 'not_null', row_seq, NULL FROM price_dimensions WHERE id IS NULL
 UNION ALL SELECT 'price_dimensions', 'unique', row_seq, NULL FROM price_dimensions
     WHERE id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY dim_table, snapshot_date, id) > 1"""
@@ -300,8 +313,9 @@ QUALIFY missing_hours > 0"""
 REFETCH_REQUESTS = f"""
 WITH hours AS (
     SELECT coordinate_id, gap_start, latitude AS lat, longitude AS lon,
-        unnest(generate_series(gap_start, gap_end, INTERVAL 1 HOUR)) AS missing
-    FROM ({MISSING_HOURS}) JOIN coordinates ON id = coordinate_id WHERE is_active AND {LOCATED}
+        unnest(generate_series(gap_start, least(gap_end, '2024-02-29 23:00:00'), INTERVAL 1 HOUR)) AS missing
+    FROM (SELECT * REPLACE (greatest(gap_start, '2023-12-01') AS gap_start) FROM ({MISSING_HOURS}))
+    JOIN coordinates ON id = coordinate_id WHERE is_active AND {LOCATED}
 )
 SELECT coordinate_id, gap_start,
     (row_number() OVER (PARTITION BY coordinate_id, gap_start ORDER BY min(missing)))::INT AS segment_no, lat, lon,
@@ -313,12 +327,14 @@ GROUP BY coordinate_id, gap_start, lat, lon, request_date,
 COVERAGE = """
 SELECT id AS coordinate_id, max(f.created_at) AS last_loaded, max(forecast_datetime) AS last_forecast,
     (count(DISTINCT date_trunc('hour', forecast_datetime))
-        FILTER (forecast_datetime >= '2024-01-30 07:00:00' AND forecast_datetime < '2024-02-01 07:00:00'))::INT AS hours_covered,
+        FILTER (forecast_datetime >= '2024-01-30 07:00:00'
+            AND forecast_datetime < '2024-02-01 07:00:00'))::INT AS hours_covered,
     CASE WHEN last_forecast IS NULL THEN 'never' WHEN hours_covered = 0 THEN 'stale'
         WHEN hours_covered = 48 THEN 'complete' ELSE 'partial' END AS status
 FROM coordinates LEFT JOIN weather_forecast f ON f.coordinate_id = id WHERE is_active GROUP BY id"""
 
-WIND_LABELS = f"SELECT {_KEY}, wd10m, {compass('wd10m')} AS compass, coalesce(wdfn, compass) AS wdfn FROM weather_forecast"
+WIND_LABELS = f"""
+SELECT {_KEY}, wd10m, {compass('wd10m')} AS compass, coalesce(wdfn, compass) AS wdfn FROM weather_forecast"""
 
 DAILY_SUMMARY = f"""
 WITH hours AS (SELECT *, forecast_datetime::DATE AS date, {sector("wd10m")} AS sector FROM weather_forecast)
@@ -333,7 +349,8 @@ FROM (
 GROUP BY 1, 2"""
 
 PLACE_OUTLOOKS = f"""
-WITH snapped AS (SELECT row_no, subdistrict, {nearest("p", ACTIVE_COORDINATES, "c.id", "c.id")} AS coordinate_id FROM places p)
+WITH snapped AS (SELECT row_no, subdistrict, {nearest("p", ACTIVE_COORDINATES, "c.id", "c.id")} AS coordinate_id
+    FROM places p)
 SELECT row_no, date, subdistrict, s.coordinate_id, count(forecast_datetime) AS steps, min(tc) AS tc_min,
     max(tc) AS tc_max, sum(rain) AS rain_total
 FROM (SELECT *, unnest(['2024-01-30', '2024-01-31', '2024-02-01']::DATE[]) AS date FROM snapped) s
@@ -363,7 +380,8 @@ FROM (
     SELECT coordinate_id, forecast_datetime AS time, rain,
         time - to_hours(row_number() OVER (PARTITION BY coordinate_id ORDER BY time)) AS spell
     FROM weather_forecast
-    WHERE rain > 0 AND time = date_trunc('hour', time) AND coordinate_id IN (SELECT id FROM coordinates WHERE is_active))
+    WHERE rain > 0 AND time = date_trunc('hour', time)
+    AND coordinate_id IN (SELECT id FROM coordinates WHERE is_active))
 GROUP BY coordinate_id, spell"""
 
 
@@ -391,7 +409,9 @@ documents AS (SELECT payload_id, format, {document("body")} AS doc FROM ({payloa
 reporting AS (
     SELECT *, if(coalesce((station -> 'Observation')::VARCHAR, 'null') IN ('null', '""', '[]', '{{}}'),
         station -> 'Observations', station -> 'Observation') AS reports
-    FROM (SELECT payload_id, format, {elements(f"CASE {' '.join(station_lists)} END", "station", "station_no")} FROM documents)
+    FROM (
+        SELECT payload_id, format, {elements(f"CASE {' '.join(station_lists)} END", "station", "station_no")}
+        FROM documents)
 ),
 observations AS (
     SELECT format, payload_id, station_no, observation_no, {_text("station ->> 'StationNameThai'")} AS station_name_th,
@@ -399,13 +419,15 @@ observations AS (
         {local_time("time_text")} AS observation_time,
         {", ".join(number(f"(report ->> '{field}')") + f" AS {name}" for name, field in readings.items())}
     FROM (
-        SELECT *, {elements("if(json_type(reports) = 'OBJECT', json_array(reports), reports)", "report", "observation_no")}
+        SELECT *,
+            {elements("if(json_type(reports) = 'OBJECT', json_array(reports), reports)", "report", "observation_no")}
         FROM reporting)
     WHERE json_type(report) = 'OBJECT'
 )"""
 
 
-_JSON_PAYLOADS = "SELECT DISTINCT payload_id, 'json' AS format, body FROM observation_payloads WHERE content_type ILIKE '%json%'"
+_JSON_PAYLOADS = """
+SELECT DISTINCT payload_id, 'json' AS format, body FROM observation_payloads WHERE content_type ILIKE '%json%'"""
 
 JSON_OBSERVATIONS = f"WITH {_observations(_JSON_PAYLOADS)} SELECT * EXCLUDE (format) FROM observations"
 
@@ -426,14 +448,16 @@ pairs AS (
 
 XML_OBSERVATIONS = f"WITH {OBSERVATIONS} SELECT * EXCLUDE (format) FROM observations WHERE format = 'xml'"
 
-OBSERVATION_TABLE = f"WITH {OBSERVATIONS} SELECT * EXCLUDE (format, payload_id, station_no, observation_no, time_text) FROM kept"
+OBSERVATION_TABLE = f"""
+WITH {OBSERVATIONS} SELECT * EXCLUDE (format, payload_id, station_no, observation_no, time_text) FROM kept"""
 
 PAYLOAD_AUDIT = f"""
 WITH {OBSERVATIONS},
 counted AS (
     SELECT d.*, (SELECT count(*) FROM observation_payloads WHERE payload_id = d.payload_id) AS deliveries,
         (SELECT count(*) FROM observations WHERE payload_id = d.payload_id) AS total,
-        (SELECT count(*) FROM observations WHERE payload_id = d.payload_id AND observation_time IS NULL) AS without_time,
+        (SELECT count(*) FROM observations WHERE payload_id = d.payload_id
+            AND observation_time IS NULL) AS without_time,
         (SELECT count(*) FROM kept WHERE payload_id = d.payload_id) AS inserted
     FROM documents d
 )
@@ -444,7 +468,8 @@ FROM counted"""
 
 FORECASTS_AND_OBSERVATIONS = f"""
 WITH {OBSERVATIONS}
-SELECT source, valid_time, coordinate_id, station_name_th, province, slp, tc, max_tc, min_tc, rh, wd10m, ws10m, rain, cond, wdfn
+SELECT source, valid_time, coordinate_id, station_name_th, province, slp, tc, max_tc, min_tc, rh, wd10m, ws10m, rain,
+    cond, wdfn
 FROM (
     SELECT 'forecast' AS source, forecast_datetime AS valid_time, * FROM weather_forecast
     UNION ALL BY NAME SELECT format AS source, observation_time AS valid_time, * FROM observations)"""
@@ -455,7 +480,8 @@ SELECT province, measure, count(*) AS pairs, avg(forecast) AS forecast_mean, avg
     avg(abs(forecast - observed)) AS mae, sqrt(avg(pow(forecast - observed, 2))) AS rmse
 FROM (
     SELECT o.province, unnest(['tc', 'rh', 'slp', 'ws10m', 'rain']) AS measure,
-        unnest([f.tc, f.rh, f.slp, f.ws10m, f.rain]) AS forecast, unnest([o.tc, o.rh, o.slp, o.ws10m, o.rain]) AS observed
+        unnest([f.tc, f.rh, f.slp, f.ws10m, f.rain]) AS forecast,
+        unnest([o.tc, o.rh, o.slp, o.ws10m, o.rain]) AS observed
     FROM pairs)
 WHERE forecast IS NOT NULL AND observed IS NOT NULL GROUP BY 1, 2"""
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.documents import json_value, text_members
+from almanac.functions.documents import type_of, with_document
 from almanac.functions.numbers import parse_number
 from almanac.functions.text import clean_text
 from almanac.functions.times import parse_local_time
 from almanac.operators.dedupe import first_per_key
 from almanac.operators.frames import stack
-from almanac.schemas import LOCAL_ZONE
+from almanac.schemas import LOCAL_ZONE, typed
 from almanac.weather.station_xml import extract_observations
 
 # Column names, and the feed's names for them.
@@ -77,19 +77,14 @@ def _xml_observations(payloads: DataFrame) -> DataFrame:
 
 
 def _json_observations(payloads: DataFrame) -> DataFrame:
-    members = [f"{field}: string" for field in STATION_FIELDS.values()] + [
-        f"{name}: variant" for name in OBSERVATION_MEMBERS
-    ]
-    station_list = f"array<struct<{', '.join(members)}>>"
+    station_list = type_of([{**typed("string", STATION_FIELDS.values()), **typed("variant", OBSERVATION_MEMBERS)}])
     stations = F.coalesce(*(F.try_variant_get("document", f"$.{name}", station_list) for name in STATION_MEMBERS))
     observations = F.coalesce(*(_observation_list(f"station.{name}") for name in OBSERVATION_MEMBERS))
 
     payload = ("payload_id", "format", "well_formed")
     station = (*payload, "station_no", *STATION_FIELDS.values())
     return (
-        payloads.select(
-            "payload_id", "format", F.explode_outer(F.array(json_value(payloads, "body"))).alias("document")
-        )
+        with_document(payloads)
         .select("payload_id", "format", F.expr("document IS NOT NULL AS well_formed"), stations.alias("stations"))
         .selectExpr(*payload, "posexplode_outer(stations) AS (station_no, station)")
         .select(
@@ -105,7 +100,7 @@ def _json_observations(payloads: DataFrame) -> DataFrame:
 
 def _observation_list(member: str) -> Column:
     """A member's observations: a lone object is one and a scalar is none. Null if it is missing or empty."""
-    observation = text_members(TIME_FIELD, *READINGS.values())
+    observation = type_of(typed("string", [TIME_FIELD, *READINGS.values()]))
     return F.expr(
         f"""CASE
             WHEN try_variant_get({member}, '$[0]') IS NOT NULL
@@ -161,7 +156,7 @@ def payload_audit(payloads: DataFrame, parsed: DataFrame) -> DataFrame:
             "payload_id",
             "deliveries",
             "format",
-            "CASE WHEN NOT well_formed THEN 'malformed' WHEN observations = 0 THEN 'no_rows' ELSE 'parsed' END AS outcome",
+            "if(well_formed, if(observations > 0, 'parsed', 'no_rows'), 'malformed') AS outcome",
             "observations",
             "observations - timed AS without_time",
             "inserted",

@@ -112,7 +112,7 @@ def coverage(forecasts: DataFrame, coordinates: DataFrame, start: datetime, hour
     """
     ahead = forecasts.withColumn("ahead", hour_number("forecast_datetime") - hour_number(f"TIMESTAMP_NTZ '{start}'"))
     covered = " + ".join(
-        f"bit_count(bit_or(if(ahead >= {low} AND ahead < {min(low + 64, hours)}, shiftleft(1L, int(ahead - {low})), 0L)))"
+        f"bit_count(bit_or(if(ahead BETWEEN {low} AND {min(low + 64, hours) - 1}, shiftleft(1L, int(ahead % 64)), 0L)))"
         for low in range(0, hours, 64)
     )
     series = ahead.groupBy("coordinate_id").agg(

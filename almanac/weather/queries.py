@@ -51,15 +51,14 @@ from almanac.weather.responses import FORECAST_KEY, STEP_ORDER
 
 AS_OF = date(2024, 1, 30)
 RUN_TIME = datetime(2024, 1, 30, 7, 30)
+STORED_PERIOD = (date(2023, 12, 1), date(2024, 2, 29))
 ADHOC_IDS = "678, 2994, 2789, 503"
 
 ACTIVE_WITHOUT_FORECASTS_SINCE = """
-    SELECT id, latitude, longitude
-    FROM coordinates
-    WHERE is_active AND NOT EXISTS (
-        SELECT 1
-        FROM (SELECT DISTINCT coordinate_id FROM weather_forecast WHERE forecast_datetime >= CAST(:since AS timestamp_ntz))
-        WHERE coordinate_id = id)
+    WITH served AS (
+        SELECT DISTINCT coordinate_id FROM weather_forecast WHERE forecast_datetime >= CAST(:since AS timestamp_ntz)
+    )
+    SELECT id, latitude, longitude FROM coordinates ANTI JOIN served ON id = coordinate_id WHERE is_active
 """
 
 
@@ -216,7 +215,7 @@ def plan_gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service requests that would fill the holes in the active locations' stored series."""
     inputs = Inputs(spark, data_dir)
     fetchable = locations.usable_locations(locations.active(inputs["coordinates"]))
-    return plan_refetch(quality.missing_hours(inputs["weather_forecast"]), fetchable)
+    return plan_refetch(quality.missing_hours(inputs["weather_forecast"]), fetchable, *STORED_PERIOD)
 
 
 def fetch_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

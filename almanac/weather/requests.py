@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.times import local_literal
+from almanac.functions.times import hour_number, local_literal
 from almanac.operators.lookup import attach
 from almanac.schemas import MEASURES
 
@@ -54,11 +54,18 @@ def plan_requests(locations: DataFrame, run_times: Iterable[datetime], horizon:
     return hourly.unionByName(daily).selectExpr("feed", "run_ts", "coordinate_id", *PIECE)
 
 
-def plan_refetch(gaps: DataFrame, locations: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
-    """The hourly requests that would fill each stretch of ``missing_hours`` from ``gap_start`` at a location."""
+def plan_refetch(
+    gaps: DataFrame, locations: DataFrame, start: date, end: date, horizon: Horizon = Horizon()
+) -> DataFrame:
+    """The hourly requests that would fill the locations' gaps on the days from ``start`` to ``end``."""
+    wanted = gaps.selectExpr(
+        "coordinate_id",
+        f"greatest(gap_start, TIMESTAMP_NTZ '{start}') AS gap_start",
+        f"least(gap_end, TIMESTAMP_NTZ '{end} 23:00:00') AS gap_end",
+    ).withColumn("hours", hour_number("gap_end") - hour_number("gap_start") + 1)
     positions = locations.selectExpr("id AS coordinate_id", "latitude AS lat", "longitude AS lon")
-    placed = attach(gaps, positions, ["coordinate_id"], "inner")
-    pieces = _hourly_pieces(placed, "gap_start", "missing_hours", horizon.hours_per_request)
+    placed = attach(wanted, positions, ["coordinate_id"], "inner")
+    pieces = _hourly_pieces(placed, "gap_start", "hours", horizon.hours_per_request)
     return pieces.selectExpr("coordinate_id", "gap_start", *PIECE)
 
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.documents import Shape, json_kind, json_object
+from almanac.functions.documents import Shape, json_kind, with_document
 from almanac.functions.numbers import finite_or_null, whole_number
 from almanac.functions.times import cut_to_second, date_of, parse_local_time
 from almanac.functions.wind import wind_label
@@ -48,15 +48,14 @@ def last_calls(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataF
 
 def request_outcomes(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """One row per request: its last call, whether that gave a JSON object, and the waits due before it."""
-    calls = _with_bodies(last_calls(responses, policy), responses)
-    is_object = json_object(calls, "body", {}).isNotNull()
+    calls = with_document(_with_bodies(last_calls(responses, policy), responses), shape={})
     waited = list(accumulate((policy.backoff(attempt) for attempt in range(1, policy.max_calls)), initial=0.0))
     return calls.select(
         "response_id",
         *REQUEST,
         "attempts",
         "status",
-        is_object.alias("ok"),
+        F.expr("document IS NOT NULL AS ok"),
         F.element_at(F.lit(waited), F.col("attempts")).alias("backoff_seconds"),
     )
 
@@ -71,18 +70,16 @@ def _with_bodies(calls: DataFrame, responses: DataFrame) -> DataFrame:
     return calls.join(answered(responses).select("response_id", "lat", "lon", "body"), "response_id", "left")
 
 
-def _with_document(responses: DataFrame, data: Shape) -> DataFrame:
-    """Add the parsed body. Coming out of a generator, it is parsed once however often later steps use it."""
+def _body_shape(data: Shape) -> dict[str, Shape]:
     block = {"location": {"lat": "double", "lon": "double"}, "forecasts": [{"time": "string", "data": data}]}
-    document = json_object(responses, "body", {"WeatherForecasts": [block]})
-    return responses.withColumn("document", F.explode_outer(F.array(document)))
+    return {"WeatherForecasts": [block]}
 
 
 def _explode_steps(responses: DataFrame, data: Shape) -> DataFrame:
     """Turn each body into rows with ``well_formed``, ``location`` and ``step``, null where it has none."""
     kept = [name for name in responses.columns if name != "body"]
     return (
-        _with_document(responses, data)
+        with_document(responses, _body_shape(data))
         .selectExpr(*kept, "document IS NOT NULL AS well_formed", "document.WeatherForecasts AS blocks")
         .selectExpr("* EXCEPT (blocks)", "posexplode_outer(blocks) AS (block_no, block)")
         .selectExpr("* EXCEPT (block)", "block.*")
@@ -122,14 +119,13 @@ def flatten_responses(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 
 def count_steps(responses: DataFrame, measures: Collection[str]) -> DataFrame:
     """Replace each answered body by the number of its ``steps`` and, per measure, of those that have a value."""
-    documents = _with_document(responses.where(F.col("status") == ANSWERED), typed("double", measures))
+    documents = with_document(responses.where(f"status = {ANSWERED}"), _body_shape(typed("double", measures)))
     steps = documents.selectExpr("*", "flatten(array_compact(document.WeatherForecasts.forecasts)) AS steps")
     counts = {
         name: F.expr(f"size(filter(steps.data.{name}, value -> abs(value) < double('inf')))") for name in measures
     }
-    return steps.withColumns(
-        {**counts, "steps": F.size(F.array_compact("steps"))}
-    ).where("steps > 0").drop("body", "document")
+    counted = steps.withColumns({**counts, "steps": F.size(F.array_compact("steps"))})
+    return counted.where("steps > 0").drop("body", "document")
 
 
 def for_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
@@ -228,10 +224,10 @@ def load_accounts(responses: DataFrame, calls: DataFrame, stored: DataFrame) ->
 
 def field_drift(responses: DataFrame) -> DataFrame:
     """Per feed, run date and member of the steps' data: how often it came, and as what kind of value."""
-    steps = _explode_steps(
-        answered(responses).select("feed", date_of("run_ts").alias("run_date"), "body"), "map<string, variant>"
+    bodies = answered(responses).selectExpr("feed", "date(run_ts) AS run_date", "body")
+    members = _explode_steps(bodies, "variant").selectExpr(
+        "feed", "run_date", "explode(try_cast(step.data AS map<string, variant>)) AS (field, value)"
     )
-    members = steps.selectExpr("feed", "run_date", "explode(step.data) AS (field, value)")
     kinds = members.groupBy("feed", "run_date", "field", json_kind("value").alias("kind")).count()
     tallies = {
         "steps": "true",

@@ -1,16 +1,19 @@
 import json
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from almanac.catalog import QUERIES
 from almanac.cli import main
+from tests.samples import station_payload
 
 
 @pytest.fixture
 def command(spark, tmp_path, capsys):
     def run(*arguments):
         main([*map(str, arguments), "--store", str(tmp_path / "store")])
-        return json.loads(capsys.readouterr().out)
+        return json.loads(capsys.readouterr().out.splitlines()[-1])
 
     return run
 
@@ -38,3 +41,14 @@ def test_only_new_or_edited_files_are_landed(command, tmp_path):
         file.write_text(text)
         landed.append(command("land-files", "mapping", file)["landed"])
     assert landed == [1, 0, 1]
+
+
+def test_saved_payloads_are_landed_loaded_and_open_to_sql(command, tmp_path):
+    file = tmp_path / "saved.JSON"
+    file.write_text(station_payload(0, {"2024-03-09 07:00:00": 27.5})["body"])
+    os.utime(file, (1710012600, 1710012600))
+    command("land-files", "observations", file)
+    assert command("observations") == {"rows_submitted": 1}
+    statement = "SELECT tc, (SELECT string(max(fetched_at)) FROM observation_payloads) AS saved FROM weather_current"
+    command("sql", statement, "--output", tmp_path / "result")
+    assert pq.read_table(tmp_path / "result").to_pylist() == [{"tc": 27.5, "saved": "2024-03-10 02:30:00"}]

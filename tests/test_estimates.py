@@ -30,7 +30,8 @@ def within_rank(values, quantile, tolerance):
 def test_price_quantiles_are_within_their_rank_error(spark, data_dir):
     exact = grouped(
         data_dir,
-        """SELECT date_trunc('month', date_time)::DATE, category_id, price_type, currency_code, list_sort(list(avg_price))
+        """SELECT date_trunc('month', date_time)::DATE, category_id, price_type, currency_code,
+        list_sort(list(avg_price))
         FROM daily_product_prices WHERE isfinite(avg_price) AND avg_price > 0 GROUP BY ALL""",
     )
     rows = prices.approx_price_quantiles(spark, data_dir).collect()
@@ -82,18 +83,17 @@ def test_large_daily_sketches_merge(spark):
 
 def test_corrected_temperatures_beat_the_forecast(spark, data_dir):
     result = weather.learn_temperature_correction(spark, data_dir).toArrow()
-    assert difference(
-        result.drop_columns("corrected_tc"), expected(data_dir, weather_sql.TEMPERATURES_TO_CORRECT)
-    ) is None
+    held_out = expected(data_dir, weather_sql.TEMPERATURES_TO_CORRECT)
+    assert difference(result.drop_columns("corrected_tc"), held_out) is None
     rows = result.to_pandas()
-    assert (rows.corrected_tc - rows.observed_tc).abs().mean(skipna=False) <= 0.75 * (
-        rows.forecast_tc - rows.observed_tc
-    ).abs().mean()
+    errors = rows[["corrected_tc", "forecast_tc"]].sub(rows.observed_tc, axis=0).abs().mean(skipna=False)
+    assert errors.corrected_tc <= 0.75 * errors.forecast_tc
 
 
 def test_condition_codes_are_mostly_right(spark, data_dir):
     result = weather.learn_condition_code(spark, data_dir).toArrow()
-    held_out = "SELECT coordinate_id, forecast_datetime, cond FROM weather_forecast WHERE cond IS NULL OR forecast_datetime >= '2024-01-30'"
+    held_out = """SELECT coordinate_id, forecast_datetime, cond FROM weather_forecast
+        WHERE cond IS NULL OR forecast_datetime >= '2024-01-30'"""
     assert difference(result.drop_columns("predicted_cond"), expected(data_dir, held_out)) is None
     assert result["predicted_cond"].null_count == 0
     known = result.drop_null().to_pandas()
@@ -128,7 +128,8 @@ def test_models_without_training_data_change_nothing(frame):
     )
     assert tuples(predict_prices(closing, never), "predicted_price") == [(1.0,)]
     assert tuples(predict_conditions(frame("weather_forecast", [(1, RUN)]), never), "predicted_cond") == [(None,)]
-    pair = "station_name_th string, province string, observation_time timestamp_ntz, forecast_tc double, observed_tc double"
+    pair = "station_name_th string, province string, observation_time timestamp_ntz, "
+    pair += "forecast_tc double, observed_tc double"
     assert tuples(
         correct_temperatures(frame(pair, [("A", "P", datetime(2024, 1, 1), 20.0, 25.0)]), never), "corrected_tc"
     ) == [(20.0,)]

@@ -5,7 +5,7 @@ import json
 import sys
 import urllib.error
 import urllib.request
-from datetime import datetime, timedelta
+from datetime import timedelta
 from email.message import Message
 
 import pytest
@@ -81,14 +81,14 @@ def test_the_token_gets_its_scheme_once():
 def test_calls_are_retried_landed_and_not_repeated(store, frame):
     requests = plan_requests(frame("coordinates", [(n, 13.5, 100.25) for n in (1, 2, 3, 4)]), [RUN], Horizon(hours=2))
 
-    def fetch(wanted, token="made-up-token"):
+    def fetch(wanted, token="made-up-token", waves=1):
         return feed_landing.land_forecasts(
-            store.run("fetch"), wanted, "https://weather.example/{feed}", token, ForecastService()
+            store.run("fetch"), wanted, "https://weather.example/{feed}", token, ForecastService(), waves=waves
         )
 
     assert fetch(requests, token=" ") == {"calls": 0}
     assert fetch(requests.where("feed = 'hourly'")) == {"calls": 8}
-    assert fetch(requests) == {"calls": 8}
+    assert fetch(requests, waves=2) == {"calls": 8}
     assert fetch(requests) == {"calls": 0}
 
     log = store.table(FORECAST_RESPONSES).read().orderBy("response_id").collect()

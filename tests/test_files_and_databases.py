@@ -4,9 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from almanac.scratch import shared_folder
-from almanac.session import session_settings
+from almanac.scratch import scratch_folder, scratch_scope, shared_folder
+from almanac.session import run_together, session_settings
 from almanac.sources.files import read_documents, write_csv
+from almanac.sources.filesystem import Location
 from almanac.sources.jdbc import Database, DatabaseTable
 from almanac.tables import PRICE_FACTS
 from tests.samples import INF, tuples
@@ -41,6 +42,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: scratch_folder(spark, "inside"))
+        assert Location(spark, inside).exists()
+    assert Location(spark, before).exists() and not Location(spark, inside).exists()
+
+
 def test_database_loads_compare_keys_exactly_and_commit_whole(spark, frame):
     database = Database.embedded(spark)
     table = DatabaseTable(spark, database, PRICE_FACTS).create().create()

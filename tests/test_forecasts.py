@@ -32,7 +32,8 @@ def test_a_bad_value_spoils_only_itself(frame):
     body = json.dumps({"WeatherForecasts": [7, {"forecasts": {}}, {"location": {"lat": "9.5"}, "forecasts": steps}]})
     log = [response(1, body), response(1, body), response(2, body + "}"), response(3, body, status=500)]
     flat = responses.flatten_responses(frame("forecast_responses", log))
-    assert tuples(flat, "block_no", "step_no", "lat", "lon", "forecast_datetime", "tc", "rh", "slp", "cond", "wdfn") == [
+    columns = ("block_no", "step_no", "lat", "lon", "forecast_datetime", "tc", "rh", "slp", "cond", "wdfn")
+    assert tuples(flat, *columns) == [
         (2, 0, 9.5, 100.5, AT_NOON, 180.0, None, None, 2, "W"),
         (2, 2, 9.5, 100.5, None, None, 100.0, None, None, ""),
         (2, 3, 9.5, 100.5, None, None, None, None, None, None),

@@ -87,6 +87,8 @@ def test_json_must_be_well_formed_as_a_whole(frame):
         "1.5": "number",
         "true": "boolean",
     }
-    rows = frame("x string", [(body,) for body in [*cases, *broken]])
-    kinds = rows.withColumn("value", documents.json_value(rows, "x")).select("x", documents.json_kind("value"))
+    rows = frame("body string", [(body,) for body in [*cases, *broken]])
+    kinds = documents.with_document(rows).select("body", documents.json_kind("document"))
     assert dict(kinds.collect()) == cases | dict.fromkeys(broken)
+    objects = documents.with_document(rows, {"a": "double"}).dropna(subset="document")
+    assert [row.document.a for row in objects.collect()] == [2.0]

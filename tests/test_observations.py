@@ -26,7 +26,8 @@ def test_json_variants(frame):
         [{"Observation": one}],
     ]
     result = parsed(frame, "Application/JSON", [*map(json.dumps, documents), '{"Stations": [', None])
-    assert tuples(observations.observation_rows(result), *observations.ARRIVAL_ORDER, "province", "time_text", "tc") == [
+    rows = observations.observation_rows(result)
+    assert tuples(rows, *observations.ARRIVAL_ORDER, "province", "time_text", "tc") == [
         (0, 1, 0, "P", SEVEN, 1.0),
         *[(2, station, 1, "", "", 2.0) for station in range(4)],
         (3, 0, 0, "", "", None),
