@@ -312,6 +312,14 @@ def _show_or_save(result: DataFrame, output: str | None) -> None:
         result.show(truncate=40)
 
 
+def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.command == "query":
+        _show_or_save(QUERIES[options.name](spark, options.inputs), options.output)
+    else:
+        run = Store(spark, options.store).run(options.command, options.run_id)
+        print(json.dumps(options.work(Job(options, run))))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
@@ -324,8 +332,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("almanac").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"almanac-{options.command}")
-    if options.command == "query":
-        _show_or_save(QUERIES[options.name](spark, options.inputs), options.output)
-    else:
-        run = Store(spark, options.store).run(options.command, options.run_id)
-        print(json.dumps(options.work(Job(options, run))))
+    try:
+        _execute(spark, options)
+    except AnalysisException as mistake:
+        raise SystemExit(f"almanac: {mistake.getMessage()}") from mistake

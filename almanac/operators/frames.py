@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from almanac.functions.numbers import nan_to_null
 from almanac.functions.times import local_literal
 from almanac.schemas import AUDIT_TIMES, Schema
+from almanac.session import SHUFFLE_PARTITIONS
 
 
 def conform(rows: DataFrame, schema: Schema, sources: Mapping[str, str] | None = None) -> DataFrame:
@@ -77,5 +78,5 @@ def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     Adaptive execution sizes tasks by bytes and would otherwise give such work to a few of them.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     return rows.repartition(tasks, *columns)

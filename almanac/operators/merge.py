@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.dedupe import first_per_key, last_per_key
 from almanac.operators.frames import stack
+from almanac.operators.lookup import attach
 
 
 def has_key(key: Sequence[str]) -> Column:
@@ -43,7 +44,7 @@ def upsert(
     if on_update or {*key, *updated} != set(stored.columns):
         merged = [_update_columns(stored, keyed, key, order, supplied, updated, on_update or {})]
     else:
-        untouched = stored.join(keyed.select(*key).distinct(), list(key), "left_anti")
+        untouched = attach(stored, keyed.selectExpr(*key).distinct(), key, "left_anti")
         merged = [untouched, last_per_key(keyed, key, order) if order else keyed]
     return stack([*merged, batch.where(~has_key(key))]).selectExpr(*stored.columns)
 

@@ -1,6 +1,6 @@
 """An exact nearest-neighbour join on planar positions, with no search radius and no pairing of all with all.
 
-Neighbouring candidates are put in boxes of 16, those in boxes of 16, and so on, so boxes hold equally
+Neighbouring candidates are put in boxes, those in larger boxes, and so on. A level's boxes hold equally
 many points however unevenly these are spread. A position descends the levels and keeps only the boxes
 that could hold its nearest candidate (branch and bound, after Roussopoulos, Kelley and Vincent, 1995),
 which takes some dozens of comparisons per level.
@@ -82,7 +82,7 @@ class _SearchInTasks:
 
 
 class _SearchByJoins:
-    """Boxes are runs of candidates along a Z-order curve, so a box's number is a prefix of its points' numbers."""
+    """Boxes are runs of 16 along a Z-order curve, so a box's number is a prefix of its points' numbers."""
 
     def __init__(self, candidates: DataFrame, tie_order: Sequence[str], within: Sequence[str]):
         self._within = list(within)
@@ -101,6 +101,7 @@ class _SearchByJoins:
     def _search(self, rows: DataFrame) -> DataFrame:
         """One row per distinct position in ``rows``, with its nearest candidate and ``distance2``."""
         positions = spread(rows.where(is_located()).selectExpr(*self._spot).distinct(), *self._spot)
+        positions = positions.selectExpr("*", "double('inf') AS _assured")
         top = max((self._largest_group - 1).bit_length() - 1, 0) // LEVEL_BITS
         if self._within:
             pairs = attach(positions, self._level(top), self._within, "inner")
@@ -113,7 +114,8 @@ class _SearchByJoins:
             pairs = attach(self._promising(pairs), children, [*self._within, "_parent"], "inner")
 
         distance2 = squared_length("latitude - _lat", "longitude - _lon")
-        return first_per_key(pairs.withColumn("distance2", distance2), self._spot, ["distance2", *self._tie_order])
+        in_reach = pairs.withColumn("distance2", distance2).where("distance2 <= _assured")
+        return first_per_key(in_reach, self._spot, ["distance2", *self._tie_order])
 
     def _level(self, level: int) -> DataFrame:
         """The candidates themselves at level 0, and above it the boxes around them.
@@ -138,6 +140,7 @@ class _SearchByJoins:
         bounded = pairs.selectExpr(
             *self._spot,
             "_node",
+            "_assured",
             "greatest(_south - latitude, latitude - _north, 0D) AS gap_y",
             "greatest(_west - longitude, longitude - _east, 0D) AS gap_x",
             "least(abs(latitude - _south), abs(latitude - _north)) AS near_y",
@@ -147,11 +150,14 @@ class _SearchByJoins:
         ).selectExpr(
             *self._spot,
             "_node AS _parent",
+            "_assured",
             "gap_y * gap_y + gap_x * gap_x AS at_least",
             "least(near_y * near_y + far_x * far_x, far_y * far_y + near_x * near_x) AS at_most",
         )
         assured = F.min("at_most").over(Window.partitionBy(*self._spot))
-        return bounded.withColumn("assured", assured).where("at_least <= assured").select(*self._spot, "_parent")
+        # The bound from the level above already spares the window most of the boxes.
+        tightened = bounded.where("at_least <= _assured").withColumn("_assured", assured)
+        return tightened.where("at_least <= _assured").selectExpr(*self._spot, "_parent", "_assured")
 
 
 def _z_order() -> Column:

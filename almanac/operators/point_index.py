@@ -12,54 +12,63 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # With its ids and boxes, an index of this many points takes about 15 MB.
 MAX_INDEXED_POINTS = 250_000
 
-STRIPS = 4
-FAN_OUT = STRIPS * STRIPS
+FAN_OUT = 4
 
 # A search that holds more open boxes than this is done in halves, which bounds its memory.
-MAX_OPEN_BOXES = 2**16
+MAX_OPEN_BOXES = 2**15
 
 
 class PointIndex:
-    """Nested boxes of 16 over an array of (latitude, longitude) rows, cut in strips of equally many points."""
+    """Nested boxes over a non-empty array of (latitude, longitude) rows."""
 
     def __init__(self, points: np.ndarray):
-        _, order = np.unique(points, axis=0, return_index=True)
-        depth = max((len(order) - 1).bit_length() + 3, 4) // 4
-        for cut in range(2 * depth, 2, -1):
-            strip = np.arange(len(order)) // STRIPS**cut
-            order = order[np.lexsort((points[order, cut % 2], strip))]
-
-        self._rows = order
-        self._levels = [(points[order], points[order])]
-        while len(self._levels) < depth:
-            low, high = self._levels[0]
-            starts = np.arange(0, len(low), FAN_OUT)
-            self._levels.insert(0, (np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)))
+        self._rows = _neighbours_together(points)
+        self._levels = []
+        low = high = points[self._rows]
+        while len(low) > 1 or not self._levels:
+            count = len(low)
+            low, high = (np.pad(edge, ((0, -count % FAN_OUT), (0, 0)), "edge") for edge in (low, high))
+            # Indexed by axis, child and parent, so that arithmetic runs along the longest dimension.
+            low, high = (edge.reshape(-1, FAN_OUT, 2).T.copy() for edge in (low, high))
+            self._levels.insert(0, (count, low, high))
+            low, high = low.min(axis=1).T, high.max(axis=1).T
 
     def nearest(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each finite position, the row of its nearest point (the lowest on a tie) and the squared distance."""
         asker, box = np.arange(len(positions)), np.zeros(len(positions), int)
-        for low, high in self._levels:
+        assured = np.full(len(positions), np.inf)
+        for count, low, high in self._levels:
             if len(box) > MAX_OPEN_BOXES and len(positions) > 1:
                 rows, distances = zip(*map(self.nearest, np.array_split(positions, 2)))
                 return np.concatenate(rows), np.concatenate(distances)
-            children = (box[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
-            asker, box = np.repeat(asker, FAN_OUT)[children < len(low)], children[children < len(low)]
-            at_least, at_most = _distance_bounds(positions[asker], low[box], high[box])
-            assured = _least_per_asker(at_most, asker)
-            is_open = at_least <= assured[asker]
-            asker, box = asker[is_open], box[is_open]
-        return _least_per_asker(self._rows[box], asker), assured
+            asking = positions.T.take(asker, axis=1)[:, None, :]
+            at_least, at_most = _distance_bounds(asking, low.take(box, axis=2), high.take(box, axis=2))
+            np.minimum.at(assured, asker, at_most.min(axis=0))
+            child, pair = np.nonzero(at_least <= assured[asker])
+            asker, box = asker[pair], box[pair] * FAN_OUT + child
+            asker, box = asker[box < count], box[box < count]
+
+        rows = np.full(len(positions), np.iinfo(int).max)
+        np.minimum.at(rows, asker, self._rows[box])
+        return rows, assured
+
+
+def _neighbours_together(points: np.ndarray) -> np.ndarray:
+    """The first row of each distinct point, in the order that halving again and again across the longer side gives."""
+    _, rows = np.unique(points, axis=0, return_index=True)
+    for bits in range((len(rows) - 1).bit_length(), 1, -1):
+        part, starts = np.arange(len(rows)) >> bits, np.arange(0, len(rows), 2**bits)
+        ordered = points[rows]
+        longer_side = (np.maximum.reduceat(ordered, starts) - np.minimum.reduceat(ordered, starts)).argmax(axis=1)
+        rows = rows[np.lexsort((points[rows, longer_side[part]], part))]
+    return rows
 
 
 def _distance_bounds(positions: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How near and how far the nearest point in a box can be, given that every edge touches a point."""
     with np.errstate(over="ignore"):
-        below, above = (low - positions).T, (positions - high).T
+        below, above = low - positions, positions - high
         gap = np.maximum(np.maximum(below, above), 0) ** 2
-        near, far = np.minimum(below**2, above**2), np.maximum(below**2, above**2)
+        below, above = below**2, above**2
+        near, far = np.minimum(below, above), np.maximum(below, above)
         return gap[0] + gap[1], np.minimum(near[0] + far[1], far[0] + near[1])
-
-
-def _least_per_asker(values: np.ndarray, asker: np.ndarray) -> np.ndarray:
-    return np.minimum.reduceat(values, np.flatnonzero(np.diff(asker, prepend=-1)))

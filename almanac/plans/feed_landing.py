@@ -26,6 +26,8 @@ from almanac.weather.responses import ANSWERED, FETCH, REQUEST
 
 log = logging.getLogger(__name__)
 
+IS_ANSWERED = f"status <=> {ANSWERED}"
+
 # The station services answer for the whole country at once, and slowly.
 STATION_POLICY = CallPolicy(timeout_seconds=300, connections=1)
 
@@ -49,26 +51,27 @@ def land_forecasts(
     """
     if not (token and token.strip()):
         log.warning("Skipping the forecast fetch: there is no token")
-        return {"calls": 0}
+        return {"calls": 0, "answered": 0}
 
     table = run.table(FORECAST_RESPONSES)
     endpoint = Endpoint(url, {"Accept": "application/json", "Authorization": bearer(token)})
 
     @scratch_scope()
-    def land(wanted: DataFrame) -> int:
+    def land(wanted: DataFrame) -> tuple[int, int]:
         landed = table.read_around(wanted).select(*REQUEST).distinct()
         outstanding = as_service_requests(attach(wanted, landed, REQUEST, "left_anti"))
         calls = materialize(call_service(outstanding, endpoint, client, policy))
-        made, recorded = calls.selectExpr("count(*)", "count(log_id)").first()
+        made, recorded, answered = calls.selectExpr("count(*)", "count(log_id)", f"count_if({IS_ANSWERED})").first()
         if recorded < made:
             table.append(continue_ids(calls, [*REQUEST, "attempt"], table.read(), "response_id"))
         elif made:
             table.append(calls.withColumnRenamed("log_id", "response_id"))
-        return made
+        return made, answered
 
     wave_of_request = F.pmod(F.xxhash64(*FETCH), waves)
-    made = sum(land(requests.where(wave_of_request == wave) if waves > 1 else requests) for wave in range(waves))
-    return run.complete("forecast_fetch", {"calls": made})
+    parts = [requests.where(wave_of_request == wave) for wave in range(waves)] if waves > 1 else [requests]
+    made, answered = map(sum, zip(*map(land, parts)))
+    return run.complete("forecast_fetch", {"calls": made, "answered": answered})
 
 
 def geocoder_queries(places: DataFrame) -> DataFrame:
@@ -161,8 +164,8 @@ def _answers(
 ) -> DataFrame:
     """Make the calls once, list those that failed, and return the answered ones."""
     calls = materialize(call_service(requests, endpoint, client, policy))
-    run.set_aside(f"failed_{service}_calls", calls.where(f"status IS DISTINCT FROM {ANSWERED}"))
-    return calls.where(f"status = {ANSWERED}")
+    run.set_aside(f"failed_{service}_calls", calls.where(f"NOT {IS_ANSWERED}"))
+    return calls.where(IS_ANSWERED)
 
 
 def _append_numbered(table: StoredTable, rows: DataFrame, order: Sequence[str]) -> dict:

@@ -10,11 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almanac.schemas import Schema, ddl
 from almanac.scratch import scratch_folder
-from almanac.session import session_settings
+from almanac.session import SHUFFLE_PARTITIONS, session_settings
 from almanac.sources.filesystem import Location
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # Every state partition writes its own checkpoint files with each batch, and adaptive execution can't
 # merge them. A replay therefore uses no more of the session's partitions than its log's size calls for.
 LOG_BYTES_PER_PARTITION = 2**20
@@ -36,12 +34,12 @@ def replay(
     """
     spark = log.sparkSession
     folder = scratch_folder(spark, "replay")
-    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    log.repartitionByRange(max(partitions, batches), *arrival).write.mode("append").parquet(folder)
+    slices = max(spark.sparkContext.defaultParallelism, batches)
+    log.repartitionByRange(slices, *arrival).write.mode("append").parquet(folder)
 
     files = len(spark.read.schema(log.schema).parquet(folder).inputFiles())
     landed = landed_files(spark, folder, dict(log.dtypes), max(math.ceil(files / batches), 1))
     needed = 2 + Location(spark, folder).size() // LOG_BYTES_PER_PARTITION
-    with session_settings(spark, {SHUFFLE_PARTITIONS: str(min(needed, partitions))}):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: str(min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))}):
         query = start_job(landed)
     query.awaitTermination()

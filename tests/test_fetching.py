@@ -86,10 +86,10 @@ def test_calls_are_retried_landed_and_not_repeated(store, frame):
             store.run("fetch"), wanted, "https://weather.example/{feed}", token, ForecastService(), waves=waves
         )
 
-    assert fetch(requests, token=" ") == {"calls": 0}
-    assert fetch(requests.where("feed = 'hourly'")) == {"calls": 8}
-    assert fetch(requests, waves=2) == {"calls": 8}
-    assert fetch(requests) == {"calls": 0}
+    assert fetch(requests, token=" ") == {"calls": 0, "answered": 0}
+    assert fetch(requests.where("feed = 'hourly'")) == {"calls": 8, "answered": 2}
+    assert fetch(requests, waves=2) == {"calls": 8, "answered": 2}
+    assert fetch(requests) == {"calls": 0, "answered": 0}
 
     log = store.table(FORECAST_RESPONSES).read().orderBy("response_id").collect()
     assert [row.response_id for row in log] == list(range(1, 17))
