@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac import tables
@@ -20,13 +21,16 @@ from almanac.plans import feed_landing, forecast_load, location_upkeep
 from almanac.plans.forecast_migration import migrate_forecasts
 from almanac.plans.location_tables import LocationTables
 from almanac.plans.observation_load import load_observations
-from almanac.plans.price_refresh import Copies, refresh_prices
-from almanac.plans.price_sync import DIMENSION_TABLES
+from almanac.plans.price_refresh import Copies, refresh_prices, refresh_range
+from almanac.plans.price_sync import DIMENSION_TABLES, table_names
+from almanac.plans.serving import copy_to_database
 from almanac.schemas import INPUT_SCHEMAS, LOCAL_ZONE
 from almanac.session import build_session
 from almanac.sources.http import CallPolicy, Endpoint
 from almanac.sources.inputs import Inputs
+from almanac.sources.jdbc import Database, DatabaseTable
 from almanac.sources.store import Run, Store
+from almanac.sources.warehouse import Warehouse
 from almanac.streaming import loads, monitors
 from almanac.streaming.landing import landed_files
 from almanac.weather import views
@@ -84,7 +88,7 @@ class Job:
 
     def register_views(self) -> None:
         """Make the input tables, the stored tables and the two monitoring views available to SQL by name."""
-        named = self.run.store.loaded_tables()
+        named = {name: table.read() for name, table in self.run.store.loaded_tables().items()}
         if self.options.inputs:
             named = Inputs(self.run.spark, self.options.inputs).available() | named
         for name, rows in named.items():
@@ -185,7 +189,23 @@ def prices(job: Job) -> dict:
     """Copy the warehouse's price tables and derive translated products and prices."""
     options = job.options
     copies = Copies(options.dimensions, **{f"skip_{stage}": True for stage in options.skip})
-    return refresh_prices(job.run, job, options.start, options.end, job.now, copies)
+    inputs, now = job, job.now
+    start, end = refresh_range(options.start, options.end, now)
+    if database := Database.configured(job.run.spark, "warehouse"):
+        inputs = Warehouse(job.run.spark, database, job, table_names(options.dimensions), start, end, *options.schemas)
+    return refresh_prices(job.run, inputs, start, end, now, copies)
+
+
+def publish(job: Job) -> dict:
+    """Upsert a stored table, or some days of it, into the serving database."""
+    options = job.options
+    database, table = Database.configured(job.run.spark, "serving"), job.run.store.loaded_tables().get(options.table)
+    if not database:
+        raise SystemExit("Name the database in the setting spark.almanac.serving.url")
+    if not table:
+        raise SystemExit(f"The store has no table {options.table}")
+    target = DatabaseTable(job.run.spark, database, table.spec)
+    return copy_to_database(job.run, table.read(options.start, options.end), target)
 
 
 def locations(job: Job) -> dict:
@@ -284,6 +304,12 @@ def build_parser() -> argparse.ArgumentParser:
     option("--end", type=date.fromisoformat, help="last day, by default yesterday")
     option("--dimensions", default=DIMENSION_TABLES, help="comma-separated dimension tables")
     option("--skip", nargs="*", default=(), choices=("dimensions", "facts", "finished"), help="copies to leave out")
+    option("--schemas", nargs=2, default=(), metavar=("SOURCE", "FINISHED"), help="schemas in the warehouse database")
+
+    option = command(publish)
+    option("table")
+    option("--start", type=date.fromisoformat, help="first day")
+    option("--end", type=date.fromisoformat, help="last day")
 
     option = command(locations)
     option("output", help="folder for the CSV tables")

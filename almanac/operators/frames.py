@@ -50,9 +50,9 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
 
 
-def without_nan(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn NaN into null in the given columns."""
-    return rows.withColumns({name: nan_to_null(name) for name in columns})
+def without_nan(rows: DataFrame) -> DataFrame:
+    """Turn NaN into null in every column of doubles."""
+    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
 
 
 def in_date_range(rows: DataFrame, column: str, start: date | None, end: date | None) -> DataFrame:

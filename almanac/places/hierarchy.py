@@ -12,7 +12,7 @@ from almanac.operators.dedupe import first_seen
 from almanac.operators.frames import conform, normalize_headers, without_nan
 from almanac.operators.lookup import attach
 from almanac.operators.numbering import number_rows
-from almanac.schemas import INPUT_SCHEMAS, POSITION
+from almanac.schemas import INPUT_SCHEMAS
 from almanac.session import run_together
 
 # What makes two rows the same province or district. Text is compared exactly, and null equals null.
@@ -34,7 +34,7 @@ def read_sheet(sheet: DataFrame) -> DataFrame:
     named = named.toDF(*(name.replace("(", "").replace(")", "") for name in named.columns))
     if missing := set(INPUT_SCHEMAS["places"]) - set(named.columns):
         raise ValueError(f"The place list lacks the columns {sorted(missing)}")
-    return without_nan(conform(named, INPUT_SCHEMAS["places"]), POSITION)
+    return without_nan(conform(named, INPUT_SCHEMAS["places"]))
 
 
 class Hierarchy:

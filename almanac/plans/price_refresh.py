@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from almanac.functions.times import local_now
 from almanac.plans.price_sync import DIMENSION_TABLES, copy_date_range, copy_dimensions
 from almanac.plans.price_tables import derive_product_prices, derive_products, load_dictionary
+from almanac.scratch import scratch_scope
 from almanac.session import run_together
 from almanac.sources.inputs import TablesByName
 from almanac.sources.store import Run, Store
@@ -31,6 +32,13 @@ class Copies:
     skip_finished: bool = False
 
 
+def refresh_range(start: date | None, end: date | None, run_time: datetime) -> tuple[date, date]:
+    """The days that a refresh covers. Either bound defaults to the day before the run."""
+    yesterday = run_time.date() - timedelta(days=1)
+    return start or yesterday, end or yesterday
+
+
+@scratch_scope()
 def refresh_prices(
     run: Run,
     inputs: TablesByName,
@@ -46,14 +54,16 @@ def refresh_prices(
     submitted per table.
     """
     run_time = run_time or local_now()
-    yesterday = run_time.date() - timedelta(days=1)
-    start, end = start or yesterday, end or yesterday
+    start, end = refresh_range(start, end, run_time)
+
+    def copy(spec: TableSpec) -> dict[str, int]:
+        return copy_date_range(run, inputs[spec.name], spec, start, end)
 
     submitted: dict[str, int] = {}
     if not copies.skip_dimensions:
         submitted |= run.once("dimensions", lambda: copy_dimensions(run, inputs["price_dimensions"], copies.dimensions))
     for spec in (*(() if copies.skip_facts else copies.facts), *(() if copies.skip_finished else copies.finished)):
-        submitted |= run.once(spec.name, partial(copy_date_range, run, inputs[spec.name], spec, start, end))
+        submitted |= run.once(spec.name, partial(copy, spec))
     submitted |= run.once(DICTIONARY.name, lambda: load_dictionary(run, inputs["source_files"]))
 
     sources = (run, run.table(FINISHED_PRICES).read(start, end), run.table(DICTIONARY).read(), start, end, run_time)

@@ -27,7 +27,7 @@ def reconcile(facts: DataFrame, finished: DataFrame) -> DataFrame:
     in_span = finished.where((F.col("date_time") >= start) & (F.col("date_time") < end))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return without_nan(rows, PRICES).select(*FACT_KEY, F.struct(*PRICES).alias(name))
+        return without_nan(rows).select(*FACT_KEY, F.struct(*PRICES).alias(name))
 
     fact = side(last_per_key(keyed, ["product_id", "price_date"], ["row_seq"]), "fact")
     gold = side(last_of_each_day(in_span).withColumnRenamed("date", "price_date"), "gold")

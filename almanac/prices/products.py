@@ -44,7 +44,7 @@ def with_price_date(quotes: DataFrame) -> DataFrame:
 
 def numbered_quotes(prices: DataFrame, first_id: int) -> DataFrame:
     """The distinct quotes with their ``date``, and consecutive ids in the order in which they first appear."""
-    quotes = first_seen(without_nan(prices, ["min_price", "max_price"]), QUOTE, "row_seq")
+    quotes = first_seen(without_nan(prices), QUOTE, "row_seq")
     return with_price_date(number_rows(quotes, ["row_seq"], "id", first_id))
 
 

@@ -16,6 +16,7 @@ from almanac.operators.frames import no_rows, stack
 from almanac.plans import price_sync, price_tables
 from almanac.plans.checked_writes import append_batches
 from almanac.plans.price_refresh import priced_products, refresh_prices
+from almanac.plans.serving import copy_to_database
 from almanac.prices import audits, dictionary, models, products, series, sketches
 from almanac.sources.inputs import Inputs
 from almanac.sources.jdbc import Database, DatabaseTable
@@ -105,8 +106,8 @@ def serving_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     table = DatabaseTable(spark, Database.configured(spark, "serving") or Database.embedded(spark), PRICE_FACTS)
     first_stated = first_per_key(facts, PRICE_FACTS.key, ["row_seq"])
     for load in (first_stated, facts.join(first_stated, "row_seq", "left_anti")):
-        price_sync.copy_to_database(store.run("serving_database"), load, table)
-    return table.read(F.col("price_date").between(FACTS_START, AS_OF), split=("price_date", FACTS_START, AS_OF))
+        copy_to_database(store.run("serving_database"), load, table, ["row_seq"])
+    return table.read(FACTS_START, AS_OF)
 
 
 def load_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

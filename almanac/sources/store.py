@@ -35,10 +35,10 @@ class Store:
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.folder / "tables" / _folder_name(spec.name), spec, self._partition_from_bytes)
 
-    def loaded_tables(self) -> dict[str, DataFrame]:
-        """The rows of every table that has been written, by name."""
+    def loaded_tables(self) -> dict[str, StoredTable]:
+        """Every table that has been written, by name."""
         specs = filter(None, map(TableSpec.declared_in, (self.folder / "tables").children()))
-        return {table.spec.name: table.read() for table in map(self.table, specs) if table.is_loaded()}
+        return {table.spec.name: table for table in map(self.table, specs) if table.is_loaded()}
 
     def checkpoint_folder(self, stream: str) -> str:
         """Where the stream of this name keeps its progress and state."""

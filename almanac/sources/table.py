@@ -91,6 +91,8 @@ class StoredTable:
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored rows; of a time series, optionally only the days from ``start`` to ``end`` inclusive."""
         bounds = [f"{DAY} {test} DATE '{day}'" for test, day in ((">=", start), ("<=", end)) if day]
+        if bounds and not self.spec.day_column:
+            raise ValueError(f"{self.spec.name} is not a time series")
         return self._committed(days=None).where(" AND ".join(bounds) or "true").drop(DAY)
 
     def read_around(self, batch: DataFrame) -> DataFrame:

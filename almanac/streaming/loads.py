@@ -111,7 +111,7 @@ def stream_prices(landed: DataFrame, dictionary: DataFrame, store: Store, every:
     dictionary = materialize(dictionary)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        quotes = with_price_date(without_nan(batch.where(keyed), ["min_price", "max_price"]))
+        quotes = with_price_date(without_nan(batch.where(keyed)))
         named = translate(quotes.withColumnRenamed("product_name", "name_th"), dictionary, "name", "name_th", "name_en")
         prices = as_product_prices(named, dictionary)
         run_together(

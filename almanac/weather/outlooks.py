@@ -32,7 +32,7 @@ def _per_day(forecasts: DataFrame, *aggregates: str) -> DataFrame:
 
 def upcoming_forecasts(forecasts: DataFrame, coordinates: DataFrame, as_of: date) -> DataFrame:
     """The active locations' forecasts for ``as_of`` and later, with date, hour, name and position."""
-    locations = without_nan(active(coordinates), POSITION).selectExpr("id AS coordinate_id", "location_name", *POSITION)
+    locations = without_nan(active(coordinates)).selectExpr("id AS coordinate_id", "location_name", *POSITION)
     upcoming = from_day(forecasts, as_of).selectExpr(
         "*", "date(forecast_datetime) AS date", "hour(forecast_datetime) AS hour"
     )

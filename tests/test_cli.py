@@ -1,12 +1,16 @@
 import json
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from almanac.catalog import QUERIES
 from almanac.cli import main
-from tests.samples import station_payload
+from almanac.session import session_settings
+from almanac.sources.jdbc import Database, DatabaseTable
+from almanac.tables import PRODUCT_PRICES
+from tests.samples import station_payload, tuples
 
 
 @pytest.fixture
@@ -32,6 +36,8 @@ def test_jobs_share_a_store(command, data_dir):
     assert command("switch", "off", "678,-1") == {"locations": 1}
     with pytest.raises(SystemExit, match="observation_payloads"):
         command("observations")
+    with pytest.raises(SystemExit, match="no_such_table"):
+        command("sql", "SELECT * FROM latest_forecasts, no_such_table")
 
 
 def test_only_new_or_edited_files_are_landed(command, tmp_path):
@@ -52,3 +58,27 @@ def test_saved_payloads_are_landed_loaded_and_open_to_sql(command, tmp_path):
     statement = "SELECT tc, (SELECT string(max(fetched_at)) FROM observation_payloads) AS saved FROM weather_current"
     command("sql", statement, "--output", tmp_path / "result")
     assert pq.read_table(tmp_path / "result").to_pylist() == [{"tc": 27.5, "saved": "2024-03-10 02:30:00"}]
+
+
+def test_prices_go_from_the_warehouse_database_to_the_serving_database(spark, command, data_dir):
+    warehouse, serving = Database.embedded(spark), Database.embedded(spark)
+    with warehouse.transaction(spark) as connection:
+        for statement in (
+            "CREATE TABLE silver.dim_units (id VARCHAR(9), name_en VARCHAR(9))",
+            "CREATE TABLE silver.fact_daily_prices (price_date DATE, product_id VARCHAR(9))",
+            "CREATE TABLE gold.daily_product_prices (date_time TIMESTAMP, product_id VARCHAR(9), min_price DOUBLE)",
+            "INSERT INTO silver.dim_units VALUES ('U1', 'kg')",
+            "INSERT INTO silver.fact_daily_prices VALUES ('2024-03-08', 'P1'), ('2024-03-09', 'P1')",
+            "INSERT INTO gold.daily_product_prices VALUES ('2024-03-07 23:59:59', 'P1', 1)",
+            "INSERT INTO gold.daily_product_prices VALUES ('2024-03-08 00:00:00', 'P1', 2)",
+        ):
+            connection.createStatement().execute(statement)
+
+    with session_settings(
+        spark, {"spark.almanac.warehouse.url": warehouse.url, "spark.almanac.serving.url": serving.url}
+    ):
+        submitted = command("prices", "--dimensions", "dim_units", "--now", "2024-03-09T07:30", "--inputs", data_dir)
+        assert command("publish", "products_price") == {"keys_written": 1}
+    assert [submitted[name] for name in ("dim_units", "fact_daily_prices", "daily_product_prices")] == [1, 1, 1]
+    served = DatabaseTable(spark, serving, PRODUCT_PRICES).read()
+    assert tuples(served, "id", "date", "price_min") == [(1, datetime(2024, 3, 8), 2.0)]

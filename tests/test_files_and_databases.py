@@ -59,7 +59,7 @@ def test_database_loads_compare_keys_exactly_and_commit_whole(spark, frame):
     with pytest.raises(Exception, match="NULL"):
         table.upsert(frame("fact_daily_prices", [(7, DAY, "P1", "U7"), (8, DAY, None)]), ["row_seq"])
 
-    stored = table.read("price_date >= DATE '2024-01-02'", split=("price_date", date(2024, 1, 1), date(2024, 1, 9)))
+    stored = table.read(date(2023, 12, 1), DAY)
     assert tuples(stored, "product_id", "unit_id", "min_price") == [
         ("P1", None, None), ("P1 ", "U1", INF), ("p1", "U6", None)
     ]
