@@ -31,6 +31,11 @@ class Copies:
     skip_facts: bool = False
     skip_finished: bool = False
 
+    @property
+    def dated_tables(self) -> list[TableSpec]:
+        """The tables that are copied by date range, facts first."""
+        return [*(() if self.skip_facts else self.facts), *(() if self.skip_finished else self.finished)]
+
 
 def refresh_range(start: date | None, end: date | None, run_time: datetime) -> tuple[date, date]:
     """The days that a refresh covers. Either bound defaults to the day before the run."""
@@ -62,7 +67,7 @@ def refresh_prices(
     submitted: dict[str, int] = {}
     if not copies.skip_dimensions:
         submitted |= run.once("dimensions", lambda: copy_dimensions(run, inputs["price_dimensions"], copies.dimensions))
-    for spec in (*(() if copies.skip_facts else copies.facts), *(() if copies.skip_finished else copies.finished)):
+    for spec in copies.dated_tables:
         submitted |= run.once(spec.name, partial(copy, spec))
     submitted |= run.once(DICTIONARY.name, lambda: load_dictionary(run, inputs["source_files"]))
 
@@ -77,10 +82,10 @@ def refresh_prices(
 
 def priced_products(store: Store) -> DataFrame:
     """Each stored price that has a product, with that product's Thai name and English description."""
-    prices = store.table(PRODUCT_PRICES).read().where("product_id IS NOT NULL")
-    products = store.table(PRODUCTS).read().selectExpr(
-        "id AS product_id", "name_th", "name_en", "group_name_en", "category_name_en"
-    )
-    return prices.selectExpr("product_id", "date", "id AS price_id", "price_min", "price_max", "unit").join(
-        products, "product_id", "left"
+    prices, products = store.table(PRODUCT_PRICES).read(), store.table(PRODUCTS).read()
+    described = products.selectExpr("id AS product_id", "name_th", "name_en", "group_name_en", "category_name_en")
+    return (
+        prices.where("product_id IS NOT NULL")
+        .selectExpr("product_id", "date", "id AS price_id", "price_min", "price_max", "unit")
+        .join(described, "product_id", "left")
     )

@@ -22,7 +22,7 @@ from almanac.operators import merge
 from almanac.operators.frames import conform, no_rows
 from almanac.schemas import Schema, ddl
 from almanac.session import run_together
-from almanac.sources.filesystem import Location
+from almanac.sources.filesystem import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
@@ -206,16 +206,26 @@ class StoredTable:
             self._write(rows, "overwrite", by_day)
             self._loaded.write_note(True)
             return
+
         staged = self._folder.make_subfolder("staged")
+        change = {"staged": staged.path.rpartition("/")[2], "days": days, "by_day": by_day}
+        if days is not None and not any(self._partition(day).exists() for day in days):
+            # New days are written only once. Until they are complete, what is pending is that they are empty.
+            self._pending.write_note(change)
+            self._write(rows, "overwrite", by_day, only_own_days=True)
+            self._pending.write_note(None)
+        else:
+            self._stage(rows, staged)
+            self._pending.write_note(change)
+            self._publish(**change)
+        staged.remove()
+
+    def _stage(self, rows: DataFrame, folder: OwnFolder) -> None:
         try:
-            conform(rows, self.spec.schema).write.mode("append").parquet(staged.path)
+            conform(rows, self.spec.schema).write.mode("append").parquet(folder.path)
         except Exception:
-            staged.remove()
+            folder.remove()
             raise
-        change = {"staged": staged.path.rpartition("/")[2], "days": days, "by_day": by_day}
-        self._pending.write_note(change)
-        self._publish(**change)
-        staged.remove()
 
     def _finish_pending(self) -> None:
         if change := self._pending.read_note():

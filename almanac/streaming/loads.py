@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from almanac.operators.frames import without_nan
 from almanac.operators.merge import has_key, keep_best
 from almanac.prices.dictionary import translate
-from almanac.prices.products import as_product_prices, with_price_date
+from almanac.prices.products import QUOTE, as_product_prices, with_price_date
 from almanac.schemas import LOCAL_ZONE, typed
 from almanac.scratch import materialize
 from almanac.session import run_together
@@ -62,8 +62,13 @@ LIVE_PRICES = TableSpec(
 def stream_forecasts(
     landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each location and hour at its newest run's step. Any step beats a row that was there before the stream."""
-    table = store.table(LIVE_FORECASTS).create()
+    """Keep each location and hour at its newest run's step.
+
+    The table starts as a copy of the store's hourly table, if there is one. Any step beats those rows.
+    """
+    table, batch_loaded = store.table(LIVE_FORECASTS).create(), store.table(HOURLY_FORECASTS)
+    if batch_loaded.is_loaded() and not table.is_loaded():
+        table.replace(batch_loaded.read())
     newest_first = [f"{name} DESC NULLS LAST" for name in responses.STEP_ORDER]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -72,16 +77,12 @@ def stream_forecasts(
             run_together(
                 store.spark,
                 lambda: table.keep_best(responses.stamped(steps.where("forecast_datetime IS NOT NULL")), newest_first),
-                lambda: run.set_aside(
-                    "malformed_bodies", steps.where("NOT well_formed").select("response_id", *responses.FETCH)
-                ),
+                lambda: run.set_aside("malformed_bodies", responses.malformed_bodies(steps)),
                 lambda: run.set_aside("untimed_steps", responses.untimed_steps(steps)),
             )
 
-    hourly = landed.where(F.col("feed") == HOURLY).select(
-        "response_id", *responses.FETCH, "status", "lat", "lon", "body"
-    )
-    return start_stream(hourly, store, table.spec.name, apply_batch, every)
+    needed = landed.select("response_id", *responses.FETCH, "status", "lat", "lon", "body")
+    return start_stream(needed.where(F.col("feed") == HOURLY), store, table.spec.name, apply_batch, every)
 
 
 def stream_observations(
@@ -111,26 +112,14 @@ def stream_prices(landed: DataFrame, dictionary: DataFrame, store: Store, every:
     dictionary = materialize(dictionary)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        run = store.run(table.spec.name, f"batch-{batch_id}")
         quotes = with_price_date(without_nan(batch.where(keyed)))
         named = translate(quotes.withColumnRenamed("product_name", "name_th"), dictionary, "name", "name_th", "name_en")
         prices = as_product_prices(named, dictionary)
         run_together(
             store.spark,
             lambda: table.rewrite(quotes, lambda stored: keep_best(stored, prices, table.spec.key, ["row_seq DESC"])),
-            lambda: store.run(table.spec.name, f"batch-{batch_id}").set_aside(
-                "prices_without_key", batch.where(~keyed)
-            ),
+            lambda: run.set_aside("prices_without_key", batch.where(~keyed)),
         )
 
-    needed = (
-        "row_seq",
-        "date_time",
-        "product_id",
-        "product_name",
-        "min_price",
-        "max_price",
-        "unit_name",
-        "unit_name_en",
-        "currency_code",
-    )
-    return start_stream(landed.select(*needed), store, table.spec.name, apply_batch, every)
+    return start_stream(landed.select("row_seq", "product_name", *QUOTE), store, table.spec.name, apply_batch, every)

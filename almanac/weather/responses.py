@@ -172,6 +172,11 @@ def stamped(steps: DataFrame) -> DataFrame:
     return steps.withColumns(dict.fromkeys(AUDIT_TIMES, cut_to_second("run_ts")))
 
 
+def malformed_bodies(parsed: DataFrame) -> DataFrame:
+    """The responses whose body isn't a JSON object. The bodies themselves stay in the log."""
+    return parsed.where("NOT well_formed").select("response_id", *FETCH)
+
+
 def untimed_steps(calls: DataFrame) -> DataFrame:
     """The steps that can't be stored because their time is missing or unreadable."""
     steps = calls.where("step_no IS NOT NULL AND forecast_datetime IS NULL")

@@ -80,3 +80,13 @@ def test_suggestions_equal_comparing_with_every_entry(spark, data_dir):
         wanted.append((name, *(best if best[3] <= 2 else [None] * 4)))
     assert any(row[1] for row in wanted)
     assert tuples(queries.translation_suggestions(spark, data_dir)) == wanted
+
+
+def test_the_closest_translated_entry_with_the_greatest_id_is_suggested(frame):
+    spellings = {"M1": "rice", "M2": "rick", "M3": "ricers", "M5": None}
+    entries = [(key, name, None, "en") for key, name in spellings.items()] + [("M4", "rich")]
+    prices = frame("product_name string", [("ric",), ("ric",), ("rich",), (None,), ("",), ("RICE",)])
+    suggested = dictionary.suggest_entries(prices, frame("mapping_list", entries))
+    assert tuples(suggested, "product_name", "mapping_id", "distance") == [
+        ("", None, None), ("RICE", None, None), ("ric", "M2", 1)
+    ]

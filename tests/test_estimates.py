@@ -8,13 +8,16 @@ import pytest
 from almanac.prices import duckdb_sql as price_sql
 from almanac.prices import queries as prices
 from almanac.prices.models import predict_prices
-from almanac.prices.sketches import daily_product_sketches, distinct_products
+from almanac.prices.sketches import daily_product_sketches, distinct_products, price_quantiles
 from almanac.schemas import CONTINUOUS_MEASURES
 from almanac.weather import duckdb_sql as weather_sql
 from almanac.weather import queries as weather
 from almanac.weather.models import correct_temperatures, predict_conditions
+from almanac.weather.quality import measure_profile
 from tests.comparison import difference, expected
-from tests.samples import RUN, tuples
+from tests.samples import INF, NAN, RUN, tuples
+
+PAIR = "station_name_th string, province string, observation_time timestamp_ntz, forecast_tc double, observed_tc double"
 
 
 def grouped(data_dir, statement):
@@ -73,6 +76,20 @@ def test_distinct_products_are_within_five_percent(spark, data_dir):
     }
 
 
+def test_sketches_of_odd_rows(frame):
+    quote = {"date_time": RUN, "category_id": "C", "price_type": "retail", "currency_code": "THB", "product_id": ""}
+    rows = [quote | {"avg_price": price} for price in (7.0, 7.0, NAN, INF, 0.0, -1.0, None)]
+    quotes = frame("daily_product_prices", [*rows, quote | {"date_time": None}, quote | {"category_id": None}])
+    assert tuples(price_quantiles(quotes), "price_rows", "p05", "p50", "p95") == [(2, 7.0, 7.0, 7.0)]
+    assert tuples(
+        distinct_products(daily_product_sketches(quotes)), "day(period_start)", "price_rows", "products"
+    ) == [(1, 7, 1), (4, 7, 1), (9, 7, 1)]
+
+    forecasts = frame("weather_forecast", [{"created_at": RUN, "rh": 999.0}, {"created_at": RUN}, {"rh": 1.0}])
+    profiles = measure_profile(forecasts).where("measure IN ('rh', 'tc')").drop("ingestion_date")
+    assert tuples(profiles) == [("rh", 1, 1, *[999.0] * 5), ("tc", 0, 2, *[None] * 5)]
+
+
 def test_large_daily_sketches_merge(spark):
     quotes = spark.range(300_000).selectExpr(
         "DATE '2024-01-01' + int(id % 7) AS date_time", "'C' AS category_id", "string(id div 3) AS product_id"
@@ -100,6 +117,27 @@ def test_condition_codes_are_mostly_right(spark, data_dir):
     assert (known.cond == known.predicted_cond).mean() >= 0.65
 
 
+def test_a_condition_rule_is_learnt_and_rows_without_measures_get_a_code(frame):
+    def forecast(number, time, rain, cond):
+        return {"coordinate_id": number, "forecast_datetime": time, "rain": rain, "cond": cond}
+
+    training = [forecast(n, datetime(2024, 1, 1), n % 2 * 5.0, -7 if n % 2 else 1000) for n in range(60)]
+    later = [forecast(1, RUN, 0.0, -7), forecast(2, RUN, 9.0, None), forecast(3, RUN, None, 4)]
+    predicted = predict_conditions(frame("weather_forecast", training + later), RUN.date())
+    assert tuples(predicted, "coordinate_id", "cond", "predicted_cond") == [(1, -7, 1000), (2, None, -7), (3, 4, 1000)]
+
+
+def test_a_stations_bias_is_learnt_despite_a_faulty_reading(frame):
+    days = [datetime(2024, 1, 1) + timedelta(day) for day in range(40)]
+    training = [(name, "P", day, 20.0, 20.0 + bias) for day in days for name, bias in (("warm", 3), ("cold", -3))]
+    odd = [("warm", "P", days[0].replace(hour=3), 20.0, 99.9), ("cold", "P", days[0].replace(hour=3), None, 5.0)]
+    later = [(name, "P", datetime(2024, 3, 9), 10.0, 50.0) for name in ("warm", "cold", "")]
+    corrected = correct_temperatures(frame(PAIR, training + odd + later), RUN.date())
+    assert dict(tuples(corrected, "station_name_th", "corrected_tc")) == pytest.approx(
+        {"warm": 13, "cold": 7, "": 10}, abs=0.2
+    )
+
+
 def test_predicted_prices_beat_the_previous_price(spark, data_dir):
     result = prices.learn_next_price(spark, data_dir)
     assert difference(result.drop("predicted_price").toArrow(), expected(data_dir, price_sql.PRICES_TO_PREDICT)) is None
@@ -128,8 +166,6 @@ def test_models_without_training_data_change_nothing(frame):
     )
     assert tuples(predict_prices(closing, never), "predicted_price") == [(1.0,)]
     assert tuples(predict_conditions(frame("weather_forecast", [(1, RUN)]), never), "predicted_cond") == [(None,)]
-    pair = "station_name_th string, province string, observation_time timestamp_ntz, "
-    pair += "forecast_tc double, observed_tc double"
     assert tuples(
-        correct_temperatures(frame(pair, [("A", "P", datetime(2024, 1, 1), 20.0, 25.0)]), never), "corrected_tc"
+        correct_temperatures(frame(PAIR, [("A", "P", datetime(2024, 1, 1), 20.0, 25.0)]), never), "corrected_tc"
     ) == [(20.0,)]

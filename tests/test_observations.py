@@ -5,7 +5,7 @@ from datetime import datetime
 
 from almanac.plans.observation_load import load_observations
 from almanac.tables import OBSERVATIONS
-from almanac.weather import observations
+from almanac.weather import observations, verification
 from tests.samples import RUN, station_payload, tuples
 
 SEVEN, TEN = "2024-03-09T07:00:00+07:00", "2024-03-09 10:00:00"
@@ -61,3 +61,30 @@ def test_a_load_adds_only_what_is_missing(store, frame):
     ]
     assert tuples(run.listing("malformed_payloads")) == [(3, "xml")]
     assert tuples(run.listing("untimed_observations"), "payload_id", "time_text") == [(1, "unknown")]
+
+
+def test_the_audit_accounts_for_every_observation(frame):
+    first, second = station_payload(1, {SEVEN: 1.0, "": 2.0}), station_payload(2, {SEVEN: 3.0, TEN: 4.0})
+    payloads = frame("observation_payloads", [first, first, second, (3, RUN, "json", "[]"), (4, RUN, None, None)])
+    assert tuples(observations.payload_audit(payloads, observations.parse_payloads(payloads))) == [
+        (1, 2, "json", "parsed", 2, 1, 1, 0),
+        (2, 1, "json", "parsed", 2, 0, 1, 1),
+        (3, 1, "json", "no_rows", 0, 0, 0, 0),
+        (4, 1, "xml", "malformed", 0, 0, 0, 0),
+    ]
+
+
+def test_observations_against_forecasts_and_places(frame):
+    payloads = [station_payload(1, {SEVEN: 21.0, TEN: 20.0}), station_payload(2, {SEVEN: None}, name="B")]
+    observed = observations.first_observations(observations.parse_payloads(frame("observation_payloads", payloads)))
+    stations = frame(
+        "station_name_th string, province string, latitude double, longitude double, coordinate_id bigint",
+        [("A", "P", 9.0, 9.0, 1), ("B", "P", 1.0, 1.0, 1), ("C", "P", 1.0, 1.0, None)],
+    )
+    forecasts = frame("weather_forecast", [(1, datetime(2024, 3, 9, 7), 20.0), (1, datetime(2024, 3, 9, 10), 27.0)])
+    errors = verification.forecast_errors(verification.forecast_pairs(observed, stations, forecasts))
+    assert tuples(errors) == [("P", "tc", 2, 23.5, 20.5, 4.0, 5.0)]
+
+    places = frame("row_no bigint, latitude double, longitude double", [(1, 1.0, 1.0), (2, None, 1.0)])
+    current = verification.current_weather(places, stations, observed, RUN)
+    assert tuples(current, "row_no", "station_name_th", "tc") == [(1, "A", 21.0), (2, None, None)]

@@ -6,9 +6,8 @@ from almanac.places import areas, grid, queries, stations
 from almanac.places.clustering import cluster_places
 from almanac.places.hierarchy import read_sheet
 from almanac.plans.location_tables import LocationTables
-from almanac.sources.inputs import Inputs
 from tests.brute_force import distance2, is_located, read_rows
-from tests.samples import RUN, tuples
+from tests.samples import INF, NAN, RUN, tuples
 
 # Made up, with repeated keys and values of the wrong kind.
 GRID = """{"coordinates": {
@@ -72,8 +71,8 @@ def test_a_refresh_lists_what_it_could_not_use(store, frame, tmp_path):
     assert tuples(run.listing("malformed_station_lists")) == [(4, "s2")]
 
 
-def plain_k_means(data_dir, iterations):
-    rows = sorted(read_rows(data_dir, "places"), key=lambda row: -row["row_no"])
+def plain_k_means(places, iterations):
+    rows = sorted(places, key=lambda row: -row["row_no"])
     points = {
         row["row_no"]: (row["latitude"], row["longitude"])
         for row in rows
@@ -90,9 +89,13 @@ def plain_k_means(data_dir, iterations):
 
 
 def test_forecast_points_equal_plain_k_means(spark, data_dir):
-    assert tuples(queries.cluster_forecast_points(spark, data_dir)) == plain_k_means(data_dir, 10)
+    assert tuples(queries.cluster_forecast_points(spark, data_dir)) == plain_k_means(read_rows(data_dir, "places"), 10)
 
 
-def test_centres_too_many_to_broadcast_move_the_same_way(spark, data_dir):
-    centres = cluster_places(Inputs(spark, data_dir)["places"], iterations=2, max_broadcast_centres=0)
-    assert tuples(centres) == plain_k_means(data_dir, 2)
+@pytest.mark.parametrize("max_broadcast_centres", [0, 100])
+def test_clustering_with_ties_copies_and_an_empty_centre(frame, max_broadcast_centres):
+    starts = [("A", NAN, 0.0), ("A", 0.0, 0.0), ("B", 4.0, 0.0), ("C", 50.0, 50.0), ("Twin", 50.0, 50.0)]
+    others = [(None, 2.0, 0.0), ("B", 1.0, 1.0), ("B", 1.0, 1.0), ("A", 9.0, 0.5), ("D", None, 1.0), ("D", INF, 1.0)]
+    rows = [(row_no, *place) for row_no, place in enumerate(starts + others)]
+    places = frame("row_no bigint, province string, latitude double, longitude double", rows)
+    assert tuples(cluster_places(places, 3, max_broadcast_centres)) == plain_k_means(places.collect(), 3)

@@ -11,7 +11,7 @@ from tests.samples import tuples
 
 SPEC = TableSpec("readings", {"at": "date", "k": "int", "v": "string"}, ("at", "k"), "at")
 ROW = "at date, k int, v string"
-MON, TUE, WED = (date(2024, 1, day) for day in (1, 2, 3))
+MON, TUE, WED, THU = (date(2024, 1, day) for day in (1, 2, 3, 4))
 STORED = [(None, 1, "undated"), (MON, 1, "old"), (TUE, 1, "old"), (TUE, 2, "kept")]
 CHANGE = [(TUE, 1, None), (WED, 1, "new")]
 CHANGED = [*STORED[:2], (TUE, 1, None), (TUE, 2, "kept"), (WED, 1, "new")]
@@ -52,7 +52,7 @@ def test_a_failed_change_leaves_the_table_as_it_was(table, frame, tmp_path):
     assert files(tmp_path) == before
 
 
-def test_a_stop_while_publishing_loses_nothing(table, frame, monkeypatch):
+def upsert_and_stop_halfway(table, batch, monkeypatch):
     write = StoredTable._write
 
     def stop_halfway(self, rows, *arguments, **options):
@@ -61,7 +61,19 @@ def test_a_stop_while_publishing_loses_nothing(table, frame, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(StoredTable, "_write", stop_halfway)
-        table.upsert(frame(ROW, CHANGE))
+        table.upsert(batch)
+
+
+def test_new_days_that_were_only_half_written_do_not_count(store, frame, monkeypatch):
+    table = store.table(SPEC).replace(frame(ROW, STORED))
+    upsert_and_stop_halfway(table, frame(ROW, [(WED, 1, "lost"), (WED, 2, "written")]), monkeypatch)
+    assert tuples(table.read()) == STORED
+    table.upsert(frame(ROW, [(THU, 1, "next")]))
+    assert tuples(table.read()) == [*STORED, (THU, 1, "next")]
+
+
+def test_a_stop_while_publishing_loses_nothing(table, frame, monkeypatch):
+    upsert_and_stop_halfway(table, frame(ROW, CHANGE), monkeypatch)
     assert tuples(table.read()) == CHANGED
     table.append(frame(ROW, [(WED, 2, "later")]))
     assert tuples(table.read()) == [*CHANGED, (WED, 2, "later")]

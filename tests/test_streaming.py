@@ -11,6 +11,7 @@ from almanac.session import session_settings
 from almanac.sources.table import StoredTable
 from almanac.streaming import loads, monitors
 from almanac.streaming.landing import landed_files
+from almanac.tables import HOURLY_FORECASTS
 from tests.samples import NEXT_RUN, RUN, forecast_body, response, station_payload, tuples
 
 NOON, EVENING = "2024-03-10 12:00:00", "2024-03-11 18:00:00"
@@ -27,13 +28,17 @@ def deliver(spark, frame, store, tmp_path):
     return land_and_catch_up
 
 
-def test_an_older_run_that_lands_later_undoes_nothing(deliver, store):
+def test_an_older_run_that_lands_later_undoes_nothing(deliver, store, frame):
+    earlier = [(1, datetime(2024, 3, day, 12), 5.0) for day in (9, 10)]
+    store.table(HOURLY_FORECASTS).replace(frame("weather_forecast", earlier))
     newer = response(1, forecast_body({NOON: None}), run_ts=NEXT_RUN)
     deliver(loads.stream_forecasts, "forecast_responses", [newer])
     late = [response(2, forecast_body({NOON: 20.0, EVENING: 21.0, None: 0.0})), newer, response(3, "<html>")]
     deliver(loads.stream_forecasts, "forecast_responses", late)
 
-    assert tuples(store.table(loads.LIVE_FORECASTS).read(), "day(forecast_datetime)", "tc") == [(10, None), (11, 21.0)]
+    assert tuples(store.table(loads.LIVE_FORECASTS).read(), "day(forecast_datetime)", "tc") == [
+        (9, 5.0), (10, None), (11, 21.0)
+    ]
     run = store.run(loads.LIVE_FORECASTS.name, "batch-1")
     assert tuples(run.listing("malformed_bodies"), "response_id") == [(3,)]
     assert tuples(run.listing("untimed_steps"), "response_id", "step_no") == [(2, 2)]
