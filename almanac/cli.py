@@ -9,7 +9,6 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,14 +54,14 @@ KEPT_INPUTS = {
     )
 }
 
-# Each stream, and the input whose files it reads.
+# Each stream, the input whose files it reads, and what else it needs.
 STREAMS = {
-    "forecasts": (loads.stream_forecasts, "forecast_responses"),
-    "observations": (loads.stream_observations, "observation_payloads"),
-    "prices": (loads.stream_prices, "daily_product_prices"),
-    "feed-quality": (monitors.watch_feed_quality, "forecast_responses"),
-    "fetch-health": (monitors.watch_fetch_health, "forecast_responses"),
-    "station-sessions": (monitors.watch_station_sessions, "observation_payloads"),
+    "forecasts": (loads.stream_forecasts, "forecast_responses", ["zone"]),
+    "observations": (loads.stream_observations, "observation_payloads", ["zone"]),
+    "prices": (loads.stream_prices, "daily_product_prices", ["dictionary"]),
+    "feed-quality": (monitors.watch_feed_quality, "forecast_responses", []),
+    "fetch-health": (monitors.watch_fetch_health, "forecast_responses", []),
+    "station-sessions": (monitors.watch_station_sessions, "observation_payloads", ["zone"]),
 }
 
 
@@ -93,10 +92,11 @@ class Job:
             named = Inputs(self.run.spark, self.options.inputs).available() | named
         for name, rows in named.items():
             rows.createOrReplaceTempView(f"`{name}`")
+        today = self.now.date()
         if "weather_forecast" in named:
-            views.register_data_quality(named["weather_forecast"], self.now.date())
+            views.register_data_quality(named["weather_forecast"], today)
             if "coordinates" in named:
-                views.register_latest_forecasts(named["weather_forecast"], named["coordinates"], self.now.date())
+                views.register_latest_forecasts(self.read("weather_forecast", today), named["coordinates"], today)
 
     @property
     def now(self) -> datetime:
@@ -123,19 +123,20 @@ def fetch(job: Job) -> dict:
     requests = plan_requests(usable_locations(candidates, options.ids), [job.now], horizon)
     policy = CallPolicy(timeout_seconds=options.timeout, pause_seconds=options.pause, connections=options.connections)
     wanted, token = requests.where(requests["feed"] == options.feed), os.environ.get(TOKEN_VARIABLE)
-    return feed_landing.land_forecasts(job.run, wanted, options.url, token, policy=policy, waves=options.waves)
+    return feed_landing.land_forecasts(
+        job.run, wanted, options.url, token, policy=policy, waves=options.waves, zone=options.zone
+    )
 
 
 def land(job: Job) -> dict:
     """Call the observation feed, the station-list service or the geocoder, and land the answers."""
-    endpoint = Endpoint(job.options.url, parameters=json.loads(os.environ.get(SERVICE_KEYS_VARIABLE, "{}")))
-    if job.options.service == "geocoder":
-        return feed_landing.land_geocodes(job.run, feed_landing.geocoder_queries(job["places"]), endpoint)
-    if job.options.service == "stations":
-        return feed_landing.land_station_lists(
-            job.run, feed_landing.one_poll(job.run.spark, {"format": "json"}), endpoint
-        )
-    return feed_landing.land_observations(job.run, feed_landing.one_poll(job.run.spark), endpoint)
+    run, options = job.run, job.options
+    endpoint = Endpoint(options.url, parameters=json.loads(os.environ.get(SERVICE_KEYS_VARIABLE, "{}")))
+    if options.service == "geocoder":
+        return feed_landing.land_geocodes(run, feed_landing.geocoder_queries(job["places"]), endpoint)
+    if options.service == "stations":
+        return feed_landing.land_station_lists(run, feed_landing.one_poll(run.spark, {"format": "json"}), endpoint)
+    return feed_landing.land_observations(run, feed_landing.one_poll(run.spark), endpoint, zone=options.zone)
 
 
 def land_files(job: Job) -> dict:
@@ -217,11 +218,10 @@ def locations(job: Job) -> dict:
 def stream(job: Job) -> dict:
     """Run a streaming job on a folder in which Parquet files land."""
     options = job.options
-    start, log = STREAMS[options.name]
-    if start is loads.stream_prices:
-        start = partial(start, dictionary=job["mapping_list"])
+    start, log, needs = STREAMS[options.name]
+    settings = {need: options.zone if need == "zone" else job["mapping_list"] for need in needs}
     landed = landed_files(job.run.spark, options.folder, INPUT_SCHEMAS[log], options.files_per_batch)
-    query = start(landed, store=job.run.store, every=options.every)
+    query = start(landed, store=job.run.store, every=options.every, **settings)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress["batchId"]}
 

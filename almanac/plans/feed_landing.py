@@ -43,6 +43,7 @@ def land_forecasts(
     client: Client = WebClient(),
     policy: CallPolicy = CallPolicy(),
     waves: int = 1,
+    zone: str = LOCAL_ZONE,
 ) -> dict:
     """Send the planned requests that aren't in the response log yet, and append every call to it.
 
@@ -60,7 +61,7 @@ def land_forecasts(
     def land(wanted: DataFrame) -> tuple[int, int]:
         landed = table.read_around(wanted).select(*REQUEST).distinct()
         outstanding = as_service_requests(attach(wanted, landed, REQUEST, "left_anti"))
-        calls = materialize(call_service(outstanding, endpoint, client, policy))
+        calls = materialize(call_service(outstanding, endpoint, client, policy, zone))
         made, recorded, answered = calls.selectExpr("count(*)", "count(log_id)", f"count_if({IS_ANSWERED})").first()
         if recorded < made:
             table.append(continue_ids(calls, [*REQUEST, "attempt"], table.read(), "response_id"))
@@ -92,7 +93,7 @@ def land_geocodes(
     requests = queries.join(answered, "query_text", "left_anti").selectExpr(
         "*", "map('q', query_text, 'format', 'json', 'limit', '1') AS parameters"
     )
-    answers = _answers(run, "geocoder", requests, geocoder, client, policy).select(
+    answers = _answers(run, "geocoder", call_service(requests, geocoder, client, policy)).select(
         F.lit("geocoder").alias("origin"),
         "query_text",
         parse_number("get_json_object(body, '$[0].lat')").alias("latitude"),
@@ -109,10 +110,16 @@ def one_poll(spark: SparkSession, parameters: Mapping[str, str] | None = None) -
 
 @scratch_scope()
 def land_observations(
-    run: Run, polls: DataFrame, feed: Endpoint, client: Client = WebClient(), policy: CallPolicy = STATION_POLICY
+    run: Run,
+    polls: DataFrame,
+    feed: Endpoint,
+    client: Client = WebClient(),
+    policy: CallPolicy = STATION_POLICY,
+    zone: str = LOCAL_ZONE,
 ) -> dict:
     """Poll the observation feed and append its answers, with their content types, to the payload log."""
-    answers = _answers(run, "observation", polls, feed, client, policy).withColumnRenamed("received_at", "fetched_at")
+    calls = call_service(polls, feed, client, policy, zone)
+    answers = _answers(run, "observation", calls).withColumnRenamed("received_at", "fetched_at")
     landed = _append_numbered(run.table(OBSERVATION_PAYLOADS), answers, ["fetched_at", "poll_no"])
     return run.complete("observation_feed", landed)
 
@@ -122,7 +129,7 @@ def land_station_lists(
     run: Run, polls: DataFrame, service: Endpoint, client: Client = WebClient(), policy: CallPolicy = STATION_POLICY
 ) -> dict:
     """Poll the station-list service and append its answers to the source files."""
-    files = _answers(run, "station_list", polls, service, client, policy).selectExpr(
+    files = _answers(run, "station_list", call_service(polls, service, client, policy)).selectExpr(
         "'stations' AS kind", "concat('stations/', date(received_at), '/', poll_no) AS file_path", "body", "poll_no"
     )
     return run.complete("station_lists", _append_numbered(run.table(SOURCE_FILES), files, ["poll_no"]))
@@ -159,11 +166,9 @@ def land_payload_files(run: Run, path: str, zone: str = LOCAL_ZONE) -> dict:
     return run.complete("payload_files", landed)
 
 
-def _answers(
-    run: Run, service: str, requests: DataFrame, endpoint: Endpoint, client: Client, policy: CallPolicy
-) -> DataFrame:
+def _answers(run: Run, service: str, calls: DataFrame) -> DataFrame:
     """Make the calls once, list those that failed, and return the answered ones."""
-    calls = materialize(call_service(requests, endpoint, client, policy))
+    calls = materialize(calls)
     run.set_aside(f"failed_{service}_calls", calls.where(f"NOT {IS_ANSWERED}"))
     return calls.where(IS_ANSWERED)
 

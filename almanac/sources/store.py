@@ -64,7 +64,8 @@ class Run:
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Keep rows that the run refused, or wants someone to look at. A restart replaces the listing."""
-        rows.write.mode("overwrite").parquet((self._folder / _folder_name(name)).path)
+        # Every task has a few such rows; rebalancing spares the listing a tiny file from each.
+        rows.hint("rebalance").write.mode("overwrite").parquet((self._folder / _folder_name(name)).path)
 
     def listing(self, name: str) -> DataFrame:
         """The rows set aside under ``name``."""

@@ -27,6 +27,7 @@ from almanac.sources.filesystem import Location, OwnFolder
 log = logging.getLogger(__name__)
 
 DAY = "day"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 DECLARATION = "table.json"
 
 PARTITION_FROM_BYTES = 64 * 2**20
@@ -34,6 +35,7 @@ TYPICAL_ROW_BYTES = 24
 
 # Days as ISO text, with None for rows that have no date. The calendar bounds how many there can be.
 Days = Collection[str | None]
+DayTest = Callable[[str | None], bool]
 
 
 @dataclass(frozen=True)
@@ -90,10 +92,13 @@ class StoredTable:
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored rows; of a time series, optionally only the days from ``start`` to ``end`` inclusive."""
-        bounds = [f"{DAY} {test} DATE '{day}'" for test, day in ((">=", start), ("<=", end)) if day]
-        if bounds and not self.spec.day_column:
+        if not (start or end):
+            return self._read_days(None)
+        if not self.spec.day_column:
             raise ValueError(f"{self.spec.name} is not a time series")
-        return self._committed(days=None).where(" AND ".join(bounds) or "true").drop(DAY)
+        first, last = str(start or date.min), str(end or date.max)
+        rows = self._committed(lambda day: day is not None and first <= day <= last)
+        return rows.where(f"{DAY} BETWEEN DATE '{first}' AND DATE '{last}'").drop(DAY)
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """Stored rows among which are all that share a key with ``batch``, skipping the days it doesn't touch."""
@@ -164,30 +169,35 @@ class StoredTable:
         return dict(rows.selectExpr(self._day).groupBy(DAY).count().selectExpr(f"string({DAY})", "count").collect())
 
     def _read_days(self, days: Days | None) -> DataFrame:
-        return self._committed(days).drop(DAY)
+        rows = self._committed(None) if days is None else self._committed(set(days).__contains__).where(_on_days(days))
+        return rows.drop(DAY)
 
-    def _committed(self, days: Days | None) -> DataFrame:
-        """The rows of ``days``, or all, including a change that is staged but not yet fully published."""
+    def _committed(self, is_wanted: DayTest | None) -> DataFrame:
+        """At least the rows of the wanted days, including a change that is staged but not yet fully published."""
         if not self.is_loaded():
             return no_rows(self._spark, self._schema_with_day)
         pending = self._pending.read_note()
-        rows = self._files(self._folder / pending["staged"]) if pending else self._published(days)
+        rows = self._files(self._folder / pending["staged"]) if pending else self._published(is_wanted)
         if pending and pending["days"] is not None:
-            rows = rows.unionByName(self._published(days).where(f"({_on_days(pending['days'])}) IS NOT TRUE"))
-        return rows if days is None else rows.where(_on_days(days))
+            rows = rows.unionByName(self._published(is_wanted).where(f"({_on_days(pending['days'])}) IS NOT TRUE"))
+        return rows
 
-    def _published(self, days: Days | None) -> DataFrame:
+    def _published(self, is_wanted: DayTest | None) -> DataFrame:
         """Given the table's root, Spark would list the files of all days before it prunes any."""
         if not self._partitioned.exists():
             return self._files(self._data)
-        folders = [self._data] if days is None else [folder for folder in map(self._partition, days) if folder.exists()]
+        folders = [self._partition(day) for day in self._stored_days() if is_wanted(day)] if is_wanted else [self._data]
         if not folders:
             return no_rows(self._spark, self._schema_with_day)
         reader = self._spark.read.schema(ddl(self._schema_with_day)).option("basePath", self._data.path)
         return reader.parquet(*(folder.path for folder in folders))
 
+    def _stored_days(self) -> list[str | None]:
+        values = [child.name.removeprefix(f"{DAY}=") for child in self._data.children() if child.name.startswith(DAY)]
+        return [None if value == NO_DAY else value for value in values]
+
     def _partition(self, day: str | None) -> Location:
-        return self._data / f"{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
+        return self._data / f"{DAY}={day or NO_DAY}"
 
     def _files(self, folder: Location) -> DataFrame:
         return self._spark.read.schema(ddl(self.spec.schema)).parquet(folder.path).selectExpr("*", self._day)
@@ -208,8 +218,8 @@ class StoredTable:
             return
 
         staged = self._folder.make_subfolder("staged")
-        change = {"staged": staged.path.rpartition("/")[2], "days": days, "by_day": by_day}
-        if days is not None and not any(self._partition(day).exists() for day in days):
+        change = {"staged": staged.name, "days": days, "by_day": by_day}
+        if days is not None and set(days).isdisjoint(self._stored_days()):
             # New days are written only once. Until they are complete, what is pending is that they are empty.
             self._pending.write_note(change)
             self._write(rows, "overwrite", by_day, only_own_days=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almanac.functions.times import cut_to_hour, date_of
-from almanac.schemas import typed
+from almanac.schemas import LOCAL_ZONE, typed
 from almanac.sources.http import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
 from almanac.sources.store import Store
 from almanac.sources.table import TableSpec
@@ -81,10 +81,14 @@ def watch_fetch_health(responses: DataFrame, store: Store, every: str | None = N
 
 
 def watch_station_sessions(
-    payloads: DataFrame, store: Store, max_silence: timedelta = MAX_SILENCE, every: str | None = None
+    payloads: DataFrame,
+    store: Store,
+    zone: str = LOCAL_ZONE,
+    max_silence: timedelta = MAX_SILENCE,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Each station's unbroken reporting periods. A backlog can join two, so each batch republishes them all."""
-    reports = timed_observations(parse_deliveries(payloads)).select(*OBSERVATION_KEY).dropDuplicates()
+    reports = timed_observations(parse_deliveries(payloads, zone)).select(*OBSERVATION_KEY).dropDuplicates()
     period = F.session_window("observation_time", f"{max_silence.total_seconds()} seconds")
     sessions = reports.groupBy(*STATION, period).agg(
         F.min("observation_time").alias("session_start"),

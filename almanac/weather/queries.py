@@ -24,9 +24,10 @@ from almanac.plans.forecast_migration import migrate_forecasts
 from almanac.plans.observation_load import load_observations
 from almanac.schemas import FORECAST_VALUES, POSITION
 from almanac.scratch import materialize
+from almanac.session import run_together
 from almanac.sources.http import ReplayClient
 from almanac.sources.inputs import Inputs
-from almanac.sources.store import Store
+from almanac.sources.store import Run, Store
 from almanac.tables import (
     COORDINATES,
     FORECAST_MIRROR,
@@ -78,6 +79,12 @@ def _parsed_calls(
     return materialize(responses.parse_last_calls(wanted, usable, values=values).drop("time_text"))
 
 
+def _stored_forecasts_and_batch(inputs: Inputs, job: str) -> tuple[Run, DataFrame]:
+    """A run on a copy of the hourly table, and the accepted hourly steps to apply to it."""
+    store, calls = run_together(inputs.spark, lambda: _store_with_forecasts(inputs), lambda: _parsed_calls(inputs))
+    return store.run(job), responses.accepted_steps(calls)
+
+
 def _forecast_pairs(inputs: Inputs) -> DataFrame:
     observed = observations.first_observations(observations.parse_payloads(inputs["observation_payloads"]))
     listed = materialize(observing_stations(station_entries(inputs["source_files"])))
@@ -143,21 +150,18 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_listed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after a load that revises only temperature, humidity, pressure and rain of known hours."""
-    inputs = Inputs(spark, data_dir)
-    table = _store_with_forecasts(inputs).table(HOURLY_FORECASTS)
+    run, steps = _stored_forecasts_and_batch(Inputs(spark, data_dir), "revise")
+    table = run.table(HOURLY_FORECASTS)
     touch = {"updated_at": local_literal(datetime(2024, 2, 4, 7, 30))}
-    table.upsert(responses.accepted_steps(_parsed_calls(inputs)), STEP_ORDER, ["tc", "rh", "slp", "rain"], touch)
+    table.upsert(steps, STEP_ORDER, ["tc", "rh", "slp", "rain"], touch)
     return table.read()
 
 
 def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after a load that only fills holes, each from the first step that came for it."""
-    inputs = Inputs(spark, data_dir)
-    run = _store_with_forecasts(inputs).run("fill_holes")
+    run, steps = _stored_forecasts_and_batch(Inputs(spark, data_dir), "fill_holes")
     table = run.table(HOURLY_FORECASTS)
-    run.complete(
-        "insert", {"rows_submitted": table.insert_ignore(responses.accepted_steps(_parsed_calls(inputs)), STEP_ORDER)}
-    )
+    run.complete("insert", {"rows_submitted": table.insert_ignore(steps, STEP_ORDER)})
     return table.read()
 
 

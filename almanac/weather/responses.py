@@ -138,12 +138,13 @@ def parse_last_calls(
     locations: DataFrame | None = None,
     zone: str = LOCAL_ZONE,
     values: Collection[str] = FORECAST_VALUES,
+    policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
     """:func:`parse_responses` of the call that ended each request, for all locations or the given ones.
 
     The functions below start from this frame and read it more than once, so materialize it first.
     """
-    calls = last_calls(responses if locations is None else for_locations(responses, locations))
+    calls = last_calls(responses if locations is None else for_locations(responses, locations), policy)
     with_bodies = _with_bodies(calls.drop("request_date", "request_hour"), responses)
     return parse_responses(with_bodies, zone, values).drop("lat", "lon")
 
