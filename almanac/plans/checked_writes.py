@@ -11,6 +11,7 @@ from almanac.operators.frames import stack
 from almanac.operators.lookup import attach
 from almanac.operators.merge import has_key
 from almanac.schemas import LOCATION_NAME_LIMIT, POSITION, WIND_LABEL_LIMIT
+from almanac.scratch import materialize
 from almanac.sources.inputs import TablesByName
 from almanac.sources.store import Run
 from almanac.sources.table import StoredTable
@@ -55,7 +56,7 @@ def append_batches(run: Run, table: StoredTable, rows: DataFrame) -> DataFrame:
     uses = claims.drop("batch").unionByName(stored).groupBy(*key).agg(F.sum("count").alias("times"))
     run.set_aside("repeated_keys", attach(claims.drop("count"), uses.where("times > 1"), key, "inner"))
 
-    refusals = run.listing("repeated_keys").groupBy("batch").agg(F.count("*").alias("repeated_keys"))
+    refusals = materialize(run.listing("repeated_keys").groupBy("batch").agg(F.count("*").alias("repeated_keys")))
     table.append(attach(rows, refusals, ["batch"], "left_anti"))
     sizes = rows.groupBy("batch").agg(F.count("*").alias("batch_rows"))
     return attach(sizes, refusals, ["batch"]).fillna(0, ["repeated_keys"])

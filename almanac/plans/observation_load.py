@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from almanac.schemas import LOCAL_ZONE
+from almanac.schemas import LOCAL_ZONE, TableSpec
 from almanac.scratch import materialize, scratch_scope
 from almanac.session import run_together
 from almanac.sources.store import Run
-from almanac.sources.table import TableSpec
 from almanac.tables import OBSERVATIONS
 from almanac.weather import observations as feed
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from almanac.functions.times import local_now
 from almanac.plans.price_sync import DIMENSION_TABLES, copy_date_range, copy_dimensions
 from almanac.plans.price_tables import derive_product_prices, derive_products, load_dictionary
+from almanac.schemas import TableSpec
 from almanac.scratch import scratch_scope
 from almanac.session import run_together
 from almanac.sources.inputs import TablesByName
 from almanac.sources.store import Run, Store
-from almanac.sources.table import TableSpec
 from almanac.tables import DICTIONARY, FINISHED_PRICES, PRICE_FACTS, PRODUCT_PRICES, PRODUCTS
 
 

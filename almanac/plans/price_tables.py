@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from almanac.operators.frames import conform, in_date_range, stamp
 from almanac.operators.merge import upsert
 from almanac.operators.numbering import max_id
-from almanac.prices.dictionary import dictionary_records
+from almanac.prices.dictionary import dictionary_records, translations
 from almanac.prices.products import as_product_prices, numbered_quotes, product_descriptions
 from almanac.scratch import materialize, scratch_scope
 from almanac.session import run_together
@@ -65,10 +65,15 @@ def derive_product_prices(
     A price that is loaded again is replaced whole and so gets a new id, unless ``stable_ids`` is set.
     """
     table = run.table(PRODUCT_PRICES)
-    quotes = numbered_quotes(in_date_range(prices, "date_time", start, end), first_id=max_id(table.read()) + 1)
-    batch = stamp(as_product_prices(quotes, dictionary, unit_fallback), run_time, PRODUCT_AUDIT_TIMES)
+    quotes, units = run_together(
+        run.spark,
+        lambda: numbered_quotes(in_date_range(prices, "date_time", start, end), first_id=max_id(table.read()) + 1),
+        # However large the dictionary, its units are few. Once measured, they cost the prices no shuffle.
+        lambda: materialize(translations(dictionary, "unit")),
+    )
+    batch = stamp(as_product_prices(quotes, units, unit_fallback), run_time, PRODUCT_AUDIT_TIMES)
     kept = (*PRODUCT_PRICES.key, "id", "created_datetime") if stable_ids else PRODUCT_PRICES.key
     updated = [name for name in PRODUCT_PRICES.schema if name not in kept]
-    # The untranslated quotes tell which days are touched, so the dictionary is joined only once.
+    # The untranslated quotes tell which days are touched, so the units are joined only once.
     submitted = table.rewrite(quotes, lambda stored: upsert(stored, batch, PRODUCT_PRICES.key, ["id"], updated))
     return run.complete(PRODUCT_PRICES.name, {PRODUCT_PRICES.name: submitted})

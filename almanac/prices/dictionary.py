@@ -59,17 +59,21 @@ def _cell_value(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(cell)
 
 
-def translate(rows: DataFrame, dictionary: DataFrame, field: str, column: str, translation: str) -> DataFrame:
-    """Add ``translation``: the dictionary's ``field`` for the term in ``column``, or null."""
+def translations(dictionary: DataFrame, field: str) -> DataFrame:
+    """One ``field`` of the dictionary as a lookup: each ``term`` with its winning ``translation``."""
     _, term, value = FIELDS[field]
     entries = dictionary.withColumn("short_unit", short_unit("unit_th"))
-    winners = entries.groupBy(F.col(term).alias(column)).agg(F.max_by(value, "id").alias(translation))
-    return attach(rows, winners, [column])
+    return entries.groupBy(F.col(term).alias("term")).agg(F.max_by(value, "id").alias("translation"))
 
 
-def translate_units(prices: DataFrame, dictionary: DataFrame, fallback: bool = True) -> DataFrame:
+def translate(rows: DataFrame, lookup: DataFrame, column: str, translated_column: str) -> DataFrame:
+    """Add ``translated_column``: what one of the :func:`translations` has for the term in ``column``, or null."""
+    return attach(rows, lookup.toDF(column, translated_column), [column])
+
+
+def translate_units(prices: DataFrame, units: DataFrame, fallback: bool = True) -> DataFrame:
     """Add ``unit``. With ``fallback``, an untranslated unit is the warehouse's own ``currency/unit``."""
-    translated = translate(prices, dictionary, "unit", "unit_name", "unit")
+    translated = translate(prices, units, "unit_name", "unit")
     if not fallback:
         return translated
     return translated.withColumn("unit", F.coalesce("unit", join_text("/", "currency_code", "unit_name_en")))

@@ -12,7 +12,7 @@ from almanac.operators.dedupe import first_seen
 from almanac.operators.frames import without_nan
 from almanac.operators.lookup import attach
 from almanac.operators.numbering import number_rows
-from almanac.prices.dictionary import translate, translate_units
+from almanac.prices.dictionary import translate, translate_units, translations
 from almanac.prices.series import last_of_each_day
 from almanac.scratch import materialize
 
@@ -32,9 +32,9 @@ def product_descriptions(prices: DataFrame, dictionary: DataFrame) -> DataFrame:
         "price_type AS category_name",
         "row_seq",
     )
-    described = translate(described, dictionary, "name", "name_th", "name_en")
-    described = translate(described, dictionary, "group", "group_name", "group_name_en")
-    return translate(described, dictionary, "category", "category_name", "category_name_en")
+    described = translate(described, translations(dictionary, "name"), "name_th", "name_en")
+    described = translate(described, translations(dictionary, "group"), "group_name", "group_name_en")
+    return translate(described, translations(dictionary, "category"), "category_name", "category_name_en")
 
 
 def with_price_date(quotes: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def numbered_quotes(prices: DataFrame, first_id: int) -> DataFrame:
     return with_price_date(number_rows(quotes, ["row_seq"], "id", first_id))
 
 
-def as_product_prices(quotes: DataFrame, dictionary: DataFrame, unit_fallback: bool = True) -> DataFrame:
+def as_product_prices(quotes: DataFrame, units: DataFrame, unit_fallback: bool = True) -> DataFrame:
     """Quotes under the price table's column names, with a translated unit."""
-    translated = translate_units(quotes, dictionary, unit_fallback)
+    translated = translate_units(quotes, units, unit_fallback)
     return translated.withColumnsRenamed({"max_price": "price_max", "min_price": "price_min", "unit_name": "unit_th"})
 
 

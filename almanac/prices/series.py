@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from almanac.functions.numbers import is_finite
 from almanac.functions.times import date_of
 from almanac.operators.dedupe import last_per_key
-from almanac.prices.dictionary import translate
+from almanac.prices.dictionary import translate, translations
 
 HISTORY_DAYS = 30
 MIN_HISTORY = 5
@@ -58,7 +58,8 @@ def price_board(closing: DataFrame, dictionary: DataFrame, as_of: date) -> DataF
             "next_date": F.lead("date").over(product_series()),
         }
     )
-    return translate(series.where("next_date IS NULL"), dictionary, "name", "product_name", "name_en").select(
+    latest = series.where("next_date IS NULL")
+    return translate(latest, translations(dictionary, "name"), "product_name", "name_en").select(
         "product_id",
         "product_name",
         "name_en",

@@ -1,8 +1,12 @@
-"""Declared schemas of the input tables. A schema maps column names, in order, to Spark SQL types."""
+"""How tables are declared, and the schemas of the input tables.
+
+A schema maps column names, in order, to Spark SQL types.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 Schema = Mapping[str, str]
 
@@ -10,6 +14,24 @@ Schema = Mapping[str, str]
 LOCAL_ZONE = "Asia/Bangkok"
 
 
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's declared schema, its unique key, and the key column whose date partitions it."""
+
+    name: str
+    schema: Schema
+    key: tuple[str, ...] = ()
+    day_column: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.key and self.day_column and self.day_column not in self.key:
+            raise ValueError(f"{self.name}: the day must follow from the key, or an update could miss its row")
+
+    def named(self, name: str) -> TableSpec:
+        """The same table under another name."""
+        return replace(self, name=name)
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the text that Spark's readers accept."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

@@ -12,9 +12,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.functions.times import local_now
+from almanac.schemas import TableSpec
 from almanac.scratch import scratch_folder
 from almanac.sources.filesystem import Location
-from almanac.sources.table import PARTITION_FROM_BYTES, StoredTable, TableSpec
+from almanac.sources.table import StoredTable
+from almanac.sources.table_files import PARTITION_FROM_BYTES, TableFiles, declared_in
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +35,12 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.folder / "tables" / _folder_name(spec.name), spec, self._partition_from_bytes)
+        folder = self.folder / "tables" / _folder_name(spec.name)
+        return StoredTable(TableFiles(folder, spec, self._partition_from_bytes))
 
     def loaded_tables(self) -> dict[str, StoredTable]:
         """Every table that has been written, by name."""
-        specs = filter(None, map(TableSpec.declared_in, (self.folder / "tables").children()))
+        specs = filter(None, map(declared_in, (self.folder / "tables").children()))
         return {table.spec.name: table for table in map(self.table, specs) if table.is_loaded()}
 
     def checkpoint_folder(self, stream: str) -> str:

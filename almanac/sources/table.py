@@ -1,108 +1,45 @@
-"""Keyed Parquet tables that jobs keep current.
-
-A time series is partitioned by day, and a change reads and rewrites only the days that it touches. Until
-it outgrows one ordinary Parquet file it stays in one piece, which spares it a tiny file for every day.
-
-Rows that replace stored ones are first staged in full and noted as pending, and only then published by
-Spark's overwrite. A run that stops before the note changes nothing; after it, readers see the whole
-change and the next writer finishes publishing it. A table has one writer at a time.
-"""
+"""Keyed Parquet tables that jobs keep current."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from almanac.operators import merge
-from almanac.operators.frames import conform, no_rows
-from almanac.schemas import Schema, ddl
-from almanac.session import run_together
-from almanac.sources.filesystem import Location, OwnFolder
-
-log = logging.getLogger(__name__)
-
-DAY = "day"
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-DECLARATION = "table.json"
-
-PARTITION_FROM_BYTES = 64 * 2**20
-TYPICAL_ROW_BYTES = 24
-
-# Days as ISO text, with None for rows that have no date. The calendar bounds how many there can be.
-Days = Collection[str | None]
-DayTest = Callable[[str | None], bool]
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's declared schema, its unique key, and the key column whose date partitions it."""
-
-    name: str
-    schema: Schema
-    key: tuple[str, ...] = ()
-    day_column: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.key and self.day_column and self.day_column not in self.key:
-            raise ValueError(f"{self.name}: the day must follow from the key, or an update could miss its row")
-
-    @classmethod
-    def declared_in(cls, folder: Location) -> TableSpec | None:
-        """The table that a folder says it holds, if any."""
-        note = (folder / DECLARATION).read_note()
-        return note and cls(**{**note, "key": tuple(note["key"])})
-
-    def named(self, name: str) -> TableSpec:
-        """The same table under another name."""
-        return replace(self, name=name)
+from almanac.sources.table_files import DAY, Days, TableFiles, on_days
 
 
 class StoredTable:
-    """A table in a folder of its own. Until something is written, it reads as empty."""
+    """Upserts, inserts and deletes on a table's files. Until something is written, the table reads as empty."""
 
-    def __init__(self, folder: Location, spec: TableSpec, partition_from_bytes: int = PARTITION_FROM_BYTES):
-        self.spec = spec
-        self._spark = folder.spark
-        self._partition_from_bytes = partition_from_bytes
-        self._day = f"CAST({spec.day_column or 'NULL'} AS date) AS {DAY}"
-        self._schema_with_day = {**spec.schema, DAY: "date"}
-        self._folder = folder
-        self._data = folder / "data"
-        self._loaded = folder / "loaded.json"
-        self._partitioned = folder / "partitioned.json"
-        self._pending = folder / "pending.json"
+    def __init__(self, files: TableFiles):
+        self.spec = files.spec
+        self._files = files
 
     def is_loaded(self) -> bool:
         """Whether a write has ever completed."""
-        return self._loaded.exists()
+        return self._files.is_loaded()
 
     def create(self) -> StoredTable:
         """Declare the table if it is missing. Refuses a folder that holds anything but this table."""
-        found = TableSpec.declared_in(self._folder)
-        if found is None and not self._data.exists():
-            (self._folder / DECLARATION).write_note(asdict(self.spec))
-        elif found != self.spec:
-            raise ValueError(f"{self._folder.path} holds something other than the table {self.spec.name}")
+        self._files.declare()
         return self
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored rows; of a time series, optionally only the days from ``start`` to ``end`` inclusive."""
         if not (start or end):
-            return self._read_days(None)
+            return self._files.scan().drop(DAY)
         if not self.spec.day_column:
             raise ValueError(f"{self.spec.name} is not a time series")
         first, last = str(start or date.min), str(end or date.max)
-        rows = self._committed(lambda day: day is not None and first <= day <= last)
+        rows = self._files.scan(lambda day: day is not None and first <= day <= last)
         return rows.where(f"{DAY} BETWEEN DATE '{first}' AND DATE '{last}'").drop(DAY)
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """Stored rows among which are all that share a key with ``batch``, skipping the days it doesn't touch."""
-        return self._read_days(self._rows_per_day(batch) if self._partitioned.exists() else None)
+        return self._read_days(self._files.rows_per_day(batch)) if self._files.is_partitioned() else self.read()
 
     def upsert(
         self,
@@ -121,7 +58,7 @@ class StoredTable:
 
     def delete(self, condition: Column) -> int:
         """Remove from storage the rows for which ``condition`` is true, and return their number."""
-        self._finish_pending()
+        self._files.prepare_change()
         return self.rewrite(self.read().where(condition), lambda stored: stored.where(~condition.eqNullSafe(True)))
 
     def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
@@ -129,143 +66,34 @@ class StoredTable:
 
         Returns the number of rows in ``touching``. If there are none, nothing is written.
         """
-        self._finish_pending()
-        per_day = self._rows_per_day(touching)
+        self._files.prepare_change()
+        per_day = self._files.rows_per_day(touching)
         submitted = sum(per_day.values())
-        if submitted:
-            days = list(per_day) if self._partitioned.exists() else None
-            self._commit(change(self._read_days(days)), days, self._needs_partitions(lambda: submitted))
+        if submitted and self._files.is_partitioned():
+            self._files.commit(change(self._read_days(per_day)), list(per_day), lambda: submitted)
+        elif submitted:
+            self._files.commit(change(self.read()), None, lambda: submitted)
         return submitted
 
     def insert_ignore(self, batch: DataFrame, order: Sequence[str] = ()) -> int:
         """Append the first row of each new key and return the number of rows submitted."""
-        self._finish_pending()
-        per_day = self._rows_per_day(batch)
+        self._files.prepare_change()
+        per_day = self._files.rows_per_day(batch)
         submitted = sum(per_day.values())
         if submitted:
-            new = merge.new_rows(self._read_days(per_day), batch, self.spec.key, order)
-            self._add(new, self._needs_partitions(lambda: submitted))
+            self._files.add(merge.new_rows(self._read_days(per_day), batch, self.spec.key, order), lambda: submitted)
         return submitted
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new."""
-        self._finish_pending()
-        self._add(rows, self._needs_partitions(rows.count))
+        self._files.prepare_change()
+        self._files.add(rows, rows.count)
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make ``rows`` the table's whole content."""
-        self._finish_pending()
-        self._commit(rows, None, self._needs_partitions(rows.count))
+        self._files.prepare_change()
+        self._files.commit(rows, None, rows.count)
         return self
 
-    def _needs_partitions(self, count_incoming: Callable[[], int]) -> bool:
-        if not self.spec.day_column:
-            return False
-        if self._partitioned.exists():
-            return True
-        return self._data.size() + count_incoming() * TYPICAL_ROW_BYTES >= self._partition_from_bytes
-
-    def _rows_per_day(self, rows: DataFrame) -> dict[str | None, int]:
-        return dict(rows.selectExpr(self._day).groupBy(DAY).count().selectExpr(f"string({DAY})", "count").collect())
-
-    def _read_days(self, days: Days | None) -> DataFrame:
-        rows = self._committed(None) if days is None else self._committed(set(days).__contains__).where(_on_days(days))
-        return rows.drop(DAY)
-
-    def _committed(self, is_wanted: DayTest | None) -> DataFrame:
-        """At least the rows of the wanted days, including a change that is staged but not yet fully published."""
-        if not self.is_loaded():
-            return no_rows(self._spark, self._schema_with_day)
-        pending = self._pending.read_note()
-        rows = self._files(self._folder / pending["staged"]) if pending else self._published(is_wanted)
-        if pending and pending["days"] is not None:
-            rows = rows.unionByName(self._published(is_wanted).where(f"({_on_days(pending['days'])}) IS NOT TRUE"))
-        return rows
-
-    def _published(self, is_wanted: DayTest | None) -> DataFrame:
-        """Given the table's root, Spark would list the files of all days before it prunes any."""
-        if not self._partitioned.exists():
-            return self._files(self._data)
-        folders = [self._partition(day) for day in self._stored_days() if is_wanted(day)] if is_wanted else [self._data]
-        if not folders:
-            return no_rows(self._spark, self._schema_with_day)
-        reader = self._spark.read.schema(ddl(self._schema_with_day)).option("basePath", self._data.path)
-        return reader.parquet(*(folder.path for folder in folders))
-
-    def _stored_days(self) -> list[str | None]:
-        values = [child.name.removeprefix(f"{DAY}=") for child in self._data.children() if child.name.startswith(DAY)]
-        return [None if value == NO_DAY else value for value in values]
-
-    def _partition(self, day: str | None) -> Location:
-        return self._data / f"{DAY}={day or NO_DAY}"
-
-    def _files(self, folder: Location) -> DataFrame:
-        return self._spark.read.schema(ddl(self.spec.schema)).parquet(folder.path).selectExpr("*", self._day)
-
-    def _add(self, rows: DataFrame, by_day: bool) -> None:
-        if self.is_loaded() and by_day == self._partitioned.exists():
-            self.create()._write(rows, "append", by_day)
-        else:
-            self._commit(self.read().unionByName(conform(rows, self.spec.schema)), None, by_day)
-
-    def _commit(self, rows: DataFrame, days: Days | None, by_day: bool) -> None:
-        """Make ``rows`` the content of ``days``, or of the whole table."""
-        self.create()
-        if not self.is_loaded():
-            # A first load has nothing to lose: it replaces what a stopped one left, and counts once it is marked.
-            self._write(rows, "overwrite", by_day)
-            self._loaded.write_note(True)
-            return
-
-        staged = self._folder.make_subfolder("staged")
-        change = {"staged": staged.name, "days": days, "by_day": by_day}
-        if days is not None and set(days).isdisjoint(self._stored_days()):
-            # New days are written only once. Until they are complete, what is pending is that they are empty.
-            self._pending.write_note(change)
-            self._write(rows, "overwrite", by_day, only_own_days=True)
-            self._pending.write_note(None)
-        else:
-            self._stage(rows, staged)
-            self._pending.write_note(change)
-            self._publish(**change)
-        staged.remove()
-
-    def _stage(self, rows: DataFrame, folder: OwnFolder) -> None:
-        try:
-            conform(rows, self.spec.schema).write.mode("append").parquet(folder.path)
-        except Exception:
-            folder.remove()
-            raise
-
-    def _finish_pending(self) -> None:
-        if change := self._pending.read_note():
-            self._publish(**change)
-            log.warning("Finished a stopped change of %s; its folder %s can go", self.spec.name, change["staged"])
-
-    def _publish(self, staged: str, days: Days | None, by_day: bool) -> None:
-        rows = self._files(self._folder / staged)
-        self._write(rows, "overwrite", by_day, only_own_days=days is not None)
-        if days is not None:
-            # A partition overwrite passes over days that are left without rows.
-            emptied = set(days) - set(self._rows_per_day(rows))
-            run_together(self._spark, *(partial(self._empty_day, day) for day in emptied))
-        self._pending.write_note(None)
-
-    def _empty_day(self, day: str | None) -> None:
-        no_rows(self._spark, self.spec.schema).write.mode("overwrite").parquet(self._partition(day).path)
-
-    def _write(self, rows: DataFrame, mode: str, by_day: bool, only_own_days: bool = False) -> None:
-        """Rebalancing gives a small day one file and cuts a large one into many; each is sorted by key."""
-        rows = conform(rows, self.spec.schema)
-        if by_day:
-            self._partitioned.write_note(True)
-            rows = rows.selectExpr("*", self._day).hint("rebalance", DAY).sortWithinPartitions(DAY, *self.spec.key)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_own_days else "static")
-        (writer.partitionBy(DAY) if by_day else writer).parquet(self._data.path)
-
-
-def _on_days(days: Days) -> str:
-    """A filter on the partition column that selects ``days``."""
-    dates = ", ".join(f"DATE '{day}'" for day in days if day)
-    dated = f"{DAY} IN ({dates})" if dates else "false"
-    return f"{dated} OR {DAY} IS NULL" if None in days else dated
+    def _read_days(self, days: Days) -> DataFrame:
+        return self._files.scan(lambda day: day in days).where(on_days(days)).drop(DAY)

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.frames import conform, stack
-from almanac.schemas import INPUT_SCHEMAS
+from almanac.schemas import INPUT_SCHEMAS, TableSpec
 from almanac.scratch import materialize
 from almanac.sources.inputs import TablesByName
 from almanac.sources.jdbc import Database, DayRange
-from almanac.sources.table import TableSpec
 from almanac.tables import FINISHED_PRICES, PRICE_FACTS
 
 

@@ -15,13 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almanac.operators.frames import without_nan
 from almanac.operators.merge import has_key, keep_best
-from almanac.prices.dictionary import translate
+from almanac.prices.dictionary import translate, translations
 from almanac.prices.products import QUOTE, as_product_prices, with_price_date
-from almanac.schemas import LOCAL_ZONE, typed
+from almanac.schemas import LOCAL_ZONE, TableSpec, typed
 from almanac.scratch import materialize
 from almanac.session import run_together
 from almanac.sources.store import Store
-from almanac.sources.table import TableSpec
 from almanac.streaming.runner import kept, start_stream
 from almanac.tables import HOURLY_FORECASTS, OBSERVATIONS
 from almanac.weather import observations, responses
@@ -108,14 +107,14 @@ def stream_prices(landed: DataFrame, dictionary: DataFrame, store: Store, every:
     """Keep each product and second at the warehouse's latest statement of its price, translated."""
     table = store.table(LIVE_PRICES).create()
     keyed = has_key(["product_id", "date_time"])
-    # The stream keeps a copy, since the dictionary's own files may be replaced while it runs.
-    dictionary = materialize(dictionary)
+    # The stream keeps its own lookups, since the dictionary's files may be replaced while it runs.
+    names, units = (materialize(translations(dictionary, field)) for field in ("name", "unit"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         run = store.run(table.spec.name, f"batch-{batch_id}")
         quotes = with_price_date(without_nan(batch.where(keyed)))
-        named = translate(quotes.withColumnRenamed("product_name", "name_th"), dictionary, "name", "name_th", "name_en")
-        prices = as_product_prices(named, dictionary)
+        named = translate(quotes.withColumnRenamed("product_name", "name_th"), names, "name_th", "name_en")
+        prices = as_product_prices(named, units)
         run_together(
             store.spark,
             lambda: table.rewrite(quotes, lambda stored: keep_best(stored, prices, table.spec.key, ["row_seq DESC"])),

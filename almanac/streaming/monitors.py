@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almanac.functions.times import cut_to_hour, date_of
-from almanac.schemas import LOCAL_ZONE, typed
+from almanac.schemas import LOCAL_ZONE, TableSpec, typed
 from almanac.sources.http import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
 from almanac.sources.store import Store
-from almanac.sources.table import TableSpec
 from almanac.streaming.runner import kept, start_stream
 from almanac.weather.observations import OBSERVATION_KEY, STATION, parse_deliveries, timed_observations
 from almanac.weather.quality import WATCHED_MEASURES

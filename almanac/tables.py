@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, INPUT_SCHEMAS, PRICES, WIND_LEVELS, typed
-from almanac.sources.table import TableSpec
+from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, INPUT_SCHEMAS, PRICES, WIND_LEVELS, TableSpec, typed
 
 COORDINATES = TableSpec("coordinates", INPUT_SCHEMAS["coordinates"], ("id",))
 

@@ -38,7 +38,7 @@ def test_greatest_id_wins_even_without_a_translation(frame):
         "mapping_list", [("M1", "a", None, "one"), ("M2", "a"), ("M3", None, None, "blank"), ("M4", "b", None, "bee")]
     )
     names = frame("name string", [("a",), ("b",), ("b ",), (None,)])
-    assert tuples(dictionary.translate(names, entries, "name", "name", "en")) == [
+    assert tuples(dictionary.translate(names, dictionary.translations(entries, "name"), "name", "en")) == [
         (None, "blank"), ("a", None), ("b", "bee"), ("b ", None)
     ]
 
@@ -47,8 +47,9 @@ def test_unit_fallback_can_be_switched_off(frame):
     prices = frame(
         "unit_name string, currency_code string, unit_name_en string", [("กก", "THB", "kg"), ("ตัน", None, "t")]
     )
-    assert tuples(dictionary.translate_units(prices, frame("mapping_list", [])), "unit") == [(None,), ("THB/kg",)]
-    assert tuples(dictionary.translate_units(prices, frame("mapping_list", []), False), "unit") == [(None,), (None,)]
+    no_units = dictionary.translations(frame("mapping_list", []), "unit")
+    assert tuples(dictionary.translate_units(prices, no_units), "unit") == [(None,), ("THB/kg",)]
+    assert tuples(dictionary.translate_units(prices, no_units, False), "unit") == [(None,), (None,)]
 
 
 @pytest.mark.parametrize("max_direct_partners", [0, spelling.MAX_DIRECT_PARTNERS])

@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from almanac.schemas import TableSpec
 from almanac.sources.store import Store
-from almanac.sources.table import PARTITION_FROM_BYTES, StoredTable, TableSpec
+from almanac.sources.table_files import PARTITION_FROM_BYTES, TableFiles
 from tests.samples import tuples
 
 SPEC = TableSpec("readings", {"at": "date", "k": "int", "v": "string"}, ("at", "k"), "at")
@@ -53,14 +54,14 @@ def test_a_failed_change_leaves_the_table_as_it_was(table, frame, tmp_path):
 
 
 def upsert_and_stop_halfway(table, batch, monkeypatch):
-    write = StoredTable._write
+    write = TableFiles._write
 
     def stop_halfway(self, rows, *arguments, **options):
         write(self, rows.where("k = 2"), *arguments, **options)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "_write", stop_halfway)
+        patch.setattr(TableFiles, "_write", stop_halfway)
         table.upsert(batch)
 
 
