@@ -136,6 +136,11 @@ FROM places p"""
 
 OBSERVING_STATIONS = f"WITH {STATIONS} FROM observing_stations"
 
+PROVINCE_REGIONS = """
+SELECT province, count(*) AS place_rows,
+    coalesce((SELECT min(id) FROM regions WHERE list_contains(provinces, province)), '') AS region_id
+FROM places GROUP BY province"""
+
 NAME_CONFLICTS = """
 WITH lookups(kind, name, postal_code, value, row_no) AS (
     SELECT 'district_spelling', district, postal_code, district_thai, row_no FROM places

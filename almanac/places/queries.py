@@ -77,6 +77,13 @@ def geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.geocode(areas.names_to_geocode(inputs["places"]), inputs["geocodes"])
 
 
+def province_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province as the place list spells it, with its region, which shows the places that fall in none."""
+    inputs = Inputs(spark, data_dir)
+    spellings = inputs["places"].groupBy("province").count().withColumnRenamed("count", "place_rows")
+    return areas.assign_regions(spellings, inputs["regions"], "province")
+
+
 def nearest_coordinate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's nearest active forecast location and its squared distance."""
     inputs = Inputs(spark, data_dir)

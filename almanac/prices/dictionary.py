@@ -87,6 +87,11 @@ def _entries(dictionary: DataFrame) -> DataFrame:
     return stacked.where("term IS NOT NULL")
 
 
+def winning_entries(dictionary: DataFrame) -> DataFrame:
+    """Per ``field`` and non-null ``term``, the ``id`` and ``value`` of the row that translation goes by."""
+    return last_per_key(_entries(dictionary), ["field", "term"], ["id"])
+
+
 def conflicting_terms(dictionary: DataFrame) -> DataFrame:
     """The terms that have several translations, with the one that wins and how many rows agree with it."""
     values = _entries(dictionary).groupBy("field", "term", "value").agg(
@@ -122,9 +127,8 @@ def untranslated_terms(prices: DataFrame, dictionary: DataFrame) -> DataFrame:
             F.max("seen").alias("last_seen"),
         )
     )
-    winners = last_per_key(_entries(dictionary), ["field", "term"], ["id"])
     return (
-        usage.join(winners, ["field", "term"], "left")
+        usage.join(winning_entries(dictionary), ["field", "term"], "left")
         .where("value IS NULL")
         .selectExpr(
             "field", "term", "if(id IS NULL, 'no_row', 'null_value') AS reason", "price_rows", "products", "last_seen"

@@ -116,6 +116,11 @@ SELECT field, term, if(id IS NULL, 'no_row', 'null_value') AS reason, count(*) A
 FROM used LEFT JOIN (FROM entries QUALIFY id = max(id) OVER (PARTITION BY field, term)) USING (field, term)
 WHERE term IS NOT NULL AND value IS NULL GROUP BY ALL"""
 
+EFFECTIVE_TRANSLATIONS = f"""
+WITH {_ENTRIES}
+SELECT field, term, first(value ORDER BY id DESC) AS translation, max(id) AS mapping_id
+FROM entries WHERE term IS NOT NULL GROUP BY field, term"""
+
 CONFLICTING_TERMS = f"""
 WITH {_ENTRIES}
 SELECT field, term, count(*) AS mapping_rows, count(DISTINCT [value]) AS translations, max(id) AS winning_id,

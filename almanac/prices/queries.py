@@ -155,6 +155,12 @@ def translation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.untranslated_terms(*_prices_and_dictionary(spark, data_dir))
 
 
+def effective_translations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The translation that each Thai term gets, and the dictionary row to edit in order to change it."""
+    winners = dictionary.winning_entries(Inputs(spark, data_dir)["mapping_list"])
+    return winners.selectExpr("field", "term", "value AS translation", "id AS mapping_id")
+
+
 def mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Thai terms that the dictionary translates in more than one way, and which way wins."""
     return dictionary.conflicting_terms(Inputs(spark, data_dir)["mapping_list"])

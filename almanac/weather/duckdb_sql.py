@@ -96,6 +96,7 @@ def _verdict(table: str, since: str) -> str:
 
 FORECAST_STEPS = f"WITH {STEPS} FROM steps"
 REQUEST_OUTCOMES = f"WITH {_LOADS} FROM outcomes"
+ACCEPTED_STEPS = f"WITH {_LOADS} SELECT feed, run_ts, response_id, block_no, step_no, {_ROW} FROM accepted"
 HOURLY_TABLE = f"WITH {_LOADS} FROM hourly"
 TEN_DAY_TABLE = f"WITH {_LOADS} FROM ten_day"
 
@@ -446,6 +447,7 @@ pairs AS (
     JOIN weather_forecast f ON f.coordinate_id = s.coordinate_id AND forecast_datetime = observation_time
 )"""
 
+ALL_OBSERVATIONS = f"WITH {OBSERVATIONS} FROM observations"
 XML_OBSERVATIONS = f"WITH {OBSERVATIONS} SELECT * EXCLUDE (format) FROM observations WHERE format = 'xml'"
 
 OBSERVATION_TABLE = f"""

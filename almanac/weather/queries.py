@@ -244,6 +244,12 @@ def failed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.failed_fetches(calls)
 
 
+def accepted_forecast_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of both loads: the steps they would submit, which leaves out every fetch with a failed request."""
+    steps = responses.accepted_steps(_parsed_calls(Inputs(spark, data_dir), (HOURLY, DAILY)))
+    return steps.selectExpr("feed", *STEP_ORDER, *HOURLY_FORECASTS.schema)
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the hourly fetches tried and how many of their rows were inserted, updated or superseded."""
     inputs = Inputs(spark, data_dir)
@@ -268,6 +274,11 @@ def parse_observations_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.observation_rows(parsed).drop("format")
 
 
+def parse_observations_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per observation in all station payloads, each read in the format that its content type names."""
+    return observations.observation_rows(observations.parse_payloads(Inputs(spark, data_dir)["observation_payloads"]))
+
+
 def observation_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station payload: its format, whether it parsed, and how many of its observations were new."""
     payloads = Inputs(spark, data_dir)["observation_payloads"]
