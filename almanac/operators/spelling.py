@@ -18,8 +18,11 @@ from almanac.operators.frames import spread
 from almanac.operators.lookup import attach
 from almanac.scratch import materialize
 
-# No text is compared directly with more than this many others per bucket, on average.
-MAX_DIRECT_PARTNERS = 2000
+# How many direct comparisons cost as much as making and shuffling one deletion variant.
+VARIANT_COST = 1
+
+# A bucket with more comparisons than this is cut into lanes that different tasks take.
+COMPARISONS_PER_LANE = 50_000
 
 
 def close_spellings(unknown: DataFrame, known: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -29,27 +32,38 @@ def close_spellings(unknown: DataFrame, known: DataFrame, max_edits: int = 2) ->
     ``distance``.
     """
     pieces = _pieces(unknown, max_edits, is_known=False).unionByName(_pieces(known, max_edits, is_known=True))
+    shared = materialize(attach(pieces, _shared_buckets(pieces, max_edits), ["bucket"], "inner"))
+    crowded = shared.where("is_crowded").select("is_known", "text").distinct()
+    keys = _in_lanes(shared.where("NOT is_crowded")).unionByName(_deletion_variants(crowded, max_edits))
+
+    asking = spread(keys.where("NOT is_known").selectExpr("bucket", "text AS unknown"), "bucket")
+    # Spark's size estimate doesn't see that variants multiply the rows, so it must not choose to broadcast.
+    offered = keys.where("is_known").selectExpr("bucket", "text AS known").hint("merge")
+    pairs = asking.join(offered, "bucket")
+    distance = F.levenshtein("unknown", "known", max_edits).alias("distance")
+    return pairs.select("unknown", "known", distance).where("distance >= 0").distinct()
+
+
+def _shared_buckets(pieces: DataFrame, max_edits: int) -> DataFrame:
+    """The buckets with texts of both sides, their ``comparisons``, and whether variants would be cheaper."""
     variants_per_text = f"pow(max(length(text)) + 1, {max_edits}) / factorial({max_edits})"
-    buckets = (
+    return (
         pieces.groupBy("bucket")
         .agg(
-            F.expr("double(count_if(is_known)) * count_if(NOT is_known) AS pairs"),
-            F.expr(f"count(*) * least({variants_per_text}, {MAX_DIRECT_PARTNERS}) AS affordable"),
+            F.expr("double(count_if(is_known)) * count_if(NOT is_known) AS comparisons"),
+            F.expr(f"count(*) * {variants_per_text} AS variants"),
         )
-        .where("pairs > 0")
-        .selectExpr("bucket", "pairs > affordable AS is_crowded")
+        .where("comparisons > 0")
+        .selectExpr("bucket", "comparisons", f"comparisons > variants * {VARIANT_COST} AS is_crowded")
     )
-    shared = materialize(attach(pieces, buckets, ["bucket"], "inner"))
 
-    crowded = shared.where("is_crowded").select("is_known", "text").distinct()
-    keys = shared.where("NOT is_crowded").drop("is_crowded").unionByName(_deletion_variants(crowded, max_edits))
-    pairs = (
-        keys.where("NOT is_known")
-        .selectExpr("bucket", "text AS unknown")
-        .join(keys.where("is_known").selectExpr("bucket", "text AS known"), "bucket")
-    )
-    distance = F.levenshtein("unknown", "known", max_edits).alias("distance")
-    return pairs.select("unknown", "known", distance).where("distance >= 0").distinct()
+
+def _in_lanes(pieces: DataFrame) -> DataFrame:
+    """Salt the buckets: an unknown text goes to one lane of its bucket, and a known text to all of them."""
+    lanes = f"ceil(comparisons / {COMPARISONS_PER_LANE})"
+    own_lanes = f"if(is_known, sequence(0, {lanes} - 1), array(pmod(xxhash64(text), {lanes})))"
+    salted = pieces.selectExpr("*", f"explode({own_lanes}) AS lane")
+    return salted.selectExpr("is_known", "text", "xxhash64(bucket, lane) AS bucket")
 
 
 def _pieces(texts: DataFrame, max_edits: int, is_known: bool) -> DataFrame:

@@ -52,9 +52,10 @@ def test_unit_fallback_can_be_switched_off(frame):
     assert tuples(dictionary.translate_units(prices, no_units, False), "unit") == [(None,), (None,)]
 
 
-@pytest.mark.parametrize("max_direct_partners", [0, spelling.MAX_DIRECT_PARTNERS])
-def test_close_spellings_miss_nothing(frame, monkeypatch, max_direct_partners):
-    monkeypatch.setattr(spelling, "MAX_DIRECT_PARTNERS", max_direct_partners)
+@pytest.mark.parametrize("variant_cost", [0, spelling.VARIANT_COST], ids=["by variants", "the cheaper way"])
+def test_close_spellings_miss_nothing(frame, monkeypatch, variant_cost):
+    monkeypatch.setattr(spelling, "VARIANT_COST", variant_cost)
+    monkeypatch.setattr(spelling, "COMPARISONS_PER_LANE", 20)
     chance, letters = random.Random(7), "abก\N{EAR OF RICE}"
 
     def misspelt(word):
