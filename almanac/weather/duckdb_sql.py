@@ -96,10 +96,13 @@ def _verdict(table: str, since: str) -> str:
 
 FORECAST_STEPS = f"WITH {STEPS} FROM steps"
 REQUEST_OUTCOMES = f"WITH {_LOADS} FROM outcomes"
-ACCEPTED_STEPS = f"WITH {_LOADS} SELECT feed, run_ts, response_id, block_no, step_no, {_ROW} FROM accepted"
 HOURLY_TABLE = f"WITH {_LOADS} FROM hourly"
 TEN_DAY_TABLE = f"WITH {_LOADS} FROM ten_day"
 
+ACCEPTED_STEPS = f"""
+WITH {_LOADS}
+SELECT feed, run_ts, response_id, block_no, step_no, {_ROW} FROM accepted WHERE feed IN ('hourly', 'daily')"""
+
 LISTED_LOCATIONS_MIRROR = f"""
 WITH {_LOADS}
 SELECT coordinate_id, forecast_datetime AS observation_datetime, {VALUES}, created_at, updated_at
