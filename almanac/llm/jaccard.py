@@ -213,7 +213,7 @@ def _profile_block(block: pa.Table, count_of: CountOf, words: int, threshold: Fr
     """A row per document. A set that may link with a different one is spelled out on one of its rows."""
     sets, set_of_row = _distinct_sets(block, words)
     counts = Ragged(count_of(sets.values), sets.offsets)
-    least_overlap = -(-sets.lengths * threshold.numerator // threshold.denominator)
+    least_overlap = np.maximum(-(-sets.lengths * threshold.numerator // threshold.denominator), 1)
 
     # Shingles that no other text has are the rarest of all, but can't be the shared one.
     private = sets.sum(counts.values == 1)
