@@ -21,6 +21,7 @@ from almanac.llm.arrays import GOLDEN, LOW_BYTES, Ragged, eight_byte_view, mix,
 from almanac.llm.corpus_counts import BLOCKS_PER_CORE, CountOf, apply_with_corpus_counts
 from almanac.llm.suffix_array import Suffixes
 from almanac.llm.tasks import STEP_BYTES, cut_lineage, share_count, steps, text_key
+from almanac.llm.words import find_words
 from almanac.operators.lookup import attach
 
 SHARD_BYTES = 4 * 2**20
@@ -226,17 +227,11 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     repeats = begins_window & np.repeat(np.bincount(kind, shard["copies"].to_numpy()) > 1, kinds.lengths)
     repeats[order[equal]] = repeats[order[equal + 1]] = True
 
-    edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False))
-    firsts, ends = edges[::2], edges[1::2] + length - 1
-    found = Ragged(np.arange(len(firsts)), np.searchsorted(firsts, kinds.offsets)).take(kind)
-    shift = (shard["start"].to_numpy() - kinds.offsets[kind])[found.owners]
-    return pa.table(
-        {
-            "text_key": shard["text_key"].take(found.owners),
-            "start": firsts[found.values] + shift,
-            "end": ends[found.values] + shift,
-        }
-    )
+    stretch = find_words(kinds, repeats)
+    found = Ragged(np.arange(len(stretch.starts)), stretch.offsets).take(kind)
+    starts = stretch.starts[found.values] + (shard["start"].to_numpy() - kinds.offsets[kind])[found.owners]
+    ends = starts + stretch.lengths[found.values] + length - 1
+    return pa.table({"text_key": shard["text_key"].take(found.owners), "start": starts, "end": ends})
 
 
 def _merged(spans: Column) -> Column:
