@@ -31,7 +31,7 @@ DEFAULT_WEIGHTS = (-3.0, 3.5, 0.3, 0.3, 0.3, 1.5, -3.0)
 PRIOR_STRENGTH, LOOKS_LIMIT = 20.0, 2.0
 
 # Log-odds from markup.
-IN_SIDE_MATTER, OUTSIDE_MARKED_CONTENT, BESIDE_MARKED_CONTENT, ONLY_LINKS = -12.0, -3.0, -0.5, -4.0
+IN_SIDE_MATTER, OUTSIDE_MARKED_CONTENT, BESIDE_MARKED_CONTENT, ONLY_LINKS = -12.0, -3.0, -0.5, -2.2
 IN_MARKED_CONTENT = {Role.NONE: 0.0, Role.CONTENT: 1.0, Role.MAIN: 1.5, Role.ARTICLE: 2.5}
 
 # The cost of labelling two adjacent sibling blocks differently, and capacity units per unit of log-odds.
