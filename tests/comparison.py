@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from almanac.schemas import INPUT_SCHEMAS
 from tests import brute_force
 
 
@@ -16,8 +16,8 @@ from tests import brute_force
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """The input tables as views, and beside them the two things that DuckDB can't parse for itself."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     connection.from_arrow(brute_force.xml_payloads_as_json(data_dir)).create("xml_payloads")
     connection.from_arrow(brute_force.loaded_dictionary(data_dir)).create("loaded_dictionary")
     return connection
