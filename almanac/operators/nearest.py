@@ -1,30 +1,27 @@
 """An exact nearest-neighbour join on planar positions, with no search radius and no pairing of all with all.
 
-Neighbouring candidates are put in boxes, those in larger boxes, and so on. A level's boxes hold equally
-many points however unevenly these are spread. A position descends the levels and keeps only the boxes
-that could hold its nearest candidate (branch and bound, after Roussopoulos, Kelley and Vincent, 1995),
-which takes some dozens of comparisons per level.
+One equi-join on grid cells settles most positions: a candidate that is less than a cell's side away must lie
+in one of the nine cells around. Positions with none so near, or next to a crowded cell, go on to a search that
+doesn't depend on how the candidates are spread.
 
-The candidates are counted first. A few are sent to every task, and the rows are then not shuffled at
-all. Beyond that each level is a table and each step down an equi-join, so both sides may be of any size.
+For that, neighbouring candidates are put in boxes of 16 along a Z-order curve, those in larger boxes, and so
+on. A position descends the levels by equi-joins and keeps only the boxes that could hold its nearest candidate
+(branch and bound, after Roussopoulos, Kelley and Vincent, 1995). Both sides may be of any size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from almanac.functions.numbers import is_located, squared_length
 from almanac.operators.dedupe import first_per_key
 from almanac.operators.frames import spread
 from almanac.operators.lookup import attach
 from almanac.operators.numbering import number_rows
-from almanac.operators.point_index import MAX_INDEXED_POINTS, PointIndex
 from almanac.schemas import POSITION
 
 LEVEL_BITS = 4
@@ -32,76 +29,77 @@ LEVEL_BITS = 4
 # About 10 MB in memory.
 MAX_BROADCAST_BOXES = 100_000
 
+# A position with more candidates than this in its nine cells is better served by the boxes.
+CROWDED_CELLS = 96
+
+# Cells are laid over this many degrees each way; whatever lies beyond counts as lying on the edge.
+GRID_REACH = 1024
+
 
 class NearestJoin:
-    """Finds, for any number of frames, the nearest of one set of candidates, which it reads twice.
+    """Finds, for any number of frames, the nearest of one set of candidates, which it reads once.
 
     Both sides have ``latitude`` and ``longitude``; candidates without a finite position are ignored.
-    Equally near candidates are settled by ascending ``tie_order``. With ``within``, a position only
-    meets the candidates that equal it in those columns.
+    Equally near candidates are settled by the ascending columns ``tie_order``. With ``within``, a position
+    only meets the candidates that equal it in those columns.
     """
 
     def __init__(self, candidates: DataFrame, tie_order: Sequence[str], within: Sequence[str] = ()):
-        located = candidates.where(is_located())
-        are_few = not within and 0 < located.count() <= MAX_INDEXED_POINTS
-        self._search = _SearchInTasks(located, tie_order) if are_few else _SearchByJoins(located, tie_order, within)
-
-    def attach_to(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """``rows`` with ``columns`` of their nearest candidate, which may include ``distance2``.
-
-        They are null for a row that isn't located or has no candidate.
-        """
-        return self._search.attach_to(rows, columns)
-
-
-class _SearchInTasks:
-    def __init__(self, candidates: DataFrame, tie_order: Sequence[str]):
-        self._types = {field.name: field.dataType for field in candidates.schema} | {"distance2": DoubleType()}
-        self._table = candidates.toArrow().sort_by(
-            [(name, "ascending") for name in tie_order], null_placement="at_start"
-        )
-        self._index = PointIndex(np.column_stack([self._table[name] for name in POSITION]))
-
-    def attach_to(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        index, values = self._index, {
-            name: self._table[name].combine_chunks() for name in columns if name != "distance2"
-        }
-
-        @F.arrow_udf(StructType([StructField(name, self._types[name]) for name in columns]))
-        def nearest(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-            positions = np.column_stack([part.to_numpy(zero_copy_only=False) for part in (latitude, longitude)])
-            located = np.isfinite(positions).all(axis=1)
-            found, distance2 = np.zeros(len(positions), int), np.zeros(len(positions))
-            found[located], distance2[located] = index.nearest(positions[located])
-            result = {name: column.take(pa.array(found, mask=~located)) for name, column in values.items()}
-            result["distance2"] = pa.array(distance2, mask=~located)
-            return pa.StructArray.from_arrays([result[name] for name in columns], columns)
-
-        # A generator keeps later filters from being pushed below the search and repeating it.
-        return rows.select("*", F.inline(F.array(nearest(*POSITION))))
-
-
-class _SearchByJoins:
-    """Boxes are runs of 16 along a Z-order curve, so a box's number is a prefix of its points' numbers."""
-
-    def __init__(self, candidates: DataFrame, tie_order: Sequence[str], within: Sequence[str]):
         self._within = list(within)
         self._spot = [*within, *POSITION]
         self._tie_order = list(tie_order)
-        spots = first_per_key(candidates, self._spot, tie_order)
+        spots = first_per_key(candidates.where(is_located()), self._spot, tie_order)
         along_curve = number_rows(spots.withColumn("_curve", _z_order()), [*within, "_curve", *POSITION], "_node", 0)
         self._points = along_curve.drop("_curve").withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
-        sizes = self._points.groupBy(*within).count().selectExpr("sum(count)", "count(*)", "max(count)").first()
-        self._size, self._groups, self._largest_group = (size or 1 for size in sizes)
 
-    def attach_to(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Rows at one position share one search, so a position that comes very often costs no more than another."""
-        return attach(rows, self._search(rows).selectExpr(*self._spot, *columns), self._spot)
+        quartiles = (f"approx_percentile({_on_grid(name)}, array(0.25, 0.75), 100) {name}" for name in ("_lat", "_lon"))
+        groups = self._points.groupBy(*within).agg(F.count("*").alias("size"), *map(F.expr, quartiles))
+        area_per_point = "4 * sum((_lat[1] - _lat[0]) * (_lon[1] - _lon[0])) / sum(size)"
+        figures = groups.selectExpr("sum(size)", "count(*)", "max(size)", area_per_point).first()
+        self._size, self._groups, self._largest_group, area = (figure or 1 for figure in figures)
+        # A power of two, so that no rounding can put a point in the wrong cell.
+        self._side = 2.0 ** max(round(math.log2(2 * area) / 2), -40)
 
-    def _search(self, rows: DataFrame) -> DataFrame:
-        """One row per distinct position in ``rows``, with its nearest candidate and ``distance2``."""
-        positions = spread(rows.where(is_located()).selectExpr(*self._spot).distinct(), *self._spot)
-        positions = positions.selectExpr("*", "double('inf') AS _assured")
+    def attach_to(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """``rows`` with ``columns`` of their nearest candidate, which may include ``distance2``.
+
+        They are null for a row that isn't located or has no candidate. Rows at one position share one search,
+        so a position that comes very often costs no more than another.
+        """
+        positions = rows.where(is_located()).selectExpr(*self._spot).distinct()
+        tried = self._search_cells(positions, columns)
+        settled = tried.where("_best IS NOT NULL").select(*self._spot, *(f"_best.{name}" for name in columns))
+        others = self._search_boxes(tried.where("_best IS NULL").select(*self._spot)).select(*self._spot, *columns)
+        return attach(rows, settled.union(others), self._spot)
+
+    def _search_cells(self, positions: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``_best``, the nearest candidate, where the cells around a position prove which that is."""
+        cell = [*self._within, "_y", "_x"]
+        carried = [name for name in dict.fromkeys([*self._tie_order, *columns]) if name != "distance2"]
+
+        def index(name: str) -> str:
+            return f"floor({_on_grid(name)} / {self._side!r}D)"
+
+        around = self._points
+        for axis, name in (("_y", "_lat"), ("_x", "_lon")):
+            around = around.selectExpr("*", f"explode(sequence({index(name)} - 1, {index(name)} + 1)) AS {axis}")
+        rank = F.row_number().over(Window.partitionBy(*cell).orderBy("_node"))
+        listed = around.withColumn("_rank", rank).where(F.col("_rank") <= CROWDED_CELLS + 1).groupBy(*cell)
+        lists = listed.agg(F.collect_list(F.struct("_lat", "_lon", *carried)).alias("_near"))
+
+        def measured(point: Column) -> Column:
+            north, east = F.col("latitude") - point["_lat"], F.col("longitude") - point["_lon"]
+            return F.struct((north * north + east * east).alias("distance2"), *(point[n].alias(n) for n in carried))
+
+        placed = positions.selectExpr("*", f"{index('latitude')} AS _y", f"{index('longitude')} AS _x")
+        met = attach(placed, lists.where(F.size("_near") <= CROWDED_CELLS), cell)
+        nearest = F.array(F.array_min(F.transform("_near", measured)))
+        proven = F.filter(nearest, lambda best: best["distance2"] < self._side**2)
+        return met.select(*self._spot, F.explode_outer(proven).alias("_best"))
+
+    def _search_boxes(self, positions: DataFrame) -> DataFrame:
+        """One row per position, with its nearest candidate and ``distance2``."""
+        positions = spread(positions, *self._spot).selectExpr("*", "double('inf') AS _assured")
         top = max((self._largest_group - 1).bit_length() - 1, 0) // LEVEL_BITS
         if self._within:
             pairs = attach(positions, self._level(top), self._within, "inner")
@@ -160,6 +158,10 @@ class _SearchByJoins:
         return tightened.where("at_least <= _assured").selectExpr(*self._spot, "_parent", "_assured")
 
 
+def _on_grid(name: str) -> str:
+    return f"greatest(least({name}, {GRID_REACH}D), -{GRID_REACH}D)"
+
+
 def _z_order() -> Column:
     """The position's place on a Z-order curve with steps of 2^-22 degrees, about 3 cm.
 

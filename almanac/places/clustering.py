@@ -6,40 +6,29 @@ get the same points from every run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions.numbers import is_located
 from almanac.operators.dedupe import first_per_key
 from almanac.operators.nearest import NearestJoin
-from almanac.operators.point_index import MAX_INDEXED_POINTS, PointIndex
 from almanac.schemas import POSITION
 from almanac.scratch import materialize
 
 
-def cluster_places(
-    places: DataFrame, iterations: int = 10, max_broadcast_centres: int = MAX_INDEXED_POINTS
-) -> DataFrame:
+def cluster_places(places: DataFrame, iterations: int = 10) -> DataFrame:
     """Start a centre at each province's first located place and move the centres ``iterations`` times.
 
     Returns ``centre_id`` (that place's ``row_no``), the final position, and the ``place_count`` of the
     last assignment. A place goes to the lowest of equally near centres; a centre without places stays.
+    The centres remain a table, written anew by each iteration, so there may be any number of them.
     """
     located = places.where(is_located())
     points = located.select(*POSITION)
     firsts = first_per_key(located.where("province IS NOT NULL"), ["province"], ["row_no"])
     centres = materialize(firsts.selectExpr("row_no AS centre_id", *POSITION, "0L AS place_count"))
-    count = centres.count()
-    move = _move_few_centres if count <= max_broadcast_centres else _move_many_centres
-    return move(centres, points, iterations) if count else centres
-
-
-def _move_many_centres(centres: DataFrame, points: DataFrame, iterations: int) -> DataFrame:
-    """The centres stay a table, which is written anew after each iteration."""
+    if centres.isEmpty():
+        return centres
     means = [F.avg(name).alias(name) for name in POSITION]
     for _ in range(iterations):
         assigned = NearestJoin(centres, ["centre_id"]).attach_to(points, "centre_id")
@@ -47,34 +36,3 @@ def _move_many_centres(centres: DataFrame, points: DataFrame, iterations: int) -
         unmoved = centres.withColumn("place_count", F.lit(0))
         centres = materialize(first_per_key(moved.unionByName(unmoved), ["centre_id"], ["place_count DESC"]))
     return centres
-
-
-def _move_few_centres(centres: DataFrame, points: DataFrame, iterations: int) -> DataFrame:
-    """The centres travel to the tasks and sums travel back, so the points are never shuffled."""
-    table = centres.toArrow().sort_by("centre_id")
-    positions, place_counts = np.column_stack([table[name] for name in POSITION]), np.zeros(len(table), np.int64)
-    for _ in range(iterations):
-        used, north, east, places = _sums_per_centre(points, positions)
-        positions[used] = np.column_stack([north / places, east / places])
-        place_counts[:] = 0
-        place_counts[used] = places
-    return centres.sparkSession.createDataFrame(
-        pa.table([table["centre_id"], *positions.T, place_counts], centres.columns)
-    )
-
-
-def _sums_per_centre(points: DataFrame, centres: np.ndarray) -> list[np.ndarray]:
-    """The centres that are nearest to any point, with their points' summed latitudes, longitudes and number."""
-    index, size = PointIndex(centres), len(centres)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, size))
-        for batch in batches:
-            positions = np.column_stack(batch.columns)
-            nearest, _ = index.nearest(positions)
-            sums += [np.bincount(nearest, weights, size) for weights in (*positions.T, None)]
-        used = np.flatnonzero(sums[2])
-        yield pa.RecordBatch.from_arrays([used, *sums[:, used]], ["centre", "north", "east", "places"])
-
-    partial_sums = points.mapInArrow(sum_partition, "centre bigint, north double, east double, places double")
-    return [column.to_numpy() for column in partial_sums.groupBy("centre").sum("north", "east", "places").toArrow()]

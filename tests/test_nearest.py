@@ -1,11 +1,10 @@
+import math
 import random
 
-import numpy as np
 import pytest
 
 from almanac.operators import nearest
 from almanac.operators.nearest import NearestJoin
-from almanac.operators.point_index import PointIndex
 from almanac.session import session_settings
 from tests.brute_force import distance2, is_located
 from tests.samples import INF, NAN, tuples
@@ -39,9 +38,7 @@ def by_join(frame, places, candidates, within=()):
 
 
 @pytest.mark.parametrize("count", [0, 1, 16, 17, 5000])
-@pytest.mark.parametrize("max_indexed", [0, nearest.MAX_INDEXED_POINTS], ids=["by joins", "in tasks"])
-def test_equals_trying_every_candidate(frame, monkeypatch, count, max_indexed):
-    monkeypatch.setattr(nearest, "MAX_INDEXED_POINTS", max_indexed)
+def test_equals_trying_every_candidate(frame, count):
     places, candidates = scatter(1, 120), [row for row in scatter(2, count) if row[2] != 0][:count]
     assert by_join(frame, places, candidates) == by_trying_all(places, candidates)
 
@@ -53,12 +50,10 @@ def test_within_groups_and_without_any_broadcast(spark, frame, monkeypatch):
         assert by_join(frame, places, candidates, ["zone"]) == by_trying_all(places, candidates, same_zone=True)
 
 
-def test_a_search_in_which_every_box_stays_open_is_split():
-    angles = np.linspace(0, 6.28, 20_000)
-    ring = np.column_stack([np.sin(angles), np.cos(angles)])
-    positions = np.random.default_rng(1).normal(0, 1e-9, (300, 2))
-    rows, _ = PointIndex(ring).nearest(positions)
-    assert list(rows) == [((ring - position) ** 2).sum(axis=1).argmin() for position in positions]
+def test_a_search_in_which_every_box_stays_open(frame):
+    ring = [(n, 0, math.sin(n / 500), math.cos(n / 500)) for n in range(3140)]
+    centres = [(n, 0, 1e-9 * math.sin(n), 1e-9 * math.cos(n)) for n in range(30)]
+    assert by_join(frame, centres, ring) == by_trying_all(centres, ring)
 
 
 def test_rows_without_any_position(frame):
