@@ -32,8 +32,8 @@ CONDITION_FEATURES = {
 # Below every real reading, so that the tree can split missing values off.
 MISSING_READING = -9999.0
 
-# The service has 12 codes. The bound keeps a flood of corrupt ones from blowing up the tree's statistics.
-MAX_CODES = 64
+# A tree node counts every code in every bin of every feature, which beyond this many outgrows a task's memory.
+TREE_CLASS_CAPACITY = 1024
 
 
 def correct_temperatures(pairs: DataFrame, train_before: date) -> DataFrame:
@@ -65,10 +65,11 @@ def correct_temperatures(pairs: DataFrame, train_before: date) -> DataFrame:
     return later.selectExpr(*OBSERVATION_KEY, "forecast_tc", "observed_tc", corrected)
 
 
-def predict_conditions(forecasts: DataFrame, train_before: date, max_depth: int = 8) -> DataFrame:
+def predict_conditions(forecasts: DataFrame, train_before: date) -> DataFrame:
     """Learn ``cond`` from the earlier rows that have one, and give all others a ``predicted_cond``.
 
-    The code follows from thresholds on a few measures, which is what a decision tree finds.
+    The code follows from thresholds on a few measures, which is what a decision tree finds. Every code is
+    a class of its own, and the tree grows with their number. More codes than it can hold raise ``ValueError``.
     """
     is_training = F.col("cond").isNotNull() & (F.col("forecast_datetime") < local_literal(train_before))
     readings = forecasts.selectExpr(
@@ -80,20 +81,27 @@ def predict_conditions(forecasts: DataFrame, train_before: date, max_depth: int
     training, others = rows.where(is_training), rows.where(~is_training)
 
     by_frequency = training.groupBy("cond").count().orderBy(F.desc("count"), "cond")
-    codes = [row.cond for row in by_frequency.take(MAX_CODES)]
+    codes = [row.cond for row in by_frequency.take(TREE_CLASS_CAPACITY + 1)]
+    if len(codes) > TREE_CLASS_CAPACITY:
+        raise ValueError(f"The forecasts have more than {TREE_CLASS_CAPACITY} condition codes; clean them first")
     if len(codes) < 2:
         return others.select(
             *FORECAST_KEY, "cond", F.lit(codes[0] if codes else None).cast("int").alias("predicted_cond")
         )
 
-    # Codes beyond the bound share the class of the rarest one within it.
     code_list = F.lit(codes)
-    label = F.pmod(F.array_position(code_list, F.col("cond")) - 1, len(codes)).cast("double")
+    label = (F.array_position(code_list, F.col("cond")) - 1).cast("double")
     labelled = training.select(
         "features", label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(codes)}})
     )
     tree = DecisionTreeClassifier(
-        maxDepth=max_depth, maxBins=128, minInstancesPerNode=10, seed=1, probabilityCol="", rawPredictionCol=""
+        impurity="entropy",
+        maxDepth=max(8, len(codes).bit_length() + 4),
+        maxBins=max(128, 2 * len(codes)),
+        minInstancesPerNode=5,
+        seed=1,
+        probabilityCol="",
+        rawPredictionCol="",
     )
     predicted = F.get(code_list, F.col("prediction").cast("int"))
     return tree.fit(labelled).transform(others).select(*FORECAST_KEY, "cond", predicted.alias("predicted_cond"))

@@ -127,6 +127,14 @@ def test_a_condition_rule_is_learnt_and_rows_without_measures_get_a_code(frame):
     assert tuples(predicted, "coordinate_id", "cond", "predicted_cond") == [(1, -7, 1000), (2, None, -7), (3, 4, 1000)]
 
 
+def test_each_of_many_codes_is_learnt_under_its_own_label(frame):
+    rows = [(code, datetime(2024, 1, 1), code) for code in range(70) for _ in range(20 if code < 64 else 12)]
+    rows += [(code, RUN, None) for code in range(70)]
+    forecasts = [{"coordinate_id": n, "forecast_datetime": time, "rain": float(n), "cond": cond} for n, time, cond in rows]
+    predicted = predict_conditions(frame("weather_forecast", forecasts), RUN.date())
+    assert tuples(predicted, "coordinate_id", "predicted_cond") == [(code, code) for code in range(70)]
+
+
 def test_a_stations_bias_is_learnt_despite_a_faulty_reading(frame):
     days = [datetime(2024, 1, 1) + timedelta(day) for day in range(40)]
     training = [(name, "P", day, 20.0, 20.0 + bias) for day in days for name, bias in (("warm", 3), ("cold", -3))]
