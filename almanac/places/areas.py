@@ -58,6 +58,15 @@ def apply_corrections(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
     return _with_answer(rows, geocodes, "manual", F.col("name_en"), "corrected")
 
 
+def saved_positions(places: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Each distinct ``level`` and ``name_en`` with the position that its table gets. Only districts are corrected."""
+    provinces, districts = (
+        geocode(places.select(F.lit(level).alias("level"), F.col(level).alias("name_en")).dropna().distinct(), geocodes)
+        for level in ("province", "district")
+    )
+    return provinces.withColumn("corrected", F.lit(False)).unionByName(apply_corrections(districts, geocodes))
+
+
 def assign_regions(rows: DataFrame, regions: DataFrame, province_column: str) -> DataFrame:
     """Add ``region_id``: the lowest region that lists the province exactly, else the empty text."""
     members = regions.select("id", F.explode("provinces").alias(province_column)).dropna()

@@ -106,9 +106,12 @@ WHERE kind = 'grid' AND json_type({document("body")}) IS DISTINCT FROM 'OBJECT'
 
 GEOCODED_NAMES = f"""
 WITH {_AREAS}
-SELECT name_en, coalesce(latitude, 0) AS latitude, coalesce(longitude, 0) AS longitude, origin IS NOT NULL AS geocoded
-FROM (SELECT province AS name_en FROM places UNION SELECT district FROM places)
-LEFT JOIN answers ON origin = 'geocoder' AND query_text = name_en || ', Thailand'
+SELECT level, name_en, coalesce(m.latitude, g.latitude, 0) AS latitude,
+    coalesce(m.longitude, g.longitude, 0) AS longitude, g.origin IS NOT NULL AS geocoded,
+    m.origin IS NOT NULL AS corrected
+FROM (SELECT 'province' AS level, province AS name_en FROM places UNION SELECT 'district', district FROM places)
+LEFT JOIN answers g ON g.origin = 'geocoder' AND g.query_text = name_en || ', Thailand'
+LEFT JOIN answers m ON m.origin = 'manual' AND m.query_text = name_en AND level = 'district'
 WHERE name_en IS NOT NULL"""
 
 STATION_TABLE = f"""

@@ -72,9 +72,9 @@ def grid_file_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each province and district name with its saved position, which shows the names still to be geocoded."""
+    """Each province and district name with its position, geocoded or set by hand, which shows those without one."""
     inputs = Inputs(spark, data_dir)
-    return areas.geocode(areas.names_to_geocode(inputs["places"]), inputs["geocodes"])
+    return areas.saved_positions(inputs["places"], inputs["geocodes"])
 
 
 def province_regions(spark: SparkSession, data_dir: str) -> DataFrame:
