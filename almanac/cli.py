@@ -7,33 +7,42 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almanac import tables
 from almanac.catalog import QUERIES
-from almanac.functions.times import local_now
 from almanac.plans import feed_landing, forecast_load, location_upkeep
 from almanac.plans.forecast_migration import migrate_forecasts
+from almanac.plans.forecast_run import Coverage, fetch_and_load
 from almanac.plans.location_tables import LocationTables
 from almanac.plans.observation_load import load_observations
-from almanac.plans.price_refresh import Copies, refresh_prices, refresh_range
-from almanac.plans.price_sync import DIMENSION_TABLES, table_names
-from almanac.plans.serving import copy_to_database
-from almanac.schemas import INPUT_SCHEMAS, LOCAL_ZONE
+from almanac.plans.price_refresh import Copies, refresh_prices
+from almanac.plans.serving import RULES, Target, copy_to_database
+from almanac.plans.warehouse_copy import copy_tables
+from almanac.schemas import INPUT_SCHEMAS, LOCAL_ZONE, MEASURES
 from almanac.session import build_session
 from almanac.sources.http import CallPolicy, Endpoint
 from almanac.sources.inputs import Inputs
-from almanac.sources.jdbc import Database, DatabaseTable
+from almanac.sources.jdbc import Database
 from almanac.sources.store import Run, Store
-from almanac.sources.warehouse import Warehouse
-from almanac.streaming import loads, monitors
+from almanac.sources.table import StoredTable
+from almanac.sources.warehouse import SourceTable, Warehouse
+from almanac.streaming import loads, monitors, sessions
 from almanac.streaming.landing import landed_files
 from almanac.weather import views
-from almanac.weather.locations import locations_from_sql, parse_id_list, usable_locations
+from almanac.weather.locations import (
+    DEFAULT_LOCATION_IDS,
+    locations_from_database,
+    locations_from_sql,
+    parse_id_list,
+    run_locations,
+)
 from almanac.weather.requests import DAILY, HOURLY, Horizon, plan_requests
 
 # Secrets come from the environment, so that they show in no process list.
@@ -61,7 +70,7 @@ STREAMS = {
     "prices": (loads.stream_prices, "daily_product_prices", ["dictionary"]),
     "feed-quality": (monitors.watch_feed_quality, "forecast_responses", []),
     "fetch-health": (monitors.watch_fetch_health, "forecast_responses", []),
-    "station-sessions": (monitors.watch_station_sessions, "observation_payloads", ["zone"]),
+    "station-sessions": (sessions.watch_station_sessions, "observation_payloads", ["zone"]),
 }
 
 
@@ -85,22 +94,61 @@ class Job:
         rows = Inputs(self.run.spark, self.options.inputs)[name]
         return rows.where(f"{spec.day_column} >= TIMESTAMP_NTZ '{since}'") if since else rows
 
-    def register_views(self) -> None:
+    def stored(self, name: str) -> StoredTable:
+        if not (table := self.run.store.loaded_tables().get(name)):
+            raise SystemExit(f"The store has no table {name}")
+        return table
+
+    def database(self, name: str) -> Database:
+        if not (database := Database.configured(self.run.spark, name)):
+            raise SystemExit(f"Name the database in the setting spark.almanac.{name}.url")
+        return database
+
+    def register_views(self, forecasts: str = tables.HOURLY_FORECASTS.name) -> None:
         """Make the input tables, the stored tables and the two monitoring views available to SQL by name."""
-        named = {name: table.read() for name, table in self.run.store.loaded_tables().items()}
-        if self.options.inputs:
-            named = Inputs(self.run.spark, self.options.inputs).available() | named
-        for name, rows in named.items():
-            rows.createOrReplaceTempView(f"`{name}`")
-        today = self.now.date()
-        if "weather_forecast" in named:
-            views.register_data_quality(named["weather_forecast"], today)
-            if "coordinates" in named:
-                views.register_latest_forecasts(self.read("weather_forecast", today), named["coordinates"], today)
+        inputs = Inputs(self.run.spark, self.options.inputs).available() if self.options.inputs else {}
+        sources = inputs | self.run.store.loaded_tables()
+        for name, source in sources.items():
+            (source.read() if isinstance(source, StoredTable) else source).createOrReplaceTempView(f"`{name}`")
+        if forecasts in sources:
+            views.register_data_quality(sources[forecasts], self.now.date())
+            if "coordinates" in sources:
+                views.register_latest_forecasts(sources[forecasts], sources["coordinates"], self.now.date())
+
+    def candidates(self) -> DataFrame:
+        """The locations to choose from: the coordinates, or all that a statement gives."""
+        spark, options = self.run.spark, self.options
+        if options.locations_query:
+            rows = locations_from_database(spark, self.database("locations"), options.locations_query)
+        elif options.locations_sql:
+            self.register_views()
+            rows = locations_from_sql(spark, options.locations_sql)
+        else:
+            return self["coordinates"]
+        return rows.withColumn("is_active", F.lit(True))
+
+    def forecast_service(self) -> feed_landing.ForecastService:
+        options = self.options
+        return feed_landing.ForecastService(
+            options.url,
+            os.environ.get(TOKEN_VARIABLE),
+            policy=CallPolicy(options.max_calls, options.backoff, options.timeout, options.pause, options.connections),
+            fields=options.fields,
+            wave_requests=options.wave_requests,
+        )
+
+    def warehouse(self) -> Warehouse | None:
+        database = Database.configured(self.run.spark, "warehouse")
+        return database and Warehouse(self.run.spark, database, *self.options.schemas)
+
+    @property
+    def horizon(self) -> Horizon:
+        return Horizon(self.options.hours, self.options.hours_per_request, self.options.days)
 
     @property
     def now(self) -> datetime:
-        return self.options.now or local_now(self.options.zone)
+        """The time at which the run began, also when it is resumed."""
+        return self.run.start_time(self.options.now, self.options.zone)
 
 
 def seed(job: Job) -> dict:
@@ -112,20 +160,17 @@ def seed(job: Job) -> dict:
 
 
 def fetch(job: Job) -> dict:
-    """Call the forecast service for each location and land the answers. Repeat with the same --now to resume."""
-    options = job.options
-    if options.locations_sql:
-        job.register_views()
-        candidates = locations_from_sql(job.run.spark, options.locations_sql)
-    else:
-        candidates = job["coordinates"]
-    horizon = Horizon(options.hours, options.hours_per_request, options.days)
-    requests = plan_requests(usable_locations(candidates, options.ids), [job.now], horizon)
-    policy = CallPolicy(timeout_seconds=options.timeout, pause_seconds=options.pause, connections=options.connections)
-    wanted, token = requests.where(requests["feed"] == options.feed), os.environ.get(TOKEN_VARIABLE)
-    return feed_landing.land_forecasts(
-        job.run, wanted, options.url, token, policy=policy, waves=options.waves, zone=options.zone
-    )
+    """Call one feed of the forecast service for the chosen locations and land the answers."""
+    chosen, source = run_locations(job.candidates(), job.options.ids)
+    requests = plan_requests(chosen, [job.now], job.horizon).where(F.col("feed") == job.options.feed)
+    return {**feed_landing.land_forecasts(job.run, requests, job.forecast_service(), job.options.zone), "source": source}
+
+
+def forecasts(job: Job) -> dict:
+    """Fetch both feeds for the chosen locations and load them into the hourly, mirror and ten-day tables."""
+    coverage = Coverage(job.options.ids, job.horizon, job.options.zone)
+    fetch_and_load(job.run, job.candidates(), job.now, job.forecast_service(), coverage)
+    return job.run.report("forecast_run")
 
 
 def land(job: Job) -> dict:
@@ -151,7 +196,8 @@ def load_forecasts(job: Job) -> dict:
     options = job.options
     load = forecast_load.load_hourly_forecasts if options.feed == HOURLY else forecast_load.load_ten_day_forecasts
     responses = job.read("forecast_responses", options.since)
-    return load(job.run, responses, job["coordinates"], zone=options.zone, ids=options.ids)
+    policy = CallPolicy(options.max_calls)
+    return load(job.run, responses, job["coordinates"], zone=options.zone, ids=options.ids, policy=policy)
 
 
 def observations(job: Job) -> dict:
@@ -160,17 +206,23 @@ def observations(job: Job) -> dict:
 
 
 def cycle(job: Job) -> dict:
-    """Load the active locations' hourly forecasts, check their quality and drop expired rows."""
-    responses = job.read("forecast_responses", job.options.since)
-    summary = forecast_load.run_ingest_cycle(
-        job.run, responses, job["coordinates"], job.now.date(), retention_days=job.options.keep_days
-    )
+    """Load the chosen locations' hourly forecasts, check their quality and drop expired rows."""
+    options = job.options
+    responses = job.read("forecast_responses", options.since)
+    settings = {"retention_days": options.keep_days, "ids": options.ids, "default_ids": DEFAULT_LOCATION_IDS}
+    summary = forecast_load.run_ingest_cycle(job.run, responses, job["coordinates"], job.now.date(), **settings)
     return summary.first().asDict()
 
 
 def retention(job: Job) -> dict:
-    """Delete the hourly forecasts that were loaded too long ago."""
-    return forecast_load.remove_expired(job.run, job.now.date(), job.options.keep_days)
+    """Delete the forecasts that were loaded too long ago."""
+    target = job.stored(job.options.forecasts).spec
+    return forecast_load.remove_expired(job.run, job.now.date(), job.options.keep_days, target)
+
+
+def compact(job: Job) -> dict:
+    """Rewrite the days that a stopped stream added to, without the rows that were superseded."""
+    return {"days": job.stored(job.options.table).compact()}
 
 
 def migrate(job: Job) -> dict:
@@ -189,24 +241,24 @@ def switch(job: Job) -> dict:
 def prices(job: Job) -> dict:
     """Copy the warehouse's price tables and derive translated products and prices."""
     options = job.options
-    copies = Copies(options.dimensions, **{f"skip_{stage}": True for stage in options.skip})
-    inputs, now = job, job.now
-    start, end = refresh_range(options.start, options.end, now)
-    if database := Database.configured(job.run.spark, "warehouse"):
-        inputs = Warehouse(job.run.spark, database, job, table_names(options.dimensions), start, end, *options.schemas)
-    return refresh_prices(job.run, inputs, start, end, now, copies)
+    skips = {f"skip_{stage}": True for stage in options.skip}
+    copies = Copies(options.dimensions, options.facts, options.finished, **skips)
+    return refresh_prices(job.run, job, options.start, options.end, job.now, copies, job.warehouse())
 
 
-def publish(job: Job) -> dict:
-    """Upsert a stored table, or some days of it, into the serving database."""
+def copy(job: Job) -> dict:
+    """Upsert any warehouse tables, with all their columns, into stored tables of the same names."""
     options = job.options
-    database, table = Database.configured(job.run.spark, "serving"), job.run.store.loaded_tables().get(options.table)
-    if not database:
-        raise SystemExit("Name the database in the setting spark.almanac.serving.url")
-    if not table:
-        raise SystemExit(f"The store has no table {options.table}")
-    target = DatabaseTable(job.run.spark, database, table.spec)
-    return copy_to_database(job.run, table.read(options.start, options.end), target)
+    listed = (options.dimensions, options.facts, options.finished)
+    return copy_tables(job.run, job.warehouse() or job, *listed, options.start, options.end)
+
+
+def publish(job: Job) -> dict:
+    """Load a stored table, or some days of it, into the serving database."""
+    options, table = job.options, job.stored(job.options.table)
+    spec = replace(table.spec, name=options.to or options.table, key=options.key or table.spec.key, day_column=None)
+    target = Target(job.database("serving"), spec, options.rule, options.update_columns)
+    return copy_to_database(job.run, table.read(options.start, options.end), target, options.order or table.spec.key)
 
 
 def locations(job: Job) -> dict:
@@ -228,7 +280,7 @@ def stream(job: Job) -> dict:
 
 def sql(job: Job) -> dict:
     """Run a statement over the tables and the views latest_forecasts and forecast_data_quality."""
-    job.register_views()
+    job.register_views(job.options.forecasts)
     result = job.run.spark.sql(job.options.statement)
     _show_or_save(result, job.options.output)
     return {"columns": result.columns}
@@ -253,22 +305,30 @@ def build_parser() -> argparse.ArgumentParser:
     since = {"type": date.fromisoformat, "help": "read the log only from this day on"}
     output = {"help": "new folder to write the result to, as Parquet"}
     keep_days = {"type": int, "default": forecast_load.RETENTION_DAYS}
+    max_calls = {"type": int, "default": CallPolicy.max_calls, "help": "most calls per request"}
+    forecast_table = {"default": tables.HOURLY_FORECASTS.name, "help": f"table to use, such as {loads.LIVE_FORECASTS.name}"}
 
     option = command(seed)
     option("tables", nargs="+", choices=KEPT_INPUTS)
 
-    option = command(fetch)
-    option("url", help=f"address of the service; the token is read from {TOKEN_VARIABLE}")
-    option("--feed", **feed)
-    option("--ids", **ids)
-    option("--locations-sql", help="statement that gives the locations' id, latitude and longitude")
-    option("--waves", type=int, default=1, help="how many parts to land the run in")
-    option("--hours", type=int, default=Horizon.hours)
-    option("--hours-per-request", type=int, default=Horizon.hours_per_request)
-    option("--days", type=int, default=Horizon.days)
-    option("--timeout", type=float, default=CallPolicy.timeout_seconds, help="seconds")
-    option("--pause", type=float, default=CallPolicy.pause_seconds, help="seconds between a task's requests")
-    option("--connections", type=int, help="tasks that call at the same time")
+    for work in (fetch, forecasts):
+        option = command(work)
+        option("url", help=f"address of the service; the token is read from {TOKEN_VARIABLE}")
+        option("--ids", **ids)
+        option("--locations-sql", help="Spark statement that gives the locations' id, latitude and longitude")
+        option("--locations-query", help="the same for the database in spark.almanac.locations.url to run")
+        option("--fields", type=_names, default=tuple(MEASURES), help="comma-separated measures to ask for")
+        option("--wave-requests", type=int, default=feed_landing.ForecastService.wave_requests)
+        option("--hours", type=int, default=Horizon.hours)
+        option("--hours-per-request", type=int, default=Horizon.hours_per_request)
+        option("--days", type=int, default=Horizon.days)
+        option("--max-calls", **max_calls)
+        option("--backoff", type=float, default=CallPolicy.backoff_base, help="factor by which the waits grow")
+        option("--timeout", type=float, default=CallPolicy.timeout_seconds, help="seconds")
+        option("--pause", type=float, default=CallPolicy.pause_seconds, help="seconds between a task's requests")
+        option("--connections", type=int, help="tasks that call at the same time")
+        if work is fetch:
+            option("--feed", **feed)
 
     option = command(land)
     option("service", choices=("observations", "stations", "geocoder"))
@@ -282,16 +342,22 @@ def build_parser() -> argparse.ArgumentParser:
     option("--feed", **feed)
     option("--ids", **ids)
     option("--since", **since)
+    option("--max-calls", **max_calls)
 
     option = command(observations)
     option("--since", **since)
 
     option = command(cycle)
+    option("--ids", **ids)
     option("--since", **since)
     option("--keep-days", **keep_days)
 
     option = command(retention)
     option("--keep-days", **keep_days)
+    option("--forecasts", **forecast_table)
+
+    option = command(compact)
+    option("table")
 
     command(migrate)
 
@@ -299,15 +365,26 @@ def build_parser() -> argparse.ArgumentParser:
     option("state", choices=("on", "off", "toggle"))
     option("ids", **ids)
 
-    option = command(prices)
-    option("--start", type=date.fromisoformat, help="first day, by default yesterday")
-    option("--end", type=date.fromisoformat, help="last day, by default yesterday")
-    option("--dimensions", default=DIMENSION_TABLES, help="comma-separated dimension tables")
-    option("--skip", nargs="*", default=(), choices=("dimensions", "facts", "finished"), help="copies to leave out")
-    option("--schemas", nargs=2, default=(), metavar=("SOURCE", "FINISHED"), help="schemas in the warehouse database")
+    listing = {"nargs": "*", "metavar": "NAME[:KEYS[:ORDER[:PERIOD]]]"}
+    dated = partial(SourceTable.parse, dated=True)
+    for work, usual in ((prices, Copies()), (copy, Copies((), (), ()))):
+        option = command(work)
+        option("--start", type=date.fromisoformat, help="first day; prices are by default yesterday's")
+        option("--end", type=date.fromisoformat, help="last day")
+        option("--dimensions", type=SourceTable.parse, default=usual.dimensions, **listing)
+        option("--facts", type=dated, default=usual.facts, **listing)
+        option("--finished", type=dated, default=usual.finished, **listing)
+        option("--schemas", nargs=2, default=(), metavar=("SOURCE", "FINISHED"), help="schemas in the warehouse")
+        if work is prices:
+            option("--skip", nargs="*", default=(), choices=("dimensions", "facts", "finished"))
 
     option = command(publish)
     option("table")
+    option("--to", help="name of the database table, if another")
+    option("--rule", choices=RULES, default=Target.rule, help="what to do with a key that is there already")
+    option("--key", type=_names, help="comma-separated key columns, if not the stored table's")
+    option("--order", type=_names, help="comma-separated columns that order the rows of one key")
+    option("--update-columns", type=_names, help="comma-separated columns that an update overwrites")
     option("--start", type=date.fromisoformat, help="first day")
     option("--end", type=date.fromisoformat, help="last day")
 
@@ -322,6 +399,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(sql)
     option("statement")
+    option("--forecasts", **forecast_table)
     option("--output", **output)
 
     query = commands.add_parser("query", help="Show or save a ready-made query's result, or list the queries.")
@@ -331,6 +409,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(name.strip() for name in text.split(",") if name.strip())
+
+
 def _show_or_save(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -38,10 +38,9 @@ def with_document(rows: DataFrame, shape: dict[str, Shape] | None = None) -> Dat
     """Add ``document``, the parsed ``body``, which is null unless the body is well-formed as a whole.
 
     Without a ``shape`` it is a variant of any kind. With one it is a struct and the body must be an
-    object; a part that doesn't fit is then null by itself, and a double may come as number text.
+    object; a part that doesn't fit is then null by itself, and a double may come as number text. Of a
+    repeated member name the last counts, given :func:`almanac.session.prepare_session`.
     """
-    # JSON allows a member name to repeat. The last one then counts.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Most bodies fit their shape as they are and take Spark's typed reader, which is several times
     # faster. Only those that it complains about are parsed again, by way of a variant.
     document = _as_variant("variant") if shape is None else f"coalesce({_if_fitting(shape)}, {_made_to_fit(shape)})"

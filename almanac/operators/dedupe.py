@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almanac.operators.frames import use_all_cores
+from almanac.operators.lookup import attach
+from almanac.schemas import quoted
+from almanac.scratch import materialize
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first whole row of each key by ``order``, which holds SQL sort items. Null key parts are equal.
@@ -14,15 +19,26 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     Spark plans a filter on ``row_number`` as a group limit that also runs before the shuffle. Each
     map task therefore sends one row per key, and a hot key never gathers in one task.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    rank = f"row_number() OVER (PARTITION BY {quoted(*key)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last whole row of each key; a null in ``order`` counts as earliest."""
-    return first_per_key(rows, key, [f"{name} DESC" for name in order])
+    return first_per_key(rows, key, [f"{quoted(name)} DESC" for name in order])
 
 
 def first_seen(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """The distinct combinations of ``columns``, each with the lowest ``order`` at which it appears."""
     return rows.groupBy(*columns).agg(F.min(order).alias(order))
+
+
+def without_copies(log: DataFrame, id_column: str) -> DataFrame:
+    """One row per id of a log whose rows are large, and equal wherever their ids are.
+
+    The ids alone show which rows came more than once, and only those are shuffled and sorted. Written down,
+    their list has a measured size, so that Spark broadcasts it if it is small.
+    """
+    repeated = materialize(log.groupBy(id_column).count().where("count > 1").select(id_column))
+    single = attach(use_all_cores(log, id_column), repeated, [id_column], "left_anti")
+    return single.unionByName(first_per_key(attach(log, repeated, [id_column], "left_semi"), [id_column], [id_column]))

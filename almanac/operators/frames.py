@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from almanac.functions.numbers import nan_to_null
 from almanac.functions.times import local_literal
-from almanac.schemas import AUDIT_TIMES, Schema
+from almanac.schemas import AUDIT_TIMES, Schema, quoted
 from almanac.session import SHUFFLE_PARTITIONS
 
 
@@ -24,14 +24,14 @@ def conform(rows: DataFrame, schema: Schema, sources: Mapping[str, str] | None =
 
     def source_of(name: str) -> str:
         source = (sources or {}).get(name, name)
-        return f"`{source}`" if source in present else "NULL"
+        return quoted(source) if source in present else "NULL"
 
-    return rows.selectExpr(*(f"CAST({source_of(name)} AS {kind}) AS `{name}`" for name, kind in schema.items()))
+    return rows.selectExpr(*(f"CAST({source_of(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items()))
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
@@ -51,8 +51,9 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null in every column of doubles."""
-    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
+    """Turn NaN into null in every floating-point column."""
+    floating = {name: kind for name, kind in rows.dtypes if kind in ("double", "float")}
+    return rows.withColumns({name: nan_to_null(quoted(name)).cast(kind) for name, kind in floating.items()})
 
 
 def in_date_range(rows: DataFrame, column: str, start: date | None, end: date | None) -> DataFrame:
@@ -64,7 +65,7 @@ def in_date_range(rows: DataFrame, column: str, start: date | None, end: date |
     if start is None or end is None:
         return rows
     kind = dict(rows.dtypes)[column]
-    return rows.where(f"`{column}` BETWEEN {kind} '{start.isoformat()}' AND {kind} '{end.isoformat()}'")
+    return rows.where(f"{quoted(column)} BETWEEN {kind} '{start.isoformat()}' AND {kind} '{end.isoformat()}'")
 
 
 def stack(batches: Iterable[DataFrame]) -> DataFrame:
@@ -80,3 +81,9 @@ def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     return rows.repartition(tasks, *columns)
+
+
+def use_all_cores(scan: DataFrame, column: str) -> DataFrame:
+    """A scan as it is, unless its files make fewer tasks than there are cores; then hashed over all of them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, column)

@@ -11,11 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXAMPLES_IN_ERRORS = 10
-
-
-class LookupKeyError(ValueError):
-    """A lookup table repeats a key, or lacks one that it must have."""
+from almanac.schemas import quoted
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,22 +23,5 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     """
     hidden = {name: f"_key_{name}" for name in key}
     renamed = per_key.toDF(*(hidden.get(name, name) for name in per_key.columns))
-    matches = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in hidden.items()))
+    matches = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(other)}" for name, other in hidden.items()))
     return rows.join(renamed, matches, how).drop(*hidden.values())
-
-
-def lookup_unique(rows: DataFrame, table: DataFrame, key: Sequence[str], required: bool = False) -> DataFrame:
-    """Add the other columns of ``table`` to ``rows``, after checking that its key is unique.
-
-    A miss gives nulls, or raises if the match is ``required``.
-    """
-    _refuse(table.groupBy(*key).count().where("count > 1").select(*key), "Lookup keys are ambiguous")
-    if required:
-        _refuse(attach(rows.select(*key).distinct(), table, key, "left_anti"), "Lookup keys are missing")
-    return attach(rows, table, key)
-
-
-def _refuse(keys: DataFrame, problem: str) -> None:
-    examples = keys.take(EXAMPLES_IN_ERRORS)
-    if examples:
-        raise LookupKeyError(f"{problem}, for example {[row.asDict() for row in examples]}")

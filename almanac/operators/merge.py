@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from almanac.operators.dedupe import first_per_key, last_per_key
 from almanac.operators.frames import stack
 from almanac.operators.lookup import attach
+from almanac.schemas import quoted
 
 
 def has_key(key: Sequence[str]) -> Column:
     """Whether no part of the key is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
 
 
 def upsert(
@@ -44,9 +45,9 @@ def upsert(
     if on_update or {*key, *updated} != set(stored.columns):
         merged = [_update_columns(stored, keyed, key, order, supplied, updated, on_update or {})]
     else:
-        untouched = attach(stored, keyed.selectExpr(*key).distinct(), key, "left_anti")
+        untouched = attach(stored, keyed.selectExpr(*map(quoted, key)).distinct(), key, "left_anti")
         merged = [untouched, last_per_key(keyed, key, order) if order else keyed]
-    return stack([*merged, batch.where(~has_key(key))]).selectExpr(*stored.columns)
+    return stack([*merged, batch.where(~has_key(key))]).selectExpr(*map(quoted, stored.columns))
 
 
 def _update_columns(
@@ -59,20 +60,22 @@ def _update_columns(
     on_update: Mapping[str, Column],
 ) -> DataFrame:
     """A new key is inserted from its first row; every further row of a key is a conflict."""
-    position = f"struct({', '.join(order or key)})"
-    changes = batch.groupBy(*key).agg(
-        F.expr(f"min_by(struct({', '.join([*key, *supplied])}), {position}) AS _first"),
-        F.expr(f"max_by(struct({', '.join([*key, *updated])}), {position}) AS _last"),
+    position = f"struct({quoted(*order or key)})"
+    changes = batch.groupBy(*map(quoted, key)).agg(
+        F.expr(f"min_by(struct({quoted(*key, *supplied)}), {position}) AS _first"),
+        F.expr(f"max_by(struct({quoted(*key, *updated)}), {position}) AS _last"),
         F.expr("count(*) AS _rows"),
     )
     conflicted = "_rows > if(_stored, 0, 1)"
 
     def merged(name: str) -> str:
-        inserted = f"if(_stored, {name}, {f'_first.{name}' if name in supplied else 'NULL'})"
-        return f"if({conflicted}, _last.{name}, {inserted}) AS {name}" if name in updated else f"{inserted} AS {name}"
+        column = quoted(name)
+        value = f"if(_stored, {column}, {f'_first.{column}' if name in supplied else 'NULL'})"
+        return f"if({conflicted}, _last.{column}, {value}) AS {column}" if name in updated else f"{value} AS {column}"
 
     both = stored.selectExpr("*", "true AS _stored").join(changes, list(key), "full")
-    rows = both.selectExpr(*key, *(merged(name) for name in stored.columns if name not in key), f"{conflicted} AS _hit")
+    values = (merged(name) for name in stored.columns if name not in key)
+    rows = both.selectExpr(*map(quoted, key), *values, f"{conflicted} AS _hit")
     return rows.withColumns(
         {name: F.when(rows["_hit"], value).otherwise(rows[name]) for name, value in on_update.items()}
     )
@@ -85,9 +88,13 @@ def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Seq
     return firsts.join(stored.select(*key), list(key), "left_anti").unionByName(batch.where(~has_key(key)))
 
 
-def keep_best(stored: DataFrame, batch: DataFrame, key: Sequence[str], preference: Sequence[str]) -> DataFrame:
-    """One row per key from both frames: the first by ``preference``, over columns that are stored too.
+def improvements(stored: DataFrame, batch: DataFrame, key: Sequence[str], preference: Sequence[str]) -> DataFrame:
+    """The batch's first row of each key by ``preference``, where it comes before all stored rows of that key.
 
-    Since stored rows compete on equal terms, neither the order of batches nor a replay matters.
+    Since stored rows compete on equal terms and win ties, neither the order of batches nor a replay matters.
+    Of ``stored``, only the key and the columns of ``preference`` are read.
     """
-    return first_per_key(stored.unionByName(batch.selectExpr(*stored.columns)), key, preference)
+    ranked_by = [item.split()[0] for item in preference]
+    rivals = stored.select(*key, *ranked_by).join(batch.select(*key).distinct(), list(key), "left_semi")
+    contest = stack([batch.selectExpr("*", "true AS _is_new"), rivals])
+    return first_per_key(contest, key, [*preference, "_is_new NULLS FIRST"]).where("_is_new").drop("_is_new")

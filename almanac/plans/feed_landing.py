@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions.documents import with_document
 from almanac.functions.numbers import parse_number
 from almanac.functions.times import local_time_of
-from almanac.operators.dedupe import last_per_key
+from almanac.operators.dedupe import last_per_key, without_copies
 from almanac.operators.lookup import attach
-from almanac.operators.numbering import continue_ids
+from almanac.operators.numbering import number_rows
 from almanac.places.areas import geocoder_query, names_to_geocode
-from almanac.schemas import LOCAL_ZONE
+from almanac.schemas import LOCAL_ZONE, MEASURES
 from almanac.scratch import materialize, scratch_scope
 from almanac.sources.files import read_documents
-from almanac.sources.http import CallPolicy, Client, Endpoint, WebClient, bearer, call_service
+from almanac.sources.http import ANSWERED, CallPolicy, Client, Endpoint, WebClient, bearer, call_service
 from almanac.sources.store import Run
 from almanac.sources.table import StoredTable
 from almanac.tables import FORECAST_RESPONSES, GEOCODES, OBSERVATION_PAYLOADS, SOURCE_FILES
 from almanac.weather.requests import as_service_requests
-from almanac.weather.responses import ANSWERED, FETCH, REQUEST
+from almanac.weather.responses import FETCH, REQUEST
 
 log = logging.getLogger(__name__)
 
@@ -35,46 +38,76 @@ STATION_POLICY = CallPolicy(timeout_seconds=300, connections=1)
 GEOCODER_POLICY = CallPolicy(max_calls=5, pause_seconds=1, connections=1)
 
 
+@dataclass(frozen=True)
+class ForecastService:
+    """Where and how the forecasts are asked for. ``{feed}`` in the address stands for ``hourly`` or ``daily``.
+
+    Answers are landed in waves of about ``wave_requests`` requests, so a stop costs the calls of only one.
+    """
+
+    url: str
+    token: str | None = field(repr=False)
+    client: Client = WebClient()
+    policy: CallPolicy = CallPolicy()
+    fields: Sequence[str] = tuple(MEASURES)
+    wave_requests: int = 10_000
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.fields) - set(MEASURES):
+            raise ValueError(f"The forecast tables have no place for the fields {sorted(unknown)}")
+
+    @property
+    def has_token(self) -> bool:
+        return bool(self.token and self.token.strip())
+
+
+@scratch_scope()
 def land_forecasts(
-    run: Run,
-    requests: DataFrame,
-    url: str,
-    token: str | None,
-    client: Client = WebClient(),
-    policy: CallPolicy = CallPolicy(),
-    waves: int = 1,
-    zone: str = LOCAL_ZONE,
+    run: Run, requests: DataFrame, service: ForecastService, zone: str = LOCAL_ZONE, end_at_failure: bool = False
 ) -> dict:
     """Send the planned requests that aren't in the response log yet, and append every call to it.
 
-    ``{feed}`` in the address stands for ``hourly`` or ``daily``. Without a token the run is skipped. A
-    long run can be landed in several ``waves``, so that a stop costs the calls of only one.
+    Without a token the run is skipped. With ``end_at_failure``, a fetch's requests go out in time order
+    and none follows one that failed, since the load would discard it.
     """
-    if not (token and token.strip()):
+    if not service.has_token:
         log.warning("Skipping the forecast fetch: there is no token")
         return {"calls": 0, "answered": 0}
 
     table = run.table(FORECAST_RESPONSES)
-    endpoint = Endpoint(url, {"Accept": "application/json", "Authorization": bearer(token)})
+    endpoint = Endpoint(service.url, {"Accept": "application/json", "Authorization": bearer(service.token)})
+    # A wave holds whole fetches and lands whole, so a fetch that ended early is known by any of its calls.
+    unit, sending = (FETCH, {"series": FETCH, "order": REQUEST}) if end_at_failure else (REQUEST, {})
+    landed = table.read_around(requests).select(*unit).distinct()
+    outstanding = attach(requests, landed, unit, "left_anti").withColumn("draw", F.hash(*FETCH).cast("long") + 2**31)
+    outstanding = materialize(outstanding.sortWithinPartitions("draw"))
+    waves = math.ceil(outstanding.count() / service.wave_requests)
 
     @scratch_scope()
-    def land(wanted: DataFrame) -> tuple[int, int]:
-        landed = table.read_around(wanted).select(*REQUEST).distinct()
-        outstanding = as_service_requests(attach(wanted, landed, REQUEST, "left_anti"))
-        calls = materialize(call_service(outstanding, endpoint, client, policy, zone))
+    def land(wave: int) -> tuple[int, int]:
+        wanted = outstanding.where(F.col("draw").between(2**32 * wave // waves, 2**32 * (wave + 1) // waves - 1))
+        asked = as_service_requests(wanted, service.fields)
+        calls = materialize(call_service(asked, endpoint, service.client, service.policy, zone, **sending))
         made, recorded, answered = calls.selectExpr("count(*)", "count(log_id)", f"count_if({IS_ANSWERED})").first()
         if recorded < made:
-            table.append(continue_ids(calls, [*REQUEST, "attempt"], table.read(), "response_id"))
-        elif made:
+            _append_numbered(table, calls, [*REQUEST, "attempt"])
+        else:
             table.append(calls.withColumnRenamed("log_id", "response_id"))
         return made, answered
 
-    wave_of_request = F.pmod(F.xxhash64(*FETCH), waves)
-    parts = [requests.where(wave_of_request == wave) for wave in range(waves)] if waves > 1 else [requests]
-    made, answered = map(sum, zip(*map(land, parts)))
+    made, answered = map(sum, zip((0, 0), *map(land, range(waves))))
     return run.complete("forecast_fetch", {"calls": made, "answered": answered})
 
 
+def recorded_answers(answers: DataFrame, service: str, policy: CallPolicy) -> DataFrame:
+    """Each ``request`` to a service in a recording, with what a ``ReplayClient`` is to answer in ``recorded``."""
+    attempt = "row_number() OVER (PARTITION BY request ORDER BY answer_id) AS attempt"
+    calls = without_copies(answers.where(F.col("service") == service), "answer_id").selectExpr("*", attempt)
+    answer = F.struct(F.col("answer_id").alias("log_id"), "status", "error", "received_at", "content_type", "body")
+    allowed = calls.where(F.col("attempt") <= policy.max_calls)
+    return allowed.groupBy("request").agg(F.sort_array(F.collect_list(answer)).alias("recorded"))
+
+
 def geocoder_queries(places: DataFrame) -> DataFrame:
     """The distinct ``query_text`` of the provinces and districts in a place list."""
     return names_to_geocode(places).select(geocoder_query("name_en").alias("query_text"))
@@ -86,18 +119,21 @@ def land_geocodes(
 ) -> dict:
     """Ask the geocoder each ``query_text`` that it hasn't answered yet, and save its first hit.
 
-    "Not found" is saved too, as a null position. A call that failed is not, so the next run asks again.
+    "Not found" is saved too, as a null position. A call that failed or gave no JSON array is not, so the next
+    run asks again.
     """
     table = run.table(GEOCODES)
     answered = table.read().where("origin = 'geocoder'").select("query_text").distinct()
     requests = queries.join(answered, "query_text", "left_anti").selectExpr(
         "*", "map('q', query_text, 'format', 'json', 'limit', '1') AS parameters"
     )
-    answers = _answers(run, "geocoder", call_service(requests, geocoder, client, policy)).select(
+    hits = F.try_variant_get("document", "$", "array<struct<lat string, lon string>>")
+    calls = with_document(call_service(requests, geocoder, client, policy)).withColumn("hits", hits).drop("document")
+    answers = _answers(run, "geocoder", calls, F.isnotnull("hits")).select(
         F.lit("geocoder").alias("origin"),
         "query_text",
-        parse_number("get_json_object(body, '$[0].lat')").alias("latitude"),
-        parse_number("get_json_object(body, '$[0].lon')").alias("longitude"),
+        parse_number("get(hits, 0).lat").alias("latitude"),
+        parse_number("get(hits, 0).lon").alias("longitude"),
     )
     return run.complete("geocoder", _append_numbered(table, answers, ["query_text"]))
 
@@ -105,7 +141,7 @@ def land_geocodes(
 def one_poll(spark: SparkSession, parameters: Mapping[str, str] | None = None) -> DataFrame:
     """A single request, for the services that answer for all stations at once."""
     query = F.create_map(*(F.lit(part) for pair in (parameters or {}).items() for part in pair))
-    return spark.sql("SELECT 1 AS poll_no").withColumn("parameters", query.cast("map<string, string>"))
+    return spark.sql("SELECT 'poll' AS request").withColumn("parameters", query.cast("map<string, string>"))
 
 
 @scratch_scope()
@@ -120,7 +156,7 @@ def land_observations(
     """Poll the observation feed and append its answers, with their content types, to the payload log."""
     calls = call_service(polls, feed, client, policy, zone)
     answers = _answers(run, "observation", calls).withColumnRenamed("received_at", "fetched_at")
-    landed = _append_numbered(run.table(OBSERVATION_PAYLOADS), answers, ["fetched_at", "poll_no"])
+    landed = _append_numbered(run.table(OBSERVATION_PAYLOADS), answers, ["fetched_at", "request"])
     return run.complete("observation_feed", landed)
 
 
@@ -130,9 +166,9 @@ def land_station_lists(
 ) -> dict:
     """Poll the station-list service and append its answers to the source files."""
     files = _answers(run, "station_list", call_service(polls, service, client, policy)).selectExpr(
-        "'stations' AS kind", "concat('stations/', date(received_at), '/', poll_no) AS file_path", "body", "poll_no"
+        "'stations' AS kind", "concat('stations/', date(received_at), '/', request) AS file_path", "body", "request"
     )
-    return run.complete("station_lists", _append_numbered(run.table(SOURCE_FILES), files, ["poll_no"]))
+    return run.complete("station_lists", _append_numbered(run.table(SOURCE_FILES), files, ["request"]))
 
 
 @scratch_scope()
@@ -140,13 +176,15 @@ def land_files(run: Run, kind: str, path: str) -> dict:
     """Append the files under ``path`` to the source files, oldest first, unless they are landed as they are.
 
     ``kind`` is ``grid``, ``stations`` or ``mapping``. A file that was edited is landed again, as the newest.
+    Files that aren't valid text are listed in the run.
     """
     table = run.table(SOURCE_FILES)
     digest = F.expr("sha2(body, 256) AS digest")
     of_kind = table.read().where(F.col("kind") == kind).select("file_id", "file_path", digest)
     landed = last_per_key(of_kind, ["file_path"], ["file_id"])
-    files = read_documents(run.spark, path).select("*", F.lit(kind).alias("kind"), digest)
-    changed = files.join(landed, ["file_path", "digest"], "left_anti")
+    files = materialize(read_documents(run.spark, path)).select("*", F.lit(kind).alias("kind"), digest)
+    run.set_aside(f"undecodable_{kind}_files", files.where("body IS NULL").select("file_path"))
+    changed = files.where("body IS NOT NULL").join(landed, ["file_path", "digest"], "left_anti")
     return run.complete(f"{kind}_files", _append_numbered(table, changed, ["modified_at", "file_path"]))
 
 
@@ -154,7 +192,8 @@ def land_files(run: Run, kind: str, path: str) -> dict:
 def land_payload_files(run: Run, path: str, zone: str = LOCAL_ZONE) -> dict:
     """Append saved answers of the observation feed to the payload log; one is JSON if its name ends that way.
 
-    Landing a file twice does no harm, since each observation is stored once.
+    Landing a file twice does no harm, since each observation is stored once. One that isn't valid text lands
+    without a body, and the load lists it as malformed.
     """
     payloads = read_documents(run.spark, path).select(
         "file_path",
@@ -166,16 +205,15 @@ def land_payload_files(run: Run, path: str, zone: str = LOCAL_ZONE) -> dict:
     return run.complete("payload_files", landed)
 
 
-def _answers(run: Run, service: str, calls: DataFrame) -> DataFrame:
+def _answers(run: Run, service: str, calls: DataFrame, is_readable: Column | bool = True) -> DataFrame:
     """Make the calls once, list those that failed, and return the answered ones."""
-    calls = materialize(calls)
-    run.set_aside(f"failed_{service}_calls", calls.where(f"NOT {IS_ANSWERED}"))
-    return calls.where(IS_ANSWERED)
+    calls, succeeded = materialize(calls), F.expr(f"{IS_ANSWERED} AND body IS NOT NULL") & is_readable
+    run.set_aside(f"failed_{service}_calls", calls.where(~succeeded))
+    return calls.where(succeeded)
 
 
 def _append_numbered(table: StoredTable, rows: DataFrame, order: Sequence[str]) -> dict:
-    """Append to a log whose first column is the position in it."""
-    numbered = continue_ids(rows, order, table.read(), next(iter(table.spec.schema)))
-    if landed := numbered.count():
-        table.append(numbered)
-    return {"landed": landed}
+    """Append to a log, continuing its positions."""
+    numbered = number_rows(rows, order, table.spec.id_column, table.highest_id() + 1)
+    table.append(numbered)
+    return {"landed": numbered.count()}

@@ -12,7 +12,7 @@ from almanac.functions.numbers import is_located
 from almanac.functions.times import local_literal
 from almanac.operators.dedupe import first_per_key
 from almanac.operators.frames import with_defaults
-from almanac.operators.numbering import max_id, number_rows
+from almanac.operators.numbering import number_rows
 from almanac.schemas import AUDIT_TIMES, POSITION
 from almanac.sources.table import StoredTable
 from almanac.weather.locations import Ids, restrict
@@ -36,7 +36,7 @@ def _update_flag(table: StoredTable, ids: Ids, flag: Column, run_time: datetime)
 
 def add_locations(table: StoredTable, batch: DataFrame, order: Sequence[str], run_time: datetime) -> DataFrame:
     """Append locations with the next ids, filling an omitted flag and audit times. Returns them as stored."""
-    last_id = max_id(table.create().read())
+    last_id = table.create().highest_id()
     defaults = {"is_active": F.lit(True), **dict.fromkeys(AUDIT_TIMES, local_literal(run_time))}
     table.append(with_defaults(number_rows(batch, order, "id", last_id + 1), defaults))
     return table.read().where(F.col("id") > last_id)

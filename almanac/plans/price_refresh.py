@@ -9,38 +9,32 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from almanac.functions.times import local_now
-from almanac.plans.price_sync import DIMENSION_TABLES, copy_date_range, copy_dimensions
+from almanac.plans.price_sync import DIMENSION_TABLES, copy_dimensions, table_names
 from almanac.plans.price_tables import derive_product_prices, derive_products, load_dictionary
-from almanac.schemas import TableSpec
+from almanac.plans.warehouse_copy import copy_tables
 from almanac.scratch import scratch_scope
 from almanac.session import run_together
 from almanac.sources.inputs import TablesByName
 from almanac.sources.store import Run, Store
+from almanac.sources.warehouse import SourceTable, Warehouse
 from almanac.tables import DICTIONARY, FINISHED_PRICES, PRICE_FACTS, PRODUCT_PRICES, PRODUCTS
 
 
 @dataclass(frozen=True)
 class Copies:
-    """Which warehouse tables a refresh copies. A fact or finished table is read from the input of its name."""
+    """Which warehouse tables a refresh copies."""
 
-    dimensions: str | Sequence[str] = DIMENSION_TABLES
-    facts: Sequence[TableSpec] = (PRICE_FACTS,)
-    finished: Sequence[TableSpec] = (FINISHED_PRICES,)
+    dimensions: Sequence[SourceTable] = tuple(map(SourceTable, table_names(DIMENSION_TABLES)))
+    facts: Sequence[SourceTable] = (SourceTable.parse(PRICE_FACTS.name, dated=True),)
+    finished: Sequence[SourceTable] = (SourceTable.parse(FINISHED_PRICES.name, dated=True),)
     skip_dimensions: bool = False
     skip_facts: bool = False
     skip_finished: bool = False
 
-    @property
-    def dated_tables(self) -> list[TableSpec]:
-        """The tables that are copied by date range, facts first."""
-        return [*(() if self.skip_facts else self.facts), *(() if self.skip_finished else self.finished)]
-
-
-def refresh_range(start: date | None, end: date | None, run_time: datetime) -> tuple[date, date]:
-    """The days that a refresh covers. Either bound defaults to the day before the run."""
-    yesterday = run_time.date() - timedelta(days=1)
-    return start or yesterday, end or yesterday
+    def wanted(self) -> tuple[list[SourceTable], ...]:
+        """The dimensions, facts and finished tables that aren't skipped."""
+        skips = (self.skip_dimensions, self.skip_facts, self.skip_finished)
+        return tuple([] if skip else list(own) for skip, own in zip(skips, (self.dimensions, self.facts, self.finished)))
 
 
 @scratch_scope()
@@ -51,24 +45,27 @@ def refresh_prices(
     end: date | None = None,
     run_time: datetime | None = None,
     copies: Copies = Copies(),
+    warehouse: Warehouse | None = None,
 ) -> dict[str, int]:
     """Copy dimensions, facts and finished prices, load the dictionary, then derive products and their prices.
 
-    Either bound defaults to the day before the run. A stage that fails leaves its table as it was and
-    stops the later ones; given the same run again, the refresh carries on from there. Returns the rows
-    submitted per table.
-    """
-    run_time = run_time or local_now()
-    start, end = refresh_range(start, end, run_time)
+    The tables come from the ``warehouse``, or without one from their extracts among the ``inputs``. Either
+    bound defaults to the day before the run. Returns the rows submitted per table.
 
-    def copy(spec: TableSpec) -> dict[str, int]:
-        return copy_date_range(run, inputs[spec.name], spec, start, end)
+    A stage that fails leaves its table as it was and stops the later ones. Given the same run again, at any
+    later time, the refresh keeps the time, range and tables that it began with and ends as an unbroken one would.
+    """
+    run_time = run.start_time(run_time)
+    yesterday = run_time.date() - timedelta(days=1)
+    start, end = (date.fromisoformat(run.setting(*bound, yesterday)) for bound in (("start", start), ("end", end)))
+    run.setting("tables", copies.wanted(), None)
+    dimensions, facts, finished = copies.wanted()
 
     submitted: dict[str, int] = {}
-    if not copies.skip_dimensions:
-        submitted |= run.once("dimensions", lambda: copy_dimensions(run, inputs["price_dimensions"], copies.dimensions))
-    for spec in copies.dated_tables:
-        submitted |= run.once(spec.name, partial(copy, spec))
+    if dimensions and not warehouse:
+        names, dimensions = [table.name for table in dimensions], []
+        submitted |= run.once("dimensions", lambda: copy_dimensions(run, inputs["price_dimensions"], names))
+    submitted |= copy_tables(run, warehouse or inputs, dimensions, facts, finished, start, end)
     submitted |= run.once(DICTIONARY.name, lambda: load_dictionary(run, inputs["source_files"]))
 
     sources = (run, run.table(FINISHED_PRICES).read(start, end), run.table(DICTIONARY).read(), start, end, run_time)

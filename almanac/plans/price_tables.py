@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from almanac.operators.frames import conform, in_date_range, stamp
 from almanac.operators.merge import upsert
-from almanac.operators.numbering import max_id
 from almanac.prices.dictionary import dictionary_records, translations
 from almanac.prices.products import as_product_prices, numbered_quotes, product_descriptions
 from almanac.scratch import materialize, scratch_scope
@@ -64,10 +63,10 @@ def derive_product_prices(
 
     A price that is loaded again is replaced whole and so gets a new id, unless ``stable_ids`` is set.
     """
-    table = run.table(PRODUCT_PRICES)
+    table = run.table_to_load(PRODUCT_PRICES)
     quotes, units = run_together(
         run.spark,
-        lambda: numbered_quotes(in_date_range(prices, "date_time", start, end), first_id=max_id(table.read()) + 1),
+        lambda: numbered_quotes(in_date_range(prices, "date_time", start, end), first_id=table.highest_id() + 1),
         # However large the dictionary, its units are few. Once measured, they cost the prices no shuffle.
         lambda: materialize(translations(dictionary, "unit")),
     )

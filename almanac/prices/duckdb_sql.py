@@ -245,3 +245,47 @@ PRICES_TO_PREDICT = f"""
 WITH {_CLOSING}
 SELECT product_id, date, price, lag(price) OVER series AS previous_price FROM closing {_SERIES}
 QUALIFY date >= '2024-01-01' AND previous_price IS NOT NULL"""
+
+_COPY_RANGE = "BETWEEN TIMESTAMP '1995-01-01' AND TIMESTAMP '2024-01-30'"
+
+
+def _without_nan(*names: str) -> str:
+    return f"* REPLACE ({', '.join(f'if(isnan({name}), NULL, {name}) AS {name}' for name in names)})"
+
+
+COPIED_TABLES = f"""
+SELECT 'customer' AS table_name, {_without_nan("c_acctbal")} FROM customer
+UNION ALL BY NAME SELECT 'part' AS table_name, {_without_nan("p_retailprice")} FROM part
+UNION ALL BY NAME (
+    SELECT 'orders' AS table_name, {_without_nan("o_totalprice")} FROM orders WHERE o_orderdate {_COPY_RANGE}
+    QUALIFY o_custkey IS NULL OR o_orderkey = max(o_orderkey) OVER (PARTITION BY o_orderdate, o_custkey))
+UNION ALL BY NAME (
+    SELECT 'fact_daily_prices' AS table_name, {_without_nan("min_price", "max_price", "avg_price")}
+    FROM fact_daily_prices WHERE price_date {_COPY_RANGE}
+    QUALIFY product_id IS NULL OR row_seq = max(row_seq) OVER (PARTITION BY price_date, product_id))"""
+
+DIMENSIONS_BY_CONFLICT_RULE = """
+WITH RECURSIVE keyed AS (FROM price_dimensions WHERE id IS NOT NULL),
+ends AS (
+    SELECT *, first(name_en) OVER newest AS last_name, first(snapshot_date) OVER newest AS last_date FROM keyed
+    WINDOW newest AS (PARTITION BY dim_table, id ORDER BY snapshot_date DESC, row_seq DESC)
+    QUALIFY lead(row_seq) OVER newest IS NULL
+),
+snapshots AS (
+    SELECT dim_table, snapshot_date, list(id) AS ids, rank() OVER (PARTITION BY dim_table ORDER BY snapshot_date) AS turn
+    FROM keyed GROUP BY dim_table, snapshot_date
+),
+inserts AS (
+    SELECT DISTINCT dim_table, 0::BIGINT AS turn, NULL::DATE AS snapshot_date, false AS taken, []::VARCHAR[] AS held
+    FROM snapshots
+    UNION ALL
+    SELECT dim_table, s.turn, s.snapshot_date, len(ids) = list_unique(ids) AND NOT list_has_any(ids, held) AS fits,
+        if(fits, held || ids, held)
+    FROM inserts i JOIN snapshots s USING (dim_table) WHERE s.turn = i.turn + 1
+)
+SELECT 'skip' AS rule, * EXCLUDE (last_name, last_date) FROM ends
+UNION ALL SELECT 'update', * EXCLUDE (last_name, last_date) REPLACE (last_name AS name_en, last_date AS snapshot_date)
+FROM ends
+UNION ALL SELECT 'insert', * FROM keyed SEMI JOIN (FROM inserts WHERE taken) USING (dim_table, snapshot_date)
+UNION ALL SELECT 'replace', * FROM keyed k
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM price_dimensions d WHERE d.dim_table = k.dim_table)"""

@@ -6,7 +6,9 @@ choose other settings or keep the tables, call the functions that they call.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,14 @@ from almanac.operators.frames import no_rows, stack
 from almanac.plans import price_sync, price_tables
 from almanac.plans.checked_writes import append_batches
 from almanac.plans.price_refresh import priced_products, refresh_prices
-from almanac.plans.serving import copy_to_database
+from almanac.plans.serving import RULES, Target, copy_to_database
+from almanac.plans.warehouse_copy import copy_table, copy_tables
 from almanac.prices import audits, dictionary, models, products, series, sketches
+from almanac.session import run_together
 from almanac.sources.inputs import Inputs
-from almanac.sources.jdbc import Database, DatabaseTable
+from almanac.sources.jdbc import Database
 from almanac.sources.store import Store
+from almanac.sources.warehouse import SourceTable
 from almanac.tables import (
     DICTIONARY,
     DIMENSION,
@@ -50,6 +55,10 @@ def _closing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.closing_rows(_prices(spark, data_dir))
 
 
+def _serving_database(spark: SparkSession) -> Database:
+    return Database.configured(spark, "serving") or Database.embedded(spark)
+
+
 # Loads
 
 
@@ -79,18 +88,32 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving fact table after two runs whose date ranges overlap."""
     facts, store = Inputs(spark, data_dir)["fact_daily_prices"], Store.scratch(spark)
-    price_sync.copy_date_range(store.run("facts"), facts, PRICE_FACTS, FACTS_START, date(2024, 1, 20))
-    price_sync.copy_date_range(store.run("facts"), facts, PRICE_FACTS, date(2024, 1, 15), AS_OF)
-    return store.table(PRICE_FACTS).read()
+    table = SourceTable.parse(PRICE_FACTS.name, dated=True)
+    copy_table(store.run("facts"), facts, table, FACTS_START, date(2024, 1, 20))
+    copy_table(store.run("facts"), facts, table, date(2024, 1, 15), AS_OF)
+    return store.table(PRICE_FACTS).read().drop("row_seq")
 
 
 def sync_gold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving copy of the finished prices after upserting the season into it."""
     run = Store.scratch(spark).run("finished_prices")
-    price_sync.copy_date_range(run, _prices(spark, data_dir), FINISHED_PRICES, SEASON_START, AS_OF)
+    copy_table(run, _prices(spark, data_dir), SourceTable.parse(FINISHED_PRICES.name, dated=True), SEASON_START, AS_OF)
     return run.table(FINISHED_PRICES).read().drop("row_seq")
 
 
+def copy_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving copies of two dimensions and two fact tables, each with its own columns, stacked."""
+    dimensions = [SourceTable("customer", ("c_custkey",)), SourceTable("part", ("p_partkey",))]
+    facts = [
+        SourceTable("orders", ("o_orderdate", "o_custkey"), "o_orderdate", ("o_orderkey",), period="month"),
+        SourceTable(PRICE_FACTS.name, PRICE_FACTS.key, "price_date", ("row_seq",)),
+    ]
+    store = Store.scratch(spark)
+    copied = copy_tables(store.run("copy"), Inputs(spark, data_dir), dimensions, facts, (), date(1995, 1, 1), AS_OF)
+    tables = store.tables()
+    return stack(tables[name].read().select(F.lit(name).alias("table_name"), "*") for name in copied)
+
+
 def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of price facts, whether it could be appended whole under the table's unique key."""
     run = Store.scratch(spark).run("append_facts")
@@ -103,11 +126,29 @@ def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the serving database holds after a load of the facts as first stated and a load of their restatements."""
     facts, store = Inputs(spark, data_dir)["fact_daily_prices"], Store.scratch(spark)
-    table = DatabaseTable(spark, Database.configured(spark, "serving") or Database.embedded(spark), PRICE_FACTS)
+    target = Target(_serving_database(spark), PRICE_FACTS)
     first_stated = first_per_key(facts, PRICE_FACTS.key, ["row_seq"])
     for load in (first_stated, facts.join(first_stated, "row_seq", "left_anti")):
-        copy_to_database(store.run("serving_database"), load, table, ["row_seq"])
-    return table.read(FACTS_START, AS_OF)
+        copy_to_database(store.run("serving_database"), load, target, ["row_seq"])
+    return target.table(spark).read(FACTS_START, AS_OF)
+
+
+def serving_conflict_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the serving database holds after every dimension's snapshots were loaded under each conflict rule."""
+    extracts, store = Inputs(spark, data_dir)["price_dimensions"], Store.scratch(spark)
+    dimensions = price_sync.snapshot_dates(extracts)
+
+    def load_under(rule: str) -> DataFrame:
+        database, held = _serving_database(spark), [no_rows(spark, DIMENSION_SNAPSHOT.schema)]
+        for name, days in dimensions.items():
+            spec = replace(DIMENSION_SNAPSHOT, name=f"{name}_{rule}", key=DIMENSION.key)
+            target = Target(database, spec, rule, update_columns=["name_en", "snapshot_date"])
+            for day in days:
+                copy_to_database(store.run(spec.name), price_sync.snapshot(extracts, name, day), target, ["row_seq"])
+            held.append(target.table(spark).read())
+        return stack(held).select(F.lit(rule).alias("rule"), "*")
+
+    return stack(run_together(spark, *(partial(load_under, rule) for rule in RULES)))
 
 
 def load_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

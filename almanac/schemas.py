@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from typing import Literal
 
 Schema = Mapping[str, str]
 
@@ -16,12 +17,20 @@ LOCAL_ZONE = "Asia/Bangkok"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declared schema, its unique key, and the key column whose date partitions it."""
+    """A table's declared schema and unique key.
+
+    The date of ``day_column``, a key column, partitions it, with one partition per ``period``: a day, month or
+    year. The highest value of ``id_column`` is kept at hand. In a table that streams revise, ``preference`` holds
+    the SQL sort items that put the best row of a key first.
+    """
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
     day_column: str | None = None
+    period: Literal["day", "month", "year"] = "day"
+    id_column: str | None = None
+    preference: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.key and self.day_column and self.day_column not in self.key:
@@ -31,10 +40,22 @@ class TableSpec:
         """The same table under another name."""
         return replace(self, name=name)
 
+    def widened_by(self, other: TableSpec) -> TableSpec:
+        """This table with the further columns of ``other``, which must agree with it in all else."""
+        widened = replace(self, schema={**self.schema, **other.schema})
+        if widened != replace(other, schema={**other.schema, **self.schema}):
+            raise ValueError(f"The table {self.name} is stored with another key, layout or column type")
+        return widened
+
+
+def quoted(*names: str) -> str:
+    """Column names as SQL, whatever characters they hold."""
+    return ", ".join(f"`{name.replace('`', '``')}`" for name in names)
+
 
 def ddl(schema: Schema) -> str:
     """The schema as the text that Spark's readers accept."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
 def typed(kind: str, names: Iterable[str]) -> dict[str, str]:
@@ -135,4 +156,12 @@ INPUT_SCHEMAS: dict[str, Schema] = {
     "geocodes": {"geocode_id": "bigint", "origin": "string", "query_text": "string", **POSITION},
     "source_files": {"file_id": "bigint", "kind": "string", "file_path": "string", "body": "string"},
     "regions": {"id": "string", "name_en": "string", "name_th": "string", "provinces": "array<string>"},
+    "service_answers": {
+        "answer_id": "bigint",
+        **typed("string", ("service", "request")),
+        "received_at": "timestamp_ntz",
+        "status": "int",
+        **typed("string", ("error", "content_type")),
+        "body": "binary",
+    },
 }

@@ -13,7 +13,12 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# What results depend on: JSON allows a member name to repeat, and the last one then counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SESSION_DEFAULTS = {
+    **REQUIRED_SETTINGS,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -43,6 +48,12 @@ def build_session(
     return spark
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Give the settings that results depend on to a session that :func:`build_session` didn't start."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.schemas import Schema, ddl
+from almanac.sources.charsets import decode_body
 from almanac.sources.filesystem import Location
 
 # RFC 4180: a quote is escaped by another, and white space belongs to the cell.
@@ -17,9 +19,18 @@ UNUSED_NULL_TEXT = "\ufdd0\ufdd1"
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: ``file_path``, ``modified_at`` and the whole text as ``body``."""
+    """One row per file under ``path``: ``file_path``, ``modified_at`` and the whole text as ``body``.
+
+    A file is UTF-8 unless its XML declaration says otherwise. If it isn't valid as such, ``body`` is null.
+    """
+
+    @F.arrow_udf("string")
+    def decoded(contents: pa.Array) -> pa.Array:
+        return pa.array(map(decode_body, contents.to_pylist()), pa.string())
+
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr("path AS file_path", "modificationTime AS modified_at", "string(content) AS body")
+    named = files.selectExpr("path AS file_path", "modificationTime AS modified_at", "content AS body")
+    return named.withColumn("body", decoded("body"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -41,10 +41,6 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
         return [self / entry.getPath().getName() for entry in entries]
 
-    def size(self) -> int:
-        """The bytes in the file, or in all files under the folder; 0 if it is missing."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
-
     def write_note(self, note: Any) -> None:
         """Write a small value as a JSON file."""
         stream = self._file_system.create(self._hadoop_path, True)
@@ -65,10 +61,18 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename the file or folder to a path that doesn't exist yet."""
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Can't move {self.path} to {target.path}")
+
     def make_subfolder(self, label: str) -> OwnFolder:
         """Create a folder in this one, under a name that nothing else has."""
         folder = OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
-        folder._file_system.mkdirs(folder._hadoop_path)
+        folder.make_folder()
         return folder
 
 

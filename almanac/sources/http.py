@@ -6,14 +6,15 @@ Credentials travel inside the task's function, so they appear in no column, plan
 from __future__ import annotations
 
 import http.client
+import json
 import re
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Any, Protocol
 from zoneinfo import ZoneInfo
@@ -24,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.schemas import LOCAL_ZONE, ddl
+from almanac.sources.charsets import decode_body
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ANSWERED = 200
 TOO_MANY_REQUESTS = 429
 FIRST_SERVER_ERROR = 500
 
@@ -115,6 +118,20 @@ class Answer:
         """Whether the call is worth repeating: after a network failure, a rate limit or a server error."""
         return self.status is None or self.status == TOO_MANY_REQUESTS or self.status >= FIRST_SERVER_ERROR
 
+    @property
+    def is_json_object(self) -> bool:
+        """Whether the service answered, and with one well-formed JSON object."""
+        try:
+            # int() refuses NaN and Infinity, which aren't JSON.
+            return self.status == ANSWERED and isinstance(json.loads(self.body or "", parse_constant=int), dict)
+        except (ValueError, RecursionError):
+            return False
+
+    def with_bytes(self, data: bytes) -> Answer:
+        """This answer with ``data`` as its body. Bytes that can't be decoded leave no body, and an error."""
+        body = decode_body(data, self.content_type)
+        return replace(self, body=body, error="undecodable" if body is None else self.error)
+
 
 class Client(Protocol):
     """What makes the calls. It is pickled to the tasks."""
@@ -139,8 +156,8 @@ class WebClient:
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
-                body = response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
-                return Answer(response.status, body, response.headers.get("Content-Type"))
+                answer = Answer(response.status, content_type=response.headers.get("Content-Type"))
+                return answer.with_bytes(response.read())
         except (OSError, http.client.HTTPException) as failure:
             # The failure's own message may quote the address with its keys, so only its kind is kept.
             timed_out = isinstance(getattr(failure, "reason", failure), TimeoutError)
@@ -151,11 +168,17 @@ class WebClient:
 
 
 class ReplayClient:
-    """Answers from the request row's ``recorded`` column, an array of structs shaped like :class:`Answer`."""
+    """Answers from the request row's ``recorded`` column, an array of structs shaped like :class:`Answer`.
+
+    A recorded body may be text, or the bytes as they were sent.
+    """
 
     def send(self, call: Call) -> Answer | None:
         recorded = call.request["recorded"] or []
-        return Answer(**recorded[call.attempt - 1]) if call.attempt <= len(recorded) else None
+        if call.attempt > len(recorded):
+            return None
+        answer = Answer(**recorded[call.attempt - 1])
+        return answer.with_bytes(answer.body) if isinstance(answer.body, bytes) else answer
 
     def wait(self, seconds: float) -> None:
         """A recording needs no rest."""
@@ -168,16 +191,25 @@ def bearer(token: str) -> str:
 
 
 def call_service(
-    requests: DataFrame, endpoint: Endpoint, client: Client, policy: CallPolicy = CallPolicy(), zone: str = LOCAL_ZONE
+    requests: DataFrame,
+    endpoint: Endpoint,
+    client: Client,
+    policy: CallPolicy = CallPolicy(),
+    zone: str = LOCAL_ZONE,
+    series: Sequence[str] = (),
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """One row per call made: the request's own columns and those of ``CALL_COLUMNS``.
 
     A request has its query in the map ``parameters``, where null values are left out. Every action on
     the result calls again, so write it before anything else.
+
+    Requests that agree in the columns ``series`` are sent in ``order``, and the first that doesn't get a JSON
+    object ends its series.
     """
     kept = {name: kind for name, kind in requests.dtypes if name not in ("parameters", "recorded")}
 
-    def calls_for(request: dict[str, Any]) -> Iterator[dict[str, Any]]:
+    def calls_for(request: dict[str, Any]) -> Iterator[Answer]:
         parameters = {name: value for name, value in request["parameters"] if value is not None}
         for attempt in range(1, policy.max_calls + 1):
             if attempt > 1:
@@ -185,17 +217,22 @@ def call_service(
             call = Call(endpoint, parameters, policy.timeout_seconds, attempt, request)
             if (answer := client.send(call)) is None:
                 break
-            received_at = answer.received_at or datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
-            yield {**vars(answer), "attempt": attempt, "received_at": received_at}
+            yield replace(answer, received_at=answer.received_at or datetime.now(ZoneInfo(zone)).replace(tzinfo=None))
             if not answer.is_transient:
                 break
         client.wait(policy.pause_seconds)
 
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ended = None
         for batch in batches:
             for offset in range(0, batch.num_rows, REQUESTS_PER_HANDOVER):
-                part = batch.slice(offset, REQUESTS_PER_HANDOVER)
-                calls = [(row, call) for row, request in enumerate(part.to_pylist()) for call in calls_for(request)]
+                part, calls = batch.slice(offset, REQUESTS_PER_HANDOVER), []
+                for row, request in enumerate(part.to_pylist()):
+                    own_series = [request[name] for name in series]
+                    answers = [] if own_series == ended else list(calls_for(request))
+                    calls += [(row, {**vars(answer), "attempt": n}) for n, answer in enumerate(answers, start=1)]
+                    if series and not (answers and answers[-1].is_json_object):
+                        ended = own_series
                 result = part.select(list(kept)).take(pa.array([row for row, _ in calls], pa.int32()))
                 for name, (_, arrow_type) in CALL_COLUMNS.items():
                     result = result.append_column(name, pa.array([call[name] for _, call in calls], arrow_type))
@@ -203,4 +240,5 @@ def call_service(
 
     connections = policy.connections or requests.sparkSession.sparkContext.defaultParallelism
     schema = ddl({**kept, **{name: spark_type for name, (spark_type, _) in CALL_COLUMNS.items()}})
-    return requests.repartition(connections, F.xxhash64(*kept)).mapInArrow(call_partition, schema)
+    dealt = requests.repartition(connections, F.xxhash64(*series or kept))
+    return (dealt.sortWithinPartitions(*series, *order) if series else dealt).mapInArrow(call_partition, schema)

@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.schemas import INPUT_SCHEMAS, ddl
+from almanac.session import prepare_session
 from almanac.sources.filesystem import Location
 
 
@@ -19,14 +20,21 @@ class TablesByName(Protocol):
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with one Parquet file or folder, ``<name>.parquet``, per input table."""
+    """A folder with one Parquet file or folder, ``<name>.parquet``, per input table.
+
+    Opening one prepares the session for the jobs, since the ready-made queries may be handed any.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        prepare_session(self.spark)
+
     def __getitem__(self, name: str) -> DataFrame:
-        """Scan a table with its declared schema."""
-        return self.spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(self._location(name).path)
+        """Scan a table with its declared schema or, if it has none, with that of its files."""
+        reader = self.spark.read.schema(ddl(INPUT_SCHEMAS[name])) if name in INPUT_SCHEMAS else self.spark.read
+        return reader.parquet(self._location(name).path)
 
     def available(self) -> dict[str, DataFrame]:
         """The input tables that the folder has."""

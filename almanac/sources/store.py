@@ -6,17 +6,19 @@ import hashlib
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.functions.times import local_now
-from almanac.schemas import TableSpec
+from almanac.schemas import LOCAL_ZONE, TableSpec
 from almanac.scratch import scratch_folder
 from almanac.sources.filesystem import Location
 from almanac.sources.table import StoredTable
-from almanac.sources.table_files import PARTITION_FROM_BYTES, TableFiles, declared_in
+from almanac.sources.table_files import TableFiles, declared_in
 
 log = logging.getLogger(__name__)
 
@@ -24,24 +26,29 @@ log = logging.getLogger(__name__)
 class Store:
     """A folder on shared storage with ``tables/<name>``, ``runs/<job>/<run id>`` and ``checkpoints`` in it."""
 
-    def __init__(self, spark: SparkSession, folder: str, partition_from_bytes: int = PARTITION_FROM_BYTES):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self._partition_from_bytes = partition_from_bytes
+        self._watchers: defaultdict[str, dict] = defaultdict(dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """A new, empty store that lasts until the application ends, for trying a job out."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def table(self, spec: TableSpec) -> StoredTable:
+    def table(self, spec: TableSpec, label: str | None = None) -> StoredTable:
+        """The table of ``spec``. A ``label`` names a change that must not be applied twice."""
         folder = self.folder / "tables" / _folder_name(spec.name)
-        return StoredTable(TableFiles(folder, spec, self._partition_from_bytes))
+        return StoredTable(TableFiles(folder, spec), self._watchers[spec.name], label)
+
+    def tables(self) -> dict[str, StoredTable]:
+        """Every table that has been created, by name."""
+        specs = filter(None, map(declared_in, (self.folder / "tables").children()))
+        return {spec.name: self.table(spec) for spec in specs}
 
     def loaded_tables(self) -> dict[str, StoredTable]:
         """Every table that has been written, by name."""
-        specs = filter(None, map(declared_in, (self.folder / "tables").children()))
-        return {table.spec.name: table for table in map(self.table, specs) if table.is_loaded()}
+        return {name: table for name, table in self.tables().items() if table.is_loaded()}
 
     def checkpoint_folder(self, stream: str) -> str:
         """Where the stream of this name keeps its progress and state."""
@@ -50,21 +57,40 @@ class Store:
     def run(self, job: str, run_id: str | None = None) -> Run:
         """A new run of ``job``, or the one with ``run_id`` if that was begun before."""
         run_id = run_id or f"{local_now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-        return Run(self, self.folder / "runs" / _folder_name(job) / _folder_name(run_id))
+        return Run(self, f"{_folder_name(job)}/{_folder_name(run_id)}")
 
 
 class Run:
     """One run of a job against a store: its side listings and which of its stages are complete."""
 
-    def __init__(self, store: Store, folder: Location):
+    def __init__(self, store: Store, name: str):
         self.store = store
         self.spark = store.spark
-        self._folder = folder
+        self._name = name
+        self._folder = store.folder / "runs" / name
 
     def table(self, spec: TableSpec) -> StoredTable:
         """A table of the run's store, created if it is missing."""
         return self.store.table(spec).create()
 
+    def table_to_load(self, spec: TableSpec) -> StoredTable:
+        """Like :meth:`table`, for a table that this run upserts into once, however often it is restarted."""
+        return self.store.table(spec, label=self._name).create()
+
+    def setting(self, name: str, given: object | None, default: object) -> str:
+        """The text of a setting as the run began with it: ``given``, or else ``default``.
+
+        A restart that gives nothing gets the same again, and one that gives another value is refused.
+        """
+        fixed = self.once(f"setting_{name}", lambda: {name: str(default if given is None else given)})[name]
+        if given is not None and str(given) != fixed:
+            raise ValueError(f"This run began with {name} = {fixed}; start a new one for {given}")
+        return fixed
+
+    def start_time(self, given: datetime | None = None, zone: str = LOCAL_ZONE) -> datetime:
+        """The run's local time, by default the clock's when it was first asked for."""
+        return datetime.fromisoformat(self.setting("start_time", given, local_now(zone)))
+
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Keep rows that the run refused, or wants someone to look at. A restart replaces the listing."""
         # Every task has a few such rows; rebalancing spares the listing a tiny file from each.

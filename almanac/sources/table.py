@@ -4,42 +4,70 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from almanac.operators import merge
+from almanac.operators.dedupe import first_per_key
+from almanac.schemas import quoted
+from almanac.scratch import kept
 from almanac.sources.table_files import DAY, Days, TableFiles, on_days
 
+# A stopped run can be resumed exactly until this many other runs have changed the table.
+REMEMBERED_LABELS = 1000
+
+# How many characters of an ISO date name its day, month or year.
+PERIOD_DIGITS = {"day": 10, "month": 7, "year": 4}
+
 
 class StoredTable:
-    """Upserts, inserts and deletes on a table's files. Until something is written, the table reads as empty."""
+    """Upserts, inserts and deletes on a table's files. Until something is written, the table reads as empty.
+
+    With a ``label``, an upsert or rewrite is noted under it in the same commit as its rows, and skipped if
+    the table has had one under that label before.
+    """
 
-    def __init__(self, files: TableFiles):
+    def __init__(self, files: TableFiles, watchers: dict[str, Callable[[], Any]], label: str | None = None):
         self.spec = files.spec
         self._files = files
+        self._watchers = watchers
+        self._label = label
 
     def is_loaded(self) -> bool:
         """Whether a write has ever completed."""
         return self._files.is_loaded()
 
     def create(self) -> StoredTable:
-        """Declare the table if it is missing. Refuses a folder that holds anything but this table."""
-        self._files.declare()
+        """Make the table ready for a writer: declare it if it is missing, and finish what a stopped one left.
+
+        Refuses a folder that holds anything but this table.
+        """
+        self._files.prepare_change()
         return self
 
+    def watch(self, name: str, react: Callable[[], Any]) -> None:
+        """Call ``react`` after each change made through the same store, in place of any earlier one of this name."""
+        self._watchers[name] = react
+
+    def highest_id(self) -> int:
+        """The highest value that the id column has held, or 0. It is noted with each change, so nothing is read."""
+        return self._files.facts().get("highest_id") or 0
+
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored rows; of a time series, optionally only the days from ``start`` to ``end`` inclusive."""
         if not (start or end):
-            return self._files.scan().drop(DAY)
+            return self._current(self._files.scan())
         if not self.spec.day_column:
             raise ValueError(f"{self.spec.name} is not a time series")
         first, last = str(start or date.min), str(end or date.max)
-        rows = self._files.scan(lambda day: day is not None and first <= day <= last)
-        return rows.where(f"{DAY} BETWEEN DATE '{first}' AND DATE '{last}'").drop(DAY)
+        rows = self._files.scan(lambda day: day is not None and first[: PERIOD_DIGITS[self.spec.period]] <= day <= last)
+        return self._current(rows).where(f"date({quoted(self.spec.day_column)}) BETWEEN '{first}' AND '{last}'")
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """Stored rows among which are all that share a key with ``batch``, skipping the days it doesn't touch."""
-        return self._read_days(self._files.rows_per_day(batch)) if self._files.is_partitioned() else self.read()
+        return self._read_days(self._rows_per_day(batch)) if self.is_loaded() else self.read()
 
     def upsert(
         self,
@@ -50,11 +78,34 @@ class StoredTable:
     ) -> int:
         """Apply :func:`almanac.operators.merge.upsert` and return the number of rows submitted."""
         key = self.spec.key
-        return self.rewrite(batch, lambda stored: merge.upsert(stored, batch, key, order, update_columns, on_update))
+        with kept(batch) as rows:
+            return self.rewrite(rows, lambda stored: merge.upsert(stored, rows, key, order, update_columns, on_update))
 
-    def keep_best(self, batch: DataFrame, preference: Sequence[str]) -> int:
-        """Apply :func:`almanac.operators.merge.keep_best` and return the number of rows submitted."""
-        return self.rewrite(batch, lambda stored: merge.keep_best(stored, batch, self.spec.key, preference))
+    def keep_best(self, batch: DataFrame) -> None:
+        """Append the rows of ``batch`` that are the best of their key by the table's ``preference``.
+
+        No stored file is rewritten, and a batch that improves on nothing writes nothing. The rows that
+        were beaten are hidden from :meth:`read` at once, and leave the files with :meth:`compact`.
+        """
+        self._files.prepare_change()
+        lead = self.spec.key[0]
+        days, lowest, highest = batch.selectExpr(
+            f"collect_set(string({self._files.day}))", f"min({quoted(lead)})", f"max({quoted(lead)})"
+        ).first()
+        # Files are sorted by key, so the range spares most of their row groups.
+        stored = self._files.scan(lambda day: day in days).where(F.col(quoted(lead)).between(lowest, highest))
+        facts = self._files.facts()
+        revised = sorted({*facts.get("revised_days", ()), *set(days).intersection(self._files.stored_days())})
+        winners = merge.improvements(stored, batch, self.spec.key, self.spec.preference)
+        self._commit(winners, [], {**facts, "revised_days": revised})
+
+    def compact(self) -> int:
+        """Rewrite the days that :meth:`keep_best` added to without their beaten rows, and return their number."""
+        self._files.prepare_change()
+        facts = self._files.facts()
+        if revised := facts.pop("revised_days", []):
+            self._commit(self._read_days(revised), revised, facts)
+        return len(revised)
 
     def delete(self, condition: Column) -> int:
         """Remove from storage the rows for which ``condition`` is true, and return their number."""
@@ -62,38 +113,60 @@ class StoredTable:
         return self.rewrite(self.read().where(condition), lambda stored: stored.where(~condition.eqNullSafe(True)))
 
     def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace stored rows, at least those of the days on which ``touching`` has rows, by ``change`` of them.
+        """Replace the stored rows of the days on which ``touching`` has rows by ``change`` of them.
 
         Returns the number of rows in ``touching``. If there are none, nothing is written.
         """
         self._files.prepare_change()
-        per_day = self._files.rows_per_day(touching)
-        submitted = sum(per_day.values())
-        if submitted and self._files.is_partitioned():
-            self._files.commit(change(self._read_days(per_day)), list(per_day), lambda: submitted)
-        elif submitted:
-            self._files.commit(change(self.read()), None, lambda: submitted)
+        facts = self._files.facts()
+        applied = facts.get("applied", {})
+        if self._label in applied:
+            self._tell_watchers()
+            return applied[self._label]
+
+        per_day = self._rows_per_day(touching)
+        if submitted := sum(per_day.values()):
+            if self._label:
+                facts["applied"] = dict([*applied.items(), (self._label, submitted)][-REMEMBERED_LABELS:])
+            self._commit(change(self._read_days(per_day)), list(per_day) if self.spec.day_column else None, facts)
         return submitted
 
     def insert_ignore(self, batch: DataFrame, order: Sequence[str] = ()) -> int:
         """Append the first row of each new key and return the number of rows submitted."""
         self._files.prepare_change()
-        per_day = self._files.rows_per_day(batch)
-        submitted = sum(per_day.values())
-        if submitted:
-            self._files.add(merge.new_rows(self._read_days(per_day), batch, self.spec.key, order), lambda: submitted)
-        return submitted
+        with kept(batch) as rows:
+            if per_day := self._rows_per_day(rows):
+                self.append(merge.new_rows(self._read_days(per_day), rows, self.spec.key, order))
+        return sum(per_day.values())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new."""
         self._files.prepare_change()
-        self._files.add(rows, rows.count)
+        self._commit(rows, [], self._files.facts())
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make ``rows`` the table's whole content."""
         self._files.prepare_change()
-        self._files.commit(rows, None, rows.count)
+        self._commit(rows, None, {})
         return self
 
+    def _commit(self, rows: DataFrame, days: Days | None, facts: dict[str, Any]) -> None:
+        self._files.commit(rows, days, facts)
+        self._tell_watchers()
+
+    def _tell_watchers(self) -> None:
+        for react in list(self._watchers.values()):
+            react()
+
+    def _rows_per_day(self, rows: DataFrame) -> dict[str | None, int]:
+        counts = rows.groupBy(F.expr(self._files.day).alias(DAY)).count()
+        return dict(counts.selectExpr(f"string({DAY})", "count").collect())
+
     def _read_days(self, days: Days) -> DataFrame:
-        return self._files.scan(lambda day: day in days).where(on_days(days)).drop(DAY)
+        return self._current(self._files.scan(lambda day: day in days).where(on_days(days)))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if revised := self._files.facts().get("revised_days"):
+            best = first_per_key(rows.where(on_days(revised)), self.spec.key, self.spec.preference)
+            rows = rows.where(f"{on_days(revised)} IS NOT TRUE").unionByName(best)
+        return rows.drop(DAY)

@@ -1,11 +1,11 @@
 """How a stored table lies in its folder, and how a change to it survives a stop.
 
-A time series is partitioned by day, and a change reads and rewrites only the days that it touches. Until
-it outgrows one ordinary Parquet file it stays in one piece, which spares it a tiny file for every day.
+A time series is partitioned by day, and a change reads and rewrites only the days that it touches.
 
-Rows that replace stored ones are first staged in full and noted as pending, and only then published by
-Spark's overwrite. A run that stops before the note changes nothing; after it, readers see the whole
-change and the next writer finishes publishing it. A table has one writer at a time.
+New rows are written once, in their final layout, to a staging folder and noted as pending. Then Spark's
+overwrite empties the days that they replace, and their files are moved in. A run that stops before the note
+changes nothing; after it, readers see the whole change and the next writer finishes publishing it. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,22 +14,21 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import asdict
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from almanac.operators.frames import conform, no_rows
-from almanac.schemas import TableSpec, ddl
+from almanac.schemas import TableSpec, ddl, quoted
 from almanac.session import run_together
-from almanac.sources.filesystem import Location, OwnFolder
+from almanac.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
 
-DAY = "day"
+DAY = "partition_day"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 DECLARATION = "table.json"
-
-PARTITION_FROM_BYTES = 64 * 2**20
-TYPICAL_ROW_BYTES = 24
+EMPTIED = "_emptied"
 
 # Days as ISO text, with None for rows that have no date. The calendar bounds how many there can be.
 Days = Collection[str | None]
@@ -39,84 +38,80 @@ DayTest = Callable[[str | None], bool]
 def declared_in(folder: Location) -> TableSpec | None:
     """The table that a folder says it holds, if any."""
     note = (folder / DECLARATION).read_note()
-    return note and TableSpec(**{**note, "key": tuple(note["key"])})
+    return note and TableSpec(**{name: tuple(part) if isinstance(part, list) else part for name, part in note.items()})
 
 
 def on_days(days: Days) -> str:
     """A filter on the partition column that selects ``days``."""
     dates = ", ".join(f"DATE '{day}'" for day in days if day)
     dated = f"{DAY} IN ({dates})" if dates else "false"
-    return f"{dated} OR {DAY} IS NULL" if None in days else dated
+    return f"({dated} OR {DAY} IS NULL)" if None in days else f"({dated})"
 
 
 class TableFiles:
-    """Plain Parquet under ``data``, which any tool can read, and a few small notes beside it."""
+    """Plain Parquet under ``data``, which any tool can read, and a few small notes beside it.
+
+    The table has the columns that its folder declares, and any further ones of ``spec``.
+    """
 
-    def __init__(self, folder: Location, spec: TableSpec, partition_from_bytes: int = PARTITION_FROM_BYTES):
-        self.spec = spec
+    def __init__(self, folder: Location, spec: TableSpec):
+        found = declared_in(folder)
+        self.spec = found.widened_by(spec) if found else spec
         self._spark = folder.spark
-        self._partition_from_bytes = partition_from_bytes
-        self._day = f"CAST({spec.day_column or 'NULL'} AS date) AS {DAY}"
-        self._schema_with_day = {**spec.schema, DAY: "date"}
+        self._schema_with_day = {**self.spec.schema, DAY: "date"}
         self._folder = folder
         self._data = folder / "data"
         self._loaded = folder / "loaded.json"
-        self._partitioned = folder / "partitioned.json"
         self._pending = folder / "pending.json"
 
+    @property
+    def day(self) -> str:
+        """SQL for a row's partition: its date, or the first day of its month or year."""
+        day = f"CAST({quoted(self.spec.day_column) if self.spec.day_column else 'NULL'} AS date)"
+        return day if self.spec.period == "day" else f"trunc({day}, '{self.spec.period}')"
+
     def is_loaded(self) -> bool:
-        return self._loaded.exists()
+        return self._loaded.exists() or bool(self._pending.read_note())
 
-    def is_partitioned(self) -> bool:
-        return self._partitioned.exists()
+    def facts(self) -> dict[str, Any]:
+        """What the last change noted about the table. It takes effect together with that change's rows."""
+        pending = self._pending.read_note()
+        return pending["facts"] if pending else self._loaded.read_note() or {}
+
+    def stored_days(self) -> list[str | None]:
+        values = [child.name.removeprefix(f"{DAY}=") for child in self._data.children() if child.name.startswith(DAY)]
+        return [None if value == NO_DAY else value for value in values]
 
     def declare(self) -> None:
         """Claim the folder for the table. Since its data will be overwritten, refuse one that holds anything else."""
         found = declared_in(self._folder)
-        if found is None and not self._data.exists():
-            (self._folder / DECLARATION).write_note(asdict(self.spec))
-        elif found != self.spec:
+        if found.widened_by(self.spec) != self.spec if found else self._data.exists():
             raise ValueError(f"{self._folder.path} holds something other than the table {self.spec.name}")
-
-    def rows_per_day(self, rows: DataFrame) -> dict[str | None, int]:
-        """The days of the table that ``rows`` belong to, with the number of rows for each."""
-        return dict(rows.selectExpr(self._day).groupBy(DAY).count().selectExpr(f"string({DAY})", "count").collect())
+        if found != self.spec:
+            (self._folder / DECLARATION).write_note(asdict(self.spec))
 
     def scan(self, is_wanted: DayTest | None = None) -> DataFrame:
-        """At least the rows of the wanted days, with their ``day``, including a change that is still pending."""
-        if not self.is_loaded():
-            return no_rows(self._spark, self._schema_with_day)
-        pending = self._pending.read_note()
-        rows = self._unpartitioned(self._folder / pending["staged"]) if pending else self._published(is_wanted)
-        if pending and pending["days"] is not None:
-            rows = rows.unionByName(self._published(is_wanted).where(f"({on_days(pending['days'])}) IS NOT TRUE"))
-        return rows
-
-    def add(self, rows: DataFrame, count_new: Callable[[], int]) -> None:
-        """Append ``rows``. ``count_new`` is asked for their rough number only while the layout depends on it."""
-        if self.is_loaded() and self._needs_partitions(count_new) == self.is_partitioned():
-            self._write(rows, "append", self.is_partitioned())
-        else:
-            self.commit(self.scan().drop(DAY).unionByName(conform(rows, self.spec.schema)), None, count_new)
-
-    def commit(self, rows: DataFrame, days: Days | None, count_new: Callable[[], int]) -> None:
-        """Make ``rows`` the content of ``days`` of a partitioned table, or with None of the whole table."""
-        by_day = self._needs_partitions(count_new)
-        if not self.is_loaded():
-            # A first load has nothing to lose: it replaces what a stopped one left, and counts once it is marked.
-            self._write(rows, "overwrite", by_day)
-            self._loaded.write_note(True)
-            return
-
+        """At least the rows of the wanted days, with their day, including a change that is still pending."""
+        if not (pending := self._pending.read_note()):
+            return self._published(is_wanted)
+        staged = self._folder / pending["staged"]
+        replaced = [] if (staged / EMPTIED).exists() else pending["days"]
+        stays = "false" if replaced is None else f"{on_days(replaced)} IS NOT TRUE"
+        return self._published(is_wanted).where(stays).unionByName(self._read(staged, [staged]))
+
+    def commit(self, rows: DataFrame, days: Days | None, facts: dict[str, Any]) -> None:
+        """Put ``rows`` in place of those of ``days``, or with None of all, and note ``facts`` and the highest id."""
         staged = self._folder.make_subfolder("staged")
-        change = {"staged": staged.name, "days": days, "by_day": by_day}
-        if days is not None and set(days).isdisjoint(self._stored_days()):
-            # New days are written only once. Until they are complete, what is pending is that they are empty.
-            self._pending.write_note(change)
-            self._write(rows, "overwrite", by_day, only_own_days=True)
-            self._pending.write_note(None)
-        else:
-            self._stage(rows, staged)
+        try:
+            self._write(rows, staged)
+            if self.spec.id_column:
+                written = self._read(staged, [staged]).selectExpr(f"max({quoted(self.spec.id_column)})").first()[0]
+                facts = {**facts, "highest_id": max({written, facts.get("highest_id")} - {None}, default=None)}
+        except Exception:
+            staged.remove()
+            raise
+        if days is None or days or _contents(staged):
+            change = {"staged": staged.name, "days": days, "facts": facts}
             self._pending.write_note(change)
             self._publish(**change)
         staged.remove()
@@ -128,55 +123,54 @@ class TableFiles:
             self._publish(**change)
             log.warning("Finished a stopped change of %s; its folder %s can go", self.spec.name, change["staged"])
 
-    def _needs_partitions(self, count_new: Callable[[], int]) -> bool:
-        if not self.spec.day_column or self.is_partitioned():
-            return bool(self.spec.day_column)
-        return self._data.size() + count_new() * TYPICAL_ROW_BYTES >= self._partition_from_bytes
-
     def _published(self, is_wanted: DayTest | None) -> DataFrame:
         """Given the table's root, Spark would list the files of all days before it prunes any."""
-        if not self.is_partitioned():
-            return self._unpartitioned(self._data)
-        folders = [self._partition(day) for day in self._stored_days() if is_wanted(day)] if is_wanted else [self._data]
+        if is_wanted and self.spec.day_column:
+            return self._read(self._data, [self._partition(day) for day in self.stored_days() if is_wanted(day)])
+        return self._read(self._data, [self._data] if self._data.exists() else [])
+
+    def _read(self, root: Location, folders: list[Location]) -> DataFrame:
         if not folders:
             return no_rows(self._spark, self._schema_with_day)
-        reader = self._spark.read.schema(ddl(self._schema_with_day)).option("basePath", self._data.path)
+        reader = self._spark.read.schema(ddl(self._schema_with_day)).option("basePath", root.path)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _unpartitioned(self, folder: Location) -> DataFrame:
-        return self._spark.read.schema(ddl(self.spec.schema)).parquet(folder.path).selectExpr("*", self._day)
-
-    def _stored_days(self) -> list[str | None]:
-        values = [child.name.removeprefix(f"{DAY}=") for child in self._data.children() if child.name.startswith(DAY)]
-        return [None if value == NO_DAY else value for value in values]
-
     def _partition(self, day: str | None) -> Location:
         return self._data / f"{DAY}={day or NO_DAY}"
 
-    def _stage(self, rows: DataFrame, folder: OwnFolder) -> None:
-        try:
-            conform(rows, self.spec.schema).write.mode("append").parquet(folder.path)
-        except Exception:
-            folder.remove()
-            raise
-
-    def _publish(self, staged: str, days: Days | None, by_day: bool) -> None:
-        rows = self._unpartitioned(self._folder / staged)
-        self._write(rows, "overwrite", by_day, only_own_days=days is not None)
-        if days is not None:
-            # A partition overwrite passes over days that are left without rows.
-            emptied = set(days) - set(self.rows_per_day(rows))
-            run_together(self._spark, *(partial(self._empty_day, day) for day in emptied))
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        """Rebalancing gives a small day one file and cuts a large one into many; each is sorted by key."""
+        rows, partitions = conform(rows, self.spec.schema), []
+        if self.spec.day_column:
+            rows, partitions = rows.selectExpr("*", f"{self.day} AS {DAY}").hint("rebalance", DAY), [DAY]
+            rows = rows.sortWithinPartitions(DAY, *map(quoted, self.spec.key))
+        rows.write.mode("append").partitionBy(*partitions).parquet(folder.path)
+
+    def _publish(self, staged: str, days: Days | None, facts: dict[str, Any]) -> None:
+        source = self._folder / staged
+        if not (source / EMPTIED).exists():
+            replaced = [self._data] if days is None else map(self._partition, set(days) & set(self.stored_days()))
+            run_together(self._spark, *(partial(self._empty, folder) for folder in replaced if folder.exists()))
+            (source / EMPTIED).write_note(True)
+        _move_contents(source, self._data)
+        self._loaded.write_note(facts)
         self._pending.write_note(None)
 
-    def _empty_day(self, day: str | None) -> None:
-        no_rows(self._spark, self.spec.schema).write.mode("overwrite").parquet(self._partition(day).path)
+    def _empty(self, folder: Location) -> None:
+        """A partitioned write of no rows leaves no file."""
+        no_rows(self._spark, {"row": "int", DAY: "date"}).write.mode("overwrite").partitionBy(DAY).parquet(folder.path)
 
-    def _write(self, rows: DataFrame, mode: str, by_day: bool, only_own_days: bool = False) -> None:
-        """Rebalancing gives a small day one file and cuts a large one into many; each is sorted by key."""
-        rows = conform(rows, self.spec.schema)
-        if by_day:
-            self._partitioned.write_note(True)
-            rows = rows.selectExpr("*", self._day).hint("rebalance", DAY).sortWithinPartitions(DAY, *self.spec.key)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_own_days else "static")
-        (writer.partitionBy(DAY) if by_day else writer).parquet(self._data.path)
+
+def _contents(folder: Location) -> list[Location]:
+    return [child for child in folder.children() if child.name.startswith((DAY, "part-"))]
+
+
+def _move_contents(source: Location, target: Location) -> None:
+    """A day that the target lacks is moved as a whole, any other file by file."""
+    target.make_folder()
+    present = {child.name for child in target.children()}
+    for child in _contents(source):
+        if child.name in present:
+            _move_contents(child, target / child.name)
+        else:
+            child.move_to(target / child.name)

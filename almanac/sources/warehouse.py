@@ -1,54 +1,68 @@
-"""Extracts of the price warehouse, taken straight from its database."""
+"""Tables of the price warehouse, taken straight from its database."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators.frames import conform, stack
-from almanac.schemas import INPUT_SCHEMAS, TableSpec
+from almanac.operators.frames import conform
+from almanac.schemas import TableSpec
 from almanac.scratch import materialize
-from almanac.sources.inputs import TablesByName
 from almanac.sources.jdbc import Database, DayRange
 from almanac.tables import FINISHED_PRICES, PRICE_FACTS
 
+EXTRACT_ORDER = "row_seq"
+DECLARED = {spec.name: spec for spec in (PRICE_FACTS, FINISHED_PRICES)}
+
 
 @dataclass(frozen=True)
-class Warehouse:
-    """Supplies the three price inputs for a date range from a database, and all other inputs from ``others``.
+class SourceTable:
+    """All that a copy needs to be told about a table. Its columns and their types come from the source.
 
-    Dimensions and facts are in ``source_schema`` and the finished prices in ``finished_schema``.
+    Of the rows of one key, the one that is highest in ``order`` wins; without an order, the last of the extract.
+    The copy of a table with a ``date_column`` has one partition per ``period``.
     """
 
+    name: str
+    key: tuple[str, ...] = ("id",)
+    date_column: str | None = None
+    order: tuple[str, ...] = ()
+    period: Literal["day", "month", "year"] = "day"
+
+    @classmethod
+    def parse(cls, text: str, dated: bool = False) -> SourceTable:
+        """From ``name[:key,key[:order[:period]]]``. The date of a dated table is its first key column."""
+        name, key, order, period = (part.strip() for part in f"{text}:::".split(":")[:4])
+        usual_key = DECLARED[name].key if name in DECLARED else PRICE_FACTS.key if dated else cls.key
+        columns = tuple(key.split(",")) if key else usual_key
+        return cls(name, columns, columns[0] if dated else None, tuple(filter(None, order.split(","))), period or "day")
+
+    def spec_for(self, extract: DataFrame) -> TableSpec:
+        """The stored table that holds every column of ``extract``."""
+        return TableSpec(self.name, dict(extract.dtypes), self.key, self.date_column, self.period)
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """A database with dimensions and facts in ``source_schema`` and finished tables in ``finished_schema``."""
+
     spark: SparkSession
     database: Database
-    others: TablesByName
-    dimensions: Sequence[str]
-    start: date
-    end: date
     source_schema: str = "silver"
     finished_schema: str = "gold"
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if name == "price_dimensions":
-            rows = stack(self._snapshot(dimension) for dimension in self.dimensions)
-        elif name == PRICE_FACTS.name:
-            rows = self._date_range(self.source_schema, PRICE_FACTS)
-        elif name == FINISHED_PRICES.name:
-            rows = self._date_range(self.finished_schema, FINISHED_PRICES)
-        else:
-            return self.others[name]
+    def extract(self, table: SourceTable, start: date | None, end: date | None, finished: bool = False) -> DataFrame:
+        """All columns of a table, read over parallel connections; of a dated one, only the days asked for."""
+        name = f"{self.finished_schema if finished else self.source_schema}.{table.name}"
+        days = DayRange(table.date_column, start, end) if table.date_column and start and end else None
+        rows = self.database.read_table(self.spark, name, days, split_by=table.key[-1])
+        if table.name in DECLARED:
+            rows = conform(rows, {**dict(rows.dtypes), **DECLARED[table.name].schema})
+        if table.name in DECLARED or not (table.order or EXTRACT_ORDER in rows.columns):
+            rows = rows.withColumn(EXTRACT_ORDER, F.monotonically_increasing_id())
         # A database has no row order, and may change. Writing the extract down fixes both, and reads it once.
-        return materialize(conform(rows.withColumn("row_seq", F.monotonically_increasing_id()), INPUT_SCHEMAS[name]))
-
-    def _snapshot(self, dimension: str) -> DataFrame:
-        rows = self.database.read_table(self.spark, f"{self.source_schema}.{dimension}")
-        return rows.withColumns({"dim_table": F.lit(dimension), "snapshot_date": F.lit(self.end)})
-
-    def _date_range(self, schema: str, spec: TableSpec) -> DataFrame:
-        days = DayRange(spec.day_column, spec.schema[spec.day_column], self.start, self.end)
-        return self.database.read_table(self.spark, f"{schema}.{spec.name}", days)
+        return materialize(rows)

@@ -11,11 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from almanac.schemas import Schema, ddl
 from almanac.scratch import scratch_folder
 from almanac.session import SHUFFLE_PARTITIONS, session_settings
-from almanac.sources.filesystem import Location
-
-# Every state partition writes its own checkpoint files with each batch, and adaptive execution can't
-# merge them. A replay therefore uses no more of the session's partitions than its log's size calls for.
-LOG_BYTES_PER_PARTITION = 2**20
 
 
 def landed_files(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
@@ -25,12 +20,17 @@ def landed_files(spark: SparkSession, folder: str, schema: Schema, files_per_bat
 
 
 def replay(
-    log: DataFrame, arrival: Sequence[str], start_job: Callable[[DataFrame], StreamingQuery], batches: int = 3
+    log: DataFrame,
+    arrival: Sequence[str],
+    start_job: Callable[[DataFrame], StreamingQuery],
+    batches: int = 3,
+    state_partitions: int | None = None,
 ) -> None:
     """Stream all rows of an archived log, unchanged, through a job in about ``batches`` batches, and wait for it.
 
     Rows that arrived together share a file, but files come in no particular order. This is how to try
-    a streaming job on past data.
+    a streaming job on past data. Every state partition writes its own checkpoint files with each batch;
+    ``state_partitions`` sets their number, which is otherwise the session's number of shuffle partitions.
     """
     spark = log.sparkSession
     folder = scratch_folder(spark, "replay")
@@ -39,7 +39,6 @@ def replay(
 
     files = len(spark.read.schema(log.schema).parquet(folder).inputFiles())
     landed = landed_files(spark, folder, dict(log.dtypes), max(math.ceil(files / batches), 1))
-    needed = 2 + Location(spark, folder).size() // LOG_BYTES_PER_PARTITION
-    with session_settings(spark, {SHUFFLE_PARTITIONS: str(min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))}):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}):
         query = start_job(landed)
     query.awaitTermination()

@@ -3,25 +3,30 @@
 The table is their only state. Each row is stored with its place in the source's own order, and a new
 row must beat that to replace it. So batch boundaries, late or repeated deliveries and replayed batches
 make no difference, and no watermark has to give up on anything.
+
+A batch only appends the rows that win, so it costs what it holds, however large the stored days are. Every
+``compact_every`` batches, the days that were added to are rewritten without the rows that lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almanac.operators.frames import without_nan
-from almanac.operators.merge import has_key, keep_best
+from almanac.operators.merge import has_key
 from almanac.prices.dictionary import translate, translations
 from almanac.prices.products import QUOTE, as_product_prices, with_price_date
 from almanac.schemas import LOCAL_ZONE, TableSpec, typed
-from almanac.scratch import materialize
+from almanac.scratch import kept, materialize, scratch_scope
 from almanac.session import run_together
 from almanac.sources.store import Store
-from almanac.streaming.runner import kept, start_stream
+from almanac.streaming.runner import start_stream
 from almanac.tables import HOURLY_FORECASTS, OBSERVATIONS
 from almanac.weather import observations, responses
 from almanac.weather.requests import HOURLY
@@ -36,12 +41,14 @@ LIVE_FORECASTS = replace(
         "block_no": "int",
         "step_no": "int",
     },
+    preference=tuple(f"{name} DESC NULLS LAST" for name in responses.STEP_ORDER),
 )
 
 LIVE_OBSERVATIONS = replace(
     OBSERVATIONS,
     name="weather_current_live",
     schema={**OBSERVATIONS.schema, "payload_id": "bigint", "station_no": "int", "observation_no": "int"},
+    preference=observations.ARRIVAL_ORDER,
 )
 
 LIVE_PRICES = TableSpec(
@@ -55,11 +62,17 @@ LIVE_PRICES = TableSpec(
     },
     ("product_id", "date"),
     "date",
+    preference=("row_seq DESC",),
 )
 
+COMPACT_EVERY = 100
+
+# Picks rows from a batch that has been parsed once.
+Selection = Callable[[DataFrame], DataFrame]
+
 
 def stream_forecasts(
-    landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None
+    landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
     """Keep each location and hour at its newest run's step.
 
@@ -68,57 +81,71 @@ def stream_forecasts(
     table, batch_loaded = store.table(LIVE_FORECASTS).create(), store.table(HOURLY_FORECASTS)
     if batch_loaded.is_loaded() and not table.is_loaded():
         table.replace(batch_loaded.read())
-    newest_first = [f"{name} DESC NULLS LAST" for name in responses.STEP_ORDER]
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        run = store.run(table.spec.name, f"batch-{batch_id}")
-        with kept(responses.parse_responses(responses.answered(batch), zone)) as steps:
-            run_together(
-                store.spark,
-                lambda: table.keep_best(responses.stamped(steps.where("forecast_datetime IS NOT NULL")), newest_first),
-                lambda: run.set_aside("malformed_bodies", responses.malformed_bodies(steps)),
-                lambda: run.set_aside("untimed_steps", responses.untimed_steps(steps)),
-            )
-
+    apply_batch = _batch_loader(
+        store,
+        LIVE_FORECASTS,
+        compact_every,
+        parse=lambda batch: responses.parse_responses(responses.answered(batch), zone),
+        submit=lambda steps: responses.stamped(steps.where("forecast_datetime IS NOT NULL")),
+        malformed_bodies=responses.malformed_bodies,
+        untimed_steps=responses.untimed_steps,
+    )
     needed = landed.select("response_id", *responses.FETCH, "status", "lat", "lon", "body")
-    return start_stream(needed.where(F.col("feed") == HOURLY), store, table.spec.name, apply_batch, every)
+    return start_stream(needed.where(F.col("feed") == HOURLY), store, LIVE_FORECASTS.name, apply_batch, every)
 
 
 def stream_observations(
-    landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None
+    landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
     """Store each observation once, from the payload that is first in the log even if it lands later."""
-    table = store.table(LIVE_OBSERVATIONS).create()
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        run = store.run(table.spec.name, f"batch-{batch_id}")
-        with kept(observations.parse_payloads(batch, zone)) as parsed:
-            run_together(
-                store.spark,
-                lambda: table.keep_best(observations.timed_observations(parsed), observations.ARRIVAL_ORDER),
-                lambda: run.set_aside("malformed_payloads", observations.malformed_payloads(parsed)),
-                lambda: run.set_aside("untimed_observations", observations.untimed_observations(parsed)),
-            )
-
-    return start_stream(landed, store, table.spec.name, apply_batch, every)
-
-
-def stream_prices(landed: DataFrame, dictionary: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    apply_batch = _batch_loader(
+        store,
+        LIVE_OBSERVATIONS,
+        compact_every,
+        parse=lambda batch: observations.parse_payloads(batch, zone),
+        submit=observations.timed_observations,
+        malformed_payloads=observations.malformed_payloads,
+        untimed_observations=observations.untimed_observations,
+    )
+    return start_stream(landed, store, LIVE_OBSERVATIONS.name, apply_batch, every)
+
+
+def stream_prices(
+    landed: DataFrame, dictionary: DataFrame, store: Store, every: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep each product and second at the warehouse's latest statement of its price, translated."""
-    table = store.table(LIVE_PRICES).create()
     keyed = has_key(["product_id", "date_time"])
     # The stream keeps its own lookups, since the dictionary's files may be replaced while it runs.
     names, units = (materialize(translations(dictionary, field)) for field in ("name", "unit"))
 
+    def translated(batch: DataFrame) -> DataFrame:
+        quotes = with_price_date(without_nan(batch.where(keyed))).withColumnRenamed("product_name", "name_th")
+        return as_product_prices(translate(quotes, names, "name_th", "name_en"), units)
+
+    apply_batch = _batch_loader(
+        store,
+        LIVE_PRICES,
+        compact_every,
+        parse=lambda batch: batch,
+        submit=translated,
+        prices_without_key=lambda batch: batch.where(~keyed),
+    )
+    return start_stream(landed.select("row_seq", "product_name", *QUOTE), store, LIVE_PRICES.name, apply_batch, every)
+
+
+def _batch_loader(
+    store: Store, spec: TableSpec, compact_every: int, parse: Selection, submit: Selection, **set_aside: Selection
+) -> Callable[[DataFrame, int], None]:
+    table = store.table(spec).create()
+
+    @scratch_scope()
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        run = store.run(table.spec.name, f"batch-{batch_id}")
-        quotes = with_price_date(without_nan(batch.where(keyed)))
-        named = translate(quotes.withColumnRenamed("product_name", "name_th"), names, "name_th", "name_en")
-        prices = as_product_prices(named, units)
-        run_together(
-            store.spark,
-            lambda: table.rewrite(quotes, lambda stored: keep_best(stored, prices, table.spec.key, ["row_seq DESC"])),
-            lambda: run.set_aside("prices_without_key", batch.where(~keyed)),
-        )
-
-    return start_stream(landed.select("row_seq", "product_name", *QUOTE), store, table.spec.name, apply_batch, every)
+        run = store.run(spec.name, f"batch-{batch_id}")
+        with kept(parse(batch)) as parsed:
+            parsed.count()
+            listings = (partial(run.set_aside, name, select(parsed)) for name, select in set_aside.items())
+            run_together(store.spark, partial(table.keep_best, submit(parsed)), *listings)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
+
+    return apply_batch

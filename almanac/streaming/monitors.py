@@ -6,20 +6,17 @@ takes to come. What is published are totals rather than increments, so publishin
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almanac.functions.times import cut_to_hour, date_of
-from almanac.schemas import LOCAL_ZONE, TableSpec, typed
-from almanac.sources.http import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
+from almanac.schemas import TableSpec, typed
+from almanac.sources.http import ANSWERED, FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
 from almanac.sources.store import Store
-from almanac.streaming.runner import kept, start_stream
-from almanac.weather.observations import OBSERVATION_KEY, STATION, parse_deliveries, timed_observations
+from almanac.streaming.runner import start_stream
 from almanac.weather.quality import WATCHED_MEASURES
-from almanac.weather.responses import ANSWERED, count_steps
+from almanac.weather.responses import count_steps
 
 CALL_OUTCOMES = {
     "answered": f"status = {ANSWERED}",
@@ -29,7 +26,6 @@ CALL_OUTCOMES = {
     "refused": f"status < {FIRST_SERVER_ERROR} AND status NOT IN ({ANSWERED}, {TOO_MANY_REQUESTS})",
 }
 PRESENT_COUNTS = [f"records_with_{name}" for name in WATCHED_MEASURES]
-MAX_SILENCE = timedelta(hours=6)
 
 FEED_QUALITY = TableSpec(
     "feed_quality",
@@ -46,11 +42,6 @@ FETCH_HEALTH = TableSpec(
     {"feed": "string", "window_start": "timestamp_ntz", **typed("bigint", ("calls", *CALL_OUTCOMES))},
     ("feed", "window_start"),
 )
-STATION_SESSIONS = TableSpec(
-    "station_sessions",
-    {**typed("string", STATION), **typed("timestamp_ntz", ("session_start", "session_end")), "observations": "bigint"},
-    (*STATION, "session_start"),
-)
 
 
 def watch_feed_quality(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -79,34 +70,10 @@ def watch_fetch_health(responses: DataFrame, store: Store, every: str | None = N
     return _publish_updates(hours, store, FETCH_HEALTH, every)
 
 
-def watch_station_sessions(
-    payloads: DataFrame,
-    store: Store,
-    zone: str = LOCAL_ZONE,
-    max_silence: timedelta = MAX_SILENCE,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Each station's unbroken reporting periods. A backlog can join two, so each batch republishes them all."""
-    reports = timed_observations(parse_deliveries(payloads, zone)).select(*OBSERVATION_KEY).dropDuplicates()
-    period = F.session_window("observation_time", f"{max_silence.total_seconds()} seconds")
-    sessions = reports.groupBy(*STATION, period).agg(
-        F.min("observation_time").alias("session_start"),
-        F.max("observation_time").alias("session_end"),
-        F.count("*").alias("observations"),
-    )
-    table = store.table(STATION_SESSIONS).create()
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch)
-
-    return start_stream(sessions, store, table.spec.name, publish, every, "complete")
-
-
 def _publish_updates(figures: DataFrame, store: Store, spec: TableSpec, every: str | None) -> StreamingQuery:
     table = store.table(spec).create()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with kept(batch) as changed:
-            table.upsert(changed)
+        table.upsert(batch)
 
     return start_stream(figures, store, spec.name, publish, every, "update")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almanac.sources.inputs import Inputs
 from almanac.sources.store import Store
-from almanac.streaming import loads, monitors
+from almanac.streaming import loads, monitors, sessions
 from almanac.streaming.landing import replay
 from almanac.tables import HOURLY_FORECASTS, OBSERVATIONS
 
@@ -23,7 +23,8 @@ ARRIVAL_ORDER = {
 
 def _after_replay(inputs: Inputs, log: str, job: Callable[..., StreamingQuery], store: Store | None = None) -> Store:
     store = store or Store.scratch(inputs.spark)
-    replay(inputs[log], ARRIVAL_ORDER[log], partial(job, store=store))
+    cores = inputs.spark.sparkContext.defaultParallelism
+    replay(inputs[log], ARRIVAL_ORDER[log], partial(job, store=store), state_partitions=cores)
     return store
 
 
@@ -62,5 +63,5 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken reporting periods, as last published."""
-    store = _after_replay(Inputs(spark, data_dir), "observation_payloads", monitors.watch_station_sessions)
-    return store.table(monitors.STATION_SESSIONS).read()
+    store = _after_replay(Inputs(spark, data_dir), "observation_payloads", sessions.watch_station_sessions)
+    return store.table(sessions.STATION_SESSIONS).read()

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, INPUT_SCHEMAS, PRICES, WIND_LEVELS, TableSpec, typed
 
-COORDINATES = TableSpec("coordinates", INPUT_SCHEMAS["coordinates"], ("id",))
+COORDINATES = TableSpec("coordinates", INPUT_SCHEMAS["coordinates"], ("id",), id_column="id")
 
-# Logs of what the services answered. They only grow, so they enforce no key.
-FORECAST_RESPONSES = TableSpec("forecast_responses", INPUT_SCHEMAS["forecast_responses"], day_column="run_ts")
-OBSERVATION_PAYLOADS = TableSpec("observation_payloads", INPUT_SCHEMAS["observation_payloads"], day_column="fetched_at")
-SOURCE_FILES = TableSpec("source_files", INPUT_SCHEMAS["source_files"])
-GEOCODES = TableSpec("geocodes", INPUT_SCHEMAS["geocodes"])
+
+def _log(name: str, day_column: str | None = None) -> TableSpec:
+    """A log of what a service answered. It only grows, so it enforces no key; its first column is the position."""
+    return TableSpec(name, INPUT_SCHEMAS[name], day_column=day_column, id_column=next(iter(INPUT_SCHEMAS[name])))
+
+
+FORECAST_RESPONSES = _log("forecast_responses", "run_ts")
+OBSERVATION_PAYLOADS = _log("observation_payloads", "fetched_at")
+SOURCE_FILES = _log("source_files")
+GEOCODES = _log("geocodes")
 
 
 def _forecast_table(name: str, time_column: str, time_type: str) -> TableSpec:
@@ -95,6 +100,7 @@ PRODUCT_PRICES = TableSpec(
     },
     ("product_id", "date"),
     "date",
+    id_column="id",
 )
 
 PRODUCT_SKETCHES = TableSpec(

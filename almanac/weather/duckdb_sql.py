@@ -103,6 +103,47 @@ ACCEPTED_STEPS = f"""
 WITH {_LOADS}
 SELECT feed, run_ts, response_id, block_no, step_no, {_ROW} FROM accepted WHERE feed IN ('hourly', 'daily')"""
 
+FETCHES_WITH_FIVE_FIELDS = f"""
+WITH {STEPS},
+chosen AS (
+    SELECT id AS coordinate_id, if((SELECT bool_or(is_active) FROM coordinates), 'active', 'default') AS source
+    FROM coordinates WHERE {LOCATED} AND if(source = 'active', is_active, id BETWEEN 1 AND 5)
+),
+fetches AS (SELECT DISTINCT {_FETCH}, source FROM calls JOIN chosen USING (coordinate_id) WHERE feed IN ('hourly', 'daily')),
+planned AS (
+    SELECT {_FETCH}, source, run_ts::DATE AS request_date, -1 AS hour FROM fetches WHERE feed = 'daily'
+    UNION ALL
+    SELECT {_FETCH}, source, run_ts::DATE + (h // 24)::INT, h % 24
+    FROM (SELECT *, unnest(range(hour(run_ts), hour(run_ts) + 48)) AS h FROM fetches WHERE feed = 'hourly')
+    WHERE (h - if(h < 24, hour(run_ts), 0)) % 12 = 0
+),
+outcomes AS (
+    SELECT {_FETCH}, request_date, coalesce(request_hour, -1) AS hour, response_id, attempts, json_type(doc) AS kind
+    FROM (SELECT *, rank() OVER (PARTITION BY {_FETCH}, request_date, request_hour ORDER BY response_id) AS attempts
+        FROM calls QUALIFY attempts <= 4)
+    QUALIFY 1 = rank() OVER (PARTITION BY {_FETCH}, request_date, request_hour
+        ORDER BY if(status != 429 AND status < 500, attempts, 9 - attempts))
+),
+sent AS (
+    SELECT *, kind IS DISTINCT FROM 'OBJECT' AS failed FROM planned LEFT JOIN outcomes USING ({_FETCH}, request_date, hour)
+    QUALIFY sum(failed::INT) OVER (PARTITION BY {_FETCH} ORDER BY request_date, hour) = failed::INT
+),
+totals AS (
+    SELECT {_FETCH}, source, coalesce(sum(attempts), 0)::BIGINT AS calls,
+        coalesce(sum(2 ** (attempts - 1) - 1), 0) AS backoff_seconds, NOT bool_or(failed) AS ok
+    FROM sent GROUP BY {_FETCH}, source
+),
+submitted AS (
+    SELECT {_FETCH}, list_count([tc, rh, rain, ws10m, wd10m]) AS measures, 1 = row_number() OVER (
+        PARTITION BY feed, coordinate_id, if(feed = 'daily', forecast_datetime::DATE, forecast_datetime)
+        ORDER BY {NEWEST_FIRST}) AS wins
+    FROM steps JOIN totals USING ({_FETCH})
+    WHERE ok AND forecast_datetime IS NOT NULL AND response_id IN (SELECT response_id FROM sent)
+)
+SELECT {_FETCH}, source, calls, backoff_seconds, ok, count(wins) AS rows_submitted, count(*) FILTER (wins) AS rows_stored,
+    coalesce(sum(measures) FILTER (wins), 0)::BIGINT AS values_stored
+FROM totals LEFT JOIN submitted USING ({_FETCH}) GROUP BY ALL"""
+
 LISTED_LOCATIONS_MIRROR = f"""
 WITH {_LOADS}
 SELECT coordinate_id, forecast_datetime AS observation_datetime, {VALUES}, created_at, updated_at
@@ -317,9 +358,8 @@ QUALIFY missing_hours > 0"""
 REFETCH_REQUESTS = f"""
 WITH hours AS (
     SELECT coordinate_id, gap_start, latitude AS lat, longitude AS lon,
-        unnest(generate_series(gap_start, least(gap_end, '2024-02-29 23:00:00'), INTERVAL 1 HOUR)) AS missing
-    FROM (SELECT * REPLACE (greatest(gap_start, '2023-12-01') AS gap_start) FROM ({MISSING_HOURS}))
-    JOIN coordinates ON id = coordinate_id WHERE is_active AND {LOCATED}
+        unnest(generate_series(gap_start, gap_end, INTERVAL 1 HOUR)) AS missing
+    FROM ({MISSING_HOURS}) JOIN coordinates ON id = coordinate_id WHERE is_active AND {LOCATED}
 )
 SELECT coordinate_id, gap_start,
     (row_number() OVER (PARTITION BY coordinate_id, gap_start ORDER BY min(missing)))::INT AS segment_no, lat, lon,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.numbers import is_located
 from almanac.operators.lookup import attach
+from almanac.sources.jdbc import Database
 
 DEFAULT_LOCATION_IDS = (1, 2, 3, 4, 5)
 
@@ -60,19 +61,43 @@ def choose_locations(
     coordinates: DataFrame, ids: Ids | None = None, default_ids: Ids = DEFAULT_LOCATION_IDS
 ) -> DataFrame:
     """``id``, ``source`` and ``location_name`` of the listed ids, else the active ones, else the defaults."""
-    if ids is None and not active(coordinates).isEmpty():
-        return active(coordinates).select("id", F.lit("active").alias("source"), "location_name")
-    chosen, source = (default_ids, "default") if ids is None else (ids, "list")
-    named = id_table(coordinates.sparkSession, chosen).join(coordinates, "id", "left")
+    chosen, source = _apply_rule(coordinates, ids, default_ids)
+    if chosen is None:
+        named = active(coordinates)
+    else:
+        named = id_table(coordinates.sparkSession, chosen).join(coordinates, "id", "left")
     return named.select("id", F.lit(source).alias("source"), "location_name")
 
 
+def run_locations(
+    coordinates: DataFrame, ids: Ids | None = None, default_ids: Ids = DEFAULT_LOCATION_IDS
+) -> tuple[DataFrame, str]:
+    """The located coordinates among those that :func:`choose_locations` picks, and its ``source``."""
+    chosen, source = _apply_rule(coordinates, ids, default_ids)
+    return usable_locations(active(coordinates) if chosen is None else coordinates, chosen), source
+
+
+def _apply_rule(coordinates: DataFrame, ids: Ids | None, default_ids: Ids) -> tuple[Ids | None, str]:
+    """The ids to use, or None for the active ones, and the name of that choice."""
+    if ids is not None:
+        return ids, "list"
+    return (default_ids, "default") if active(coordinates).isEmpty() else (None, "active")
+
+
+def locations_from_database(spark: SparkSession, database: Database, statement: str) -> DataFrame:
+    """Like :func:`locations_from_sql` for a statement that a source database runs."""
+    return _as_locations(database.read_query(spark, statement))
+
+
 def locations_from_sql(spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """The located rows of a caller's statement, with ``lat`` and ``lon`` as the text for a request.
 
     ``parameters`` are bound to the statement's ``:name`` markers, never pasted into it.
     """
-    rows = spark.sql(statement, args=dict(parameters or {}))
+    return _as_locations(spark.sql(statement, args=dict(parameters or {})))
+
+
+def _as_locations(rows: DataFrame) -> DataFrame:
     if missing := {"id", "latitude", "longitude"} - {name.lower() for name in rows.columns}:
         raise ValueError(f"The location statement lacks the columns {sorted(missing)}")
     return rows.where(is_located()).selectExpr(

@@ -9,7 +9,7 @@ from almanac.functions.documents import type_of, with_document
 from almanac.functions.numbers import parse_number
 from almanac.functions.text import clean_text
 from almanac.functions.times import parse_local_time
-from almanac.operators.dedupe import first_per_key
+from almanac.operators.dedupe import first_per_key, without_copies
 from almanac.operators.frames import stack
 from almanac.schemas import LOCAL_ZONE, typed
 from almanac.weather.station_xml import extract_observations
@@ -45,18 +45,16 @@ def payload_format() -> Column:
 
 def parse_payloads(payloads: DataFrame, zone: str = LOCAL_ZONE, formats: tuple[str, ...] = FORMATS) -> DataFrame:
     """:func:`parse_deliveries` of each payload once, however often it was landed."""
-    return stack(
-        parse_deliveries(payloads.where(payload_format() == name).dropDuplicates(["payload_id"]), zone, (name,))
-        for name in formats
-    )
+    return parse_deliveries(without_copies(payloads, "payload_id"), zone, formats)
 
 
 def parse_deliveries(payloads: DataFrame, zone: str = LOCAL_ZONE, formats: tuple[str, ...] = FORMATS) -> DataFrame:
     """The typed observations in each row's body, with its ``format`` and whether it is ``well_formed``.
 
-    No payload is lost: one without observations leaves a row whose ``observation_no`` is null.
+    No payload is lost: one without observations leaves a row whose ``observation_no`` is null. A body
+    that isn't valid UTF-8 is malformed.
     """
-    bodies = payloads.select("payload_id", payload_format().alias("format"), "body")
+    bodies = payloads.select("payload_id", payload_format().alias("format"), F.try_validate_utf8("body").alias("body"))
     readers = {"json": _json_observations, "xml": _xml_observations}
     untyped = stack(readers[name](bodies.where(F.col("format") == name)) for name in formats)
     return untyped.select(

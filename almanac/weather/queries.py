@@ -6,6 +6,7 @@ To choose other settings or keep the tables, call the functions that they call.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,26 +15,30 @@ from pyspark.sql import functions as F
 from almanac.functions.times import local_literal
 from almanac.operators import merge
 from almanac.operators.frames import stack
+from almanac.operators.lookup import attach
 from almanac.operators.numbering import top_rows
 from almanac.places.areas import location_areas, nearest_locations
 from almanac.places.stations import observing_stations, station_entries
-from almanac.plans import forecast_load, location_upkeep
+from almanac.plans import feed_landing, forecast_load, location_upkeep
 from almanac.plans.checked_writes import input_violations
-from almanac.plans.feed_landing import land_forecasts
 from almanac.plans.forecast_migration import migrate_forecasts
+from almanac.plans.forecast_run import fetch_and_load
 from almanac.plans.observation_load import load_observations
 from almanac.schemas import FORECAST_VALUES, POSITION
 from almanac.scratch import materialize
 from almanac.session import run_together
-from almanac.sources.http import ReplayClient
+from almanac.sources.http import CallPolicy, Endpoint, ReplayClient
 from almanac.sources.inputs import Inputs
 from almanac.sources.store import Run, Store
 from almanac.tables import (
     COORDINATES,
     FORECAST_MIRROR,
     FORECAST_RESPONSES,
+    GEOCODES,
     HOURLY_FORECASTS,
+    OBSERVATION_PAYLOADS,
     OBSERVATIONS,
+    SOURCE_FILES,
     TEN_DAY_FORECASTS,
 )
 from almanac.weather import (
@@ -52,8 +57,8 @@ from almanac.weather.responses import FORECAST_KEY, STEP_ORDER
 
 AS_OF = date(2024, 1, 30)
 RUN_TIME = datetime(2024, 1, 30, 7, 30)
-STORED_PERIOD = (date(2023, 12, 1), date(2024, 2, 29))
 ADHOC_IDS = "678, 2994, 2789, 503"
+RECORDED_SERVICE = feed_landing.ForecastService("https://forecast.example/{feed}", "replay", ReplayClient())
 
 ACTIVE_WITHOUT_FORECASTS_SINCE = """
     WITH served AS (
@@ -219,17 +224,62 @@ def plan_gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service requests that would fill the holes in the active locations' stored series."""
     inputs = Inputs(spark, data_dir)
     fetchable = locations.usable_locations(locations.active(inputs["coordinates"]))
-    return plan_refetch(quality.missing_hours(inputs["weather_forecast"]), fetchable, *STORED_PERIOD)
+    return plan_refetch(quality.missing_hours(inputs["weather_forecast"]), fetchable)
 
 
 def fetch_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of sending every logged request again, with its recorded answers in place of the service."""
     run = Store.scratch(spark).run("forecast_fetch")
     requests = responses.recorded_requests(Inputs(spark, data_dir)["forecast_responses"])
-    land_forecasts(run, requests, "https://forecast.example/{feed}", "replay", ReplayClient())
+    feed_landing.land_forecasts(run, requests, RECORDED_SERVICE)
     return responses.request_outcomes(run.table(FORECAST_RESPONSES).read())
 
 
+def fetch_and_load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each logged fetch costs and stores when it is run again for five fields, with up to four calls a request."""
+    inputs, policy = Inputs(spark, data_dir), CallPolicy(max_calls=4, backoff_base=2)
+    service = replace(RECORDED_SERVICE, policy=policy, fields=("tc", "rh", "rain", "ws10m", "wd10m"))
+    recorded = responses.recorded_requests(inputs["forecast_responses"], policy).select(*responses.REQUEST, "recorded")
+    return fetch_and_load(
+        _store_with_forecasts(inputs).run("forecasts"),
+        inputs["coordinates"],
+        inputs["forecast_responses"],
+        service,
+        prepare=lambda requests: attach(requests, recorded, responses.REQUEST),
+    )
+
+
+def land_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the observation, station-list and geocoder jobs land, with recorded answers in place of the services."""
+    inputs, run = Inputs(spark, data_dir), Store.scratch(spark).run("live_feeds")
+    geocodes, replay = run.table(GEOCODES).replace(inputs["geocodes"]), (Endpoint("https://service.example"), ReplayClient())
+    saved_before = geocodes.highest_id()
+
+    def polls(service: str) -> DataFrame:
+        recorded = feed_landing.recorded_answers(inputs["service_answers"], service, feed_landing.STATION_POLICY)
+        return recorded.selectExpr("*", "map('format', 'json') AS parameters")
+
+    def names() -> DataFrame:
+        recorded = feed_landing.recorded_answers(inputs["service_answers"], "geocoder", feed_landing.GEOCODER_POLICY)
+        return attach(feed_landing.geocoder_queries(inputs["places"]), recorded.toDF("query_text", "recorded"), ["query_text"])
+
+    run_together(
+        spark,
+        lambda: feed_landing.land_observations(run, polls("observations"), *replay),
+        lambda: feed_landing.land_station_lists(run, polls("stations"), *replay),
+        lambda: feed_landing.land_geocodes(run, names(), *replay),
+    )
+    payloads, lists = run.table(OBSERVATION_PAYLOADS).read(), run.table(SOURCE_FILES).read()
+    positions = geocodes.read().where(F.col("geocode_id") > saved_before)
+    return stack(
+        [
+            payloads.selectExpr("'observations' AS service", "payload_id AS landed_id", "content_type", "body"),
+            lists.selectExpr("'stations' AS service", "file_id AS landed_id", "body"),
+            positions.selectExpr("'geocoder' AS service", "geocode_id AS landed_id", "query_text", *POSITION),
+        ]
+    )
+
+
 # What the feeds delivered
 
 

@@ -42,7 +42,30 @@ def plan_requests(locations: DataFrame, run_times: Iterable[datetime], horizon:
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"),
     )
-    daily = runs.selectExpr(
+    return _plan(runs, runs, horizon)
+
+
+def plan_fetches(fetches: DataFrame, locations: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
+    """Like :func:`plan_requests` for listed fetches, each a ``feed``, ``run_ts`` and ``coordinate_id``."""
+    placed = _with_positions(fetches, locations)
+    return _plan(*(placed.where(F.col("feed") == feed).drop("feed") for feed in (HOURLY, DAILY)), horizon)
+
+
+def plan_refetch(gaps: DataFrame, locations: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
+    """The hourly requests that would fill all of the locations' gaps."""
+    hours = hour_number("gap_end") - hour_number("gap_start") + 1
+    wanted = gaps.select("coordinate_id", "gap_start", hours.alias("hours"))
+    pieces = _hourly_pieces(_with_positions(wanted, locations), "gap_start", "hours", horizon.hours_per_request)
+    return pieces.selectExpr("coordinate_id", "gap_start", *PIECE)
+
+
+def _with_positions(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    positions = locations.selectExpr("id AS coordinate_id", "latitude AS lat", "longitude AS lon")
+    return attach(rows, positions, ["coordinate_id"], "inner")
+
+
+def _plan(hourly_runs: DataFrame, daily_runs: DataFrame, horizon: Horizon) -> DataFrame:
+    daily = daily_runs.selectExpr(
         "*",
         f"'{DAILY}' AS feed",
         "1 AS segment_no",
@@ -50,25 +73,10 @@ def plan_requests(locations: DataFrame, run_times: Iterable[datetime], horizon:
         "int(NULL) AS request_hour",
         f"{horizon.days:d} AS duration",
     )
-    hourly = _hourly_pieces(runs, "run_ts", f"{horizon.hours:d}", horizon.hours_per_request)
+    hourly = _hourly_pieces(hourly_runs, "run_ts", f"{horizon.hours:d}", horizon.hours_per_request)
     return hourly.unionByName(daily).selectExpr("feed", "run_ts", "coordinate_id", *PIECE)
 
 
-def plan_refetch(
-    gaps: DataFrame, locations: DataFrame, start: date, end: date, horizon: Horizon = Horizon()
-) -> DataFrame:
-    """The hourly requests that would fill the locations' gaps on the days from ``start`` to ``end``."""
-    wanted = gaps.selectExpr(
-        "coordinate_id",
-        f"greatest(gap_start, TIMESTAMP_NTZ '{start}') AS gap_start",
-        f"least(gap_end, TIMESTAMP_NTZ '{end} 23:00:00') AS gap_end",
-    ).withColumn("hours", hour_number("gap_end") - hour_number("gap_start") + 1)
-    positions = locations.selectExpr("id AS coordinate_id", "latitude AS lat", "longitude AS lon")
-    placed = attach(wanted, positions, ["coordinate_id"], "inner")
-    pieces = _hourly_pieces(placed, "gap_start", "hours", horizon.hours_per_request)
-    return pieces.selectExpr("coordinate_id", "gap_start", *PIECE)
-
-
 def _hourly_pieces(windows: DataFrame, start: str, hours: str, limit: int) -> DataFrame:
     """Cut each row's window into pieces of at most ``limit`` hours that never cross midnight.
 

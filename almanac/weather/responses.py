@@ -10,17 +10,17 @@ from __future__ import annotations
 from collections.abc import Collection
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions.documents import Shape, json_kind, with_document
 from almanac.functions.numbers import finite_or_null, whole_number
 from almanac.functions.times import cut_to_second, date_of, parse_local_time
 from almanac.functions.wind import wind_label
-from almanac.operators.dedupe import first_per_key, last_per_key
+from almanac.operators.dedupe import first_per_key, last_per_key, without_copies
 from almanac.operators.lookup import attach
 from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, LOCAL_ZONE, MEASURES, typed
-from almanac.sources.http import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS, CallPolicy
+from almanac.sources.http import ANSWERED, FIRST_SERVER_ERROR, TOO_MANY_REQUESTS, CallPolicy
 
 FETCH = ("feed", "run_ts", "coordinate_id")
 REQUEST = (*FETCH, "request_date", "request_hour")
@@ -29,8 +29,6 @@ FORECAST_KEY = ("coordinate_id", "forecast_datetime")
 # Of two steps for one time, the later in this order is the newer forecast.
 STEP_ORDER = ("run_ts", "response_id", "block_no", "step_no")
 
-ANSWERED = 200
-
 
 def allowed_calls(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """The first calls of each request, as many as the policy allows, numbered in ``attempts``. Reads no body."""
@@ -49,25 +47,25 @@ def last_calls(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataF
 def request_outcomes(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """One row per request: its last call, whether that gave a JSON object, and the waits due before it."""
     calls = with_document(_with_bodies(last_calls(responses, policy), responses), shape={})
+    ok, waited = F.expr("document IS NOT NULL AS ok"), backoff_seconds(policy).alias("backoff_seconds")
+    return calls.select("response_id", *REQUEST, "attempts", "status", ok, waited)
+
+
+def backoff_seconds(policy: CallPolicy) -> Column:
+    """The waits that are due between as many calls as ``attempts`` says."""
     waited = list(accumulate((policy.backoff(attempt) for attempt in range(1, policy.max_calls)), initial=0.0))
-    return calls.select(
-        "response_id",
-        *REQUEST,
-        "attempts",
-        "status",
-        F.expr("document IS NOT NULL AS ok"),
-        F.element_at(F.lit(waited), F.col("attempts")).alias("backoff_seconds"),
-    )
+    return F.element_at(F.lit(waited), F.col("attempts"))
 
 
 def answered(responses: DataFrame) -> DataFrame:
     """The responses with status 200, once each however often they were landed."""
-    return responses.where(F.col("status") == ANSWERED).dropDuplicates(["response_id"])
+    return without_copies(responses.where(F.col("status") == ANSWERED), "response_id")
 
 
 def _with_bodies(calls: DataFrame, responses: DataFrame) -> DataFrame:
-    """Bodies are the bulk of the log. This is their only shuffle, and removing repeats shares it."""
-    return calls.join(answered(responses).select("response_id", "lat", "lon", "body"), "response_id", "left")
+    """Bodies are the bulk of the log, so they stream past a hash table of the calls instead of being sorted."""
+    bodies = answered(responses).select("response_id", "lat", "lon", "body")
+    return calls.hint("shuffle_hash").join(bodies, "response_id", "left")
 
 
 def _body_shape(data: Shape) -> dict[str, Shape]:
@@ -149,6 +147,13 @@ def parse_last_calls(
     return parse_responses(with_bodies, zone, values).drop("lat", "lon")
 
 
+def parse_requested(responses: DataFrame, fields: Collection[str], zone: str, policy: CallPolicy) -> DataFrame:
+    """:func:`parse_last_calls` with every value, as if the service had sent only the requested ``fields``."""
+    calls = parse_last_calls(responses, zone=zone, values=fields, policy=policy)
+    unrequested = {name: F.lit(None).cast(kind) for name, kind in FORECAST_VALUES.items() if name not in fields}
+    return calls.withColumns(unrequested).withColumn("wdfn", wind_label("wdfn", "wd10m"))
+
+
 def fetch_verdicts(calls: DataFrame) -> DataFrame:
     """One row per fetch: whether it is ``ok`` throughout, and its ``timed_steps``."""
     return calls.groupBy(*FETCH).agg(
@@ -251,7 +256,8 @@ def field_drift(responses: DataFrame) -> DataFrame:
 
 def recorded_requests(responses: DataFrame, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """The requests behind a log, each with the answers that a ``ReplayClient`` is to give in ``recorded``."""
-    calls = responses.dropDuplicates(["response_id"]).join(allowed_calls(responses, policy), "response_id", "left_semi")
+    allowed = allowed_calls(responses, policy).hint("shuffle_hash")
+    calls = without_copies(responses, "response_id").join(allowed, "response_id", "left_semi")
     answer = F.struct(F.col("response_id").alias("log_id"), "status", "error", "received_at", "body")
     return calls.groupBy(*REQUEST).agg(
         *(F.min_by(name, "response_id").alias(name) for name in ("lat", "lon", "duration")),

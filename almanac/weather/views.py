@@ -1,25 +1,49 @@
-"""The named views that dashboards and SQL users read."""
+"""The named views that dashboards and SQL users read.
+
+A scan holds the list of files that it began with. A view over stored tables is therefore defined again after
+each change that is made to them through their store.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from almanac.sources.table import StoredTable
 from almanac.weather.outlooks import upcoming_forecasts
 from almanac.weather.quality import daily_completeness
 
+# A stored table, or rows that never change.
+Source = StoredTable | DataFrame
+
+
+def register_latest_forecasts(forecasts: Source, coordinates: Source, as_of: date) -> DataFrame:
+    """Define the session's view ``latest_forecasts`` and return its present rows."""
+
+    def define() -> DataFrame:
+        return upcoming_forecasts(_rows(forecasts, as_of), _rows(coordinates), as_of)
+
+    return _register("latest_forecasts", define, forecasts, coordinates)
+
+
+def register_data_quality(forecasts: Source, as_of: date) -> DataFrame:
+    """Define the session's view ``forecast_data_quality`` and return its present rows."""
+    return _register("forecast_data_quality", lambda: daily_completeness(_rows(forecasts), as_of), forecasts)
 
-def register_latest_forecasts(forecasts: DataFrame, coordinates: DataFrame, as_of: date) -> DataFrame:
-    """Define the session's view ``latest_forecasts`` and return it."""
-    return _register("latest_forecasts", upcoming_forecasts(forecasts, coordinates, as_of))
 
+def _rows(source: Source, since: date | None = None) -> DataFrame:
+    return source.read(since) if isinstance(source, StoredTable) else source
 
-def register_data_quality(forecasts: DataFrame, as_of: date) -> DataFrame:
-    """Define the session's view ``forecast_data_quality`` and return it."""
-    return _register("forecast_data_quality", daily_completeness(forecasts, as_of))
 
+def _register(name: str, define: Callable[[], DataFrame], *sources: Source) -> DataFrame:
+    def publish() -> DataFrame:
+        rows = define()
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
 
-def _register(name: str, rows: DataFrame) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    for source in sources:
+        if isinstance(source, StoredTable):
+            source.watch(name, publish)
+    return publish()

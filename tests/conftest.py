@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from almanac.schemas import INPUT_SCHEMAS, ddl
 from almanac.session import build_session
+from almanac.sources.filesystem import Location
 from almanac.sources.store import Store
 
 TEST_SETTINGS = {
@@ -52,5 +53,19 @@ def frame(spark: SparkSession) -> Callable[[str, Iterable], DataFrame]:
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
-    """A store that partitions even the smallest time series by day, as it does all of real size."""
-    return Store(spark, str(tmp_path / "store"), partition_from_bytes=0)
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def stop_before_record(monkeypatch) -> Callable[..., None]:
+    """Stops a job once at each named stage, when the stage's work is done but not recorded yet."""
+    remaining, write_note = set(), Location.write_note
+
+    def write_or_stop(location: Location, note: object) -> None:
+        if location.name in remaining:
+            remaining.remove(location.name)
+            raise InterruptedError(location.name)
+        write_note(location, note)
+
+    monkeypatch.setattr(Location, "write_note", write_or_stop)
+    return lambda *stages: remaining.update(f"{stage}.json" for stage in stages)

@@ -7,8 +7,10 @@ import pytest
 
 from almanac.catalog import QUERIES
 from almanac.cli import main
+from almanac.plans import feed_landing
 from almanac.session import session_settings
-from almanac.sources.jdbc import Database, DatabaseTable
+from almanac.sources.database_table import DatabaseTable
+from almanac.sources.jdbc import Database
 from almanac.tables import PRODUCT_PRICES
 from tests.samples import station_payload, tuples
 
@@ -40,6 +42,18 @@ def test_jobs_share_a_store(command, data_dir):
         command("sql", "SELECT * FROM latest_forecasts, no_such_table")
 
 
+def test_the_fetch_settings_and_the_location_rule_reach_the_job(command, data_dir, monkeypatch):
+    def describe(run, requests, service, zone):
+        return {"asked": [*service.fields, service.policy.max_calls, service.policy.backoff(3)], "at": str(requests.first().run_ts)}
+
+    monkeypatch.setattr(feed_landing, "land_forecasts", describe)
+    fetch = ("fetch", "https://weather.example", "--inputs", data_dir, "--run-id", "today")
+    first = command(*fetch, "--fields", "tc, rain", "--max-calls", 5, "--backoff", 3)
+    assert (first["asked"], first["source"]) == (["tc", "rain", 5, 9], "active")
+    resumed = command(*fetch, "--ids", "678")
+    assert (resumed["at"], resumed["source"]) == (first["at"], "list")
+
+
 def test_only_new_or_edited_files_are_landed(command, tmp_path):
     file = tmp_path / "dictionary.csv"
     landed = []
@@ -78,7 +92,9 @@ def test_prices_go_from_the_warehouse_database_to_the_serving_database(spark, co
         spark, {"spark.almanac.warehouse.url": warehouse.url, "spark.almanac.serving.url": serving.url}
     ):
         submitted = command("prices", "--dimensions", "dim_units", "--now", "2024-03-09T07:30", "--inputs", data_dir)
-        assert command("publish", "products_price") == {"keys_written": 1}
+        assert command("publish", "products_price") == {"rows_submitted": 1, "rows_written": 1, "refused": False}
+        assert command("publish", "products_price", "--rule", "insert")["refused"]
+        assert command("copy", "--facts", "fact_daily_prices") == {"fact_daily_prices": 2}
     assert [submitted[name] for name in ("dim_units", "fact_daily_prices", "daily_product_prices")] == [1, 1, 1]
     served = DatabaseTable(spark, serving, PRODUCT_PRICES).read()
     assert tuples(served, "id", "date", "price_min") == [(1, datetime(2024, 3, 8), 2.0)]

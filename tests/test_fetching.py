@@ -5,22 +5,30 @@ import json
 import sys
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from datetime import timedelta
 from email.message import Message
+from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
 
 from almanac.plans import feed_landing
+from almanac.plans.forecast_run import Coverage, fetch_and_load
+from almanac.plans.observation_load import load_observations
+from almanac.sources.charsets import decode_body
 from almanac.sources.http import Answer, Call, CallPolicy, Endpoint, WebClient, bearer
-from almanac.tables import FORECAST_RESPONSES, GEOCODES, OBSERVATION_PAYLOADS, SOURCE_FILES
+from almanac.sources.table import StoredTable
+from almanac.tables import FORECAST_RESPONSES, GEOCODES, OBSERVATION_PAYLOADS, OBSERVATIONS, SOURCE_FILES
+from almanac.weather import queries as weather
 from almanac.weather.requests import Horizon, plan_requests
-from tests.samples import RUN, tuples
+from tests.comparison import expected
+from tests.samples import RUN, forecast_body, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class ForecastService:
+class EchoingService:
     """Answers each location with its own series of statuses, and tells in the body what it was sent."""
 
     STATUSES = {1: [200], 2: [429, None, 200], 3: [404, 200], 4: [500, 503, 502, 200]}
@@ -40,9 +48,9 @@ class ForecastService:
         self.waits.append(seconds)
 
 
-class OtherServices(ForecastService):
+class OtherServices(EchoingService):
     ANSWERS = {
-        "Nan, Thailand": Answer(200, '[{"lat": "18.8", "lon": "100.8"}]'),
+        "Nan, Thailand": Answer(200, '[{"lat": "0", "lat": "18.8", "lon": "100.8"}]'),
         "Nowhere, Thailand": Answer(200, "[]"),
         "Down, Thailand": Answer(503),
         None: Answer(200, "<Feed/>", "text/xml"),
@@ -52,6 +60,18 @@ class OtherServices(ForecastService):
         return self.ANSWERS[call.parameters.get("q")]
 
 
+class WeatherService(EchoingService):
+    """Answers with a step at the requested time, but gives location 2 a cut-off body for its second request."""
+
+    def send(self, call):
+        asked = call.parameters
+        body = forecast_body({f"{asked['date']} {asked.get('hour', '0'):0>2}:00:00": len(asked["fields"])})
+        return Answer(200, body[:-1] if (call.request["coordinate_id"], call.request["segment_no"]) == (2, 2) else body)
+
+
+SERVICE = feed_landing.ForecastService("https://weather.example/{feed}", "made-up-token", EchoingService())
+
+
 @pytest.mark.parametrize(("hours", "limit"), [(48, 12), (50, 7), (30, 100), (3, 1), (0, 12)])
 def test_hourly_pieces_tile_the_horizon(frame, hours, limit):
     runs, wanted = [RUN.replace(hour=hour) for hour in range(24)], []
@@ -81,14 +101,12 @@ def test_the_token_gets_its_scheme_once():
 def test_calls_are_retried_landed_and_not_repeated(store, frame):
     requests = plan_requests(frame("coordinates", [(n, 13.5, 100.25) for n in (1, 2, 3, 4)]), [RUN], Horizon(hours=2))
 
-    def fetch(wanted, token="made-up-token", waves=1):
-        return feed_landing.land_forecasts(
-            store.run("fetch"), wanted, "https://weather.example/{feed}", token, ForecastService(), waves=waves
-        )
+    def fetch(wanted, **settings):
+        return feed_landing.land_forecasts(store.run("fetch"), wanted, replace(SERVICE, **settings))
 
     assert fetch(requests, token=" ") == {"calls": 0, "answered": 0}
     assert fetch(requests.where("feed = 'hourly'")) == {"calls": 8, "answered": 2}
-    assert fetch(requests, waves=2) == {"calls": 8, "answered": 2}
+    assert fetch(requests, wave_requests=2) == {"calls": 8, "answered": 2}
     assert fetch(requests) == {"calls": 0, "answered": 0}
 
     log = store.table(FORECAST_RESPONSES).read().orderBy("response_id").collect()
@@ -102,6 +120,42 @@ def test_calls_are_retried_landed_and_not_repeated(store, frame):
     assert "made-up-token" not in repr(log)
 
 
+def test_a_fetch_that_is_stopped_midway_keeps_what_it_had_fetched(store, frame, monkeypatch):
+    locations, append = frame("coordinates", [(n, 13.5, 100.25) for n in range(12)]), StoredTable.append
+
+    def fetch():
+        run = store.run("fetch", "today")
+        requests = plan_requests(locations, [run.start_time()], Horizon(hours=1))
+        return feed_landing.land_forecasts(run, requests, replace(SERVICE, client=WeatherService(), wave_requests=12))
+
+    def stop_after_one_wave(table, rows):
+        append(table, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "append", stop_after_one_wave)
+        fetch()
+    kept = store.table(FORECAST_RESPONSES).read().count()
+    assert 0 < kept < 24 and fetch()["calls"] == 24 - kept
+
+
+def test_a_run_chooses_locations_asks_for_its_fields_and_ends_a_fetch_at_its_first_failure(store, frame):
+    coordinates = frame("coordinates", [(1, 13.0, 100.0), (2, 14.0, 100.0), (3, None, None), (9, 15.0, 100.0)])
+    service = replace(SERVICE, client=WeatherService(), fields=("tc", "slp"))
+    for _ in range(2):
+        summary = fetch_and_load(store.run("forecasts", "today"), coordinates, RUN, service)
+        assert tuples(summary, "feed", "coordinate_id", "source", "calls", "ok", "rows_stored", "values_stored") == [
+            ("daily", 1, "default", 1, True, 1, 2),
+            ("daily", 2, "default", 1, True, 1, 2),
+            ("hourly", 1, "default", 5, True, 5, 10),
+            ("hourly", 2, "default", 2, False, 0, 0),
+        ]
+    assert store.table(FORECAST_RESPONSES).read().count() == 9
+    for name in ("weather_forecast", "weather_forecast_mirror"):
+        assert tuples(store.tables()[name].read(), "coordinate_id", "tc", "rh") == [(1, len("tc,slp"), None)] * 5
+    assert fetch_and_load(store.run("forecasts"), coordinates, RUN, service, Coverage(ids="3")).isEmpty()
+
+
 def test_only_unanswered_names_are_geocoded_again(store, frame):
     queries = feed_landing.geocoder_queries(
         frame("places", [(1, "Nan", None, "Nowhere"), (2, "Nan", None, "Down"), (3,)])
@@ -144,3 +198,67 @@ def test_the_web_client_turns_failures_into_answers(monkeypatch, outcome, answer
     call = Call(Endpoint("https://a.example/?v=2", {"Accept": "x"}, {"key": "made-up"}), {"q": "a b"}, 5, 1, {})
     assert WebClient().send(call) == answer
     assert "made-up" not in repr(call)
+
+
+THAI_XML = """<?xml version="1.0" encoding="TIS-620"?><Feed><Stations><Station><Province>น่าน</Province>
+    <Observation><DateTime>2024-03-09 07:00:00</DateTime></Observation></Station></Stations></Feed>"""
+
+
+@pytest.mark.parametrize(
+    ("body", "content_type", "text"),
+    [
+        ("น่าน".encode("cp874"), 'text/plain; CHARSET="Windows-874"', "น่าน"),
+        (THAI_XML.encode("tis-620"), None, THAI_XML),
+        (THAI_XML.encode(), "text/xml;charset=utf-8", THAI_XML),
+        ("น่าน".encode(), "text/plain; charset=no-such", "น่าน"),
+        ("น่าน".encode(), "text/plain; charset=base64", "น่าน"),
+        ("น่าน".encode("cp874"), "application/json", None),
+    ],
+    ids=["alias", "declaration", "header first", "unknown label", "not a charset", "undecodable"],
+)
+def test_a_body_is_decoded_by_its_declared_charset(monkeypatch, body, content_type, text):
+    headers = {"Content-Type": content_type}
+    monkeypatch.setattr(urllib.request, "urlopen", lambda *_, **__: addinfourl(io.BytesIO(body), headers, "", 200))
+    answer = WebClient().send(Call(Endpoint("https://a.example"), {}, 5, 1, {}))
+    assert decode_body(body, content_type) == text and answer == Answer(200, text, content_type, None if text else "undecodable")
+
+
+def test_saved_files_in_any_encoding_are_loaded_or_set_aside(store, tmp_path):
+    (folder := tmp_path / "saved").mkdir()
+    (folder / "thai.xml").write_bytes(THAI_XML.encode("tis-620"))
+    # Deliberately corrupted.
+    (folder / "broken.xml").write_bytes(b"<Feed>\xff\xfe</Feed>")
+    run = store.run("observations")
+    assert feed_landing.land_payload_files(run, str(folder)) == {"landed": 2}
+    load_observations(run, store.table(OBSERVATION_PAYLOADS).read())
+    assert tuples(store.table(OBSERVATIONS).read(), "province") == [("น่าน",)]
+    assert run.listing("malformed_payloads").count() == 1
+    assert feed_landing.land_files(run, "grid", str(folder)) == {"landed": 1}
+    assert run.listing("undecodable_grid_files").first().file_path.endswith("broken.xml")
+
+
+def test_each_good_recorded_answer_is_landed_once(spark, data_dir):
+    final_answers = """
+        WITH unasked AS (
+            SELECT unnest([province, district]) || ', Thailand' FROM places
+            EXCEPT SELECT query_text FROM geocodes WHERE origin = 'geocoder'
+        ),
+        allowed AS (
+            SELECT DISTINCT * FROM service_answers WHERE service != 'geocoder' OR request IN (FROM unasked)
+            QUALIFY dense_rank() OVER (PARTITION BY service, request ORDER BY answer_id) <= if(service = 'geocoder', 5, 3)
+        )
+        FROM allowed WHERE status != 429 AND status < 500
+        QUALIFY answer_id = min(answer_id) OVER (PARTITION BY service, request) AND status = 200"""
+
+    def is_list(text):
+        try:
+            return isinstance(json.loads(text), list)
+        except ValueError:
+            return False
+
+    wanted = []
+    for row in expected(data_dir, final_answers).to_pylist():
+        text = None if row["body"] is None else decode_body(row["body"], row["content_type"])
+        if text is not None and (row["service"] != "geocoder" or is_list(text)):
+            wanted.append((row["service"], row["request"] if row["service"] == "geocoder" else text))
+    assert tuples(weather.land_live_feeds(spark, data_dir), "service", "coalesce(query_text, body)") == sorted(wanted)

@@ -1,15 +1,21 @@
 import json
+import sys
 from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 
+from almanac.plans.serving import Target, copy_to_database
+from almanac.schemas import TableSpec
 from almanac.scratch import scratch_folder, scratch_scope, shared_folder
 from almanac.session import run_together, session_settings
+from almanac.sources.database_table import DatabaseTable
 from almanac.sources.files import read_documents, write_csv
 from almanac.sources.filesystem import Location
-from almanac.sources.jdbc import Database, DatabaseTable
+from almanac.sources.jdbc import Database, DayRange
+from almanac.sources.warehouse import SourceTable, Warehouse
 from almanac.tables import PRICE_FACTS
+from almanac.weather.locations import locations_from_database
 from tests.samples import INF, tuples
 
 DAY = date(2024, 1, 2)
@@ -68,6 +74,48 @@ def test_database_loads_compare_keys_exactly_and_commit_whole(spark, frame):
     ) == [(PRICE_FACTS.name,)]
 
 
+@pytest.mark.parametrize(
+    ("rule", "refused", "held"),
+    [
+        ("update", [False, False], [("a", 1, sys.float_info.max), ("b", 2, None), ("c", 3, -INF)]),
+        ("skip", [False, False], [("a", 1, sys.float_info.max), ("b", 2, INF), ("c", 3, 3.0)]),
+        ("insert", [False, True], [("a", 1, sys.float_info.max), ("b", 2, INF)]),
+        ("replace", [False, False], [("b", 5, None), ("b", 5, None), ("c", 3, 3.0), ("c", 4, -INF)]),
+    ],
+)
+def test_each_conflict_rule(spark, store, frame, rule, refused, held):
+    loads = [
+        [("a", 1, sys.float_info.max), ("b", 2, INF), (None, 0, 0.0)],
+        [("c", 4, -INF), ("c", 3, 3.0), ("b", 5, None), ("b", 5, None)],
+    ]
+    target = Target(Database.embedded(spark), TableSpec("t", {"k": "string", "n": "int", "x": "double"}, ("k",)), rule, ["x"])
+    reports = [copy_to_database(store.run("load"), frame("k string, n int, x double", rows), target, ["n"]) for rows in loads]
+    assert [(report["rows_submitted"], report["refused"]) for report in reports] == list(zip([2, 4], refused))
+    assert tuples(target.table(spark).read()) == held
+
+
+def test_one_day_and_a_whole_table_are_each_read_in_disjoint_parts(spark):
+    database = Database.embedded(spark)
+    keys = ["NULL"] * 3 + [f"'P''{n}'" for n in range(400)]
+    with database.transaction(spark) as connection:
+        execute = connection.createStatement().execute
+        execute("CREATE TABLE silver.sales (sold DATE, code VARCHAR(9), n INTEGER)")
+        for day in (DAY, date(2024, 1, 3)):
+            execute("INSERT INTO silver.sales VALUES " + ", ".join(f"('{day}', {key}, {n})" for n, key in enumerate(keys)))
+
+    for days, column, total in ((DayRange("sold", DAY, DAY), "code", 403), (None, "n", 806)):
+        rows = database.read_table(spark, "silver.sales", days, column)
+        parts = [count for _, count in tuples(rows.selectExpr("spark_partition_id() AS part").groupBy("part").count())]
+        assert len(parts) == 8 and sum(parts) == rows.distinct().count() == total and max(parts) < total / 6
+    extract = Warehouse(spark, database).extract(SourceTable.parse("sales:sold,code:n", dated=True), DAY, DAY)
+    assert extract.columns == ["sold", "code", "n"] and extract.count() == 403
+
+
+def test_locations_from_a_statement_that_the_database_runs(spark):
+    statement = "SELECT * FROM (VALUES (1, 1E1, 2E1), (2, 1E1, CAST(NULL AS DOUBLE))) t (id, latitude, longitude)"
+    assert tuples(locations_from_database(spark, Database.embedded(spark), statement)) == [(1, 10, 20, "10.0", "20.0")]
+
+
 def test_database_settings_stay_out_of_its_description(spark):
     # The address and password are made up.
     with session_settings(spark, {"spark.almanac.x.url": "jdbc:made:up", "spark.almanac.x.password": "made-up"}):

@@ -9,7 +9,8 @@ from almanac.plans import forecast_load, location_upkeep
 from almanac.plans.forecast_migration import migrate_forecasts
 from almanac.sources.table import StoredTable
 from almanac.tables import COORDINATES, FORECAST_MIRROR, HOURLY_FORECASTS, TEN_DAY_FORECASTS
-from almanac.weather import locations, quality, responses
+from almanac.weather import locations, quality, responses, views
+from almanac.weather.requests import plan_refetch
 from tests.samples import NAN, NEXT_RUN, RUN, forecast_body, response, tuples
 
 NOON = "2024-03-10T12:00:00+07:00"
@@ -106,6 +107,54 @@ def test_a_load_without_usable_locations_is_skipped(store, frame, coordinates):
     assert not store.table(HOURLY_FORECASTS).is_loaded()
 
 
+def test_a_cycle_stopped_at_every_stage_ends_with_the_right_table_and_summary(store, frame, coordinates, stop_before_record):
+    stored = [(1, AT_NOON, datetime(2024, 1, 1)), (2, AT_NOON, datetime(2024, 2, 8, 23)), (3, AT_NOON, datetime(2024, 2, 9))]
+    table = store.table(HOURLY_FORECASTS)
+    table.replace(frame("coordinate_id int, forecast_datetime timestamp_ntz, created_at timestamp_ntz", stored))
+    log = [
+        response(1, forecast_body({NOON: 1.0, "2024-03-10 13:00:00": None})),
+        response(2, status=404, run_ts=NEXT_RUN),
+        response(3, forecast_body({NOON: 2.0}), coordinate_id=2),
+    ]
+    arguments = (store.run("cycle", "today"), frame("forecast_responses", log), coordinates, NEXT_RUN.date())
+    for stage in ("hourly_load", "quality", "retention"):
+        stop_before_record(stage)
+        with pytest.raises(InterruptedError, match=stage):
+            forecast_load.run_ingest_cycle(*arguments)
+    assert tuples(forecast_load.run_ingest_cycle(*arguments)) == [(1, 1, 1, 2, 2, pytest.approx(250 / 3), False, 1, 3)]
+    assert tuples(table.read(), "coordinate_id", "tc") == [(1, None), (1, 1.0), (3, None)]
+
+
+def test_the_views_follow_every_change_of_their_tables(spark, store, frame, coordinates):
+    def rows(*forecasts):
+        return frame("coordinate_id bigint, forecast_datetime timestamp_ntz, tc double, created_at timestamp_ntz", forecasts)
+
+    def seen():
+        counts = tuples(spark.table("forecast_data_quality"), "day(ingestion_date)", "total_records")
+        return [tc for tc, in tuples(spark.table("latest_forecasts"), "tc")], counts
+
+    forecasts = store.table(HOURLY_FORECASTS).replace(rows((1, AT_NOON, 1.0, RUN), (2, AT_NOON, 9.0, NEXT_RUN)))
+    views.register_latest_forecasts(forecasts, store.table(COORDINATES).replace(coordinates), NEXT_RUN.date())
+    views.register_data_quality(forecasts, NEXT_RUN.date())
+    assert seen() == ([1.0], [(9, 1), (10, 1)])
+    store.table(HOURLY_FORECASTS).upsert(rows((1, datetime(2024, 3, 11), 2.0, RUN)))
+    assert seen() == ([1.0, 2.0], [(9, 2), (10, 1)])
+    store.table(HOURLY_FORECASTS).upsert(rows((1, AT_NOON, 3.0, NEXT_RUN)))
+    assert seen() == ([2.0, 3.0], [(9, 1), (10, 2)])
+    forecast_load.remove_expired(store.run("retention"), NEXT_RUN.date(), days=0)
+    assert seen() == ([3.0], [(10, 2)])
+    location_upkeep.toggle_active(store.table(COORDINATES), "1, 2", NEXT_RUN)
+    assert seen() == ([9.0], [(10, 2)])
+
+
+def test_holes_of_any_date_are_refetched(frame, coordinates):
+    hours = [(1, datetime(2024, 3, 5, 9)), (1, datetime(2024, 3, 6, 2)), (2, datetime(1999, 1, 1)), (2, datetime(1999, 1, 1, 2))]
+    requests = plan_refetch(quality.missing_hours(frame("weather_forecast", hours)), coordinates)
+    assert tuples(requests, "coordinate_id", "string(request_date)", "request_hour", "duration") == [
+        (1, "2024-03-05", 10, 12), (1, "2024-03-05", 22, 2), (1, "2024-03-06", 0, 2), (2, "1999-01-01", 1, 1)
+    ]
+
+
 def test_id_lists():
     assert locations.parse_id_list(" 7,3 , 7,") == [3, 7]
     for text in ("1; DROP", "1.5", "1_000"):

@@ -31,10 +31,23 @@ def test_a_hot_product_is_reduced_before_the_shuffle(spark, data_dir, plan_of):
 @pytest.mark.parametrize("name", ["flatten_forecast_json", "failed_locations", "parse_observations_json"])
 def test_bodies_are_parsed_once_and_in_the_jvm(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
-    assert plan.count("parseJson") == plan.count("body:string") == 1
+    assert plan.count("parseJson") == 1
     assert "Arrow" not in plan and "Python" not in plan
 
 
+def test_only_the_bodies_of_repeated_responses_are_sorted_or_shuffled(spark, data_dir, plan_of):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        tree = plan_of(QUERIES["flatten_forecast_json"](spark, data_dir)).split("\n\n")[0]
+    above, _, branches = tree.partition("Union")
+    single, _, repeated = branches.partition("Window")
+    assert "LeftAnti" in single and not re.search("Sort| Exchange", above + single)
+    assert "Sort" in repeated and "Sort" not in repeated.partition("BroadcastHashJoin LeftSemi")[2]
+
+
+def test_the_price_board_keeps_two_days_per_product_before_its_second_shuffle(spark, data_dir, plan_of):
+    assert "row_number(), 2, Partial" in plan_of(QUERIES["latest_price_board"](spark, data_dir))
+
+
 @pytest.mark.parametrize("name", ["nearest_coordinate", "plan_forecast_requests", "translation_suggestions"])
 def test_no_rows_are_paired_without_a_key(spark, data_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(QUERIES[name](spark, data_dir)))

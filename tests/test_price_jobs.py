@@ -2,9 +2,12 @@ from datetime import date, datetime
 
 import pytest
 
-from almanac.plans import price_refresh, price_sync
+from almanac.plans import price_refresh
 from almanac.plans.checked_writes import append_batches
 from almanac.plans.price_tables import derive_product_prices
+from almanac.plans.warehouse_copy import copy_table, copy_tables
+from almanac.sources.store import Store
+from almanac.sources.warehouse import SourceTable
 from almanac.tables import FINISHED_PRICES, PRICE_FACTS, PRODUCT_PRICES, PRODUCTS
 from tests.samples import NAN, NEXT_RUN, RUN, tuples
 
@@ -36,12 +39,54 @@ def test_a_failed_stage_stops_the_refresh_and_a_restart_finishes_it(store, frame
     ) == [("P1", 1, None, "Rice")]
 
 
+def test_a_refresh_stopped_at_every_stage_and_resumed_after_midnight_ends_as_an_unbroken_one(
+    spark, store, frame, tmp_path, monkeypatch, stop_before_record
+):
+    inputs = {
+        "price_dimensions": frame("price_dimensions", [(1, "dim_units", YESTERDAY, "U1")]),
+        "fact_daily_prices": frame("fact_daily_prices", [(1, YESTERDAY, None), (2, YESTERDAY, "P1")]),
+        "daily_product_prices": frame("daily_product_prices", [quote(1), quote(2, None), quote(3, "P2")]),
+        "source_files": frame("source_files", [(1, "mapping", "m.csv", "header\nM1,ข้าว,,Rice")]),
+    }
+    copies, unbroken = price_refresh.Copies([SourceTable("dim_units")]), Store(spark, str(tmp_path / "unbroken"))
+
+    def refresh_at(clock, into, **settings):
+        monkeypatch.setattr("almanac.sources.store.local_now", lambda zone: clock)
+        return price_refresh.refresh_prices(into.run("prices", "nightly"), inputs, **{"copies": copies, **settings})
+
+    clock, after_midnight = datetime(2024, 3, 9, 23, 50), datetime(2024, 3, 10, 0, 10)
+    submitted = refresh_at(clock, unbroken)
+    for stages in (["dimensions"], [PRICE_FACTS.name], [FINISHED_PRICES.name], ["mapping_list"], ["products", "products_price"]):
+        stop_before_record(*stages)
+        with pytest.raises(InterruptedError, match=stages[0]):
+            refresh_at(clock, store)
+        clock = after_midnight
+
+    assert refresh_at(clock, store) == submitted and submitted["products_price"] == 3
+    for name, table in unbroken.tables().items():
+        assert tuples(store.tables()[name].read()) == tuples(table.read())
+    for other in ({"end": date(2024, 3, 9)}, {"run_time": clock}, {"copies": price_refresh.Copies()}):
+        with pytest.raises(ValueError, match="began with"):
+            refresh_at(clock, store, **other)
+
+
+def test_any_table_is_copied_with_the_columns_it_happens_to_have(store, frame):
+    def copy(schema, rows):
+        return copy_tables(store.run("copy"), {"shops": frame(schema, rows)}, [SourceTable.parse("shops:code:version")])
+
+    assert copy("code int, version int, day string", [(1, 2, "new"), (1, 1, "old"), (2, 1, "stays")]) == {"shops": 3}
+    copy("code int, version int, `size (m.2)` float", [(1, 3, 1.5), (3, 1, NAN)])
+    with pytest.raises(ValueError, match="column type"):
+        copy("code int, version string", [(1, "4")])
+    assert tuples(store.tables()["shops"].read()) == [(1, 3, "new", 1.5), (2, 1, "stays", None), (3, 1, None, None)]
+
+
 def test_a_copy_takes_everything_unless_both_bounds_are_given(store, frame):
     facts = frame("fact_daily_prices", [(1, YESTERDAY, "P1"), (2, None, "P1")])
-    late = date(2030, 1, 1)
-    assert price_sync.copy_date_range(store.run("facts"), facts, PRICE_FACTS, late, late) == {PRICE_FACTS.name: 0}
+    table, late = SourceTable.parse(PRICE_FACTS.name, dated=True), date(2030, 1, 1)
+    assert copy_table(store.run("facts"), facts, table, late, late) == {PRICE_FACTS.name: 0}
     assert not store.table(PRICE_FACTS).is_loaded()
-    assert price_sync.copy_date_range(store.run("facts"), facts, PRICE_FACTS, late) == {PRICE_FACTS.name: 2}
+    assert copy_table(store.run("facts"), facts, table, late) == {PRICE_FACTS.name: 2}
 
 
 @pytest.mark.parametrize(("stable_ids", "reloaded"), [(False, (2, NEXT_RUN)), (True, (1, RUN.replace(microsecond=0)))])

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -6,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.schemas import TableSpec
+from almanac.sources.filesystem import Location
 from almanac.sources.store import Store
-from almanac.sources.table_files import PARTITION_FROM_BYTES, TableFiles
+from almanac.sources.table_files import TableFiles
 from tests.samples import tuples
 
 SPEC = TableSpec("readings", {"at": "date", "k": "int", "v": "string"}, ("at", "k"), "at")
@@ -18,9 +20,11 @@ CHANGE = [(TUE, 1, None), (WED, 1, "new")]
 CHANGED = [*STORED[:2], (TUE, 1, None), (TUE, 2, "kept"), (WED, 1, "new")]
 
 
-@pytest.fixture(params=[0, PARTITION_FROM_BYTES], ids=["by day", "in one piece"])
-def table(request, spark, frame, tmp_path):
-    return Store(spark, str(tmp_path), request.param).table(SPEC).replace(frame(ROW, STORED))
+@pytest.fixture(
+    params=[SPEC, replace(SPEC, period="month"), replace(SPEC, day_column=None)], ids=["by day", "by month", "whole"]
+)
+def table(request, store, frame):
+    return store.table(request.param).replace(frame(ROW, STORED))
 
 
 def files(folder: Path) -> set[Path]:
@@ -31,7 +35,8 @@ def test_upsert_and_insert(table, frame):
     assert table.upsert(frame(ROW, CHANGE)) == 2
     assert table.insert_ignore(frame(ROW, [(MON, 1, "ignored"), (WED, 2, "a"), (WED, 2, "b")]), ["v"]) == 3
     assert tuples(table.read()) == [*CHANGED, (WED, 2, "a")]
-    assert tuples(table.read(TUE, TUE)) == CHANGED[2:4]
+    if table.spec.day_column:
+        assert tuples(table.read(TUE, TUE)) == CHANGED[2:4]
 
 
 def test_empty_batches_write_nothing(table, frame, tmp_path):
@@ -53,44 +58,76 @@ def test_a_failed_change_leaves_the_table_as_it_was(table, frame, tmp_path):
     assert files(tmp_path) == before
 
 
-def upsert_and_stop_halfway(table, batch, monkeypatch):
-    write = TableFiles._write
+def upsert_and_stop_after(owner, step, table, batch, monkeypatch):
+    original = getattr(owner, step)
 
-    def stop_halfway(self, rows, *arguments, **options):
-        write(self, rows.where("k = 2"), *arguments, **options)
+    def stop(*arguments):
+        original(*arguments)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(TableFiles, "_write", stop_halfway)
+        patch.setattr(owner, step, stop)
         table.upsert(batch)
 
 
-def test_new_days_that_were_only_half_written_do_not_count(store, frame, monkeypatch):
+def test_rows_that_were_written_but_not_noted_do_not_count(store, frame, monkeypatch):
     table = store.table(SPEC).replace(frame(ROW, STORED))
-    upsert_and_stop_halfway(table, frame(ROW, [(WED, 1, "lost"), (WED, 2, "written")]), monkeypatch)
+    upsert_and_stop_after(TableFiles, "_write", table, frame(ROW, [(WED, 1, "lost")]), monkeypatch)
     assert tuples(table.read()) == STORED
     table.upsert(frame(ROW, [(THU, 1, "next")]))
     assert tuples(table.read()) == [*STORED, (THU, 1, "next")]
 
 
-def test_a_stop_while_publishing_loses_nothing(table, frame, monkeypatch):
-    upsert_and_stop_halfway(table, frame(ROW, CHANGE), monkeypatch)
+@pytest.mark.parametrize("step", [(TableFiles, "_empty"), (Location, "move_to")], ids=["emptied", "half moved"])
+def test_a_stop_while_publishing_loses_nothing(table, frame, monkeypatch, step):
+    upsert_and_stop_after(*step, table, frame(ROW, CHANGE), monkeypatch)
     assert tuples(table.read()) == CHANGED
     table.append(frame(ROW, [(WED, 2, "later")]))
     assert tuples(table.read()) == [*CHANGED, (WED, 2, "later")]
 
 
-def test_a_growing_table_is_partitioned_and_then_rewritten_only_where_touched(spark, frame, tmp_path):
-    table = Store(spark, str(tmp_path), partition_from_bytes=500).table(SPEC).replace(frame(ROW, STORED[:2]))
-    monday = tmp_path / "tables/readings/data/day=2024-01-01"
-    assert not monday.exists()
-    table.append(frame(ROW, STORED[2:]))
-    untouched = files(monday)
+def test_only_the_touched_days_are_rewritten(store, frame, tmp_path):
+    table = store.table(SPEC).replace(frame(ROW, STORED))
+    untouched = files(monday := tmp_path / "store/tables/readings/data/partition_day=2024-01-01")
     table.upsert(frame(ROW, CHANGE))
     assert untouched and files(monday) == untouched
     assert tuples(table.read()) == CHANGED
 
 
+def test_an_upsert_evaluates_its_batch_once(spark, store, frame):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    store.table(SPEC).replace(frame(ROW, STORED)).upsert(frame(ROW, CHANGE).mapInArrow(counted, ROW), ["v"])
+    assert evaluated.value == len(CHANGE)
+
+
+def test_better_rows_are_appended_and_a_replay_writes_nothing(spark, store, frame, tmp_path):
+    large_day = spark.range(50_000).selectExpr(f"DATE '{MON}' AS at", "id AS k", "'b' AS v")
+    table = store.table(replace(SPEC, preference=("v DESC",))).replace(large_day)
+    before, batch = files(tmp_path), frame(ROW, [(MON, 1, "a"), (MON, 2, "b"), (MON, 3, "c"), (MON, 3, "d")])
+    for _ in range(2):
+        table.keep_best(batch)
+        assert before < files(tmp_path) and [pq.read_metadata(new).num_rows for new in files(tmp_path) - before] == [1]
+    assert tuples(store.tables()["readings"].read().groupBy("v").count()) == [("b", 49_999), ("d", 1)]
+
+    assert [table.compact(), table.compact()] == [1, 0]
+    assert sum(pq.read_metadata(file).num_rows for file in files(tmp_path)) == 50_000
+    assert tuples(table.read().where("v != 'b'")) == [(MON, 3, "d")]
+
+
+def test_the_highest_id_is_known_without_reading(store, frame):
+    table = store.table(replace(SPEC, id_column="k"))
+    assert table.highest_id() == 0
+    table.append(frame(ROW, [(MON, 7)]))
+    table.upsert(frame(ROW, [(TUE, 3)]))
+    assert table.highest_id() == 7 and table.replace(frame(ROW, STORED)).highest_id() == 2
+
+
 def test_a_folder_with_other_content_is_never_overwritten(spark, frame, tmp_path):
     foreign = tmp_path / "tables/readings/data/notes.txt"
     foreign.parent.mkdir(parents=True)

@@ -2,14 +2,17 @@
 
 from datetime import datetime
 from functools import partial
+from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from almanac.schemas import INPUT_SCHEMAS
 from almanac.session import session_settings
 from almanac.sources.table import StoredTable
-from almanac.streaming import loads, monitors
+from almanac.streaming import loads, monitors, sessions
 from almanac.streaming.landing import landed_files
 from almanac.tables import HOURLY_FORECASTS
 from tests.samples import NEXT_RUN, RUN, forecast_body, response, station_payload, tuples
@@ -80,13 +83,41 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(deliver, store, monk
     assert tuples(store.table(monitors.FETCH_HEALTH).read()) == [("hourly", datetime(2024, 3, 9, 7), 3, 1, 0, 0, 1, 1)]
 
 
-def test_a_backlog_joins_the_sessions_on_both_sides(deliver, store):
+def test_completeness_counts_each_response_once_across_a_restart(deliver, store):
+    first = response(1, forecast_body({NOON: 20.0, EVENING: None}))
+    deliver(monitors.watch_feed_quality, "forecast_responses", [first, response(2, "{}", run_ts=NEXT_RUN)])
+    assert tuples(store.table(monitors.FEED_QUALITY).read()) == [("hourly", RUN.date(), 2, 1, 2, 2, 500 / 6)]
+    deliver(monitors.watch_feed_quality, "forecast_responses", [first, response(3, forecast_body({None: None, NOON: None}))])
+    assert tuples(store.table(monitors.FEED_QUALITY).read()) == [("hourly", RUN.date(), 4, 1, 4, 4, 75)]
+
+
+def test_a_payload_that_is_not_text_does_not_stop_the_stream(deliver, store, tmp_path):
+    # Deliberately corrupted: Thai bytes in a column that claims to be UTF-8.
+    body = pa.array(["<a>น่าน</a>".encode("tis-620")]).view(pa.string())
+    (tmp_path / "landed").mkdir()
+    pq.write_table(pa.table({"payload_id": [1], "body": body}), tmp_path / "landed/corrupt.parquet")
+    deliver(partial(loads.stream_observations, compact_every=1), "observation_payloads", [station_payload(2, {NOON: 5.0})])
+    assert tuples(store.table(loads.LIVE_OBSERVATIONS).read(), "payload_id") == [(2,)]
+    assert tuples(store.run(loads.LIVE_OBSERVATIONS.name, "batch-0").listing("malformed_payloads")) == [(1, "xml")]
+
+
+def test_a_backlog_joins_the_sessions_on_both_sides(deliver, store, tmp_path, monkeypatch):
     def sessions_after(*clock_times):
         reports = dict.fromkeys(f"2024-03-10 {time}" for time in clock_times)
-        deliver(monitors.watch_station_sessions, "observation_payloads", [station_payload(len(clock_times), reports)])
+        deliver(sessions.watch_station_sessions, "observation_payloads", [station_payload(len(clock_times), reports)])
         return tuples(
-            store.table(monitors.STATION_SESSIONS).read(), "hour(session_start)", "hour(session_end)", "observations"
+            store.table(sessions.STATION_SESSIONS).read(), "hour(session_start)", "hour(session_end)", "observations"
         )
 
     assert sessions_after("00:00:00", "12:00:00", "18:00:00.000001") == [(0, 0, 1), (12, 12, 1), (18, 18, 1)]
     assert sessions_after("06:00:00", "12:00:00") == [(0, 12, 3), (18, 18, 1)]
+
+    earlier_day = set((tmp_path / "store/tables/station_sessions").rglob("*.parquet"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(StoredTable, "append", Mock(side_effect=OSError("power cut")))
+        deliver(sessions.watch_station_sessions, "observation_payloads", [station_payload(8, {EVENING: None})])
+    deliver(sessions.watch_station_sessions, "observation_payloads", [station_payload(9, {"2024-03-12 00:00:00": None})])
+    assert tuples(store.table(sessions.STATION_SESSIONS).read(), "day(session_end)", "observations") == [
+        (10, 1), (10, 3), (12, 2)
+    ]
+    assert earlier_day and all(file.exists() for file in earlier_day)
