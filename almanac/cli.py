@@ -163,7 +163,8 @@ def fetch(job: Job) -> dict:
     """Call one feed of the forecast service for the chosen locations and land the answers."""
     chosen, source = run_locations(job.candidates(), job.options.ids)
     requests = plan_requests(chosen, [job.now], job.horizon).where(F.col("feed") == job.options.feed)
-    return {**feed_landing.land_forecasts(job.run, requests, job.forecast_service(), job.options.zone), "source": source}
+    report = feed_landing.land_forecasts(job.run, requests, job.forecast_service(), job.options.zone)
+    return {**report, "source": source}
 
 
 def forecasts(job: Job) -> dict:
@@ -306,7 +307,7 @@ def build_parser() -> argparse.ArgumentParser:
     output = {"help": "new folder to write the result to, as Parquet"}
     keep_days = {"type": int, "default": forecast_load.RETENTION_DAYS}
     max_calls = {"type": int, "default": CallPolicy.max_calls, "help": "most calls per request"}
-    forecast_table = {"default": tables.HOURLY_FORECASTS.name, "help": f"table to use, such as {loads.LIVE_FORECASTS.name}"}
+    forecast_table = {"default": tables.HOURLY_FORECASTS.name, "help": f"table, such as {loads.LIVE_FORECASTS.name}"}
 
     option = command(seed)
     option("tables", nargs="+", choices=KEPT_INPUTS)

@@ -23,7 +23,7 @@ from almanac.sources.store import Run
 from almanac.tables import FORECAST_RESPONSES
 from almanac.weather import responses
 from almanac.weather.locations import Ids, run_locations
-from almanac.weather.requests import DAILY, HOURLY, Horizon, plan_fetches, plan_requests
+from almanac.weather.requests import Horizon, plan_fetches, plan_requests
 from almanac.weather.responses import FETCH, REQUEST, STEP_ORDER
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,7 @@ def fetch_and_load(
     steps = responses.stamped(accepted)
     run_together(
         run.spark,
-        *(partial(store_newest, run, steps.where(F.col("feed") == feed), FEED_TABLES[feed]) for feed in (HOURLY, DAILY)),
+        *(partial(store_newest, run, steps.where(F.col("feed") == feed), specs) for feed, specs in FEED_TABLES.items()),
         lambda: run.set_aside("untimed_steps", responses.untimed_steps(calls)),
     )
     return _summarise(run, fetches.join(_stored_per_fetch(steps), list(FETCH), "left").fillna(0), source)
@@ -90,7 +90,8 @@ def fetch_and_load(
 
 def _fetch_outcomes(requests: DataFrame, calls: DataFrame, service: ForecastService) -> DataFrame:
     """A fetch is ``ok`` only if every request that was planned for it was sent and answered well."""
-    sent = calls.groupBy(*FETCH, "response_id", "attempts", "well_formed").agg(F.count("forecast_datetime").alias("timed"))
+    by_request = calls.groupBy(*FETCH, "response_id", "attempts", "well_formed")
+    sent = by_request.agg(F.count("forecast_datetime").alias("timed"))
     totals = sent.groupBy(*FETCH).agg(
         F.sum("attempts").alias("calls"),
         F.sum(responses.backoff_seconds(service.policy)).alias("backoff_seconds"),

@@ -34,7 +34,8 @@ class Copies:
     def wanted(self) -> tuple[list[SourceTable], ...]:
         """The dimensions, facts and finished tables that aren't skipped."""
         skips = (self.skip_dimensions, self.skip_facts, self.skip_finished)
-        return tuple([] if skip else list(own) for skip, own in zip(skips, (self.dimensions, self.facts, self.finished)))
+        listed = (self.dimensions, self.facts, self.finished)
+        return tuple([] if skip else list(tables) for skip, tables in zip(skips, listed))
 
 
 @scratch_scope()

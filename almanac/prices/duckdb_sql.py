@@ -272,7 +272,8 @@ ends AS (
     QUALIFY lead(row_seq) OVER newest IS NULL
 ),
 snapshots AS (
-    SELECT dim_table, snapshot_date, list(id) AS ids, rank() OVER (PARTITION BY dim_table ORDER BY snapshot_date) AS turn
+    SELECT dim_table, snapshot_date, list(id) AS ids,
+        rank() OVER (PARTITION BY dim_table ORDER BY snapshot_date) AS turn
     FROM keyed GROUP BY dim_table, snapshot_date
 ),
 inserts AS (

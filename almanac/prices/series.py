@@ -52,10 +52,10 @@ def median_of(sorted_values: str) -> Column:
 def price_board(closing: DataFrame, dictionary: DataFrame, as_of: date) -> DataFrame:
     """Each product's latest day price up to ``as_of``, the one before it, and the product's English name."""
     newest_first = Window.partitionBy("product_id").orderBy(F.desc("date"))
-    # As a group limit, this keeps all but two days of each product out of the shuffle.
-    recent = closing.where(F.col("date") <= as_of).withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
+    recent = closing.where(F.col("date") <= as_of).withColumn("age", F.row_number().over(newest_first))
     before = {f"previous_{name}": F.lead(name).over(newest_first) for name in ("date", "price")}
-    latest = recent.withColumns(before).where("age = 1")
+    # As a group limit, the first filter keeps all but two days of each product out of the shuffle.
+    latest = recent.where("age <= 2").withColumns(before).where("age = 1")
     return translate(latest, translations(dictionary, "name"), "product_name", "name_en").select(
         "product_id",
         "product_name",

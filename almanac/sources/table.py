@@ -82,18 +82,17 @@ class StoredTable:
             return self.rewrite(rows, lambda stored: merge.upsert(stored, rows, key, order, update_columns, on_update))
 
     def keep_best(self, batch: DataFrame) -> None:
-        """Append the rows of ``batch`` that are the best of their key by the table's ``preference``.
+        """Append the rows of ``batch``, all with their whole key, that are the best of it by the table's ``preference``.
 
         No stored file is rewritten, and a batch that improves on nothing writes nothing. The rows that
         were beaten are hidden from :meth:`read` at once, and leave the files with :meth:`compact`.
         """
         self._files.prepare_change()
-        lead = self.spec.key[0]
-        days, lowest, highest = batch.selectExpr(
-            f"collect_set(string({self._files.day}))", f"min({quoted(lead)})", f"max({quoted(lead)})"
-        ).first()
+        lead, kind = F.col(quoted(self.spec.key[0])), self.spec.schema[self.spec.key[0]]
+        touched = F.expr(f"collect_set(string({self._files.day}))")
+        days, *ends = batch.select(touched, F.min(lead).cast("string"), F.max(lead).cast("string")).first()
         # Files are sorted by key, so the range spares most of their row groups.
-        stored = self._files.scan(lambda day: day in days).where(F.col(quoted(lead)).between(lowest, highest))
+        stored = self._files.scan(lambda day: day in days).where(lead.between(*(F.lit(end).cast(kind) for end in ends)))
         facts = self._files.facts()
         revised = sorted({*facts.get("revised_days", ()), *set(days).intersection(self._files.stored_days())})
         winners = merge.improvements(stored, batch, self.spec.key, self.spec.preference)

@@ -72,7 +72,11 @@ Selection = Callable[[DataFrame], DataFrame]
 
 
 def stream_forecasts(
-    landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None, compact_every: int = COMPACT_EVERY
+    landed: DataFrame,
+    store: Store,
+    zone: str = LOCAL_ZONE,
+    every: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep each location and hour at its newest run's step.
 
@@ -95,7 +99,11 @@ def stream_forecasts(
 
 
 def stream_observations(
-    landed: DataFrame, store: Store, zone: str = LOCAL_ZONE, every: str | None = None, compact_every: int = COMPACT_EVERY
+    landed: DataFrame,
+    store: Store,
+    zone: str = LOCAL_ZONE,
+    every: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Store each observation once, from the payload that is first in the log even if it lands later."""
     apply_batch = _batch_loader(

@@ -52,7 +52,8 @@ def watch_station_sessions(
         reported = materialize(timed_observations(parse_deliveries(batch, zone)).select(*OBSERVATION_KEY).distinct())
         new_times = materialize(reported.join(times.read_around(reported), list(OBSERVATION_KEY), "left_anti"))
         # A batch that comes again before its times were stored finds them new, and the label then skips it.
-        sessions = store.table(STATION_SESSIONS, label=f"batch-{batch_id}").create()
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        sessions = store.table(STATION_SESSIONS, label=f"{stream_id}/{batch_id}").create()
         _add_times(sessions, new_times, max_silence)
         times.append(new_times)
 

@@ -109,7 +109,9 @@ chosen AS (
     SELECT id AS coordinate_id, if((SELECT bool_or(is_active) FROM coordinates), 'active', 'default') AS source
     FROM coordinates WHERE {LOCATED} AND if(source = 'active', is_active, id BETWEEN 1 AND 5)
 ),
-fetches AS (SELECT DISTINCT {_FETCH}, source FROM calls JOIN chosen USING (coordinate_id) WHERE feed IN ('hourly', 'daily')),
+fetches AS (
+    SELECT DISTINCT {_FETCH}, source FROM calls JOIN chosen USING (coordinate_id) WHERE feed IN ('hourly', 'daily')
+),
 planned AS (
     SELECT {_FETCH}, source, run_ts::DATE AS request_date, -1 AS hour FROM fetches WHERE feed = 'daily'
     UNION ALL
@@ -125,7 +127,8 @@ outcomes AS (
         ORDER BY if(status != 429 AND status < 500, attempts, 9 - attempts))
 ),
 sent AS (
-    SELECT *, kind IS DISTINCT FROM 'OBJECT' AS failed FROM planned LEFT JOIN outcomes USING ({_FETCH}, request_date, hour)
+    SELECT *, kind IS DISTINCT FROM 'OBJECT' AS failed
+    FROM planned LEFT JOIN outcomes USING ({_FETCH}, request_date, hour)
     QUALIFY sum(failed::INT) OVER (PARTITION BY {_FETCH} ORDER BY request_date, hour) = failed::INT
 ),
 totals AS (
@@ -140,8 +143,8 @@ submitted AS (
     FROM steps JOIN totals USING ({_FETCH})
     WHERE ok AND forecast_datetime IS NOT NULL AND response_id IN (SELECT response_id FROM sent)
 )
-SELECT {_FETCH}, source, calls, backoff_seconds, ok, count(wins) AS rows_submitted, count(*) FILTER (wins) AS rows_stored,
-    coalesce(sum(measures) FILTER (wins), 0)::BIGINT AS values_stored
+SELECT {_FETCH}, source, calls, backoff_seconds, ok, count(wins) AS rows_submitted,
+    count(*) FILTER (wins) AS rows_stored, coalesce(sum(measures) FILTER (wins), 0)::BIGINT AS values_stored
 FROM totals LEFT JOIN submitted USING ({_FETCH}) GROUP BY ALL"""
 
 LISTED_LOCATIONS_MIRROR = f"""

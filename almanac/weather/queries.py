@@ -252,7 +252,8 @@ def fetch_and_load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the observation, station-list and geocoder jobs land, with recorded answers in place of the services."""
     inputs, run = Inputs(spark, data_dir), Store.scratch(spark).run("live_feeds")
-    geocodes, replay = run.table(GEOCODES).replace(inputs["geocodes"]), (Endpoint("https://service.example"), ReplayClient())
+    replay = (Endpoint("https://service.example"), ReplayClient())
+    geocodes = run.table(GEOCODES).replace(inputs["geocodes"])
     saved_before = geocodes.highest_id()
 
     def polls(service: str) -> DataFrame:
@@ -261,7 +262,8 @@ def land_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def names() -> DataFrame:
         recorded = feed_landing.recorded_answers(inputs["service_answers"], "geocoder", feed_landing.GEOCODER_POLICY)
-        return attach(feed_landing.geocoder_queries(inputs["places"]), recorded.toDF("query_text", "recorded"), ["query_text"])
+        queries = feed_landing.geocoder_queries(inputs["places"])
+        return attach(queries, recorded.withColumnRenamed("request", "query_text"), ["query_text"])
 
     run_together(
         spark,

@@ -44,7 +44,8 @@ def test_jobs_share_a_store(command, data_dir):
 
 def test_the_fetch_settings_and_the_location_rule_reach_the_job(command, data_dir, monkeypatch):
     def describe(run, requests, service, zone):
-        return {"asked": [*service.fields, service.policy.max_calls, service.policy.backoff(3)], "at": str(requests.first().run_ts)}
+        asked = [*service.fields, service.policy.max_calls, service.policy.backoff(3)]
+        return {"asked": asked, "at": str(requests.first().run_ts)}
 
     monkeypatch.setattr(feed_landing, "land_forecasts", describe)
     fetch = ("fetch", "https://weather.example", "--inputs", data_dir, "--run-id", "today")

@@ -130,7 +130,7 @@ def test_a_condition_rule_is_learnt_and_rows_without_measures_get_a_code(frame):
 def test_each_of_many_codes_is_learnt_under_its_own_label(frame):
     rows = [(code, datetime(2024, 1, 1), code) for code in range(70) for _ in range(20 if code < 64 else 12)]
     rows += [(code, RUN, None) for code in range(70)]
-    forecasts = [{"coordinate_id": n, "forecast_datetime": time, "rain": float(n), "cond": cond} for n, time, cond in rows]
+    forecasts = [{"coordinate_id": n, "forecast_datetime": time, "rain": n, "cond": cond} for n, time, cond in rows]
     predicted = predict_conditions(frame("weather_forecast", forecasts), RUN.date())
     assert tuples(predicted, "coordinate_id", "predicted_cond") == [(code, code) for code in range(70)]
 

@@ -220,7 +220,8 @@ def test_a_body_is_decoded_by_its_declared_charset(monkeypatch, body, content_ty
     headers = {"Content-Type": content_type}
     monkeypatch.setattr(urllib.request, "urlopen", lambda *_, **__: addinfourl(io.BytesIO(body), headers, "", 200))
     answer = WebClient().send(Call(Endpoint("https://a.example"), {}, 5, 1, {}))
-    assert decode_body(body, content_type) == text and answer == Answer(200, text, content_type, None if text else "undecodable")
+    assert decode_body(body, content_type) == text
+    assert answer == Answer(200, text, content_type, None if text else "undecodable")
 
 
 def test_saved_files_in_any_encoding_are_loaded_or_set_aside(store, tmp_path):
@@ -245,7 +246,8 @@ def test_each_good_recorded_answer_is_landed_once(spark, data_dir):
         ),
         allowed AS (
             SELECT DISTINCT * FROM service_answers WHERE service != 'geocoder' OR request IN (FROM unasked)
-            QUALIFY dense_rank() OVER (PARTITION BY service, request ORDER BY answer_id) <= if(service = 'geocoder', 5, 3)
+            QUALIFY dense_rank() OVER (PARTITION BY service, request ORDER BY answer_id)
+                <= if(service = 'geocoder', 5, 3)
         )
         FROM allowed WHERE status != 429 AND status < 500
         QUALIFY answer_id = min(answer_id) OVER (PARTITION BY service, request) AND status = 200"""

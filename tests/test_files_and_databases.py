@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from almanac.plans.serving import Target, copy_to_database
-from almanac.schemas import TableSpec
+from almanac.schemas import TableSpec, ddl
 from almanac.scratch import scratch_folder, scratch_scope, shared_folder
 from almanac.session import run_together, session_settings
 from almanac.sources.database_table import DatabaseTable
@@ -88,8 +88,9 @@ def test_each_conflict_rule(spark, store, frame, rule, refused, held):
         [("a", 1, sys.float_info.max), ("b", 2, INF), (None, 0, 0.0)],
         [("c", 4, -INF), ("c", 3, 3.0), ("b", 5, None), ("b", 5, None)],
     ]
-    target = Target(Database.embedded(spark), TableSpec("t", {"k": "string", "n": "int", "x": "double"}, ("k",)), rule, ["x"])
-    reports = [copy_to_database(store.run("load"), frame("k string, n int, x double", rows), target, ["n"]) for rows in loads]
+    spec = TableSpec("t", {"k": "string", "n": "int", "x": "double"}, ("k",))
+    target = Target(Database.embedded(spark), spec, rule, ["x"])
+    reports = [copy_to_database(store.run("load"), frame(ddl(spec.schema), rows), target, ["n"]) for rows in loads]
     assert [(report["rows_submitted"], report["refused"]) for report in reports] == list(zip([2, 4], refused))
     assert tuples(target.table(spark).read()) == held
 
@@ -101,7 +102,8 @@ def test_one_day_and_a_whole_table_are_each_read_in_disjoint_parts(spark):
         execute = connection.createStatement().execute
         execute("CREATE TABLE silver.sales (sold DATE, code VARCHAR(9), n INTEGER)")
         for day in (DAY, date(2024, 1, 3)):
-            execute("INSERT INTO silver.sales VALUES " + ", ".join(f"('{day}', {key}, {n})" for n, key in enumerate(keys)))
+            values = ", ".join(f"('{day}', {key}, {n})" for n, key in enumerate(keys))
+            execute(f"INSERT INTO silver.sales VALUES {values}")
 
     for days, column, total in ((DayRange("sold", DAY, DAY), "code", 403), (None, "n", 806)):
         rows = database.read_table(spark, "silver.sales", days, column)

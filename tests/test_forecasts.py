@@ -107,8 +107,9 @@ def test_a_load_without_usable_locations_is_skipped(store, frame, coordinates):
     assert not store.table(HOURLY_FORECASTS).is_loaded()
 
 
-def test_a_cycle_stopped_at_every_stage_ends_with_the_right_table_and_summary(store, frame, coordinates, stop_before_record):
-    stored = [(1, AT_NOON, datetime(2024, 1, 1)), (2, AT_NOON, datetime(2024, 2, 8, 23)), (3, AT_NOON, datetime(2024, 2, 9))]
+def test_a_cycle_stopped_at_every_stage_ends_as_an_unbroken_one(store, frame, coordinates, stop_before_record):
+    load_times = (datetime(2024, 1, 1), datetime(2024, 2, 8, 23), datetime(2024, 2, 9))
+    stored = [(n, AT_NOON, time) for n, time in enumerate(load_times, start=1)]
     table = store.table(HOURLY_FORECASTS)
     table.replace(frame("coordinate_id int, forecast_datetime timestamp_ntz, created_at timestamp_ntz", stored))
     log = [
@@ -126,8 +127,8 @@ def test_a_cycle_stopped_at_every_stage_ends_with_the_right_table_and_summary(st
 
 
 def test_the_views_follow_every_change_of_their_tables(spark, store, frame, coordinates):
-    def rows(*forecasts):
-        return frame("coordinate_id bigint, forecast_datetime timestamp_ntz, tc double, created_at timestamp_ntz", forecasts)
+    def rows(*listed):
+        return frame("coordinate_id int, forecast_datetime timestamp_ntz, tc double, created_at timestamp_ntz", listed)
 
     def seen():
         counts = tuples(spark.table("forecast_data_quality"), "day(ingestion_date)", "total_records")
@@ -148,7 +149,8 @@ def test_the_views_follow_every_change_of_their_tables(spark, store, frame, coor
 
 
 def test_holes_of_any_date_are_refetched(frame, coordinates):
-    hours = [(1, datetime(2024, 3, 5, 9)), (1, datetime(2024, 3, 6, 2)), (2, datetime(1999, 1, 1)), (2, datetime(1999, 1, 1, 2))]
+    hours = [(1, datetime(2024, 3, 5, 9)), (1, datetime(2024, 3, 6, 2))]
+    hours += [(2, datetime(1999, 1, 1)), (2, datetime(1999, 1, 1, 2))]
     requests = plan_refetch(quality.missing_hours(frame("weather_forecast", hours)), coordinates)
     assert tuples(requests, "coordinate_id", "string(request_date)", "request_hour", "duration") == [
         (1, "2024-03-05", 10, 12), (1, "2024-03-05", 22, 2), (1, "2024-03-06", 0, 2), (2, "1999-01-01", 1, 1)

@@ -56,7 +56,8 @@ def test_a_refresh_stopped_at_every_stage_and_resumed_after_midnight_ends_as_an_
 
     clock, after_midnight = datetime(2024, 3, 9, 23, 50), datetime(2024, 3, 10, 0, 10)
     submitted = refresh_at(clock, unbroken)
-    for stages in (["dimensions"], [PRICE_FACTS.name], [FINISHED_PRICES.name], ["mapping_list"], ["products", "products_price"]):
+    side_by_side = [PRODUCTS.name, PRODUCT_PRICES.name]
+    for stages in (["dimensions"], [PRICE_FACTS.name], [FINISHED_PRICES.name], ["mapping_list"], side_by_side):
         stop_before_record(*stages)
         with pytest.raises(InterruptedError, match=stages[0]):
             refresh_at(clock, store)

@@ -87,7 +87,8 @@ def test_completeness_counts_each_response_once_across_a_restart(deliver, store)
     first = response(1, forecast_body({NOON: 20.0, EVENING: None}))
     deliver(monitors.watch_feed_quality, "forecast_responses", [first, response(2, "{}", run_ts=NEXT_RUN)])
     assert tuples(store.table(monitors.FEED_QUALITY).read()) == [("hourly", RUN.date(), 2, 1, 2, 2, 500 / 6)]
-    deliver(monitors.watch_feed_quality, "forecast_responses", [first, response(3, forecast_body({None: None, NOON: None}))])
+    late = response(3, forecast_body({None: None, NOON: None}))
+    deliver(monitors.watch_feed_quality, "forecast_responses", [first, late])
     assert tuples(store.table(monitors.FEED_QUALITY).read()) == [("hourly", RUN.date(), 4, 1, 4, 4, 75)]
 
 
@@ -96,7 +97,8 @@ def test_a_payload_that_is_not_text_does_not_stop_the_stream(deliver, store, tmp
     body = pa.array(["<a>น่าน</a>".encode("tis-620")]).view(pa.string())
     (tmp_path / "landed").mkdir()
     pq.write_table(pa.table({"payload_id": [1], "body": body}), tmp_path / "landed/corrupt.parquet")
-    deliver(partial(loads.stream_observations, compact_every=1), "observation_payloads", [station_payload(2, {NOON: 5.0})])
+    job = partial(loads.stream_observations, compact_every=1)
+    deliver(job, "observation_payloads", [station_payload(2, {NOON: 5.0})])
     assert tuples(store.table(loads.LIVE_OBSERVATIONS).read(), "payload_id") == [(2,)]
     assert tuples(store.run(loads.LIVE_OBSERVATIONS.name, "batch-0").listing("malformed_payloads")) == [(1, "xml")]
 
@@ -116,7 +118,8 @@ def test_a_backlog_joins_the_sessions_on_both_sides(deliver, store, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(StoredTable, "append", Mock(side_effect=OSError("power cut")))
         deliver(sessions.watch_station_sessions, "observation_payloads", [station_payload(8, {EVENING: None})])
-    deliver(sessions.watch_station_sessions, "observation_payloads", [station_payload(9, {"2024-03-12 00:00:00": None})])
+    at_midnight = station_payload(9, {"2024-03-12 00:00:00": None})
+    deliver(sessions.watch_station_sessions, "observation_payloads", [at_midnight])
     assert tuples(store.table(sessions.STATION_SESSIONS).read(), "day(session_end)", "observations") == [
         (10, 1), (10, 3), (12, 2)
     ]
