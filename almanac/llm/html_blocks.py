@@ -7,13 +7,17 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import lru_cache
 
 MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)""",
-    re.DOTALL,
+    r"""<(?:
+        (/?) ([a-zA-Z][^\s/>]*) ((?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )*+) >?  # a tag: slash, name, attributes
+      | !-- (?: -?> | .*? (?: --!?> | \Z ) )                                         # a comment
+      | [!?/] [^>]* >?                                                               # a declaration
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+HINT = re.compile(r"class|id|role|style|itemprop|hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
@@ -35,7 +39,10 @@ ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th"})
 
 # Element names, ARIA roles, and words of classes and ids, by what they say about an element.
 SIDE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
-SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+TELLING_ELEMENTS = SIDE_ELEMENTS | UNREAD | frozenset("article form header main".split())
+SIDE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
 SIDE_WORDS = ADVERT_WORDS | frozenset(
     """alert aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright discussion disqus
@@ -118,7 +125,7 @@ class Page:
                 self._link_length += len("".join(text.split()))
 
     def _start(self, name: str, attributes: str) -> None:
-        role = _role(name, attributes)
+        role = _role(name, attributes) if name in TELLING_ELEMENTS or HINT.search(attributes) else Role.NONE
         is_block = name not in UNREAD and (name not in INLINE or role == Role.LIKELY_SIDE)
         if is_block:
             self._end_block()
@@ -158,7 +165,6 @@ class Page:
         self._parts, self._link_length = [], 0
 
 
-@lru_cache(maxsize=1024)
 def _role(name: str, attributes: str) -> Role:
     found = {key.lower(): "".join(values) for key, *values in ATTRIBUTE.findall(attributes)}
     if name in ("html", "body"):

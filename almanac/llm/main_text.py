@@ -37,6 +37,10 @@ IN_MARKED_CONTENT = {Role.NONE: 0.0, Role.CONTENT: 1.0, Role.MAIN: 1.5, Role.ART
 # The cost of labelling two adjacent sibling blocks differently, and capacity units per unit of log-odds.
 SMOOTHNESS, UNITS = 1.0, 100
 
+# A container passes this share of its prose on to its parent. That of the first paragraph of this many
+# characters after the title counts this many times.
+PARENT_SHARE, OPENING_LENGTH, OPENING_FACTOR = 0.75, 80, 2
+
 PARAGRAPHS = frozenset(("p", "blockquote", "pre"))
 SENTENCE_ENDS = tuple(".!?…。\"”»")
 
@@ -69,7 +73,8 @@ def fit_block_classifier(pages: DataFrame) -> tuple[float, ...]:
         cases = pa.array([list(map(int, case)) for case in seen], pa.list_(pa.int32()))
         yield pa.record_batch({"case": cases, "blocks": pa.array(seen.values(), pa.int64())})
 
-    tallies = pages.select(F.make_valid_utf8("html").alias("html")).mapInArrow(tally_looks, "case array<int>, blocks long")
+    sources = pages.select(F.make_valid_utf8("html").alias("html"))
+    tallies = sources.mapInArrow(tally_looks, "case array<int>, blocks long")
     # The looks are a few flags and a logarithm, so there are some hundreds of cases at most.
     counted = sorted(tallies.groupBy("case").sum("blocks").collect())
     cases = np.array([case for case, _ in counted], float).reshape(-1, len(DEFAULT_WEIGHTS) + 1)
@@ -133,14 +138,20 @@ def _looks(page: Page, roles: list[Role]) -> Iterator[tuple[int, ...]]:
 
 
 def _in_densest_container(page: Page, roles: list[Role]) -> list[bool]:
-    """Marks the elements under the one that has the most prose in or just below it."""
+    """Marks the elements under the one that has the most prose in or just below it.
+
+    The place where prose begins after the title counts more, so that long comments don't outweigh an article.
+    """
     elements, credit = page.elements, [0.0] * len(page.elements)
-    for block in page.blocks:
-        if roles[block.element] != Role.SIDE:
-            element, prose = elements[block.element], len(block.text) * (1 - block.link_share)
-            holder = element.parent if element.name in PARAGRAPHS or element.name in HEADINGS else block.element
-            credit[holder] += prose
-            credit[elements[holder].parent] += 0.75 * prose
+    titled, opening = False, None
+    for block in (block for block in page.blocks if roles[block.element] != Role.SIDE):
+        element, prose = elements[block.element], len(block.text) * (1 - block.link_share)
+        holder = element.parent if element.name in PARAGRAPHS or element.name in HEADINGS else block.element
+        if titled and opening is None and element.name in PARAGRAPHS and prose >= OPENING_LENGTH:
+            opening = holder
+        titled |= element.name == "h1"
+        credit[holder] += prose * (OPENING_FACTOR if holder == opening else 1)
+        credit[elements[holder].parent] += PARENT_SHARE * prose
     densest = credit.index(max(credit))
     inside = [densest == 0]
     for index, element in enumerate(elements[1:], start=1):

@@ -18,6 +18,7 @@ examples = settings(deadline=None, database=None, derandomize=True)
 ONE, TWO, OTHER = prose(1, 60), prose(2, 40), prose(3, 30)
 BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>Short.<p>{TWO}</p>", f"Title {ONE} Short. {TWO}"
 MENU = "<ul>" + '<li><a href="/x">Elsewhere</a>' * 6 + "</ul>"
+FRAGMENTS = [*"<>/='\"& a", "<p", "<li>", "</p>", "<a href=", "<svg>", "<!--", "<td>", "</div>", "<div>"]
 nodes = st.integers(0, 6)
 
 
@@ -37,13 +38,14 @@ def test_the_cut_is_the_cheapest_labelling_with_the_least_content(terminals, edg
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{BODY}</article><aside><p>{OTHER}</aside><footer>©",
         f"<div class='cookie-notice'><p>{OTHER}</div><div id=content>{BODY}</div><div id=comments><p>{OTHER * 9}</div>",
         f"<main><article>{BODY}<section><article><p>{OTHER}</article></section><form>Reply</form></article></main>",
-        f"<article><header><h1>Title</h1></header><p>{ONE}<div class=adSlot>{OTHER}</div>Short.<p>{TWO}{MENU}</article>",
+        f"<article><header><h1>Title</h1></header><p>{ONE}<div class=adSlot>{OTHER}</div>Short.<p>{TWO}{MENU}",
         f"<div class=x1>{MENU}</div><div class=x2>{BODY}</div><div class=x3>{MENU}<div>All rights reserved</div></div>",
         f"<body class=sidebar><form><div class='has-sidebar'><table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table></form>",
         f"<title>T</title><script>'</p><p>'</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}</p><style>p{{}}",
+        f"<div><div>{BODY}</div></div><div>" + f"<div><b>Someone</b><p>{OTHER}</p></div>" * 6,
         BODY,
     ],
-    ids=["landmarks", "classes", "nested comments", "inner advert", "no hints", "wrappers", "invisible", "bare"],
+    ids=["landmarks", "classes", "nested", "inner advert", "no hints", "wrappers", "invisible", "long replies", "bare"],
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page) == TEXT
@@ -61,7 +63,7 @@ def test_neighbours_carry_a_block_that_would_go_by_itself():
 
 
 @examples
-@given(st.lists(st.sampled_from([*"<>/='\"& a", "<p", "<li>", "</p>", "<a href=", "<svg>", "<!--", "<td>", "</div>", "<div>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -80,8 +82,8 @@ def test_odd_rows_and_clashing_columns(frame):
 def test_the_query_returns_the_articles_and_its_classifier_finds_them_without_markup(spark, data_dir):
     pages = queries.read_table(spark, data_dir, "pages")
     sources = dict(tuples(pages, "page_id", "html"))
-    articles = {n: re.sub("<[^>]*>", " ", re.search("<article>.*</article>", page, re.S)[0]) for n, page in sources.items()}
-    wanted = {n: " ".join(html.unescape(article).split()) for n, article in articles.items()}
+    articles = {n: re.search("<article>.*</article>", page, re.S)[0] for n, page in sources.items()}
+    wanted = {n: " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for n, article in articles.items()}
     assert dict(tuples(queries.page_texts(spark, data_dir), "page_id", "text")) == wanted
 
     weights = fit_block_classifier(pages)
