@@ -26,6 +26,8 @@ from almanac.scratch import materialize
 TILE_NUMBERS = 2**20
 BUCKET_VECTORS = 1024
 QUERIES_PER_STEP = 1024
+# Queries are routed by the greatest lengths of at most this many evenly spaced slabs.
+ROUTING_LENGTHS = 4096
 # Bounds are computed in floating point and widened by this share, so that rounding never prunes a result.
 SLACK = 1e-6
 
@@ -53,7 +55,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tile_numbers: int =
     candidates = number_rows(candidates, ["descending", "vec_id"], "place", start=0)
 
     extents = F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(0)), F.coalesce(F.max("norm"), F.lit(0.0))
-    (asked, query_width, query_norm), (_, width, norm) = (frame.agg(*extents).first() for frame in (queries, candidates))
+    asked, query_width, query_norm = queries.agg(*extents).first()
+    offered, width, norm = candidates.agg(*extents).first()
     if number == "long" and query_norm * norm >= 2**63:
         raise ValueError("The inner products of these vectors may not fit a long")
     vectors = max(1, tile_numbers // max(1, width, query_width))
@@ -70,14 +73,16 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tile_numbers: int =
     opening = queries.selectExpr("*", "bigint(0) AS slab", "double('-inf') AS floor")
     found = materialize(search(opening, candidates.where("slab = 0").withColumn("block", every_block)))
 
-    # One length per slab, which is a millionth of the candidates' size.
-    tops = np.sort(candidates.where("slab > 0").groupBy("slab").agg(F.max("norm")).toArrow()[1].to_numpy())
+    stride = share_count(share_count(offered, vectors), ROUTING_LENGTHS)
+    marked = candidates.where(f"slab > 0 AND (slab - 1) % {stride} = 0")
+    tops = np.sort(marked.groupBy("slab").agg(F.max("norm")).toArrow()[1].to_numpy())
     if len(tops):
         floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(
             F.when(F.count("*") >= k, F.min("score").cast("double")).alias("floor")
         )
         visits = queries.join(floors, "vec_id", "left").fillna({"floor": float("-inf")})
-        visits = materialize(visits.withColumn("reach", _slabs_in_reach(tops)("norm", "floor"))).where("reach > 0")
+        reach = stride * _slabs_in_reach(tops)("norm", "floor")
+        visits = materialize(visits.withColumn("reach", reach)).where("reach > 0")
         slabs_up_to_reach = F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("slab")
         visited = visits.groupBy("block").agg(F.max("reach").alias("reach")).select("block", slabs_up_to_reach)
         slabs = candidates.join(visited.toDF("visitor", "slab"), "slab").withColumnRenamed("visitor", "block")

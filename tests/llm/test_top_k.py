@@ -19,7 +19,8 @@ def by_trying_all(asked, offered, k):
     return sorted(found)
 
 
-def test_equals_trying_all_over_many_slabs_with_ties_and_odd_vectors(frame):
+def test_equals_trying_all_over_many_slabs_with_ties_and_odd_vectors(frame, monkeypatch):
+    monkeypatch.setattr(search, "ROUTING_LENGTHS", 2)
     chance = np.random.default_rng(1)
     vectors = (chance.normal(size=(5000, 4)) * chance.lognormal(1, 1, (5000, 1))).astype(int).tolist()
     offered = list(enumerate([[0, 0, 0, 0], [], [2], [10**9 + 1] * 4, *[[90, 1, 1, 1]] * 1500, *vectors]))
