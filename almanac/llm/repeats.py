@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.arrays import GOLDEN, LOW_BYTES, Ragged, eight_byte_view, mix, opens_run, ranges, runs, stretches
+from almanac.llm.arrays import GOLDEN, LOW_BYTES, Ragged, eight_byte_view, mix, opens_run, ranges, stretches
 from almanac.llm.corpus_counts import BLOCKS_PER_CORE, CountOf, apply_with_corpus_counts
 from almanac.llm.suffix_array import Suffixes
 from almanac.llm.tasks import STEP_BYTES, cut_lineage, share_count, steps, text_key
 from almanac.llm.words import find_words
 from almanac.operators.lookup import attach
 
+CHUNK_WINDOWS = 2**18
 SHARD_BYTES = 4 * 2**20
 CROWDED_PIECES = 10_000
 
@@ -90,7 +91,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowded_pieces: int = CRO
         raise ValueError("length and crowded_pieces must be positive")
     slack = length // 2
     pieces = apply_with_corpus_counts(
-        docs.select("doc_id", "text", text_key("text").alias("text_key")).where(F.octet_length("text") >= length),
+        _chunks(docs, length),
         partial(_anchors_of, length=length, slack=slack),
         partial(_shared_pieces, length=length, slack=slack),
         PIECES,
@@ -115,6 +116,15 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowded_pieces: int = CRO
     return cut_lineage(listed.withColumn("spans", _merged(F.col("spans"))))
 
 
+def _chunks(docs: DataFrame, length: int) -> DataFrame:
+    """The texts in overlapping stretches that hold each window once, so that tasks can share a very long one."""
+    encoded = docs.where(F.octet_length("text") >= length).select(
+        "doc_id", text_key("text").alias("text_key"), F.col("text").cast("binary").alias("text")
+    )
+    chunks = encoded.selectExpr("*", f"explode_outer(sequence(0L, length(text) - {length}, {CHUNK_WINDOWS})) AS start")
+    return chunks.withColumn("text", F.expr(f"substring(text, start + 1, {CHUNK_WINDOWS + length - 1})"))
+
+
 def _cut(texts: Ragged, length: int, slack: int) -> _Cuts:
     """Cut rows of at least ``length`` bytes into pieces, by anchors that are ``slack`` bytes shorter than that."""
     lengths, parts = texts.lengths, []
@@ -162,8 +172,8 @@ def _anchors_of(block: pa.Table, length: int, slack: int) -> np.ndarray:
 
 
 def _shared_pieces(block: pa.Table, count_of: CountOf, length: int, slack: int) -> pa.Table:
-    distinct = block.group_by(["text_key", "text"], use_threads=False).aggregate([([], "count_all")])
-    sources = distinct.rename_columns({"count_all": "copies"}).append_column("start", [np.zeros(len(distinct), int)])
+    distinct = block.group_by(["text_key", "start", "text"], use_threads=False).aggregate([([], "count_all")])
+    sources = distinct.rename_columns({"count_all": "copies"})
     texts = Ragged.of_bytes(sources["text"])
     cuts = _cut(texts, length, slack)
     shared = count_of(cuts.anchor) > 1

@@ -15,6 +15,8 @@ from almanac.llm.suffix_array import Suffixes
 from tests.llm.samples import DOCS, edited, prose
 from tests.samples import tuples
 
+FRAGMENTS = [b"\0", b"\xff", b"a", b"b", b"ab" * 9, b"b" * 20]
+
 
 def by_counting_windows(texts, length):
     """Each text's removed spans and remaining parts."""
@@ -25,13 +27,14 @@ def by_counting_windows(texts, length):
         marks = bytearray(b"k" * len(data))
         for at in (at for at, window in enumerate(listed) if counts[window] > 1):
             marks[at : at + length] = b"r" * length
-        yield [run.span() for run in re.finditer(b"r+", marks)], [data[slice(*run.span())] for run in re.finditer(b"k+", marks)]
+        removed, kept = ([run.span() for run in re.finditer(mark, marks)] for mark in (b"r+", b"k+"))
+        yield removed, [data[start:end] for start, end in kept]
 
 
 def assert_removes_the_same(frame, texts, length, **options):
     rows = [(n // 2 or None, text, "old", n) for n, text in enumerate(texts)]
-    cleaned = remove_repeats(frame(f"{DOCS}, kept_text string, spans int", rows), length, **options)
-    found = [(list(map(tuple, row.removed_spans)), row.kept_bytes, row.kept_text) for row in cleaned.sort("spans").collect()]
+    cleaned = remove_repeats(frame(f"{DOCS}, kept_text string, spans int", rows), length, **options).sort("spans")
+    found = [(list(map(tuple, row.removed_spans)), row.kept_bytes, row.kept_text) for row in cleaned.collect()]
     assert found == [
         (spans, b"".join(parts), text and "".join(part.decode(errors="ignore") for part in parts))
         for text, (spans, parts) in zip(texts, by_counting_windows(texts, length))
@@ -40,7 +43,7 @@ def assert_removes_the_same(frame, texts, length, **options):
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(
-    st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"b", b"ab" * 9, b"b" * 20]), min_size=1, max_size=30).map(b"".join),
+    st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=30).map(b"".join),
     st.integers(1, 40),
     st.floats(0, 1.5),
 )
@@ -50,7 +53,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(data, depth, sha
     order = suffixes.sort(wanted)
     heads = [data[at : at + depth].ljust(depth, b"\0") for at in order]
     assert sorted(order) == list(np.flatnonzero(wanted)) and heads == sorted(heads)
-    assert list(suffixes.common_prefixes(order[:-1], order[1:])) == [len(commonprefix(two)) for two in zip(heads, heads[1:])]
+    shared = suffixes.common_prefixes(order[:-1], order[1:])
+    assert list(shared) == [len(commonprefix(two)) for two in zip(heads, heads[1:])]
 
 
 def test_equals_counting_every_window_on_odd_texts(frame):
