@@ -92,10 +92,9 @@ def test_forecast_points_equal_plain_k_means(spark, data_dir):
     assert tuples(queries.cluster_forecast_points(spark, data_dir)) == plain_k_means(read_rows(data_dir, "places"), 10)
 
 
-@pytest.mark.parametrize("max_broadcast_centres", [0, 100])
-def test_clustering_with_ties_copies_and_an_empty_centre(frame, max_broadcast_centres):
+def test_clustering_with_ties_copies_and_an_empty_centre(frame):
     starts = [("A", NAN, 0.0), ("A", 0.0, 0.0), ("B", 4.0, 0.0), ("C", 50.0, 50.0), ("Twin", 50.0, 50.0)]
     others = [(None, 2.0, 0.0), ("B", 1.0, 1.0), ("B", 1.0, 1.0), ("A", 9.0, 0.5), ("D", None, 1.0), ("D", INF, 1.0)]
     rows = [(row_no, *place) for row_no, place in enumerate(starts + others)]
     places = frame("row_no bigint, province string, latitude double, longitude double", rows)
-    assert tuples(cluster_places(places, 3, max_broadcast_centres)) == plain_k_means(places.collect(), 3)
+    assert tuples(cluster_places(places, 3)) == plain_k_means(places.collect(), 3)
