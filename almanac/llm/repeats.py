@@ -25,6 +25,7 @@ from almanac.llm.words import find_words
 from almanac.operators.lookup import attach
 
 CHUNK_WINDOWS = 2**18
+PIECE_WINDOWS = 512
 SHARD_BYTES = 4 * 2**20
 CROWDED_PIECES = 10_000
 
@@ -144,6 +145,12 @@ def _cut(texts: Ragged, length: int, slack: int) -> _Cuts:
         inside = bounds[:-1] + length <= offsets[rows + 1]
         firsts, windows, rows = bounds[:-1][inside], np.diff(bounds)[inside], rows[inside]
 
+        # In periodic text one anchor can last for any number of windows.
+        shares = -(-windows // PIECE_WINDOWS)
+        skipped = PIECE_WINDOWS * ranges(0, shares)
+        firsts, windows, rows = (np.repeat(column, shares) for column in (firsts, windows, rows))
+        firsts, windows = firsts + skipped, np.minimum(windows - skipped, PIECE_WINDOWS)
+
         # An anchor that leaves the window while the least hash stays the same has a twin further on.
         leaving = np.flatnonzero(hashes[: len(least)] == least)
         handovers = np.searchsorted(leaving, firsts + windows - 1) - np.searchsorted(leaving, firsts)
