@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.arrays import GOLDEN, Ragged, ranges
@@ -35,7 +35,14 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     its id. Null and empty texts have no ids, and bytes that aren't UTF-8 count as U+FFFD. All rows and other
     columns stay, repeated and null ones too.
     """
-    return docs.withColumn("token_ids", token_ids(docs.sparkSession, "text", tokenizer))
+    new_encoder = encoder_factory(docs.sparkSession, tokenizer)
+
+    def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = new_encoder()
+        for texts in in_steps(columns, ENCODED_BYTES_PER_STEP):
+            yield encoder.encode(Ragged.of_bytes(texts)).to_lists()
+
+    return docs.withColumn("token_ids", F.arrow_udf(encode_texts, "array<int>")(F.make_valid_utf8("text")))
 
 
 def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -55,17 +62,10 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return rows.withColumn("decoded_text", stepwise(spell, "string", 2**17)("token_ids"))
 
 
-def token_ids(spark: SparkSession, text: Column | str, tokenizer: str | None = None) -> Column:
-    """The column that :func:`encode` adds."""
-    # Bounded by the tokenizer file, whatever the corpus.
+def encoder_factory(spark: SparkSession, tokenizer: str | None = None) -> Callable[[], Encoder]:
+    """What a task calls to get an encoder. The tables that it broadcasts are bounded by the tokenizer file."""
     tables = spark.sparkContext.broadcast(vars(load_vocabulary(tokenizer)))
-
-    def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(**tables.value))
-        for texts in in_steps(columns, ENCODED_BYTES_PER_STEP):
-            yield encoder.encode(Ragged.of_bytes(texts)).to_lists()
-
-    return F.arrow_udf(encode_texts, "array<int>")(F.make_valid_utf8(text))
+    return lambda: Encoder(Vocabulary(**tables.value))
 
 
 class Encoder:

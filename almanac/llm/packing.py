@@ -8,6 +8,8 @@ of the corpus and packed by one task, so a pool wastes little more than one part
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.bpe import token_ids
-from almanac.llm.tasks import share_count
+from almanac.llm.arrays import Ragged, ranges
+from almanac.llm.bpe import ENCODED_BYTES_PER_STEP, encoder_factory
+from almanac.llm.tasks import share_count, steps
 from almanac.scratch import materialize
 
 POOL_PIECES = 8192
 
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>"
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -39,23 +44,28 @@ class Capacity:
 
 
 def cut_documents(docs: DataFrame, length: int = 2048, end_id: int = 0, tokenizer: str | None = None) -> DataFrame:
-    """``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``token_ids`` of the pieces of every ``text``.
+    """Every ``text`` in pieces: ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32``, ``token_ids``.
 
     A document is its BPE ids and then ``end_id``. Only one longer than ``length`` is cut, and only its first
-    piece may be shorter. A null or empty text is one piece of ``end_id``. Repeated rows and null ids give
-    their pieces like any other; other columns are ignored.
+    piece may be shorter. The checksum is taken over little-endian 32-bit ids. A null or empty text is one piece
+    of ``end_id``. Repeated rows and null ids give their pieces like any other; other columns are ignored.
     """
-    ids = F.array_append(token_ids(docs.sparkSession, "text", tokenizer), F.lit(end_id))
-    pieces = F.expr(
-        f"""transform(
-            sequence((size(ids) - 1) % {length} + 1, size(ids), {length}),
-            (stop, piece) -> struct(
-                piece AS piece,
-                bigint(greatest(stop - {length}, 0)) AS start,
-                bigint(least(stop, {length})) AS length,
-                slice(ids, greatest(stop - {length}, 0) + 1, least(stop, {length})) AS token_ids))"""
-    )
-    return docs.select("doc_id", ids.alias("ids")).select("doc_id", F.inline_outer(pieces))
+    new_encoder = encoder_factory(docs.sparkSession, tokenizer)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = new_encoder()
+        for part in (batch[step] for batch in batches for step in steps(batch["text"], ENCODED_BYTES_PER_STEP)):
+            ids = encoder.encode(Ragged.of_bytes(part["text"]))
+            counts = ids.lengths // length + 1
+            row, piece = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
+            stops = ids.lengths[row] % length + 1 + piece * length
+            sizes = np.minimum(stops, length)
+            pieces = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), sizes)
+            checksums = pa.array([zlib.crc32(one.astype("<u4")) for one in pieces], pa.int64())
+            places = {"doc_id": part["doc_id"].take(row), "piece": piece.astype(np.int32), "start": stops - sizes}
+            yield pa.record_batch({**places, "length": sizes, "ids_crc32": checksums, "token_ids": pieces.to_lists()})
+
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).mapInArrow(cut, PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = POOL_PIECES) -> DataFrame:

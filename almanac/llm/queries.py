@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm import bpe
-from almanac.llm.arrays import Ragged
 from almanac.llm.jaccard import JaccardJoin
 from almanac.llm.main_text import extract_main_text, fit_block_classifier
 from almanac.llm.packing import cut_documents, pack_pieces
 from almanac.llm.quality import score_quality
 from almanac.llm.repeats import remove_repeats
 from almanac.llm.sharding import assign_shards, text_size
-from almanac.llm.tasks import stepwise, text_key
+from almanac.llm.tasks import text_key
 from almanac.llm.top_k import quantize, top_k
 from almanac.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
@@ -113,12 +108,7 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The packed pieces, each with a checksum in place of its ids, which then needn't be shuffled."""
-    pieces = cut_documents(docs)
-    return pack_pieces(pieces.withColumn("ids_crc32", stepwise(_checksums, "long")("token_ids")).drop("token_ids"))
-
-
-def _checksums(column: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(np.ascontiguousarray(ids, "<i4")) for ids in Ragged.of_lists(column)], pa.int64())
+    return pack_pieces(cut_documents(docs).drop("token_ids"))
 
 
 def _is_held_out() -> Column:
