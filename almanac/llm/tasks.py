@@ -71,5 +71,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
+    # Spark reads the setting when a frame is made, not when it runs.
     with session_settings(spark, RELEASE_SHUFFLES):
-        return rows.checkpoint()
+        releasing = rows.select("*")
+    return releasing.checkpoint()
