@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.arrays import GOLDEN, Ragged, mix, opens_run, ranges
@@ -27,7 +27,7 @@ from almanac.llm.corpus_counts import CountOf, apply_with_corpus_counts
 from almanac.llm.tasks import cut_lineage
 from almanac.llm.words import between, find_words, is_ascii_space
 from almanac.operators.components import connected_components
-from almanac.operators.dedupe import first_per_key
+from almanac.operators.frames import stack
 from almanac.operators.lookup import attach
 from almanac.operators.numbering import number_rows
 from almanac.scratch import materialize
@@ -36,8 +36,8 @@ BAND_SETS = 512
 BAND_SHINGLES = 2**20
 BITS_PER_SHINGLE = 4
 
-PROFILES = "doc_id long, n_shingles long, set_key binary, shingles array<long>, rarest array<long>"
-PAIRS = "left long, right long, overlap long, similarity double"
+PROFILES = "doc_id long, row_key string, n_shingles long, set_key binary, shingles array<long>, rarest array<long>"
+PAIRS = "left_id long, right_id long, overlap long, similarity double"
 SPANNING_LINKS = "node long, root long, partners long"
 
 
@@ -58,114 +58,123 @@ class JaccardJoin:
         self._threshold, self._band_sets = Fraction(threshold).limit_denominator(10**6), band_sets
         profiles = cut_lineage(
             apply_with_corpus_counts(
-                docs.select(F.col("doc_id").cast("long"), "text"),
+                docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), "text"),
                 lambda block: _distinct_sets(block, words)[0].values,
                 partial(_profile_block, words=words, threshold=self._threshold),
                 PROFILES,
             )
         )
-        self._docs = profiles.select("doc_id", "n_shingles", "set_key")
-        by_set = self._docs.where("n_shingles > 0").groupBy("set_key")
-        self._copies = materialize(by_set.agg(F.min("doc_id").alias("lowest_id"), F.count("*").alias("copies")))
-        self._sets = materialize(first_per_key(profiles.where("size(rarest) > 0"), ["set_key"], ["doc_id"]))
-        self._members = number_rows(self._neighbourhoods(), ["neighbourhood", "n_shingles", "set_key"], "node")
+        self._docs = profiles.drop("shingles", "rarest")
+        sets = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(
+            F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, row_key)) AS lowest"),
+            F.count("*").alias("copies"),
+            *(F.max(name).alias(name) for name in ("shingles", "rarest")),
+        )
+        self._sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+        self._members = self._banded(self._neighbourhoods().withColumn("settled", F.lit(False)))
 
     def membership(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``representative_id``, the lowest id among documents with an equal set."""
-        rows = attach(self._docs, self._copies, ["set_key"])
-        return rows.select("doc_id", "n_shingles", F.coalesce("lowest_id", "doc_id").alias("representative_id"))
+        rows = attach(self._docs, self._sets.select("set_key", "lowest"), ["set_key"])
+        return rows.selectExpr("doc_id", "n_shingles", "coalesce(lowest.doc_id, doc_id) AS representative_id")
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives, once: ``left_id``, ``right_id``, ``overlap``, ``similarity``."""
-        pairs = self._examine(self._banded(self._members), self._possible_tiles, _list_pairs, PAIRS)
-        for side in ("left", "right"):
-            pairs = attach(pairs, self._members.select("node", "lowest_id").toDF(side, f"{side}_id"), [side])
-        return pairs.select("left_id", "right_id", "overlap", "similarity")
+        return self._examine(self._members, self._possible_tiles, _list_pairs, PAIRS)
 
     def classes(self) -> DataFrame:
-        """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to.
-
-        A huge group of near copies is not compared pair by pair. Tiles of adjacent bands connect most of it,
-        and only the sets left outside a neighbourhood's largest class are then compared with all others.
-        """
-        banded = self._banded(self._members)
-        links = self._examine(banded, _adjacent_tiles, _span_tile, SPANNING_LINKS)
-        roots = connected_components(links.select("node", "root"))
-
-        wide = banded.groupBy("neighbourhood").agg(F.count_distinct("band").alias("bands")).where("bands > 2")
-        members = attach(attach(self._members, wide, ["neighbourhood"], "left_semi"), roots, ["node"])
-        members = materialize(members.withColumn("root", F.coalesce("root", "node")))
-        if not members.isEmpty():
-            sizes = members.groupBy("neighbourhood", "root").count()
-            largest = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-            members = attach(members, largest, ["neighbourhood"]).withColumn("settled", F.expr("root = largest"))
-            members = number_rows(members, ["neighbourhood", "settled", "node"], "place")
-            banded = self._banded(members, "place", "settled")
-            links = self._examine(banded, self._possible_tiles, _span_tile, SPANNING_LINKS)
-            roots = connected_components(roots.union(links.select("node", "root")))
-        return self._per_document(self._members, roots).select("doc_id", "n_shingles", "component_id")
+        """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to."""
+        return self._per_document(self._by_set(self._roots())).select("doc_id", "n_shingles", "component_id")
 
     def link_counts(self) -> DataFrame:
         """The columns of :meth:`classes` and ``n_links``, the number of other documents that each links with.
 
-        Every tile is examined, but a tile returns one row per set however many of its pairs link.
+        This examines every tile, but a tile returns one row per set however many of its pairs link.
         """
-        banded = self._banded(self._members)
-        links = materialize(self._examine(banded, self._possible_tiles, _span_tile, SPANNING_LINKS))
-        members = attach(self._members, links.groupBy("node").agg(F.sum("partners").alias("partners")), ["node"])
-        return self._per_document(members, connected_components(links.select("node", "root"))).selectExpr(
-            "doc_id", "n_shingles", "component_id", "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links"
-        )
+        links = materialize(self._examine(self._members, self._possible_tiles, _span_tile, SPANNING_LINKS))
+        sets = self._by_set(connected_components(links.drop("partners")), links.drop("root"))
+        n_links = "coalesce(copies - 1 + partners, 0) AS n_links"
+        return self._per_document(sets).selectExpr("doc_id", "n_shingles", "component_id", n_links)
+
+    def first_of_each_class(self, docs: DataFrame) -> DataFrame:
+        """The row with the lowest ``doc_id`` of each class, from the frame that the join was made of."""
+        lowest = self._by_set(self._roots()).groupBy("root").agg(F.min("lowest")["row_key"].alias("row_key"))
+        kept = lowest.drop("root").union(self._docs.where("n_shingles = 0").select("row_key"))
+        rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
+        return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
     def _neighbourhoods(self) -> DataFrame:
         """The sets that share one of their rarest shingles with another, each with its ``neighbourhood``."""
-        sets = self._sets.withColumn("node", F.xxhash64("set_key"))
-        holders = sets.select("node", F.explode("rarest").alias("shingle"))
+        holders = self._sets.select("node", F.explode("rarest").alias("shingle"))
         hubs = holders.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-        links = attach(holders, hubs.where("hub < last"), ["shingle"], "inner").select("node", "hub").distinct()
-        roots = connected_components(links)
-        members = sets.join(roots.union(roots.select("root").distinct().select("root", "root")), "node")
-        return members.selectExpr("set_key", "n_shingles", "root AS neighbourhood").join(self._copies, "set_key")
+        links = attach(holders, hubs.where("hub < last"), ["shingle"], "inner").select("node", "hub")
+        roots = connected_components(links).select(F.explode(F.array("node", "root")).alias("node"), "root")
+        sets = stack([roots, self._sets.select("node", "n_shingles")]).groupBy("node")
+        return sets.agg(F.max("root").alias("neighbourhood"), F.max("n_shingles").alias("n_shingles")).dropna()
+
+    def _roots(self) -> DataFrame:
+        """Connect the classes without comparing a huge group of near copies pair by pair.
 
-    def _banded(self, members: DataFrame, place: str = "node", settled: str = "false") -> DataFrame:
-        """Add ``band`` to sets that ``place`` numbers in order of size. The larger they are, the fewer it holds."""
+        Tiles of adjacent bands connect most of it, and only the sets that are left outside a neighbourhood's
+        largest class are then compared with all others.
+        """
+        links = self._examine(self._members, _adjacent_tiles, _span_tile, SPANNING_LINKS)
+        roots = connected_components(links.drop("partners"))
+        bands = self._members.groupBy("neighbourhood").agg(F.count_distinct("band").alias("bands"))
+        if (wide := bands.where("bands > 2")).isEmpty():
+            return roots
+
+        members = attach(self._members, wide, ["neighbourhood"], "left_semi").join(roots, "node", "left")
+        members = members.selectExpr("node", "n_shingles", "neighbourhood", "coalesce(root, node) AS root")
+        sizes = members.groupBy("neighbourhood", "root").count()
+        largest = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+        members = attach(members, largest, ["neighbourhood"]).withColumn("settled", F.expr("root = largest"))
+        links = self._examine(self._banded(members), self._possible_tiles, _span_tile, SPANNING_LINKS)
+        return connected_components(roots.union(links.drop("partners")))
+
+    def _banded(self, members: DataFrame) -> DataFrame:
+        """Add each set's ``place`` in the order of size, and its ``band``. The larger the sets, the fewer to a band."""
         room = f"greatest(1, least({self._band_sets}, bigint({BAND_SHINGLES} / pow(2, ceil(log2(n_shingles))))))"
-        band = f"struct(neighbourhood, {settled} AS settled, {room} AS room, {place} div {room} AS shelf)"
-        return members.withColumn("band", F.expr(band))
+        band = F.expr(f"struct(neighbourhood, settled, {room} AS room, place div {room} AS shelf)")
+        placed = number_rows(members, ["neighbourhood", "settled", "n_shingles", "node"], "place")
+        return placed.withColumn("band", band)
 
     def _possible_tiles(self, bands: DataFrame) -> DataFrame:
         """The bands of a neighbourhood whose sizes are close enough, unless both are settled in one class."""
         least, whole = self._threshold.as_integer_ratio()
         close = F.expr(
-            f"""a.band.neighbourhood <=> b.band.neighbourhood AND (b.band.settled OR a.first <= b.first)
+            f"""a.band.neighbourhood <=> b.band.neighbourhood AND a.first <= b.first AND NOT a.band.settled
             AND {least} * greatest(a.smallest, b.smallest) <= {whole} * least(a.largest, b.largest)"""
         )
-        return bands.where("NOT band.settled").alias("a").join(bands.alias("b"), close).select("a.band", "b.band")
+        return bands.alias("a").join(bands.alias("b"), close).select("a.band", "b.band")
 
     def _examine(
         self,
-        banded: DataFrame,
+        members: DataFrame,
         choose_tiles: Callable[[DataFrame], DataFrame],
         report: Callable[[pa.Table, Fraction], pa.Table],
         schema: str,
     ) -> DataFrame:
         """Send each set to the tiles of its band, and report on every tile."""
-        extents = ("min(node) first", "max(node) last", "min(n_shingles) smallest", "max(n_shingles) largest")
-        tiles = choose_tiles(banded.groupBy("band").agg(*map(F.expr, extents))).toDF("left", "right")
+        extents = ("min(place) first", "max(place) last", "min(n_shingles) smallest", "max(n_shingles) largest")
+        tiles = choose_tiles(members.groupBy("band").agg(*map(F.expr, extents))).toDF("left", "right")
         seats = tiles.withColumn("band", F.explode(F.array_distinct(F.array("left", "right"))))
-        sets = banded.join(self._sets.select("set_key", "shingles"), "set_key")
-        seated = attach(sets, seats, ["band"], "inner").selectExpr(
-            "left", "right", "band = left AS in_left", "band = right AS in_right", "node", "copies", "shingles"
+        seated = attach(members, seats, ["band"], "inner").join(self._sets, "node").selectExpr(
+            *("left", "right", "band = left AS in_left", "band = right AS in_right"),
+            *("node", "lowest.doc_id", "copies", "shingles"),
         )
-        threshold = self._threshold
-        return seated.groupBy("left", "right").applyInArrow(lambda tile: report(tile.sort_by("node"), threshold), schema)
+        threshold, by_tile = self._threshold, seated.groupBy("left", "right")
+        return by_tile.applyInArrow(lambda tile: report(tile.sort_by("node"), threshold), schema)
+
+    def _by_set(self, *findings: DataFrame) -> DataFrame:
+        """Every set with its ``root`` and ``partners``, gathered from frames that have one of them per ``node``."""
+        sets = self._sets.selectExpr("node", "set_key", "lowest", "copies", "node AS root", "0L AS partners")
+        own = (F.min(name).alias(name) for name in ("set_key", "lowest", "copies", "root"))
+        return stack([sets, *findings]).groupBy("node").agg(*own, F.sum("partners").alias("partners"))
 
-    def _per_document(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        members = attach(members, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
-        members = attach(members, members.groupBy("root").agg(F.min("lowest_id").alias("class_id")), ["root"])
-        sets = self._copies.join(members.drop("n_shingles", "lowest_id", "copies"), "set_key", "left")
-        rows = attach(self._docs, sets, ["set_key"])
-        return rows.withColumn("component_id", F.coalesce("class_id", "lowest_id", "doc_id"))
+    def _per_document(self, sets: DataFrame) -> DataFrame:
+        named = attach(sets, sets.groupBy("root").agg(F.min("lowest.doc_id").alias("class_id")), ["root"])
+        return attach(self._docs, named, ["set_key"]).withColumn("component_id", F.coalesce("class_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -174,12 +183,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     Null ids rank last. Among rows of one class with the same id, one stays. Null and wordless texts are
     near nothing, so one row stays for each id and text that they come with.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.isnull("doc_id"), "doc_id", "text").alias("row_id"))
-    ids = rows.select("row_id", "row.doc_id")
-    classes = JaccardJoin(rows.selectExpr("row_id AS doc_id", "row.text"), words, threshold).classes()
-    classes = classes.selectExpr("doc_id AS row_id", "component_id").distinct()
-    kept = first_per_key(attach(ids, classes, ["row_id"]), ["component_id"], ["doc_id NULLS LAST", "row_id"])
-    return first_per_key(rows, ["row_id"], ["row.doc_id"]).join(kept, "row_id", "left_semi").select("row.*")
+    return JaccardJoin(docs, words, threshold).first_of_each_class(docs)
+
+
+def _row_key() -> Column:
+    """Tells rows apart even where their ids are null or repeat."""
+    return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64("text"))
 
 
 def shingle_sets(texts: Ragged, words: int) -> Ragged:
@@ -228,6 +237,7 @@ def _profile_block(block: pa.Table, count_of: CountOf, words: int, threshold: Fr
     return pa.table(
         {
             "doc_id": block["doc_id"],
+            "row_key": block["row_key"],
             "n_shingles": sizes,
             "set_key": keys.take(set_of_row),
             "shingles": Ragged.of_lengths(sets.take(hopeful).values.view(np.int64), sizes * spelled).to_lists(),
@@ -239,7 +249,8 @@ def _profile_block(block: pa.Table, count_of: CountOf, words: int, threshold: Fr
 def _adjacent_tiles(bands: DataFrame) -> DataFrame:
     """Each band with itself, and with the next one of its neighbourhood."""
     follows = F.expr("a.last + 1 = b.first AND a.band.neighbourhood = b.band.neighbourhood")
-    return bands.select("band", "band").union(bands.alias("a").join(bands.alias("b"), follows).select("a.band", "b.band"))
+    neighbours = bands.alias("a").join(bands.alias("b"), follows).select("a.band", "b.band")
+    return bands.select("band", "band").union(neighbours)
 
 
 def bitmaps_of(sets: Ragged) -> np.ndarray:
@@ -277,9 +288,10 @@ def _links_in(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.nda
 def _list_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
     found = [(np.full(len(others), row), others, overlaps) for row, others, overlaps in _links_in(tile, threshold)]
     left, right, overlaps = np.hstack([np.zeros((3, 0), np.int64), *found])
-    nodes, sizes = tile["node"].to_numpy(), Ragged.of_lists(tile["shingles"]).lengths
+    ids, sizes = tile["doc_id"], Ragged.of_lists(tile["shingles"]).lengths
     similarity = overlaps / (sizes[left] + sizes[right] - overlaps)
-    return pa.table({"left": nodes[left], "right": nodes[right], "overlap": overlaps, "similarity": similarity})
+    columns = {"left_id": ids.take(left), "right_id": ids.take(right), "overlap": overlaps, "similarity": similarity}
+    return pa.table(columns)
 
 
 def _span_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
