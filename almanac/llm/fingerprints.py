@@ -46,7 +46,7 @@ def fingerprint(text: Column | str, size: int = FINGERPRINT_SIZE, shortest: int
 
 
 def with_fingerprints(docs: DataFrame, size: int = FINGERPRINT_SIZE, shortest: int = SHORTEST_PHRASE) -> DataFrame:
-    """Add or replace the :func:`fingerprint` of ``text``. All rows and other columns stay, repeated and null ones too."""
+    """Add or replace the :func:`fingerprint` of ``text``. Other columns stay, as do all rows, even repeated ones."""
     return docs.withColumn("fingerprint", fingerprint("text", size, shortest))
 
 

@@ -66,7 +66,7 @@ def test_likeness_estimates_the_share_of_common_phrases(frame):
 def test_odd_rows_and_clashing_columns(frame):
     long = prose(1, 150_000)
     texts = [None, "", "a", "a", "a" * 100_000, "a" * 100_001, long, long + prose(2, 150_000)]
-    marked = with_fingerprints(frame(f"n int, {DOCS}, fingerprint int", [(n, None, text) for n, text in enumerate(texts)]))
+    marked = with_fingerprints(frame("n int, text string, doc_id bigint, fingerprint int", enumerate(texts)))
     found = [tuple(names) for _, names in tuples(marked, "n", "fingerprint")]
     assert found[0] == found[1] == (0,) and found[2] == found[3] and len(set(found)) == 6 and len(found[-1]) == 64
     assert with_fingerprints(frame(DOCS, [])).collect() == phrase_signatures(frame(DOCS, [(1, None)])).collect() == []

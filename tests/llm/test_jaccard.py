@@ -60,7 +60,8 @@ def test_bitmaps_never_overstate_a_difference_and_rule_out_unrelated_sets():
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(frame):
-    rows = [(None, BASE), (7, BASE), (7, BASE), (5, edited(BASE, 1, 1)), (5, prose(1)), (None, prose(2)), (8, None), (9, "")]
+    rows = [(None, BASE), (7, BASE), (7, BASE), (5, edited(BASE, 1, 1)), (5, prose(1))]
+    rows += [(None, prose(2)), (8, None), (9, "")]
     kept = drop_near_duplicates(frame(f"{DOCS}, row string, component_id string", rows))
     assert kept.columns == ["doc_id", "text", "row", "component_id"]
     assert tuples(kept, "doc_id", "text") == tuples(frame(DOCS, rows[3:]))

@@ -46,7 +46,8 @@ def test_copies_stay_together_and_every_row_gets_a_slot(spark, frame, tmp_path):
         loads[shard] += len(text.encode()) + 1
     assert len(found) == len(rows) + 3 and len({(shard, text) for shard, _, text in found}) == len(groups)
     assert loads == loads_one_by_one(groups.values(), 4)
-    assert [slot for _, slot, _ in found] == [n for count in Counter(row[0] for row in found).values() for n in range(count)]
+    counts = Counter(shard for shard, _, _ in found).values()
+    assert [slot for _, slot, _ in found] == [slot for count in counts for slot in range(count)]
 
 
 def test_an_empty_table(frame):
