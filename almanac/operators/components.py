@@ -2,13 +2,15 @@
 
 Large-star and small-star steps (Kiveris et al., 2014) shrink every component to a star around its lowest
 node in O(log² n) passes, however long its chains, and never add links. Before each pass every task
-also collapses what it can see in its own partition, which settles most small components at once.
+also collapses what it can see in its own partition, which settles most small components at once. The
+partitions hold a bounded number of links, so they become fewer, and each sees more, as the graph shrinks.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +24,20 @@ from almanac.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINKS_PER_TASK = 2**19
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the lowest node of its component, for every linked node that isn't a root.
 
     ``links`` has two non-null columns of one type, in either direction and with any repeats.
     """
     links = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        # Rebalancing splits a hot root's links over tasks and keeps each partition near the advisory size.
-        links = materialize(links.hint("rebalance", "root").mapInArrow(_collapse_partition, links.schema))
+        links = materialize(links)
+        # Rebalancing brings a root's links together, but splits those of a hot one over tasks.
+        dealt = links.hint("rebalance", "root").coalesce(links.count() // links_per_task + 1)
+        links = materialize(dealt.mapInArrow(partial(_collapse_partition, most=2 * links_per_task), links.schema))
         if _only_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -64,11 +70,20 @@ def _only_stars(links: DataFrame) -> bool:
     return roles.where("is_leaf AND links > 1").isEmpty()
 
 
-def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's links by one star per component that they form among themselves."""
-    held = list(batches)
-    if not held:
-        return
+def _collapse_partition(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Collapse a partition whole or, if it has more than about ``most`` links, in parts."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= most:
+            yield _collapse(held)
+            held = []
+    if held:
+        yield _collapse(held)
+
+
+def _collapse(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Replace links by one star per component that they form among themselves."""
     ends = pa.Table.from_batches(held).columns
     nodes = pc.unique(pa.chunked_array([*ends[0].chunks, *ends[1].chunks])).sort()
     left, right = (pc.index_in(end, nodes).to_numpy() for end in ends)
@@ -82,4 +97,4 @@ def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             root = shortcut
 
     leaves = np.flatnonzero(root != own)
-    yield pa.RecordBatch.from_arrays([nodes.take(leaves), nodes.take(root[leaves])], ["node", "root"])
+    return pa.RecordBatch.from_arrays([nodes.take(leaves), nodes.take(root[leaves])], ["node", "root"])

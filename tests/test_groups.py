@@ -17,7 +17,7 @@ def test_long_chains_and_hubs_spread_over_partitions(spark, frame):
     sparse = [(chance.randrange(2000, 2300), chance.randrange(2000, 2300)) for _ in range(140)]
     links = chain + hub + sparse + chain[:9] + [(7000, 7000)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = tuples(connected_components(frame("a int, b int", links)))
+        found = tuples(connected_components(frame("a int, b int", links), links_per_task=80))
     assert found == sorted((node, root) for node, root in lowest_connected(links).items() if node != root)
 
 
