@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from almanac.llm.arrays import Ragged, ranges, runs
 from almanac.llm.tasks import share_count
+from almanac.operators.frames import spread
 from almanac.operators.numbering import number_rows
 from almanac.scratch import materialize
 
@@ -69,9 +70,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tile_numbers: int =
         schema = f"query_id long, vec_id long, score {number}"
         return tiles.applyInArrow(lambda block, slab: _search_slab(block, slab, k), schema)
 
+    # Rows are spread before they are copied to their tiles, or the one task that reads a slab would copy all of it.
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
     opening = queries.selectExpr("*", "bigint(0) AS slab", "double('-inf') AS floor")
-    found = materialize(search(opening, candidates.where("slab = 0").withColumn("block", every_block)))
+    found = materialize(search(opening, spread(candidates.where("slab = 0"), "vec_id").withColumn("block", every_block)))
 
     stride = share_count(share_count(offered, vectors), ROUTING_LENGTHS)
     marked = candidates.where(f"slab > 0 AND (slab - 1) % {stride} = 0")
@@ -86,7 +88,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tile_numbers: int =
         slabs_up_to_reach = F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("slab")
         visited = visits.groupBy("block").agg(F.max("reach").alias("reach")).select("block", slabs_up_to_reach)
         slabs = candidates.join(visited.toDF("visitor", "slab"), "slab").withColumnRenamed("visitor", "block")
-        found = found.union(search(visits.select("*", slabs_up_to_reach), slabs))
+        found = found.union(search(spread(visits, "vec_id").select("*", slabs_up_to_reach), slabs))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -133,18 +135,21 @@ def _search_slab(block: pa.Table, slab: pa.Table, k: int) -> pa.Table:
             rows = rows[_needed_lengths(floors[rows], norms[rows]) <= lengths[start]]
             if not len(rows):
                 break
-            row, column, score = search_bucket(asked[rows], norms[rows], floors[rows], offered[bucket], lengths[bucket])
-            others = query_ids[rows[row]] != ids[bucket][column]
-            best = _keep_best(best, (rows[row][others], ids[bucket][column][others], score[others]), k, floors)
+            for some, columns in prune_bucket(asked[rows], norms[rows], floors[rows], offered[bucket], lengths[bucket]):
+                some, columns = rows[some], start + columns[np.argsort(ids[start + columns])]
+                scores = inner_products(asked[some], offered[columns])
+                eligible = (scores >= floors[some, None]) & (query_ids[some, None] != ids[columns])
+                row, column = _leading_cells(scores, eligible, k)
+                best = _keep_best(best, (some[row], ids[columns[column]], scores[row, column]), k, floors)
         results.append(best)
     rows, found, scores = map(np.concatenate, zip(*results))
     return pa.table({"query_id": query_ids[rows], "vec_id": found, "score": scores})
 
 
-def search_bucket(
+def prune_bucket(
     queries: np.ndarray, norms: np.ndarray, floors: np.ndarray, bucket: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, bucket row and score of every pair that reaches the query's floor. ``lengths`` descend."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query rows with the bucket rows that may reach their floors, for each kind of pruning. ``lengths`` descend."""
     needed = _needed_lengths(floors, norms)
     focus = np.argsort(-np.abs(queries), axis=1)[:, : max(1, queries.shape[1] // 8)]
     heads = np.take_along_axis(queries, focus, axis=1).astype(float)
@@ -161,21 +166,35 @@ def search_bucket(
         squares += values * values
     bounds = products + tails[rows, None] * np.sqrt(np.maximum(lengths**2 - squares, 0))
     hopeful = bounds + SLACK * norms[rows, None] * lengths >= floors[rows, None]
-    found = [_verify(queries, floors, bucket, rows[hopeful.any(axis=1)], np.flatnonzero(hopeful.any(axis=0)))]
+    if hopeful.any():
+        yield rows[hopeful.any(axis=1)], np.flatnonzero(hopeful.any(axis=0))
 
-    rows = np.flatnonzero(~by_coordinates)
-    long_enough = np.flatnonzero(lengths >= needed[rows].min(initial=np.inf))
-    found.append(_verify(queries, floors, bucket, rows, long_enough))
-    return tuple(map(np.concatenate, zip(*found)))
+    if len(rows := np.flatnonzero(~by_coordinates)):
+        yield rows, np.flatnonzero(lengths >= needed[rows].min())
 
 
-def _verify(
-    queries: np.ndarray, floors: np.ndarray, bucket: np.ndarray, rows: np.ndarray, columns: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Compute the products. Each is summed in one fixed order, so equal vectors tie wherever they stand."""
-    scores = np.einsum("qd,cd->qc", queries[rows], bucket[columns])
-    row, column = np.nonzero(scores >= floors[rows, None])
-    return rows[row], columns[column], scores[row, column]
+def inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """All products of two sets of rows, such that equal vectors tie wherever they stand.
+
+    Integers whose sums a double holds exactly can be added in any order, and go through BLAS. Anything
+    else is summed in one fixed order.
+    """
+    left, right = queries.astype(float), candidates.astype(float)
+    if queries.dtype.kind == "i" and np.abs(left).sum(axis=1).max(initial=0) * np.abs(right).max(initial=0) < 2**52:
+        return (left @ right.T).astype(np.int64)
+    return np.einsum("qd,cd->qc", queries, candidates)
+
+
+def _leading_cells(scores: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` highest eligible scores of each row, without sorting. Ties go to the left."""
+    if len(crowded := np.flatnonzero(np.count_nonzero(eligible, axis=1) > k)):
+        rivals, chosen = scores[crowded], eligible[crowded]
+        kth = np.partition(np.where(chosen, rivals, rivals[chosen].min()), -k, axis=1)[:, -k, None]
+        above, level = chosen & (rivals > kth), chosen & (rivals == kth)
+        places_left = k - np.count_nonzero(above, axis=1, keepdims=True)
+        eligible = eligible.copy()
+        eligible[crowded] = above | (level & (level.cumsum(axis=1, dtype=np.int32) <= places_left))
+    return np.unravel_index(np.flatnonzero(eligible), eligible.shape)
 
 
 def _keep_best(best: tuple, fresh: tuple, k: int, floors: np.ndarray) -> tuple:

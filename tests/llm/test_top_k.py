@@ -43,12 +43,16 @@ def test_empty_tables(frame):
 
 
 @pytest.mark.parametrize(("query", "floor", "verified"), [([10.0, 1.0], 80.0, [1]), ([5.0, 5.0], 40.0, [0, 1])])
-def test_a_high_local_cosine_prunes_by_coordinates_and_a_low_one_by_length(monkeypatch, query, floor, verified):
-    seen, verify = [], search._verify
-    monkeypatch.setattr(search, "_verify", lambda *arguments: seen.extend(arguments[-1]) or verify(*arguments))
+def test_a_high_local_cosine_prunes_by_coordinates_and_a_low_one_by_length(query, floor, verified):
     asked, bucket = np.array([query]), np.array([[0.0, 10.0], [9.0, 0.0], [1.0, 1.0]])
-    search.search_bucket(asked, np.hypot(*asked.T), np.array([floor]), bucket, np.hypot(*bucket.T))
-    assert seen == verified
+    left = search.prune_bucket(asked, np.hypot(*asked.T), np.array([floor]), bucket, np.hypot(*bucket.T))
+    assert [(rows.tolist(), columns.tolist()) for rows, columns in left] == [([0], verified)]
+
+
+@pytest.mark.parametrize("largest", [2**6, 2**24, 2**26, 2**29])
+def test_integer_products_are_exact_beyond_what_a_double_holds(largest):
+    vectors = np.random.default_rng(2).integers(-largest, largest, (40, 8))
+    assert search.inner_products(vectors, vectors).tolist() == (vectors.astype(object) @ vectors.T).tolist()
 
 
 def test_the_query_equals_its_statement(spark, data_dir):
