@@ -9,7 +9,7 @@ searched first, and a query goes on only to the slabs that could still improve o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,8 +72,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tile_numbers: int =
 
     # Rows are spread before they are copied to their tiles, or the one task that reads a slab would copy all of it.
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+    longest = spread(candidates.where("slab = 0"), "vec_id").withColumn("block", every_block)
     opening = queries.selectExpr("*", "bigint(0) AS slab", "double('-inf') AS floor")
-    found = materialize(search(opening, spread(candidates.where("slab = 0"), "vec_id").withColumn("block", every_block)))
+    found = materialize(search(opening, longest))
 
     stride = share_count(share_count(offered, vectors), ROUTING_LENGTHS)
     marked = candidates.where(f"slab > 0 AND (slab - 1) % {stride} = 0")
