@@ -23,7 +23,7 @@ from almanac.sources.store import Run
 from almanac.tables import FORECAST_RESPONSES
 from almanac.weather import responses
 from almanac.weather.locations import Ids, run_locations
-from almanac.weather.requests import Horizon, plan_fetches, plan_requests
+from almanac.weather.requests import DAILY, Horizon, plan_fetches, plan_requests
 from almanac.weather.responses import FETCH, REQUEST, STEP_ORDER
 
 log = logging.getLogger(__name__)
