@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm import bpe
+from almanac.llm.collocations import mine_collocations
+from almanac.llm.exact_dedup import exact_duplicate_groups
+from almanac.llm.hard_negatives import mine_hard_negatives
 from almanac.llm.jaccard import JaccardJoin
 from almanac.llm.main_text import extract_main_text, fit_block_classifier
 from almanac.llm.packing import cut_documents, pack_pieces
@@ -100,6 +103,24 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the one that stays of those whose text equals its own but for white space."""
+    groups = exact_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, with the counts behind their scores."""
+    phrases = mine_collocations(read_table(spark, sf_dir, "documents"))
+    return phrases.withColumnsRenamed({"count": "a", "left": "l", "right": "r", "total": "n"})
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector, five positives with ten hard negatives each, in steps of 1/256 per component."""
+    vectors = embeddings.select("vec_id", "label", quantize("embedding", 256).alias("embedding"))
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The model that the folder's documents and labels give, less the held-out labels."""
     labels = read_table(spark, sf_dir, "labels").where(~_is_held_out())
