@@ -84,6 +84,10 @@ class Job:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
+    def __contains__(self, name: str) -> bool:
+        is_kept = name in KEPT_INPUTS and self.run.store.table(KEPT_INPUTS[name]).is_loaded()
+        return is_kept or (bool(self.options.inputs) and name in Inputs(self.run.spark, self.options.inputs))
+
     def read(self, name: str, since: date | None = None) -> DataFrame:
         """An input from the store if it is there, else from the input folder; of a log, the days from ``since``."""
         spec = KEPT_INPUTS.get(name)
@@ -107,9 +111,9 @@ class Job:
     def register_views(self, forecasts: str = tables.HOURLY_FORECASTS.name) -> None:
         """Make the input tables, the stored tables and the two monitoring views available to SQL by name."""
         inputs = Inputs(self.run.spark, self.options.inputs).available() if self.options.inputs else {}
-        sources = inputs | self.run.store.loaded_tables()
-        for name, source in sources.items():
-            (source.read() if isinstance(source, StoredTable) else source).createOrReplaceTempView(f"`{name}`")
+        sources = inputs | {name: table.read() for name, table in self.run.store.loaded_tables().items()}
+        for name, rows in sources.items():
+            rows.createOrReplaceTempView(f"`{name}`")
         if forecasts in sources:
             views.register_data_quality(sources[forecasts], self.now.date())
             if "coordinates" in sources:
@@ -137,6 +141,9 @@ class Job:
             wave_requests=options.wave_requests,
         )
 
+    def target_database(self) -> Database | None:
+        return self.database("serving") if self.options.to_database else None
+
     def warehouse(self) -> Warehouse | None:
         database = Database.configured(self.run.spark, "warehouse")
         return database and Warehouse(self.run.spark, database, *self.options.schemas)
@@ -170,7 +177,8 @@ def fetch(job: Job) -> dict:
 def forecasts(job: Job) -> dict:
     """Fetch both feeds for the chosen locations and load them into the hourly, mirror and ten-day tables."""
     coverage = Coverage(job.options.ids, job.horizon, job.options.zone)
-    fetch_and_load(job.run, job.candidates(), job.now, job.forecast_service(), coverage)
+    targets = {"names": forecast_load.TableNames(*job.options.tables), "database": job.target_database()}
+    fetch_and_load(job.run, job.candidates(), job.now, job.forecast_service(), coverage, **targets)
     return job.run.report("forecast_run")
 
 
@@ -197,8 +205,9 @@ def load_forecasts(job: Job) -> dict:
     options = job.options
     load = forecast_load.load_hourly_forecasts if options.feed == HOURLY else forecast_load.load_ten_day_forecasts
     responses = job.read("forecast_responses", options.since)
-    policy = CallPolicy(options.max_calls)
-    return load(job.run, responses, job["coordinates"], zone=options.zone, ids=options.ids, policy=policy)
+    targets = dict(zip(("target", "mirror"), forecast_load.TableNames(*options.tables).by_feed()[options.feed]))
+    settings = {"zone": options.zone, "ids": options.ids, "policy": CallPolicy(options.max_calls)}
+    return load(job.run, responses, job["coordinates"], database=job.target_database(), **targets, **settings)
 
 
 def observations(job: Job) -> dict:
@@ -248,10 +257,28 @@ def prices(job: Job) -> dict:
 
 
 def copy(job: Job) -> dict:
-    """Upsert any warehouse tables, with all their columns, into stored tables of the same names."""
+    """Upsert any warehouse tables, with all their columns, into serving tables of the same names."""
     options = job.options
     listed = (options.dimensions, options.facts, options.finished)
-    return copy_tables(job.run, job.warehouse() or job, *listed, options.start, options.end)
+    settings = {"database": job.target_database(), "list_changes": options.list_changes}
+    return copy_tables(job.run, job.warehouse() or job, *listed, options.start, options.end, **settings)
+
+
+def extract(job: Job) -> dict:
+    """Upsert the rows of a warehouse table that meet a SQL condition into a serving table."""
+    options = job.options
+    chosen = {"schema": options.schema, "condition": options.where, "target": options.to, "buckets": options.buckets}
+    table = replace(SourceTable.parse(options.table, options.dated), **chosen)
+    settings = {"database": job.target_database(), "list_changes": options.list_changes}
+    return copy_tables(job.run, job.warehouse() or job, [table], **settings)
+
+
+def share(job: Job) -> dict:
+    """Enter the forecast and location tables in Spark's catalog, with views of them that any session can read."""
+    options = job.options
+    spec = loads.LIVE_FORECASTS if options.live else tables.HOURLY_FORECASTS
+    views.share_views(job.run.store, options.namespace, spec, options.zone)
+    return {"views": [f"{options.namespace}.{name}" for name in (views.LATEST, views.QUALITY)]}
 
 
 def publish(job: Job) -> dict:
@@ -308,6 +335,10 @@ def build_parser() -> argparse.ArgumentParser:
     keep_days = {"type": int, "default": forecast_load.RETENTION_DAYS}
     max_calls = {"type": int, "default": CallPolicy.max_calls, "help": "most calls per request"}
     forecast_table = {"default": tables.HOURLY_FORECASTS.name, "help": f"table, such as {loads.LIVE_FORECASTS.name}"}
+    to_database = {"action": "store_true", "help": "load the serving database in place of the store"}
+    table_names = {"nargs": 3, "default": (), "metavar": ("HOURLY", "MIRROR", "TEN_DAY"), "help": "the tables' names"}
+    list_changes = {"action": "store_true", "help": "list the changed rows in the run"}
+    schemas = {"nargs": 2, "default": (), "metavar": ("SOURCE", "FINISHED"), "help": "schemas in the warehouse"}
 
     option = command(seed)
     option("tables", nargs="+", choices=KEPT_INPUTS)
@@ -330,6 +361,9 @@ def build_parser() -> argparse.ArgumentParser:
         option("--connections", type=int, help="tasks that call at the same time")
         if work is fetch:
             option("--feed", **feed)
+        else:
+            option("--to-database", **to_database)
+            option("--tables", **table_names)
 
     option = command(land)
     option("service", choices=("observations", "stations", "geocoder"))
@@ -344,6 +378,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--ids", **ids)
     option("--since", **since)
     option("--max-calls", **max_calls)
+    option("--to-database", **to_database)
+    option("--tables", **table_names)
 
     option = command(observations)
     option("--since", **since)
@@ -375,9 +411,27 @@ def build_parser() -> argparse.ArgumentParser:
         option("--dimensions", type=SourceTable.parse, default=usual.dimensions, **listing)
         option("--facts", type=dated, default=usual.facts, **listing)
         option("--finished", type=dated, default=usual.finished, **listing)
-        option("--schemas", nargs=2, default=(), metavar=("SOURCE", "FINISHED"), help="schemas in the warehouse")
+        option("--schemas", **schemas)
         if work is prices:
             option("--skip", nargs="*", default=(), choices=("dimensions", "facts", "finished"))
+        else:
+            option("--to-database", **to_database)
+            option("--list-changes", **list_changes)
+
+    option = command(extract)
+    option("table", metavar=listing["metavar"])
+    option("--where", help="SQL condition, which a source database evaluates itself")
+    option("--to", help="name of the serving table, if another")
+    option("--schema", help="schema of the table, if not the warehouse's source schema")
+    option("--schemas", **schemas)
+    option("--dated", action="store_true", help="partition the copy by its first key column, a date or time")
+    option("--buckets", type=int, default=SourceTable.buckets, help="key buckets of a new copy that isn't dated")
+    option("--to-database", **to_database)
+    option("--list-changes", **list_changes)
+
+    option = command(share)
+    option("--namespace", default="default")
+    option("--live", action="store_true", help="show the stream's forecast table")
 
     option = command(publish)
     option("table")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
-from functools import reduce
+from functools import cached_property, reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from almanac.functions.numbers import nan_to_null
 from almanac.functions.times import local_literal
@@ -14,6 +16,31 @@ from almanac.schemas import AUDIT_TIMES, Schema, quoted
 from almanac.session import SHUFFLE_PARTITIONS
 
 
+class Gauge:
+    """Counts ``rows``, and finds the highest value of a column, while an action consumes them.
+
+    Ask for the figures only after that action. They cost no job of their own.
+    """
+
+    def __init__(self, rows: DataFrame, column: str | None = None):
+        self._observation = Observation()
+        highest = [F.max(quoted(column)).alias("highest")] if column else []
+        self.rows = rows.observe(self._observation, F.count("*").alias("count"), *highest)
+
+    @property
+    def count(self) -> int:
+        return self._figures.get("count", 0)
+
+    @property
+    def highest(self) -> Any:
+        return self._figures.get("highest")
+
+    @cached_property
+    def _figures(self) -> dict[str, Any]:
+        """Spark drops a branch that it finds empty, and then reports a row without columns, which Python can't read."""
+        return self._observation.get if self._observation._jo.getRow().length() else {}
+
+
 def conform(rows: DataFrame, schema: Schema, sources: Mapping[str, str] | None = None) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``: extras are dropped and missing ones are null.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.operators.dedupe import first_per_key, last_per_key
-from almanac.operators.frames import stack
+from almanac.operators.frames import conform, stack
 from almanac.operators.lookup import attach
 from almanac.schemas import quoted
 
@@ -22,6 +22,11 @@ def has_key(key: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
 
 
+def in_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """``rows`` dealt like a table of so many key buckets, so that a join with it moves only them; with 0, as is."""
+    return rows.repartition(buckets, *map(quoted, key)) if buckets else rows
+
+
 def upsert(
     stored: DataFrame,
     batch: DataFrame,
@@ -29,12 +34,13 @@ def upsert(
     order: Sequence[str] = (),
     update_columns: Sequence[str] | None = None,
     on_update: Mapping[str, Column] | None = None,
+    buckets: int = 0,
 ) -> DataFrame:
     """``stored`` after inserting the batch's new keys and updating the others, in ascending ``order``.
 
     A conflict overwrites ``update_columns``, by default every stored column that the batch supplies,
     and sets the constants in ``on_update`` whether or not a value changed. Leave ``order`` out only
-    if the batch holds each key once.
+    if the batch holds each key once. If ``stored`` lies in key ``buckets``, each is merged where it is.
     """
     supplied = [name for name in stored.columns if name in batch.columns and name not in key]
     updated = supplied if update_columns is None else list(update_columns)
@@ -42,30 +48,37 @@ def upsert(
         raise ValueError(f"Can't update columns that are keys or that table or batch lacks: {sorted(unknown)}")
 
     keyed = batch.where(has_key(key))
-    if on_update or {*key, *updated} != set(stored.columns):
-        merged = [_update_columns(stored, keyed, key, order, supplied, updated, on_update or {})]
+    if buckets or on_update or {*key, *updated} != set(stored.columns):
+        types = dict(stored.dtypes)
+        keyed = conform(keyed, {name: types[name] if name in key else kind for name, kind in keyed.dtypes})
+        changes = in_buckets(_first_and_last(keyed, key, order, supplied, updated), key, buckets)
+        merged = [_update_columns(stored, changes, key, supplied, updated, on_update or {})]
     else:
         untouched = attach(stored, keyed.selectExpr(*map(quoted, key)).distinct(), key, "left_anti")
         merged = [untouched, last_per_key(keyed, key, order) if order else keyed]
     return stack([*merged, batch.where(~has_key(key))]).selectExpr(*map(quoted, stored.columns))
 
 
+def _first_and_last(
+    batch: DataFrame, key: Sequence[str], order: Sequence[str], supplied: Sequence[str], updated: Sequence[str]
+) -> DataFrame:
+    position = f"struct({quoted(*order or key)})"
+    return batch.groupBy(*map(quoted, key)).agg(
+        F.expr(f"min_by(struct({quoted(*key, *supplied)}), {position}) AS _first"),
+        F.expr(f"max_by(struct({quoted(*key, *updated)}), {position}) AS _last"),
+        F.expr("count(*) AS _rows"),
+    )
+
+
 def _update_columns(
     stored: DataFrame,
-    batch: DataFrame,
+    changes: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
     supplied: Sequence[str],
     updated: Sequence[str],
     on_update: Mapping[str, Column],
 ) -> DataFrame:
     """A new key is inserted from its first row; every further row of a key is a conflict."""
-    position = f"struct({quoted(*order or key)})"
-    changes = batch.groupBy(*map(quoted, key)).agg(
-        F.expr(f"min_by(struct({quoted(*key, *supplied)}), {position}) AS _first"),
-        F.expr(f"max_by(struct({quoted(*key, *updated)}), {position}) AS _last"),
-        F.expr("count(*) AS _rows"),
-    )
     conflicted = "_rows > if(_stored, 0, 1)"
 
     def merged(name: str) -> str:

@@ -15,10 +15,11 @@ from almanac.operators.dedupe import last_per_key
 from almanac.operators.frames import conform, no_rows
 from almanac.operators.lookup import attach
 from almanac.plans.feed_landing import ForecastService, land_forecasts
-from almanac.plans.forecast_load import FEED_TABLES, store_newest
+from almanac.plans.forecast_load import TableNames, store_newest
 from almanac.schemas import LOCAL_ZONE, MEASURES, typed
 from almanac.scratch import materialize, scratch_scope
 from almanac.session import run_together
+from almanac.sources.jdbc import Database
 from almanac.sources.store import Run
 from almanac.tables import FORECAST_RESPONSES
 from almanac.weather import responses
@@ -57,13 +58,17 @@ def fetch_and_load(
     service: ForecastService,
     coverage: Coverage = Coverage(),
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    names: TableNames = TableNames(),
+    database: Database | None = None,
 ) -> DataFrame:
     """Fetch both feeds for the chosen locations and upsert the hourly table, its mirror and the ten-day table.
 
     ``schedule`` is the run's time, or a table of fetches to catch up on. ``prepare`` adds to the planned requests
-    whatever else the service's client needs. A restart repeats no landed request. Returns the run's summary,
-    one row per fetch, which is empty if there was no location or token.
+    whatever else the service's client needs. With a ``database``, the three tables are loaded there. A restart repeats
+    no landed request, and must ask for the same fields and horizon. Returns the run's summary, one row per fetch,
+    which is empty if there was no location or token.
     """
+    run.setting("asked_for", (tuple(service.fields), coverage.horizon), None)
     locations, source = run_locations(coordinates, coverage.ids)
     if not service.has_token or (locations := materialize(locations)).isEmpty():
         log.warning("Skipping the forecast run: there is no token, or no location is left")
@@ -80,9 +85,10 @@ def fetch_and_load(
     fetches = materialize(_fetch_outcomes(requests, calls, service))
     accepted = attach(calls.where("forecast_datetime IS NOT NULL"), fetches.where("ok"), FETCH, "left_semi")
     steps = responses.stamped(accepted)
+    loads = [(steps.where(F.col("feed") == feed), specs) for feed, specs in names.by_feed().items()]
     run_together(
         run.spark,
-        *(partial(store_newest, run, steps.where(F.col("feed") == feed), specs) for feed, specs in FEED_TABLES.items()),
+        *(partial(store_newest, run, *load, database) for load in loads),
         lambda: run.set_aside("untimed_steps", responses.untimed_steps(calls)),
     )
     return _summarise(run, fetches.join(_stored_per_fetch(steps), list(FETCH), "left").fillna(0), source)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from almanac.operators.frames import conform, no_rows
 from almanac.plans.price_sync import DIMENSION_TABLES, copy_dimensions, table_names
 from almanac.plans.price_tables import derive_product_prices, derive_products, load_dictionary
 from almanac.plans.warehouse_copy import copy_tables
@@ -69,15 +70,22 @@ def refresh_prices(
     submitted |= copy_tables(run, warehouse or inputs, dimensions, facts, finished, start, end)
     submitted |= run.once(DICTIONARY.name, lambda: load_dictionary(run, inputs["source_files"]))
 
-    sources = (run, run.table(FINISHED_PRICES).read(start, end), run.table(DICTIONARY).read(), start, end, run_time)
+    sources = (run, _copied_prices(run.store, start, end), run.table(DICTIONARY).read(), start, end, run_time)
     products, prices = run_together(
         run.spark,
         lambda: run.once(PRODUCTS.name, partial(derive_products, *sources)),
-        lambda: run.once(PRODUCT_PRICES.name, partial(derive_product_prices, *sources)),
+        lambda: derive_product_prices(*sources),
     )
     return submitted | products | prices
 
 
+def _copied_prices(store: Store, start: date, end: date) -> DataFrame:
+    """The copy has the warehouse's own columns and types; the derived tables go by the declared ones."""
+    copy = store.table(replace(FINISHED_PRICES, schema={}))
+    rows = copy.read(start, end) if copy.is_loaded() else no_rows(store.spark, FINISHED_PRICES.schema)
+    return conform(rows, FINISHED_PRICES.schema)
+
+
 def priced_products(store: Store) -> DataFrame:
     """Each stored price that has a product, with that product's Thai name and English description."""
     prices, products = store.table(PRODUCT_PRICES).read(), store.table(PRODUCTS).read()

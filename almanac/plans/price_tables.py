@@ -16,6 +16,7 @@ from almanac.prices.products import as_product_prices, numbered_quotes, product_
 from almanac.scratch import materialize, scratch_scope
 from almanac.session import run_together
 from almanac.sources.store import Run
+from almanac.sources.table import StoredTable
 from almanac.tables import DICTIONARY, PRODUCT_AUDIT_TIMES, PRODUCT_PRICES, PRODUCTS
 
 
@@ -63,16 +64,19 @@ def derive_product_prices(
 
     A price that is loaded again is replaced whole and so gets a new id, unless ``stable_ids`` is set.
     """
-    table = run.table_to_load(PRODUCT_PRICES)
-    quotes, units = run_together(
-        run.spark,
-        lambda: numbered_quotes(in_date_range(prices, "date_time", start, end), first_id=table.highest_id() + 1),
-        # However large the dictionary, its units are few. Once measured, they cost the prices no shuffle.
-        lambda: materialize(translations(dictionary, "unit")),
-    )
-    batch = stamp(as_product_prices(quotes, units, unit_fallback), run_time, PRODUCT_AUDIT_TIMES)
     kept = (*PRODUCT_PRICES.key, "id", "created_datetime") if stable_ids else PRODUCT_PRICES.key
     updated = [name for name in PRODUCT_PRICES.schema if name not in kept]
-    # The untranslated quotes tell which days are touched, so the units are joined only once.
-    submitted = table.rewrite(quotes, lambda stored: upsert(stored, batch, PRODUCT_PRICES.key, ["id"], updated))
-    return run.complete(PRODUCT_PRICES.name, {PRODUCT_PRICES.name: submitted})
+
+    def load(table: StoredTable) -> dict[str, int]:
+        quotes, units = run_together(
+            run.spark,
+            lambda: numbered_quotes(in_date_range(prices, "date_time", start, end), first_id=table.highest_id() + 1),
+            # However large the dictionary, its units are few. Once measured, they cost the prices no shuffle.
+            lambda: materialize(translations(dictionary, "unit")),
+        )
+        batch = stamp(as_product_prices(quotes, units, unit_fallback), run_time, PRODUCT_AUDIT_TIMES)
+        # The untranslated quotes tell which days are touched, so the units are joined only once.
+        submitted = table.rewrite(quotes, lambda stored: upsert(stored, batch, PRODUCT_PRICES.key, ["id"], updated))
+        return {PRODUCT_PRICES.name: submitted}
+
+    return run.load_once(PRODUCT_PRICES.name, PRODUCT_PRICES, load)

@@ -8,11 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from almanac.operators.frames import in_date_range, without_nan
+from almanac.operators.frames import in_date_range
+from almanac.plans.change_lists import sync_table
+from almanac.plans.serving import Target, copy_to_database
 from almanac.scratch import scratch_scope
 from almanac.sources.inputs import TablesByName
+from almanac.sources.jdbc import Database
 from almanac.sources.store import Run
-from almanac.sources.warehouse import EXTRACT_ORDER, SourceTable, Warehouse
+from almanac.sources.warehouse import ADDED, EXTRACT_ORDER, LandedWarehouse, SourceTable, Warehouse
 
 
 def copy_tables(
@@ -23,34 +26,55 @@ def copy_tables(
     finished: Sequence[SourceTable] = (),
     start: date | None = None,
     end: date | None = None,
+    *,
+    database: Database | None = None,
+    list_changes: bool = False,
 ) -> dict[str, int]:
-    """Copy the dimensions whole, and then a date range of the facts and of the finished tables.
+    """Copy the dimensions, and then a date range of the facts and of the finished tables, by :func:`copy_table`.
 
-    A copy that fails leaves its table as it was and stops the later ones; given the same run again, the job
-    carries on from there. Returns the rows submitted per table.
+    An invalid condition is refused before anything is written. A copy that fails leaves its table as it was and
+    stops the later ones; given the same run and range again, the job carries on from there. Returns the rows
+    submitted per table.
     """
+    warehouse = source if isinstance(source, Warehouse) else LandedWarehouse(source)
+    tables = (*dimensions, *facts, *finished)
+    for table in (table for table in tables if table.where):
+        warehouse.check(table, table in finished)
+    run.setting("copied_range", f"{start} to {end}", None)
 
     @scratch_scope()
     def copy(table: SourceTable) -> dict[str, int]:
-        from_database = isinstance(source, Warehouse)
-        extract = source.extract(table, start, end, table in finished) if from_database else source[table.name]
-        return copy_table(run, extract, table, start, end)
+        extract = warehouse.extract(table, start, end, table in finished)
+        return copy_table(run, extract, table, start, end, database=database, list_changes=list_changes)
 
     submitted: dict[str, int] = {}
-    for table in (*dimensions, *facts, *finished):
-        submitted |= run.once(table.name, partial(copy, table))
+    for table in tables:
+        submitted |= run.once(table.copy_name, partial(copy, table))
     return submitted
 
 
 def copy_table(
-    run: Run, extract: DataFrame, table: SourceTable, start: date | None = None, end: date | None = None
+    run: Run,
+    extract: DataFrame,
+    table: SourceTable,
+    start: date | None = None,
+    end: date | None = None,
+    *,
+    database: Database | None = None,
+    list_changes: bool = False,
 ) -> dict[str, int]:
     """Upsert an extract; given both bounds and a dated table, only that range. Returns the rows submitted.
 
-    The target is created with the extract's columns, and gains any that are new. Stored rows and columns that
-    the extract lacks keep their values. NaN is stored as null.
+    The target is created with the extract's columns, and NaN is stored as null. In the store it gains any columns
+    that are new, keeps what the extract lacks, and has only its changed days or buckets rewritten. With a
+    ``database``, the target is a table there, and rows without their whole key are set aside.
     """
     rows = in_date_range(extract, table.date_column, start, end) if table.date_column else extract
     order = table.order or ((EXTRACT_ORDER,) if EXTRACT_ORDER in extract.columns else table.key)
-    submitted = run.table_to_load(table.spec_for(extract)).upsert(without_nan(rows), order)
-    return run.complete(table.name, {table.name: submitted})
+    spec, step = table.spec_for(extract), run.step(table.copy_name)
+    if database:
+        report = copy_to_database(step, rows, Target(database, spec), order)
+    else:
+        added = [column.name for column in extract.schema if column.metadata.get(ADDED)]
+        report = sync_table(step, spec, rows, order, added, list_changes)
+    return {table.copy_name: report["rows_submitted"]}

@@ -68,6 +68,45 @@ QUALIFY product_id IS NULL OR row_number() OVER (PARTITION BY date_time, product
 
 SERVING_FINISHED_PRICES = f"SELECT * EXCLUDE (row_seq) FROM ({_SYNCED_PRICES})"
 
+PRICE_EXTRACTS = f"""
+SELECT * REPLACE ({_PRICES}) FROM (
+    SELECT 'trade' AS extract_name, * FROM daily_product_prices
+    WHERE price_type_en != 'RETAIL' AND date_time >= '2023-12-01'
+    UNION ALL SELECT 'suspect', * FROM daily_product_prices
+    WHERE min_price <= 0 OR product_id IS NULL OR suffix(product_name, ' ')
+    UNION ALL SELECT 'listed', * FROM daily_product_prices
+    WHERE product_id IN (SELECT id FROM price_dimensions WHERE dim_table = 'dim_products'))
+QUALIFY product_id IS NULL OR date_time IS NULL
+    OR row_seq = max(row_seq) OVER (PARTITION BY extract_name, date_time, product_id)"""
+
+PRICE_CHANGES = f"""
+WITH snapshots AS (
+    SELECT *, dense_rank() OVER (PARTITION BY dim_table ORDER BY snapshot_date) AS load_no FROM price_dimensions
+),
+facts AS (SELECT * REPLACE ({_PRICES}) FROM fact_daily_prices WHERE price_date IS NOT NULL),
+loads AS (
+    SELECT dim_table AS table_name, * FROM snapshots WHERE id IS NOT NULL
+    UNION ALL BY NAME (
+        SELECT 'fact_daily_prices' AS table_name, 1 AS load_no, * FROM facts
+        WHERE price_date < '2024-01-30' AND product_id IS NOT NULL
+        QUALIFY row_seq = min(row_seq) OVER (PARTITION BY price_date, product_id))
+    UNION ALL BY NAME SELECT 'fact_daily_prices' AS table_name, unnest([2, 3]) AS load_no, * FROM facts
+),
+winners AS (
+    SELECT *, coalesce(id, product_id) IS NULL AS keyless,
+        (true, name_th, name_en, category_id, unit_id, min_price, max_price, avg_price) AS content
+    FROM loads
+    QUALIFY keyless OR row_seq = max(row_seq) OVER (PARTITION BY table_name, load_no, id, price_date, product_id)
+),
+judged AS (
+    SELECT *, lag(content) OVER (PARTITION BY table_name, id, price_date, product_id ORDER BY load_no) AS stored
+    FROM winners
+)
+SELECT table_name, load_no::INT AS load_no, row_seq,
+    CASE WHEN keyless THEN 'append' WHEN stored IS NULL THEN 'insert' ELSE 'update' END AS change,
+    id, name_th, name_en, category_id, price_date, product_id, unit_id, min_price, max_price, avg_price
+FROM judged WHERE keyless OR content IS DISTINCT FROM stored"""
+
 APPENDED_BATCHES = """
 SELECT coalesce(price_date::VARCHAR, 'undated') AS batch, sum(times)::BIGINT AS batch_rows,
     count(*) FILTER (times > 1 AND price_date IS NOT NULL AND product_id IS NOT NULL) AS repeated_keys,

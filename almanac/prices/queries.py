@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.dedupe import first_per_key
-from almanac.operators.frames import no_rows, stack
-from almanac.plans import price_sync, price_tables
+from almanac.operators.frames import conform, no_rows, stack
+from almanac.operators.merge import has_key
+from almanac.plans import change_lists, price_sync, price_tables
 from almanac.plans.checked_writes import append_batches
 from almanac.plans.price_refresh import priced_products, refresh_prices
 from almanac.plans.serving import RULES, Target, copy_to_database
@@ -42,6 +43,21 @@ FACTS_START = date(2023, 12, 1)
 AS_OF = date(2024, 1, 30)
 RUN_TIME = datetime(2024, 1, 31, 7, 30)
 
+PRICE_EXTRACTS = {
+    "trade": "price_type_en <> 'RETAIL' AND date_time >= DATE '2023-12-01'",
+    "suspect": "min_price <= 0 OR product_id IS NULL OR product_name LIKE '% '",
+    "listed": "product_id IN (SELECT id FROM price_dimensions WHERE dim_table = 'dim_products')",
+}
+
+CHANGE_LIST = {
+    "table_name": "string",
+    "load_no": "int",
+    "row_seq": "bigint",
+    "change": "string",
+    **DIMENSION.schema,
+    **PRICE_FACTS.schema,
+}
+
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir)["daily_product_prices"]
@@ -55,10 +71,6 @@ def _closing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.closing_rows(_prices(spark, data_dir))
 
 
-def _serving_database(spark: SparkSession) -> Database:
-    return Database.configured(spark, "serving") or Database.embedded(spark)
-
-
 # Loads
 
 
@@ -114,6 +126,30 @@ def copy_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(tables[name].read().select(F.lit(name).alias("table_name"), "*") for name in copied)
 
 
+def extract_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three serving tables, stacked, each with the finished prices that meet one SQL condition."""
+    prices = SourceTable(FINISHED_PRICES.name, FINISHED_PRICES.key, "date_time", ("row_seq",), period="month")
+    extracts = [replace(prices, condition=condition, target=name) for name, condition in PRICE_EXTRACTS.items()]
+    store = Store.scratch(spark)
+    copy_tables(store.run("extract"), Inputs(spark, data_dir), finished=extracts)
+    return stack(table.read().select(F.lit(name).alias("extract_name"), "*") for name, table in store.tables().items())
+
+
+def sync_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load changed: of every dimension's snapshots, and of the facts as first stated, in full, and again."""
+    inputs, run = Inputs(spark, data_dir), Store.scratch(spark).run("price_changes")
+    facts = inputs["fact_daily_prices"].where("price_date IS NOT NULL")
+    earlier = facts.where(has_key(PRICE_FACTS.key) & (F.col("price_date") < AS_OF))
+    loads = [first_per_key(earlier, PRICE_FACTS.key, ["row_seq"]), facts, facts]
+    dimensions, _ = run_together(
+        spark,
+        lambda: change_lists.sync_snapshots(run, inputs["price_dimensions"]),
+        lambda: change_lists.sync_loads(run, PRICE_FACTS, loads),
+    )
+    lists = (changes for name in (*dimensions, PRICE_FACTS.name) for changes in change_lists.listed_changes(run, name))
+    return stack(conform(changes, CHANGE_LIST) for changes in lists)
+
+
 def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of price facts, whether it could be appended whole under the table's unique key."""
     run = Store.scratch(spark).run("append_facts")
@@ -126,7 +162,7 @@ def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the serving database holds after a load of the facts as first stated and a load of their restatements."""
     facts, store = Inputs(spark, data_dir)["fact_daily_prices"], Store.scratch(spark)
-    target = Target(_serving_database(spark), PRICE_FACTS)
+    target = Target(Database.serving(spark), PRICE_FACTS)
     first_stated = first_per_key(facts, PRICE_FACTS.key, ["row_seq"])
     for load in (first_stated, facts.join(first_stated, "row_seq", "left_anti")):
         copy_to_database(store.run("serving_database"), load, target, ["row_seq"])
@@ -139,7 +175,7 @@ def serving_conflict_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = price_sync.snapshot_dates(extracts)
 
     def load_under(rule: str) -> DataFrame:
-        database, held = _serving_database(spark), [no_rows(spark, DIMENSION_SNAPSHOT.schema)]
+        database, held = Database.serving(spark), [no_rows(spark, DIMENSION_SNAPSHOT.schema)]
         for name, days in dimensions.items():
             spec = replace(DIMENSION_SNAPSHOT, name=f"{name}_{rule}", key=DIMENSION.key)
             target = Target(database, spec, rule, update_columns=["name_en", "snapshot_date"])

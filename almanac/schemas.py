@@ -20,8 +20,9 @@ class TableSpec:
     """A table's declared schema and unique key.
 
     The date of ``day_column``, a key column, partitions it, with one partition per ``period``: a day, month or
-    year. The highest value of ``id_column`` is kept at hand. In a table that streams revise, ``preference`` holds
-    the SQL sort items that put the best row of a key first.
+    year. A table without one may be cut into ``buckets`` by the hash of its key; once stored, it keeps their number.
+    The highest value of ``id_column`` is kept at hand. In a table that streams revise, ``preference`` holds the SQL
+    sort items that put the best row of a key first.
     """
 
     name: str
@@ -31,10 +32,13 @@ class TableSpec:
     period: Literal["day", "month", "year"] = "day"
     id_column: str | None = None
     preference: tuple[str, ...] = ()
+    buckets: int = 0
 
     def __post_init__(self) -> None:
         if self.key and self.day_column and self.day_column not in self.key:
             raise ValueError(f"{self.name}: the day must follow from the key, or an update could miss its row")
+        if self.buckets and (self.day_column or not self.key):
+            raise ValueError(f"{self.name}: buckets are for a table that has a key and no days")
 
     def named(self, name: str) -> TableSpec:
         """The same table under another name."""
@@ -43,7 +47,7 @@ class TableSpec:
     def widened_by(self, other: TableSpec) -> TableSpec:
         """This table with the further columns of ``other``, which must agree with it in all else."""
         widened = replace(self, schema={**self.schema, **other.schema})
-        if widened != replace(other, schema={**other.schema, **self.schema}):
+        if widened != replace(other, schema={**other.schema, **self.schema}, buckets=self.buckets):
             raise ValueError(f"The table {self.name} is stored with another key, layout or column type")
         return widened
 

@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job has more distinct stages than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A catalog table's files are listed for every query, so that it shows what other sessions have written.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Recording a Python call site for every Column triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -54,6 +56,14 @@ def prepare_session(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A new session, ready for the jobs, that shares only the cluster and the catalog with ``spark``."""
+    session = spark.newSession()
+    prepare_session(session)
+    session.conf.set(SHUFFLE_PARTITIONS, spark.conf.get(SHUFFLE_PARTITIONS))
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

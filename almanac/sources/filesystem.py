@@ -33,6 +33,11 @@ class Location:
     def _file_system(self) -> Any:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def qualified_path(self) -> str:
+        """The path with its file system, as the catalog needs it, which would take a relative one for its own."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

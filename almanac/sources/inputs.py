@@ -17,6 +17,8 @@ class TablesByName(Protocol):
 
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
+    def __contains__(self, name: str, /) -> bool: ...
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -36,9 +38,12 @@ class Inputs:
         reader = self.spark.read.schema(ddl(INPUT_SCHEMAS[name])) if name in INPUT_SCHEMAS else self.spark.read
         return reader.parquet(self._location(name).path)
 
+    def __contains__(self, name: str) -> bool:
+        return self._location(name).exists()
+
     def available(self) -> dict[str, DataFrame]:
         """The input tables that the folder has."""
-        return {name: self[name] for name in INPUT_SCHEMAS if self._location(name).exists()}
+        return {name: self[name] for name in INPUT_SCHEMAS if name in self}
 
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.folder) / f"{name}.parquet"

@@ -6,7 +6,6 @@ import hashlib
 import logging
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Callable
 from datetime import datetime
 from typing import Any
@@ -17,7 +16,7 @@ from almanac.functions.times import local_now
 from almanac.schemas import LOCAL_ZONE, TableSpec
 from almanac.scratch import scratch_folder
 from almanac.sources.filesystem import Location
-from almanac.sources.table import StoredTable
+from almanac.sources.table import Label, StoredTable
 from almanac.sources.table_files import TableFiles, declared_in
 
 log = logging.getLogger(__name__)
@@ -29,17 +28,15 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self._watchers: defaultdict[str, dict] = defaultdict(dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """A new, empty store that lasts until the application ends, for trying a job out."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def table(self, spec: TableSpec, label: str | None = None) -> StoredTable:
+    def table(self, spec: TableSpec, label: Label | None = None) -> StoredTable:
         """The table of ``spec``. A ``label`` names a change that must not be applied twice."""
-        folder = self.folder / "tables" / _folder_name(spec.name)
-        return StoredTable(TableFiles(folder, spec), self._watchers[spec.name], label)
+        return StoredTable(TableFiles(self.folder / "tables" / _folder_name(spec.name), spec), label)
 
     def tables(self) -> dict[str, StoredTable]:
         """Every table that has been created, by name."""
@@ -73,9 +70,15 @@ class Run:
         """A table of the run's store, created if it is missing."""
         return self.store.table(spec).create()
 
-    def table_to_load(self, spec: TableSpec) -> StoredTable:
-        """Like :meth:`table`, for a table that this run upserts into once, however often it is restarted."""
-        return self.store.table(spec, label=self._name).create()
+    def step(self, name: str) -> Run:
+        """A part of this run with listings and stages of its own."""
+        return Run(self.store, f"{self._name}/{_folder_name(name)}")
+
+    def load_once(self, stage: str, spec: TableSpec, load: Callable[[StoredTable], dict[str, Any]]) -> dict[str, Any]:
+        """:meth:`once` for a stage that makes one change to a table, which a stop before its record must not repeat."""
+        runs = self.store.folder / "runs"
+        label = Label(f"{self._name}/{_folder_name(stage)}", lambda name: bool((runs / f"{name}.json").read_note()))
+        return self.once(stage, lambda: load(self.store.table(spec, label).create()))
 
     def setting(self, name: str, given: object | None, default: object) -> str:
         """The text of a setting as the run began with it: ``given``, or else ``default``.
@@ -113,7 +116,7 @@ class Run:
     def once(self, stage: str, work: Callable[[], dict[str, Any]]) -> dict[str, Any]:
         """Do a stage unless this run has completed it before; either way, return its report."""
         if self.report(stage) is None:
-            self._note(stage).write_note(work())
+            self.complete(stage, work())
         return self.report(stage)
 
     def _note(self, stage: str) -> Location:

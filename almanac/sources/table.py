@@ -3,36 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.operators import merge
-from almanac.operators.dedupe import first_per_key
+from almanac.operators.changes import APPEND, CHANGE, UPDATE, changed_rows, digests
+from almanac.operators.dedupe import first_per_key, last_per_key
+from almanac.operators.frames import Gauge, conform
 from almanac.schemas import quoted
-from almanac.scratch import kept
-from almanac.sources.table_files import DAY, Days, TableFiles, on_days
-
-# A stopped run can be resumed exactly until this many other runs have changed the table.
-REMEMBERED_LABELS = 1000
+from almanac.scratch import kept, materialize, scratch_scope
+from almanac.sources.table_files import Parts, TableFiles
 
 # How many characters of an ISO date name its day, month or year.
 PERIOD_DIGITS = {"day": 10, "month": 7, "year": 4}
 
 
+@dataclass(frozen=True)
+class Label:
+    """Names a change that must not be applied twice. A table remembers a name until ``is_recorded`` elsewhere."""
+
+    name: str
+    is_recorded: Callable[[str], bool]
+
+
+def _change[**Given, Outcome](apply: Callable[Given, Outcome]) -> Callable[Given, Outcome]:
+    """Make the table ready for a change, and give the earlier outcome if it has had one under its label."""
+
+    @wraps(apply)
+    def apply_once(table: StoredTable, *arguments: Any, **options: Any) -> Outcome:
+        table.create()
+        applied = table._files.facts().get("applied", {}) if table._label else {}
+        if table._label and table._label.name in applied:
+            return applied[table._label.name]
+        return apply(table, *arguments, **options)
+
+    return apply_once
+
+
 class StoredTable:
     """Upserts, inserts and deletes on a table's files. Until something is written, the table reads as empty.
 
-    With a ``label``, an upsert or rewrite is noted under it in the same commit as its rows, and skipped if
-    the table has had one under that label before.
+    With a ``label``, a change is noted under it in the same commit as its rows, and skipped if the table has
+    had one under that label before.
     """
 
-    def __init__(self, files: TableFiles, watchers: dict[str, Callable[[], Any]], label: str | None = None):
+    def __init__(self, files: TableFiles, label: Label | None = None):
         self.spec = files.spec
         self._files = files
-        self._watchers = watchers
         self._label = label
 
     def is_loaded(self) -> bool:
@@ -47,9 +69,10 @@ class StoredTable:
         self._files.prepare_change()
         return self
 
-    def watch(self, name: str, react: Callable[[], Any]) -> None:
-        """Call ``react`` after each change made through the same store, in place of any earlier one of this name."""
-        self._watchers[name] = react
+    def register(self, name: str) -> None:
+        """Enter the table in the catalog under ``name``. Doing so again adds new columns and loses no row."""
+        self._files.declare()
+        self._files.register(name)
 
     def highest_id(self) -> int:
         """The highest value that the id column has held, or 0. It is noted with each change, so nothing is read."""
@@ -66,8 +89,8 @@ class StoredTable:
         return self._current(rows).where(f"date({quoted(self.spec.day_column)}) BETWEEN '{first}' AND '{last}'")
 
     def read_around(self, batch: DataFrame) -> DataFrame:
-        """Stored rows among which are all that share a key with ``batch``, skipping the days it doesn't touch."""
-        return self._read_days(self._rows_per_day(batch)) if self.is_loaded() else self.read()
+        """Stored rows among which are all that share a key with ``batch``, skipping the parts it doesn't touch."""
+        return self._read_parts(self._rows_per_part(batch)) if self.is_loaded() else self.read()
 
     def upsert(
         self,
@@ -77,95 +100,139 @@ class StoredTable:
         on_update: Mapping[str, Column] | None = None,
     ) -> int:
         """Apply :func:`almanac.operators.merge.upsert` and return the number of rows submitted."""
-        key = self.spec.key
+        rules = (self.spec.key, order, update_columns, on_update, self.spec.buckets)
         with kept(batch) as rows:
-            return self.rewrite(rows, lambda stored: merge.upsert(stored, rows, key, order, update_columns, on_update))
+            return self.rewrite(rows, lambda stored: merge.upsert(stored, rows, *rules))
 
+    @_change
+    @scratch_scope()
+    def sync(
+        self,
+        batch: DataFrame,
+        order: Sequence[str],
+        ignoring: Sequence[str] = (),
+        record: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> dict[str, int]:
+        """Upsert the last row of each key at the cost of what it changes. For extracts, which mostly repeat.
+
+        A part whose digest equals the stored one's is left alone; the others are compared row by row, in all columns
+        but ``ignoring``. Only parts with an updated row are rewritten. New keys, and all rows whose key has a null
+        part, are appended. Before that, ``record`` may write the changed rows down and return a scan of them.
+        Returns ``rows_submitted``, ``rows_changed``, and ``rows_rewritten``: those that the rewritten parts held.
+        """
+        key = self.spec.key
+        batch = conform(batch, {name: self.spec.schema.get(name, kind) for name, kind in batch.dtypes})
+        keyed, loose = Gauge(batch.where(merge.has_key(key))), Gauge(batch.where(~merge.has_key(key)))
+        rows, tallies = last_per_key(keyed.rows, key, order).unionByName(loose.rows), []
+        if record or self.is_loaded():
+            rows = (record or materialize)(self._changes(materialize(rows), ignoring))
+            tallies = rows.groupBy(F.expr(f"string({self._files.part})"), CHANGE).count().collect()
+        updates = {part: count for part, change, count in tallies if change == UPDATE}
+
+        def report(written: int) -> dict[str, int]:
+            changed = sum(count for *_, count in tallies) if updates else written
+            rewritten = written - changed + sum(updates.values())
+            return {"rows_submitted": keyed.count + loose.count, "rows_changed": changed, "rows_rewritten": rewritten}
+
+        if updates:
+            rows = merge.upsert(self._read_parts(updates), rows, key, buckets=self.spec.buckets)
+        return self._commit(rows, list(updates), report)
+
+    @_change
     def keep_best(self, batch: DataFrame) -> None:
-        """Append the rows of ``batch``, all with their whole key, that are the best of it by the table's ``preference``.
+        """Append the rows of ``batch``, all with their whole key, that are its best by the table's ``preference``.
 
         No stored file is rewritten, and a batch that improves on nothing writes nothing. The rows that
         were beaten are hidden from :meth:`read` at once, and leave the files with :meth:`compact`.
         """
-        self._files.prepare_change()
         lead, kind = F.col(quoted(self.spec.key[0])), self.spec.schema[self.spec.key[0]]
-        touched = F.expr(f"collect_set(string({self._files.day}))")
-        days, *ends = batch.select(touched, F.min(lead).cast("string"), F.max(lead).cast("string")).first()
+        touched = F.expr(f"collect_set(array(string({self._files.part})))")
+        found, *ends = batch.select(touched, F.min(lead).cast("string"), F.max(lead).cast("string")).first()
+        days = {day for (day,) in found}
         # Files are sorted by key, so the range spares most of their row groups.
         stored = self._files.scan(lambda day: day in days).where(lead.between(*(F.lit(end).cast(kind) for end in ends)))
-        facts = self._files.facts()
-        revised = sorted({*facts.get("revised_days", ()), *set(days).intersection(self._files.stored_days())})
+        revised = {*self._files.facts().get("revised_days", ()), *days.intersection(self._files.stored_parts())}
         winners = merge.improvements(stored, batch, self.spec.key, self.spec.preference)
-        self._commit(winners, [], {**facts, "revised_days": revised})
+        self._commit(winners, [], revised_days=sorted(revised))
 
+    @_change
     def compact(self) -> int:
         """Rewrite the days that :meth:`keep_best` added to without their beaten rows, and return their number."""
-        self._files.prepare_change()
-        facts = self._files.facts()
-        if revised := facts.pop("revised_days", []):
-            self._commit(self._read_days(revised), revised, facts)
+        if revised := self._files.facts().get("revised_days", []):
+            self._commit(self._read_parts(revised), revised, lambda _: len(revised), revised_days=[])
         return len(revised)
 
+    @_change
     def delete(self, condition: Column) -> int:
         """Remove from storage the rows for which ``condition`` is true, and return their number."""
-        self._files.prepare_change()
         return self.rewrite(self.read().where(condition), lambda stored: stored.where(~condition.eqNullSafe(True)))
 
+    @_change
     def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the stored rows of the days on which ``touching`` has rows by ``change`` of them.
+        """Replace the stored rows of the parts in which ``touching`` has rows by ``change`` of them.
 
         Returns the number of rows in ``touching``. If there are none, nothing is written.
         """
-        self._files.prepare_change()
-        facts = self._files.facts()
-        applied = facts.get("applied", {})
-        if self._label in applied:
-            self._tell_watchers()
-            return applied[self._label]
-
-        per_day = self._rows_per_day(touching)
-        if submitted := sum(per_day.values()):
-            if self._label:
-                facts["applied"] = dict([*applied.items(), (self._label, submitted)][-REMEMBERED_LABELS:])
-            self._commit(change(self._read_days(per_day)), list(per_day) if self.spec.day_column else None, facts)
+        per_part = self._rows_per_part(touching)
+        if submitted := sum(per_part.values()):
+            self._commit(change(self._read_parts(per_part)), list(per_part), lambda _: submitted)
         return submitted
 
+    @_change
     def insert_ignore(self, batch: DataFrame, order: Sequence[str] = ()) -> int:
         """Append the first row of each new key and return the number of rows submitted."""
-        self._files.prepare_change()
         with kept(batch) as rows:
-            if per_day := self._rows_per_day(rows):
-                self.append(merge.new_rows(self._read_days(per_day), rows, self.spec.key, order))
-        return sum(per_day.values())
+            per_part = self._rows_per_part(rows)
+            if submitted := sum(per_part.values()):
+                added = merge.new_rows(self._read_parts(per_part), rows, self.spec.key, order)
+                self._commit(added, [], lambda _: submitted)
+        return submitted
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys the caller knows to be new."""
-        self._files.prepare_change()
-        self._commit(rows, [], self._files.facts())
+    @_change
+    def append(self, rows: DataFrame) -> int:
+        """Add rows whose keys the caller knows to be new, and return their number."""
+        return self._commit(rows, [])
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make ``rows`` the table's whole content."""
-        self._files.prepare_change()
-        self._commit(rows, None, {})
+        self.create()._commit(rows, None, highest_id=None, revised_days=[])
         return self
 
-    def _commit(self, rows: DataFrame, days: Days | None, facts: dict[str, Any]) -> None:
-        self._files.commit(rows, days, facts)
-        self._tell_watchers()
-
-    def _tell_watchers(self) -> None:
-        for react in list(self._watchers.values()):
-            react()
-
-    def _rows_per_day(self, rows: DataFrame) -> dict[str | None, int]:
-        counts = rows.groupBy(F.expr(self._files.day).alias(DAY)).count()
-        return dict(counts.selectExpr(f"string({DAY})", "count").collect())
-
-    def _read_days(self, days: Days) -> DataFrame:
-        return self._current(self._files.scan(lambda day: day in days).where(on_days(days)))
+    def _commit(self, rows: DataFrame, parts: Parts | None, report: Callable[[int], Any] = int, **noted: Any) -> Any:
+        """Put ``rows`` in place of ``parts``, note the further facts, and ``report`` on the number of rows written."""
+        staged = self._files.stage(rows, in_buckets=bool(self.spec.buckets and parts))
+        facts, outcome = {**self._files.facts(), **noted}, report(staged.rows)
+        facts["highest_id"] = max({staged.highest_id, facts.get("highest_id")} - {None}, default=None)
+        if label := self._label:
+            unsettled = {name: old for name, old in facts.get("applied", {}).items() if not label.is_recorded(name)}
+            facts["applied"] = {**unsettled, label.name: outcome}
+        self._files.commit(staged, parts, facts)
+        return outcome
+
+    def _changes(self, winners: DataFrame, ignoring: Sequence[str]) -> DataFrame:
+        key, files = self.spec.key, self._files
+        values = [name for name in self.spec.schema if name in winners.columns and name not in (*key, *ignoring)]
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr("*", f"{files.part} AS {files.part_column}")
+
+        offered = digests(placed(winners), files.part_column, key, values)
+        held = digests(placed(self._read_parts(offered)), files.part_column, key, values)
+        doubtful = {part for part, digest in offered.items() if held.get(part) != digest}
+        rivals = placed(winners).where(merge.has_key(key)).where(files.in_parts(doubtful)).drop(files.part_column)
+        changed = changed_rows(self._read_parts(doubtful), rivals, key, values, self.spec.buckets)
+        return changed.unionByName(winners.where(~merge.has_key(key)).withColumn(CHANGE, F.lit(APPEND)))
+
+    def _rows_per_part(self, rows: DataFrame) -> dict[str | None, int]:
+        counts = rows.groupBy(F.expr(self._files.part).alias("part")).count()
+        return dict(counts.selectExpr("string(part)", "count").collect())
+
+    def _read_parts(self, parts: Parts) -> DataFrame:
+        return self._current(self._files.scan(lambda part: part in parts).where(self._files.in_parts(parts)))
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        if revised := self._files.facts().get("revised_days"):
-            best = first_per_key(rows.where(on_days(revised)), self.spec.key, self.spec.preference)
-            rows = rows.where(f"{on_days(revised)} IS NOT TRUE").unionByName(best)
-        return rows.drop(DAY)
+        if days := self._files.facts().get("revised_days"):
+            revised = self._files.in_parts(days)
+            best = first_per_key(rows.where(revised), self.spec.key, self.spec.preference)
+            rows = rows.where(f"{revised} IS NOT TRUE").unionByName(best)
+        return rows.drop(self._files.part_column)

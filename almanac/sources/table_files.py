@@ -1,38 +1,39 @@
 """How a stored table lies in its folder, and how a change to it survives a stop.
 
-A time series is partitioned by day, and a change reads and rewrites only the days that it touches.
+A time series is partitioned by day and a large dimension by key bucket. A change reads and rewrites only the *parts*,
+days or buckets, that it touches.
 
-New rows are written once, in their final layout, to a staging folder and noted as pending. Then Spark's
-overwrite empties the days that they replace, and their files are moved in. A run that stops before the note
-changes nothing; after it, readers see the whole change and the next writer finishes publishing it. A table
-has one writer at a time.
+New rows are written to a staging folder and noted as pending. One dynamic partition overwrite then swaps all the
+parts that they replace, and the others are moved in as whole folders. A run that stops before the note changes
+nothing; after it, readers see the whole change and the next writer finishes publishing it. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from almanac.operators.frames import conform, no_rows
+from almanac.operators.frames import Gauge, conform, no_rows
 from almanac.schemas import TableSpec, ddl, quoted
 from almanac.session import run_together
-from almanac.sources.filesystem import Location
+from almanac.sources.catalog_entries import passing_table, register_folder
+from almanac.sources.filesystem import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
-DAY = "partition_day"
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+DAY, BUCKET = "partition_day", "partition_bucket"
+NO_PART = "__HIVE_DEFAULT_PARTITION__"
 DECLARATION = "table.json"
-EMPTIED = "_emptied"
 
-# Days as ISO text, with None for rows that have no date. The calendar bounds how many there can be.
-Days = Collection[str | None]
-DayTest = Callable[[str | None], bool]
+# ISO days or bucket numbers as text, with None for rows that have neither. Calendar and layout bound their number.
+Parts = Collection[str | None]
+PartTest = Callable[[str | None], bool]
 
 
 def declared_in(folder: Location) -> TableSpec | None:
@@ -41,11 +42,13 @@ def declared_in(folder: Location) -> TableSpec | None:
     return note and TableSpec(**{name: tuple(part) if isinstance(part, list) else part for name, part in note.items()})
 
 
-def on_days(days: Days) -> str:
-    """A filter on the partition column that selects ``days``."""
-    dates = ", ".join(f"DATE '{day}'" for day in days if day)
-    dated = f"{DAY} IN ({dates})" if dates else "false"
-    return f"({dated} OR {DAY} IS NULL)" if None in days else f"({dated})"
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written but not yet part of the table, with what their write measured."""
+
+    folder: OwnFolder
+    rows: int
+    highest_id: int | None
 
 
 class TableFiles:
@@ -57,19 +60,30 @@ class TableFiles:
     def __init__(self, folder: Location, spec: TableSpec):
         found = declared_in(folder)
         self.spec = found.widened_by(spec) if found else spec
+        self.part_column, self._part_type = (BUCKET, "int") if self.spec.buckets else (DAY, "date")
+        self._partitions = [self.part_column] if self.spec.buckets or self.spec.day_column else []
         self._spark = folder.spark
-        self._schema_with_day = {**self.spec.schema, DAY: "date"}
+        self._schema = {**self.spec.schema, self.part_column: self._part_type}
         self._folder = folder
         self._data = folder / "data"
         self._loaded = folder / "loaded.json"
         self._pending = folder / "pending.json"
 
     @property
-    def day(self) -> str:
-        """SQL for a row's partition: its date, or the first day of its month or year."""
+    def part(self) -> str:
+        """SQL for a row's part: its key's bucket, its date, or the first day of its month or year."""
+        if self.spec.buckets:
+            key = ", ".join(f"CAST({quoted(name)} AS {self.spec.schema[name]})" for name in self.spec.key)
+            return f"pmod(hash({key}), {self.spec.buckets})"
         day = f"CAST({quoted(self.spec.day_column) if self.spec.day_column else 'NULL'} AS date)"
         return day if self.spec.period == "day" else f"trunc({day}, '{self.spec.period}')"
 
+    def in_parts(self, parts: Parts) -> str:
+        """A filter on the partition column that selects ``parts``."""
+        values = ", ".join(f"{self._part_type}('{part}')" for part in parts if part)
+        listed = f"{self.part_column} IN ({values})" if values else "false"
+        return f"({listed} OR {self.part_column} IS NULL)" if None in parts else f"({listed})"
+
     def is_loaded(self) -> bool:
         return self._loaded.exists() or bool(self._pending.read_note())
 
@@ -78,9 +92,8 @@ class TableFiles:
         pending = self._pending.read_note()
         return pending["facts"] if pending else self._loaded.read_note() or {}
 
-    def stored_days(self) -> list[str | None]:
-        values = [child.name.removeprefix(f"{DAY}=") for child in self._data.children() if child.name.startswith(DAY)]
-        return [None if value == NO_DAY else value for value in values]
+    def stored_parts(self) -> list[str | None]:
+        return self._parts_under(self._data)
 
     def declare(self) -> None:
         """Claim the folder for the table. Since its data will be overwritten, refuse one that holds anything else."""
@@ -90,31 +103,48 @@ class TableFiles:
         if found != self.spec:
             (self._folder / DECLARATION).write_note(asdict(self.spec))
 
-    def scan(self, is_wanted: DayTest | None = None) -> DataFrame:
-        """At least the rows of the wanted days, with their day, including a change that is still pending."""
+    def register(self, name: str) -> None:
+        """Enter the table's files in the catalog, with their partition column and buckets."""
+        schema = self._schema if self._partitions else self.spec.schema
+        buckets = f"CLUSTERED BY ({quoted(*self.spec.key)}) INTO {self.spec.buckets} BUCKETS"
+        nesting = f"OPTIONS (recursiveFileLookup = {not self._partitions})"
+        register_folder(name, self._data, schema, buckets if self.spec.buckets else nesting)
+
+    def scan(self, is_wanted: PartTest | None = None) -> DataFrame:
+        """At least the rows of the wanted parts, with their part, including a change that is still pending."""
         if not (pending := self._pending.read_note()):
             return self._published(is_wanted)
-        staged = self._folder / pending["staged"]
-        replaced = [] if (staged / EMPTIED).exists() else pending["days"]
-        stays = "false" if replaced is None else f"{on_days(replaced)} IS NOT TRUE"
-        return self._published(is_wanted).where(stays).unionByName(self._read(staged, [staged]))
-
-    def commit(self, rows: DataFrame, days: Days | None, facts: dict[str, Any]) -> None:
-        """Put ``rows`` in place of those of ``days``, or with None of all, and note ``facts`` and the highest id."""
-        staged = self._folder.make_subfolder("staged")
+        staged = self._read(self._folder / pending["staged"] / "data")
+        if pending["replaced"] is None:
+            return staged
+        return self._published(is_wanted).where(f"{self.in_parts(pending['replaced'])} IS NOT TRUE").unionByName(staged)
+
+    def stage(self, rows: DataFrame, in_buckets: bool = False) -> Staged:
+        """Write ``rows`` in their final layout. Those that a merge left ``in_buckets`` need no shuffle for it.
+
+        Rebalancing gives a small part one file and cuts a large one into many.
+        """
+        rows = conform(rows, self.spec.schema).selectExpr("*", f"{self.part} AS {self.part_column}")
+        if self._partitions and not in_buckets:
+            rows = rows.hint("rebalance", self.part_column)
+        gauge, folder = Gauge(rows, self.spec.id_column), self._folder.make_subfolder("staged")
         try:
-            self._write(rows, staged)
-            if self.spec.id_column:
-                written = self._read(staged, [staged]).selectExpr(f"max({quoted(self.spec.id_column)})").first()[0]
-                facts = {**facts, "highest_id": max({written, facts.get("highest_id")} - {None}, default=None)}
+            self._write(gauge.rows, folder / "data")
         except Exception:
-            staged.remove()
+            folder.remove()
             raise
-        if days is None or days or _contents(staged):
-            change = {"staged": staged.name, "days": days, "facts": facts}
+        return Staged(folder, gauge.count, gauge.highest)
+
+    def commit(self, staged: Staged, replaced: Parts | None, facts: dict[str, Any]) -> None:
+        """Put the staged rows in place of the ``replaced`` parts, or with None of all, and note ``facts``."""
+        if replaced:
+            replaced = [part for part in self.stored_parts() if part in replaced] if self._partitions else None
+        if replaced is None or replaced or staged.rows:
+            whole = replaced is None and self._data.exists()
+            change = {"staged": staged.folder.name, "replaced": None if whole else replaced or [], "facts": facts}
             self._pending.write_note(change)
             self._publish(**change)
-        staged.remove()
+        staged.folder.remove()
 
     def prepare_change(self) -> None:
         """Declare the table, and finish publishing what a stopped writer left pending."""
@@ -123,54 +153,82 @@ class TableFiles:
             self._publish(**change)
             log.warning("Finished a stopped change of %s; its folder %s can go", self.spec.name, change["staged"])
 
-    def _published(self, is_wanted: DayTest | None) -> DataFrame:
-        """Given the table's root, Spark would list the files of all days before it prunes any."""
-        if is_wanted and self.spec.day_column:
-            return self._read(self._data, [self._partition(day) for day in self.stored_days() if is_wanted(day)])
-        return self._read(self._data, [self._data] if self._data.exists() else [])
-
-    def _read(self, root: Location, folders: list[Location]) -> DataFrame:
+    def _published(self, is_wanted: PartTest | None) -> DataFrame:
+        """Only a scan through the catalog tells the planner that the rows lie in buckets."""
+        if not (is_wanted and self.spec.buckets and self.stored_parts()):
+            return self._read(self._data, is_wanted)
+        with passing_table(self._spark) as name:
+            self.register(name)
+            return self._spark.table(name)
+
+    def _read(self, root: Location, is_wanted: PartTest | None = None) -> DataFrame:
+        """Given just the root, Spark would list the files of all parts before it prunes any."""
+        if is_wanted:
+            folders = [self._folder_of(part, root) for part in self._parts_under(root) if is_wanted(part)]
+        else:
+            folders = [root] if root.exists() else []
         if not folders:
-            return no_rows(self._spark, self._schema_with_day)
-        reader = self._spark.read.schema(ddl(self._schema_with_day)).option("basePath", root.path)
+            return no_rows(self._spark, self._schema)
+        options = {"basePath": root.path} if self._partitions else {"recursiveFileLookup": True}
+        reader = self._spark.read.schema(ddl(self._schema)).options(**options)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _partition(self, day: str | None) -> Location:
-        return self._data / f"{DAY}={day or NO_DAY}"
-
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        """Rebalancing gives a small day one file and cuts a large one into many; each is sorted by key."""
-        rows, partitions = conform(rows, self.spec.schema), []
-        if self.spec.day_column:
-            rows, partitions = rows.selectExpr("*", f"{self.day} AS {DAY}").hint("rebalance", DAY), [DAY]
-            rows = rows.sortWithinPartitions(DAY, *map(quoted, self.spec.key))
-        rows.write.mode("append").partitionBy(*partitions).parquet(folder.path)
-
-    def _publish(self, staged: str, days: Days | None, facts: dict[str, Any]) -> None:
-        source = self._folder / staged
-        if not (source / EMPTIED).exists():
-            replaced = [self._data] if days is None else map(self._partition, set(days) & set(self.stored_days()))
-            run_together(self._spark, *(partial(self._empty, folder) for folder in replaced if folder.exists()))
-            (source / EMPTIED).write_note(True)
-        _move_contents(source, self._data)
-        self._loaded.write_note(facts)
-        self._pending.write_note(None)
+    def _parts_under(self, root: Location) -> list[str | None]:
+        if not self._partitions:
+            return [None] if root.exists() else []
+        names = (child.name.partition("=") for child in root.children())
+        return [None if value == NO_PART else value for column, _, value in names if column == self.part_column]
 
-    def _empty(self, folder: Location) -> None:
-        """A partitioned write of no rows leaves no file."""
-        no_rows(self._spark, {"row": "int", DAY: "date"}).write.mode("overwrite").partitionBy(DAY).parquet(folder.path)
-
-
-def _contents(folder: Location) -> list[Location]:
-    return [child for child in folder.children() if child.name.startswith((DAY, "part-"))]
+    def _folder_of(self, part: str | None, root: Location) -> Location:
+        return root / f"{self.part_column}={part or NO_PART}" if self._partitions else root
 
+    def _write(self, rows: DataFrame, root: Location, overwriting: str = "static") -> None:
+        """Write files sorted by key, in place of all under ``root`` or, if ``dynamic``, of the parts that get rows."""
+        if self._partitions:
+            rows = rows.sortWithinPartitions(self.part_column, *map(quoted, self.spec.key))
+        else:
+            rows = rows.drop(self.part_column)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwriting)
+        if not self.spec.buckets:
+            writer.parquet(root.path, partitionBy=self._partitions)
+            return
+        with passing_table(self._spark) as name:
+            bucketed = writer.bucketBy(self.spec.buckets, *self.spec.key)
+            bucketed.saveAsTable(name, "parquet", partitionBy=self._partitions, path=root.qualified_path)
+
+    def _publish(self, staged: str, replaced: Parts | None, facts: dict[str, Any]) -> None:
+        """Every step can be done again: a swap leaves its staged rows where they are, and a move takes them whole."""
+        source = self._folder / staged / "data"
+        if replaced is None:
+            self._swap(source, None)
+        else:
+            brought = self._parts_under(source)
+            if swapped := set(replaced).intersection(brought):
+                self._swap(source, swapped)
+            run_together(self._spark, *(partial(self._empty, part) for part in replaced if part not in swapped))
+            self._add(source, [part for part in brought if part not in swapped], staged)
+        self._loaded.write_note(facts)
+        self._pending.write_note(None)
 
-def _move_contents(source: Location, target: Location) -> None:
-    """A day that the target lacks is moved as a whole, any other file by file."""
-    target.make_folder()
-    present = {child.name for child in target.children()}
-    for child in _contents(source):
-        if child.name in present:
-            _move_contents(child, target / child.name)
+    def _swap(self, source: Location, parts: Parts | None) -> None:
+        if parts is None:
+            self._write(self._read(source), self._data)
         else:
-            child.move_to(target / child.name)
+            self._write(self._read(source, lambda part: part in parts), self._data, "dynamic")
+
+    def _empty(self, part: str | None) -> None:
+        """For a part that lost all its rows, which an overwrite can't name. A write of no rows leaves no file."""
+        nothing = no_rows(self._spark, {"row": "int", "part": "int"})
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            self._folder_of(part, self._data).path, partitionBy="part"
+        )
+
+    def _add(self, source: Location, parts: Parts, name: str) -> None:
+        """A new table or part is moved to its place. Further rows of a stored part become a folder inside it."""
+        if parts and not self._data.exists():
+            source.move_to(self._data)
+            return
+        stored = self.stored_parts() if parts else []
+        for part in parts:
+            target = self._folder_of(part, self._data)
+            self._folder_of(part, source).move_to(target / name if part in stored else target)

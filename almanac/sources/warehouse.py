@@ -1,30 +1,40 @@
-"""Tables of the price warehouse, taken straight from its database."""
+"""Extracts of warehouse tables, taken straight from its database or from files that were landed from it."""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators.frames import conform
-from almanac.schemas import TableSpec
+from almanac.schemas import TableSpec, quoted
 from almanac.scratch import materialize
+from almanac.sources.inputs import TablesByName
 from almanac.sources.jdbc import Database, DayRange
-from almanac.tables import FINISHED_PRICES, PRICE_FACTS
+from almanac.tables import DIMENSION, FINISHED_PRICES, PRICE_FACTS
 
 EXTRACT_ORDER = "row_seq"
-DECLARED = {spec.name: spec for spec in (PRICE_FACTS, FINISHED_PRICES)}
+# Marks, in a column's metadata, a position that the extract added and that says nothing about a row's content.
+ADDED = "added_by_extract"
+USUAL_KEYS = {spec.name: spec.key for spec in (PRICE_FACTS, FINISHED_PRICES)}
+
+
+class InvalidCondition(ValueError):
+    """A source can't evaluate the condition of an extract."""
 
 
 @dataclass(frozen=True)
 class SourceTable:
     """All that a copy needs to be told about a table. Its columns and their types come from the source.
 
-    Of the rows of one key, the one that is highest in ``order`` wins; without an order, the last of the extract.
-    The copy of a table with a ``date_column`` has one partition per ``period``.
+    Only rows for which the SQL ``condition`` is true are taken; a blank one takes all. Of the rows of one key, the one
+    that is highest in ``order`` wins; without an order, the last of the extract. The copy is named ``target``, by
+    default like the table. With a ``date_column`` it has one partition per ``period``, and else ``buckets`` of keys.
     """
 
     name: str
@@ -32,18 +42,31 @@ class SourceTable:
     date_column: str | None = None
     order: tuple[str, ...] = ()
     period: Literal["day", "month", "year"] = "day"
+    schema: str | None = None
+    condition: str | None = None
+    target: str | None = None
+    buckets: int = DIMENSION.buckets
 
     @classmethod
     def parse(cls, text: str, dated: bool = False) -> SourceTable:
         """From ``name[:key,key[:order[:period]]]``. The date of a dated table is its first key column."""
         name, key, order, period = (part.strip() for part in f"{text}:::".split(":")[:4])
-        usual_key = DECLARED[name].key if name in DECLARED else PRICE_FACTS.key if dated else cls.key
-        columns = tuple(key.split(",")) if key else usual_key
+        columns = tuple(key.split(",")) if key else USUAL_KEYS.get(name, PRICE_FACTS.key if dated else cls.key)
         return cls(name, columns, columns[0] if dated else None, tuple(filter(None, order.split(","))), period or "day")
 
+    @property
+    def copy_name(self) -> str:
+        return self.target or self.name
+
+    @property
+    def where(self) -> str:
+        """The condition as a clause, or nothing. The line break ends any comment in it."""
+        return f"WHERE ({self.condition}\n)" if (self.condition or "").strip() else ""
+
     def spec_for(self, extract: DataFrame) -> TableSpec:
         """The stored table that holds every column of ``extract``."""
-        return TableSpec(self.name, dict(extract.dtypes), self.key, self.date_column, self.period)
+        buckets = 0 if self.date_column else self.buckets
+        return TableSpec(self.copy_name, dict(extract.dtypes), self.key, self.date_column, self.period, buckets=buckets)
 
 
 @dataclass(frozen=True)
@@ -55,14 +78,53 @@ class Warehouse:
     source_schema: str = "silver"
     finished_schema: str = "gold"
 
+    def check(self, table: SourceTable, finished: bool = False) -> None:
+        """Have the database compile the table's condition, without reading a row."""
+        try:
+            with self.database.transaction(self.spark) as connection:
+                connection.createStatement().executeQuery(f"SELECT * FROM {self._rows(table, finished)} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            raise InvalidCondition(f"{table.name}: {error.java_exception.getMessage()}") from None
+
     def extract(self, table: SourceTable, start: date | None, end: date | None, finished: bool = False) -> DataFrame:
-        """All columns of a table, read over parallel connections; of a dated one, only the days asked for."""
-        name = f"{self.finished_schema if finished else self.source_schema}.{table.name}"
+        """A table's own columns and types, read over parallel connections. The database selects the rows.
+
+        Only a table that has no order columns gains one: ``row_seq``, its position in the extract.
+        """
         days = DayRange(table.date_column, start, end) if table.date_column and start and end else None
-        rows = self.database.read_table(self.spark, name, days, split_by=table.key[-1])
-        if table.name in DECLARED:
-            rows = conform(rows, {**dict(rows.dtypes), **DECLARED[table.name].schema})
-        if table.name in DECLARED or not (table.order or EXTRACT_ORDER in rows.columns):
-            rows = rows.withColumn(EXTRACT_ORDER, F.monotonically_increasing_id())
+        rows = self.database.read_table(self.spark, self._rows(table, finished), days, split_by=table.key[-1])
+        if not (table.order or EXTRACT_ORDER in rows.columns):
+            rows = rows.select("*", F.monotonically_increasing_id().alias(EXTRACT_ORDER, metadata={ADDED: True}))
         # A database has no row order, and may change. Writing the extract down fixes both, and reads it once.
         return materialize(rows)
+
+    def _rows(self, table: SourceTable, finished: bool) -> str:
+        name = f"{table.schema or (self.finished_schema if finished else self.source_schema)}.{table.name}"
+        return f"(SELECT * FROM {name} {table.where}) chosen" if table.where else name
+
+
+@dataclass(frozen=True)
+class LandedWarehouse:
+    """Extracts that are at hand as tables. A schema is a folder of them, and Spark evaluates the conditions."""
+
+    tables: TablesByName
+
+    def check(self, table: SourceTable, finished: bool = False) -> None:
+        """Analyse the table's condition, without reading a row."""
+        try:
+            self.extract(table, None, None)
+        except AnalysisException as error:
+            raise InvalidCondition(f"{table.name}: {error.getMessage()}") from None
+
+    def extract(self, table: SourceTable, start: date | None, end: date | None, finished: bool = False) -> DataFrame:
+        """A scan of the rows that meet the condition, whose subqueries may name any table of the same schema."""
+        folder = f"{table.schema}/" if table.schema else ""
+        rows = self.tables[folder + table.name]
+        if not table.where:
+            return rows
+        words = dict.fromkeys([table.name, *re.findall(r"\w+", table.where.lower())])
+        named = {name: self.tables[folder + name] for name in words if folder + name in self.tables}
+        common = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{t{number}}})" for number, name in enumerate(named))
+        where = table.where.replace("{", "{{").replace("}", "}}")
+        frames = {f"t{number}": frame for number, frame in enumerate(named.values())}
+        return rows.sparkSession.sql(f"WITH {common} SELECT * FROM {quoted(table.name)} {where}", **frames)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, INPUT_SCHEMAS, PRICES, WIND_LEVELS, TableSpec, typed
 
-COORDINATES = TableSpec("coordinates", INPUT_SCHEMAS["coordinates"], ("id",), id_column="id")
+# A bucket is merged by one task, so declare a dimension of many gigabytes with more of them.
+KEY_BUCKETS = 8
+
+COORDINATES = TableSpec("coordinates", INPUT_SCHEMAS["coordinates"], ("id",), id_column="id", buckets=KEY_BUCKETS)
 
 
 def _log(name: str, day_column: str | None = None) -> TableSpec:
@@ -57,7 +60,18 @@ OBSERVATIONS = TableSpec(
     "observation_time",
 )
 
-DIMENSION = TableSpec("dimension", typed("string", ("id", "name_th", "name_en", "category_id")), ("id",))
+ESTIMATED_MEASURES = ("tc", "rh", "slp", "rain")
+
+OBSERVED_WEATHER = TableSpec(
+    "observed_weather",
+    {"coordinate_id": "bigint", "observation_datetime": "timestamp_ntz", **typed("double", ESTIMATED_MEASURES)},
+    ("coordinate_id", "observation_datetime"),
+    "observation_datetime",
+)
+
+DIMENSION = TableSpec(
+    "dimension", typed("string", ("id", "name_th", "name_en", "category_id")), ("id",), buckets=KEY_BUCKETS
+)
 DIMENSION_SNAPSHOT = TableSpec("dimension_snapshot", INPUT_SCHEMAS["price_dimensions"])
 
 PRICE_FACTS = TableSpec(

@@ -99,6 +99,28 @@ REQUEST_OUTCOMES = f"WITH {_LOADS} FROM outcomes"
 HOURLY_TABLE = f"WITH {_LOADS} FROM hourly"
 TEN_DAY_TABLE = f"WITH {_LOADS} FROM ten_day"
 
+DATABASE_FORECASTS = f"""
+WITH {_LOADS}
+SELECT unnest(['hourly', 'mirror']) AS table_name, coordinate_id, forecast_datetime AS valid_time, {VALUES},
+    created_at, updated_at
+FROM batch WHERE age = 1
+UNION ALL SELECT 'ten_day', coordinate_id, forecast_date::TIMESTAMP, {VALUES}, created_at, updated_at FROM ten_day"""
+
+VIEW_READINGS = f"""
+WITH {_LOADS},
+seen AS (
+    SELECT 'before' AS reading, DATE '2024-01-30' AS today, * FROM weather_forecast
+    UNION ALL SELECT 'loaded', DATE '2024-01-30', * FROM hourly
+    UNION ALL SELECT 'next_day', DATE '2024-01-31', * FROM hourly
+)
+SELECT reading, view_name, date, count(*) AS total_records, count(tc) AS records_with_temperature,
+    count(rh) AS records_with_humidity, count(slp) AS records_with_pressure
+FROM (
+    SELECT *, 'latest_forecasts' AS view_name, forecast_datetime::DATE AS date FROM seen
+    WHERE forecast_datetime >= today AND coordinate_id IN (SELECT id FROM coordinates WHERE is_active)
+    UNION ALL SELECT *, 'forecast_data_quality', created_at::DATE FROM seen WHERE created_at >= today - 7)
+GROUP BY ALL"""
+
 ACCEPTED_STEPS = f"""
 WITH {_LOADS}
 SELECT feed, run_ts, response_id, block_no, step_no, {_ROW} FROM accepted WHERE feed IN ('hourly', 'daily')"""

@@ -85,8 +85,9 @@ def _apply_rule(coordinates: DataFrame, ids: Ids | None, default_ids: Ids) -> tu
 
 
 def locations_from_database(spark: SparkSession, database: Database, statement: str) -> DataFrame:
-    """Like :func:`locations_from_sql` for a statement that a source database runs."""
-    return _as_locations(database.read_query(spark, statement))
+    """Like :func:`locations_from_sql` for a statement that a source database runs, read in parallel ranges of ids."""
+    _check_columns(database.read_query(spark, statement))
+    return _as_locations(database.read_query(spark, statement, split_by="id"))
 
 
 def locations_from_sql(spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
@@ -97,9 +98,13 @@ def locations_from_sql(spark: SparkSession, statement: str, parameters: Mapping[
     return _as_locations(spark.sql(statement, args=dict(parameters or {})))
 
 
-def _as_locations(rows: DataFrame) -> DataFrame:
+def _check_columns(rows: DataFrame) -> None:
     if missing := {"id", "latitude", "longitude"} - {name.lower() for name in rows.columns}:
         raise ValueError(f"The location statement lacks the columns {sorted(missing)}")
+
+
+def _as_locations(rows: DataFrame) -> DataFrame:
+    _check_columns(rows)
     return rows.where(is_located()).selectExpr(
         "id", "latitude", "longitude", "string(latitude) AS lat", "string(longitude) AS lon"
     )

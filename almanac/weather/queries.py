@@ -7,7 +7,7 @@ To choose other settings or keep the tables, call the functions that they call.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +24,14 @@ from almanac.plans.checked_writes import input_violations
 from almanac.plans.forecast_migration import migrate_forecasts
 from almanac.plans.forecast_run import fetch_and_load
 from almanac.plans.observation_load import load_observations
-from almanac.schemas import FORECAST_VALUES, POSITION
+from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, POSITION, TableSpec
 from almanac.scratch import materialize
-from almanac.session import run_together
+from almanac.session import run_together, separate_session
+from almanac.sources.catalog_entries import passing_namespace
+from almanac.sources.database_table import DatabaseTable
 from almanac.sources.http import CallPolicy, Endpoint, ReplayClient
 from almanac.sources.inputs import Inputs
+from almanac.sources.jdbc import Database
 from almanac.sources.store import Run, Store
 from almanac.tables import (
     COORDINATES,
@@ -126,6 +129,20 @@ def daily_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table(TEN_DAY_FORECASTS).read()
 
 
+def forecast_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the serving database's three forecast tables hold after each day's runs were loaded straight into them."""
+    inputs, database = Inputs(spark, data_dir), Database.serving(spark)
+    run, names = Store.scratch(spark).run("database_forecasts"), forecast_load.TableNames("hourly", "mirror", "ten_day")
+    forecast_load.load_day_by_day(run, inputs["forecast_responses"], inputs["coordinates"], names, database)
+
+    def held(spec: TableSpec) -> DataFrame:
+        time = f"CAST({spec.day_column} AS timestamp_ntz) AS valid_time"
+        rows = DatabaseTable(spark, database, spec).create().read()
+        return rows.selectExpr(f"'{spec.name}' AS table_name", "coordinate_id", time, *FORECAST_VALUES, *AUDIT_TIMES)
+
+    return stack(held(spec) for specs in names.by_feed().values() for spec in specs)
+
+
 def current_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after loading every landed station payload."""
     run = Store.scratch(spark).run("observations")
@@ -406,6 +423,33 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.register_latest_forecasts(inputs["weather_forecast"], inputs["coordinates"], AS_OF)
 
 
+def shared_forecast_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session counts in the two catalog views before a third one's load, after it, and a day later."""
+    inputs, reader, writer = Inputs(spark, data_dir), separate_session(spark), separate_session(spark)
+    store = _store_with_forecasts(inputs)
+    store.table(COORDINATES).replace(inputs["coordinates"])
+    run = store.run("readings")
+    counted = {"total_records": "*", **{f"records_with_{name}": of for name, of in quality.WATCHED_MEASURES.items()}}
+
+    def read(reading: str, day: date) -> DataFrame:
+        views.set_reading_date(reader, day)
+        latest, days = (views.read_view(reader, name, namespace) for name in (views.LATEST, views.QUALITY))
+        seen = {
+            views.LATEST: latest.groupBy("date").agg(*(F.count(of).alias(name) for name, of in counted.items())),
+            views.QUALITY: days.selectExpr("ingestion_date AS date", *counted),
+        }
+        run.set_aside(reading, stack(rows.selectExpr(f"'{name}' AS view_name", "*") for name, rows in seen.items()))
+        return run.listing(reading).selectExpr(f"'{reading}' AS reading", "*")
+
+    with passing_namespace(spark) as namespace:
+        views.share_views(store, namespace)
+        before = read("before", AS_OF)
+        load = Store(writer, store.folder.path).run("hourly_forecasts")
+        landed = Inputs(writer, data_dir)["forecast_responses"]
+        forecast_load.load_hourly_forecasts(load, landed, load.table(COORDINATES).read())
+        return stack([before, read("loaded", AS_OF), read("next_day", AS_OF + timedelta(days=1))])
+
+
 def first_upcoming_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred upcoming forecasts in order of location and time."""
     inputs = Inputs(spark, data_dir)

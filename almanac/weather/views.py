@@ -1,49 +1,97 @@
-"""The named views that dashboards and SQL users read.
+"""The named views that dashboards and SQL users read: ``latest_forecasts`` and ``forecast_data_quality``.
 
-A scan holds the list of files that it began with. A view over stored tables is therefore defined again after
-each change that is made to them through their store.
+In the catalog they are plain SQL over plain tables, so any session finds them by name, and their date moves with the
+clock. Writers needn't know of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from almanac.sources.table import StoredTable
+from almanac.schemas import LOCAL_ZONE, POSITION, TableSpec, quoted
+from almanac.session import session_settings
+from almanac.sources.store import Store
+from almanac.sources.table_files import DAY
+from almanac.tables import COORDINATES, HOURLY_FORECASTS
 from almanac.weather.outlooks import upcoming_forecasts
-from almanac.weather.quality import daily_completeness
-
-# A stored table, or rows that never change.
-Source = StoredTable | DataFrame
-
-
-def register_latest_forecasts(forecasts: Source, coordinates: Source, as_of: date) -> DataFrame:
-    """Define the session's view ``latest_forecasts`` and return its present rows."""
-
-    def define() -> DataFrame:
-        return upcoming_forecasts(_rows(forecasts, as_of), _rows(coordinates), as_of)
-
-    return _register("latest_forecasts", define, forecasts, coordinates)
-
-
-def register_data_quality(forecasts: Source, as_of: date) -> DataFrame:
-    """Define the session's view ``forecast_data_quality`` and return its present rows."""
-    return _register("forecast_data_quality", lambda: daily_completeness(_rows(forecasts), as_of), forecasts)
-
-
-def _rows(source: Source, since: date | None = None) -> DataFrame:
-    return source.read(since) if isinstance(source, StoredTable) else source
-
-
-def _register(name: str, define: Callable[[], DataFrame], *sources: Source) -> DataFrame:
-    def publish() -> DataFrame:
-        rows = define()
-        rows.createOrReplaceTempView(name)
-        return rows.sparkSession.table(name)
-
-    for source in sources:
-        if isinstance(source, StoredTable):
-            source.watch(name, publish)
-    return publish()
+from almanac.weather.quality import RECENT_DAYS, WATCHED_MEASURES, daily_completeness
+
+LATEST, QUALITY = "latest_forecasts", "forecast_data_quality"
+TODAY_SETTING = "spark.almanac.today"
+
+
+def share_views(
+    store: Store, namespace: str = "default", forecasts: TableSpec = HOURLY_FORECASTS, zone: str = LOCAL_ZONE
+) -> None:
+    """Enter the stored forecasts and coordinates in the catalog and define both views. Can be done again at will."""
+    spark, table = store.spark, store.table(forecasts)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    table.register(f"{namespace}.{forecasts.name}")
+    store.table(COORDINATES).register(f"{namespace}.{COORDINATES.name}")
+    # The views must keep the name of the date's setting, for each reader to fill in.
+    with session_settings(spark, {"spark.sql.variable.substitute": "false"}):
+        for name, statement in _definitions(namespace, table.spec, zone).items():
+            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {statement}")
+
+
+def read_view(spark: SparkSession, name: str, namespace: str = "default") -> DataFrame:
+    """A shared view as of now. Spark remembers a table's files per session, so the namespace's are looked up anew.
+
+    A session from :func:`almanac.session.build_session` remembers none, and can simply select from the views.
+    """
+    for table in spark.sql(f"SHOW TABLES IN {namespace}").collect():
+        if not table.isTemporary and table.tableName not in (LATEST, QUALITY):
+            spark.catalog.refreshTable(f"{namespace}.{quoted(table.tableName)}")
+    return spark.table(f"{namespace}.{name}")
+
+
+def set_reading_date(spark: SparkSession, day: date | None) -> None:
+    """Have this session, and no other, read the shared views as of ``day``; with None, as of the local date again."""
+    spark.conf.set(TODAY_SETTING, str(day or ""))
+    spark.conf.set("spark.sql.legacy.useCurrentConfigsForView", day is not None)
+
+
+def register_latest_forecasts(forecasts: DataFrame, coordinates: DataFrame, as_of: date) -> DataFrame:
+    """Define ``latest_forecasts`` for this session alone, over tables that don't change, and return its rows."""
+    return _register(LATEST, upcoming_forecasts(forecasts, coordinates, as_of))
+
+
+def register_data_quality(forecasts: DataFrame, as_of: date) -> DataFrame:
+    """Define ``forecast_data_quality`` for this session alone, over a table that doesn't change; return its rows."""
+    return _register(QUALITY, daily_completeness(forecasts, as_of))
+
+
+def _register(name: str, rows: DataFrame) -> DataFrame:
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
+def _definitions(namespace: str, spec: TableSpec, zone: str) -> dict[str, str]:
+    utc_now = "TIMESTAMP_NTZ '1970-01-01' + unix_seconds(current_timestamp()) * INTERVAL '1' SECOND"
+    today = f"coalesce(try_cast('${{{TODAY_SETTING}}}' AS date), date(convert_timezone('UTC', '{zone}', {utc_now})))"
+    rows = f"{namespace}.{spec.name}"
+    if spec.preference:
+        rank = f"row_number() OVER (PARTITION BY {DAY}, {quoted(*spec.key)} ORDER BY {', '.join(spec.preference)})"
+        rows = f"(SELECT * FROM (SELECT *, {rank} AS version FROM {rows}) WHERE version = 1)"
+
+    columns = ", ".join(f"f.{quoted(name)}" for name in spec.schema)
+    position = ", ".join(f"nanvl(c.{name}, NULL) AS {name}" for name in POSITION)
+    counts = ", ".join(f"count({column}) AS records_with_{name}" for name, column in WATCHED_MEASURES.items())
+    # In whole numbers, so that halves round up without floating error.
+    shares = ", ".join(
+        f"(count({column}) * 20000 + count(*)) div (count(*) * 2) / 100 AS {name}_completeness_pct"
+        for name, column in WATCHED_MEASURES.items()
+    )
+    return {
+        LATEST: f"""
+            SELECT {columns}, date(f.forecast_datetime) AS date, hour(f.forecast_datetime) AS hour,
+                c.location_name, {position}
+            FROM {rows} f JOIN {namespace}.{COORDINATES.name} c ON f.coordinate_id = c.id
+            WHERE c.is_active AND f.{DAY} >= {today}""",
+        QUALITY: f"""
+            SELECT date(created_at) AS ingestion_date, count(*) AS total_records, {counts}, {shares}
+            FROM {rows} WHERE created_at >= CAST(date_sub({today}, {RECENT_DAYS}) AS timestamp_ntz)
+            GROUP BY date(created_at)""",
+    }

@@ -13,6 +13,12 @@ from almanac.sources.table_files import TableFiles
 from tests.samples import tuples
 
 SPEC = TableSpec("readings", {"at": "date", "k": "int", "v": "string"}, ("at", "k"), "at")
+LAYOUTS = {
+    "by day": SPEC,
+    "by month": replace(SPEC, period="month"),
+    "in buckets": replace(SPEC, day_column=None, buckets=4),
+    "whole": replace(SPEC, day_column=None),
+}
 ROW = "at date, k int, v string"
 MON, TUE, WED, THU = (date(2024, 1, day) for day in (1, 2, 3, 4))
 STORED = [(None, 1, "undated"), (MON, 1, "old"), (TUE, 1, "old"), (TUE, 2, "kept")]
@@ -20,11 +26,9 @@ CHANGE = [(TUE, 1, None), (WED, 1, "new")]
 CHANGED = [*STORED[:2], (TUE, 1, None), (TUE, 2, "kept"), (WED, 1, "new")]
 
 
-@pytest.fixture(
-    params=[SPEC, replace(SPEC, period="month"), replace(SPEC, day_column=None)], ids=["by day", "by month", "whole"]
-)
+@pytest.fixture(params=LAYOUTS)
 def table(request, store, frame):
-    return store.table(request.param).replace(frame(ROW, STORED))
+    return store.table(LAYOUTS[request.param]).replace(frame(ROW, STORED))
 
 
 def files(folder: Path) -> set[Path]:
@@ -78,9 +82,18 @@ def test_rows_that_were_written_but_not_noted_do_not_count(store, frame, monkeyp
     assert tuples(table.read()) == [*STORED, (THU, 1, "next")]
 
 
-@pytest.mark.parametrize("step", [(TableFiles, "_empty"), (Location, "move_to")], ids=["emptied", "half moved"])
-def test_a_stop_while_publishing_loses_nothing(table, frame, monkeypatch, step):
-    upsert_and_stop_after(*step, table, frame(ROW, CHANGE), monkeypatch)
+def test_a_stop_between_two_moves_loses_nothing(store, frame, monkeypatch):
+    table = store.table(SPEC).replace(frame(ROW, STORED))
+    upsert_and_stop_after(Location, "move_to", table, frame(ROW, [*CHANGE, (THU, 1, "new")]), monkeypatch)
+    assert tuples(table.read()) == tuples(table.create().read()) == [*CHANGED, (THU, 1, "new")]
+
+
+@pytest.mark.parametrize("torn", [False, True], ids=["swapped", "half swapped"])
+def test_a_stop_while_publishing_loses_nothing(table, frame, monkeypatch, tmp_path, torn):
+    before = files(data := tmp_path / "store/tables/readings/data")
+    upsert_and_stop_after(TableFiles, "_swap", table, frame(ROW, CHANGE), monkeypatch)
+    for arrived in files(data) - before if torn else ():
+        arrived.unlink()
     assert tuples(table.read()) == CHANGED
     table.append(frame(ROW, [(WED, 2, "later")]))
     assert tuples(table.read()) == [*CHANGED, (WED, 2, "later")]
