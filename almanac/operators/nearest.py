@@ -1,174 +1,130 @@
 """An exact nearest-neighbour join on planar positions, with no search radius and no pairing of all with all.
 
-One equi-join on grid cells settles most positions: a candidate that is less than a cell's side away must lie
-in one of the nine cells around. Positions with none so near, or next to a crowded cell, go on to a search that
-doesn't depend on how the candidates are spread.
+It builds a *cell cover*: cells around the occupied positions, each with every candidate that can be among the
+nearest anywhere in it. A candidate leaves a cell's list when it is farther from the whole cell than enough others are
+from its farthest corner. Spark splits crowded cells at the quartiles of their positions until each fits a task, which
+goes on to cells of one position. One equi-join on the position then gives every row its neighbours.
 
-For that, neighbouring candidates are put in boxes of 16 along a Z-order curve, those in larger boxes, and so
-on. A position descends the levels by equi-joins and keeps only the boxes that could hold its nearest candidate
-(branch and bound, after Roussopoulos, Kelley and Vincent, 1995). Both sides may be of any size.
+Both sides may be of any size and spread in any way.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions.numbers import is_located, squared_length
-from almanac.operators.dedupe import first_per_key
-from almanac.operators.frames import spread
+from almanac.operators.cell_cover import nearest_pairs
+from almanac.operators.frames import stack
 from almanac.operators.lookup import attach
-from almanac.operators.numbering import number_rows
-from almanac.schemas import POSITION
+from almanac.schemas import POSITION, quoted
+from almanac.scratch import materialize
 
-LEVEL_BITS = 4
+# Positions and candidates of the largest cell that one task takes on.
+CELL_ROWS = 2**16
 
-# About 10 MB in memory.
-MAX_BROADCAST_BOXES = 100_000
-
-# A position with more candidates than this in its nine cells is better served by the boxes.
-CROWDED_CELLS = 96
-
-# Cells are laid over this many degrees each way; whatever lies beyond counts as lying on the edge.
-GRID_REACH = 1024
+BOX = ("min(_lat) AS _south", "max(_lat) AS _north", "min(_lon) AS _west", "max(_lon) AS _east")
 
 
 class NearestJoin:
-    """Finds, for any number of frames, the nearest of one set of candidates, which it reads once.
+    """Finds, for the rows of any frame, the nearest of one set of candidates.
 
     Both sides have ``latitude`` and ``longitude``; candidates without a finite position are ignored.
     Equally near candidates are settled by the ascending columns ``tie_order``. With ``within``, a position
-    only meets the candidates that equal it in those columns.
+    only meets the candidates that equal it in those columns. Rows at one position share one search,
+    so a position that comes very often costs no more than another.
     """
 
     def __init__(self, candidates: DataFrame, tie_order: Sequence[str], within: Sequence[str] = ()):
-        self._within = list(within)
-        self._spot = [*within, *POSITION]
+        self._candidates = candidates.where(is_located())
         self._tie_order = list(tie_order)
-        spots = first_per_key(candidates.where(is_located()), self._spot, tie_order)
-        along_curve = number_rows(spots.withColumn("_curve", _z_order()), [*within, "_curve", *POSITION], "_node", 0)
-        self._points = along_curve.drop("_curve").withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
-
-        quartiles = (f"approx_percentile({_on_grid(name)}, array(0.25, 0.75), 100) {name}" for name in ("_lat", "_lon"))
-        groups = self._points.groupBy(*within).agg(F.count("*").alias("size"), *map(F.expr, quartiles))
-        area_per_point = "4 * sum((_lat[1] - _lat[0]) * (_lon[1] - _lon[0])) / sum(size)"
-        figures = groups.selectExpr("sum(size)", "count(*)", "max(size)", area_per_point).first()
-        self._size, self._groups, self._largest_group, area = (figure or 1 for figure in figures)
-        # A power of two, so that no rounding can put a point in the wrong cell.
-        self._side = 2.0 ** max(round(math.log2(2 * area) / 2), -40)
+        self._spot = [*within, *POSITION]
+        self._cell = [*within, "_cell"]
 
     def attach_to(self, rows: DataFrame, *columns: str) -> DataFrame:
         """``rows`` with ``columns`` of their nearest candidate, which may include ``distance2``.
 
-        They are null for a row that isn't located or has no candidate. Rows at one position share one search,
-        so a position that comes very often costs no more than another.
-        """
-        positions = rows.where(is_located()).selectExpr(*self._spot).distinct()
-        tried = self._search_cells(positions, columns)
-        settled = tried.where("_best IS NOT NULL").select(*self._spot, *(f"_best.{name}" for name in columns))
-        others = self._search_boxes(tried.where("_best IS NULL").select(*self._spot)).select(*self._spot, *columns)
-        return attach(rows, settled.union(others), self._spot)
-
-    def _search_cells(self, positions: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``_best``, the nearest candidate, where the cells around a position prove which that is."""
-        cell = [*self._within, "_y", "_x"]
-        carried = [name for name in dict.fromkeys([*self._tie_order, *columns]) if name != "distance2"]
-
-        def index(name: str) -> str:
-            return f"floor({_on_grid(name)} / {self._side!r}D)"
-
-        around = self._points
-        for axis, name in (("_y", "_lat"), ("_x", "_lon")):
-            around = around.selectExpr("*", f"explode(sequence({index(name)} - 1, {index(name)} + 1)) AS {axis}")
-        rank = F.row_number().over(Window.partitionBy(*cell).orderBy("_node"))
-        listed = around.withColumn("_rank", rank).where(F.col("_rank") <= CROWDED_CELLS + 1).groupBy(*cell)
-        lists = listed.agg(F.collect_list(F.struct("_lat", "_lon", *carried)).alias("_near"))
-
-        def measured(point: Column) -> Column:
-            north, east = F.col("latitude") - point["_lat"], F.col("longitude") - point["_lon"]
-            return F.struct((north * north + east * east).alias("distance2"), *(point[n].alias(n) for n in carried))
-
-        placed = positions.selectExpr("*", f"{index('latitude')} AS _y", f"{index('longitude')} AS _x")
-        met = attach(placed, lists.where(F.size("_near") <= CROWDED_CELLS), cell)
-        nearest = F.array(F.array_min(F.transform("_near", measured)))
-        proven = F.filter(nearest, lambda best: best["distance2"] < self._side**2)
-        return met.select(*self._spot, F.explode_outer(proven).alias("_best"))
-
-    def _search_boxes(self, positions: DataFrame) -> DataFrame:
-        """One row per position, with its nearest candidate and ``distance2``."""
-        positions = spread(positions, *self._spot).selectExpr("*", "double('inf') AS _assured")
-        top = max((self._largest_group - 1).bit_length() - 1, 0) // LEVEL_BITS
-        if self._within:
-            pairs = attach(positions, self._level(top), self._within, "inner")
-        else:
-            top_nodes = f"explode(sequence(0L, {(self._largest_group - 1) >> (top * LEVEL_BITS)}L)) AS _node"
-            pairs = positions.selectExpr("*", top_nodes).join(self._level(top), "_node")
-
-        for level in reversed(range(top)):
-            children = self._level(level).selectExpr("*", f"shiftright(_node, {LEVEL_BITS}) AS _parent")
-            pairs = attach(self._promising(pairs), children, [*self._within, "_parent"], "inner")
-
-        distance2 = squared_length("latitude - _lat", "longitude - _lon")
-        in_reach = pairs.withColumn("distance2", distance2).where("distance2 <= _assured")
-        return first_per_key(in_reach, self._spot, ["distance2", *self._tie_order])
-
-    def _level(self, level: int) -> DataFrame:
-        """The candidates themselves at level 0, and above it the boxes around them.
-
-        Levels that the counts prove small are broadcast, so positions descend them without a shuffle.
+        They are null for a row that isn't located or has no candidate.
         """
-        if level == 0:
-            return self._points
-        shift = level * LEVEL_BITS
-        edges = ("min(_lat) AS _south", "max(_lat) AS _north", "min(_lon) AS _west", "max(_lon) AS _east")
-        box = F.expr(f"shiftright(_node, {shift}) AS _node")
-        boxes = self._points.groupBy(*self._within, box).agg(*map(F.expr, edges))
-        most_boxes = (self._size >> shift) + self._groups
-        return F.broadcast(boxes) if most_boxes <= MAX_BROADCAST_BOXES else boxes
-
-    def _promising(self, pairs: DataFrame) -> DataFrame:
-        """Drop the boxes that lie farther from a position than some candidate is sure to be.
-
-        Every edge of a box touches a candidate, which is no farther than that edge's far end. Both
-        bounds use the same monotone arithmetic as the final distance, so no tie is lost to rounding.
-        """
-        bounded = pairs.selectExpr(
-            *self._spot,
-            "_node",
-            "_assured",
-            "greatest(_south - latitude, latitude - _north, 0D) AS gap_y",
-            "greatest(_west - longitude, longitude - _east, 0D) AS gap_x",
-            "least(abs(latitude - _south), abs(latitude - _north)) AS near_y",
-            "least(abs(longitude - _west), abs(longitude - _east)) AS near_x",
-            "greatest(latitude - _south, _north - latitude) AS far_y",
-            "greatest(longitude - _west, _east - longitude) AS far_x",
-        ).selectExpr(
-            *self._spot,
-            "_node AS _parent",
-            "_assured",
-            "gap_y * gap_y + gap_x * gap_x AS at_least",
-            "least(near_y * near_y + far_x * far_x, far_y * far_y + near_x * near_x) AS at_most",
+        nearest = (F.col("neighbours")[0][name].alias(name) for name in columns)
+        return attach(rows, self._search(rows, 1, columns).select(*self._spot, *nearest), self._spot)
+
+    def with_neighbours(self, rows: DataFrame, k: int, *columns: str) -> DataFrame:
+        """Like :meth:`attach_to`, but adds ``neighbours``: an array of the ``k`` nearest, or of all, nearest first."""
+        if k < 1:
+            raise ValueError("Ask for at least one neighbour")
+        return attach(rows, self._search(rows, k, columns), self._spot)
+
+    def _search(self, rows: DataFrame, k: int, columns: Sequence[str]) -> DataFrame:
+        spot, tie_order = self._spot, self._tie_order
+
+        def search_cell(cell: pa.Table) -> pa.Table:
+            listed = cell.filter(pc.invert(cell["_asks"]))
+            listed = listed.sort_by([(name, "ascending") for name in tie_order], null_placement="at_start")
+            asking = cell.filter(cell["_asks"]).select(spot)[: len(cell) if len(listed) else 0]
+            sides = (np.array([side[name].to_numpy() for name in spot[-2:]], float) for side in (asking, listed))
+            numbers, distances = nearest_pairs(*sides, k)
+            found = listed.take(numbers.ravel()).append_column("distance2", [distances.ravel()])
+            structs = pa.StructArray.from_arrays([found[name].combine_chunks() for name in columns], columns)
+            offsets = np.arange(len(asking) + 1, dtype=np.int32) * numbers.shape[1]
+            return asking.append_column("neighbours", pa.ListArray.from_arrays(offsets, structs))
+
+        carried = [name for name in dict.fromkeys([*spot, *tie_order, *columns]) if name != "distance2"]
+        positions = rows.where(is_located()).selectExpr(*spot, "true AS _asks")
+        members = stack([self._candidates.selectExpr(*carried, "false AS _asks"), positions])
+        cover = self._cover(_ranked(members, [*spot, "_asks"], tie_order, k).where("_rank = 1 OR NOT _asks"), k)
+        result = cover.selectExpr("*", "0D AS distance2").select(*spot, F.array(F.struct(*columns)).alias("neighbours"))
+        return cover.groupBy(*self._cell).applyInArrow(search_cell, result.schema.simpleString())
+
+    def _cover(self, members: DataFrame, k: int) -> DataFrame:
+        """The positions and candidates, each with a ``_cell`` that fits a task. A candidate may be in several."""
+        quartiles = (f"approx_percentile({name}, array(0.25, 0.5, 0.75), 100) AS {name}s" for name in ("_lat", "_lon"))
+        figures = [F.expr(figure) for figure in ("count(*) AS _size", *BOX, *quartiles)]
+        is_crowded = f"_size > {CELL_ROWS} AND (_south = _north AND _west = _east) IS NOT TRUE"
+        cells, settled = members.drop("_rank").withColumn("_cell", F.lit("")), []
+        while True:
+            cells = materialize(cells)
+            crowded = _with_asked_position(cells).groupBy(*self._cell).agg(*figures).where(is_crowded)
+            if crowded.isEmpty():
+                return stack([*settled, cells])
+            crowded = materialize(crowded)
+            settled.append(attach(cells, crowded, self._cell, "left_anti"))
+            cells = self._split(cells, crowded, k)
+
+    def _split(self, cells: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
+        """Deal the positions of each crowded cell into up to 16 smaller ones, and give each its list."""
+
+        def quarter(name: str, low: str, high: str) -> str:
+            """The two ends of a cell always part, whatever its quartiles are."""
+            return f"CASE {name} WHEN {low} THEN 0 WHEN {high} THEN 3 ELSE size(filter({name}s, q -> q < {name})) END"
+
+        child = f"concat(_cell, hex(4 * {quarter('_lat', '_south', '_north')} + {quarter('_lon', '_west', '_east')}))"
+        asking = attach(_with_asked_position(cells.where("_asks")), crowded, self._cell, "inner")
+        asking = asking.selectExpr(*cells.columns, "_lat", "_lon", f"{child} AS _child")
+        boxes = materialize(asking.groupBy(*self._cell, "_child").agg(*map(F.expr, BOX)))
+
+        gaps = ("_south - latitude, latitude - _north", "_west - longitude, longitude - _east")
+        at_least = squared_length(*(f"greatest({gap}, 0D)" for gap in gaps)).alias("distance2")
+        at_most = squared_length(*(f"least({gap})" for gap in gaps)).alias("distance2")
+        pairs = attach(cells.where("NOT _asks"), boxes, self._cell, "inner").withColumns(
+            {"_best": F.struct(at_least, *self._tie_order), "_worst": F.struct(at_most, *self._tie_order)}
         )
-        assured = F.min("at_most").over(Window.partitionBy(*self._spot))
-        # The bound from the level above already spares the window most of the boxes.
-        tightened = bounded.where("at_least <= _assured").withColumn("_assured", assured)
-        return tightened.where("at_least <= _assured").selectExpr(*self._spot, "_parent", "_assured")
-
-
-def _on_grid(name: str) -> str:
-    return f"greatest(least({name}, {GRID_REACH}D), -{GRID_REACH}D)"
+        children = [*self._cell, "_child"]
+        assured = _ranked(pairs, children, ["_worst"], k).groupBy(*children).agg(F.max("_worst").alias("_assured"))
+        listed = attach(pairs, materialize(assured), children, "inner").where("_best <= _assured")
+        return stack([asking, listed]).withColumn("_cell", F.col("_child")).select(*cells.columns)
 
 
-def _z_order() -> Column:
-    """The position's place on a Z-order curve with steps of 2^-22 degrees, about 3 cm.
-
-    Reading binary digits in base 4 moves each bit to twice its place, ready for interleaving.
-    """
+def _ranked(rows: DataFrame, key: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` rows of each key, with their ``_rank``. No map task sends more, so a hot key is harmless."""
+    rank = f"row_number() OVER (PARTITION BY {quoted(*key)} ORDER BY {quoted(*order)}) AS _rank"
+    return rows.selectExpr("*", rank).where(f"_rank <= {k}")
 
-    def spaced_bits(name: str) -> str:
-        return f"bigint(conv(bin(floor((greatest(least({name}, 255D), -256D) + 256) * {2**22})), 4, 10))"
 
-    return F.expr(f"2 * {spaced_bits('latitude')} + {spaced_bits('longitude')}")
+def _with_asked_position(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("*", "if(_asks, latitude, NULL) AS _lat", "if(_asks, longitude, NULL) AS _lon")

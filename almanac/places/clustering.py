@@ -2,6 +2,9 @@
 
 Spark ML's ``KMeans`` takes neither given starting centres nor a rule for ties, and both are needed to
 get the same points from every run.
+
+Each distinct position keeps its *clearance*, a lower bound on the distance to any centre but its own (Hamerly, 2010).
+Only the positions whose own centre may be farther than that are searched, and shuffled, again.
 """
 
 from __future__ import annotations
@@ -9,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.numbers import is_located
+from almanac.functions.numbers import is_located, squared_length
 from almanac.operators.dedupe import first_per_key
+from almanac.operators.frames import Gauge
+from almanac.operators.lookup import attach
 from almanac.operators.nearest import NearestJoin
 from almanac.schemas import POSITION
 from almanac.scratch import materialize
 
+# Bounds are loosened by this share, so that rounding never keeps a position at the wrong centre.
+SLACK = 1e-9
+
 
 def cluster_places(places: DataFrame, iterations: int = 10) -> DataFrame:
     """Start a centre at each province's first located place and move the centres ``iterations`` times.
@@ -24,15 +32,38 @@ def cluster_places(places: DataFrame, iterations: int = 10) -> DataFrame:
     The centres remain a table, written anew by each iteration, so there may be any number of them.
     """
     located = places.where(is_located())
-    points = located.select(*POSITION)
+    points = materialize(located.groupBy(*POSITION).count().selectExpr("*", "bigint(NULL) centre_id", "0D clearance"))
     firsts = first_per_key(located.where("province IS NOT NULL"), ["province"], ["row_no"])
     centres = materialize(firsts.selectExpr("row_no AS centre_id", *POSITION, "0L AS place_count"))
-    if centres.isEmpty():
-        return centres
-    means = [F.avg(name).alias(name) for name in POSITION]
     for _ in range(iterations):
-        assigned = NearestJoin(centres, ["centre_id"]).attach_to(points, "centre_id")
-        moved = assigned.groupBy("centre_id").agg(*means, F.count("*").alias("place_count"))
-        unmoved = centres.withColumn("place_count", F.lit(0))
-        centres = materialize(first_per_key(moved.unionByName(unmoved), ["centre_id"], ["place_count DESC"]))
+        points = materialize(_assigned(points, centres))
+        moves = Gauge(_moved(centres, points), "distance")
+        centres = materialize(moves.rows).drop("distance")
+        if not moves.highest:
+            break
+        points = points.withColumn("clearance", F.col("clearance") - moves.highest * (1 + SLACK))
     return centres
+
+
+def _assigned(points: DataFrame, centres: DataFrame) -> DataFrame:
+    own = attach(points, centres.selectExpr("centre_id", "latitude AS _lat", "longitude AS _lon"), ["centre_id"])
+    stays = (F.sqrt(squared_length("latitude - _lat", "longitude - _lon")) < F.col("clearance")).eqNullSafe(True)
+    doubtful = own.where(~stays).select(*POSITION, "count")
+    searched = NearestJoin(centres, ["centre_id"]).with_neighbours(doubtful, 2, "centre_id", "distance2")
+    clearance = f"sqrt(least(get(neighbours, 1).distance2, 1e300)) * {1 - SLACK!r}D"
+    return own.where(stays).select(*points.columns).union(
+        searched.selectExpr(*POSITION, "count", "neighbours[0].centre_id", clearance)
+    )
+
+
+def _moved(centres: DataFrame, points: DataFrame) -> DataFrame:
+    """Each centre at the mean of its places, with the ``distance`` that it moved."""
+    sums = (F.sum(F.col(name) * F.col("count")).alias(f"{name}_sum") for name in POSITION)
+    totals = points.groupBy("centre_id").agg(F.sum("count").alias("count"), *sums)
+    means = {name: f"coalesce({name}_sum / count, {name})" for name in POSITION}
+    return centres.join(totals, "centre_id", "left").select(
+        "centre_id",
+        *(F.expr(mean).alias(name) for name, mean in means.items()),
+        F.coalesce("count", F.lit(0)).alias("place_count"),
+        F.sqrt(squared_length(*(f"{mean} - {name}" for name, mean in means.items()))).alias("distance"),
+    )

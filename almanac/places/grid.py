@@ -45,7 +45,7 @@ def grid_points(entries: DataFrame) -> DataFrame:
 
 
 class Grid:
-    """The grid points, prepared once for snapping any number of tables to them."""
+    """The grid points, for snapping any number of tables to them."""
 
     def __init__(self, points: DataFrame):
         self._nearest = NearestJoin(points.withColumnRenamed("id", "coordinate_id"), GRID_ORDER)

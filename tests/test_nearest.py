@@ -1,9 +1,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
-from almanac.operators import nearest
+from almanac.operators import cell_cover, nearest
 from almanac.operators.nearest import NearestJoin
 from almanac.session import session_settings
 from tests.brute_force import distance2, is_located
@@ -43,8 +44,30 @@ def test_equals_trying_every_candidate(frame, count):
     assert by_join(frame, places, candidates) == by_trying_all(places, candidates)
 
 
+@pytest.mark.parametrize("k", [1, 2, 6, 400])
+def test_a_task_s_cover_finds_the_k_nearest_in_small_steps(monkeypatch, k):
+    monkeypatch.setattr(cell_cover, "PAIRS_PER_STEP", 500)
+    places, candidates = ([row[2:] for row in scatter(seed, 200) if is_located(*row[2:])] for seed in (5, 6))
+    numbers, distances = cell_cover.nearest_pairs(np.array(places).T, np.array(candidates).T, k)
+    wanted = [sorted((distance2(place, one), n) for n, one in enumerate(candidates))[:k] for place in places]
+    assert [list(zip(*row)) for row in zip(distances, numbers)] == wanted
+
+
+def test_crowded_cells_are_split_until_each_fits_a_task(frame, monkeypatch):
+    covers, cover = [], NearestJoin._cover
+    monkeypatch.setattr(nearest, "CELL_ROWS", 700)
+    monkeypatch.setattr(NearestJoin, "_cover", lambda *given: covers.append(cover(*given)) or covers[0])
+    places, candidates = scatter(7, 200), scatter(8, 900) + [(-n, 0, 14.0, 100.0) for n in range(1, 800)]
+    found = NearestJoin(frame(POINTS, candidates), ["id"]).with_neighbours(frame(POINTS, places), 3, "id")
+    usable = [row for row in candidates if is_located(*row[2:])]
+    for (_, _, *position), (_, ids) in zip(places, tuples(found, "id", "neighbours.id"), strict=True):
+        ranked = sorted((distance2(position, row[2:]), row[0]) for row in usable if is_located(*position))
+        assert ids == ([number for _, number in ranked[:3]] or None)
+    assert max(size for _, size in covers[0].groupBy("_cell").count().collect()) <= 700
+
+
 def test_within_groups_and_without_any_broadcast(spark, frame, monkeypatch):
-    monkeypatch.setattr(nearest, "MAX_BROADCAST_BOXES", 0)
+    monkeypatch.setattr(nearest, "CELL_ROWS", 500)
     places, candidates = scatter(3, 120), [row for row in scatter(4, 500) if row[1] != 2]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert by_join(frame, places, candidates, ["zone"]) == by_trying_all(places, candidates, same_zone=True)
