@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from almanac.operators.frames import conform, in_date_range, stamp
 from almanac.operators.merge import upsert
-from almanac.prices.dictionary import dictionary_records, translations
+from almanac.prices.dictionary import dictionary_records, read_dictionary_records, translations
 from almanac.prices.products import as_product_prices, numbered_quotes, product_descriptions
 from almanac.scratch import materialize, scratch_scope
 from almanac.session import run_together
@@ -21,13 +21,14 @@ from almanac.tables import DICTIONARY, PRODUCT_AUDIT_TIMES, PRODUCT_PRICES, PROD
 
 
 @scratch_scope()
-def load_dictionary(run: Run, source_files: DataFrame) -> dict[str, int]:
-    """Upsert the valid records of the mapping CSV files; the last record of the newest file wins."""
-    records = materialize(dictionary_records(source_files))
-    rejected = records.where("problem IS NOT NULL").select("file_id", "file_path", "record_no", "problem", "record")
+def load_dictionary(run: Run, files: DataFrame | str) -> dict[str, int]:
+    """Upsert the valid records of the mapping CSV files, landed or under a path; the last of the newest file wins."""
+    is_path, order = isinstance(files, str), ["file_id", "file_path", "record_no"]
+    records = materialize(read_dictionary_records(run.spark, files) if is_path else dictionary_records(files))
+    rejected = records.where("problem IS NOT NULL").select(*order, "problem", "record")
     submitted, _ = run_together(
         run.spark,
-        lambda: run.table(DICTIONARY).upsert(records.where("problem IS NULL"), ["file_id", "record_no"]),
+        lambda: run.table(DICTIONARY).upsert(records.where("problem IS NULL"), order),
         lambda: run.set_aside("rejected_dictionary_records", rejected),
     )
     return run.complete(DICTIONARY.name, {DICTIONARY.name: submitted})

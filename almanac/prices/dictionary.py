@@ -6,7 +6,7 @@ term, the one with the greatest id wins, even if its translation is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.text import join_text, trimmed
@@ -15,6 +15,7 @@ from almanac.operators.lookup import attach
 from almanac.operators.spelling import close_spellings
 from almanac.schemas import MAPPING_LIMITS
 from almanac.scratch import materialize
+from almanac.sources import csv_records
 
 # Per field: the price column that is looked up, the dictionary's term, and the dictionary's translation.
 FIELDS = {
@@ -24,13 +25,6 @@ FIELDS = {
     "unit": ("unit_name", "short_unit", "unit_en"),
 }
 
-# A cell may open with a quoted part, in which separators are plain text and a quote is doubled. The
-# files arrive as whole texts in a column, which Spark's CSV reader can't cut into records.
-CSV_QUOTED = r'"((?:[^"]++|"")*+)(?:"|\z)'
-CSV_CELL = rf"(?:{CSV_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
-CSV_RECORD = rf"(?!\r?\n|\r?\z){CSV_CELL}(?:,{CSV_CELL})*+"
-BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
 
 def short_unit(unit: str) -> Column:
     """The unit in a text like ``baht / kg.``: its second piece, trimmed and without dots; null without a slash."""
@@ -38,27 +32,25 @@ def short_unit(unit: str) -> Column:
 
 
 def dictionary_records(source_files: DataFrame) -> DataFrame:
-    """The records of each mapping CSV file, in ``record_no`` order, with a ``problem`` if they are rejected."""
-    records = F.regexp_extract_all(F.regexp_replace("body", BYTE_ORDER_MARK, ""), F.lit(CSV_RECORD), 0)
-    cells = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({CSV_CELL})"), 1)
-    rows = (
-        source_files.where("kind = 'mapping'")
-        .select("file_id", "file_path", F.posexplode(records).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("cells", F.transform(cells, _cell_value))
-        .selectExpr("*", *(f"nullif(get(cells, {place}), '') AS {name}" for place, name in enumerate(MAPPING_LIMITS)))
-    )
+    """The records of each landed mapping CSV file, in ``record_no`` order, with a ``problem`` if they are rejected."""
+    return _judged_records(csv_records.blocks_of_bodies(source_files.where("kind = 'mapping'")))
+
+
+def read_dictionary_records(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`dictionary_records` straight from the files under ``path``, which may be too large to land in a cell."""
+    return _judged_records(csv_records.blocks_of_files(spark, path))
+
+
+def _judged_records(blocks: DataFrame) -> DataFrame:
+    records = csv_records.records_of(blocks).where("record_no > 0").withColumn("cells", csv_records.cells_of("record"))
+    values = (f"nullif(get(cells, {place}), '') AS {name}" for place, name in enumerate(MAPPING_LIMITS))
+    rows = records.selectExpr("*", *values)
     problem = F.when(F.size("cells") > len(MAPPING_LIMITS), "too_many_cells").when(F.col("id").isNull(), "missing_id")
     for name, limit in MAPPING_LIMITS.items():
         problem = problem.when(F.length(name) > limit, f"{name}_too_long")
     return rows.withColumn("problem", problem).drop("cells")
 
 
-def _cell_value(cell: Column) -> Column:
-    quoted, rest = (F.regexp_extract(cell, rf"(?s)\A{CSV_QUOTED}(.*)", group) for group in (1, 2))
-    return F.when(cell.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(cell)
-
-
 def translations(dictionary: DataFrame, field: str) -> DataFrame:
     """One ``field`` of the dictionary as a lookup: each ``term`` with its winning ``translation``."""
     _, term, value = FIELDS[field]

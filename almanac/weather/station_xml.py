@@ -1,7 +1,8 @@
-"""The one step of parsing that runs in Python: finding the observations in an XML payload.
+"""Finding the observations in an XML payload.
 
-Stations may sit at any depth and a broken payload must not stop the job. ``from_xml`` needs a fixed
-path, and the ``xpath`` functions fail the task on malformed input.
+Spark's ``from_xml`` parses the usual layout, in which the station list stands right under the root. It needs a fixed
+path and forgives some broken input, so it only gets the payloads that a pattern proves to be well-formed and so laid
+out. The few others, whose stations may sit at any depth or which are malformed, go to Python's parser.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
@@ -21,9 +23,61 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Keeps the Python objects of only this many payloads alive at a time.
 PAYLOADS_PER_STEP = 512
 
+# A subset of XML's grammar. The first pattern lists the characters that no document may hold.
+FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
+DECLARATION = r"""(?:<\?xml version="1\.0"(?: encoding="[A-Za-z][\w-]*+")?+ ?\?>)?+"""
+NAME = r"(?!(?i:xml))[A-Za-z]\w{0,63}+"
+ATTRIBUTE = rf"""(?: {NAME}="[^"<&{FORBIDDEN}]*+")?+ ?"""
+TEXT = rf"(?:[^<>&{FORBIDDEN}]++|&(?:amp|lt|gt|quot|apos);|<!\[CDATA\[[^\]{FORBIDDEN}]*+]]>)*+"
+GAP = rf"(?:[ \t\r\n]++|<!--[^\-{FORBIDDEN}]*+-->)*+"
+
 
 def extract_observations(payloads: DataFrame, station_fields: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Replace ``body`` by ``observations``, an array of untyped structs that is null for malformed XML."""
+    # Coming out of a generator, the pattern is matched after the bodies were spread, and not pushed into their scan.
+    is_usual = F.col("body").rlike(usual_layout([*station_fields, *fields])).eqNullSafe(True)
+    sorted_out = payloads.withColumn("is_usual", F.explode_outer(F.array(is_usual)))
+    usual, others = (sorted_out.where(test).drop("is_usual") for test in ("is_usual", "NOT is_usual"))
+    return _parse_usual(usual, station_fields, fields).unionByName(_parse_any(others, station_fields, fields))
+
+
+def usual_layout(fields: Sequence[str]) -> str:
+    """The pattern of a well-formed payload with one list of stations under its root, and only text in its values."""
+
+    def element(name: str, content: str) -> str:
+        return f"<{name}{ATTRIBUTE}(?:/>|>{GAP}(?:{content})*+</{name}>){GAP}"
+
+    def value(group: str) -> str:
+        """Spark matches names in any case, so none may differ from a known one by that alone."""
+        name = rf"(?:{'|'.join(fields)})\b|(?!(?i:{'|'.join(fields)}|Stations?|Observation)\b){NAME}"
+        return rf"<(?<{group}>{name}){ATTRIBUTE}(?:/>|>{TEXT}</\k<{group}>>){GAP}"
+
+    stations = element("Stations", element("Station", f"{element('Observation', value('inner'))}|{value('outer')}"))
+    return rf"\A{DECLARATION}{GAP}<(?<root>{NAME}){ATTRIBUTE}>{GAP}{stations}</\k<root>>{GAP}\z"
+
+
+def _parse_usual(payloads: DataFrame, station_fields: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Every value is read as a list, since of repeated children the first counts."""
+    outer, inner = (", ".join(f"{name} array<string>" for name in names) for names in (station_fields, fields))
+    schema = f"Stations struct<Station array<struct<{outer}, Observation array<struct<{inner}>>>>>"
+
+    def observations_of(station: Column, station_no: Column) -> Column:
+        return F.transform(
+            station["Observation"],
+            lambda observation, observation_no: F.struct(
+                station_no.alias("station_no"),
+                observation_no.alias("observation_no"),
+                *(F.get(station[name], 0).alias(name) for name in station_fields),
+                *(F.get(observation[name], 0).alias(name) for name in fields),
+            ),
+        )
+
+    stations = F.from_xml("body", schema, {"excludeAttribute": "true"})["Stations"]["Station"]
+    found = F.coalesce(F.flatten(F.array_compact(F.transform(stations, observations_of))), F.array())
+    return payloads.withColumn("observations", found).drop("body")
+
+
+def _parse_any(payloads: DataFrame, station_fields: Sequence[str], fields: Sequence[str]) -> DataFrame:
     positions = [(name, pa.int32()) for name in ("station_no", "observation_no")]
     result_type = pa.list_(pa.struct(positions + [(name, pa.string()) for name in (*station_fields, *fields)]))
 

@@ -6,6 +6,7 @@ import csv
 import io
 import json
 import math
+import re
 from collections.abc import Hashable, Iterable
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -20,6 +21,12 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def number(value: object) -> float | None:
+    text = str(value).strip()
+    is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) and math.isfinite(float(text))
+    return float(text) if is_number else None
+
+
 def is_located(latitude: float | None, longitude: float | None) -> bool:
     return all(part is not None and math.isfinite(part) for part in (latitude, longitude))
 

@@ -1,9 +1,13 @@
+import csv
+import io
 import random
 
 import pytest
 
 from almanac.operators import spelling
 from almanac.prices import dictionary, queries
+from almanac.session import session_settings
+from almanac.sources import csv_records
 from tests.brute_force import edit_distance, read_rows
 from tests.samples import tuples
 
@@ -33,6 +37,24 @@ def test_csv_records(frame):
     ]
 
 
+def test_one_file_with_multi_line_cells_is_read_by_several_tasks(spark, frame, tmp_path, monkeypatch):
+    chance, text = random.Random(3), io.StringIO()
+    cells = ["ข้าว", 'a,"b"\r\n\nM0,c', "line\n" * 40, "x" * 300]
+    rows = [[f"M{n}", *chance.choices(cells, k=2)] for n in range(600)]
+    csv.writer(text).writerows(rows)
+    (file := tmp_path / "large.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
+    wanted = [(n, *row, cells[-1] in row) for n, row in enumerate(rows)][1:]
+    columns = ("record_no", "id", "name_th", "app_name_th", "problem IS NOT NULL")
+
+    monkeypatch.setattr(csv_records, "BLOCK_CHARACTERS", 5000)
+    landed = frame("source_files", [(1, "mapping", "large.csv", text.getvalue())])
+    assert tuples(dictionary.dictionary_records(landed), *columns) == wanted
+    assert dictionary.dictionary_records(landed).selectExpr("spark_partition_id()").distinct().count() > 4
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        assert csv_records.blocks_of_files(spark, str(file)).select("block.start").distinct().count() > 4
+        assert tuples(dictionary.read_dictionary_records(spark, str(file)), *columns) == wanted
+
+
 def test_greatest_id_wins_even_without_a_translation(frame):
     entries = frame(
         "mapping_list", [("M1", "a", None, "one"), ("M2", "a"), ("M3", None, None, "blank"), ("M4", "b", None, "bee")]

@@ -3,14 +3,17 @@
 import csv
 import io
 import json
-import math
 import random
 import re
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from almanac.prices.dictionary import dictionary_records
-from almanac.weather import observations
+from almanac.sources import csv_records
+from almanac.weather import observations, station_xml
 from almanac.weather.responses import flatten_responses, request_outcomes
+from tests.brute_force import number
 from tests.samples import RUN, response, tuples
 
 WRONG_VALUES = [None, "", " 7 ", "1e2", "1d", "NaN", True, 0, -2.5, 3.0, 10**30, 1e-7, [], {}, [1], [{}], {"x": [None]}]
@@ -51,12 +54,6 @@ def objects_in(value):
     return [(at, item) for at, item in enumerate(value if isinstance(value, list) else []) if isinstance(item, dict)]
 
 
-def number(value):
-    text = str(value).strip()
-    is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) and math.isfinite(float(text))
-    return float(text) if is_number else None
-
-
 def local_time(value):
     if not re.fullmatch(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?", str(value).strip()):
         return None
@@ -108,7 +105,43 @@ def test_station_payloads(frame):
     assert tuples(rows, *observations.ARRIVAL_ORDER, "observation_time", "tc") == wanted
 
 
-def test_dictionary_files(frame):
+def test_spark_s_xml_parser_only_gets_what_it_reads_like_python_s(frame, monkeypatch):
+    chance = random.Random(13)
+    texts = ["", " 1.5\n", "ก &amp; ข", "a <![CDATA[<b> ]]> c", "2", "<![CDATA[]]>", "a\r\nb", "null", "&lt; &gt;"]
+    stray = [*"<>/&\"' x\x01", "", "<!-- -->", "<!---->", "]]>", "&#49;", "<b/>", ' a="1"', "<Station/>", "<Stations/>"]
+
+    def element(name, content):
+        opening = name + chance.choice(["", "", ' unit="c"'])
+        gap = chance.choice(["", "", "\n ", "<!-- ok -->"])
+        return (f"<{opening}>{content}</{name}>" if content or chance.random() < 0.5 else f"<{opening}/>") + gap
+
+    def some(make):
+        return "".join(make() for _ in range(chance.randrange(4)))
+
+    def values(*names):
+        return some(lambda: element(chance.choice([*names * 9, names[0].lower(), "Other"]), chance.choice(texts)))
+
+    def station():
+        reports = some(lambda: element("Observation", values("Temperature", "DateTime")))
+        return element("Station", values("Province") + reports + values("StationNameThai", "Temperature"))
+
+    def body():
+        text = chance.choice(["", '<?xml version="1.0" encoding="TIS-620"?>\n'])
+        text += element("Feed", element("Stations", some(station)))
+        at = chance.choice([len(text), chance.randrange(len(text)), text.find("<", chance.randrange(len(text)))])
+        return text if chance.random() < 0.5 else text[:at] + chance.choice(stray) + text[at + chance.randrange(2) :]
+
+    payloads = frame("observation_payloads", [(n, RUN, "xml", body()) for n in range(3000)])
+    usual = station_xml.usual_layout(["Temperature", "DateTime", "Province", "StationNameThai"])
+    assert 1000 < payloads.where(payloads.body.rlike(usual)).count() < 2000
+    found = tuples(observations.parse_deliveries(payloads))
+    monkeypatch.setattr(station_xml, "usual_layout", lambda fields: "(?!)")
+    assert found == tuples(observations.parse_deliveries(payloads))
+
+
+@pytest.mark.parametrize("block_characters", [1, 9, csv_records.BLOCK_CHARACTERS])
+def test_dictionary_files(frame, monkeypatch, block_characters):
+    monkeypatch.setattr(csv_records, "BLOCK_CHARACTERS", block_characters)
     chance = random.Random(12)
     pieces = ["a", "ข", " ", "\\", ",", ",", '"', '"', '""', "\n", "\r\n"]
     bodies = ["header\n" + "".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(3000)]
