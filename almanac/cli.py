@@ -22,7 +22,9 @@ from almanac.plans.forecast_migration import migrate_forecasts
 from almanac.plans.forecast_run import Coverage, fetch_and_load
 from almanac.plans.location_tables import LocationTables
 from almanac.plans.observation_load import load_observations
+from almanac.plans.observed_weather import load_observed_weather
 from almanac.plans.price_refresh import Copies, refresh_prices
+from almanac.plans.price_tables import load_dictionary
 from almanac.plans.serving import RULES, Target, copy_to_database
 from almanac.plans.warehouse_copy import copy_tables
 from almanac.schemas import INPUT_SCHEMAS, LOCAL_ZONE, MEASURES
@@ -43,6 +45,7 @@ from almanac.weather.locations import (
     parse_id_list,
     run_locations,
 )
+from almanac.weather.neighbours import SOURCES, Screening
 from almanac.weather.requests import DAILY, HOURLY, Horizon, plan_requests
 
 # Secrets come from the environment, so that they show in no process list.
@@ -136,7 +139,9 @@ class Job:
         return feed_landing.ForecastService(
             options.url,
             os.environ.get(TOKEN_VARIABLE),
-            policy=CallPolicy(options.max_calls, options.backoff, options.timeout, options.pause, options.connections),
+            policy=CallPolicy(
+                options.max_calls, options.backoff, options.timeout, options.pause, options.connections, options.rate
+            ),
             fields=options.fields,
             wave_requests=options.wave_requests,
         )
@@ -215,6 +220,14 @@ def observations(job: Job) -> dict:
     return load_observations(job.run, job.read("observation_payloads", job.options.since), zone=job.options.zone)
 
 
+def observed_weather(job: Job) -> dict:
+    """Estimate the weather at every active location from the stations around it, leaving out suspect readings."""
+    options = job.options
+    limits = {**Screening().limits, **{name: float(limit) for name, limit in options.limit}}
+    inputs = (job.read("observation_payloads", options.since), job["source_files"], job["coordinates"])
+    return load_observed_weather(job.run, *inputs, options.sources, Screening(options.neighbours, limits), options.zone)
+
+
 def cycle(job: Job) -> dict:
     """Load the chosen locations' hourly forecasts, check their quality and drop expired rows."""
     options = job.options
@@ -256,6 +269,11 @@ def prices(job: Job) -> dict:
     return refresh_prices(job.run, job, options.start, options.end, job.now, copies, job.warehouse())
 
 
+def dictionary(job: Job) -> dict:
+    """Upsert the valid records of the dictionary's CSV files: the landed ones, or those under a path."""
+    return load_dictionary(job.run, job.options.path or job["source_files"])
+
+
 def copy(job: Job) -> dict:
     """Upsert any warehouse tables, with all their columns, into serving tables of the same names."""
     options = job.options
@@ -359,6 +377,7 @@ def build_parser() -> argparse.ArgumentParser:
         option("--timeout", type=float, default=CallPolicy.timeout_seconds, help="seconds")
         option("--pause", type=float, default=CallPolicy.pause_seconds, help="seconds between a task's requests")
         option("--connections", type=int, help="tasks that call at the same time")
+        option("--rate", type=float, default=CallPolicy.calls_per_second, help="calls a second, of all tasks together")
         if work is fetch:
             option("--feed", **feed)
         else:
@@ -384,6 +403,12 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(observations)
     option("--since", **since)
 
+    option = command(observed_weather)
+    option("--since", **since)
+    option("--sources", type=int, default=SOURCES, help="stations behind each estimate")
+    option("--neighbours", type=int, default=Screening.neighbours, help="stations that each reading is checked against")
+    option("--limit", nargs=2, action="append", default=[], metavar=("MEASURE", "LIMIT"), help="how far it may be off")
+
     option = command(cycle)
     option("--ids", **ids)
     option("--since", **since)
@@ -402,6 +427,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("state", choices=("on", "off", "toggle"))
     option("ids", **ids)
 
+    option = command(dictionary)
+    option("path", nargs="?")
+
     listing = {"nargs": "*", "metavar": "NAME[:KEYS[:ORDER[:PERIOD]]]"}
     dated = partial(SourceTable.parse, dated=True)
     for work, usual in ((prices, Copies()), (copy, Copies((), (), ()))):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.documents import with_document
@@ -31,11 +32,11 @@ log = logging.getLogger(__name__)
 
 IS_ANSWERED = f"status <=> {ANSWERED}"
 
-# The station services answer for the whole country at once, and slowly.
-STATION_POLICY = CallPolicy(timeout_seconds=300, connections=1)
+# The station services answer for the whole country at once, and slowly. The next poll makes up for a failed one.
+STATION_POLICY = CallPolicy(max_calls=1, timeout_seconds=300, connections=1)
 
 # Public geocoders ask for at most one call a second.
-GEOCODER_POLICY = CallPolicy(max_calls=5, pause_seconds=1, connections=1)
+GEOCODER_POLICY = CallPolicy(max_calls=5, connections=1, calls_per_second=1, only_timeouts=True)
 
 
 @dataclass(frozen=True)
@@ -119,23 +120,23 @@ def land_geocodes(
 ) -> dict:
     """Ask the geocoder each ``query_text`` that it hasn't answered yet, and save its first hit.
 
-    "Not found" is saved too, as a null position. A call that failed or gave no JSON array is not, so the next
-    run asks again.
+    "Not found" is saved too, as a null position, like a hit that lacks one of its two numbers. A request that failed
+    or gave no JSON array is not, so the next run asks again.
     """
-    table = run.table(GEOCODES)
-    answered = table.read().where("origin = 'geocoder'").select("query_text").distinct()
-    requests = queries.join(answered, "query_text", "left_anti").selectExpr(
-        "*", "map('q', query_text, 'format', 'json', 'limit', '1') AS parameters"
-    )
-    hits = F.try_variant_get("document", "$", "array<struct<lat string, lon string>>")
-    calls = with_document(call_service(requests, geocoder, client, policy)).withColumn("hits", hits).drop("document")
-    answers = _answers(run, "geocoder", calls, F.isnotnull("hits")).select(
-        F.lit("geocoder").alias("origin"),
-        "query_text",
-        parse_number("get(hits, 0).lat").alias("latitude"),
-        parse_number("get(hits, 0).lon").alias("longitude"),
-    )
-    return run.complete("geocoder", _append_numbered(table, answers, ["query_text"]))
+    answered = run.table(GEOCODES).read().where("origin = 'geocoder'").select("query_text").distinct()
+    unasked = queries.join(answered, "query_text", "left_anti").withColumnRenamed("query_text", "request")
+    requests = unasked.selectExpr("*", "map('q', request, 'format', 'json', 'limit', '1') AS parameters")
+    call = partial(call_service, endpoint=geocoder, client=client, policy=policy)
+    answers = _good_answers(run, "geocoder", requests, call, "try_cast(document AS array<variant>) IS NOT NULL")
+    saved = with_first_hit(answers).selectExpr("*", "'geocoder' AS origin", "request AS query_text")
+    return run.load_once("geocoder", GEOCODES, lambda table: _append_numbered(table, saved, ["query_text"]))
+
+
+def with_first_hit(answers: DataFrame) -> DataFrame:
+    """Add ``latitude`` and ``longitude`` from a geocoder's ``body``: both, or neither."""
+    numbers = {name: parse_number(f"try_variant_get(document, '$[0].{name}', 'string')") for name in ("lat", "lon")}
+    position = ("if(lon IS NULL, NULL, lat) AS latitude", "if(lat IS NULL, NULL, lon) AS longitude")
+    return with_document(answers).withColumns(numbers).selectExpr(*answers.columns, *position)
 
 
 def one_poll(spark: SparkSession, parameters: Mapping[str, str] | None = None) -> DataFrame:
@@ -154,21 +155,22 @@ def land_observations(
     zone: str = LOCAL_ZONE,
 ) -> dict:
     """Poll the observation feed and append its answers, with their content types, to the payload log."""
-    calls = call_service(polls, feed, client, policy, zone)
-    answers = _answers(run, "observation", calls).withColumnRenamed("received_at", "fetched_at")
-    landed = _append_numbered(run.table(OBSERVATION_PAYLOADS), answers, ["fetched_at", "request"])
-    return run.complete("observation_feed", landed)
+    call = partial(call_service, endpoint=feed, client=client, policy=policy, zone=zone)
+    answers = _good_answers(run, "observations", polls, call).withColumnRenamed("received_at", "fetched_at")
+    land = partial(_append_numbered, rows=answers, order=["fetched_at", "request"])
+    return run.load_once("observation_feed", OBSERVATION_PAYLOADS, land)
 
 
 @scratch_scope()
 def land_station_lists(
     run: Run, polls: DataFrame, service: Endpoint, client: Client = WebClient(), policy: CallPolicy = STATION_POLICY
 ) -> dict:
-    """Poll the station-list service and append its answers to the source files."""
-    files = _answers(run, "station_list", call_service(polls, service, client, policy)).selectExpr(
+    """Poll the station-list service and append its answers, if they are JSON, to the source files."""
+    call = partial(call_service, endpoint=service, client=client, policy=policy)
+    files = _good_answers(run, "stations", polls, call, "document IS NOT NULL").selectExpr(
         "'stations' AS kind", "concat('stations/', date(received_at), '/', request) AS file_path", "body", "request"
     )
-    return run.complete("station_lists", _append_numbered(run.table(SOURCE_FILES), files, ["request"]))
+    return run.load_once("station_lists", SOURCE_FILES, lambda table: _append_numbered(table, files, ["request"]))
 
 
 @scratch_scope()
@@ -205,15 +207,35 @@ def land_payload_files(run: Run, path: str, zone: str = LOCAL_ZONE) -> dict:
     return run.complete("payload_files", landed)
 
 
-def _answers(run: Run, service: str, calls: DataFrame, is_readable: Column | bool = True) -> DataFrame:
-    """Make the calls once, list those that failed, and return the answered ones."""
-    calls, succeeded = materialize(calls), F.expr(f"{IS_ANSWERED} AND body IS NOT NULL") & is_readable
-    run.set_aside(f"failed_{service}_calls", calls.where(~succeeded))
-    return calls.where(succeeded)
+def _good_answers(
+    run: Run, service: str, requests: DataFrame, call: Callable[[DataFrame], DataFrame], is_valid: str | None = None
+) -> DataFrame:
+    """Make the calls, once in this run, and return the answers that can be landed.
+
+    The listing ``<service>_requests`` has every ``request`` with its ``calls``, its last answer, and the ``cause`` if
+    that can't be landed. ``is_valid`` is a condition on the ``document`` of a service that must answer in JSON.
+    """
+
+    def ask() -> dict:
+        last = last_per_key(materialize(call(requests)), ["request"], ["attempt"])
+        ended = requests.select("request").join(last, "request", "left")
+        cause = f"""CASE
+            WHEN attempt IS NULL THEN 'no_answer'
+            WHEN status IS NULL THEN coalesce(error, 'connection')
+            WHEN status != {ANSWERED} THEN concat('status_', status)
+            WHEN coalesce(body, '') = '' THEN coalesce(error, 'empty')
+            WHEN NOT ({is_valid or True}) THEN 'malformed'
+        END AS cause"""
+        answer = ("log_id AS answer_id", "received_at", "lower(coalesce(content_type, '')) AS content_type", "body")
+        judged = with_document(ended) if is_valid else ended
+        run.set_aside(f"{service}_requests", judged.selectExpr("request", "nvl(attempt, 0) AS calls", cause, *answer))
+        return {"failed": run.listing(f"{service}_requests").where("cause IS NOT NULL").count()}
+
+    run.once(f"{service}_calls", ask)
+    return run.listing(f"{service}_requests").where("cause IS NULL")
 
 
 def _append_numbered(table: StoredTable, rows: DataFrame, order: Sequence[str]) -> dict:
     """Append to a log, continuing its positions."""
     numbered = number_rows(rows, order, table.spec.id_column, table.highest_id() + 1)
-    table.append(numbered)
-    return {"landed": numbered.count()}
+    return {"landed": table.append(numbered)}

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import http.client
 import json
+import math
 import re
 import sys
 import time
@@ -16,11 +17,12 @@ import urllib.request
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from email.utils import mktime_tz, parsedate_tz
 from typing import Any, Protocol
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +53,9 @@ CALL_COLUMNS = {
 class CallPolicy:
     """How patiently and how fast a service is called.
 
-    At most ``connections`` tasks call at a time and each pauses after every request, so the service
-    sees no more than ``connections / pause_seconds`` requests a second.
+    All tasks together make at most ``calls_per_second``, retries included, however large the cluster is. Each also
+    pauses after every request, and for as long as an answer's ``Retry-After`` asks. A call is repeated after a network
+    failure, a rate limit or a server error; with ``only_timeouts``, after nothing but a timeout.
     """
 
     max_calls: int = 3
@@ -60,10 +63,26 @@ class CallPolicy:
     timeout_seconds: float = 30.0
     pause_seconds: float = 0.2
     connections: int | None = None
+    calls_per_second: float | None = 5.0
+    only_timeouts: bool = False
 
     def __post_init__(self) -> None:
         if self.max_calls < 1:
             raise ValueError("max_calls must be at least 1")
+        if self.calls_per_second is not None and self.calls_per_second <= 0:
+            raise ValueError("calls_per_second must be positive")
+
+    def unthrottled(self) -> CallPolicy:
+        """The same rules for a replay, which has no service to spare."""
+        return replace(self, connections=None, calls_per_second=None)
+
+    def tasks(self, cores: int) -> int:
+        """How many tasks call: ``connections``, or else no more than the rate keeps busy if every call times out."""
+        needed = math.ceil(self.calls_per_second * self.timeout_seconds) if self.calls_per_second else cores
+        return self.connections or min(cores, needed)
+
+    def repeats_after(self, answer: Answer) -> bool:
+        return answer.error == "timeout" if self.only_timeouts else answer.is_transient
 
     def backoff(self, attempt: int) -> float:
         """The seconds to wait after call number ``attempt`` has failed."""
@@ -112,6 +131,7 @@ class Answer:
     error: str | None = None
     log_id: int | None = None
     received_at: datetime | None = None
+    retry_after: float = 0.0
 
     @property
     def is_transient(self) -> bool:
@@ -142,6 +162,36 @@ class Client(Protocol):
     def wait(self, seconds: float) -> None:
         """Let time pass between calls."""
 
+    def now(self) -> float:
+        """The time in seconds, on a clock that all tasks share."""
+
+
+class RateShare:
+    """One task's share of a call rate. The clock ticks at that rate, and the tasks own its ticks in turn.
+
+    So no two calls of any tasks fall on one tick, without a word between them, and a task that is run again after
+    its executor was lost takes over the same ticks.
+    """
+
+    def __init__(self, client: Client, calls_per_second: float | None, task: int, tasks: int):
+        self._client, self._rate, self._task, self._tasks = client, calls_per_second, task, tasks
+        self._last_tick = -1
+
+    def wait_for_turn(self) -> None:
+        if self._rate:
+            now = self._client.now()
+            earliest = max(math.ceil(now * self._rate), self._last_tick + 1)
+            self._last_tick = earliest + (self._task - earliest) % self._tasks
+            self._client.wait(max(self._last_tick / self._rate - now, 0))
+
+
+def seconds_to_wait(retry_after: str | None, now: float) -> float:
+    """What a ``Retry-After`` header asks for, as seconds or as a date; 0 if it is missing or unreadable."""
+    text = (retry_after or "").strip()
+    if text.isdecimal():
+        return float(text)
+    return max(mktime_tz(moment) - now, 0.0) if (moment := parsedate_tz(text)) else 0.0
+
 
 class WebClient:
     """Calls the real service."""
@@ -156,7 +206,8 @@ class WebClient:
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
-                answer = Answer(response.status, content_type=response.headers.get("Content-Type"))
+                rest = seconds_to_wait(response.headers.get("Retry-After"), self.now())
+                answer = Answer(response.status, content_type=response.headers.get("Content-Type"), retry_after=rest)
                 return answer.with_bytes(response.read())
         except (OSError, http.client.HTTPException) as failure:
             # The failure's own message may quote the address with its keys, so only its kind is kept.
@@ -166,6 +217,9 @@ class WebClient:
     def wait(self, seconds: float) -> None:
         time.sleep(seconds)
 
+    def now(self) -> float:
+        return time.time()
+
 
 class ReplayClient:
     """Answers from the request row's ``recorded`` column, an array of structs shaped like :class:`Answer`.
@@ -183,6 +237,9 @@ class ReplayClient:
     def wait(self, seconds: float) -> None:
         """A recording needs no rest."""
 
+    def now(self) -> float:
+        return 0.0
+
 
 def bearer(token: str) -> str:
     """The value of an ``Authorization`` header, whether or not ``token`` names its scheme."""
@@ -208,28 +265,28 @@ def call_service(
     object ends its series.
     """
     kept = {name: kind for name, kind in requests.dtypes if name not in ("parameters", "recorded")}
+    tasks = policy.tasks(requests.sparkSession.sparkContext.defaultParallelism)
 
-    def calls_for(request: dict[str, Any]) -> Iterator[Answer]:
+    def calls_for(request: dict[str, Any], share: RateShare) -> Iterator[Answer]:
         parameters = {name: value for name, value in request["parameters"] if value is not None}
         for attempt in range(1, policy.max_calls + 1):
-            if attempt > 1:
-                client.wait(policy.backoff(attempt - 1))
-            call = Call(endpoint, parameters, policy.timeout_seconds, attempt, request)
-            if (answer := client.send(call)) is None:
-                break
+            share.wait_for_turn()
+            if (answer := client.send(Call(endpoint, parameters, policy.timeout_seconds, attempt, request))) is None:
+                return
             yield replace(answer, received_at=answer.received_at or datetime.now(ZoneInfo(zone)).replace(tzinfo=None))
-            if not answer.is_transient:
-                break
-        client.wait(policy.pause_seconds)
+            again = attempt < policy.max_calls and policy.repeats_after(answer)
+            client.wait(max(policy.backoff(attempt) if again else policy.pause_seconds, answer.retry_after))
+            if not again:
+                return
 
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ended = None
+        ended, share = None, RateShare(client, policy.calls_per_second, TaskContext.get().partitionId(), tasks)
         for batch in batches:
             for offset in range(0, batch.num_rows, REQUESTS_PER_HANDOVER):
                 part, calls = batch.slice(offset, REQUESTS_PER_HANDOVER), []
                 for row, request in enumerate(part.to_pylist()):
                     own_series = [request[name] for name in series]
-                    answers = [] if own_series == ended else list(calls_for(request))
+                    answers = [] if own_series == ended else list(calls_for(request, share))
                     calls += [(row, {**vars(answer), "attempt": n}) for n, answer in enumerate(answers, start=1)]
                     if series and not (answers and answers[-1].is_json_object):
                         ended = own_series
@@ -238,7 +295,6 @@ def call_service(
                     result = result.append_column(name, pa.array([call[name] for _, call in calls], arrow_type))
                 yield result
 
-    connections = policy.connections or requests.sparkSession.sparkContext.defaultParallelism
     schema = ddl({**kept, **{name: spark_type for name, (spark_type, _) in CALL_COLUMNS.items()}})
-    dealt = requests.repartition(connections, F.xxhash64(*series or kept))
+    dealt = requests.repartition(tasks, F.xxhash64(*series or kept))
     return (dealt.sortWithinPartitions(*series, *order) if series else dealt).mapInArrow(call_partition, schema)

@@ -5,7 +5,8 @@ row must beat that to replace it. So batch boundaries, late or repeated deliveri
 make no difference, and no watermark has to give up on anything.
 
 A batch only appends the rows that win, so it costs what it holds, however large the stored days are. Every
-``compact_every`` batches, the days that were added to are rewritten without the rows that lost.
+``compact_every`` batches, the days that were added to are rewritten without the rows that lost. Bad input is
+listed once per delivery.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from almanac.operators.frames import without_nan
+from almanac.operators.frames import use_all_cores, without_nan
 from almanac.operators.merge import has_key
 from almanac.prices.dictionary import translate, translations
 from almanac.prices.products import QUOTE, as_product_prices, with_price_date
 from almanac.schemas import LOCAL_ZONE, TableSpec, typed
 from almanac.scratch import kept, materialize, scratch_scope
 from almanac.session import run_together
+from almanac.sources.http import ANSWERED
 from almanac.sources.store import Store
 from almanac.streaming.runner import start_stream
 from almanac.tables import HOURLY_FORECASTS, OBSERVATIONS
@@ -89,13 +91,14 @@ def stream_forecasts(
         store,
         LIVE_FORECASTS,
         compact_every,
-        parse=lambda batch: responses.parse_responses(responses.answered(batch), zone),
+        parse=lambda batch: responses.parse_responses(use_all_cores(batch, "response_id"), zone),
         submit=lambda steps: responses.stamped(steps.where("forecast_datetime IS NOT NULL")),
         malformed_bodies=responses.malformed_bodies,
         untimed_steps=responses.untimed_steps,
     )
     needed = landed.select("response_id", *responses.FETCH, "status", "lat", "lon", "body")
-    return start_stream(needed.where(F.col("feed") == HOURLY), store, LIVE_FORECASTS.name, apply_batch, every)
+    answered = needed.where((F.col("feed") == HOURLY) & (F.col("status") == ANSWERED))
+    return start_stream(answered, store, LIVE_FORECASTS.name, apply_batch, every)
 
 
 def stream_observations(
@@ -110,7 +113,7 @@ def stream_observations(
         store,
         LIVE_OBSERVATIONS,
         compact_every,
-        parse=lambda batch: observations.parse_payloads(batch, zone),
+        parse=lambda batch: observations.parse_deliveries(use_all_cores(batch, "payload_id"), zone),
         submit=observations.timed_observations,
         malformed_payloads=observations.malformed_payloads,
         untimed_observations=observations.untimed_observations,

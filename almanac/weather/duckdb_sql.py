@@ -571,3 +571,50 @@ live AS (
 )
 SELECT row_no, reading.*
 FROM (SELECT row_no, {nearest("p", "live", "c.reading", "c.station_name_th, c.province")} AS reading FROM places p)"""
+
+_SCREENED = f"""
+placed AS MATERIALIZED (
+    SELECT kept.*, latitude, longitude FROM kept LEFT JOIN observing_stations USING (station_name_th, province)
+),
+single AS MATERIALIZED (FROM placed UNPIVOT (value FOR measure IN (tc, rh, slp, rain))),
+around AS (
+    SELECT r.station_name_th, r.province, r.observation_time, r.measure, r.value, r.latitude, r.longitude,
+        other.value AS other_value
+    FROM single r LEFT JOIN single other ON r.observation_time = other.observation_time AND r.measure = other.measure
+        AND r.latitude + other.latitude IS NOT NULL
+        AND (r.station_name_th != other.station_name_th OR r.province != other.province)
+    QUALIFY row_number() OVER (
+        PARTITION BY r.station_name_th, r.province, r.observation_time, r.measure
+        ORDER BY {distance2("r", "other")}, other.station_name_th, other.province) <= 5
+),
+screened AS (
+    SELECT *, measure != 'rain' AND neighbours >= 3
+        AND abs(value - neighbour_median) > if(measure = 'rh', 40, 10) AS suspect
+    FROM (
+        SELECT * EXCLUDE (other_value), count(other_value)::INT AS neighbours, median(other_value) AS neighbour_median
+        FROM around GROUP BY ALL)
+)"""
+
+SCREENED_READINGS = f"""
+WITH {OBSERVATIONS}, {STATIONS}, {_SCREENED}
+SELECT * EXCLUDE (latitude, longitude) FROM screened WHERE measure != 'rain'"""
+
+OBSERVED_WEATHER_TABLE = f"""
+WITH {OBSERVATIONS}, {STATIONS}, {_SCREENED},
+sources AS (
+    SELECT c.id AS coordinate_id, t.observation_time AS observation_datetime, measure, value,
+        {distance2("c", "s")} AS distance2
+    FROM (FROM coordinates WHERE is_active AND {LOCATED}) c
+    CROSS JOIN (SELECT DISTINCT observation_time FROM placed WHERE latitude IS NOT NULL) t
+    LEFT JOIN (FROM screened WHERE latitude IS NOT NULL AND NOT suspect) s ON s.observation_time = t.observation_time
+    QUALIFY row_number() OVER (
+        PARTITION BY c.id, t.observation_time, measure ORDER BY distance2, station_name_th, province) <= 5
+),
+estimates AS (
+    SELECT coordinate_id, observation_datetime, measure,
+        coalesce(avg(value) FILTER (distance2 = 0), sum(value / distance2) / sum(1 / distance2)) AS estimate
+    FROM sources GROUP BY ALL
+)
+SELECT coordinate_id, observation_datetime,
+    {", ".join(f"max(estimate) FILTER (measure = '{name}') AS {name}" for name in ("tc", "rh", "slp", "rain"))}
+FROM estimates GROUP BY ALL"""

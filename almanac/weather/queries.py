@@ -24,6 +24,7 @@ from almanac.plans.checked_writes import input_violations
 from almanac.plans.forecast_migration import migrate_forecasts
 from almanac.plans.forecast_run import fetch_and_load
 from almanac.plans.observation_load import load_observations
+from almanac.plans.observed_weather import load_observed_weather
 from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, POSITION, TableSpec
 from almanac.scratch import materialize
 from almanac.session import run_together, separate_session
@@ -39,15 +40,15 @@ from almanac.tables import (
     FORECAST_RESPONSES,
     GEOCODES,
     HOURLY_FORECASTS,
-    OBSERVATION_PAYLOADS,
     OBSERVATIONS,
-    SOURCE_FILES,
+    OBSERVED_WEATHER,
     TEN_DAY_FORECASTS,
 )
 from almanac.weather import (
     duplicates,
     locations,
     models,
+    neighbours,
     observations,
     outlooks,
     quality,
@@ -61,7 +62,9 @@ from almanac.weather.responses import FORECAST_KEY, STEP_ORDER
 AS_OF = date(2024, 1, 30)
 RUN_TIME = datetime(2024, 1, 30, 7, 30)
 ADHOC_IDS = "678, 2994, 2789, 503"
-RECORDED_SERVICE = feed_landing.ForecastService("https://forecast.example/{feed}", "replay", ReplayClient())
+RECORDED_SERVICE = feed_landing.ForecastService(
+    "https://forecast.example/{feed}", "replay", ReplayClient(), CallPolicy().unthrottled()
+)
 
 ACTIVE_WITHOUT_FORECASTS_SINCE = """
     WITH served AS (
@@ -150,6 +153,13 @@ def current_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table(OBSERVATIONS).read()
 
 
+def observed_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather at every active location and observation time, estimated from the five nearest sound stations."""
+    inputs, run = Inputs(spark, data_dir), Store.scratch(spark).run("observed_weather")
+    load_observed_weather(run, inputs["observation_payloads"], inputs["source_files"], inputs["coordinates"])
+    return run.table(OBSERVED_WEATHER).read()
+
+
 def forecast_ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row summary of a full cycle: load, quality check and retention."""
     inputs = Inputs(spark, data_dir)
@@ -254,7 +264,7 @@ def fetch_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_and_load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each logged fetch costs and stores when it is run again for five fields, with up to four calls a request."""
-    inputs, policy = Inputs(spark, data_dir), CallPolicy(max_calls=4, backoff_base=2)
+    inputs, policy = Inputs(spark, data_dir), CallPolicy(max_calls=4, backoff_base=2).unthrottled()
     service = replace(RECORDED_SERVICE, policy=policy, fields=("tc", "rh", "rain", "ws10m", "wd10m"))
     recorded = responses.recorded_requests(inputs["forecast_responses"], policy).select(*responses.REQUEST, "recorded")
     return fetch_and_load(
@@ -267,36 +277,35 @@ def fetch_and_load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the observation, station-list and geocoder jobs land, with recorded answers in place of the services."""
+    """What became of each request of the observation, station-list and geocoder jobs, given recorded answers."""
     inputs, run = Inputs(spark, data_dir), Store.scratch(spark).run("live_feeds")
     replay = (Endpoint("https://service.example"), ReplayClient())
-    geocodes = run.table(GEOCODES).replace(inputs["geocodes"])
-    saved_before = geocodes.highest_id()
+    polling, geocoding = feed_landing.STATION_POLICY.unthrottled(), feed_landing.GEOCODER_POLICY.unthrottled()
+    run.table(GEOCODES).replace(inputs["geocodes"])
 
     def polls(service: str) -> DataFrame:
-        recorded = feed_landing.recorded_answers(inputs["service_answers"], service, feed_landing.STATION_POLICY)
+        recorded = feed_landing.recorded_answers(inputs["service_answers"], service, polling)
         return recorded.selectExpr("*", "map('format', 'json') AS parameters")
 
     def names() -> DataFrame:
-        recorded = feed_landing.recorded_answers(inputs["service_answers"], "geocoder", feed_landing.GEOCODER_POLICY)
+        recorded = feed_landing.recorded_answers(inputs["service_answers"], "geocoder", geocoding)
         queries = feed_landing.geocoder_queries(inputs["places"])
         return attach(queries, recorded.withColumnRenamed("request", "query_text"), ["query_text"])
 
+    def outcomes(service: str) -> DataFrame:
+        given = (f"if(cause IS NULL, {name}, NULL) AS {name}" for name in ("content_type", "body"))
+        listed = run.listing(f"{service}_requests").selectExpr(
+            f"'{service}' AS service", "request", "calls", "answer_id", "cause IS NULL AS landed", *given
+        )
+        return feed_landing.with_first_hit(listed).drop("content_type", "body") if service == "geocoder" else listed
+
     run_together(
         spark,
-        lambda: feed_landing.land_observations(run, polls("observations"), *replay),
-        lambda: feed_landing.land_station_lists(run, polls("stations"), *replay),
-        lambda: feed_landing.land_geocodes(run, names(), *replay),
-    )
-    payloads, lists = run.table(OBSERVATION_PAYLOADS).read(), run.table(SOURCE_FILES).read()
-    positions = geocodes.read().where(F.col("geocode_id") > saved_before)
-    return stack(
-        [
-            payloads.selectExpr("'observations' AS service", "payload_id AS landed_id", "content_type", "body"),
-            lists.selectExpr("'stations' AS service", "file_id AS landed_id", "body"),
-            positions.selectExpr("'geocoder' AS service", "geocode_id AS landed_id", "query_text", *POSITION),
-        ]
+        lambda: feed_landing.land_observations(run, polls("observations"), *replay, polling),
+        lambda: feed_landing.land_station_lists(run, polls("stations"), *replay, polling),
+        lambda: feed_landing.land_geocodes(run, names(), *replay, geocoding),
     )
+    return stack(map(outcomes, ("observations", "stations", "geocoder")))
 
 
 # What the feeds delivered
@@ -409,6 +418,15 @@ def approx_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.measure_profile(Inputs(spark, data_dir)["weather_forecast"])
 
 
+def screen_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every temperature, humidity and pressure reading beside the median of the five nearest stations at its time."""
+    inputs, screening = Inputs(spark, data_dir), neighbours.Screening()
+    observed = observations.first_observations(observations.parse_payloads(inputs["observation_payloads"]))
+    placed = neighbours.with_positions(observed, observing_stations(station_entries(inputs["source_files"])))
+    readings = materialize(neighbours.single_readings(placed, screening.limits))
+    return neighbours.screen_readings(readings, screening).drop(*POSITION)
+
+
 def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored forecasts were from what stations observed, by province and measure."""
     return verification.forecast_errors(_forecast_pairs(Inputs(spark, data_dir)))

@@ -63,9 +63,9 @@ def answered(responses: DataFrame) -> DataFrame:
 
 
 def _with_bodies(calls: DataFrame, responses: DataFrame) -> DataFrame:
-    """Bodies are the bulk of the log, so they stream past a hash table of the calls instead of being sorted."""
-    bodies = answered(responses).select("response_id", "lat", "lon", "body")
-    return calls.hint("shuffle_hash").join(bodies, "response_id", "left")
+    """Bodies are the bulk of the log, so they are read once, and lose their copies in the shuffle that joins them."""
+    bodies = responses.where(F.col("status") == ANSWERED).select("response_id", "lat", "lon", "body")
+    return first_per_key(calls.hint("shuffle_hash").join(bodies, "response_id", "left"), ["response_id"], ["attempts"])
 
 
 def _body_shape(data: Shape) -> dict[str, Shape]:

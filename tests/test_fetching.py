@@ -8,6 +8,7 @@ import urllib.request
 from dataclasses import replace
 from datetime import timedelta
 from email.message import Message
+from itertools import pairwise
 from urllib.response import addinfourl
 
 import pytest
@@ -17,12 +18,12 @@ from almanac.plans import feed_landing
 from almanac.plans.forecast_run import Coverage, fetch_and_load
 from almanac.plans.observation_load import load_observations
 from almanac.sources.charsets import decode_body
-from almanac.sources.http import Answer, Call, CallPolicy, Endpoint, WebClient, bearer
+from almanac.sources.http import Answer, Call, CallPolicy, Endpoint, WebClient, bearer, call_service, seconds_to_wait
 from almanac.sources.table import StoredTable
 from almanac.tables import FORECAST_RESPONSES, GEOCODES, OBSERVATION_PAYLOADS, OBSERVATIONS, SOURCE_FILES
 from almanac.weather import queries as weather
 from almanac.weather.requests import Horizon, plan_requests
-from tests.comparison import expected
+from tests.brute_force import number, read_rows
 from tests.samples import RUN, forecast_body, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +40,7 @@ class EchoingService:
     def send(self, call):
         is_authorised = call.endpoint.headers["Authorization"] == "Bearer made-up-token"
         seen = {
-            "url": call.url, "timeout": call.timeout_seconds, "waited": self.waits[-1] if call.attempt > 1 else None
+            "url": call.url, "timeout": call.timeout_seconds, "waited": self.waits[-2] if call.attempt > 1 else None
         }
         status = self.STATUSES[call.request["coordinate_id"]][call.attempt - 1]
         return Answer(status if is_authorised else 401, json.dumps(seen))
@@ -47,17 +48,30 @@ class EchoingService:
     def wait(self, seconds):
         self.waits.append(seconds)
 
+    def now(self):
+        return sum(self.waits)
+
+
+class BusyService(EchoingService):
+    """Takes a while on its made-up clock, tells the time of each call, and turns every fifth request away at first."""
+
+    def send(self, call):
+        number, began = call.request["id"], str(self.now())
+        self.wait(number % 3 / 7)
+        return Answer(429, began, retry_after=20) if (number % 5, call.attempt) == (0, 1) else Answer(200, began)
+
 
 class OtherServices(EchoingService):
     ANSWERS = {
         "Nan, Thailand": Answer(200, '[{"lat": "0", "lat": "18.8", "lon": "100.8"}]'),
         "Nowhere, Thailand": Answer(200, "[]"),
         "Down, Thailand": Answer(503),
+        "json": Answer(200, "{}"),
         None: Answer(200, "<Feed/>", "text/xml"),
     }
 
     def send(self, call):
-        return self.ANSWERS[call.parameters.get("q")]
+        return self.ANSWERS[call.parameters.get("q", call.parameters.get("format"))]
 
 
 class WeatherService(EchoingService):
@@ -70,6 +84,7 @@ class WeatherService(EchoingService):
 
 
 SERVICE = feed_landing.ForecastService("https://weather.example/{feed}", "made-up-token", EchoingService())
+OUTCOME = ("request", "calls", "cause")
 
 
 @pytest.mark.parametrize(("hours", "limit"), [(48, 12), (50, 7), (30, 100), (3, 1), (0, 12)])
@@ -120,6 +135,29 @@ def test_calls_are_retried_landed_and_not_repeated(store, frame):
     assert "made-up-token" not in repr(log)
 
 
+@pytest.mark.parametrize(("connections", "max_calls"), [(1, 1), (3, 3), (None, 3), (24, 3)])
+def test_the_rate_holds_at_any_parallelism_and_retry_after_is_honoured(spark, connections, max_calls):
+    requests = spark.range(120).selectExpr("id", "map('q', 'x') AS parameters")
+    policy = CallPolicy(max_calls, pause_seconds=0, connections=connections, calls_per_second=4)
+    calls = call_service(requests, Endpoint("https://a.example"), BusyService(), policy)
+    made = tuples(calls, "spark_partition_id()", "double(body)", "status")
+    assert len(made) == (144 if max_calls > 1 else 120)
+    assert min(later - at for at, later in pairwise(sorted(at for _, at, _ in made))) == pytest.approx(1 / 4)
+    assert all(later >= at + 20 for (a, at, status), (b, later, _) in pairwise(made) if a == b and status == 429)
+
+
+def test_a_large_cluster_lends_only_the_tasks_that_the_rate_needs():
+    assert [CallPolicy().tasks(4000), CallPolicy().tasks(8), CallPolicy().unthrottled().tasks(4000)] == [150, 8, 4000]
+
+
+def test_retry_after_is_seconds_or_a_date(monkeypatch):
+    headers = [None, " 120 ", "-5", "soon", "Thu, 01 Jan 1970 00:02:00 GMT", "Thu, 01 Jan 1970 00:00:01 GMT"]
+    assert [seconds_to_wait(header, now=100) for header in headers] == [0, 120, 0, 0, 20, 0]
+    refusal = addinfourl(io.BytesIO(), {"Retry-After": "7"}, "", 429)
+    monkeypatch.setattr(urllib.request, "urlopen", lambda *_, **__: refusal)
+    assert WebClient().send(Call(Endpoint("https://a.example"), {}, 5, 1, {})).retry_after == 7
+
+
 def test_a_fetch_that_is_stopped_midway_keeps_what_it_had_fetched(store, frame, monkeypatch):
     locations, append = frame("coordinates", [(n, 13.5, 100.25) for n in range(12)]), StoredTable.append
 
@@ -165,18 +203,23 @@ def test_only_unanswered_names_are_geocoded_again(store, frame):
         assert feed_landing.land_geocodes(
             run, queries, Endpoint("https://geo.example"), OtherServices()
         ) == {"landed": landed}
-        assert tuples(run.listing("failed_geocoder_calls"), "query_text") == [("Down, Thailand",)] * 5
+        assert ("Down, Thailand", 1, "status_503") in tuples(run.listing("geocoder_requests"), *OUTCOME)
     assert tuples(store.table(GEOCODES).read()) == [
         (1, "geocoder", "Nan, Thailand", 18.8, 100.8), (2, "geocoder", "Nowhere, Thailand", None, None)
     ]
 
 
-def test_station_services_land_their_answers(spark, store):
+def test_station_services_land_their_answers_once_across_a_restart(spark, store, stop_before_record):
     arguments = (store.run("poll"), feed_landing.one_poll(spark), Endpoint("https://stations.example"), OtherServices())
-    feed_landing.land_observations(*arguments)
-    feed_landing.land_station_lists(*arguments)
+    stop_before_record("observation_feed")
+    with pytest.raises(InterruptedError):
+        feed_landing.land_observations(*arguments)
+    assert feed_landing.land_observations(*arguments[:-1], client=None) == {"landed": 1}
+    assert feed_landing.land_station_lists(*arguments) == {"landed": 0}
+    assert tuples(arguments[0].listing("stations_requests"), *OUTCOME) == [("poll", 1, "malformed")]
+    feed_landing.land_station_lists(store.run("poll"), feed_landing.one_poll(spark, {"format": "json"}), *arguments[2:])
     assert tuples(store.table(OBSERVATION_PAYLOADS).read().drop("fetched_at")) == [(1, "text/xml", "<Feed/>")]
-    assert tuples(store.table(SOURCE_FILES).read().drop("file_path")) == [(1, "stations", "<Feed/>")]
+    assert tuples(store.table(SOURCE_FILES).read().drop("file_path")) == [(1, "stations", "{}")]
 
 
 @pytest.mark.parametrize(
@@ -238,29 +281,34 @@ def test_saved_files_in_any_encoding_are_loaded_or_set_aside(store, tmp_path):
     assert run.listing("undecodable_grid_files").first().file_path.endswith("broken.xml")
 
 
-def test_each_good_recorded_answer_is_landed_once(spark, data_dir):
-    final_answers = """
-        WITH unasked AS (
-            SELECT unnest([province, district]) || ', Thailand' FROM places
-            EXCEPT SELECT query_text FROM geocodes WHERE origin = 'geocoder'
-        ),
-        allowed AS (
-            SELECT DISTINCT * FROM service_answers WHERE service != 'geocoder' OR request IN (FROM unasked)
-            QUALIFY dense_rank() OVER (PARTITION BY service, request ORDER BY answer_id)
-                <= if(service = 'geocoder', 5, 3)
-        )
-        FROM allowed WHERE status != 429 AND status < 500
-        QUALIFY answer_id = min(answer_id) OVER (PARTITION BY service, request) AND status = 200"""
+def test_every_recorded_request_ends_as_a_plain_replay_would_and_in_several_tasks(spark, data_dir, monkeypatch):
+    recorded, wanted, tasks = {}, [], []
+    for row in sorted(read_rows(data_dir, "service_answers"), key=lambda row: row["answer_id"]):
+        recorded.setdefault((row["service"], row["request"]), {})[row["answer_id"]] = row
+    names = {row[level] for row in read_rows(data_dir, "places") for level in ("province", "district")} - {None}
+    known = {row["query_text"] for row in read_rows(data_dir, "geocodes") if row["origin"] == "geocoder"}
+    unasked = [("geocoder", query) for query in {f"{name}, Thailand" for name in names} - known]
 
-    def is_list(text):
+    def landing(service, answer):
+        body = answer["status"] == 200 and answer["body"] and decode_body(answer["body"], answer["content_type"])
         try:
-            return isinstance(json.loads(text), list)
+            document = body and service != "observations" and json.loads(body)
         except ValueError:
-            return False
-
-    wanted = []
-    for row in expected(data_dir, final_answers).to_pylist():
-        text = None if row["body"] is None else decode_body(row["body"], row["content_type"])
-        if text is not None and (row["service"] != "geocoder" or is_list(text)):
-            wanted.append((row["service"], row["request"] if row["service"] == "geocoder" else text))
-    assert tuples(weather.land_live_feeds(spark, data_dir), "service", "coalesce(query_text, body)") == sorted(wanted)
+            return None
+        if service != "geocoder":
+            return body and ((answer["content_type"] or "").lower(), body, None, None)
+        if not isinstance(document, list):
+            return None
+        position = [number(hit.get(axis)) for hit in document[:1] if isinstance(hit, dict) for axis in ("lat", "lon")]
+        return None, None, *(position if position and None not in position else [None] * 2)
+
+    for service, request in sorted([key for key in recorded if key[0] != "geocoder"] + unasked):
+        answers = list(recorded.get((service, request), {}).values())[: 5 if service == "geocoder" else 1]
+        used = answers[: next((n for n, one in enumerate(answers, start=1) if one["error"] != "timeout"), 5)]
+        landed, last_id = (landing(service, used[-1]), used[-1]["answer_id"]) if used else (None, None)
+        wanted.append((service, request, len(used), last_id, bool(landed), *(landed or [None] * 4)))
+
+    count_tasks = CallPolicy.tasks
+    monkeypatch.setattr(CallPolicy, "tasks", lambda *given: tasks.append(count_tasks(*given)) or count_tasks(*given))
+    assert tuples(weather.land_live_feeds(spark, data_dir)) == wanted
+    assert tasks == [spark.sparkContext.defaultParallelism] * 3

@@ -84,7 +84,7 @@ def test_the_outlook_prefers_whole_hourly_days_then_the_daily_feed(query):
 def test_areas_weigh_every_step_alike(query):
     summary = query(
         "area_daily_weather",
-        weather_forecast=[forecast(n, 30, hour, tc) for hour, (n, tc) in enumerate([(1, 10), (1, 20), (3, 60), (4, 0)])],
+        weather_forecast=[forecast(n, 30, h, tc) for h, (n, tc) in enumerate([(1, 10), (1, 20), (3, 60), (4, 0)])],
         coordinates=COORDINATES,
         places=[place(1, 10.0), place(2, 9.0, "South"), place(3, 11.0, "North")],
         regions=[("RE2", "", "", ["South"]), ("RE1", "", "", ["South", "north"])],
