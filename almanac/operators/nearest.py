@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.numbers import is_located, squared_length
 from almanac.operators.cell_cover import nearest_pairs
-from almanac.operators.frames import stack
+from almanac.operators.frames import Gauge, stack
 from almanac.operators.lookup import attach
 from almanac.schemas import POSITION, quoted
 from almanac.scratch import materialize
@@ -83,19 +83,22 @@ class NearestJoin:
 
     def _cover(self, members: DataFrame, k: int) -> DataFrame:
         """The positions and candidates, each with a ``_cell`` that fits a task. A candidate may be in several."""
-        quartiles = (f"approx_percentile({name}, array(0.25, 0.5, 0.75), 100) AS {name}s" for name in ("_lat", "_lon"))
-        figures = [F.expr(figure) for figure in ("count(*) AS _size", *BOX, *quartiles)]
-        is_crowded = f"_size > {CELL_ROWS} AND (_south = _north AND _west = _east) IS NOT TRUE"
-        cells, settled = members.drop("_rank").withColumn("_cell", F.lit("")), []
+        cells, settled = members.selectExpr("* EXCEPT (_rank)", "'' AS _cell"), []
         while True:
-            cells = materialize(cells)
-            crowded = _with_asked_position(cells).groupBy(*self._cell).agg(*figures).where(is_crowded)
-            if crowded.isEmpty():
+            written = Gauge(cells)
+            cells = materialize(written.rows)
+            if written.count <= CELL_ROWS or (crowded := materialize(self._crowded(cells))).isEmpty():
                 return stack([*settled, cells])
-            crowded = materialize(crowded)
             settled.append(attach(cells, crowded, self._cell, "left_anti"))
             cells = self._split(cells, crowded, k)
 
+    def _crowded(self, cells: DataFrame) -> DataFrame:
+        """The box and the quartiles of the positions in each cell that is too large and more than a point."""
+        quartiles = (f"approx_percentile({name}, array(0.25, 0.5, 0.75), 100) AS {name}s" for name in ("_lat", "_lon"))
+        figures = map(F.expr, ("count(*) AS _size", *BOX, *quartiles))
+        measured = _with_asked_position(cells).groupBy(*self._cell).agg(*figures)
+        return measured.where(f"_size > {CELL_ROWS} AND (_south = _north AND _west = _east) IS NOT TRUE")
+
     def _split(self, cells: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
         """Deal the positions of each crowded cell into up to 16 smaller ones, and give each its list."""
 

@@ -33,16 +33,16 @@ def short_unit(unit: str) -> Column:
 
 def dictionary_records(source_files: DataFrame) -> DataFrame:
     """The records of each landed mapping CSV file, in ``record_no`` order, with a ``problem`` if they are rejected."""
-    return _judged_records(csv_records.blocks_of_bodies(source_files.where("kind = 'mapping'")))
+    return _judged_records(csv_records.records_of_bodies(source_files.where("kind = 'mapping'")))
 
 
 def read_dictionary_records(spark: SparkSession, path: str) -> DataFrame:
     """:func:`dictionary_records` straight from the files under ``path``, which may be too large to land in a cell."""
-    return _judged_records(csv_records.blocks_of_files(spark, path))
+    return _judged_records(csv_records.records_of_files(spark, path))
 
 
-def _judged_records(blocks: DataFrame) -> DataFrame:
-    records = csv_records.records_of(blocks).where("record_no > 0").withColumn("cells", csv_records.cells_of("record"))
+def _judged_records(records: DataFrame) -> DataFrame:
+    records = records.where("record_no > 0").withColumn("cells", csv_records.cells_of("record"))
     values = (f"nullif(get(cells, {place}), '') AS {name}" for place, name in enumerate(MAPPING_LIMITS))
     rows = records.selectExpr("*", *values)
     problem = F.when(F.size("cells") > len(MAPPING_LIMITS), "too_many_cells").when(F.col("id").isNull(), "missing_id")

@@ -29,6 +29,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job has more distinct stages than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregate starts by clearing a page, by default of up to 64 MB however few rows it gets.
+    "spark.buffer.pageSize": "2m",
+    # One task per day folder would take longer to start than its listing does.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # A catalog table's files are listed for every query, so that it shows what other sessions have written.
     "spark.sql.filesourceTableRelationCacheSize": "0",
     # Recording a Python call site for every Column triples the time it takes to build a wide plan.

@@ -2,20 +2,20 @@
 
 A file is cut at line ends into *blocks*. A block begins either at a record or inside a quoted cell, and is summed up
 for both cases: whether it ends inside quotes, and how many records begin in it. Composing these summaries, one small
-row per block, tells each block its true case and its first record's number. Only the records that cross a cut are
-put together again.
+row per block, tells each block its true case and its records' numbers. A block then hands what it holds of an earlier
+record back to the block in which that began, so that all consist of whole records.
 
 Spark's own reader gives a file with such cells to one task, and can't read files that are held in a column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.frames import spread
 
-BLOCK_CHARACTERS, BLOCK_LINES = 2**18, 2**11
+BLOCK_CHARACTERS, BLOCK_LINES = 2**20, 2**12
 FILE = ("file_id", "file_path")
 
 # A cell may open with a quoted part, in which separators are plain text and a quote is doubled.
@@ -27,15 +27,23 @@ BALANCED = r'\A(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+\z'
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def blocks_of_bodies(files: DataFrame) -> DataFrame:
-    """``file_id``, ``file_path``, ``block`` and ``text``, from files that are each held as one ``body``."""
-    lines = F.lit(rf"(?s).{{1,{BLOCK_CHARACTERS}}}+[^\n]*+\n?")
-    texts = F.regexp_extract_all(F.regexp_replace("body", BYTE_ORDER_MARK, ""), lines, 0)
-    return spread(files.select(*FILE, F.posexplode_outer(texts).alias("block", "text")), *FILE, "block")
+def records_of_bodies(files: DataFrame) -> DataFrame:
+    """``file_id``, ``file_path``, ``record_no`` (from 0) and ``record`` for files that are each held as one ``body``.
+
+    Blank lines are no records. A file of one block has no cut to mend, and isn't shuffled.
+    """
+    texts = files.select(*FILE, F.regexp_replace("body", BYTE_ORDER_MARK, "").alias("text"))
+    uncut, cut = (texts.where(f"length(text) {sign} {BLOCK_CHARACTERS}") for sign in ("<=", ">"))
+    records = _records(uncut.withColumn("last_record", F.lit(None).cast("long")))
+    if cut.isEmpty():
+        return records
+    blocks = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{BLOCK_CHARACTERS}}}+[^\n]*+\n?"), 0)
+    dealt = spread(cut.select(*FILE, F.posexplode_outer(blocks).alias("block", "text")), *FILE, "block")
+    return records.union(_records(_mended(dealt)))
 
 
-def blocks_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """The same from the UTF-8 files under ``path``, of any size, which tasks read by byte ranges.
+def records_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same for the UTF-8 files under ``path``, of any size, which tasks read by byte ranges.
 
     A newer file has a higher ``file_id``. Every line is taken to end in a line feed, the last one too.
     """
@@ -47,57 +55,54 @@ def blocks_of_files(spark: SparkSession, path: str) -> DataFrame:
         "value",
     )
     blocks = lines.groupBy(*FILE, F.expr(f"struct(start, line div {BLOCK_LINES} AS lines) AS block"))
-    return blocks.agg(F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') || '\n' AS text"))
-
-
-def records_of(blocks: DataFrame) -> DataFrame:
-    """``file_id``, ``file_path``, ``record_no`` (from 0) and the text of each ``record``. Blank lines are none."""
-    placed = blocks.join(_block_states(blocks), [*FILE, "block"])
-    # With a quote in front, a block that begins inside a cell reads like one that begins at a record.
-    found = F.regexp_extract_all(F.expr("""if(inside, '"' || text, text)"""), F.lit(RECORD), 0)
-
-    def pieces(some_blocks: DataFrame) -> DataFrame:
-        listed = some_blocks.select("*", F.posexplode_outer(found).alias("place", "piece"))
-        return listed.selectExpr(
-            *FILE,
-            "block",
-            "first_record + place - int(inside) AS record_no",
-            "if(inside AND place = 0, substring(piece, 2), piece) AS record",
-            "inside AND place = 0 OR open AND place + 1 = begun + int(inside) AS crosses",
-        ).where("record IS NOT NULL")
-
-    crossing = pieces(placed.where("inside OR open")).where("crosses").groupBy(*FILE, "record_no")
-    joined = crossing.agg(F.expr("array_join(sort_array(collect_list(struct(block, record))).record, '') AS record"))
-    return pieces(placed).where("NOT crosses").select(*joined.columns).union(joined)
+    text = r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') || '\n' AS text"
+    return _records(_mended(blocks.agg(F.expr(text))))
 
 
 def cells_of(record: str) -> Column:
     """The values of a record's cells, without their quoting."""
+    inner, rest = (f"regexp_extract(cell, r'(?s)\\A{QUOTED}(.*)', {group})" for group in (1, 2))
+    value = f"""if(startswith(cell, '"'), replace({inner}, '""', '"') || {rest}, cell)"""
+    return F.expr(f"transform(regexp_extract_all(',' || {record}, r',({CELL})', 1), cell -> {value})")
+
+
+def _records(blocks: DataFrame) -> DataFrame:
+    """Number the records of blocks that hold only whole ones, back from ``last_record`` or else up from 0."""
+    found = blocks.selectExpr("*", f"regexp_extract_all(text, r'{RECORD}', 0) AS records")
+    return (
+        found.selectExpr(*FILE, "coalesce(last_record + 1 - size(records), 0) AS first_record", "records")
+        .selectExpr(*FILE, "first_record", "posexplode_outer(records) AS (place, record)")
+        .where("record IS NOT NULL")
+        .selectExpr(*FILE, "int(first_record + place) AS record_no", "record")
+    )
 
-    def value(cell: Column) -> Column:
-        inner, rest = (F.regexp_extract(cell, rf"(?s)\A{QUOTED}(.*)", group) for group in (1, 2))
-        return F.when(cell.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(cell)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CELL})"), 1), value)
+def _mended(blocks: DataFrame) -> DataFrame:
+    """Move the cuts to the ends of records. With a quote in front, a block that begins in a cell reads like any."""
+    head = f"""if(inside, length(regexp_extract('"' || text, r'{RECORD}', 0)) - 1, 0) AS head"""
+    placed = blocks.join(_block_states(blocks), [*FILE, "block"]).selectExpr("*", head)
+    ends = "stack(2, last_record - begun, 0, left(text, head), last_record, 1, substring(text, head + 1))"
+    parts = spread(placed.selectExpr(*FILE, "block", f"{ends} AS (last_record, side, text)"), *FILE, "last_record")
+    whole = "array_join(sort_array(collect_list(struct(block, side, text))).text, '') AS text"
+    return parts.groupBy(*FILE, "last_record").agg(F.expr(whole))
 
 
 def _block_states(blocks: DataFrame) -> DataFrame:
-    """Per block: whether it begins ``inside`` quotes and ends ``open``, its ``first_record``, and how many it has."""
-    cases = F.array("text", F.concat(F.lit('"'), "text"))
-    summaries = blocks.select(
+    """Per block: whether it begins ``inside`` quotes, how many records have ``begun`` in it, and the last's number."""
+    cases = """array(text, '"' || text)"""
+    summaries = blocks.selectExpr(
         *FILE,
         "block",
-        F.transform(cases, lambda text: (~text.rlike(BALANCED)).cast("int")).alias("ends"),
-        F.transform(cases, lambda text: F.size(F.regexp_extract_all(text, F.lit(RECORD), 0))).alias("counts"),
+        f"transform({cases}, one -> int(NOT one RLIKE r'{BALANCED}')) AS ends",
+        f"transform({cases}, one -> size(regexp_extract_all(one, r'{RECORD}', 0))) AS counts",
     )
-    in_file = Window.partitionBy(*FILE).orderBy("block")
+    so_far = f"OVER (PARTITION BY {', '.join(FILE)} ORDER BY block)"
     # A block keeps the state, flips it, or ends the same either way. So count the flips since the last of that kind.
-    flips = summaries.withColumn("flips", F.sum(F.col("ends")[0]).over(in_file))
-    forgotten = F.max(F.expr("if(ends[0] = ends[1], flips - ends[0], 0)")).over(in_file)
+    since = f"flips - max(if(ends[0] = ends[1], flips - ends[0], 0)) {so_far}"
     return (
-        flips.withColumn("open", (F.col("flips") - forgotten) % 2 == 1)
-        .withColumn("inside", F.lag("open", 1, False).over(in_file))
-        .withColumn("begun", F.expr("counts[int(inside)] - int(inside)"))
-        .withColumn("first_record", F.sum("begun").over(in_file) - F.col("begun"))
-        .drop("ends", "counts", "flips")
+        summaries.selectExpr("*", f"sum(ends[0]) {so_far} AS flips")
+        .selectExpr("*", f"int(({since}) % 2) AS open")
+        .selectExpr("*", f"lag(open, 1, 0) {so_far} AS entry")
+        .selectExpr(*FILE, "block", "entry = 1 AS inside", "counts[entry] - entry AS begun")
+        .selectExpr("*", f"sum(begun) {so_far} - 1 AS last_record")
     )

@@ -115,8 +115,8 @@ class Run:
 
     def once(self, stage: str, work: Callable[[], dict[str, Any]]) -> dict[str, Any]:
         """Do a stage unless this run has completed it before; either way, return its report."""
-        if self.report(stage) is None:
-            self.complete(stage, work())
+        if self.report(stage) is None and (report := work()) != self.report(stage):
+            self.complete(stage, report)
         return self.report(stage)
 
     def _note(self, stage: str) -> Location:

@@ -38,7 +38,9 @@ def extract_observations(payloads: DataFrame, station_fields: Sequence[str], fie
     is_usual = F.col("body").rlike(usual_layout([*station_fields, *fields])).eqNullSafe(True)
     sorted_out = payloads.withColumn("is_usual", F.explode_outer(F.array(is_usual)))
     usual, others = (sorted_out.where(test).drop("is_usual") for test in ("is_usual", "NOT is_usual"))
-    return _parse_usual(usual, station_fields, fields).unionByName(_parse_any(others, station_fields, fields))
+    # Gathered first, the others start a Python worker for each task's worth of them, not for each task of the scan.
+    by_python = _parse_any(others.hint("rebalance"), station_fields, fields)
+    return _parse_usual(usual, station_fields, fields).unionByName(by_python)
 
 
 def usual_layout(fields: Sequence[str]) -> str:

@@ -20,7 +20,9 @@ TEST_SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     # The tests run thousands of tiny jobs, so the JVM is set up to start code quickly.
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn600m"
+    ),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -46,13 +46,15 @@ def test_one_file_with_multi_line_cells_is_read_by_several_tasks(spark, frame, t
     wanted = [(n, *row, cells[-1] in row) for n, row in enumerate(rows)][1:]
     columns = ("record_no", "id", "name_th", "app_name_th", "problem IS NOT NULL")
 
+    cut, mend = [], csv_records._mended
+    monkeypatch.setattr(csv_records, "_mended", lambda blocks: cut.append(blocks) or mend(blocks))
     monkeypatch.setattr(csv_records, "BLOCK_CHARACTERS", 5000)
     landed = frame("source_files", [(1, "mapping", "large.csv", text.getvalue())])
     assert tuples(dictionary.dictionary_records(landed), *columns) == wanted
     assert dictionary.dictionary_records(landed).selectExpr("spark_partition_id()").distinct().count() > 4
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        assert csv_records.blocks_of_files(spark, str(file)).select("block.start").distinct().count() > 4
         assert tuples(dictionary.read_dictionary_records(spark, str(file)), *columns) == wanted
+        assert cut[-1].select("block.start").distinct().count() > 4
 
 
 def test_greatest_id_wins_even_without_a_translation(frame):
