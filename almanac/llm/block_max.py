@@ -6,70 +6,89 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from almanac.llm.arrays import Ragged, ranges
+from almanac.llm.arrays import Ragged, ranges, runs, stretches
 
-BLOCK_VECTORS = 128
+BLOCK_VECTORS = 32
+# Postings and bounds that the queries of one step may touch.
+STEP_ENTRIES = 2**18
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Every term's postings, cut at the same vectors into blocks, and the greatest weight in each block.
+    """Every term's postings, cut at the same vectors into blocks. A *cell* is a term's postings in one block.
 
-    ``bounds[term * blocks + block]`` is where that block starts in ``places`` and ``weights``.
+    Only occupied cells are kept: those of a term from ``first_cells[term]`` on, each with its block, its greatest
+    weight, and where its postings start in ``places`` and ``weights``.
     """
 
-    bounds: np.ndarray
+    first_cells: np.ndarray
+    blocks: np.ndarray
+    maxima: np.ndarray
+    first_postings: np.ndarray
     places: np.ndarray
     weights: np.ndarray
-    maxima: np.ndarray
+    block_count: int
 
     @classmethod
     def build(cls, terms: Ragged, weights: np.ndarray, term_count: int) -> BlockMaxIndex:
         """Index vectors of positive ``weights``. Similar vectors should stand together, to keep the maxima tight."""
-        blocks = len(terms) // BLOCK_VECTORS + 1
-        block, places = np.divmod(terms.owners, BLOCK_VECTORS)
-        cells = terms.values * np.int64(blocks) + block
-        maxima = np.zeros(term_count * blocks)
-        np.maximum.at(maxima, cells, weights)
-        order = np.argsort(cells, kind="stable")
-        bounds = np.searchsorted(cells[order], np.arange(len(maxima) + 1))
-        return cls(bounds, places[order], weights[order], maxima.reshape(term_count, blocks))
+        order = np.argsort(terms.values, kind="stable")
+        term, weights, (block, place) = terms.values[order], weights[order], divmod(terms.owners[order], BLOCK_VECTORS)
+        starts, _ = runs(term, block)
+        return cls(
+            np.searchsorted(term[starts], np.arange(term_count + 1)).astype(np.int32),
+            block[starts].astype(np.int32),
+            np.maximum.reduceat(weights, starts),
+            np.append(starts, len(term)).astype(np.int32),
+            place.astype(np.uint8),
+            weights,
+            len(terms) // BLOCK_VECTORS + 1,
+        )
 
     def search(self, terms: Ragged, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` greatest inner products of each query, descending, and the vectors that give them.
 
-        A query reads the blocks in the order of their bounds, until none can beat its k-th product. Among
-        equal products the first one met stays. Where fewer than ``k`` are positive, 0 and -1 fill the row.
+        A query reads the ``k`` blocks of highest bound, and then those whose bound reaches its k-th product so far.
+        Equal products go to the earlier vector. Where fewer than ``k`` are positive, 0 and -1 fill the row.
         """
         products, found = np.zeros((len(terms), k)), np.full((len(terms), k), -1)
-        active = np.flatnonzero(terms.lengths)
-        ceilings = np.zeros((len(terms), self.maxima.shape[1]))
-        for entry in range(terms.lengths.max(initial=0)):
-            rows = np.flatnonzero(terms.lengths > entry)
-            at = terms.offsets[rows] + entry
-            ceilings[rows] += weights[at, None] * self.maxima[terms.values[at]]
-
-        entries = Ragged(np.arange(len(weights)), terms.offsets)
-        while len(active):
-            blocks = ceilings[active].argmax(axis=1)
-            hopeful = ceilings[active, blocks] > products[active, -1]
-            active, blocks = active[hopeful], blocks[hopeful]
-            ceilings[active, blocks] = 0
-
-            own = entries.take(active)
-            scores = self._score_blocks(Ragged(terms.values[own.values], own.offsets), weights[own.values], blocks)
-            better = scores.max(axis=1) > products[active, -1]
-            rows, vectors = active[better], blocks[better, None] * BLOCK_VECTORS + np.arange(BLOCK_VECTORS)
-            scores, vectors = np.hstack((products[rows], scores[better])), np.hstack((found[rows], vectors))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            products[rows], found[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(vectors, best, 1)
+        ends = (self.first_postings[self.first_cells[terms.values + step]] for step in (1, 0))
+        work = terms.sum(np.subtract(*ends, dtype=np.int64)) + self.block_count + k * BLOCK_VECTORS
+        for rows in stretches(work, STEP_ENTRIES):
+            own = slice(terms.offsets[rows.start], terms.offsets[rows.stop])
+            queries = Ragged(terms.values[own], terms.offsets[rows.start : rows.stop + 1] - own.start)
+            self._search_step(queries, weights[own], products[rows], found[rows])
         return products, found
 
-    def _score_blocks(self, terms: Ragged, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Each query's products with all vectors of one block."""
-        cells = terms.values * np.int64(self.maxima.shape[1]) + blocks[terms.owners]
-        counts = self.bounds[cells + 1] - self.bounds[cells]
-        postings = ranges(self.bounds[cells], counts)
-        targets = np.repeat(terms.owners * BLOCK_VECTORS, counts) + self.places[postings]
-        sums = np.bincount(targets, np.repeat(weights, counts) * self.weights[postings], len(terms) * BLOCK_VECTORS)
-        return sums.reshape(len(terms), BLOCK_VECTORS)
+    def _search_step(self, terms: Ragged, weights: np.ndarray, products: np.ndarray, found: np.ndarray) -> None:
+        (count, k), firsts = products.shape, self.first_cells[terms.values]
+        sizes = self.first_cells[terms.values + 1] - firsts
+        cells, factors = ranges(firsts, sizes), np.repeat(weights, sizes)
+        visits = np.repeat(terms.owners * self.block_count, sizes) + self.blocks[cells]
+        bounds = np.bincount(visits, factors * self.maxima[cells], count * self.block_count).reshape(count, -1)
+
+        opening = np.zeros(bounds.shape, bool)
+        np.put_along_axis(opening, np.argpartition(-bounds, min(k, self.block_count) - 1)[:, :k], True, axis=1)
+        first_scores = self._score_blocks(opening, visits, cells, factors)
+        filled = np.hstack((first_scores.reshape(count, -1), np.full((count, k), np.finfo(float).tiny)))
+        floors = np.partition(filled, -k)[:, -k]
+        rest = (bounds >= floors[:, None]) & ~opening
+        scores = np.vstack((first_scores, self._score_blocks(rest, visits, cells, factors)))
+
+        query, block = divmod(np.append(np.flatnonzero(opening), np.flatnonzero(rest)), self.block_count)
+        visit, place = divmod(np.flatnonzero(scores >= floors[query, None]), BLOCK_VECTORS)
+        query, vector, score = query[visit], block[visit] * BLOCK_VECTORS + place, scores[visit, place]
+        order = np.lexsort((vector, -score, query))
+        starts, lengths = runs(query[order])
+        best, rank = order[ranges(starts, np.minimum(lengths, k))], ranges(0, np.minimum(lengths, k))
+        products[query[best], rank], found[query[best], rank] = score[best], vector[best]
+
+    def _score_blocks(self, read: np.ndarray, visits: np.ndarray, cells: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """For each query and block that ``read`` marks, the query's products with all vectors of the block."""
+        needed = np.flatnonzero(read.ravel()[visits])
+        firsts = self.first_postings[cells[needed]]
+        sizes = self.first_postings[cells[needed] + 1] - firsts
+        postings, rows = ranges(firsts, sizes), (np.cumsum(read) - 1)[visits[needed]]
+        targets = np.repeat(rows * BLOCK_VECTORS, sizes) + self.places[postings]
+        terms = np.repeat(factors[needed], sizes) * self.weights[postings]
+        return np.bincount(targets, terms, np.count_nonzero(read) * BLOCK_VECTORS).reshape(-1, BLOCK_VECTORS)

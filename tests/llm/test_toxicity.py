@@ -1,3 +1,8 @@
+import math
+import random
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -5,7 +10,7 @@ from almanac.llm import queries
 from almanac.llm.arrays import Ragged
 from almanac.llm.block_max import BlockMaxIndex
 from almanac.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.samples import DOCS, prose
+from tests.llm.samples import DOCS, prose, words
 from tests.samples import tuples
 
 LABELS = "doc_id bigint, toxic int"
@@ -23,14 +28,100 @@ def test_the_index_finds_the_greatest_products(count):
     products, found = BlockMaxIndex.build(*sparse(indexed), 40).search(*sparse(asked), 7)
     every = np.hstack((asked @ indexed.T, np.zeros((200, 7))))
     assert (products == -np.sort(-every)[:, :7]).all() and (products == np.take_along_axis(every, found, 1)).all()
-    assert all(len(set(row[row >= 0])) == (scores > 0).sum() for row, scores in zip(found, products))
+    assert (found == np.where(products > 0, np.argsort(-every, kind="stable")[:, :7], -1)).all()
 
 
 def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     read, score = [], BlockMaxIndex._score_blocks
-    monkeypatch.setattr(BlockMaxIndex, "_score_blocks", lambda *given: read.extend(given[-1]) or score(*given))
+    monkeypatch.setattr(BlockMaxIndex, "_score_blocks", lambda *given: read.append(given[1]) or score(*given))
     BlockMaxIndex.build(*sparse(np.arange(1.0, 1281)[:, None]), 1).search(*sparse(np.ones((1, 1))), 5)
-    assert read == [9]
+    assert np.flatnonzero(sum(read)).tolist() == [35, 36, 37, 38, 39]
+
+
+class PlainModel:
+    """The same vectors and votes from dictionaries, by comparing with every example."""
+
+    def __init__(self, texts, labels):
+        self.labels, toxic = labels, sum(labels.values())
+        held = {n: set(self.terms(self.passages(text, math.inf)[0])) for n, text in texts.items()}
+        seen = [Counter(term for n in labels if labels[n] == label for term in held[n]) for label in (0, 1)]
+        self.g = {}
+        for term, count in seen[1].items():
+            table = np.array([[count, seen[0][term]], [toxic - count, len(labels) - toxic - seen[0][term]]])
+            expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / len(labels)
+            g = 2 * sum(o * math.log(o / e) for o, e in zip(table.flat, expected.flat) if o)
+            if g >= 15 and count * (len(labels) - toxic) >= 8 * seen[0][term] * toxic:
+                self.g[term] = g
+        indexed = {n: max(self.passages(texts[n]), key=self.strength) for n in labels}
+        rare = {word for word, n in Counter(word for one in indexed.values() for word in set(one)).items() if n <= 64}
+        frequency = Counter(term for terms in held.values() for term in terms)
+        idf = {term: 1 + math.log((1 + len(texts)) / (1 + frequency[term])) for term in {*rare, *self.g}}
+        self.weights = {term: idf[term] * math.sqrt(self.g.get(term, 1)) for term in idf}
+        self.examples = {n: self.vector(passage) for n, passage in indexed.items()}
+
+    @staticmethod
+    def passages(text, size=64):
+        listed = re.findall(r"\w+", text.lower())
+        return [listed[at : at + size] for at in range(0, len(listed) - 32, 32)] if len(listed) > size else [listed]
+
+    @staticmethod
+    def terms(listed):
+        return [*listed, *(word.encode()[:size] for word in listed for size in (4, 5, 6) if len(word.encode()) >= size)]
+
+    def strength(self, listed):
+        return sum(int(self.g.get(term, 0)) for term in self.terms(listed))
+
+    def vector(self, listed):
+        raw = {term: math.sqrt(n) * self.weights.get(term, 0) for term, n in Counter(self.terms(listed)).items()}
+        length = math.hypot(*raw.values())
+        return {term: weight / length for term, weight in raw.items() if weight}
+
+    def vote(self, listed):
+        query = self.vector(listed)
+        cosines = [(sum(w * query.get(t, 0) for t, w in one.items()), n) for n, one in self.examples.items()]
+        nearest = sorted(cosines, reverse=True)[:9]
+        closeness = {n: cosine**2 / (1.05 - cosine**2) for cosine, n in nearest}
+        return sum(closeness[n] * self.labels[n] for n in closeness) / (1 + sum(closeness.values())), nearest
+
+    def poll(self, text):
+        asked = list(filter(self.strength, self.passages(text))) or self.passages(text, math.inf)
+        return max(map(self.vote, asked), key=lambda outcome: outcome[0])
+
+
+def insulting(seed, insults, count=3, length=150):
+    """Prose with some of the given, made-up insults in it."""
+    chance, listed = random.Random(seed), words(seed, length)
+    for insult in chance.choices(insults, k=count):
+        listed.insert(chance.randrange(length), insult)
+    return " ".join(listed)
+
+
+def test_scores_and_evidence_equal_plain_tf_idf_over_all_examples(frame):
+    insults = ["grumpf", "blorkish", "blorker", "zax"]
+    texts = {n: "the " + insulting(n, insults, 3 * (n % 6 == 0), 30 + n % 170) for n in range(400)}
+    labels = {n: int(n % 6 == 0) for n in range(300)}
+    texts[400] = f"{prose(1000, 20_000)} {texts[306]} {prose(1001, 20_000)}"
+    model = fit_toxicity_model(frame(DOCS, texts.items()), frame(LABELS, labels.items()))
+    plain, (slope, intercept) = PlainModel(texts, labels), model.calibration
+
+    found = score_toxicity(frame(DOCS, list(texts.items())[290:]), model).collect()
+    for row in found:
+        vote, nearest = plain.poll(row.text)
+        assert row.toxicity == pytest.approx(1 / (1 + math.exp(-slope * vote - intercept)))
+        assert row.evidence == [(n, pytest.approx(cosine), labels[n]) for cosine, n in nearest]
+        assert (row.toxicity >= 0.5) == (row.doc_id % 6 == 0 or len(row.text) > 200_000)
+    unrelated = [tuple(example.doc_id for example in row.evidence) for row in found if row.toxicity < 0.5]
+    assert len(set(unrelated)) == len(unrelated) > 90
+
+
+def test_none_of_two_thousand_insults_is_lost(frame):
+    insults = [f"q{n * 7919 % 10_000:04}xz" for n in range(2000)]
+    texts = {n: insulting(n, [insults[n % 2000]], int(n < 14_000), 8) for n in range(50_000)}
+    labels = frame(LABELS, [(n, int(n < 14_000)) for n in texts])
+    model = fit_toxicity_model(frame(DOCS, texts.items()), labels, max_examples=len(texts))
+    asked = [(n, insulting(-n, [insults[n % 2000]], int(n <= 2000), 20)) for n in range(1, 2500)]
+    flagged = tuples(score_toxicity(frame(DOCS, asked), model).where("toxicity >= 0.5"), "doc_id")
+    assert len(model.telling) > 6000 and flagged == [(n,) for n in range(1, 2001)]
 
 
 def test_held_out_documents_are_told_apart(spark, data_dir):
@@ -46,7 +137,7 @@ def test_odd_rows_evidence_and_clashing_columns(frame):
     labels = [*((n, int(n % 8 == 0)) for n in range(160)), (8, 0), (None, 1), (1, None), (500, 1), (501, 0)]
     model = fit_toxicity_model(frame(DOCS, [*examples, *examples[:9], (500, None), (501, "")]), frame(LABELS, labels))
 
-    texts = [None, "", prose(900), prose(900), "“GRUMPFISH”, " + prose(901, 30), prose(902, 50_000) + " grumpfer" * 900]
+    texts = [None, "", prose(900), prose(900), "“GRUMPFISH”, " + prose(901, 30), prose(902, 50_000) + " grumpfer"]
     rows = [(None, text, "old", n) for n, text in enumerate(texts)]
     scored = score_toxicity(frame(f"{DOCS}, toxicity string, terms int", rows), model)
     assert scored.columns == ["doc_id", "text", "toxicity", "terms", "evidence"]
