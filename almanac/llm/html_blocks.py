@@ -45,10 +45,16 @@ SIDE_ROLES = frozenset(
 )
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
 SIDE_WORDS = ADVERT_WORDS | frozenset(
-    """alert aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright discussion disqus
-    foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    recommended related replies reply respond share sharing side sidebar signup social subscribe toolbar topbar
-    widget widgets""".split()
+    """breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer gdpr login masthead menu
+    modal nav navbar navigation newsletter pager pagination popup related sidebar signup subscribe toolbar topbar widget
+    widgets""".split()
+)
+# These name side matter, or just a subject.
+EVERYDAY_WORDS = frozenset(
+    "alert aside banner discussion foot notice recommended replies reply respond share sharing side social".split()
+)
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons container icons left links list panel right section site top wrapper".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 STATE_WORDS = frozenset("category has no tag with without".split())
@@ -62,9 +68,11 @@ class Role(IntEnum):
     MAIN = 2
     ARTICLE = 3
     HEADER = 4
-    LIKELY_SIDE = 5
-    SIDE = 6
-    HIDDEN = 7
+    HINTED = 5
+    NAMED_SIDE = 6
+    FORM = 7
+    SIDE = 8
+    HIDDEN = 9
 
 
 @dataclass(slots=True)
@@ -75,6 +83,7 @@ class Element:
     role: Role
     parent: int
     depth: int
+    attributes: str = ""
 
 
 @dataclass(slots=True)
@@ -111,7 +120,8 @@ class Page:
                 self._close(name)
             elif name not in RAW_TEXT_ENDS:
                 self._start(name, attributes)
-            elif not attributes.endswith("/"):
+            elif not (attributes.endswith("/") and self._open_names["svg"]):
+                # Only inside SVG can these close themselves.
                 at = RAW_TEXT_ENDS[name].search(source, at).end()
         self._add_text(source[at:])
         self._end_block()
@@ -126,7 +136,7 @@ class Page:
 
     def _start(self, name: str, attributes: str) -> None:
         role = _role(name, attributes) if name in TELLING_ELEMENTS or HINT.search(attributes) else Role.NONE
-        is_block = name not in UNREAD and (name not in INLINE or role == Role.LIKELY_SIDE)
+        is_block = name not in UNREAD and (name not in INLINE or role == Role.NAMED_SIDE)
         if is_block:
             self._end_block()
         if is_block and name not in INLINE:
@@ -136,7 +146,7 @@ class Page:
             return
         _, element, hidden, in_link = self._open[-1]
         if is_block:
-            self.elements.append(Element(name, role, element, self.elements[element].depth + 1))
+            self.elements.append(Element(name, role, element, self.elements[element].depth + 1, attributes))
             element = len(self.elements) - 1
         is_link = name == "a" and "href" in attributes.lower()
         self._open.append((name, element, hidden or role == Role.HIDDEN, in_link or is_link))
@@ -173,20 +183,33 @@ def _role(name: str, attributes: str) -> Role:
     if hidden or name in UNREAD:
         return Role.HIDDEN
 
-    names = f"{found.get('class', '')} {found.get('id', '')}".split()
-    parts = ([word.lower() for word in NAME_WORD.findall(one)] for one in names)
-    words = {word for part in parts if STATE_WORDS.isdisjoint(part) for word in part}
-    aria = found.get("role", "").lower()
+    classes, ids = (_name_words(found.get(key, "")) for key in ("class", "id"))
+    words, aria = set().union(*classes, *ids), found.get("role", "").lower()
     if name in INLINE:
-        return Role.LIKELY_SIDE if words & ADVERT_WORDS else Role.NONE
+        return Role.NAMED_SIDE if words & ADVERT_WORDS else Role.NONE
     if name in SIDE_ELEMENTS or aria in SIDE_ROLES:
         return Role.SIDE
     if "main" in (name, aria):
         return Role.MAIN
-    if name == "form" or words & SIDE_WORDS:
-        return Role.LIKELY_SIDE
+    if name == "form":
+        return Role.FORM
     if "article" in (name, aria) or found.get("itemprop") == "articleBody":
-        return Role.ARTICLE
+        return Role.NAMED_SIDE if any(one and one <= SIDE_WORDS for one in classes + ids) else Role.ARTICLE
+
+    # The id of a heading or section is an anchor, and mostly says what the text is about.
+    if name in HEADINGS or name == "section":
+        ids = [one for one in ids if name == "section" and one <= SIDE_WORDS | LAYOUT_WORDS | CONTENT_WORDS]
+    for one in (one - LAYOUT_WORDS - CONTENT_WORDS for one in classes + ids):
+        if one & SIDE_WORDS or (one and one <= EVERYDAY_WORDS):
+            return Role.NAMED_SIDE
     if name == "header" or ("header" in words and not words & CONTENT_WORDS and name not in HEADINGS):
         return Role.HEADER
+    if words & SIDE_WORDS or words & EVERYDAY_WORDS:
+        return Role.HINTED
     return Role.CONTENT if words & CONTENT_WORDS else Role.NONE
+
+
+def _name_words(names: str) -> list[set[str]]:
+    """The words of each class or id, unless it states something about the element, like ``has-sidebar``."""
+    parts = ({word.lower() for word in NAME_WORD.findall(name)} for name in names.split())
+    return [words for words in parts if STATE_WORDS.isdisjoint(words)]

@@ -1,11 +1,11 @@
 """The main text of web pages, by minimum-cut labelling of their blocks.
 
-A classifier gives each block log-odds of being content, from its markup and from how its text looks. They become
-capacities to the two terminals. Edges tie a block to the one before it and to its previous sibling, the more
-strongly the closer they are in the tree, and the maximum flow finds the labelling that contradicts both least.
+One linear classifier gives each block log-odds of being content, from its place, its looks and the markup around it.
+They become capacities to the two terminals. Edges of the same scale tie a block to the one before it and to its
+previous sibling, the more strongly the closer they are in the tree and the more alike their markup is. The maximum
+flow finds the labelling that contradicts both least.
 
-The weights for a block's looks can be learnt from a crawl itself: the blocks whose markup says clearly what
-they are teach the classifier for the pages whose markup doesn't.
+All weights can be learnt from a crawl itself: the pages that mark their article teach the classifier for the others.
 """
 
 from __future__ import annotations
@@ -19,30 +19,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.html_blocks import HEADINGS, Page, Role
+from almanac.llm.html_blocks import Page, Role
 from almanac.llm.logistic import fit_dense
 from almanac.llm.min_cut import source_side
+from almanac.llm.page_outline import Features, Outline
 from almanac.llm.tasks import stepwise
 
-# Log-odds by look: a constant, lying in the densest container, the doublings of length, ending a sentence,
-# being a paragraph, being a heading, and being mostly links.
-DEFAULT_WEIGHTS = (-3.0, 3.5, 0.3, 0.3, 0.3, 1.5, -3.0)
-# How firmly training holds on to those weights, and the most that looks may say.
-PRIOR_STRENGTH, LOOKS_LIMIT = 20.0, 2.0
-
-# Log-odds from markup.
-IN_SIDE_MATTER, OUTSIDE_MARKED_CONTENT, BESIDE_MARKED_CONTENT, ONLY_LINKS = -12.0, -3.0, -0.5, -2.2
-IN_MARKED_CONTENT = {Role.NONE: 0.0, Role.CONTENT: 1.0, Role.MAIN: 1.5, Role.ARTICLE: 2.5}
-
-# The cost of labelling two adjacent sibling blocks differently, and capacity units per unit of log-odds.
-SMOOTHNESS, UNITS = 1.0, 100
-
-# A container passes this share of its prose on to its parent. That of the first paragraph of this many
-# characters after the title counts this many times.
-PARENT_SHARE, OPENING_LENGTH, OPENING_FACTOR = 0.75, 80, 2
-
-PARAGRAPHS = frozenset(("p", "blockquote", "pre"))
-SENTENCE_ENDS = tuple(".!?…。\"”»")
+DEFAULT_WEIGHTS = Features(
+    constant=-3.0,
+    in_story=3.5,
+    is_title=2.5,
+    doublings=0.15,
+    ends_sentence=0.2,
+    is_paragraph=0.5,
+    is_heading=0.4,
+    links=-1.1,
+    in_landmark=-4.0,
+    in_form=-3.5,
+    in_named_side=-3.5,
+    in_hinted_side=-0.6,
+    in_other_article=-3.5,
+)
+# However large a crawl is, it counts as this many blocks against the default weights, which count as that many.
+CRAWL_STRENGTH, PRIOR_STRENGTH = 200.0, 20.0
+SPOILERS = ({"in_story": 0}, {"in_landmark": 1}, {"in_form": 1}, {"in_named_side": 1}, {"in_other_article": 1})
+
+# The cost of labelling two adjacent sibling blocks differently, and the share of it left if their markup differs.
+SMOOTHNESS, ACROSS_MARKUP = 1.0, 0.25
+# Capacity units per unit of log-odds.
+UNITS = 100
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
@@ -50,7 +55,8 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = DEFAULT_WEIGH
 
     Character references are decoded, white space in a block becomes one blank, and the blocks are joined by
     blanks in page order. Null, empty and articleless pages give the empty text. If two labellings cost the same,
-    the one with less content wins. All rows and other columns stay, repeated and null ones too.
+    the one with less content wins. All rows and other columns stay, repeated and null ones too, so an empty table
+    gives an empty one.
     """
 
     def extract(column: pa.Array) -> pa.Array:
@@ -59,112 +65,61 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = DEFAULT_WEIGH
     return pages.withColumn("text", stepwise(extract, "string")(F.make_valid_utf8("html")))
 
 
-def fit_block_classifier(pages: DataFrame) -> tuple[float, ...]:
-    """Weights for :func:`extract_main_text`, from all blocks that lie in an article or in marked side matter."""
+def fit_block_classifier(pages: DataFrame) -> Features:
+    """Weights for :func:`extract_main_text`, from all pages whose story is marked as an article.
 
-    def tally_looks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[tuple[int, ...]] = Counter()
-        for source in (cell.as_py() for batch in batches for cell in batch["html"]):
-            page = Page(source or "")
-            roles = _inherited_roles(page)
-            for block, looks in zip(page.blocks, _looks(page, roles)):
-                if roles[block.element] in (Role.ARTICLE, Role.SIDE):
-                    seen[roles[block.element] == Role.ARTICLE, *looks] += 1
+    Null and empty pages teach nothing, repeated ones count each time, and a table without any such page, like an
+    empty one, gives the default weights.
+    """
+
+    def tally_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter(case for batch in batches for cell in batch["html"] for case in _lessons(cell.as_py() or ""))
         cases = pa.array([list(map(int, case)) for case in seen], pa.list_(pa.int32()))
         yield pa.record_batch({"case": cases, "blocks": pa.array(seen.values(), pa.int64())})
 
     sources = pages.select(F.make_valid_utf8("html").alias("html"))
-    tallies = sources.mapInArrow(tally_looks, "case array<int>, blocks long")
-    # The looks are a few flags and a logarithm, so there are some hundreds of cases at most.
+    tallies = sources.mapInArrow(tally_blocks, "case array<int>, blocks long")
+    # The features are a dozen flags and a logarithm, so there are some thousands of cases at most.
     counted = sorted(tallies.groupBy("case").sum("blocks").collect())
     cases = np.array([case for case, _ in counted], float).reshape(-1, len(DEFAULT_WEIGHTS) + 1)
     counts = np.array([count for _, count in counted], float)
-    return tuple(fit_dense(cases[:, 1:], cases[:, 0], counts, np.array(DEFAULT_WEIGHTS), PRIOR_STRENGTH).tolist())
+    counts *= CRAWL_STRENGTH / max(counts.sum(), CRAWL_STRENGTH)
+    return Features(*fit_dense(cases[:, 1:], cases[:, 0], counts, np.array(DEFAULT_WEIGHTS), PRIOR_STRENGTH).tolist())
+
+
+def _lessons(source: str) -> Iterator[tuple[float, ...]]:
+    """Label and features of a page's blocks: those of its article are content unless marked otherwise, others aren't.
+
+    A crawl may have no long boilerplate. So each block of the article also serves, with one feature turned against
+    it, as an example of what good looks don't make up for.
+    """
+    outline = Outline(page := Page(source))
+    for number, block in enumerate(outline.features() if page.elements[outline.story].role == Role.ARTICLE else ()):
+        is_content = block.is_title or (block.in_story and not block.links and not any(block.side_marks))
+        yield is_content, *block
+        if is_content and not block.is_title:
+            yield False, *block._replace(**SPOILERS[number % len(SPOILERS)])
 
 
 def main_text(source: str, weights: Sequence[float] = DEFAULT_WEIGHTS) -> str:
     """The main text of one page."""
     page = Page(source)
-    terminals = [round(UNITS * log_odds) for log_odds in _log_odds(page, weights)]
-    is_content = source_side(terminals, _smoothness_edges(page))
-    return " ".join(block.text for block, kept in zip(page.blocks, is_content) if kept)
+    return " ".join(block.text for block, kept in zip(page.blocks, source_side(*flow_network(page, weights))) if kept)
 
 
-def _log_odds(page: Page, weights: Sequence[float]) -> Iterator[float]:
-    roles = _inherited_roles(page)
-    clearest = max({roles[block.element] for block in page.blocks} - {Role.SIDE}, default=Role.NONE)
-    markup = {Role.SIDE: IN_SIDE_MATTER, Role.NONE: OUTSIDE_MARKED_CONTENT, clearest: IN_MARKED_CONTENT[clearest]}
-    for block, looks in zip(page.blocks, _looks(page, roles)):
-        by_looks = max(-LOOKS_LIMIT, min(sumprod(weights, looks), LOOKS_LIMIT))
-        yield by_looks + markup.get(roles[block.element], BESIDE_MARKED_CONTENT) + ONLY_LINKS * (block.link_share > 0.9)
+def flow_network(page: Page, weights: Sequence[float]) -> tuple[list[int], list[tuple[int, int, int]]]:
+    """Each block's capacity from the source, or if negative to the sink, and the edges between blocks."""
+    features, edges, latest_under = Outline(page).features(), [], {}
 
+    def tie(one: int, other: int, closeness: float) -> None:
+        likeness = 1 if features[one].side_marks == features[other].side_marks else ACROSS_MARKUP
+        edges.append((one, other, round(UNITS * SMOOTHNESS * closeness * likeness)))
 
-def _inherited_roles(page: Page) -> list[Role]:
-    """Each element's role given its ancestors: side matter, or else the clearest mark of content above it.
-
-    A class or form that seems to mark side matter doesn't if it wraps the main element, or the title and most of
-    the text. A header is side matter unless it is an article's own, and an article within another is a comment.
-    """
-    elements = page.elements
-    prose = [0.0] * len(elements)
-    for block in page.blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
-    has_main, has_title = [one.role == Role.MAIN for one in elements], [one.name == "h1" for one in elements]
-    for index in range(len(elements) - 1, 0, -1):
-        parent = elements[index].parent
-        prose[parent] += prose[index]
-        has_main[parent] |= has_main[index]
-        has_title[parent] |= has_title[index]
-
-    roles = [Role.NONE]
-    for index, element in enumerate(elements[1:], start=1):
-        role, above = element.role, roles[element.parent]
-        wraps_content = has_main[index] or (has_title[index] and 2 * prose[index] > prose[0])
-        if role == Role.LIKELY_SIDE or role == above == Role.ARTICLE:
-            role = Role.NONE if wraps_content else Role.SIDE
-        elif role == Role.HEADER:
-            role = Role.NONE if above == Role.ARTICLE or (above and has_title[index]) else Role.SIDE
-        roles.append(max(role, above))
-    return roles
-
-
-def _looks(page: Page, roles: list[Role]) -> Iterator[tuple[int, ...]]:
-    """Each block's features, in the order of the weights."""
-    in_container = _in_densest_container(page, roles)
-    for block in page.blocks:
-        name, doublings = page.elements[block.element].name, min((len(block.text) // 8).bit_length(), 6)
-        ends_sentence, is_links = block.text.endswith(SENTENCE_ENDS), block.link_share > 0.5
-        yield 1, in_container[block.element], doublings, ends_sentence, name in PARAGRAPHS, name in HEADINGS, is_links
-
-
-def _in_densest_container(page: Page, roles: list[Role]) -> list[bool]:
-    """Marks the elements under the one that has the most prose in or just below it.
-
-    The place where prose begins after the title counts more, so that long comments don't outweigh an article.
-    """
-    elements, credit = page.elements, [0.0] * len(page.elements)
-    titled, opening = False, None
-    for block in (block for block in page.blocks if roles[block.element] != Role.SIDE):
-        element, prose = elements[block.element], len(block.text) * (1 - block.link_share)
-        holder = element.parent if element.name in PARAGRAPHS or element.name in HEADINGS else block.element
-        if titled and opening is None and element.name in PARAGRAPHS and prose >= OPENING_LENGTH:
-            opening = holder
-        titled |= element.name == "h1"
-        credit[holder] += prose * (OPENING_FACTOR if holder == opening else 1)
-        credit[elements[holder].parent] += PARENT_SHARE * prose
-    densest = credit.index(max(credit))
-    inside = [densest == 0]
-    for index, element in enumerate(elements[1:], start=1):
-        inside.append(index == densest or inside[element.parent])
-    return inside
-
-
-def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
-    latest_under: dict[int, int] = {}
     for index, block in enumerate(page.blocks):
         if index:
-            yield index - 1, index, round(UNITS * SMOOTHNESS * 0.5 ** max(block.distance - 2, 0))
+            tie(index - 1, index, 0.5 ** max(block.distance - 2, 0))
         parent = page.elements[block.element].parent
         if (sibling := latest_under.get(parent, index)) < index - 1:
-            yield sibling, index, round(UNITS * SMOOTHNESS / 2)
+            tie(sibling, index, 0.5)
         latest_under[parent] = index
+    return [round(UNITS * sumprod(weights, block)) for block in features], edges

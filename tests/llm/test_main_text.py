@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from almanac.llm import queries
-from almanac.llm.main_text import DEFAULT_WEIGHTS, extract_main_text, fit_block_classifier, main_text
+from almanac.llm.html_blocks import Page
+from almanac.llm.main_text import DEFAULT_WEIGHTS, extract_main_text, fit_block_classifier, flow_network, main_text
 from almanac.llm.min_cut import source_side
 from tests.llm.samples import prose
 from tests.samples import tuples
@@ -18,37 +19,69 @@ examples = settings(deadline=None, database=None, derandomize=True)
 ONE, TWO, OTHER = prose(1, 60), prose(2, 40), prose(3, 30)
 BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>Short.<p>{TWO}</p>", f"Title {ONE} Short. {TWO}"
 MENU = "<ul>" + '<li><a href="/x">Elsewhere</a>' * 6 + "</ul>"
+ARTICLE, SECOND_RANK = f"<article>{BODY}</article>", BODY.replace("h1>", "h2>")
+PAGE_PARTS = [f"<p>{OTHER}", "<h1>T</h1>", "<p><a href=x>Go</a>", "<li>x", "<div class=ad>", "</div>", "<article>"]
 FRAGMENTS = [*"<>/='\"& a", "<p", "<li>", "</p>", "<a href=", "<svg>", "<!--", "<td>", "</div>", "<div>"]
 nodes = st.integers(0, 6)
 
 
-@examples
-@given(st.lists(st.integers(-9, 9), min_size=7, max_size=7), st.lists(st.tuples(nodes, nodes, st.integers(0, 6))))
-def test_the_cut_is_the_cheapest_labelling_with_the_least_content(terminals, edges):
+def cheapest_labelling(terminals, edges):
     def cost(labels):
         contradicted = sum(abs(terminal) for terminal, label in zip(terminals, labels) if label != (terminal > 0))
         return contradicted + sum(capacity for a, b, capacity in edges if labels[a] != labels[b]), sum(labels)
 
-    assert tuple(source_side(terminals, edges)) == min(itertools.product((False, True), repeat=7), key=cost)
+    return min(itertools.product((False, True), repeat=len(terminals)), key=cost)
+
+
+@examples
+@given(st.lists(st.integers(-9, 9), min_size=7, max_size=7), st.lists(st.tuples(nodes, nodes, st.integers(0, 6))))
+def test_the_cut_is_the_cheapest_labelling_with_the_least_content(terminals, edges):
+    assert tuple(source_side(terminals, edges)) == cheapest_labelling(terminals, edges)
+
+
+LAYOUTS = {
+    "landmarks": f"<header><h1>Site</h1></header><nav>{MENU}</nav>{ARTICLE}<aside><p>{OTHER}</aside><footer>©",
+    "classes": f"<div class=cookie-notice><p>{OTHER}</div><div id=content>{BODY}</div><div id=comments><p>{OTHER * 9}",
+    "nested": f"<main><article>{BODY}<section><article><p>{OTHER}</article></section><form>Reply</form></article>",
+    "inner advert": f"<article><header><h1>Title</header><p>{ONE}<div class=adSlot>{OTHER}</div>Short.<p>{TWO}{MENU}",
+    "no hints": f"<div class=x1>{MENU}</div><div class=x2>{BODY}</div><div class=x3>{MENU}<div>All rights reserved",
+    "wrappers": f"<body class=sidebar><form><div class='has-sidebar'><table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>",
+    "invisible": f"<title>T</title><script>'</p><p>'</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}</p><style>p{{",
+    "long replies": f"<div><div>{BODY}</div></div><div>" + f"<div><b>Someone</b><p>{OTHER}</p></div>" * 6,
+    "bare": BODY,
+    "discussion": f"<article><h1>Title</h1><p>{ONE}<section id=discussion><h2>Short.</h2><p>{TWO}</section></article>",
+    "side effects": f"<article><h1>Title</h1><section id=side-effects><p>{ONE}</section><p>Short.<p>{TWO}</article>",
+    "market share": f"<article><h1>Title</h1><p>{ONE}<h2 id=market-share>Short.</h2><p>{TWO}</article>",
+    "comments open": f"<h1>Site</h1>{MENU}<article class='post comments-open'>{SECOND_RANK}</article>",
+    "post in a div": f"<header><h1>Site</h1></header><div class='post comments-open'>{SECOND_RANK}</div><p>{OTHER}",
+    "sidebar right": f"<div class='layout sidebar-right'><article>{SECOND_RANK}</article><div class=sidebar><p>{OTHER}",
+    "page-wide form": f"<form><nav>{MENU}</nav><article>{SECOND_RANK}</article><div>{OTHER}</div></form>",
+    "linked title": f"<article>{BODY.replace('Title', '<a href=/t>Title</a>')}</article>",
+    "teaser": f"<div>{BODY}</div><article><h3><a href=/t>More</a></h3><p>{OTHER}</p></article>",
+    "teaser first": f"<article><h2>More</h2><p>{OTHER}</p></article><div>{SECOND_RANK}</div>",
+    "sibling comment": f"<main>{ARTICLE}<article><p>{OTHER * 9}</p></article></main>",
+    "unquoted script": f"<article>{BODY}<script src=//cdn.x/lib/>var a=1;</script></article>",
+    "inner comments": f"<article>{BODY}<div class=share-bar>Share</div><section id=comments><h2>Said</h2><p>{OTHER}",
+    "title apart": f"<div>{MENU}</div><div><h1>Title</h1></div><div><div><p>{ONE}<p>Short.<p>{TWO}</div></div>",
+    "marked body": f"<article><h1>Title</h1><div itemprop=articleBody><p>{ONE}<p>Short.<p>{TWO}</div></article>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_only_the_article_is_kept(layout):
+    assert main_text(LAYOUTS[layout]) == TEXT
+
+
+@examples
+@given(st.lists(st.sampled_from(PAGE_PARTS), max_size=9))
+def test_a_page_gets_the_cheapest_of_all_its_labellings(parts):
+    page = Page("".join(parts))
+    labels = cheapest_labelling(*flow_network(page, DEFAULT_WEIGHTS))
+    assert main_text("".join(parts)) == " ".join(block.text for block in itertools.compress(page.blocks, labels))
 
 
-@pytest.mark.parametrize(
-    "page",
-    [
-        f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{BODY}</article><aside><p>{OTHER}</aside><footer>©",
-        f"<div class='cookie-notice'><p>{OTHER}</div><div id=content>{BODY}</div><div id=comments><p>{OTHER * 9}</div>",
-        f"<main><article>{BODY}<section><article><p>{OTHER}</article></section><form>Reply</form></article></main>",
-        f"<article><header><h1>Title</h1></header><p>{ONE}<div class=adSlot>{OTHER}</div>Short.<p>{TWO}{MENU}",
-        f"<div class=x1>{MENU}</div><div class=x2>{BODY}</div><div class=x3>{MENU}<div>All rights reserved</div></div>",
-        f"<body class=sidebar><form><div class='has-sidebar'><table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table></form>",
-        f"<title>T</title><script>'</p><p>'</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}</p><style>p{{}}",
-        f"<div><div>{BODY}</div></div><div>" + f"<div><b>Someone</b><p>{OTHER}</p></div>" * 6,
-        BODY,
-    ],
-    ids=["landmarks", "classes", "nested", "inner advert", "no hints", "wrappers", "invisible", "long replies", "bare"],
-)
-def test_only_the_article_is_kept(page):
-    assert main_text(page) == TEXT
+def test_the_weights_decide_what_markup_counts_for():
+    assert OTHER in main_text(LAYOUTS["inner advert"], DEFAULT_WEIGHTS._replace(in_named_side=-1.0))
 
 
 def test_references_white_space_and_inline_markup():
@@ -87,5 +120,6 @@ def test_the_query_returns_the_articles_and_its_classifier_finds_them_without_ma
     assert dict(tuples(queries.page_texts(spark, data_dir), "page_id", "text")) == wanted
 
     weights = fit_block_classifier(pages)
+    assert {main_text(page, weights) for page in LAYOUTS.values()} == {TEXT}
     unmarked = {n: re.sub(r'(nav|article|footer|div class="ad")>', "div>", page) for n, page in sources.items()}
     assert sum(main_text(page, weights) == wanted[n] for n, page in unmarked.items()) >= 0.85 * len(wanted)
