@@ -23,6 +23,7 @@ from almanac.llm.tasks import share_count, steps
 from almanac.scratch import materialize
 
 POOL_PIECES = 8192
+ROW = "_packed_row"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>"
 
@@ -49,6 +50,7 @@ def cut_documents(docs: DataFrame, length: int = 2048, end_id: int = 0, tokenize
     A document is its BPE ids and then ``end_id``. Only one longer than ``length`` is cut, and only its first
     piece may be shorter. The checksum is taken over little-endian 32-bit ids. A null or empty text is one piece
     of ``end_id``. Repeated rows and null ids give their pieces like any other; other columns are ignored.
+    An empty table has no pieces.
     """
     new_encoder = encoder_factory(docs.sparkSession, tokenizer)
 
@@ -71,25 +73,23 @@ def cut_documents(docs: DataFrame, length: int = 2048, end_id: int = 0, tokenize
 def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset`` on rows that have ``doc_id``, ``piece`` and ``length``.
 
-    Other columns are carried along. Equal lengths are placed in the order of ``doc_id`` and ``piece``, and of
-    equally good sequences the oldest is chosen. Every row is placed, repeated ones too; a null length counts
-    as 0. A piece that no sequence can hold raises ``ValueError``.
+    Other columns are carried along, though not through Python. Equal lengths are placed in the order of ``doc_id``
+    and ``piece``, and of equally good sequences the oldest is chosen. Every row is placed, repeated ones too; a null
+    length counts as 0, and an empty table gives an empty one. A piece that no sequence can hold raises ``ValueError``.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(ROW, F.monotonically_increasing_id()))
     count, longest = pieces.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
     if (_demands(np.array([longest])) > capacity.vector()).any():
         raise ValueError(f"A piece of {longest} tokens exceeds {capacity}")
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    def pack_pool(key: tuple, pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", ROW))])
         sequences, offsets = best_fit(pool["length"].fill_null(0).to_numpy().astype(np.int64), capacity)
-        ids = pool["sequence_id"].to_numpy() + sequences
-        return pool.drop_columns("sequence_id").append_column("sequence_id", [ids]).append_column("offset", [offsets])
+        return pa.table({ROW: pool[ROW], "sequence_id": (key[0].as_py() << 32) + sequences, "offset": offsets})
 
     pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(share_count(count, pool_pieces)))
-    pooled = pieces.withColumn("sequence_id", F.shiftleft(pool, 32))
-    schema = pooled.withColumn("offset", F.lit(None).cast("long")).schema
-    return pooled.groupBy("sequence_id").applyInArrow(pack_pool, schema)
+    pools = pieces.select(ROW, "doc_id", "piece", "length").groupBy(pool)
+    return pieces.join(pools.applyInArrow(pack_pool, f"{ROW} long, sequence_id long, offset long"), ROW).drop(ROW)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

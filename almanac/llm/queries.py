@@ -53,8 +53,8 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_layout(read_table(spark, sf_dir, "documents"))
+    """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum for its ids."""
+    return pack_pieces(cut_documents(read_table(spark, sf_dir, "documents")).drop("token_ids"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,10 +127,5 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     return fit_toxicity_model(read_table(spark, sf_dir, "documents"), labels)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces, each with a checksum in place of its ids, which then needn't be shuffled."""
-    return pack_pieces(cut_documents(docs).drop("token_ids"))
-
-
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -24,6 +24,24 @@ def test_every_capacity_binds_and_the_weights_choose(capacity, lengths, sequence
     assert best_fit(np.array(lengths), capacity)[0].tolist() == sequences
 
 
+@pytest.mark.parametrize("weights", [(1, 0, 0), (1, 0.5, 0.25), (0, 0, 1)])
+def test_placements_equal_trying_every_open_sequence(weights):
+    lengths, limits = np.random.default_rng(0).integers(0, 33, 400), (64, 4, 1024)
+
+    def room_left(held):
+        return [1 - used / limit for used, limit in zip((sum(held), len(held), sum(n * n for n in held)), limits)]
+
+    sequences, wanted = [], []
+    for length in lengths.tolist():
+        rooms = [room_left([*held, length]) for held in sequences]
+        fitting = [(np.dot(weights, np.square(room)), n) for n, room in enumerate(rooms) if min(room) >= 0]
+        sequences += [] if fitting else [[]]
+        _, chosen = min(fitting, default=(0, len(sequences) - 1))
+        wanted.append((chosen, sum(sequences[chosen])))
+        sequences[chosen].append(length)
+    assert list(zip(*best_fit(lengths, Capacity(*limits, weights)))) == wanted
+
+
 def test_sequences_hold_every_token_within_all_capacities(frame, tokenizer):
     texts = [None, "", " a" * 63, " a" * 64, prose(0, 20_000), *(prose(n, n % 25) for n in range(150))]
     rows = [*enumerate(texts), (None, "no id"), (9, texts[9])]
