@@ -9,7 +9,7 @@ searched first, and a query goes on only to the slabs that could still improve o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from almanac.scratch import materialize
 TILE_NUMBERS = 2**20
 BUCKET_VECTORS = 1024
 QUERIES_PER_STEP = 1024
+PAIRED_NUMBERS = 2**16
 # Queries are routed by the greatest lengths of at most this many evenly spaced slabs.
 ROUTING_LENGTHS = 4096
 # Bounds are computed in floating point and widened by this share, so that rounding never prunes a result.
@@ -45,7 +46,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tile_numbers: int =
     matched with its own id, and ties go to the lower id. Integer vectors give exact long scores, any others
     doubles. Rows take no part if the id or vector is null, or a component is null or not finite. Shorter vectors
     are filled up with zeros. A repeated candidate is listed as often as it occurs, and queries that share an
-    id share one list. ``tile_numbers`` only steers the work.
+    id share one list. An empty table on either side gives no rows. ``tile_numbers`` only steers the work.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -132,16 +133,21 @@ def _search_slab(block: pa.Table, slab: pa.Table, k: int) -> pa.Table:
     for first in range(0, len(asked), QUERIES_PER_STEP):
         rows, best = np.arange(first, min(first + QUERIES_PER_STEP, len(asked))), results[0]
         for start in range(0, len(offered), BUCKET_VECTORS):
-            bucket = slice(start, start + BUCKET_VECTORS)
+            bucket = offered[start : start + BUCKET_VECTORS], lengths[start : start + BUCKET_VECTORS]
             rows = rows[_needed_lengths(floors[rows], norms[rows]) <= lengths[start]]
             if not len(rows):
                 break
-            for some, columns in prune_bucket(asked[rows], norms[rows], floors[rows], offered[bucket], lengths[bucket]):
-                some, columns = rows[some], start + columns[np.argsort(ids[start + columns])]
-                scores = inner_products(asked[some], offered[columns])
-                eligible = (scores >= floors[some, None]) & (query_ids[some, None] != ids[columns])
-                row, column = _leading_cells(scores, eligible, k)
-                best = _keep_best(best, (some[row], ids[columns[column]], scores[row, column]), k, floors)
+            cells, (some, columns) = prune_bucket(asked[rows], norms[rows], floors[rows], *bucket)
+            row, column = rows[cells[0]], start + cells[1]
+            scores = paired_products(asked, row, offered, column)
+            good = (scores >= floors[row]) & (query_ids[row] != ids[column])
+            singles = row[good], ids[column[good]], scores[good]
+
+            some, columns = rows[some], start + columns[np.argsort(ids[start + columns])]
+            scores = inner_products(asked[some], offered[columns])
+            eligible = (scores >= floors[some, None]) & (query_ids[some, None] != ids[columns])
+            row, column = _leading_cells(scores, eligible, k)
+            best = _keep_best([best, singles, (some[row], ids[columns[column]], scores[row, column])], k, floors)
         results.append(best)
     rows, found, scores = map(np.concatenate, zip(*results))
     return pa.table({"query_id": query_ids[rows], "vec_id": found, "score": scores})
@@ -149,8 +155,11 @@ def _search_slab(block: pa.Table, slab: pa.Table, k: int) -> pa.Table:
 
 def prune_bucket(
     queries: np.ndarray, norms: np.ndarray, floors: np.ndarray, bucket: np.ndarray, lengths: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Query rows with the bucket rows that may reach their floors, for each kind of pruning. ``lengths`` descend."""
+) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """What may reach the queries' floors in a bucket whose ``lengths`` descend, as query rows and bucket rows.
+
+    Pruning by coordinates leaves single pairs of them, and pruning by length a rectangle.
+    """
     needed = _needed_lengths(floors, norms)
     focus = np.argsort(-np.abs(queries), axis=1)[:, : max(1, queries.shape[1] // 8)]
     heads = np.take_along_axis(queries, focus, axis=1).astype(float)
@@ -167,11 +176,15 @@ def prune_bucket(
         squares += values * values
     bounds = products + tails[rows, None] * np.sqrt(np.maximum(lengths**2 - squares, 0))
     hopeful = bounds + SLACK * norms[rows, None] * lengths >= floors[rows, None]
-    if hopeful.any():
-        yield rows[hopeful.any(axis=1)], np.flatnonzero(hopeful.any(axis=0))
+    (row, column), others = np.nonzero(hopeful), np.flatnonzero(~by_coordinates)
+    return (rows[row], column), (others, np.flatnonzero(lengths >= needed[others].min(initial=np.inf)))
+
 
-    if len(rows := np.flatnonzero(~by_coordinates)):
-        yield rows, np.flatnonzero(lengths >= needed[rows].min())
+def paired_products(queries: np.ndarray, rows: np.ndarray, candidates: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The product of each listed query with the candidate listed beside it, a bounded number at a time."""
+    parts = share_count(len(rows) * queries.shape[1], PAIRED_NUMBERS)
+    pairs = zip(np.array_split(rows, parts), np.array_split(columns, parts))
+    return np.concatenate([np.einsum("nd,nd->n", queries[some], candidates[others]) for some, others in pairs])
 
 
 def inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -198,9 +211,9 @@ def _leading_cells(scores: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np
     return np.unravel_index(np.flatnonzero(eligible), eligible.shape)
 
 
-def _keep_best(best: tuple, fresh: tuple, k: int, floors: np.ndarray) -> tuple:
-    """Merge two sets of query rows, ids and scores down to ``k`` per query, and raise the floors of full lists."""
-    rows, ids, scores = map(np.concatenate, zip(best, fresh))
+def _keep_best(findings: list[tuple], k: int, floors: np.ndarray) -> tuple:
+    """Merge sets of query rows, ids and scores down to ``k`` per query, and raise the floors of full lists."""
+    rows, ids, scores = map(np.concatenate, zip(*findings))
     order = np.lexsort((ids, -scores, rows))
     starts, counts = runs(rows[order])
     kth = order[starts[counts >= k] + k - 1]

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from almanac.llm import duckdb_sql, queries
@@ -42,11 +43,26 @@ def test_empty_tables(frame):
     assert search.top_k(frame(INTEGERS, []), frame(INTEGERS, [(1, [1])]), 3).isEmpty()
 
 
-@pytest.mark.parametrize(("query", "floor", "verified"), [([10.0, 1.0], 80.0, [1]), ([5.0, 5.0], 40.0, [0, 1])])
+@pytest.mark.parametrize(("query", "floor", "verified"), [([10, 1.0], 80.0, [[1], []]), ([5, 5.0], 40.0, [[], [0, 1]])])
 def test_a_high_local_cosine_prunes_by_coordinates_and_a_low_one_by_length(query, floor, verified):
     asked, bucket = np.array([query]), np.array([[0.0, 10.0], [9.0, 0.0], [1.0, 1.0]])
     left = search.prune_bucket(asked, np.hypot(*asked.T), np.array([floor]), bucket, np.hypot(*bucket.T))
-    assert [(rows.tolist(), columns.tolist()) for rows, columns in left] == [([0], verified)]
+    assert [columns.tolist() for _, columns in left] == verified
+
+
+def test_of_peaked_vectors_only_the_surviving_products_are_verified(monkeypatch):
+    chance, verified = np.random.default_rng(3), []
+    vectors = chance.integers(-4, 5, (6000, 32)) + 60 * np.eye(32, dtype=int)[chance.integers(0, 32, 6000)]
+    for name in ("inner_products", "paired_products"):
+        verify = getattr(search, name)
+        monkeypatch.setattr(search, name, lambda *given, verify=verify: verified.append(verify(*given)) or verified[-1])
+    slab = pa.table({"vec_id": range(6000), "embedding": list(vectors), "norm": np.linalg.norm(vectors, axis=1)})
+    found = search._search_slab(slab[:200].append_column("floor", [[-INF] * 200]), slab, 5)
+
+    scores = vectors[:200] @ vectors.T
+    np.fill_diagonal(scores, -(2**31))
+    assert found["vec_id"].to_pylist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    assert sum(products.size for products in verified) < 0.25 * scores.size
 
 
 @pytest.mark.parametrize("largest", [2**6, 2**24, 2**26, 2**29])
@@ -55,6 +71,13 @@ def test_integer_products_are_exact_beyond_what_a_double_holds(largest):
     assert search.inner_products(vectors, vectors).tolist() == (vectors.astype(object) @ vectors.T).tolist()
 
 
+def test_a_product_of_doubles_is_the_same_singly_and_in_a_rectangle():
+    vectors = np.random.default_rng(4).normal(size=(30, 67))
+    rows, columns = np.indices((30, 30)).reshape(2, -1)
+    singly = search.paired_products(vectors, rows, vectors, columns)
+    assert singly.tolist() == search.inner_products(vectors, vectors).ravel().tolist()
+
+
 def test_the_query_equals_its_statement(spark, data_dir):
     found = queries.highest_inner_products(spark, data_dir).toArrow()
     assert difference(found, expected(data_dir, duckdb_sql.HIGHEST_INNER_PRODUCTS)) is None
