@@ -4,10 +4,13 @@ A text's bytes are grouped into phrases, the phrases are named by hashing, and t
 one is left. Phrase borders come from deterministic coin tossing (Cole and Vishkin, 1986; Mehlhorn et al., 1997),
 which looks only at a few neighbours. Equal substrings therefore get equal phrases at every level, except near
 their ends, wherever they stand. A fingerprint is the least names among a text's phrases.
+
+For the same reason a long text can pass through all levels a stretch at a time, with the same result.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -26,6 +29,7 @@ SHORTEST_PHRASE = 8
 # Four tosses take any 64-bit names down to labels below 6.
 TOSSES = 4
 PARSED_BYTES_PER_STEP = 2**17
+HELD_PORTIONS = 64
 
 
 class Phrases(NamedTuple):
@@ -46,7 +50,10 @@ def fingerprint(text: Column | str, size: int = FINGERPRINT_SIZE, shortest: int
 
 
 def with_fingerprints(docs: DataFrame, size: int = FINGERPRINT_SIZE, shortest: int = SHORTEST_PHRASE) -> DataFrame:
-    """Add or replace the :func:`fingerprint` of ``text``. Other columns stay, as do all rows, even repeated ones."""
+    """Add or replace the :func:`fingerprint` of ``text``. Other columns stay, as do all rows, even repeated ones.
+
+    An empty table gives an empty one.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", size, shortest))
 
 
@@ -67,7 +74,7 @@ def phrase_signatures(docs: DataFrame, shortest: int = 64) -> DataFrame:
 
     def list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[step] for batch in batches for step in steps(batch["text"], PARSED_BYTES_PER_STEP)):
-            for level, phrases in enumerate(parse(Ragged.of_bytes(part["text"])), start=1):
+            for level, phrases in parse_in_steps(Ragged.of_bytes(part["text"])):
                 row, start, length, name = (column[phrases.length >= shortest] for column in phrases)
                 columns = [part["doc_id"].take(row), np.full(len(row), level, np.int32), start, length, name.view("i8")]
                 yield pa.record_batch(columns, ["doc_id", "level", "start", "length", "name"])
@@ -76,12 +83,54 @@ def phrase_signatures(docs: DataFrame, shortest: int = 64) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(list_phrases, schema)
 
 
+def parse_in_steps(texts: Ragged, step: int = PARSED_BYTES_PER_STEP) -> Iterator[tuple[int, Phrases]]:
+    """The phrases of :func:`parse` with their level, in portions whose size doesn't grow with a text's length."""
+    is_long = texts.lengths > step
+    short = np.flatnonzero(~is_long)
+    for level, phrases in enumerate(parse(texts.take(short) if is_long.any() else texts), start=1):
+        yield level, phrases._replace(row=short[phrases.row])
+    for row in np.flatnonzero(is_long):
+        levels: defaultdict[int, _Level] = defaultdict(partial(_Level, row))
+        for first in range(0, len(texts[row]), step):
+            names, is_last = texts[row][first : first + step], first + step >= len(texts[row])
+            level, lengths = 0, np.ones(len(names), np.int64)
+            while len(names) and lengths[0] < len(texts[row]):
+                level += 1
+                yield level, (phrases := levels[level].feed(names, lengths, is_last))
+                names, lengths = phrases.name, phrases.length
+
+
+class _Level:
+    """One level of one text's parse. It holds the runs of its unfinished phrase, after the few that decide borders."""
+
+    def __init__(self, row: int):
+        self._row, self._start, self._context = row, 0, 0
+        self._names, self._sizes = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
+
+    def feed(self, names: np.ndarray, lengths: np.ndarray, is_last: bool) -> Phrases:
+        """Take the next symbols of the level below, and return the phrases that they complete."""
+        names, sizes = np.append(self._names, names), np.hstack((self._sizes, (np.ones_like(lengths), lengths)))
+        run_starts = np.flatnonzero(opens_run(names))
+        names, sizes = names[run_starts], np.add.reduceat(sizes, run_starts, axis=1)
+        starts = _phrase_starts(names, np.zeros(1, np.int64))
+        borders = np.concatenate(([self._context], starts[starts > self._context], np.full(int(is_last), len(names))))
+        starts, end = borders[:-1], borders[-1]
+
+        repeats, lengths = sizes[:, :end]
+        named = _name_phrases(names[:end] + (repeats.view(np.uint64) << 32), starts, *_powers_and_inverses(end))
+        lengths = np.add.reduceat(lengths, starts)
+        phrases = Phrases(np.full(len(starts), self._row), self._start + np.cumsum(lengths) - lengths, lengths, named)
+        self._start, self._context = self._start + lengths.sum(), min(end, TOSSES + 1)
+        self._names, self._sizes = names[end - self._context :], sizes[:, end - self._context :]
+        return phrases
+
+
 def parse(texts: Ragged) -> Iterator[Phrases]:
     """The phrases of all texts, level by level. A text drops out after the level at which it is one phrase."""
     rows = np.flatnonzero(texts.lengths)
     names, firsts = texts.values, texts.offsets[rows]
     borders = np.arange(len(names) + 1)
-    powers = _powers(GOLDEN, len(names)), _powers(np.uint64(pow(int(GOLDEN), -1, 2**64)), len(names))
+    powers = _powers_and_inverses(len(names))
     while len(rows):
         # Coin tossing needs neighbours that differ, so a run of one name first becomes a name of its own.
         opens = opens_run(names)
@@ -129,20 +178,26 @@ def _name_phrases(names: np.ndarray, starts: np.ndarray, powers: np.ndarray, inv
     return mix(np.diff(sums[starts], append=sums[-1:]) * inverses[starts])
 
 
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base))
+def _powers_and_inverses(count: int) -> list[np.ndarray]:
+    return [np.cumprod(np.full(count, base)) for base in (GOLDEN, np.uint64(pow(int(GOLDEN), -1, 2**64)))]
 
 
 def _fingerprints(column: pa.Array, size: int, shortest: int) -> pa.Array:
     texts = Ragged.of_bytes(column)
     needed = np.minimum(texts.lengths, shortest)
     keys = [np.flatnonzero(needed == 0) << 32 | 2**31]
-    for phrases in parse(texts):
+    for _, phrases in parse_in_steps(texts):
         chosen = np.flatnonzero(phrases.length >= needed[phrases.row])
         keys.append(phrases.row[chosen] << 32 | (phrases.name[chosen] >> 32).view(np.int64))
+        if len(keys) > HELD_PORTIONS:
+            keys = [_least_keys(keys, len(texts), size).values]
+    least = _least_keys(keys, len(texts), size)
+    return Ragged(((least.values & 2**32 - 1) - 2**31).astype(np.int32), least.offsets).to_lists()
+
 
+def _least_keys(keys: list[np.ndarray], rows: int, size: int) -> Ragged:
+    """Of keys that hold a row above a name, the ``size`` least distinct ones of each row."""
     distinct, _ = tally(np.concatenate(keys))
-    names = Ragged.of_owners(distinct, distinct >> 32, len(texts))
+    names = Ragged.of_owners(distinct, distinct >> 32, rows)
     counts = np.minimum(names.lengths, size)
-    least = (distinct[ranges(names.offsets[:-1], counts)] & 2**32 - 1) - 2**31
-    return Ragged.of_lengths(least.astype(np.int32), counts).to_lists()
+    return Ragged.of_lengths(distinct[ranges(names.offsets[:-1], counts)], counts)

@@ -1,12 +1,14 @@
 import itertools
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from almanac.llm import fingerprints
 from almanac.llm.arrays import GOLDEN, Ragged, mix
-from almanac.llm.fingerprints import fingerprint, likeness, parse, phrase_signatures, with_fingerprints
+from almanac.llm.fingerprints import fingerprint, likeness, parse, parse_in_steps, phrase_signatures, with_fingerprints
 from tests.llm.samples import DOCS, edited, prose
 from tests.samples import tuples
 
@@ -38,6 +40,35 @@ def test_a_batch_is_parsed_as_each_text_would_be_alone(texts):
         assert [level for level in own if level] == list(parse_alone(text.encode()))
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text(max_size=200) | st.text("ab", min_size=40, max_size=300), max_size=3), st.integers(1, 40))
+def test_parsing_in_steps_changes_no_phrase(texts, step):
+    def listed(levels):
+        return sorted((level, *phrase) for level, phrases in levels for phrase in zip(*phrases))
+
+    batch = Ragged.of_bytes(pa.array([*texts, prose(step, 30)], pa.string()))
+    assert listed(parse_in_steps(batch, step)) == listed(enumerate(parse(batch), start=1))
+
+
+def test_fingerprints_are_the_least_names_of_a_plain_parse(frame):
+    def plain(data):
+        names = {name >> 32 for level in parse_alone(data) for length, name in level if length >= min(8, len(data))}
+        return [name - 2**31 for name in sorted(names)[:64]]
+
+    texts = ["é", "short", prose(1, 10), prose(2, 400), prose(3, 25_000)]
+    found = tuples(with_fingerprints(frame(DOCS, enumerate(texts))), "doc_id", "fingerprint")
+    assert found == [(n, plain(text.encode())) for n, text in enumerate(texts)]
+
+
+def test_fifty_megabytes_are_fingerprinted_in_bounded_memory():
+    text = pa.array([np.random.default_rng(0).integers(97, 123, 50_000_000, np.uint8).tobytes()])
+    tracemalloc.start()
+    found = fingerprints._fingerprints(text, 64, 8)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found[0]) == 64 and peak < 30_000_000
+
+
 def test_a_passage_keeps_its_inner_phrases_at_any_offset(frame):
     passage = prose(0, 600)
     openings = ["", "x", prose(1, 7), prose(2, 500)]
