@@ -33,7 +33,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     ``tokenizer`` is the path of its file, which only the calling process reads. A special token's string gives
     its id. Null and empty texts have no ids, and bytes that aren't UTF-8 count as U+FFFD. All rows and other
-    columns stay, repeated and null ones too.
+    columns stay, repeated and null ones too, so an empty table gives an empty one.
     """
     new_encoder = encoder_factory(docs.sparkSession, tokenizer)
 
@@ -49,6 +49,7 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add or replace ``decoded_text``, the text of ``token_ids`` with special tokens spelled out.
 
     Null and unknown ids are skipped, a null list gives the empty text, and broken characters become U+FFFD.
+    All rows stay, so an empty table gives an empty one.
     """
     spellings = Ragged.of_bytes(pa.array(load_vocabulary(tokenizer).spellings, pa.binary()))
 

@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowded_pieces: int = CRO
     ``kept_text``, which also lacks any character that a run cuts through.
 
     Every row is returned once, whatever its ``doc_id``. Repeated rows repeat each other's text. A null or
-    short text loses nothing; null has empty ``kept_bytes`` and a null ``kept_text``.
+    short text loses nothing; null has empty ``kept_bytes`` and a null ``kept_text``. An empty table gives no rows.
     ``crowded_pieces`` only steers the work; see :func:`repeated_spans`.
     """
     row = F.col("row")

@@ -1,7 +1,10 @@
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from almanac.llm import queries
+from almanac.llm import quality, queries
 from almanac.llm.quality import ABSTAIN, BAD, GOOD, LabelModel, score_quality
 from tests.llm.samples import DOCS, prose, words
 from tests.samples import tuples
@@ -19,6 +22,33 @@ def test_the_label_model_finds_accuracies_without_labels():
     assert model.posterior(np.array([[BAD, ABSTAIN, GOOD, GOOD, ABSTAIN]]))[0] < 0.5
 
 
+def test_label_model_and_scorer_equal_plain_versions(frame):
+    votes = np.random.default_rng(2).choice([ABSTAIN, BAD, GOOD, GOOD], (60, 3))
+    good = [0.5 ** row.count(BAD) for row in votes.tolist()]
+
+    def likelihoods(weights, right):
+        def accuracy(column):
+            hits = sum(weight for weight, vote in zip(weights, column) if vote == right)
+            cast = sum(weight for weight, vote in zip(weights, column) if vote != ABSTAIN)
+            return (hits + quality.PRIOR_ACCURACY * quality.PRIOR_VOTES) / (cast + quality.PRIOR_VOTES)
+
+        chances = [{ABSTAIN: 1, BAD: 1 - a, GOOD: 1 - a, right: a} for a in map(accuracy, votes.T.tolist())]
+        return [(sum(weights) + 1) * math.prod(map(dict.get, chances, row)) for row in votes.tolist()]
+
+    for _ in range(quality.EM_STEPS):
+        good = [g / (g + b) for g, b in zip(likelihoods(good, GOOD), likelihoods([1 - g for g in good], BAD))]
+    labels = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert labels.posterior(votes) == pytest.approx(good)
+
+    weights = np.random.default_rng(3).normal(size=2**quality.FEATURE_BITS + 1)
+    texts = [prose(seed, 10 * seed) for seed in range(1, 9)]
+    found = tuples(score_quality(frame(DOCS, enumerate(texts)), quality.QualityModel(labels, weights)))
+    for _, text, score, _ in found:
+        features, values = quality.TextMeasures(pa.array([text])).features()
+        log_odds = weights[-1] + sum(weights[feature] * value for feature, value in zip(features.values, values))
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_the_scores_agree_with_labels_that_they_never_saw(spark, data_dir):
     judged = queries.quality_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     kept_shares = dict(judged.selectExpr("quality", "int(keep)").groupBy("quality").avg("keep").collect())
