@@ -15,17 +15,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from almanac.llm.arrays import Ragged, opens_run, ranges
+from almanac.llm.arrays import Ragged, opens_run, ranges, runs
 
 # No UTF-8 text holds this byte. It opens the labels that a transducer writes, which so sort after every word.
 OUTPUT_MARK = b"\xff"
+LOW_HALF = 2**32 - 1
 
 
 def spell(*columns: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct words of binary columns in byte order, and each column as labels: positions in that alphabet."""
     encoded = pa.concat_arrays(columns).dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
-    ranks = np.empty(len(order), np.int64)
+    ranks = np.empty(len(order), np.int32)
     ranks[order] = np.arange(len(order))
     ends = np.cumsum([len(column) for column in columns])
     return encoded.dictionary.take(order), np.split(ranks[encoded.indices.to_numpy()], ends[:-1])
@@ -33,10 +34,9 @@ def spell(*columns: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
 
 @dataclass(frozen=True)
 class Layer:
-    """The states at one depth of a prefix tree, sorted by the state that they come from and their arc's label."""
+    """The states at one depth of a prefix tree, sorted by their arcs: 32 bits each for the parent and the label."""
 
-    parents: np.ndarray
-    labels: np.ndarray
+    arcs: np.ndarray
     weights: np.ndarray
 
 
@@ -56,22 +56,26 @@ class PrefixTree:
             states[going] = tree.extend(states[going], labels[going], (weights * (lengths == depth))[going])
         return tree
 
-    def extend(self, states: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Add a layer: sort the arcs that leave ``states``, merge equal ones, and return the state each leads to."""
+    def extend(self, states: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """Add a layer: sort the arcs that leave ``states``, merge equal ones, and return the state each leads to.
+
+        Without ``weights``, every arc counts once.
+        """
         arcs = states << 32 | labels
         order = np.argsort(arcs)
         arcs = arcs[order]
-        is_new = opens_run(arcs)
-        starts, reached = np.flatnonzero(is_new), np.empty(len(arcs), np.int64)
-        reached[order] = np.cumsum(is_new) - 1
-        self.layers.append(Layer(arcs[starts] >> 32, arcs[starts] & 2**32 - 1, np.add.reduceat(weights[order], starts)))
+        starts, counts = runs(arcs)
+        arcs, reached = arcs[starts], np.empty(len(order), np.int64)
+        reached[order] = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
+        sums = counts if weights is None else np.add.reduceat(weights[order], starts, dtype=np.int64)
+        self.layers.append(Layer(arcs, sums))
         return reached
 
     def paths(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length, the accepted sequences as rows of labels, and their weights."""
         paths = np.zeros((1, 0), np.int64)
         for layer in self.layers:
-            paths = np.column_stack((paths[layer.parents], layer.labels))
+            paths = np.column_stack((paths[layer.arcs >> 32], layer.arcs & LOW_HALF))
             yield paths[layer.weights > 0], layer.weights[layer.weights > 0]
 
     def minimal(self, least: int = 1) -> Automaton:
@@ -86,11 +90,11 @@ class PrefixTree:
         bounds, at, on_path = [], np.zeros(len(splitters), np.int64), np.ones(len(splitters), bool)
         for depth, layer in enumerate(self.layers):
             on_path &= splitters.lengths > depth
-            wanted, arcs = at << 32, layer.parents << 32 | layer.labels
+            wanted = at << 32
             wanted[on_path] |= splitters.values[splitters.offsets[:-1][on_path] + depth]
-            at = np.searchsorted(arcs, wanted)
-            on_path &= np.append(arcs, -1)[at] == wanted
-            bounds.append([0, *at.tolist(), len(arcs)])
+            at = np.searchsorted(layer.arcs, wanted)
+            on_path &= np.searchsorted(layer.arcs, wanted, "right") > at
+            bounds.append([0, *at.tolist(), len(layer.arcs)])
         for number, (firsts, stops) in enumerate(pairwise(zip(*bounds))):
             own = [low + np.flatnonzero(one.weights[low:high]) for one, low, high in zip(self.layers, firsts, stops)]
             if any(map(len, own)):
@@ -98,7 +102,7 @@ class PrefixTree:
 
     def _minimal(self, accepted: list[np.ndarray]) -> Automaton:
         """Register, from the deepest layer up, the ``accepted`` states of each layer and those that lead to them."""
-        root = Layer(*np.zeros((3, 1), np.int64))
+        root = Layer(*np.zeros((2, 1), np.int64))
         sources = labels = targets = np.zeros(0, np.int64)
         registered, count = [], 0
         for layer, finals in reversed([(root, np.zeros(1, np.int64)), *zip(self.layers, accepted)]):
@@ -111,7 +115,7 @@ class PrefixTree:
             sizes = 8 * (1 + np.diff(firsts, append=len(sources)))
             signatures = Ragged.of_lengths(np.insert(labels << 32 | targets, firsts, weights).view(np.uint8), sizes)
             register = signatures.to_binary().dictionary_encode()
-            sources, labels = layer.parents[states], layer.labels[states]
+            sources, labels = layer.arcs[states] >> 32, layer.arcs[states] & LOW_HALF
             targets = count + register.indices.to_numpy().astype(np.int64)
             registered.append(register.dictionary)
             count += len(register.dictionary)
@@ -121,7 +125,7 @@ class PrefixTree:
         arcs = np.delete(numbers, heads)
         used, labels = np.unique(arcs >> 32, return_inverse=True)
         degrees = signatures.lengths // 8 - 1
-        return Automaton(self.alphabet.take(used), numbers[heads], degrees, labels, arcs & 2**32 - 1)
+        return Automaton(self.alphabet.take(used), numbers[heads], degrees, labels, arcs & LOW_HALF)
 
 
 @dataclass(frozen=True)
@@ -137,14 +141,14 @@ class Automaton:
     def to_bytes(self) -> bytes:
         """The form in which an automaton passes from one task of a job to the next."""
         words = Ragged.of_bytes(self.alphabet)
-        arrays = (words.values, words.lengths, self.weights, self.degrees, self.labels, self.targets)
-        plain = pickle.dumps([array.astype(np.min_scalar_type(array.max(initial=0))) for array in arrays])
+        arrays = (words.lengths, self.weights, self.degrees, self.labels, self.targets)
+        narrow = (array.astype(np.min_scalar_type(-1 - int(array.max(initial=0)))) for array in arrays)
+        plain = pickle.dumps([words.values, *narrow])
         return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> Automaton:
-        letters, *arrays = pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"))
-        lengths, *arrays = (array.astype(np.int64) for array in arrays)
+        letters, lengths, *arrays = pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"))
         return cls(Ragged.of_lengths(letters, lengths).to_binary(), *arrays)
 
     def arcs_from(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,13 +163,14 @@ def union(automata: Sequence[Automaton], more_words: pa.Array) -> tuple[PrefixTr
     The automata are walked side by side: a state of the sum stands for the states that its prefix reaches in each.
     """
     alphabet, (more_labels, *spellings) = spell(more_words, *(one.alphabet for one in automata))
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum([len(one.weights) for one in automata])
     together = Automaton(
         alphabet,
         np.concatenate([one.weights for one in automata]),
         np.concatenate([one.degrees for one in automata]),
         np.concatenate([spelling[one.labels] for one, spelling in zip(automata, spellings)]),
-        np.concatenate([one.targets + end - len(one.weights) for one, end in zip(automata, ends)]),
+        np.concatenate([one.targets + np.int32(end - len(one.weights)) for one, end in zip(automata, ends)]),
     )
     tree, members, states = PrefixTree(alphabet), ends - 1, np.zeros(len(ends), np.int64)
     while together.degrees[members].any():
@@ -191,8 +196,8 @@ def compose(transducer: Automaton, counts: Automaton) -> Iterator[tuple[np.ndarr
         labels, theirs = transducer.labels[arcs], theirs[pair]
         paths = np.column_stack((paths[pair], labels))
         if (complete := writes[labels] & (counts.weights[theirs] > 0)).any():
-            yield paths[complete], counts.weights[theirs[complete]]
-        wanted = theirs << 32 | translated[labels]
+            yield paths[complete], counts.weights[theirs[complete]].astype(np.int64)
+        wanted = theirs.astype(np.int64) << 32 | translated[labels]
         at = np.searchsorted(known, wanted)
         going = np.append(known, -2)[at] == wanted
         ours, theirs, paths = transducer.targets[arcs[going]], counts.targets[at[going]], paths[going]

@@ -33,7 +33,7 @@ UNKNOWN_LANGUAGE = "und"
 
 # What a byte does in a text: nothing, end a word, or end a piece, which no phrase crosses.
 ENDS_WORD, ENDS_PIECE = 1, 2
-BYTE_ROLES = np.array([ENDS_PIECE * (byte in b".,;:!?\n\v\f\r") + (byte in b" \t") for byte in range(256)], np.uint8)
+BYTE_ROLES = bytes(ENDS_PIECE * (byte in b".,;:!?\n\v\f\r") + ENDS_WORD * (byte in b" \t") for byte in range(256))
 
 SAMPLES_PER_RANGE, SAMPLE_BYTES = 32, 48
 NO_WORDS = pa.array([], pa.binary())
@@ -49,7 +49,7 @@ TreeMaker = Callable[[pa.RecordBatch, pa.Array], Iterable[tuple[PrefixTree, np.n
 class Sizes:
     """How the work is divided, which changes no result. A shard, and a range, stands for ``shard_bytes`` of text."""
 
-    shard_bytes: int = 6 * 2**20
+    shard_bytes: int = 5 * 2**20
     fan_out: int = 256
 
 
@@ -152,31 +152,38 @@ def count_shards(
     rows: pa.RecordBatch, more_words: pa.Array, max_words: int, shard_bytes: int
 ) -> Iterator[tuple[PrefixTree, np.ndarray]]:
     """The n-gram counts of ``lang`` and ``text``, one tree per shard. A long text is dealt over several."""
+    shard_words = share_count(shard_bytes, 5)
     for part in (rows[step] for step in steps(rows["text"], shard_bytes)):
         words, owners, opens_piece = _read_words(Ragged.of_bytes(part["text"]))
-        shard_words = share_count(shard_bytes, 4)
         for first in range(0, len(words), shard_words):
-            own = words[first : first + shard_words + max_words - 1]
-            alphabet, (labels, languages, more_labels) = spell(own, part["lang"].cast(pa.binary()), more_words)
-            tree, at = PrefixTree(alphabet), np.arange(min(shard_words, len(own)))
-            states = tree.extend(np.zeros_like(at), languages[owners[first + at]], np.ones_like(at))
-            for _ in range(max_words):
-                states = tree.extend(states, labels[at], np.ones_like(at))
-                going = ~opens_piece[first + at + 1]
-                states, at = states[going], at[going] + 1
-            yield tree, more_labels
+            spelt = words[first : first + shard_words + max_words - 1], part["lang"].cast(pa.binary()), more_words
+            yield _count_n_grams(spelt, owners[first : first + shard_words], opens_piece[first:], max_words)
+
+
+def _count_n_grams(
+    spelt: tuple[pa.Array, pa.Array, pa.Array], owners: np.ndarray, opens_piece: np.ndarray, max_words: int
+) -> tuple[PrefixTree, np.ndarray]:
+    """Grow a tree, a word at a time, from the n-grams that begin at the words whose ``owners`` are given."""
+    alphabet, (labels, languages, more_labels) = spell(*spelt)
+    tree, at = PrefixTree(alphabet), np.arange(len(owners), dtype=np.int32)
+    states = tree.extend(np.zeros(len(at), np.int64), languages[owners])
+    for _ in range(max_words):
+        states = tree.extend(states, labels[at])
+        going = ~opens_piece[at + 1]
+        states, at = states[going], at[going] + 1
+    return tree, more_labels
 
 
 def _read_words(texts: Ragged) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The lower-cased words, the text of each, and whether each, and the end after them all, opens a piece."""
-    roles = BYTE_ROLES[texts.values]
+    roles = np.frombuffer(texts.values.tobytes().translate(BYTE_ROLES), np.uint8)
     found = find_words(texts, roles == 0)
     letters = texts.values[roles == 0]
     letters |= between(letters, "A", "Z").view(np.uint8) << 5
     opens_piece = np.zeros(len(found.starts) + 1, bool)
     opens_piece[np.searchsorted(found.starts, np.flatnonzero(roles == ENDS_PIECE))] = True
     opens_piece[found.offsets] = True
-    owners = Ragged(found.starts, found.offsets).owners
+    owners = Ragged(found.starts, found.offsets).owners.astype(np.int32)
     return Ragged.of_lengths(letters, found.lengths).to_binary(), owners, opens_piece
 
 
@@ -185,8 +192,12 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     bounds = splitters.sort_by("opens")["splitter"].combine_chunks()
     for tree, labels in trees_with(bounds.flatten()):
-        pieces = dict(tree.cut(Ragged.of_lengths(labels, bounds.value_lengths().to_numpy())))
-        packed = pa.array([piece.to_bytes() for piece in pieces.values()], pa.binary())
+        cuts = Ragged.of_lengths(labels, bounds.value_lengths().to_numpy())
+        pieces = {number: piece.to_bytes() for number, piece in tree.cut(cuts)}
+        # Otherwise this tree, and Arrow's spare memory, would still be held while the next one grows.
+        del tree, labels, cuts
+        pa.default_memory_pool().release_unused()
+        packed = pa.array(pieces.values(), pa.binary())
         yield pa.record_batch({"range": first_range + np.array(list(pieces), np.int64), "automaton": packed})
 
 
