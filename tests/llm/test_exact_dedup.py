@@ -42,7 +42,7 @@ def test_the_query_equals_grouping_by_text(spark, data_dir):
 
 
 @pytest.mark.parametrize("colliding", [False, True])
-def test_groups_are_whole_across_ranges_and_batches_even_if_all_checksums_collide(spark, frame, monkeypatch, colliding):
+def test_groups_are_whole_across_ranges_and_batches_even_if_checksums_collide(spark, frame, monkeypatch, colliding):
     if colliding:
         monkeypatch.setattr(exact_dedup, "_checksum", lambda content: F.length(content) * 0)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
