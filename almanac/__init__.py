@@ -1,3 +1,3 @@
 """Weather, market-price and place data jobs for Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

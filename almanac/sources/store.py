@@ -76,8 +76,11 @@ class Run:
 
     def load_once(self, stage: str, spec: TableSpec, load: Callable[[StoredTable], dict[str, Any]]) -> dict[str, Any]:
         """:meth:`once` for a stage that makes one change to a table, which a stop before its record must not repeat."""
-        runs = self.store.folder / "runs"
-        label = Label(f"{self._name}/{_folder_name(stage)}", lambda name: bool((runs / f"{name}.json").read_note()))
+
+        def is_recorded(name: str) -> bool:
+            return (self.store.folder / "runs" / f"{name}.json").read_note() is not None
+
+        label = Label(f"{self._name}/{_folder_name(stage)}", is_recorded)
         return self.once(stage, lambda: load(self.store.table(spec, label).create()))
 
     def setting(self, name: str, given: object | None, default: object) -> str:

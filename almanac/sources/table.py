@@ -122,7 +122,7 @@ class StoredTable:
         """
         key = self.spec.key
         batch = conform(batch, {name: self.spec.schema.get(name, kind) for name, kind in batch.dtypes})
-        keyed, loose = Gauge(batch.where(merge.has_key(key))), Gauge(batch.where(~merge.has_key(key)))
+        keyed, loose = self._gauged(batch)
         rows, tallies = last_per_key(keyed.rows, key, order).unionByName(loose.rows), []
         if record or self.is_loaded():
             rows = (record or materialize)(self._changes(materialize(rows), ignoring))
@@ -181,6 +181,10 @@ class StoredTable:
     @_change
     def insert_ignore(self, batch: DataFrame, order: Sequence[str] = ()) -> int:
         """Append the first row of each new key and return the number of rows submitted."""
+        if not self.is_loaded():
+            keyed, loose = self._gauged(batch)
+            firsts = first_per_key(keyed.rows, self.spec.key, order) if order else keyed.rows
+            return self._commit(firsts.unionByName(loose.rows), [], lambda _: keyed.count + loose.count)
         with kept(batch) as rows:
             per_part = self._rows_per_part(rows)
             if submitted := sum(per_part.values()):
@@ -209,6 +213,11 @@ class StoredTable:
         self._files.commit(staged, parts, facts)
         return outcome
 
+    def _gauged(self, batch: DataFrame) -> tuple[Gauge, Gauge]:
+        """The rows with and without their whole key, to be counted by the write that takes them."""
+        is_keyed = merge.has_key(self.spec.key)
+        return Gauge(batch.where(is_keyed)), Gauge(batch.where(~is_keyed))
+
     def _changes(self, winners: DataFrame, ignoring: Sequence[str]) -> DataFrame:
         key, files = self.spec.key, self._files
         values = [name for name in self.spec.schema if name in winners.columns and name not in (*key, *ignoring)]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from almanac.operators.frames import Gauge, conform, no_rows
 from almanac.schemas import TableSpec, ddl, quoted
+from almanac.scratch import NO_SUCCESS_MARKER
 from almanac.session import run_together
 from almanac.sources.catalog_entries import passing_table, register_folder
 from almanac.sources.filesystem import Location, OwnFolder
@@ -188,7 +189,7 @@ class TableFiles:
             rows = rows.sortWithinPartitions(self.part_column, *map(quoted, self.spec.key))
         else:
             rows = rows.drop(self.part_column)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwriting)
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwriting, **NO_SUCCESS_MARKER)
         if not self.spec.buckets:
             writer.parquet(root.path, partitionBy=self._partitions)
             return

@@ -37,13 +37,14 @@ def share_views(
 
 
 def read_view(spark: SparkSession, name: str, namespace: str = "default") -> DataFrame:
-    """A shared view as of now. Spark remembers a table's files per session, so the namespace's are looked up anew.
+    """A shared view as of now. Spark remembers a table's files per session, so they are looked up anew.
 
     A session from :func:`almanac.session.build_session` remembers none, and can simply select from the views.
     """
-    for table in spark.sql(f"SHOW TABLES IN {namespace}").collect():
-        if not table.isTemporary and table.tableName not in (LATEST, QUALITY):
-            spark.catalog.refreshTable(f"{namespace}.{quoted(table.tableName)}")
+    for table in spark.sql(f"SHOW TABLES IN {namespace} LIKE '{COORDINATES.name}|{HOURLY_FORECASTS.name}*'").collect():
+        if not table.isTemporary:
+            spark.catalog.refreshTable(f"{namespace}.{table.tableName}")
+    spark.catalog.refreshTable(f"{namespace}.{name}")
     return spark.table(f"{namespace}.{name}")
 
 

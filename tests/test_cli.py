@@ -9,6 +9,7 @@ from almanac.catalog import QUERIES
 from almanac.cli import main
 from almanac.plans import feed_landing
 from almanac.session import session_settings
+from almanac.sources.catalog_entries import passing_namespace
 from almanac.sources.database_table import DatabaseTable
 from almanac.sources.jdbc import Database
 from almanac.tables import PRODUCT_PRICES
@@ -64,6 +65,13 @@ def test_only_new_or_edited_files_are_landed(command, tmp_path):
     assert landed == [1, 0, 1]
 
 
+def test_dictionary_files_are_loaded_from_a_path_and_views_are_shared(spark, command, tmp_path):
+    (file := tmp_path / "dictionary.csv").write_text('id\nM1,"two\nlines"\n,no id\nM2')
+    assert command("dictionary", file) == {"mapping_list": 2}
+    with passing_namespace(spark) as namespace:
+        assert all(spark.table(view).isEmpty() for view in command("share", "--namespace", namespace)["views"])
+
+
 def test_saved_payloads_are_landed_loaded_and_open_to_sql(command, tmp_path):
     file = tmp_path / "saved.JSON"
     file.write_text(station_payload(0, {"2024-03-09 07:00:00": 27.5})["body"])
@@ -96,6 +104,7 @@ def test_prices_go_from_the_warehouse_database_to_the_serving_database(spark, co
         assert command("publish", "products_price") == {"rows_submitted": 1, "rows_written": 1, "refused": False}
         assert command("publish", "products_price", "--rule", "insert")["refused"]
         assert command("copy", "--facts", "fact_daily_prices") == {"fact_daily_prices": 2}
+        assert command("extract", "dim_units", "--where", "id = 'U1'", "--to", "kg", "--to-database") == {"kg": 1}
     assert [submitted[name] for name in ("dim_units", "fact_daily_prices", "daily_product_prices")] == [1, 1, 1]
     served = DatabaseTable(spark, serving, PRODUCT_PRICES).read()
     assert tuples(served, "id", "date", "price_min") == [(1, datetime(2024, 3, 8), 2.0)]
