@@ -17,7 +17,7 @@ from almanac.operators.lookup import attach
 from almanac.schemas import LOCAL_ZONE, TableSpec, typed
 from almanac.scratch import materialize, scratch_scope
 from almanac.sources.store import Store
-from almanac.sources.table import StoredTable
+from almanac.sources.table import Label, StoredTable
 from almanac.streaming.runner import start_stream
 from almanac.weather.observations import OBSERVATION_KEY, STATION, parse_deliveries, timed_observations
 
@@ -52,8 +52,10 @@ def watch_station_sessions(
         reported = materialize(timed_observations(parse_deliveries(batch, zone)).select(*OBSERVATION_KEY).distinct())
         new_times = materialize(reported.join(times.read_around(reported), list(OBSERVATION_KEY), "left_anti"))
         # A batch that comes again before its times were stored finds them new, and the label then skips it.
+        # Earlier batches are all in the checkpoint by now.
         stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sessions = store.table(STATION_SESSIONS, label=f"{stream_id}/{batch_id}").create()
+        label = Label(f"{stream_id}/{batch_id}", is_recorded=lambda earlier_batch: True)
+        sessions = store.table(STATION_SESSIONS, label).create()
         _add_times(sessions, new_times, max_silence)
         times.append(new_times)
 
