@@ -3,10 +3,14 @@
 The documents are dealt into blocks of bounded size. Each block tallies its own keys and sends one array to
 every key bucket; each bucket adds the tallies up and answers with only the keys that occur more than once.
 A key that a third of all documents hold thus costs one entry per block, and the texts are shuffled once.
+
+No sender addresses more than ``FAN_OUT`` receivers. Where there are more buckets, the tallies are added up in
+levels, by teams that each serve a span of buckets and some of the senders, and the answers go back the same way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -19,8 +23,9 @@ from almanac.llm.tasks import share_count
 
 BLOCK_BYTES = 4 * 2**20
 BLOCKS_PER_CORE = 4
+FAN_OUT = 1024
 
-TALLIES = "block long, bucket long, keys array<int>, counts array<long>"
+TALLIES = "sender long, bucket long, keys array<int>, counts array<long>"
 
 CountOf = Callable[[np.ndarray], np.ndarray]
 
@@ -39,47 +44,76 @@ def apply_with_corpus_counts(
     """
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0]
     shares = max(share_count(total, BLOCK_BYTES), BLOCKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
+    levels = math.ceil(math.log(shares, FAN_OUT))
+    spans = [math.ceil(shares ** (1 / levels)) ** level for level in reversed(range(levels))]
 
     def shorten(keys: np.ndarray) -> np.ndarray:
         return (keys % np.uint64(shares << 32)).astype(np.int64)
 
     def tally_block(key: tuple, block: pa.Table) -> pa.Table:
         keys, counts = tally(shorten(keys_of(block)))
-        return _pack(np.full(len(keys), key[0].as_py()), keys, counts)
+        return _pack(np.full(len(keys), key[0].as_py()), keys, counts, spans[0])
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, repeated, counts = _unpack(answers)
-        counts_then_one = np.append(counts, 1)
-        return finish(block, lambda keys: counts_then_one[positions_in(repeated, shorten(keys))])
+        count_of = _look_up(answers, spans[0])
+        return finish(block, lambda keys: count_of(shorten(keys)))
 
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)))
-    tallies = blocks.groupBy("block").applyInArrow(tally_block, TALLIES)
-    answers = tallies.groupBy("bucket").applyInArrow(_add_up, TALLIES)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish_block, schema)
+    answers = _answers(blocks.groupBy("block").applyInArrow(tally_block, TALLIES), *spans)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(finish_block, schema)
+
+
+def _answers(tallies: DataFrame, span: int, *finer: int) -> DataFrame:
+    """For each sender, the totals of its keys that repeat. A ``bucket`` here stands for ``span`` final ones."""
+
+    def add_up(received: pa.Table) -> pa.Table:
+        senders, keys, counts = _unpack(received, span)
+        distinct = pa.array(keys).dictionary_encode().indices.to_numpy()
+        return _pack_repeated(senders, keys, np.bincount(distinct, counts).astype(np.int64)[distinct], span)
+
+    def pass_on(team: tuple, received: pa.Table) -> pa.Table:
+        _, keys, counts = _unpack(received, span)
+        keys, places = np.unique(keys, return_inverse=True)
+        return _pack(np.full(len(keys), team[0].as_py()), keys, np.bincount(places, counts).astype(np.int64), finer[0])
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        senders, keys, _ = _unpack(received, span)
+        return _pack_repeated(senders, keys, _look_up(answers, finer[0])(keys), span)
+
+    if not finer:
+        return tallies.groupBy("bucket").applyInArrow(add_up, TALLIES)
+    teams = tallies.selectExpr("*", f"bucket * {span} + sender % {span} AS team")
+    answers = _answers(teams.groupBy("team").applyInArrow(pass_on, TALLIES), *finer)
+    return teams.groupBy("team").cogroup(answers.groupBy("sender")).applyInArrow(pass_back, TALLIES)
+
+
+def _look_up(answers: pa.Table, span: int) -> CountOf:
+    _, repeated, counts = _unpack(answers, span)
+    counts_then_one = np.append(counts, 1)
+    return lambda keys: counts_then_one[positions_in(repeated, keys)]
 
 
-def _add_up(tallies: pa.Table) -> pa.Table:
-    blocks, keys, counts = _unpack(tallies)
-    distinct = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(distinct, counts).astype(np.int64)[distinct]
+def _pack_repeated(senders: np.ndarray, keys: np.ndarray, totals: np.ndarray, span: int) -> pa.Table:
     repeated = totals > 1
-    return _pack(blocks[repeated], keys[repeated], totals[repeated])
+    return _pack(senders[repeated], keys[repeated], totals[repeated], span)
 
 
-def _pack(blocks: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row for each run of entries that agree in block and bucket."""
-    starts, lengths = runs(blocks, keys >> 32)
+def _pack(senders: np.ndarray, keys: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """One row for each run of entries that agree in sender and bucket. A final bucket implies half of a key."""
+    buckets = (keys >> 32) // span
+    starts, lengths = runs(senders, buckets)
+    halves = (keys.astype(np.int32), lengths) if span == 1 else (keys.view(np.int32), 2 * lengths)
     return pa.table(
         {
-            "block": blocks[starts],
-            "bucket": keys[starts] >> 32,
-            "keys": Ragged.of_lengths(keys.astype(np.int32), lengths).to_lists(),
+            "sender": senders[starts],
+            "bucket": buckets[starts],
+            "keys": Ragged.of_lengths(*halves).to_lists(),
             "counts": Ragged.of_lengths(counts, lengths).to_lists(),
         }
     )
 
 
-def _unpack(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = Ragged.of_lists(tallies["keys"])
-    blocks, buckets = (np.repeat(tallies[name].to_numpy(), keys.lengths) for name in ("block", "bucket"))
-    return blocks, buckets << 32 | keys.values.view(np.uint32), Ragged.of_lists(tallies["counts"]).values
+def _unpack(tallies: pa.Table, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    halves, counts = Ragged.of_lists(tallies["keys"]).values, Ragged.of_lists(tallies["counts"])
+    senders, buckets = (np.repeat(tallies[name].to_numpy(), counts.lengths) for name in ("sender", "bucket"))
+    return senders, buckets << 32 | halves.view(np.uint32) if span == 1 else halves.view(np.int64), counts.values

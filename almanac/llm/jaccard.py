@@ -2,10 +2,13 @@
 
 1. With shingles ordered by their frequency in the corpus, two similar sets share one of their rarest few.
    Sets that such shingles connect form a *neighbourhood*; most documents belong to none and are done.
-2. Equal sets are reduced to one. A neighbourhood is sorted by set size and cut into *bands* of bounded
-   weight, and every two bands whose sizes allow a link form a *tile*, which one task examines.
+2. Equal sets are reduced to one. A neighbourhood is sorted by set size and cut into *bands* of bounded weight.
+   The sets of two bands that share one of their rarest shingles with the other band form a *tile*, if their sizes
+   allow a link, and one task examines it.
 3. In a tile, the bits in which two hashed bitmaps differ bound the overlap from above (Sandes et al., 2020).
    The pairs that remain are settled by intersecting their sorted arrays.
+4. A large group of near copies needs no tiles: the sets that lie close to its consensus all link with each other,
+   by the triangle inequality.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -19,10 +22,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.llm.arrays import GOLDEN, Ragged, mix, opens_run, ranges
+from almanac.llm.arrays import GOLDEN, Ragged, mix, opens_run, ranges, tally
 from almanac.llm.corpus_counts import CountOf, apply_with_corpus_counts
 from almanac.llm.tasks import cut_lineage
 from almanac.llm.words import between, find_words, is_ascii_space
@@ -35,6 +38,9 @@ from almanac.scratch import materialize
 BAND_SETS = 512
 BAND_SHINGLES = 2**20
 BITS_PER_SHINGLE = 4
+# Up to this many bands, examining all tiles of a neighbourhood costs less than finding out which are needed.
+NARROW_BANDS = 8
+CONSENSUS_SETS = 64
 
 PROFILES = "doc_id long, row_key string, n_shingles long, set_key binary, shingles array<long>, rarest array<long>"
 PAIRS = "left_id long, right_id long, overlap long, similarity double"
@@ -49,7 +55,8 @@ class JaccardJoin:
     their sets is at least ``threshold`` times the union. A null or wordless text links with nothing.
 
     Each row is a document of its own, so repeated rows link with each other. A row with a null ``doc_id``
-    links like any other but never names a class. ``band_sets`` only steers the work.
+    links like any other but never names a class. An empty table gives empty results. ``band_sets`` only steers the
+    work.
     """
 
     def __init__(self, docs: DataFrame, words: int = 5, threshold: float = 0.8, band_sets: int = BAND_SETS) -> None:
@@ -72,6 +79,9 @@ class JaccardJoin:
         )
         self._sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
         self._members = self._banded(self._neighbourhoods().withColumn("settled", F.lit(False)))
+        bands = self._members.groupBy("neighbourhood").agg(F.count_distinct("band").alias("bands"))
+        self._wide = materialize(bands.where(F.col("bands") > NARROW_BANDS).drop("bands"))
+        self._has_wide = not self._wide.isEmpty()
 
     def membership(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``representative_id``, the lowest id among documents with an equal set."""
@@ -80,7 +90,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives, once: ``left_id``, ``right_id``, ``overlap``, ``similarity``."""
-        return self._examine(self._members, self._possible_tiles, _list_pairs, PAIRS)
+        return self._examine(self._members, self._possible_seats, _list_pairs, PAIRS)
 
     def classes(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to."""
@@ -89,9 +99,10 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """The columns of :meth:`classes` and ``n_links``, the number of other documents that each links with.
 
-        This examines every tile, but a tile returns one row per set however many of its pairs link.
+        A tile returns one row per set however many of its pairs link, and a clique is counted as a whole.
         """
-        links = materialize(self._examine(self._members, self._possible_tiles, _span_tile, SPANNING_LINKS))
+        members, cliques = self._with_cliques()
+        links = materialize(stack([self._examine(members, self._possible_seats, _span_tile, SPANNING_LINKS), *cliques]))
         sets = self._by_set(connected_components(links.drop("partners")), links.drop("root"))
         n_links = "coalesce(copies - 1 + partners, 0) AS n_links"
         return self._per_document(sets).selectExpr("doc_id", "n_shingles", "component_id", n_links)
@@ -115,23 +126,50 @@ class JaccardJoin:
     def _roots(self) -> DataFrame:
         """Connect the classes without comparing a huge group of near copies pair by pair.
 
-        Tiles of adjacent bands connect most of it, and only the sets that are left outside a neighbourhood's
+        Tiles of adjacent bands connect most of it, and only the sets that are left outside a wide neighbourhood's
         largest class are then compared with all others.
         """
-        links = self._examine(self._members, _adjacent_tiles, _span_tile, SPANNING_LINKS)
+        links = self._examine(self._members, self._opening_seats, _span_tile, SPANNING_LINKS)
         roots = connected_components(links.drop("partners"))
-        bands = self._members.groupBy("neighbourhood").agg(F.count_distinct("band").alias("bands"))
-        if (wide := bands.where("bands > 2")).isEmpty():
+        if not self._has_wide:
             return roots
 
-        members = attach(self._members, wide, ["neighbourhood"], "left_semi").join(roots, "node", "left")
+        members = self._in_wide(self._members).join(roots, "node", "left")
         members = members.selectExpr("node", "n_shingles", "neighbourhood", "coalesce(root, node) AS root")
         sizes = members.groupBy("neighbourhood", "root").count()
         largest = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
         members = attach(members, largest, ["neighbourhood"]).withColumn("settled", F.expr("root = largest"))
-        links = self._examine(self._banded(members), self._possible_tiles, _span_tile, SPANNING_LINKS)
+        links = self._examine(self._banded(members), self._sharing_seats, _span_tile, SPANNING_LINKS)
         return connected_components(roots.union(links.drop("partners")))
 
+    def _with_cliques(self) -> tuple[DataFrame, list[DataFrame]]:
+        """The members, ``settled`` if they lie close to a wide neighbourhood's consensus, and the links among those.
+
+        Two sets link if they differ in at most ``(1 - t) / (1 + t)`` of their sizes' sum. So they do if each differs
+        from one pivot in at most that share of its own size. The pivot holds what most of a sample holds; a poor
+        one settles fewer sets, but changes no result.
+        """
+        if not self._has_wide:
+            return self._members, []
+        wide = self._in_wide(self._members).select("node", "neighbourhood")
+        drawn = F.row_number().over(Window.partitionBy("neighbourhood").orderBy(F.xxhash64("node"), "node"))
+        sample = wide.withColumn("drawn", drawn).where(F.col("drawn") <= CONSENSUS_SETS).join(self._sets, "node")
+        pivots = sample.groupBy("neighbourhood").applyInArrow(_consensus, "neighbourhood long, pivot array<long>")
+
+        least, whole = self._threshold.as_integer_ratio()
+        differing = "n_shingles + size(pivot) - 2 * size(array_intersect(shingles, pivot))"
+        close = attach(wide.join(self._sets, "node"), pivots, ["neighbourhood"], "inner").where(
+            f"{whole + least} * ({differing}) <= {whole - least} * n_shingles"
+        )
+        close = materialize(close.selectExpr("node", "neighbourhood", "copies", "true AS settled"))
+        totals = close.groupBy("neighbourhood").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+        links = attach(close, totals, ["neighbourhood"]).selectExpr("node", "root", "total - copies AS partners")
+        members = self._members.select("node", "n_shingles", "neighbourhood")
+        return self._banded(members.join(close.select("node", "settled"), "node", "left").fillna(False)), [links]
+
+    def _in_wide(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return attach(rows, self._wide, ["neighbourhood"], how)
+
     def _banded(self, members: DataFrame) -> DataFrame:
         """Add each set's ``place`` in the order of size, and its ``band``. The larger the sets, the fewer to a band."""
         room = f"greatest(1, least({self._band_sets}, bigint({BAND_SHINGLES} / pow(2, ceil(log2(n_shingles))))))"
@@ -139,27 +177,55 @@ class JaccardJoin:
         placed = number_rows(members, ["neighbourhood", "settled", "n_shingles", "node"], "place")
         return placed.withColumn("band", band)
 
-    def _possible_tiles(self, bands: DataFrame) -> DataFrame:
-        """The bands of a neighbourhood whose sizes are close enough, unless both are settled in one class."""
-        least, whole = self._threshold.as_integer_ratio()
-        close = F.expr(
-            f"""a.band.neighbourhood <=> b.band.neighbourhood AND a.first <= b.first AND NOT a.band.settled
-            AND {least} * greatest(a.smallest, b.smallest) <= {whole} * least(a.largest, b.largest)"""
-        )
+    def _possible_seats(self, members: DataFrame) -> DataFrame:
+        """``node``, ``band``, ``left`` and ``right``: the tiles that a set must sit in for no link to be lost."""
+        if not self._has_wide:
+            return _seat_all(members, self._fitting_tiles(members))
+        narrow = self._in_wide(members, "left_anti")
+        return _seat_all(narrow, self._fitting_tiles(narrow)).union(self._sharing_seats(self._in_wide(members)))
+
+    def _opening_seats(self, members: DataFrame) -> DataFrame:
+        """All tiles of narrow neighbourhoods, and those of adjacent bands in wide ones."""
+        if not self._has_wide:
+            return self._possible_seats(members)
+        tiles = self._fitting_tiles(self._in_wide(members, "left_anti")).union(_adjacent_tiles(self._in_wide(members)))
+        return _seat_all(members, tiles)
+
+    def _fitting_tiles(self, members: DataFrame) -> DataFrame:
+        """The pairs of a narrow neighbourhood's bands whose sizes are close enough."""
+        bands = _extents(members)
+        close = F.expr(f"a.band.neighbourhood = b.band.neighbourhood AND a.first <= b.first AND {self._sizes_fit()}")
         return bands.alias("a").join(bands.alias("b"), close).select("a.band", "b.band")
 
+    def _sharing_seats(self, members: DataFrame) -> DataFrame:
+        """Seat a set only opposite the bands that hold one of its rarest shingles, unless both are settled."""
+        placed = members.select("node", "band").join(_extents(members), "band")
+        held = placed.join(self._sets, "node").selectExpr(
+            "node", "struct(first, smallest, largest, band) AS a", "explode(rarest) AS shingle"
+        )
+        reach = held.groupBy("shingle").agg(F.sort_array(F.collect_set("a")).alias("bands"))
+        # Most shingles of a group of near copies reach the same bands, and are followed up as one.
+        reach = materialize(reach.withColumn("route", F.unhex(F.sha2(F.to_json("bands.first"), 224))))
+        routes = attach(held, reach.drop("bands"), ["shingle"], "inner").select("node", "a", "route").distinct()
+        ends = reach.dropDuplicates(["route"]).selectExpr("route", "explode(bands) AS b")
+        ends = ends.selectExpr("*", "explode(if(b.band.settled, array(false), array(false, true))) AS settled")
+        met = attach(routes.withColumn("settled", F.col("a.band.settled")), ends, ["route", "settled"], "inner")
+        seat = ("node", "a.band", "least(a, b).band AS left", "greatest(a, b).band AS right")
+        return met.where(self._sizes_fit()).selectExpr(*seat).distinct()
+
+    def _sizes_fit(self) -> str:
+        least, whole = self._threshold.as_integer_ratio()
+        return f"{least} * greatest(a.smallest, b.smallest) <= {whole} * least(a.largest, b.largest)"
+
     def _examine(
         self,
         members: DataFrame,
-        choose_tiles: Callable[[DataFrame], DataFrame],
+        choose_seats: Callable[[DataFrame], DataFrame],
         report: Callable[[pa.Table, Fraction], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Send each set to the tiles of its band, and report on every tile."""
-        extents = ("min(place) first", "max(place) last", "min(n_shingles) smallest", "max(n_shingles) largest")
-        tiles = choose_tiles(members.groupBy("band").agg(*map(F.expr, extents))).toDF("left", "right")
-        seats = tiles.withColumn("band", F.explode(F.array_distinct(F.array("left", "right"))))
-        seated = attach(members, seats, ["band"], "inner").join(self._sets, "node").selectExpr(
+        """Send each set to its tiles, and report on every tile."""
+        seated = choose_seats(members).join(self._sets, "node").selectExpr(
             *("left", "right", "band = left AS in_left", "band = right AS in_right"),
             *("node", "lowest.doc_id", "copies", "shingles"),
         )
@@ -246,8 +312,25 @@ def _profile_block(block: pa.Table, count_of: CountOf, words: int, threshold: Fr
     )
 
 
-def _adjacent_tiles(bands: DataFrame) -> DataFrame:
+def _extents(members: DataFrame) -> DataFrame:
+    extents = ("min(place) first", "max(place) last", "min(n_shingles) smallest", "max(n_shingles) largest")
+    return members.groupBy("band").agg(*map(F.expr, extents))
+
+
+def _seat_all(members: DataFrame, tiles: DataFrame) -> DataFrame:
+    seats = tiles.toDF("left", "right").withColumn("band", F.explode(F.array_distinct(F.array("left", "right"))))
+    return attach(members, seats, ["band"], "inner").select("node", "band", "left", "right")
+
+
+def _consensus(sample: pa.Table) -> pa.Table:
+    shingles, holders = tally(Ragged.of_lists(sample["shingles"]).values)
+    pivot = pa.array([shingles[2 * holders > len(sample)]], pa.list_(pa.int64()))
+    return pa.table({"neighbourhood": sample["neighbourhood"][:1], "pivot": pivot})
+
+
+def _adjacent_tiles(members: DataFrame) -> DataFrame:
     """Each band with itself, and with the next one of its neighbourhood."""
+    bands = _extents(members)
     follows = F.expr("a.last + 1 = b.first AND a.band.neighbourhood = b.band.neighbourhood")
     neighbours = bands.alias("a").join(bands.alias("b"), follows).select("a.band", "b.band")
     return bands.select("band", "band").union(neighbours)

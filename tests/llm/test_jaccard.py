@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from almanac.llm import duckdb_sql, queries
+from almanac.llm import corpus_counts, duckdb_sql, queries
 from almanac.llm.arrays import Ragged
 from almanac.llm.jaccard import JaccardJoin, bitmaps_of, drop_near_duplicates, shingle_sets
 from tests.comparison import difference, expected
@@ -28,7 +28,8 @@ def shingles(text):
     return {tuple(listed[start : start + 5]) for start in range(max(len(listed) - 4, bool(listed)))}
 
 
-def test_links_classes_and_pairs_equal_comparing_all_pairs(frame):
+def test_links_classes_and_pairs_equal_comparing_all_pairs(frame, monkeypatch):
+    monkeypatch.setattr(corpus_counts, "FAN_OUT", 4)
     sets = [shingles(text) for text in TEXTS]
     links = {
         (a, b): overlap
@@ -42,7 +43,7 @@ def test_links_classes_and_pairs_equal_comparing_all_pairs(frame):
     # Neighbouring slides overlap by exactly 0.8, and form one chain.
     assert len({lowest[TEXTS.index(text)] for text in SLIDING}) == 1
 
-    join = JaccardJoin(frame(f"{DOCS}, block string, n_shingles string", enumerate(TEXTS)), band_sets=4)
+    join = JaccardJoin(frame(f"{DOCS}, block string, n_shingles string", enumerate(TEXTS)), band_sets=2)
     assert tuples(join.link_counts()) == wanted
     assert tuples(join.classes()) == [row[:3] for row in wanted]
     firsts = [sets.index(one) if one else n for n, one in enumerate(sets)]
@@ -52,6 +53,27 @@ def test_links_classes_and_pairs_equal_comparing_all_pairs(frame):
     ]
 
 
+def test_near_copies_need_no_tiles_and_shared_paragraphs_few_seats(frame, monkeypatch):
+    seats, choose = [], JaccardJoin._possible_seats
+    monkeypatch.setattr(JaccardJoin, "_possible_seats", lambda *given: seats.append(choose(*given)) or seats[0])
+    chained = [" ".join(prose(1000 + n + part, 30) for part in range(6)) for n in range(300)]
+    texts = [edited(prose(0, 200), seed, 1) for seed in range(400)] + chained
+    found = tuples(JaccardJoin(frame(DOCS, enumerate(texts)), band_sets=2).link_counts(), "component_id", "n_links")
+    assert found == [(0, 399)] * 400 + [(n, 0) for n in range(400, 700)]
+    # Of 150 bands, a chained text can only meet its own and those of the ten texts that it overlaps.
+    assert seats[0].count() <= 11 * len(chained)
+
+
+def test_no_block_addresses_more_receivers_than_the_fan_out(frame, monkeypatch):
+    sent, answer = [], corpus_counts._answers
+    monkeypatch.setattr(corpus_counts, "FAN_OUT", 3)
+    monkeypatch.setattr(corpus_counts, "_answers", lambda *given: sent.append(given[0]) or answer(*given))
+    keys = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64)
+    docs = frame(DOCS, [(1, "a")])
+    corpus_counts.apply_with_corpus_counts(docs, lambda block: keys, lambda block, count_of: block, DOCS)
+    assert len(sent) > 1 and sent[0].count() <= 3
+
+
 def test_bitmaps_never_overstate_a_difference_and_rule_out_unrelated_sets():
     texts = [BASE, *(edited(BASE, seed, seed) for seed in range(20)), prose(5, 100)]
     bitmaps = bitmaps_of(shingle_sets(Ragged.of_bytes(pa.array(texts)), 5))
