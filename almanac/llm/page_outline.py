@@ -12,6 +12,7 @@ from almanac.llm.html_blocks import HEADINGS, Page, Role
 PARAGRAPHS = frozenset(("p", "blockquote", "pre"))
 # Elements that are a part of a text, never the whole.
 TEXT_PARTS = PARAGRAPHS | frozenset("dd dl li ol ul".split())
+SIDE_MARKS = frozenset((Role.NAMED_SIDE, Role.FORM, Role.ARTICLE))
 SENTENCE_ENDS = tuple(".!?…。\"”»")
 
 # A container passes this share of its prose on to its parent.
@@ -74,7 +75,8 @@ class Outline:
             above = marks[element.parent]
             is_body = element.role == Role.ARTICLE and element.name != "article"
             marks.append(above | {element.role} if element.role and not is_body and index not in excused else above)
-        lead = self._lead(own, marks)
+        unmarked = [number for number in self._free if SIDE_MARKS.isdisjoint(marks[self._blocks[number].element])]
+        lead = set(self._lead(sorted(set(own).intersection(unmarked)), set(unmarked))).intersection(unmarked)
 
         return [
             Features(
@@ -169,10 +171,8 @@ class Outline:
         is_one_of_several = elements[densest].attributes and elements.count(elements[densest]) > 1
         return elements[densest].parent if is_one_of_several and densest not in titled else densest
 
-    def _lead(self, own: list[int], marks: list[frozenset[Role]]) -> range:
+    def _lead(self, own: list[int], unmarked: set[int]) -> range:
         """The blocks from the story's title, which may stand before its element, up to its first prose."""
-        side = {Role.NAMED_SIDE, Role.FORM, Role.ARTICLE}
-        own = [number for number in own if side.isdisjoint(marks[self._blocks[number].element])]
         body = [number for number in own if self._names[number] not in HEADINGS and self._prose[number]]
         if not body:
             return range(0)
@@ -180,7 +180,7 @@ class Outline:
         if headings := [number for number in own if number < first and self._names[number] in HEADINGS]:
             if self._names[headings[0]] == self._names[self._titles[0]] or self._elements[self.story].name == "article":
                 return range(headings[0], first)
-        earlier = [n for n in self._titles if n < own[0] and side.isdisjoint(marks[self._blocks[n].element])]
+        earlier = [number for number in self._titles if number < own[0] and number in unmarked]
         # A heading that links part from the story is the site's name, the sooner if the story has one of its own.
         if earlier and sum(not self._prose[number] for number in range(earlier[-1], own[0])) + bool(headings) < 2:
             return range(earlier[-1], first)

@@ -62,6 +62,8 @@ LAYOUTS = {
     "sibling comment": f"<main>{ARTICLE}<article><p>{OTHER * 9}</p></article></main>",
     "unquoted script": f"<article>{BODY}<script src=//cdn.x/lib/>var a=1;</script></article>",
     "inner comments": f"<article>{BODY}<div class=share-bar>Share</div><section id=comments><h2>Said</h2><p>{OTHER}",
+    "sharing box": f"<article><h1>Title</h1><div class=share><h4>Share it</h4></div><p>{ONE}<p>Short.<p>{TWO}",
+    "split body": f"<h1>Title</h1><div><div class=t><p>{ONE}</div><div class=t><p>Short.<p>{TWO}</div></div><p>{OTHER}",
     "title apart": f"<div>{MENU}</div><div><h1>Title</h1></div><div><div><p>{ONE}<p>Short.<p>{TWO}</div></div>",
     "marked body": f"<article><h1>Title</h1><div itemprop=articleBody><p>{ONE}<p>Short.<p>{TWO}</div></article>",
 }
