@@ -22,6 +22,7 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn600m"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -2,6 +2,7 @@ import statistics
 
 import pytest
 
+from almanac.operators.nearest import NearestJoin
 from almanac.places import areas, grid, queries, stations
 from almanac.places.clustering import cluster_places
 from almanac.places.hierarchy import read_sheet
@@ -88,6 +89,14 @@ def plain_k_means(places, iterations):
     return [pytest.approx((row_no, *centre, len(members[row_no])), rel=1e-12) for row_no, centre in centres.items()]
 
 
+def test_k_means_searches_again_only_near_the_borders(frame, monkeypatch):
+    searched, search = [], NearestJoin.with_neighbours
+    monkeypatch.setattr(NearestJoin, "with_neighbours", lambda *args: searched.append(args[1].count()) or search(*args))
+    rows = [(n, "AB"[n % 2], 10.0 * (n % 2) + n // 2 % 20 / 64, 0.0) for n in range(200)] + [(200, "B", 5.05, 0.0)]
+    centres = cluster_places(frame("row_no bigint, province string, latitude double, longitude double", rows))
+    assert searched[0] == 41 and max(searched[1:]) == 1 and tuples(centres, "place_count") == [(100,), (101,)]
+
+
 def test_forecast_points_equal_plain_k_means(spark, data_dir):
     assert tuples(queries.cluster_forecast_points(spark, data_dir)) == plain_k_means(read_rows(data_dir, "places"), 10)
 

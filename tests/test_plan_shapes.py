@@ -7,6 +7,7 @@ import pytest
 from almanac.catalog import QUERIES
 from almanac.operators.lookup import attach
 from almanac.session import session_settings
+from almanac.weather import station_xml
 
 
 @pytest.fixture
@@ -35,6 +36,16 @@ def test_bodies_are_parsed_once_and_in_the_jvm(spark, data_dir, plan_of, name):
     assert "Arrow" not in plan and "Python" not in plan
 
 
+def test_nearly_all_xml_payloads_stay_in_the_jvm(spark, data_dir, plan_of, monkeypatch):
+    given = {}
+    for name in ("_parse_usual", "_parse_any"):
+        parse = getattr(station_xml, name)
+        monkeypatch.setattr(station_xml, name, lambda rows, *fields, f=parse: f(given.setdefault(f, rows), *fields))
+    assert "from_xml" in plan_of(QUERIES["parse_observations_xml"](spark, data_dir))
+    counts = {parse.__name__: rows.count() for parse, rows in given.items()}
+    assert counts["_parse_usual"] > 10 * counts["_parse_any"] > 0
+
+
 def test_only_the_bodies_of_repeated_responses_are_sorted_or_shuffled(spark, data_dir, plan_of):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         tree = plan_of(QUERIES["flatten_forecast_json"](spark, data_dir)).split("\n\n")[0]
