@@ -22,7 +22,8 @@ from almanac.operators.numbering import number_rows
 from almanac.scratch import materialize
 
 SLAB_NUMBERS = 2**20
-BLOCK_ANCHORS = 128
+# Every block of anchors gets a copy of every tree, so blocks are as large as still keeps all cores busy.
+BLOCK_ANCHORS = 4096
 
 TREES = "slab long, ids array<long>, labels array<long>, points binary"
 FOUND = ("anchor_id", "window", "vec_id", "score")
@@ -76,7 +77,8 @@ class Forest:
             raise ValueError("The inner products of these vectors may not fit a long")
         self._number = number = np.min_scalar_type(-reach - 1)
         per_slab = max(1, slab_numbers // width)
-        self._slabs, self._blocks = share_count(count, per_slab), share_count(asked, BLOCK_ANCHORS)
+        self._slabs, cores = share_count(count, per_slab), vectors.sparkSession.sparkContext.defaultParallelism
+        self._blocks = max(share_count(asked, min(BLOCK_ANCHORS, per_slab)), share_count(cores, self._slabs))
         self.anchors = anchors.withColumn("block", F.pmod(F.xxhash64("anchor_id"), F.lit(self._blocks)))
 
         def pack(slab: pa.Table) -> pa.Table:
