@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.changes import CHANGE
 from almanac.operators.frames import without_nan
-from almanac.plans.price_sync import snapshot, snapshot_dates
+from almanac.plans.price_sync import key_counts, snapshot, snapshot_dates
 from almanac.schemas import TableSpec
 from almanac.session import run_together
 from almanac.sources.store import Run
@@ -49,10 +49,11 @@ def sync_loads(run: Run, spec: TableSpec, loads: Iterable[DataFrame]) -> list[di
 
 def sync_snapshots(run: Run, extracts: DataFrame) -> dict[str, list[dict[str, int]]]:
     """:func:`sync_loads` of each dimension's snapshots in date order. Rows without an id are set aside."""
-    dimensions, identified = snapshot_dates(extracts), extracts.where("id IS NOT NULL")
+    dimensions, keys, identified = snapshot_dates(extracts), key_counts(extracts), extracts.where("id IS NOT NULL")
 
     def sync(name: str) -> list[dict[str, int]]:
-        return sync_loads(run, DIMENSION.named(name), (snapshot(identified, name, day) for day in dimensions[name]))
+        loads = (snapshot(identified, name, day) for day in dimensions[name])
+        return sync_loads(run, DIMENSION.named(name).sized_for(keys[name]), loads)
 
     set_aside = partial(run.set_aside, "dimension_rows_without_id", extracts.where("id IS NULL"))
     *reports, _ = run_together(run.spark, *(partial(sync, name) for name in dimensions), set_aside)

@@ -14,6 +14,9 @@ Schema = Mapping[str, str]
 # Every stored time is wall-clock time in one named zone, whatever the session's zone is.
 LOCAL_ZONE = "Asia/Bangkok"
 
+# One task merges a bucket.
+KEYS_PER_BUCKET = 500_000
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -44,6 +47,10 @@ class TableSpec:
         """The same table under another name."""
         return replace(self, name=name)
 
+    def sized_for(self, keys: int) -> TableSpec:
+        """This bucketed table with enough buckets for so many keys, should it have to be created."""
+        return replace(self, buckets=max(self.buckets, -(-keys // KEYS_PER_BUCKET)))
+
     def widened_by(self, other: TableSpec) -> TableSpec:
         """This table with the further columns of ``other``, which must agree with it in all else."""
         widened = replace(self, schema={**self.schema, **other.schema})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
 
@@ -34,7 +34,8 @@ class SourceTable:
 
     Only rows for which the SQL ``condition`` is true are taken; a blank one takes all. Of the rows of one key, the one
     that is highest in ``order`` wins; without an order, the last of the extract. The copy is named ``target``, by
-    default like the table. With a ``date_column`` it has one partition per ``period``, and else ``buckets`` of keys.
+    default like the table. With a ``date_column`` it has one partition per ``period``, and else key ``buckets``:
+    at least so many, and more if its first extract is large.
     """
 
     name: str
@@ -65,8 +66,8 @@ class SourceTable:
 
     def spec_for(self, extract: DataFrame) -> TableSpec:
         """The stored table that holds every column of ``extract``."""
-        buckets = 0 if self.date_column else self.buckets
-        return TableSpec(self.copy_name, dict(extract.dtypes), self.key, self.date_column, self.period, buckets=buckets)
+        spec = TableSpec(self.copy_name, dict(extract.dtypes), self.key, self.date_column, self.period)
+        return spec if self.date_column else replace(spec, buckets=self.buckets).sized_for(extract.count())
 
 
 @dataclass(frozen=True)

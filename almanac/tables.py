@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, INPUT_SCHEMAS, PRICES, WIND_LEVELS, TableSpec, typed
 
-# A bucket is merged by one task, so declare a dimension of many gigabytes with more of them.
+# The fewest buckets of a dimension. A large one gets more when it is first copied.
 KEY_BUCKETS = 8
 
 COORDINATES = TableSpec("coordinates", INPUT_SCHEMAS["coordinates"], ("id",), id_column="id", buckets=KEY_BUCKETS)

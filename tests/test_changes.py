@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.plans.change_lists import listed_changes, sync_loads
+from almanac.plans.warehouse_copy import copy_table
 from almanac.schemas import TableSpec, ddl
 from almanac.session import session_settings
 from almanac.sources import table as table_module
 from almanac.sources.filesystem import Location
 from almanac.sources.table_files import TableFiles
+from almanac.sources.warehouse import SourceTable
 from almanac.tables import PRICE_FACTS
 from tests.samples import NAN, tuples
 
@@ -101,6 +103,13 @@ def test_one_row_rewrites_one_bucket_and_the_stored_side_is_not_shuffled(spark,
     assert store.table(replace(DIMENSION, buckets=64)).spec.buckets == 4
 
 
+def test_a_large_dimension_gets_more_buckets_when_it_is_first_copied(spark, store, monkeypatch):
+    monkeypatch.setattr("almanac.schemas.KEYS_PER_BUCKET", 10)
+    for keys in (115, 300):
+        copy_table(store.run("copy"), spark.range(keys), SourceTable("things"))
+    assert (store.tables()["things"].spec.buckets, store.tables()["things"].read().count()) == (12, 300)
+
+
 def test_the_row_count_and_the_highest_id_come_from_the_write_itself(spark, store):
     table, counts = store.table(TableSpec("log", {"id": "bigint"}, id_column="id")), []
     assert jobs_of(spark, lambda: counts.append(table.append(spark.range(10, 30)))) == 1
