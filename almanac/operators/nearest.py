@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.numbers import is_located, squared_length
 from almanac.operators.cell_cover import nearest_pairs
-from almanac.operators.frames import Gauge, stack
+from almanac.operators.frames import Gauge, spread, stack
 from almanac.operators.lookup import attach
 from almanac.schemas import POSITION, quoted
 from almanac.scratch import materialize
@@ -112,14 +112,17 @@ class NearestJoin:
         boxes = materialize(asking.groupBy(*self._cell, "_child").agg(*map(F.expr, BOX)))
 
         gaps = ("_south - latitude, latitude - _north", "_west - longitude, longitude - _east")
-        at_least = squared_length(*(f"greatest({gap}, 0D)" for gap in gaps)).alias("distance2")
-        at_most = squared_length(*(f"least({gap})" for gap in gaps)).alias("distance2")
-        pairs = attach(cells.where("NOT _asks"), boxes, self._cell, "inner").withColumns(
-            {"_best": F.struct(at_least, *self._tie_order), "_worst": F.struct(at_most, *self._tie_order)}
+        pairs = attach(spread(cells.where("NOT _asks"), *POSITION), boxes, self._cell, "inner").withColumns(
+            {
+                "_at_least": squared_length(*(f"greatest({gap}, 0D)" for gap in gaps)),
+                "_at_most": squared_length(*(f"least({gap})" for gap in gaps)),
+            }
         )
+        best, worst = (F.struct(F.col(end).alias("distance2"), *self._tie_order) for end in ("_at_least", "_at_most"))
         children = [*self._cell, "_child"]
-        assured = _ranked(pairs, children, ["_worst"], k).groupBy(*children).agg(F.max("_worst").alias("_assured"))
-        listed = attach(pairs, materialize(assured), children, "inner").where("_best <= _assured")
+        witnesses = _ranked(pairs, children, ["_at_most", *self._tie_order], k)
+        assured = materialize(witnesses.groupBy(*children).agg(F.max(worst).alias("_assured")))
+        listed = attach(pairs, assured, children, "inner").where(best <= F.col("_assured"))
         return stack([asking, listed]).withColumn("_cell", F.col("_child")).select(*cells.columns)
 
 
