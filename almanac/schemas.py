@@ -23,7 +23,7 @@ class TableSpec:
     """A table's declared schema and unique key.
 
     The date of ``day_column``, a key column, partitions it, with one partition per ``period``: a day, month or
-    year. A table without one may be cut into ``buckets`` by the hash of its key; once stored, it keeps their number.
+    year. A table without one may be cut into ``buckets`` by the hash of its key; once stored, only growth adds more.
     The highest value of ``id_column`` is kept at hand. In a table that streams revise, ``preference`` holds the SQL
     sort items that put the best row of a key first.
     """

@@ -15,7 +15,7 @@ from almanac.operators import merge
 from almanac.operators.changes import APPEND, CHANGE, UPDATE, changed_rows, digests
 from almanac.operators.dedupe import first_per_key, last_per_key
 from almanac.operators.frames import Gauge, conform
-from almanac.schemas import quoted
+from almanac.schemas import TableSpec, quoted
 from almanac.scratch import kept, materialize, scratch_scope
 from almanac.sources.table_files import Parts, TableFiles
 
@@ -49,14 +49,17 @@ class StoredTable:
     """Upserts, inserts and deletes on a table's files. Until something is written, the table reads as empty.
 
     With a ``label``, a change is noted under it in the same commit as its rows, and skipped if the table has
-    had one under that label before.
+    had one under that label before. Key buckets grow in number with the table, so one always fits a task.
     """
 
     def __init__(self, files: TableFiles, label: Label | None = None):
-        self.spec = files.spec
         self._files = files
         self._label = label
 
+    @property
+    def spec(self) -> TableSpec:
+        return self._files.spec
+
     def is_loaded(self) -> bool:
         """Whether a write has ever completed."""
         return self._files.is_loaded()
@@ -90,6 +93,7 @@ class StoredTable:
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """Stored rows among which are all that share a key with ``batch``, skipping the parts it doesn't touch."""
+        self._files.refresh()
         return self._read_parts(self._rows_per_part(batch)) if self.is_loaded() else self.read()
 
     def upsert(
@@ -100,9 +104,9 @@ class StoredTable:
         on_update: Mapping[str, Column] | None = None,
     ) -> int:
         """Apply :func:`almanac.operators.merge.upsert` and return the number of rows submitted."""
-        rules = (self.spec.key, order, update_columns, on_update, self.spec.buckets)
+        rules = (self.spec.key, order, update_columns, on_update)
         with kept(batch) as rows:
-            return self.rewrite(rows, lambda stored: merge.upsert(stored, rows, *rules))
+            return self.rewrite(rows, lambda stored: merge.upsert(stored, rows, *rules, self.spec.buckets))
 
     @_change
     @scratch_scope()
@@ -123,20 +127,22 @@ class StoredTable:
         key = self.spec.key
         batch = conform(batch, {name: self.spec.schema.get(name, kind) for name, kind in batch.dtypes})
         keyed, loose = self._gauged(batch)
-        rows, tallies = last_per_key(keyed.rows, key, order).unionByName(loose.rows), []
-        if record or self.is_loaded():
-            rows = (record or materialize)(self._changes(materialize(rows), ignoring))
+        rows, tallies, room = last_per_key(keyed.rows, key, order).unionByName(loose.rows), [], {}
+        if is_compared := bool(record) or self.is_loaded():
+            winners = materialize(rows)
+            room = self._make_room(winners, keyed.count)
+            rows = (record or materialize)(self._changes(winners, ignoring))
             tallies = rows.groupBy(F.expr(f"string({self._files.part})"), CHANGE).count().collect()
         updates = {part: count for part, change, count in tallies if change == UPDATE}
 
         def report(written: int) -> dict[str, int]:
-            changed = sum(count for *_, count in tallies) if updates else written
+            changed = sum(count for *_, count in tallies) if is_compared else written
             rewritten = written - changed + sum(updates.values())
             return {"rows_submitted": keyed.count + loose.count, "rows_changed": changed, "rows_rewritten": rewritten}
 
         if updates:
             rows = merge.upsert(self._read_parts(updates), rows, key, buckets=self.spec.buckets)
-        return self._commit(rows, list(updates), report)
+        return self._commit(rows, list(updates), report, **room)
 
     @_change
     def keep_best(self, batch: DataFrame) -> None:
@@ -173,9 +179,9 @@ class StoredTable:
 
         Returns the number of rows in ``touching``. If there are none, nothing is written.
         """
-        per_part = self._rows_per_part(touching)
+        per_part, room = self._place(touching)
         if submitted := sum(per_part.values()):
-            self._commit(change(self._read_parts(per_part)), list(per_part), lambda _: submitted)
+            self._commit(change(self._read_parts(per_part)), list(per_part), lambda _: submitted, **room)
         return submitted
 
     @_change
@@ -186,10 +192,10 @@ class StoredTable:
             firsts = first_per_key(keyed.rows, self.spec.key, order) if order else keyed.rows
             return self._commit(firsts.unionByName(loose.rows), [], lambda _: keyed.count + loose.count)
         with kept(batch) as rows:
-            per_part = self._rows_per_part(rows)
+            per_part, room = self._place(rows)
             if submitted := sum(per_part.values()):
                 added = merge.new_rows(self._read_parts(per_part), rows, self.spec.key, order)
-                self._commit(added, [], lambda _: submitted)
+                self._commit(added, [], lambda _: submitted, **room)
         return submitted
 
     @_change
@@ -204,27 +210,54 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, parts: Parts | None, report: Callable[[int], Any] = int, **noted: Any) -> Any:
         """Put ``rows`` in place of ``parts``, note the further facts, and ``report`` on the number of rows written."""
+        if self._files.is_outgrown:
+            others = self._placed(self.read()).where(f"NOT {self._files.in_parts(parts)}")
+            rows = conform(rows, self.spec.schema).union(conform(others, self.spec.schema))
+            parts, noted = None, {**noted, "revised_days": []}
         staged = self._files.stage(rows, in_buckets=bool(self.spec.buckets and parts))
         facts, outcome = {**self._files.facts(), **noted}, report(staged.rows)
         facts["highest_id"] = max({staged.highest_id, facts.get("highest_id")} - {None}, default=None)
+        if self.spec.buckets and "keys_at_most" not in noted:
+            facts["keys_at_most"] = staged.rows + (0 if parts is None else facts.get("keys_at_most", 0))
         if label := self._label:
             unsettled = {name: old for name, old in facts.get("applied", {}).items() if not label.is_recorded(name)}
             facts["applied"] = {**unsettled, label.name: outcome}
         self._files.commit(staged, parts, facts)
         return outcome
 
+    def _place(self, batch: DataFrame) -> tuple[dict[str | None, int], dict[str, int]]:
+        """The rows of ``batch`` per part after :meth:`_make_room` for them, and what that wants noted."""
+        per_part, buckets = self._rows_per_part(batch), self.spec.buckets
+        room = self._make_room(batch, sum(per_part.values()))
+        return per_part if self.spec.buckets == buckets else self._rows_per_part(batch), room
+
+    def _make_room(self, batch: DataFrame, offered: int) -> dict[str, int]:
+        """Add buckets if a merge of ``offered`` rows would overfill them. Returns a fact for that merge to note.
+
+        The table notes a bound on its keys, which takes every row offered for a new key. They are counted only when
+        that is twice what the buckets are meant for. The merge that adds buckets rewrites the whole table, and at
+        least doubles them, so over many loads both steps cost a fixed amount per row. Repeated and null keys add none.
+        """
+        spec = self.spec
+        if not spec.buckets:
+            return {}
+        keys = self._files.facts().get("keys_at_most", 0) + offered
+        if spec.sized_for(keys).buckets > 2 * spec.buckets:
+            key = {name: spec.schema[name] for name in spec.key}
+            both = conform(self.read(), key).union(conform(batch, key))
+            keys = both.where(merge.has_key(spec.key)).distinct().count()
+            if (needed := spec.sized_for(keys).buckets) > spec.buckets:
+                self._files.grow_to(max(needed, 2 * spec.buckets))
+        return {"keys_at_most": keys}
+
     def _gauged(self, batch: DataFrame) -> tuple[Gauge, Gauge]:
         """The rows with and without their whole key, to be counted by the write that takes them."""
         is_keyed = merge.has_key(self.spec.key)
         return Gauge(batch.where(is_keyed)), Gauge(batch.where(~is_keyed))
 
     def _changes(self, winners: DataFrame, ignoring: Sequence[str]) -> DataFrame:
-        key, files = self.spec.key, self._files
+        key, files, placed = self.spec.key, self._files, self._placed
         values = [name for name in self.spec.schema if name in winners.columns and name not in (*key, *ignoring)]
-
-        def placed(rows: DataFrame) -> DataFrame:
-            return rows.selectExpr("*", f"{files.part} AS {files.part_column}")
-
         offered = digests(placed(winners), files.part_column, key, values)
         held = digests(placed(self._read_parts(offered)), files.part_column, key, values)
         doubtful = {part for part, digest in offered.items() if held.get(part) != digest}
@@ -236,7 +269,12 @@ class StoredTable:
         counts = rows.groupBy(F.expr(self._files.part).alias("part")).count()
         return dict(counts.selectExpr("string(part)", "count").collect())
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self._files.part} AS {self._files.part_column}")
+
     def _read_parts(self, parts: Parts) -> DataFrame:
+        if self._files.is_outgrown:
+            return self._placed(self.read()).where(self._files.in_parts(parts)).drop(self._files.part_column)
         return self._current(self._files.scan(lambda part: part in parts).where(self._files.in_parts(parts)))
 
     def _current(self, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 DAY, BUCKET = "partition_day", "partition_bucket"
 NO_PART = "__HIVE_DEFAULT_PARTITION__"
-DECLARATION = "table.json"
+DECLARATION, LOADED, PENDING = "table.json", "loaded.json", "pending.json"
 
 # ISO days or bucket numbers as text, with None for rows that have neither. Calendar and layout bound their number.
 Parts = Collection[str | None]
@@ -38,9 +38,16 @@ PartTest = Callable[[str | None], bool]
 
 
 def declared_in(folder: Location) -> TableSpec | None:
-    """The table that a folder says it holds, if any."""
-    note = (folder / DECLARATION).read_note()
-    return note and TableSpec(**{name: tuple(part) if isinstance(part, list) else part for name, part in note.items()})
+    """The table that a folder says it holds, if any, with the buckets that its rows lie in now."""
+    if not (note := (folder / DECLARATION).read_note()):
+        return None
+    spec = TableSpec(**{name: tuple(part) if isinstance(part, list) else part for name, part in note.items()})
+    return replace(spec, buckets=spec.buckets and _facts_in(folder).get("buckets", spec.buckets))
+
+
+def _facts_in(folder: Location) -> dict[str, Any]:
+    pending = (folder / PENDING).read_note()
+    return pending["facts"] if pending else (folder / LOADED).read_note() or {}
 
 
 @dataclass(frozen=True)
@@ -63,12 +70,13 @@ class TableFiles:
         self.spec = found.widened_by(spec) if found else spec
         self.part_column, self._part_type = (BUCKET, "int") if self.spec.buckets else (DAY, "date")
         self._partitions = [self.part_column] if self.spec.buckets or self.spec.day_column else []
+        self.is_outgrown = False
         self._spark = folder.spark
         self._schema = {**self.spec.schema, self.part_column: self._part_type}
         self._folder = folder
         self._data = folder / "data"
-        self._loaded = folder / "loaded.json"
-        self._pending = folder / "pending.json"
+        self._loaded = folder / LOADED
+        self._pending = folder / PENDING
 
     @property
     def part(self) -> str:
@@ -90,26 +98,37 @@ class TableFiles:
 
     def facts(self) -> dict[str, Any]:
         """What the last change noted about the table. It takes effect together with that change's rows."""
-        pending = self._pending.read_note()
-        return pending["facts"] if pending else self._loaded.read_note() or {}
+        return _facts_in(self._folder)
 
     def stored_parts(self) -> list[str | None]:
         return self._parts_under(self._data)
 
+    def refresh(self) -> TableSpec | None:
+        """Take over the folder's number of buckets, which another writer may have raised, and return its table."""
+        found = declared_in(self._folder)
+        if found and found.buckets and self.spec.buckets:
+            self.spec, self.is_outgrown = replace(self.spec, buckets=found.buckets), False
+        return found
+
+    def grow_to(self, buckets: int) -> None:
+        """Use so many buckets for the change under way, which must then replace all rows."""
+        self.spec, self.is_outgrown = replace(self.spec, buckets=buckets), True
+
     def declare(self) -> None:
         """Claim the folder for the table. Since its data will be overwritten, refuse one that holds anything else."""
-        found = declared_in(self._folder)
+        found = self.refresh()
         if found.widened_by(self.spec) != self.spec if found else self._data.exists():
             raise ValueError(f"{self._folder.path} holds something other than the table {self.spec.name}")
         if found != self.spec:
             (self._folder / DECLARATION).write_note(asdict(self.spec))
 
     def register(self, name: str) -> None:
-        """Enter the table's files in the catalog, with their partition column and buckets."""
+        """Enter the table's files in the catalog, with their partition column.
+
+        The entry names no buckets: once their number had grown, a lookup by key would read the wrong one.
+        """
         schema = self._schema if self._partitions else self.spec.schema
-        buckets = f"CLUSTERED BY ({quoted(*self.spec.key)}) INTO {self.spec.buckets} BUCKETS"
-        nesting = f"OPTIONS (recursiveFileLookup = {not self._partitions})"
-        register_folder(name, self._data, schema, buckets if self.spec.buckets else nesting)
+        register_folder(name, self._data, schema, f"OPTIONS (recursiveFileLookup = {not self._partitions})")
 
     def scan(self, is_wanted: PartTest | None = None) -> DataFrame:
         """At least the rows of the wanted parts, with their part, including a change that is still pending."""
@@ -138,6 +157,8 @@ class TableFiles:
 
     def commit(self, staged: Staged, replaced: Parts | None, facts: dict[str, Any]) -> None:
         """Put the staged rows in place of the ``replaced`` parts, or with None of all, and note ``facts``."""
+        if self.is_outgrown:
+            facts, self.is_outgrown = {**facts, "buckets": self.spec.buckets}, False
         if replaced:
             replaced = [part for part in self.stored_parts() if part in replaced] if self._partitions else None
         if replaced is None or replaced or staged.rows:
@@ -158,8 +179,9 @@ class TableFiles:
         """Only a scan through the catalog tells the planner that the rows lie in buckets."""
         if not (is_wanted and self.spec.buckets and self.stored_parts()):
             return self._read(self._data, is_wanted)
+        buckets = f"CLUSTERED BY ({quoted(*self.spec.key)}) INTO {self.spec.buckets} BUCKETS"
         with passing_table(self._spark) as name:
-            self.register(name)
+            register_folder(name, self._data, self._schema, buckets)
             return self._spark.table(name)
 
     def _read(self, root: Location, is_wanted: PartTest | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from almanac.schemas import AUDIT_TIMES, FORECAST_VALUES, INPUT_SCHEMAS, PRICES, WIND_LEVELS, TableSpec, typed
 
-# The fewest buckets of a dimension. A large one gets more when it is first copied.
+# The fewest buckets of a dimension. It gets more as it grows.
 KEY_BUCKETS = 8
 
 COORDINATES = TableSpec("coordinates", INPUT_SCHEMAS["coordinates"], ("id",), id_column="id", buckets=KEY_BUCKETS)
@@ -86,7 +86,7 @@ FINISHED_PRICES = TableSpec(
     "daily_product_prices", INPUT_SCHEMAS["daily_product_prices"], ("date_time", "product_id"), "date_time"
 )
 
-DICTIONARY = TableSpec("mapping_list", INPUT_SCHEMAS["mapping_list"], ("id",))
+DICTIONARY = TableSpec("mapping_list", INPUT_SCHEMAS["mapping_list"], ("id",), buckets=KEY_BUCKETS)
 
 PRODUCT_AUDIT_TIMES = typed("timestamp_ntz", ("created_datetime", "updated_datetime"))
 
@@ -98,6 +98,7 @@ PRODUCTS = TableSpec(
         **PRODUCT_AUDIT_TIMES,
     },
     ("id",),
+    buckets=KEY_BUCKETS,
 )
 
 PRODUCT_PRICES = TableSpec(

@@ -103,11 +103,11 @@ def test_one_row_rewrites_one_bucket_and_the_stored_side_is_not_shuffled(spark,
     assert store.table(replace(DIMENSION, buckets=64)).spec.buckets == 4
 
 
-def test_a_large_dimension_gets_more_buckets_when_it_is_first_copied(spark, store, monkeypatch):
+def test_a_copy_gets_the_buckets_that_its_extracts_need(spark, store, monkeypatch):
     monkeypatch.setattr("almanac.schemas.KEYS_PER_BUCKET", 10)
-    for keys in (115, 300):
+    for keys, buckets in ((115, 12), (125, 12), (300, 30)):
         copy_table(store.run("copy"), spark.range(keys), SourceTable("things"))
-    assert (store.tables()["things"].spec.buckets, store.tables()["things"].read().count()) == (12, 300)
+        assert (store.tables()["things"].spec.buckets, store.tables()["things"].read().count()) == (buckets, keys)
 
 
 def test_the_row_count_and_the_highest_id_come_from_the_write_itself(spark, store):
