@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.llm.arrays import Ragged
-from almanac.llm.r_tree import HIGHEST, RTree, Windows, packing_order
+from almanac.llm.r_tree import HIGHEST, LOWEST, RTree, Windows, packing_order
 from almanac.llm.tasks import share_count
 from almanac.operators.frames import spread
 from almanac.operators.lookup import attach
@@ -98,17 +98,16 @@ class Forest:
         width, number = self._width, self._number
 
         def search_tree(block: pa.Table, slab: pa.Table) -> pa.Table:
-            found = []
-            if len(block) and len(slab):
-                ids, labels = (Ragged.of_lists(slab[name]).values for name in ("ids", "labels"))
-                points = np.frombuffer(slab["points"][0].as_py(), number).reshape(-1, width).astype(np.int64)
-                tree = RTree(ids, labels, points)
-                for anchor, query in zip(block.drop_columns("embedding").to_pylist(), _matrix(block, width)):
-                    own_id, names = anchor["anchor_id"], [one["window"] for one in anchor["windows"]]
-                    windows = Windows([(one["floor"], one["ceiling"]) for one in anchor["windows"]], k)
-                    tree.search(query, own_id, anchor["label"], same_label, windows)
-                    found += [(own_id, names[window], row, score) for window, row, score in windows.found()]
-            return pa.table(list(np.array(found, np.int64).reshape(-1, len(FOUND)).T), FOUND)
+            if not (len(block) and len(slab)):
+                return pa.table(list(np.zeros((len(FOUND), 0), np.int64)), FOUND)
+            ids, labels = (Ragged.of_lists(slab[name]).values for name in ("ids", "labels"))
+            points = np.frombuffer(slab["points"][0].as_py(), number).reshape(-1, width).astype(np.int64)
+            own_ids, own_labels = block["anchor_id"].to_numpy(), block["label"].to_numpy()
+            names, floors, ceilings = _window_fields(block)
+            windows = Windows(floors, ceilings, k)
+            RTree(ids, labels, points).search(_matrix(block, width), own_ids, own_labels, same_label, windows)
+            anchor, window, *rows = windows.found()
+            return pa.table([own_ids[anchor], names[anchor, window], *rows], FOUND)
 
         anchors = spread(anchors, "anchor_id")
         if same_label:
@@ -136,6 +135,15 @@ def _extents(vectors: DataFrame) -> tuple[int, int, int]:
     return count, width, max(-least, most)
 
 
+def _window_fields(anchors: pa.Table) -> np.ndarray:
+    """The names, floors and ceilings of ``windows``, each in a row per anchor that is filled up with empty windows."""
+    windows = anchors["windows"].combine_chunks()
+    counts = windows.value_lengths().to_numpy()
+    fields = np.full((len(counts), counts.max(), 3), (0, HIGHEST, LOWEST))
+    fields[np.arange(counts.max()) < counts[:, None]] = np.column_stack(windows.flatten().flatten())
+    return np.moveaxis(fields, 2, 0)
+
+
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     vectors, matrix = Ragged.of_lists(rows["embedding"]), np.zeros((len(rows), width), np.int64)
     matrix[np.arange(width) < vectors.lengths[:, None]] = vectors.values

@@ -2,18 +2,21 @@
 
 A bounding box gives every coordinate's product with a query an interval, and their sum bounds the scores inside it.
 The search takes boxes from a queue by their upper bound (Hjaltason and Samet, 1999).
+
+A bunch of queries shares one queue, in which a box ranks by its highest bound per unit of query length. Every query
+drops a box by its own windows and k-th scores, and those that are left score a leaf in one matrix product.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-LEAF_VECTORS, FAN_OUT = 128, 16
+LEAF_VECTORS, FAN_OUT, BUNCH_QUERIES = 128, 16, 256
 LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
@@ -39,31 +42,38 @@ def packing_order(labels: np.ndarray, points: np.ndarray, leaf: int = LEAF_VECTO
 
 
 class Windows:
-    """The best ``k`` rows found so far in each of several ranges of scores, whose ends count as inside."""
+    """The best ``k`` rows found so far in ranges of scores, whose ends count as inside.
+
+    ``floors`` and ``ceilings`` have a row of windows per query. A full window's floor rises to its k-th score.
+    """
 
-    def __init__(self, ranges: Sequence[tuple[int, int]], k: int):
-        self.floors, self.ceilings = np.array(ranges, np.int64).reshape(-1, 2).T[:, :, None].copy()
-        self.best: list[list[tuple[int, int]]] = [[] for _ in ranges]
-        self._last_ids = np.full_like(self.floors, HIGHEST)
-        self._k = k
+    def __init__(self, floors: np.ndarray, ceilings: np.ndarray, k: int):
+        self._floors, self._ceilings, self._k = np.maximum(floors, -HIGHEST), ceilings, k
+        self._scores, self._ids = np.full((floors.size, k), LOWEST), np.full((floors.size, k), HIGHEST)
 
-    def may_gain(self, lowest: np.ndarray | int, highest: np.ndarray | int) -> np.ndarray:
-        """Marks the intervals that meet some window at or above its k-th score."""
-        return ((highest >= self.floors) & (lowest <= self.ceilings)).any(axis=0)
+    def meet(self, asking: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+        """By query, window and interval, whether they overlap. Each query in ``asking`` has a row of intervals."""
+        floors, ceilings = self._floors[asking, :, None], self._ceilings[asking, :, None]
+        return (highest[:, None] >= floors) & (lowest[:, None] <= ceilings)
 
-    def offer(self, scores: np.ndarray, ids: np.ndarray) -> None:
+    def offer(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Take in the rows that beat a window's k-th by a higher score, or by a lower id at the same."""
-        ahead = (scores > self.floors) | ((scores == self.floors) & (ids <= self._last_ids))
-        ahead &= scores <= self.ceilings
-        for window in np.flatnonzero(ahead.any(axis=1)):
-            fresh = zip((-scores[ahead[window]]).tolist(), ids[ahead[window]].tolist())
-            best = self.best[window] = sorted([*self.best[window], *fresh])[: self._k]
-            if len(best) == self._k:
-                self.floors[window], self._last_ids[window] = -best[-1][0], best[-1][1]
-
-    def found(self) -> Iterator[tuple[int, int, int]]:
-        """Window, id and score of every row kept, best first."""
-        return ((window, row, -negated) for window, best in enumerate(self.best) for negated, row in best)
+        inside = self.meet(asking, scores, scores)
+        query, window, row = np.unravel_index(np.flatnonzero(inside), inside.shape)
+        slots, scores, ids = asking[query] * inside.shape[1] + window, scores[query, row], ids[row]
+        ahead = (scores > self._scores[slots, -1]) | (ids < self._ids[slots, -1])
+        gaining = np.unique(slots[ahead])
+        slots = np.append(np.repeat(gaining, self._k), slots[ahead])
+        scores, ids = np.append(self._scores[gaining], scores[ahead]), np.append(self._ids[gaining], ids[ahead])
+        order = np.lexsort((ids, ~scores, slots))
+        best = order[np.searchsorted(slots[order], gaining)[:, None] + np.arange(self._k)]
+        self._scores[gaining], self._ids[gaining] = scores[best], ids[best]
+        self._floors.flat[gaining] = np.maximum(self._floors.flat[gaining], scores[best[:, -1]])
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The query, window, id and score of every row kept, each window's best first."""
+        kept = np.nonzero(self._scores > LOWEST)
+        return *np.divmod(kept[0], self._floors.shape[1]), self._ids[kept], self._scores[kept]
 
 
 @dataclass(frozen=True)
@@ -77,6 +87,20 @@ class Boxes:
         starts = np.arange(0, len(self.lows), size)
         return Boxes(np.minimum.reduceat(self.lows, starts), np.maximum.reduceat(self.highs, starts))
 
+    def part(self, boxes: slice) -> Boxes:
+        return Boxes(self.lows[boxes], self.highs[boxes])
+
+    def score_bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By query and box, the lowest and the highest inner product with any point in it."""
+        signed = np.hstack((np.maximum(queries, 0), np.minimum(queries, 0)))
+        lows, highs = self.lows[:, 1:], self.highs[:, 1:]
+        return _products(signed, np.hstack((lows, highs))), _products(signed, np.hstack((highs, lows)))
+
+    def may_hold(self, labels: np.ndarray, same_label: bool) -> np.ndarray:
+        """By label and box, whether a row in it can have that label or, without ``same_label``, another."""
+        labels, lows, highs = labels[:, None], self.lows[:, 0], self.highs[:, 0]
+        return (lows <= labels) & (labels <= highs) if same_label else (lows != labels) | (highs != labels)
+
 
 class RTree:
     """The tree over vectors that are in :func:`packing_order`. All nodes are full, so children are found by number."""
@@ -88,27 +112,52 @@ class RTree:
         while len(self._levels[-1].lows) > FAN_OUT:
             self._levels.append(self._levels[-1].grouped(FAN_OUT))
 
-    def search(self, query: np.ndarray, own_id: int, label: int, same_label: bool, windows: Windows) -> int:
-        """Fill ``windows`` from the rows of other ids that have ``label``, or lack it. Returns the leaves read."""
-        rising, falling = np.maximum(query, 0), np.minimum(query, 0)
-        queue, leaves_read = [(-HIGHEST, LOWEST, len(self._levels), 0)], 0
-        while queue and -queue[0][0] >= windows.floors.min():
-            negated, lowest, level, node = heapq.heappop(queue)
-            if not windows.may_gain(lowest, -negated)[0]:
-                continue
-            if level == 0:
-                rows = slice(node * self._leaf, (node + 1) * self._leaf)
-                wanted = ((self._labels[rows] == label) == same_label) & (self._ids[rows] != own_id)
-                windows.offer((self._points[rows] @ query)[wanted], self._ids[rows][wanted])
-                leaves_read += 1
-                continue
-            boxes, first = self._levels[level - 1], node * FAN_OUT
-            lows, highs = boxes.lows[first : first + FAN_OUT], boxes.highs[first : first + FAN_OUT]
-            least, most = lows[:, 1:] @ rising + highs[:, 1:] @ falling, highs[:, 1:] @ rising + lows[:, 1:] @ falling
-            if same_label:
-                fitting = (lows[:, 0] <= label) & (label <= highs[:, 0])
-            else:
-                fitting = (lows[:, 0] != label) | (highs[:, 0] != label)
-            for child in np.flatnonzero(fitting & windows.may_gain(least, most)).tolist():
-                heapq.heappush(queue, (-int(most[child]), int(least[child]), level - 1, first + child))
+    def search(
+        self, queries: np.ndarray, own_ids: np.ndarray, labels: np.ndarray, same_label: bool, windows: Windows
+    ) -> int:
+        """Fill each query's windows from the rows of other ids that have its label, or lack it.
+
+        Returns the leaves read, each once for every query that it was still open for.
+        """
+        # Doubles multiply far faster than longs, and just as exactly while no sum can pass their 53 bits.
+        largest = queries.shape[1] * int(np.abs(queries).max()) * int(np.abs(self._points).max())
+        queries = queries.astype(np.float64 if largest < 2**53 else np.int64)
+        leaves_read = 0
+        for bunch in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / BUNCH_QUERIES)):
+            for leaf, asking in self._open_leaves(bunch, queries, labels, same_label, windows):
+                rows = slice(leaf * self._leaf, (leaf + 1) * self._leaf)
+                scores, ids = _products(queries[asking], self._points[rows]), self._ids[rows]
+                wanted = ((self._labels[rows] == labels[asking, None]) == same_label) & (ids != own_ids[asking, None])
+                windows.offer(asking, np.where(wanted, scores, LOWEST), ids)
+                leaves_read += len(asking)
         return leaves_read
+
+    def _open_leaves(
+        self, bunch: np.ndarray, queries: np.ndarray, labels: np.ndarray, same_label: bool, windows: Windows
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Leaves, best first, each with the queries whose ``windows`` it can still improve when its turn comes."""
+        queue, lengths = [], np.ones((len(queries), 1))
+        lengths[bunch, 0] = np.maximum(np.linalg.norm(queries[bunch], axis=1), 1)
+
+        def enqueue_children(level: int, node: int, asking: np.ndarray) -> None:
+            children = self._levels[level].part(slice(node * FAN_OUT, (node + 1) * FAN_OUT))
+            least, most = children.score_bounds(queries[asking])
+            is_open = children.may_hold(labels[asking], same_label) & windows.meet(asking, least, most).any(axis=1)
+            promise = np.where(is_open, most / lengths[asking], -np.inf).max(axis=0)
+            for child in np.flatnonzero(is_open.any(axis=0)).tolist():
+                own = is_open[:, child]
+                bounds = least[own, child, None], most[own, child, None]
+                heapq.heappush(queue, (-promise[child], level, node * FAN_OUT + child, asking[own], bounds))
+
+        enqueue_children(len(self._levels) - 1, 0, bunch)
+        while queue:
+            _, level, node, asking, bounds = heapq.heappop(queue)
+            asking = asking[windows.meet(asking, *bounds).any(axis=(1, 2))]
+            if len(asking) and level:
+                enqueue_children(level - 1, node, asking)
+            elif len(asking):
+                yield node, asking
+
+
+def _products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return (queries @ points.astype(queries.dtype).T).astype(np.int64)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from almanac.llm import duckdb_sql, queries
+from almanac.llm import duckdb_sql, queries, r_tree
 from almanac.llm.hard_negatives import mine_hard_negatives
 from almanac.llm.r_tree import HIGHEST, RTree, Windows, packing_order
 from tests.comparison import difference, expected
@@ -35,23 +35,36 @@ def packed_tree(seed, count, width, reach):
     return RTree(ids[order], labels[order], points[order], leaf=8), ids, labels, points
 
 
+def windows_for(anchors, ranges, k):
+    return Windows(*np.tile(np.array(ranges).T[:, None], (len(anchors), 1)), k)
+
+
 @pytest.mark.parametrize("same_label", [False, True])
-@pytest.mark.parametrize(("count", "width", "reach"), [(1, 1, 3), (700, 2, 2), (3000, 3, 50), (500, 40, 9)])
-def test_the_tree_fills_every_window_as_a_scan_would(count, width, reach, same_label):
+@pytest.mark.parametrize(
+    ("count", "width", "reach"), [(1, 1, 3), (700, 2, 2), (3000, 3, 50), (500, 40, 9), (300, 3, 2**30)]
+)
+def test_the_tree_fills_every_window_as_a_scan_would(monkeypatch, count, width, reach, same_label):
+    monkeypatch.setattr(r_tree, "BUNCH_QUERIES", 7)
     tree, ids, labels, points = packed_tree(count, count, width, reach)
-    ranges = [(-HIGHEST, HIGHEST), (0, 0), (-reach, 3 * reach), (5, 4)]
-    for own_id, label, query in list(zip(ids, labels, points))[:15]:
-        windows = Windows(ranges, 6)
-        tree.search(query, own_id, label, same_label, windows)
-        wanted = ((labels == label) == same_label) & (ids != own_id)
+    ranges, scanned = [(-HIGHEST, HIGHEST), (0, 0), (-reach, 3 * reach), (5, 4)], []
+    windows = windows_for(points[:15], ranges, 6)
+    tree.search(points[:15], ids[:15], labels[:15], same_label, windows)
+    for number, query in enumerate(points[:15]):
+        wanted = ((labels == labels[number]) == same_label) & (ids != ids[number])
         scan = sorted(zip(-(points @ query)[wanted], ids[wanted]))
-        assert windows.best == [[row for row in scan if low <= -row[0] <= high][:6] for low, high in ranges]
+        for window, (low, high) in enumerate(ranges):
+            scanned += [(number, window, row, -negated) for negated, row in scan if low <= -negated <= high][:6]
+    assert list(zip(*windows.found())) == scanned
 
 
+@pytest.mark.parametrize("count", [1, 200])
 @pytest.mark.parametrize("window", [(-HIGHEST, HIGHEST), (300_000, 900_000)])
-def test_boxes_above_the_window_or_below_the_kth_score_are_not_read(window):
+def test_no_query_reads_the_boxes_above_its_window_or_below_its_kth_score(window, count):
     tree, *_ = packed_tree(0, 40_000, 2, 1000)
-    assert 0 < tree.search(np.array([700, -600]), -1, 0, False, Windows([window], 10)) < 0.03 * 40_000 / 8
+    turned = (700 - 600j) * np.exp(2j * np.pi * np.arange(count) / count)
+    anchors = np.column_stack((turned.real, turned.imag)).astype(np.int64)
+    leaves = tree.search(anchors, np.full(count, -1), np.zeros(count, int), False, windows_for(anchors, [window], 10))
+    assert 0 < leaves / count < 0.03 * 40_000 / 8
 
 
 def test_the_triples_equal_scoring_all_pairs(spark, data_dir):
