@@ -2,7 +2,8 @@
 
 Spark's ``from_xml`` parses the usual layout, in which the station list stands right under the root. It needs a fixed
 path and forgives some broken input, so it only gets the payloads that a pattern proves to be well-formed and so laid
-out. The few others, whose stations may sit at any depth or which are malformed, go to Python's parser.
+out. The few others, whose stations may sit at any depth or which are malformed, go to Python's parser in the
+same pass.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -34,13 +34,13 @@ GAP = rf"(?:[ \t\r\n]++|<!--[^\-{FORBIDDEN}]*+-->)*+"
 
 def extract_observations(payloads: DataFrame, station_fields: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Replace ``body`` by ``observations``, an array of untyped structs that is null for malformed XML."""
-    # Coming out of a generator, the pattern is matched after the bodies were spread, and not pushed into their scan.
+    # Coming out of a generator, the pattern is matched once, and only after the bodies were spread.
     is_usual = F.col("body").rlike(usual_layout([*station_fields, *fields])).eqNullSafe(True)
     sorted_out = payloads.withColumn("is_usual", F.explode_outer(F.array(is_usual)))
-    usual, others = (sorted_out.where(test).drop("is_usual") for test in ("is_usual", "NOT is_usual"))
-    # Gathered first, the others start a Python worker for each task's worth of them, not for each task of the scan.
-    by_python = _parse_any(others.hint("rebalance"), station_fields, fields)
-    return _parse_usual(usual, station_fields, fields).unionByName(by_python)
+    # Spark calls Python for every row, whichever branch it takes, so the usual payloads send it only a null.
+    by_python = _parse_any(F.when(~F.col("is_usual"), F.col("body")), station_fields, fields)
+    found = F.when(F.col("is_usual"), _parse_usual(F.col("body"), station_fields, fields)).otherwise(by_python)
+    return sorted_out.withColumn("observations", found).drop("body", "is_usual")
 
 
 def usual_layout(fields: Sequence[str]) -> str:
@@ -58,7 +58,7 @@ def usual_layout(fields: Sequence[str]) -> str:
     return rf"\A{DECLARATION}{GAP}<(?<root>{NAME}){ATTRIBUTE}>{GAP}{stations}</\k<root>>{GAP}\z"
 
 
-def _parse_usual(payloads: DataFrame, station_fields: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def _parse_usual(body: Column, station_fields: Sequence[str], fields: Sequence[str]) -> Column:
     """Every value is read as a list, since of repeated children the first counts."""
     outer, inner = (", ".join(f"{name} array<string>" for name in names) for names in (station_fields, fields))
     schema = f"Stations struct<Station array<struct<{outer}, Observation array<struct<{inner}>>>>>"
@@ -74,18 +74,17 @@ def _parse_usual(payloads: DataFrame, station_fields: Sequence[str], fields: Seq
             ),
         )
 
-    stations = F.from_xml("body", schema, {"excludeAttribute": "true"})["Stations"]["Station"]
-    found = F.coalesce(F.flatten(F.array_compact(F.transform(stations, observations_of))), F.array())
-    return payloads.withColumn("observations", found).drop("body")
+    stations = F.from_xml(body, schema, {"excludeAttribute": "true"})["Stations"]["Station"]
+    return F.coalesce(F.flatten(F.array_compact(F.transform(stations, observations_of))), F.array())
 
 
-def _parse_any(payloads: DataFrame, station_fields: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def _parse_any(body: Column, station_fields: Sequence[str], fields: Sequence[str]) -> Column:
     positions = [(name, pa.int32()) for name in ("station_no", "observation_no")]
     result_type = pa.list_(pa.struct(positions + [(name, pa.string()) for name in (*station_fields, *fields)]))
 
-    def observations_in(body: str | None) -> list[tuple] | None:
+    def observations_in(text: str) -> list[tuple] | None:
         try:
-            root = ElementTree.fromstring(body or "")
+            root = ElementTree.fromstring(text)
         except ElementTree.ParseError:
             return None
         listed = set(root.iterfind(".//Stations/Station"))
@@ -96,12 +95,10 @@ def _parse_any(payloads: DataFrame, station_fields: Sequence[str], fields: Seque
             for observation_no, observation in enumerate(station.findall("Observation"))
         ]
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for offset in range(0, batch.num_rows, PAYLOADS_PER_STEP):
-                part = batch.slice(offset, PAYLOADS_PER_STEP)
-                found = pa.array([observations_in(body) for body in part["body"].to_pylist()], result_type)
-                yield part.drop_columns("body").append_column("observations", found)
+            for offset in range(0, len(batch), PAYLOADS_PER_STEP):
+                texts = batch.slice(offset, PAYLOADS_PER_STEP).to_pylist()
+                yield pa.array([observations_in(text) if text else None for text in texts], result_type)
 
-    schema = StructType([*payloads.drop("body").schema, StructField("observations", from_arrow_type(result_type))])
-    return payloads.mapInArrow(extract, schema)
+    return F.arrow_udf(extract, from_arrow_type(result_type))(body)

@@ -7,6 +7,7 @@ import pytest
 from almanac.catalog import QUERIES
 from almanac.operators.lookup import attach
 from almanac.session import session_settings
+from almanac.weather import observations as feed
 from almanac.weather import station_xml
 
 
@@ -36,14 +37,18 @@ def test_bodies_are_parsed_once_and_in_the_jvm(spark, data_dir, plan_of, name):
     assert "Arrow" not in plan and "Python" not in plan
 
 
-def test_nearly_all_xml_payloads_stay_in_the_jvm(spark, data_dir, plan_of, monkeypatch):
-    given = {}
-    for name in ("_parse_usual", "_parse_any"):
-        parse = getattr(station_xml, name)
-        monkeypatch.setattr(station_xml, name, lambda rows, *fields, f=parse: f(given.setdefault(f, rows), *fields))
+def test_xml_payloads_are_read_once_and_nearly_all_stay_in_the_jvm(spark, data_dir, plan_of, monkeypatch):
+    payloads = spark.read.parquet(f"{data_dir}/observation_payloads.parquet").where(feed.payload_format() == "xml")
+    fields, for_python = (list(feed.STATION_FIELDS.values()), [feed.TIME_FIELD, *feed.READINGS.values()]), []
+    plan = plan_of(station_xml.extract_observations(payloads, *fields))
+    assert plan.count("RLIKE") == plan.count("Location:") == 1 and "Exchange" not in plan
     assert "from_xml" in plan_of(QUERIES["parse_observations_xml"](spark, data_dir))
-    counts = {parse.__name__: rows.count() for parse, rows in given.items()}
-    assert counts["_parse_usual"] > 10 * counts["_parse_any"] > 0
+
+    monkeypatch.setattr(station_xml, "_parse_any", lambda body, *_: for_python.append(body) or body)
+    monkeypatch.setattr(station_xml, "_parse_usual", lambda *_: for_python[0])
+    sent = station_xml.extract_observations(payloads, *fields)
+    nulls, bodies = sent.selectExpr("count_if(observations IS NULL)", "count(observations)").first()
+    assert nulls > 10 * bodies > 0
 
 
 def test_only_the_bodies_of_repeated_responses_are_sorted_or_shuffled(spark, data_dir, plan_of):
