@@ -239,7 +239,7 @@ class StoredTable:
         least doubles them, so over many loads both steps cost a fixed amount per row. Repeated and null keys add none.
         """
         spec = self.spec
-        if not spec.buckets:
+        if not (spec.buckets and offered):
             return {}
         keys = self._files.facts().get("keys_at_most", 0) + offered
         if spec.sized_for(keys).buckets > 2 * spec.buckets:
