@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cache, cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(jvm: Any, name: str) -> Any:
+    return getattr(jvm, name)
+
+
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, named by a path or URI."""
+    """A file or folder, named by a path or URI. It uses the file system of the ``parent`` that it was named from."""
 
     spark: SparkSession
     path: str
+    parent: Location | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @property
     def name(self) -> str:
@@ -27,10 +33,12 @@ class Location:
 
     @cached_property
     def _hadoop_path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _java_class(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self) -> Any:
+        if self.parent:
+            return self.parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @cached_property
@@ -42,9 +50,13 @@ class Location:
         return self._file_system.exists(self._hadoop_path)
 
     def children(self) -> list[Location]:
-        """What the folder holds; nothing if it is missing."""
-        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
-        return [self / entry.getPath().getName() for entry in entries]
+        """What the folder holds; nothing if it is missing. The names leave the JVM together, however many they are."""
+        if not self.exists():
+            return []
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = _java_class(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = _java_class(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [self / path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def write_note(self, note: Any) -> None:
         """Write a small value as a JSON file."""
@@ -76,7 +88,7 @@ class Location:
 
     def make_subfolder(self, label: str) -> OwnFolder:
         """Create a folder in this one, under a name that nothing else has."""
-        folder = OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
+        folder = OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path, self)
         folder.make_folder()
         return folder
 
