@@ -19,8 +19,9 @@ from almanac.operators.lookup import attach
 from almanac.operators.numbering import number_rows
 from almanac.places.areas import geocoder_query, names_to_geocode
 from almanac.schemas import LOCAL_ZONE, MEASURES
-from almanac.scratch import materialize, scratch_scope
+from almanac.scratch import materialize, scratch_folder, scratch_scope
 from almanac.sources.files import read_documents
+from almanac.sources.filesystem import Location
 from almanac.sources.http import ANSWERED, CallPolicy, Client, Endpoint, WebClient, bearer, call_service
 from almanac.sources.store import Run
 from almanac.sources.table import StoredTable
@@ -69,7 +70,7 @@ def land_forecasts(
     """Send the planned requests that aren't in the response log yet, and append every call to it.
 
     Without a token the run is skipped. With ``end_at_failure``, a fetch's requests go out in time order
-    and none follows one that failed, since the load would discard it.
+    and none follows one that failed, since the load would discard it. A ``Retry-After`` holds back all tasks.
     """
     if not service.has_token:
         log.warning("Skipping the forecast fetch: there is no token")
@@ -83,6 +84,8 @@ def land_forecasts(
     outstanding = attach(requests, landed, unit, "left_anti").withColumn("draw", F.hash(*FETCH).cast("long") + 2**31)
     outstanding = materialize(outstanding.sortWithinPartitions("draw"))
     waves = math.ceil(outstanding.count() / service.wave_requests)
+    if service.policy.calls_per_second:
+        sending["hold_folder"] = Location(run.spark, scratch_folder(run.spark, "holds")).qualified_path
 
     @scratch_scope()
     def land(wave: int) -> tuple[int, int]:

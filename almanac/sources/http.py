@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import http.client
 import json
+import logging
 import math
 import re
 import sys
@@ -15,6 +16,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from email.utils import mktime_tz, parsedate_tz
@@ -22,6 +24,7 @@ from typing import Any, Protocol
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,8 @@ from almanac.sources.charsets import decode_body
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 ANSWERED = 200
 TOO_MANY_REQUESTS = 429
 FIRST_SERVER_ERROR = 500
@@ -166,23 +171,70 @@ class Client(Protocol):
         """The time in seconds, on a clock that all tasks share."""
 
 
+class Holds:
+    """The times until which a service has asked to be left alone, shared by all tasks through an empty ``folder``.
+
+    Each is the name of an empty file, so writers can't spoil each other's, and a task that is run again finds them
+    too. Without a folder, or with one that a task can't reach, that task goes by the holds that it knows.
+    """
+
+    def __init__(self, folder: str | None = None):
+        self._latest, self._files = 0.0, None
+        if folder:
+            with self._if_reachable():
+                uri = re.sub("^s3a:", "s3:", urllib.parse.quote(folder, ":/@"))
+                self._files, self._folder = FileSystem.from_uri(uri)
+
+    def add(self, until: float) -> None:
+        if until > self.latest():
+            self._latest = until
+            if self._files:
+                with self._if_reachable():
+                    self._files.open_output_stream(f"{self._folder}/{until}").close()
+
+    def latest(self) -> float:
+        if self._files:
+            with self._if_reachable():
+                noted = self._files.get_file_info(FileSelector(self._folder))
+                self._latest = max([self._latest, *(float(hold.base_name) for hold in noted)])
+        return self._latest
+
+    @staticmethod
+    @contextmanager
+    def _if_reachable() -> Iterator[None]:
+        """A task that failed over this would make all its calls again, which is worse for the service."""
+        try:
+            yield
+        except (OSError, pa.ArrowException) as failure:
+            log.warning("Can't share Retry-After with the other tasks: %s", failure)
+
+
 class RateShare:
     """One task's share of a call rate. The clock ticks at that rate, and the tasks own its ticks in turn.
 
     So no two calls of any tasks fall on one tick, without a word between them, and a task that is run again after
-    its executor was lost takes over the same ticks.
+    its executor was lost takes over the same ticks. Ticks that fall under one of the ``holds`` go unused.
     """
 
-    def __init__(self, client: Client, calls_per_second: float | None, task: int, tasks: int):
+    def __init__(self, client: Client, calls_per_second: float | None, task: int, tasks: int, holds: Holds):
         self._client, self._rate, self._task, self._tasks = client, calls_per_second, task, tasks
-        self._last_tick = -1
+        self._holds, self._last_tick = holds, -1
 
     def wait_for_turn(self) -> None:
-        if self._rate:
+        """Holds are looked up when the turn has come, since another task may add one during the wait."""
+        held_until = 0.0
+        while self._rate:
             now = self._client.now()
-            earliest = max(math.ceil(now * self._rate), self._last_tick + 1)
+            earliest = max(math.ceil(max(now, held_until) * self._rate), self._last_tick + 1)
             self._last_tick = earliest + (self._task - earliest) % self._tasks
             self._client.wait(max(self._last_tick / self._rate - now, 0))
+            if (held_until := self._holds.latest()) <= self._last_tick / self._rate:
+                return
+
+    def hold_all(self, seconds: float) -> None:
+        """Have no task call for so long."""
+        if seconds:
+            self._holds.add(self._client.now() + seconds)
 
 
 def seconds_to_wait(retry_after: str | None, now: float) -> float:
@@ -255,6 +307,7 @@ def call_service(
     zone: str = LOCAL_ZONE,
     series: Sequence[str] = (),
     order: Sequence[str] = (),
+    hold_folder: str | None = None,
 ) -> DataFrame:
     """One row per call made: the request's own columns and those of ``CALL_COLUMNS``.
 
@@ -262,7 +315,8 @@ def call_service(
     the result calls again, so write it before anything else.
 
     Requests that agree in the columns ``series`` are sent in ``order``, and the first that doesn't get a JSON
-    object ends its series.
+    object ends its series. Under a rate, and given the URI of an empty, shared ``hold_folder``, a ``Retry-After``
+    holds back all tasks and not only the one that got it.
     """
     kept = {name: kind for name, kind in requests.dtypes if name not in ("parameters", "recorded")}
     tasks = policy.tasks(requests.sparkSession.sparkContext.defaultParallelism)
@@ -273,6 +327,7 @@ def call_service(
             share.wait_for_turn()
             if (answer := client.send(Call(endpoint, parameters, policy.timeout_seconds, attempt, request))) is None:
                 return
+            share.hold_all(answer.retry_after)
             yield replace(answer, received_at=answer.received_at or datetime.now(ZoneInfo(zone)).replace(tzinfo=None))
             again = attempt < policy.max_calls and policy.repeats_after(answer)
             client.wait(max(policy.backoff(attempt) if again else policy.pause_seconds, answer.retry_after))
@@ -280,7 +335,8 @@ def call_service(
                 return
 
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ended, share = None, RateShare(client, policy.calls_per_second, TaskContext.get().partitionId(), tasks)
+        task = TaskContext.get().partitionId()
+        ended, share = None, RateShare(client, policy.calls_per_second, task, tasks, Holds(hold_folder))
         for batch in batches:
             for offset in range(0, batch.num_rows, REQUESTS_PER_HANDOVER):
                 part, calls = batch.slice(offset, REQUESTS_PER_HANDOVER), []

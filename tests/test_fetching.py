@@ -18,7 +18,18 @@ from almanac.plans import feed_landing
 from almanac.plans.forecast_run import Coverage, fetch_and_load
 from almanac.plans.observation_load import load_observations
 from almanac.sources.charsets import decode_body
-from almanac.sources.http import Answer, Call, CallPolicy, Endpoint, WebClient, bearer, call_service, seconds_to_wait
+from almanac.sources.http import (
+    Answer,
+    Call,
+    CallPolicy,
+    Endpoint,
+    Holds,
+    RateShare,
+    WebClient,
+    bearer,
+    call_service,
+    seconds_to_wait,
+)
 from almanac.sources.table import StoredTable
 from almanac.tables import FORECAST_RESPONSES, GEOCODES, OBSERVATION_PAYLOADS, OBSERVATIONS, SOURCE_FILES
 from almanac.weather import queries as weather
@@ -146,6 +157,45 @@ def test_the_rate_holds_at_any_parallelism_and_retry_after_is_honoured(spark, co
     assert all(later >= at + 20 for (a, at, status), (b, later, _) in pairwise(made) if a == b and status == 429)
 
 
+def test_a_hold_reaches_a_task_that_is_already_waiting_for_its_turn(tmp_path):
+    (folder := tmp_path / "all holds").mkdir()
+    refused = RateShare(EchoingService(), 4, 0, 2, Holds(f"file:{folder}"))
+
+    class Overtaken(EchoingService):
+        def wait(self, seconds):
+            refused.hold_all(20)
+            refused.hold_all(5)
+            super().wait(seconds)
+
+    client = Overtaken()
+    RateShare(client, 4, 1, 2, Holds(f"file:{folder}")).wait_for_turn()
+    assert client.now() == 20.25 and len(list(folder.iterdir())) == 1
+
+
+@pytest.mark.parametrize("folder", [None, "unknown://host/holds", "file:/no/such/folder"])
+def test_a_task_without_the_shared_folder_keeps_its_own_holds(folder):
+    client = EchoingService()
+    share = RateShare(client, 4, 0, 2, Holds(folder))
+    share.hold_all(20)
+    share.wait_for_turn()
+    assert client.now() == 20
+
+
+class RestingService(EchoingService):
+    """Tells the time of each call on its made-up clock, and asks for a minute's rest after any in the first."""
+
+    def send(self, call):
+        return Answer(200, str(self.now()), retry_after=max(60 - self.now(), 0))
+
+
+def test_one_task_s_retry_after_holds_back_the_tasks_of_later_waves(store, frame):
+    run, locations = store.run("fetch"), frame("coordinates", [(n, 13.5, 100.25) for n in range(12)])
+    requests = plan_requests(locations, [RUN], Horizon(hours=1))
+    service = replace(SERVICE, client=RestingService(), policy=CallPolicy(connections=1), wave_requests=12)
+    assert feed_landing.land_forecasts(run, requests, service)["calls"] == 24
+    assert store.table(FORECAST_RESPONSES).read().where("double(body) < 59").count() == 1
+
+
 def test_a_large_cluster_lends_only_the_tasks_that_the_rate_needs():
     assert [CallPolicy().tasks(4000), CallPolicy().tasks(8), CallPolicy().unthrottled().tasks(4000)] == [150, 8, 4000]
 
