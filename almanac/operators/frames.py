@@ -15,21 +15,29 @@ from almanac.functions.times import local_literal
 from almanac.schemas import AUDIT_TIMES, Schema, quoted
 from almanac.session import SHUFFLE_PARTITIONS
 
+# monotonically_increasing_id holds the partition in its upper bits and the row in its lower 33.
+ROW_BITS = 33
+
 
 class Gauge:
     """Counts ``rows``, and finds the highest value of a column, while an action consumes them.
 
-    Ask for the figures only after that action. They cost no job of their own.
+    Ask for the figures only after that action, and before its input changes. They cost no job of their own unless a
+    partition was computed twice, as after the loss of an executor. Spark then adds its rows twice, which shows in
+    its first row turning up again, and they are counted anew.
     """
 
     def __init__(self, rows: DataFrame, column: str | None = None):
-        self._observation = Observation()
-        highest = [F.max(quoted(column)).alias("highest")] if column else []
-        self.rows = rows.observe(self._observation, F.count("*").alias("count"), *highest)
+        self._observation, self._plain = Observation(), rows
+        opening = f"if(_place & {2**ROW_BITS - 1} = 0, _place, NULL)"
+        figures = ["count(*) AS count", f"count({opening}) > size(collect_set({opening})) AS repeated"]
+        figures += [f"max({quoted(column)}) AS highest"] if column else []
+        placed = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
+        self.rows = placed.observe(self._observation, *map(F.expr, figures)).drop("_place")
 
-    @property
+    @cached_property
     def count(self) -> int:
-        return self._figures.get("count", 0)
+        return self._plain.count() if self._figures.get("repeated") else self._figures.get("count", 0)
 
     @property
     def highest(self) -> Any:

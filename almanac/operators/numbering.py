@@ -12,12 +12,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almanac.operators.frames import ROW_BITS
 from almanac.operators.lookup import attach
 from almanac.scratch import materialize
 
-# monotonically_increasing_id holds the partition in its upper bits and the row in its lower 33.
-ROW_BITS = 33
-
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_slice`` and ``_row``. They are written down, since range bounds are drawn anew by each job."""

@@ -96,6 +96,7 @@ class StoredTable:
         self._files.refresh()
         return self._read_parts(self._rows_per_part(batch)) if self.is_loaded() else self.read()
 
+    @_change
     def upsert(
         self,
         batch: DataFrame,
@@ -104,6 +105,8 @@ class StoredTable:
         on_update: Mapping[str, Column] | None = None,
     ) -> int:
         """Apply :func:`almanac.operators.merge.upsert` and return the number of rows submitted."""
+        if update_columns is None and not (on_update or self.spec.buckets or self.is_loaded()):
+            return self._fill(batch, order, last_per_key)
         rules = (self.spec.key, order, update_columns, on_update)
         with kept(batch) as rows:
             return self.rewrite(rows, lambda stored: merge.upsert(stored, rows, *rules, self.spec.buckets))
@@ -188,9 +191,7 @@ class StoredTable:
     def insert_ignore(self, batch: DataFrame, order: Sequence[str] = ()) -> int:
         """Append the first row of each new key and return the number of rows submitted."""
         if not self.is_loaded():
-            keyed, loose = self._gauged(batch)
-            firsts = first_per_key(keyed.rows, self.spec.key, order) if order else keyed.rows
-            return self._commit(firsts.unionByName(loose.rows), [], lambda _: keyed.count + loose.count)
+            return self._fill(batch, order, first_per_key)
         with kept(batch) as rows:
             per_part, room = self._place(rows)
             if submitted := sum(per_part.values()):
@@ -208,6 +209,12 @@ class StoredTable:
         self.create()._commit(rows, None, highest_id=None, revised_days=[])
         return self
 
+    def _fill(self, batch: DataFrame, order: Sequence[str], one_per_key: Callable[..., DataFrame]) -> int:
+        """Make the first load. It has no stored parts to find, so the write itself counts the rows submitted."""
+        keyed, loose = self._gauged(batch)
+        chosen = one_per_key(keyed.rows, self.spec.key, order) if order else keyed.rows
+        return self._commit(chosen.unionByName(loose.rows), [], lambda _: keyed.count + loose.count)
+
     def _commit(self, rows: DataFrame, parts: Parts | None, report: Callable[[int], Any] = int, **noted: Any) -> Any:
         """Put ``rows`` in place of ``parts``, note the further facts, and ``report`` on the number of rows written."""
         if self._files.is_outgrown:

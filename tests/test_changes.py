@@ -116,6 +116,14 @@ def test_the_row_count_and_the_highest_id_come_from_the_write_itself(spark, stor
     assert (counts, table.highest_id()) == ([20], 29)
 
 
+def test_a_first_upsert_is_counted_by_its_write_and_keeps_the_last_row_of_a_key(spark, store, frame):
+    rows = [(DAY, 1, "1", "old"), (DAY, 1, "2", "new"), (None, 1, "3", "loose"), (None, 1, "3", "loose")]
+    batch, table, submitted = frame(ddl(SERIES.schema), rows), store.table(SERIES), []
+    inserting = jobs_of(spark, lambda: store.table(SERIES.named("other")).insert_ignore(batch, ["a"]))
+    assert jobs_of(spark, lambda: submitted.append(table.upsert(batch, ["a"]))) == inserting
+    assert submitted == [4] and tuples(table.read(), "b") == [("loose",), ("loose",), ("new",)]
+
+
 def test_a_label_is_kept_exactly_until_its_stage_is_recorded(spark, store, stop_before_record):
     spec = TableSpec("log", {"id": "bigint"})
 
