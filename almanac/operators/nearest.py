@@ -2,8 +2,9 @@
 
 It builds a *cell cover*: cells around the occupied positions, each with every candidate that can be among the
 nearest anywhere in it. A candidate leaves a cell's list when it is farther from the whole cell than enough others are
-from its farthest corner. Spark splits crowded cells at the quartiles of their positions until each fits a task, which
-goes on to cells of one position. One equi-join on the position then gives every row its neighbours.
+from its farthest corner, or than the width of small patches in which every position finds enough. Spark splits crowded
+cells at the quartiles of their positions until each fits a task, which goes on to cells of one position. One equi-join
+on the position then gives every row its neighbours.
 
 Both sides may be of any size and spread in any way.
 """
@@ -27,6 +28,8 @@ from almanac.scratch import materialize
 
 # Positions and candidates of the largest cell that one task takes on.
 CELL_ROWS = 2**16
+# A cell's sides are halved up to so many times to find the smallest patches that hold enough candidates.
+PATCH_LEVELS = 6
 
 BOX = ("min(_lat) AS _south", "max(_lat) AS _north", "min(_lon) AS _west", "max(_lon) AS _east")
 
@@ -121,11 +124,44 @@ class NearestJoin:
         best, worst = (F.struct(F.col(end).alias("distance2"), *self._tie_order) for end in ("_at_least", "_at_most"))
         children = [*self._cell, "_child"]
         witnesses = _ranked(pairs, children, ["_at_most", *self._tie_order], k)
-        assured = materialize(witnesses.groupBy(*children).agg(F.max(worst).alias("_assured")))
-        listed = attach(pairs, assured, children, "inner").where(best <= F.col("_assured"))
+        assured = witnesses.groupBy(*children).agg(F.max(worst).alias("_assured"))
+        inside = stack([attach(asking, boxes, children, "inner"), pairs.where("_at_least = 0")])
+        bounds = materialize(attach(assured, _patch_reach(inside, children, k), children))
+        listed = attach(pairs, bounds, children, "inner").where(best <= F.col("_assured")).where("_at_least <= _reach")
         return stack([asking, listed]).withColumn("_cell", F.col("_child")).select(*cells.columns)
 
 
+def _patch_reach(members: DataFrame, cell: Sequence[str], k: int) -> DataFrame:
+    """Each cell's ``_reach``: a squared distance within which all its positions have ``k`` candidates.
+
+    Grids of several widths cut the cell's box into patches. If every patch with a position holds enough candidates,
+    none has to look farther than the diagonal of what its patch holds. That is measured like the distance itself,
+    so no tie is lost to rounding. Where no grid will do, the reach is infinite.
+    """
+
+    def line(name: str, low: str, high: str) -> str:
+        share = f"try_divide({name} - {low}, {high} - {low})"
+        return f"least(try_cast({share} * {2**PATCH_LEVELS} AS int), {2**PATCH_LEVELS - 1})"
+
+    def united(parts: DataFrame, *patch: str) -> DataFrame:
+        ends = ("min(_south) _south", "max(_north) _north", "min(_west) _west", "max(_east) _east")
+        figures = map(F.expr, ("max(_asks) _asks", "sum(_offered) _offered", *ends))
+        return parts.groupBy(*cell, *map(F.expr, patch)).agg(*figures)
+
+    points = members.selectExpr(
+        *cell,
+        f"{line('latitude', '_south', '_north')} AS _row",
+        f"{line('longitude', '_west', '_east')} AS _column",
+        *("_asks", "int(NOT _asks) _offered"),
+        *("latitude _south", "latitude _north", "longitude _west", "longitude _east"),
+    )
+    finest = united(points, "_row", "_column").selectExpr("*", f"explode(sequence(0, {PATCH_LEVELS - 1})) AS _level")
+    patches = united(finest, "_level", "shiftright(_row, _level)", "shiftright(_column, _level)").where("_asks")
+    diagonal = F.when(F.col("_offered") >= k, squared_length("_north - _south", "_east - _west")).otherwise(np.inf)
+    grids = patches.groupBy(*cell, "_level").agg(F.max(diagonal).alias("_reach"))
+    return grids.groupBy(*cell).agg(F.min("_reach").alias("_reach"))
+
+
 def _ranked(rows: DataFrame, key: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows of each key, with their ``_rank``. No map task sends more, so a hot key is harmless."""
     rank = f"row_number() OVER (PARTITION BY {quoted(*key)} ORDER BY {quoted(*order)}) AS _rank"

@@ -66,6 +66,22 @@ def test_crowded_cells_are_split_until_each_fits_a_task(frame, monkeypatch):
     assert max(size for _, size in covers[0].groupBy("_cell").count().collect()) <= 700
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_cells_among_dense_candidates_list_little_more_than_their_own(frame, monkeypatch, k):
+    covers, cover = [], NearestJoin._cover
+    monkeypatch.setattr(nearest, "CELL_ROWS", 15_000)
+    monkeypatch.setattr(NearestJoin, "_cover", lambda *given: covers.append(cover(*given)) or covers[0])
+    # Both sides lie on one lattice, so that many neighbours tie, across the borders of cells too.
+    places, candidates = (np.random.default_rng(count).integers(0, 400, (count, 2)) / 8 for count in (1500, 20_000))
+    asking, offered = (
+        frame(POINTS, [(n, 0, *point) for n, point in enumerate(side.tolist())]) for side in (places, candidates)
+    )
+    found = tuples(NearestJoin(offered, ["id"]).with_neighbours(asking, k, "id"), "id", "neighbours.id")
+    ranked = (np.argsort(np.square(candidates - place).sum(axis=1), kind="stable")[:k].tolist() for place in places)
+    assert found == list(enumerate(ranked))
+    assert covers[0].where("NOT _asks").count() < 1.7 * len(candidates)
+
+
 def test_within_groups_and_without_any_broadcast(spark, frame, monkeypatch):
     monkeypatch.setattr(nearest, "CELL_ROWS", 500)
     places, candidates = scatter(3, 120), [row for row in scatter(4, 500) if row[1] != 2]
