@@ -6,10 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from almanac.llm import queries
+from almanac.llm import queries, toxicity
 from almanac.llm.arrays import Ragged
 from almanac.llm.block_max import BlockMaxIndex
-from almanac.llm.toxicity import fit_toxicity_model, score_toxicity
+from almanac.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.samples import DOCS, prose, words
 from tests.samples import tuples
 
@@ -124,6 +124,30 @@ def test_none_of_two_thousand_insults_is_lost(frame):
     assert len(model.telling) > 6000 and flagged == [(n,) for n in range(1, 2001)]
 
 
+def test_every_labelled_text_is_an_example(frame):
+    texts = [(n, f"w{n}a w{n}b") for n in range(24_000)]
+    model = fit_toxicity_model(frame(DOCS, texts), frame(LABELS, [(n, n % 2) for n, _ in texts]))
+    found = tuples(score_toxicity(frame(DOCS, texts[::100]), model), "doc_id", "evidence.doc_id")
+    assert found == [(n, [n]) for n, _ in texts[::100]]
+
+
+def test_examples_in_shards_give_the_scores_and_evidence_of_one_index(frame, monkeypatch):
+    # The insults are made up. The short texts are equally near to many examples.
+    texts = [(n, insulting(n, ["grumpf", "blorker"], 3 * (n % 6 == 0), 30 + n % 170)) for n in range(200)]
+    texts += [(n, "grumpf" + "!" * n) for n in range(204, 400, 6)]
+    docs, labels = frame(DOCS, texts), frame(LABELS, [(n, int(n % 6 == 0)) for n, _ in texts[30:]])
+    whole = fit_toxicity_model(docs, labels)
+    monkeypatch.setattr(toxicity, "TILE_PASSAGES", 100)
+    monkeypatch.setattr(toxicity, "BROADCAST_LABELS", 100)
+    sharded = fit_toxicity_model(docs, labels, max_examples=70)
+    assert sharded.calibration == pytest.approx(whole.calibration)
+
+    asked = frame(DOCS, [*texts, *texts[:3], (500, None), (501, "")])
+    wanted, found = (score_toxicity(asked, model).orderBy("doc_id").collect() for model in (whole, sharded))
+    assert list(map(tuple, found)) == [(n, text, pytest.approx(score), near) for n, text, score, near in wanted]
+    assert drop_toxic(asked, sharded).orderBy("doc_id").collect() == [row[:2] for row in wanted if row.toxicity < 0.5]
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     scored = queries.toxicity_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     toxic, predicted, score = np.array(tuples(scored.where("held_out"), "toxic", "predicted", "score")).T
