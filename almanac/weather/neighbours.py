@@ -1,25 +1,37 @@
 """What the stations around a point say at one time: whether a reading there is plausible, and what the weather was.
 
-Stations report unevenly, so the neighbours are searched anew for every time and measure.
+Stations report unevenly, so the neighbours differ with time and measure. They are read off each point's shortlist of
+stations. Only where too few of those have reported are the readings of that time and measure searched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import sys
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.frames import spread
+from almanac.functions.numbers import is_located
+from almanac.operators import shortlists
+from almanac.operators.frames import stack
 from almanac.operators.lookup import attach
 from almanac.operators.nearest import NearestJoin
-from almanac.operators.numbering import number_rows
+from almanac.operators.shortlists import as_matrix, first_present, reaches
 from almanac.schemas import POSITION
+from almanac.scratch import materialize
 from almanac.tables import ESTIMATED_MEASURES
 from almanac.weather.observations import OBSERVATION_KEY, STATION
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MOMENT = ("observation_time", "measure")
+SITE = (*STATION, *POSITION)
 SOURCES = 5
 
 
@@ -75,15 +87,78 @@ def estimate_weather(locations: DataFrame, times: DataFrame, readings: DataFrame
     They are weighted by one over their squared distance; if some lie on the location, only those count, equally.
     A measure that no station has at that time is null.
     """
-    numbered = number_rows(times.select("observation_time").distinct(), ["observation_time"], "time_no")
-    points = spread(locations.selectExpr("id AS coordinate_id", *POSITION), "coordinate_id")
-    at_times = points.selectExpr("*", f"explode(sequence(0L, {numbered.count()}L)) AS time_no")
-    wanted = at_times.join(numbered, "time_no").withColumn("measure", F.explode(F.lit(list(ESTIMATED_MEASURES))))
-    near = NearestJoin(readings, STATION, within=MOMENT).with_neighbours(wanted, sources, "value", "distance2")
+    readings = readings.where(is_located() & F.col("measure").isin(list(ESTIMATED_MEASURES)))
+    listed = _estimates_by_shortlist(locations.selectExpr("id AS coordinate_id", *POSITION), times, readings, sources)
+    parts, unsettled = [listed], listed.where("latitude IS NOT NULL")
+    if not unsettled.isEmpty():
+        reach = F.create_map(*(part for name in ESTIMATED_MEASURES for part in (F.lit(name), F.col(f"_reach_{name}"))))
+        per_measure = F.explode(reach).alias("measure", "_reach")
+        wanted = unsettled.select("coordinate_id", *POSITION, "observation_time", "_tile", per_measure)
+        parts.append(_estimates_by_search(wanted.where("_reach IS NOT NULL"), readings, sources))
+    by_key = stack(parts).groupBy("coordinate_id", F.col("observation_time").alias("observation_datetime"))
+    return by_key.agg(*(F.max(name).alias(name) for name in ESTIMATED_MEASURES))
+
+
+def _estimates_by_shortlist(points: DataFrame, times: DataFrame, readings: DataFrame, sources: int) -> DataFrame:
+    """A row per point and time. An unsettled measure has a reach, and only a row with one has its position."""
+    times = materialize(times.select("observation_time").distinct())
+    shares = shortlists.count_shares(times.count())
+    share = shortlists.share_of("observation_time", shares)
+    sites = shortlists.in_tiles(readings.select(*SITE).distinct())
+    lists = materialize(shortlists.with_shortlists(shortlists.in_tiles(points), sites, STATION, sources))
+
+    per_share = times.groupBy(share).agg(F.collect_list(F.struct("observation_time")).observation_time.alias("_times"))
+    asking = attach(lists.selectExpr("*", f"explode(sequence(0, {shares - 1})) _share"), per_share, ["_share"], "inner")
+    offered = shortlists.dealt_to_tiles(readings, sites, lists)
+    offered = offered.select("_tile", share, "_site", *POSITION, *MOMENT, "value")
+    figures = (f"0D AS {prefix}{name}" for prefix in ("", "_reach_") for name in ESTIMATED_MEASURES)
+    result = asking.selectExpr("coordinate_id", "_tile", "_times[0] AS observation_time", *POSITION, *figures)
+    return shortlists.per_tile(asking, offered, lambda left, right: _estimate_tile(left, right, sources), result.schema)
+
+
+def _estimate_tile(points: pa.Table, readings: pa.Table, sources: int) -> pa.Table:
+    if not len(points):
+        return pa.table({})
+    times, width = points["_times"][0].values, len(ESTIMATED_MEASURES)
+    readings = readings.filter(pc.is_in(readings["observation_time"], times))
+    point, asked = divmod(np.arange(len(points) * len(times) * width), len(times) * width)
+    sites, moments = readings["_site"].to_numpy(), _moment_numbers(readings, times, ESTIMATED_MEASURES)
+    rows, places, is_settled = first_present(as_matrix(points["_sites"]), point, asked, sites, moments, sources)
+    reach, rest = np.zeros(len(asked)), np.flatnonzero(~is_settled)
+    reach[rest] = reaches(points.select(POSITION).take(point[rest]), asked[rest], readings, moments, sources)
+
+    distances = as_matrix(points["_distances"])[point[:, None], places]
+    with np.errstate(all="ignore"):
+        weights = np.where(rows < 0, 0, np.where(distances[:, :1] == 0, distances == 0, 1 / distances))
+        terms = weights * np.append(readings["value"].to_numpy(), 0)[rows]
+        total, weight = (sum(part.T, np.zeros(len(rows))) for part in (terms, weights))
+        estimates, is_null = (total / weight).reshape(-1, width), ((weight == 0) | ~is_settled).reshape(-1, width)
+    point, reach, is_settled = point[::width], reach.reshape(-1, width).T, is_settled.reshape(-1, width).T
+    return pa.table(
+        {
+            **{name: points[name].take(point) for name in ("coordinate_id", "_tile")},
+            "observation_time": times.take(asked[::width] // width),
+            **{name: points[name].take(pa.array(point, mask=is_settled.all(axis=0))) for name in POSITION},
+            **{name: pa.array(estimates[:, n], mask=is_null[:, n]) for n, name in enumerate(ESTIMATED_MEASURES)},
+            **{f"_reach_{name}": pa.array(reach[n], mask=is_settled[n]) for n, name in enumerate(ESTIMATED_MEASURES)},
+        }
+    )
 
+
+def _estimates_by_search(wanted: DataFrame, readings: DataFrame, sources: int) -> DataFrame:
+    """A row for each ``wanted`` point, time and measure, with that one measure."""
+    near = _search_of(wanted, readings).with_neighbours(wanted, sources, "value", "distance2")
     weight = "if(neighbours[0].distance2 = 0, double(source.distance2 = 0), 1 / source.distance2)"
     sums = (f"aggregate(neighbours, 0D, (total, source) -> total + {weight} * {term})" for term in ("source.value", 1))
-    estimated = near.withColumn("estimate", F.try_divide(*map(F.expr, sums)))
-    return estimated.groupBy("coordinate_id", F.col("observation_time").alias("observation_datetime")).agg(
-        *(F.max(F.when(F.col("measure") == name, F.col("estimate"))).alias(name) for name in ESTIMATED_MEASURES)
-    )
+    measures = (F.when(F.col("measure") == name, F.col("estimate")).alias(name) for name in ESTIMATED_MEASURES)
+    return near.withColumn("estimate", F.try_divide(*map(F.expr, sums))).select("coordinate_id", *MOMENT, *measures)
+
+
+def _search_of(wanted: DataFrame, readings: DataFrame) -> NearestJoin:
+    """A search among all readings that are within reach of the ``wanted`` points at their times and measures."""
+    return NearestJoin(shortlists.within_reach(readings, wanted, MOMENT), STATION, within=MOMENT)
+
+
+def _moment_numbers(readings: pa.Table, times: pa.Array, measures: Sequence[str]) -> np.ndarray:
+    time, measure = (pc.index_in(readings[name], known) for name, known in zip(MOMENT, (times, pa.array(measures))))
+    return time.to_numpy() * len(measures) + measure.to_numpy()

@@ -1,14 +1,21 @@
 import json
+import random
+from datetime import timedelta
 
 import pytest
 
+from almanac.operators import shortlists
+from almanac.operators.nearest import NearestJoin
 from almanac.plans.observed_weather import load_observed_weather
-from almanac.tables import OBSERVED_WEATHER
-from almanac.weather.neighbours import Screening, screen_readings
+from almanac.tables import ESTIMATED_MEASURES, OBSERVED_WEATHER
+from almanac.weather.neighbours import Screening, estimate_weather, screen_readings
+from tests.brute_force import distance2
 from tests.samples import RUN, station_payload, tuples
 
 READING = "station_name_th string, latitude double, value double, measure string, province string, longitude double"
 MORNING, NOON = "2024-03-09 07:00:00", "2024-03-09 13:00:00"
+NETWORK = "station_name_th string, province string, latitude double, longitude double, observation_time timestamp_ntz"
+TIMES = [RUN + timedelta(hours=3 * n) for n in range(12)]
 
 
 def screened(frame, rows, **settings):
@@ -56,3 +63,56 @@ def test_estimates_skip_faulty_sensors_and_a_second_run_changes_nothing(store, f
         assert tuples(store.table(OBSERVED_WEATHER).read(), "coordinate_id", "hour(observation_datetime)", "tc") == [
             (1, 7, 21.0), (1, 13, None), (2, 7, pytest.approx((20 + 22 + 26 / 4) / 2.25)), (2, 13, None)
         ]
+
+
+@pytest.fixture
+def searched(monkeypatch):
+    """The frames whose positions were searched, with tiles and shares so small that there are many."""
+    asked, search = [], NearestJoin.with_neighbours
+    monkeypatch.setattr(shortlists, "TILE_POINTS", 16)
+    monkeypatch.setattr(shortlists, "TIMES_PER_SHARE", 5)
+    monkeypatch.setattr(NearestJoin, "with_neighbours", lambda *given: asked.append(given[1]) or search(*given))
+    return asked
+
+
+def network_readings():
+    """Made-up stations on a lattice, 40 on one point. At first the south is silent, then all but two stations."""
+    chance = random.Random(1)
+    spots = [(float(chance.randrange(12)), float(chance.randrange(12))) for _ in range(110)] + [(9.0, 9.0)] * 40
+    return [
+        (f"s{n // 2}", "PQ"[n % 2], *spot, time, measure, chance.uniform(10, 40))
+        for n, spot in enumerate(spots)
+        for time in TIMES
+        for measure in ESTIMATED_MEASURES
+        if chance.random() < 0.8 and (time != TIMES[0] or spot[0] > 7) and (time != TIMES[1] or n < 2)
+    ]
+
+
+def nearest_first(readings, position, *moment):
+    return sorted((distance2(position, row[2:4]), *row[:2], row[6]) for row in readings if row[4:6] == moment)
+
+
+def test_a_local_outage_is_searched_only_among_the_readings_around_it(frame, monkeypatch):
+    reached, within_reach = [], shortlists.within_reach
+    monkeypatch.setattr(shortlists, "within_reach", lambda *given: reached.append(within_reach(*given)) or reached[0])
+    sent = [(n, time) for n in range(400) for time in TIMES[:2] if n >= 50 or time == TIMES[0]]
+    rows = [(f"s{n}", "P", n / 8, 0.0, time, "tc", float(n)) for n, time in sent]
+    readings = frame(f"{NETWORK}, measure string, value double", rows)
+    found = estimate_weather(frame("coordinates", [(1, 0.0, 0.0), (2, 10.0, 0.0)]), readings, readings, sources=1)
+    assert tuples(found, "coordinate_id", "tc") == [(1, 0.0), (1, pytest.approx(50)), (2, 80.0), (2, 80.0)]
+    assert reached[0].count() < 30
+
+
+def test_estimates_are_exact_without_a_search_for_every_time_and_measure(frame, searched):
+    readings, points = network_readings(), [(n, n % 8 * 1.5, n // 8 * 1.5) for n in range(64)]
+
+    def estimate(*question):
+        sources = nearest_first(readings, *question)[:5]
+        weighted = [(1 / far if sources[0][0] else float(far == 0), value) for far, *_, value in sources]
+        return pytest.approx(sum(w * value for w, value in weighted) / sum(w for w, _ in weighted)) if sources else None
+
+    offered = frame(f"{NETWORK}, measure string, value double", readings)
+    found = estimate_weather(frame("coordinates", [*points, points[0], (64, None, 1.0)]), offered, offered)
+    wanted = [(n, t, *(estimate(at, t, name) for name in ESTIMATED_MEASURES)) for n, *at in points for t in TIMES]
+    assert sorted(map(tuple, found.collect())) == wanted + [(64, time, None, None, None, None) for time in TIMES]
+    assert sum(rows.count() for rows in searched) < len(wanted) * len(ESTIMATED_MEASURES) / 4
