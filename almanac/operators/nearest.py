@@ -30,6 +30,8 @@ from almanac.scratch import materialize
 CELL_ROWS = 2**16
 # A cell's sides are halved up to so many times to find the smallest patches that hold enough candidates.
 PATCH_LEVELS = 6
+# With this many lots per neighbour, a box's nearest candidates seldom share one.
+LOTS_PER_NEIGHBOUR = 2
 
 BOX = ("min(_lat) AS _south", "max(_lat) AS _north", "min(_lon) AS _west", "max(_lon) AS _east")
 
@@ -114,13 +116,7 @@ class NearestJoin:
         asking = asking.selectExpr(*cells.columns, "_lat", "_lon", f"{child} AS _child")
         boxes = materialize(asking.groupBy(*self._cell, "_child").agg(*map(F.expr, BOX)))
 
-        gaps = ("_south - latitude, latitude - _north", "_west - longitude, longitude - _east")
-        pairs = attach(spread(cells.where("NOT _asks"), *POSITION), boxes, self._cell, "inner").withColumns(
-            {
-                "_at_least": squared_length(*(f"greatest({gap}, 0D)" for gap in gaps)),
-                "_at_most": squared_length(*(f"least({gap})" for gap in gaps)),
-            }
-        )
+        pairs = self._pairs(spread(cells.where("NOT _asks"), *POSITION), boxes, k)
         best, worst = (F.struct(F.col(end).alias("distance2"), *self._tie_order) for end in ("_at_least", "_at_most"))
         children = [*self._cell, "_child"]
         witnesses = _ranked(pairs, children, ["_at_most", *self._tie_order], k)
@@ -130,6 +126,25 @@ class NearestJoin:
         listed = attach(pairs, bounds, children, "inner").where(best <= F.col("_assured")).where("_at_least <= _reach")
         return stack([asking, listed]).withColumn("_cell", F.col("_child")).select(*cells.columns)
 
+    def _pairs(self, candidates: DataFrame, boxes: DataFrame, k: int) -> DataFrame:
+        """Each candidate with the boxes it may serve, and its distance ``_at_least`` and ``_at_most`` from them.
+
+        The candidates are hashed into lots, and the best of ``k`` lots bound how far a box has to look. That takes
+        only running minima, so the pairs beyond the bound, which are most, are never sorted or shuffled.
+        """
+        children = [*self._cell, "_child"]
+        gaps = ("_south - latitude, latitude - _north", "_west - longitude, longitude - _east")
+        ends = {
+            "_at_least": squared_length(*(f"greatest({gap}, 0D)" for gap in gaps)),
+            "_at_most": squared_length(*(f"least({gap})" for gap in gaps)),
+        }
+        drawn = candidates.withColumn("_lot", F.pmod(F.xxhash64(*POSITION), F.lit(LOTS_PER_NEIGHBOUR * k)))
+        lots = attach(drawn, boxes, self._cell, "inner").groupBy(*children, "_lot")
+        bound = F.expr(f"coalesce(get(sort_array(collect_list(_best)), {k - 1}), double('inf')) AS _bound")
+        bounds = lots.agg(F.min(ends["_at_most"]).alias("_best")).groupBy(*children).agg(bound)
+        bounded = materialize(attach(boxes, bounds, children, "inner"))
+        return attach(candidates, bounded, self._cell, "inner").withColumns(ends).where("_at_least <= _bound")
+
 
 def _patch_reach(members: DataFrame, cell: Sequence[str], k: int) -> DataFrame:
     """Each cell's ``_reach``: a squared distance within which all its positions have ``k`` candidates.

@@ -22,7 +22,7 @@ from almanac.operators import shortlists
 from almanac.operators.frames import stack
 from almanac.operators.lookup import attach
 from almanac.operators.nearest import NearestJoin
-from almanac.operators.shortlists import as_matrix, first_present, reaches
+from almanac.operators.shortlists import TASK, as_matrix, first_present, reaches
 from almanac.schemas import POSITION
 from almanac.scratch import materialize
 from almanac.tables import ESTIMATED_MEASURES
@@ -60,25 +60,17 @@ def screen_readings(readings: DataFrame, screening: Screening = Screening()) ->
     """Add ``neighbours``, ``neighbour_median`` and ``suspect``, from the nearest other stations with such a reading.
 
     Ties go to the lowest name and province, and suspect readings count like any. A station without a position has no
-    neighbours, and a measure without a limit is never suspect. ``readings`` are scanned three times.
+    neighbours, and a measure without a limit is never suspect. ``readings`` are scanned several times.
     """
-    screened = F.col("measure").isin(list(screening.limits))
-    search = NearestJoin(readings.where(screened), STATION, within=MOMENT)
-    near = search.with_neighbours(readings.where(screened), screening.neighbours + 1, *STATION, "value")
-    is_other = " OR ".join(f"other.{name} != {name}" for name in STATION)
-    others = f"slice(filter(neighbours, other -> {is_other}).value, 1, {screening.neighbours})"
+    takes_part = (F.col("measure").isin(list(screening.limits)) & is_located()).eqNullSafe(True)
+    listed = _medians_by_shortlist(readings.where(takes_part), list(screening.limits), screening.neighbours)
+    parts = [listed.where("_reach IS NULL"), readings.where(~takes_part).withColumn("neighbours", F.lit(0))]
+    if not (unsettled := listed.where("_reach IS NOT NULL").drop("neighbours", "neighbour_median")).isEmpty():
+        parts.append(_medians_by_search(unsettled, readings.where(takes_part), screening.neighbours))
     limits = F.create_map(*(F.lit(part) for name, limit in screening.limits.items() for part in (name, float(limit))))
     is_far_off = F.abs(F.col("value") - F.col("neighbour_median")) > limits[F.col("measure")]
-    return (
-        near.unionByName(readings.where(~screened), allowMissingColumns=True)
-        .withColumn("around", F.expr(f"coalesce(sort_array({others}), array())"))
-        .selectExpr(
-            *readings.columns,
-            "size(around) AS neighbours",
-            "(get(around, int((size(around) - 1) / 2)) + get(around, int(size(around) / 2))) / 2 AS neighbour_median",
-        )
-        .withColumn("suspect", ((F.col("neighbours") >= screening.quorum) & is_far_off).eqNullSafe(True))
-    )
+    is_suspect = ((F.col("neighbours") >= screening.quorum) & is_far_off).eqNullSafe(True)
+    return stack(parts).drop("_tile", "_reach").withColumn("suspect", is_suspect)
 
 
 def estimate_weather(locations: DataFrame, times: DataFrame, readings: DataFrame, sources: int = SOURCES) -> DataFrame:
@@ -99,6 +91,57 @@ def estimate_weather(locations: DataFrame, times: DataFrame, readings: DataFrame
     return by_key.agg(*(F.max(name).alias(name) for name in ESTIMATED_MEASURES))
 
 
+def _medians_by_shortlist(readings: DataFrame, measures: Sequence[str], k: int) -> DataFrame:
+    """Located ``readings`` with ``neighbours`` and ``neighbour_median``, which hold unless there is a ``_reach``."""
+    shares = shortlists.count_shares(readings.select("observation_time").distinct().count())
+    share = shortlists.share_of("observation_time", shares)
+    reporting = materialize(readings.select(*SITE, share).distinct())
+    sites = shortlists.in_tiles(reporting.select(*SITE).distinct())
+    lists = materialize(shortlists.with_shortlists(sites, sites, STATION, k + 1).drop("_distances"))
+
+    asking = attach(reporting, lists, SITE, "inner").select(*TASK, "_site", "_sites")
+    # Among many on one point, a station may be missing from its own list.
+    needed = lists.withColumn("_sites", F.array_append("_sites", F.col("_site")))
+    offered = shortlists.dealt_to_tiles(readings, sites, needed).select("*", share)
+    result = readings.selectExpr("*", "0L AS _tile", "0 AS neighbours", "0D AS neighbour_median", "0D AS _reach").schema
+    return shortlists.per_tile(asking, offered, lambda left, right: _screen_tile(left, right, measures, k), result)
+
+
+def _screen_tile(stations: pa.Table, readings: pa.Table, measures: Sequence[str], k: int) -> pa.Table:
+    if not len(stations):
+        return pa.table({})
+    station = pc.index_in(readings["_site"], stations["_site"]).fill_null(-1).to_numpy()
+    own, sites = np.flatnonzero(station >= 0), readings["_site"].to_numpy()
+    moments = _moment_numbers(readings, readings["observation_time"].unique(), measures)
+    picked = first_present(as_matrix(stations["_sites"]), station[own], moments[own], sites, moments, k + 1)
+    reach, rest = np.zeros(len(own)), own[~picked.is_settled]
+    reach[~picked.is_settled] = reaches(readings.select(POSITION).take(rest), moments[rest], readings, moments, k + 1)
+
+    names = (pc.index_in(readings[name], readings[name].unique(), skip_nulls=True).to_numpy() for name in STATION)
+    is_other = np.any([abs(name[picked.rows] - name[own, None]) > 0 for name in names], axis=0) & (picked.rows >= 0)
+    is_other &= is_other.cumsum(axis=1) <= k
+    around, count = np.sort(np.where(is_other, readings["value"].to_numpy()[picked.rows], np.nan)), is_other.sum(axis=1)
+    low, high = np.take_along_axis(around, np.column_stack(((count - 1) // 2, count // 2)), 1).T
+    return (
+        readings.drop_columns(["_share", "_site"])
+        .take(own)
+        .append_column("neighbours", pa.array(count, pa.int32()))
+        .append_column("neighbour_median", pa.array((low + high) / 2, pa.float64(), mask=count == 0))
+        .append_column("_reach", pa.array(reach, mask=picked.is_settled))
+    )
+
+
+def _medians_by_search(wanted: DataFrame, readings: DataFrame, k: int) -> DataFrame:
+    near = _search_of(wanted, readings).with_neighbours(wanted, k + 1, *STATION, "value")
+    is_other = " OR ".join(f"other.{name} != {name}" for name in STATION)
+    others = f"slice(filter(neighbours, other -> {is_other}).value, 1, {k})"
+    return near.withColumn("around", F.expr(f"coalesce(sort_array({others}), array())")).selectExpr(
+        *wanted.columns,
+        "size(around) AS neighbours",
+        "(get(around, int((size(around) - 1) / 2)) + get(around, int(size(around) / 2))) / 2 AS neighbour_median",
+    )
+
+
 def _estimates_by_shortlist(points: DataFrame, times: DataFrame, readings: DataFrame, sources: int) -> DataFrame:
     """A row per point and time. An unsettled measure has a reach, and only a row with one has its position."""
     times = materialize(times.select("observation_time").distinct())

@@ -82,6 +82,16 @@ def test_cells_among_dense_candidates_list_little_more_than_their_own(frame, mon
     assert covers[0].where("NOT _asks").count() < 1.7 * len(candidates)
 
 
+def test_a_split_does_not_sort_every_candidate_for_every_part(frame, monkeypatch):
+    sorted_rows, ranked = [], nearest._ranked
+    monkeypatch.setattr(nearest, "CELL_ROWS", 4000)
+    monkeypatch.setattr(nearest, "_ranked", lambda rows, *given: sorted_rows.append(rows) or ranked(rows, *given))
+    points = frame(POINTS, [(n, 0, *at) for n, at in enumerate(np.random.default_rng(1).random((2500, 2)).tolist())])
+    NearestJoin(points, ["id"]).with_neighbours(points, 3, "id")
+    _, pairs = sorted_rows
+    assert pairs.count() < 6 * 2500
+
+
 def test_within_groups_and_without_any_broadcast(spark, frame, monkeypatch):
     monkeypatch.setattr(nearest, "CELL_ROWS", 500)
     places, candidates = scatter(3, 120), [row for row in scatter(4, 500) if row[1] != 2]

@@ -1,6 +1,7 @@
 import json
 import random
 from datetime import timedelta
+from statistics import median
 
 import pytest
 
@@ -116,3 +117,14 @@ def test_estimates_are_exact_without_a_search_for_every_time_and_measure(frame,
     wanted = [(n, t, *(estimate(at, t, name) for name in ESTIMATED_MEASURES)) for n, *at in points for t in TIMES]
     assert sorted(map(tuple, found.collect())) == wanted + [(64, time, None, None, None, None) for time in TIMES]
     assert sum(rows.count() for rows in searched) < len(wanted) * len(ESTIMATED_MEASURES) / 4
+
+
+def test_screening_is_exact_without_a_search_for_every_time_and_measure(frame, searched):
+    readings, wanted = [row for row in network_readings() if row[5] in ("tc", "slp")], []
+    for row in readings:
+        others = [near[3] for near in nearest_first(readings, row[2:4], *row[4:6]) if near[1:3] != row[:2]][:5]
+        middle = median(others) if others else None
+        wanted.append((*row, len(others), middle, len(others) >= 3 and abs(row[6] - middle) > 10))
+    found = screen_readings(frame(f"{NETWORK}, measure string, value double", readings))
+    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+    assert sum(rows.count() for rows in searched) < len(readings) / 4
