fetch_forecasts: let each wave read only its own requests

Symptom: Requests are sent in waves of 10,000 and every wave scanned all of them, so reading grew with the square of their number.
Evidence: With 58,156 requests, each of six waves read all 58,156. Rows read rose from 63,022 to 919,963 for ten times the requests.
Fix: Count the requests first, then write each wave to a folder of its own. The waves hold the same fetches as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 845 -> 648 s, shuffle 3.65 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 16.56 -> 2.41 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 7782 -> 2237 s, shuffle 22.06 -> 22.52 GB, spill 0.00 -> 0.00 GB, read 646.44 -> 14.55 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 170 -> 203 MB; with hot keys, at 1 GB of input CPU 734 -> 555 s, shuffle 3.20 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 2.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -19,7 +19,7 @@ from almanac.operators.lookup import attach
 from almanac.operators.numbering import number_rows
 from almanac.places.areas import geocoder_query, names_to_geocode
 from almanac.schemas import LOCAL_ZONE, MEASURES
-from almanac.scratch import materialize, scratch_folder, scratch_scope
+from almanac.scratch import materialize, materialize_by, scratch_folder, scratch_scope
 from almanac.sources.files import read_documents
 from almanac.sources.filesystem import Location
 from almanac.sources.http import ANSWERED, CallPolicy, Client, Endpoint, WebClient, bearer, call_service
@@ -65,12 +65,18 @@ class ForecastService:
 
 @scratch_scope()
 def land_forecasts(
-    run: Run, requests: DataFrame, service: ForecastService, zone: str = LOCAL_ZONE, end_at_failure: bool = False
+    run: Run,
+    requests: DataFrame,
+    service: ForecastService,
+    zone: str = LOCAL_ZONE,
+    end_at_failure: bool = False,
+    plan: DataFrame | None = None,
 ) -> dict:
     """Send the planned requests that aren't in the response log yet, and append every call to it.
 
     Without a token the run is skipped. With ``end_at_failure``, a fetch's requests go out in time order
     and none follows one that failed, since the load would discard it. A ``Retry-After`` holds back all tasks.
+    If ``requests`` only add columns to a ``plan`` that is cheaper to read, give that too, and it is counted instead.
     """
     if not service.has_token:
         log.warning("Skipping the forecast fetch: there is no token")
@@ -80,17 +86,16 @@ def land_forecasts(
     endpoint = Endpoint(service.url, {"Accept": "application/json", "Authorization": bearer(service.token)})
     # A wave holds whole fetches and lands whole, so a fetch that ended early is known by any of its calls.
     unit, sending = (FETCH, {"series": FETCH, "order": REQUEST}) if end_at_failure else (REQUEST, {})
-    landed = table.read_around(requests).select(*unit).distinct()
-    outstanding = attach(requests, landed, unit, "left_anti").withColumn("draw", F.hash(*FETCH).cast("long") + 2**31)
-    outstanding = materialize(outstanding.sortWithinPartitions("draw"))
-    waves = math.ceil(outstanding.count() / service.wave_requests)
+    plan = requests if plan is None else plan
+    landed = table.read_around(plan).select(*unit).distinct()
+    outstanding = attach(plan, landed, unit, "left_anti").count()
+    waves = _in_waves(attach(requests, landed, unit, "left_anti"), math.ceil(outstanding / service.wave_requests))
     if service.policy.calls_per_second:
         sending["hold_folder"] = Location(run.spark, scratch_folder(run.spark, "holds")).qualified_path
 
     @scratch_scope()
-    def land(wave: int) -> tuple[int, int]:
-        wanted = outstanding.where(F.col("draw").between(2**32 * wave // waves, 2**32 * (wave + 1) // waves - 1))
-        asked = as_service_requests(wanted, service.fields)
+    def land(wave: DataFrame) -> tuple[int, int]:
+        asked = as_service_requests(wave, service.fields)
         calls = materialize(call_service(asked, endpoint, service.client, service.policy, zone, **sending))
         made, recorded, answered = calls.selectExpr("count(*)", "count(log_id)", f"count_if({IS_ANSWERED})").first()
         if recorded < made:
@@ -99,10 +104,21 @@ def land_forecasts(
             table.append(calls.withColumnRenamed("log_id", "response_id"))
         return made, answered
 
-    made, answered = map(sum, zip((0, 0), *map(land, range(waves))))
+    made, answered = map(sum, zip((0, 0), *map(land, waves)))
     return run.complete("forecast_fetch", {"calls": made, "answered": answered})
 
 
+def _in_waves(requests: DataFrame, count: int) -> Iterable[DataFrame]:
+    """Deal whole fetches into ``count`` waves, by equal ranges of their hash. No wave reads another's requests."""
+    if count < 2:
+        return [requests] * count
+    draw = F.hash(*FETCH).cast("long") + 2**31
+    dealt = requests.withColumn("wave", F.shiftright((draw + 1) * count - 1, 32))
+    # Without the shuffle, every task would write a small file for every wave.
+    written = materialize_by(dealt.hint("rebalance", "wave"), "wave")
+    return (written.where(F.col("wave") == wave).drop("wave") for wave in range(count))
+
+
 def recorded_answers(answers: DataFrame, service: str, policy: CallPolicy) -> DataFrame:
     """Each ``request`` to a service in a recording, with what a ``ReplayClient`` is to answer in ``recorded``."""
     attempt = "row_number() OVER (PARTITION BY request ORDER BY answer_id) AS attempt"

@@ -78,7 +78,9 @@ def fetch_and_load(
         requests = materialize(plan_fetches(schedule.select(*FETCH).distinct(), locations, coverage.horizon))
     else:
         requests = plan_requests(locations, [schedule], coverage.horizon)
-    land_forecasts(run, prepare(requests) if prepare else requests, service, coverage.zone, end_at_failure=True)
+    land_forecasts(
+        run, prepare(requests) if prepare else requests, service, coverage.zone, end_at_failure=True, plan=requests
+    )
 
     landed = attach(run.table(FORECAST_RESPONSES).read_around(requests), requests, REQUEST, "left_semi")
     calls = materialize(responses.parse_requested(landed, service.fields, coverage.zone, service.policy))

@@ -68,6 +68,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """:func:`materialize` with a folder per value of ``columns``, so that a filter on them reads no other rows.
+
+    Each task writes a file for every value that it holds, and the empty text comes back as null.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.mode("append").options(**NO_SUCCESS_MARKER).partitionBy(*columns).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all uses in a block. Their lineage stays, so a lost executor's share is recomputed."""

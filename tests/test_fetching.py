@@ -13,10 +13,12 @@ from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from almanac.plans import feed_landing
 from almanac.plans.forecast_run import Coverage, fetch_and_load
 from almanac.plans.observation_load import load_observations
+from almanac.scratch import materialize
 from almanac.sources.charsets import decode_body
 from almanac.sources.http import (
     Answer,
@@ -35,6 +37,7 @@ from almanac.tables import FORECAST_RESPONSES, GEOCODES, OBSERVATION_PAYLOADS, O
 from almanac.weather import queries as weather
 from almanac.weather.requests import Horizon, plan_requests
 from tests.brute_force import number, read_rows
+from tests.counters import counting
 from tests.samples import RUN, forecast_body, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -227,6 +230,29 @@ def test_a_fetch_that_is_stopped_midway_keeps_what_it_had_fetched(store, frame,
     assert 0 < kept < 24 and fetch()["calls"] == 24 - kept
 
 
+def test_a_wave_reads_only_its_own_requests_and_holds_whole_fetches(spark, store, frame, monkeypatch):
+    requests = materialize(plan_requests(frame("coordinates", [(n, 13.5, 100.25) for n in range(100)]), [RUN]))
+    service = replace(SERVICE, client=WeatherService(), policy=CallPolicy(connections=1), wave_requests=50)
+    borders, append = [], StoredTable.append
+    monkeypatch.setattr(StoredTable, "append", lambda *given: borders.append(given[0].highest_id()) or append(*given))
+    with counting(spark) as cost:
+        assert feed_landing.land_forecasts(store.run("fetch"), requests, service)["calls"] == 600
+    assert len(borders) == 12 and 600 < cost["rows_read"] < 12 * 600
+    fetches = store.table(FORECAST_RESPONSES).read().groupBy("feed", "coordinate_id")
+    for (ids,) in tuples(fetches.agg(F.collect_list("response_id").alias("ids")), "ids"):
+        assert not any(min(ids) <= border < max(ids) for border in borders)
+
+
+@pytest.mark.parametrize("wave_requests", [1, 100])
+def test_null_and_repeated_requests_are_sent_and_then_known_as_landed(store, frame, wave_requests):
+    locations = frame("coordinates", [(None, None, None), (1, 13.5, 100.25), (1, 13.5, 100.25)])
+    requests = plan_requests(locations, [RUN], Horizon(hours=0))
+    service = replace(SERVICE, client=WeatherService(), wave_requests=wave_requests)
+    batches = (requests.limit(0), requests, requests)
+    assert [feed_landing.land_forecasts(store.run("fetch"), batch, service)["calls"] for batch in batches] == [0, 3, 0]
+    assert tuples(store.table(FORECAST_RESPONSES).read(), "coordinate_id") == [(None,), (1,), (1,)]
+
+
 def test_a_run_chooses_locations_asks_for_its_fields_and_ends_a_fetch_at_its_first_failure(store, frame):
     coordinates = frame("coordinates", [(1, 13.0, 100.0), (2, 14.0, 100.0), (3, None, None), (9, 15.0, 100.0)])
     service = replace(SERVICE, client=WeatherService(), fields=("tc", "slp"))
