@@ -58,6 +58,14 @@ def test_a_request_ends_with_its_first_final_answer_or_third_call(frame):
     ]
 
 
+def test_a_request_without_a_whole_body_is_not_ok_and_never_unknown(frame):
+    # Made up: missing, empty and cut-off bodies, each landed twice.
+    log = [response(n, body, coordinate_id=n or None) for n, body in enumerate([None, "", "{", "null", "{}"])] * 2
+    outcomes = responses.request_outcomes(frame("forecast_responses", [*log, response(None, coordinate_id=9)]))
+    assert tuples(outcomes, "response_id", "ok") == [(n, n == 4) for n in (None, 0, 1, 2, 3, 4)]
+    assert responses.request_outcomes(frame("forecast_responses", [])).isEmpty()
+
+
 def test_an_hourly_load_that_stopped_between_its_tables_completes_on_a_rerun(store, frame, coordinates, monkeypatch):
     log = [
         response(1, forecast_body({NOON: None, "soon": 1.0}), run_ts=NEXT_RUN),

@@ -8,7 +8,7 @@ from almanac.catalog import QUERIES
 from almanac.operators.lookup import attach
 from almanac.session import session_settings
 from almanac.weather import observations as feed
-from almanac.weather import station_xml
+from almanac.weather import responses, station_xml
 
 
 @pytest.fixture
@@ -60,6 +60,13 @@ def test_only_the_bodies_of_repeated_responses_are_sorted_or_shuffled(spark, dat
     assert "Sort" in repeated and "Sort" not in repeated.partition("BroadcastHashJoin LeftSemi")[2]
 
 
+def test_outcomes_are_judged_without_shuffling_a_body(spark, data_dir, plan_of):
+    plan = plan_of(responses.request_outcomes(spark.read.parquet(f"{data_dir}/forecast_responses.parquet")))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not re.search("body#|document#", "".join(shuffled))
+    assert "EqualTo(status,200)" in plan and plan.count("parseJson") == 1
+
+
 def test_the_price_board_keeps_two_days_per_product_before_its_second_shuffle(spark, data_dir, plan_of):
     assert "row_number(), 2, Partial" in plan_of(QUERIES["latest_price_board"](spark, data_dir))
 
