build_districts: keep far-off positions from widening the nearest search

Symptom: Once the positions and grid points no longer fit one task, snapping to the grid cost far more than the data had grown.
Evidence: From 12,404 districts to a tenfold copy, CPU seconds went from 3.3 to 79.4 and shuffle from 7 to 309 MB. A few geocodes outside the grid stretched the outer cells, which then kept most grid points and were split again and again.
Fix: Positions outside the grid's box get a cell of their own. A cell with few positions is not split; its grid points are searched in pieces and only the chosen ones stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 633 -> 345 s, shuffle 0.51 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 231 -> 196 MB; at 6 GB of input CPU 2643 -> 757 s, shuffle 7.51 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 1.27 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 151 MB; with hot keys, at 1 GB of input CPU 580 -> 323 s, shuffle 0.51 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 231 -> 196 MB.

@@ -6,12 +6,15 @@ from its farthest corner, or than the width of small patches in which every posi
 cells at the quartiles of their positions until each fits a task, which goes on to cells of one position. One equi-join
 on the position then gives every row its neighbours.
 
+A few far-off positions make a box so wide that nearly no candidate leaves its list. So those outside the candidates'
+own box get a cell apart, and a cell of few positions isn't split: its list is thinned by searching it piece by piece.
+
 Both sides may be of any size and spread in any way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ CELL_ROWS = 2**16
 PATCH_LEVELS = 6
 # With this many lots per neighbour, a box's nearest candidates seldom share one.
 LOTS_PER_NEIGHBOUR = 2
+# In a cell's name, stands for the positions outside the candidates' box, as hex digits do for the other parts.
+OUTLYING = "x"
 
 BOX = ("min(_lat) AS _south", "max(_lat) AS _north", "min(_lon) AS _west", "max(_lon) AS _east")
 
@@ -66,14 +71,10 @@ class NearestJoin:
         return attach(rows, self._search(rows, k, columns), self._spot)
 
     def _search(self, rows: DataFrame, k: int, columns: Sequence[str]) -> DataFrame:
-        spot, tie_order = self._spot, self._tie_order
+        spot, tie_order, match = self._spot, self._tie_order, self._matcher(k)
 
         def search_cell(cell: pa.Table) -> pa.Table:
-            listed = cell.filter(pc.invert(cell["_asks"]))
-            listed = listed.sort_by([(name, "ascending") for name in tie_order], null_placement="at_start")
-            asking = cell.filter(cell["_asks"]).select(spot)[: len(cell) if len(listed) else 0]
-            sides = (np.array([side[name].to_numpy() for name in spot[-2:]], float) for side in (asking, listed))
-            numbers, distances = nearest_pairs(*sides, k)
+            asking, listed, numbers, distances = match(cell)
             found = listed.take(numbers.ravel()).append_column("distance2", [distances.ravel()])
             structs = pa.StructArray.from_arrays([found[name].combine_chunks() for name in columns], columns)
             offsets = np.arange(len(asking) + 1, dtype=np.int32) * numbers.shape[1]
@@ -86,6 +87,19 @@ class NearestJoin:
         result = cover.selectExpr("*", "0D AS distance2").select(*spot, F.array(F.struct(*columns)).alias("neighbours"))
         return cover.groupBy(*self._cell).applyInArrow(search_cell, result.schema.simpleString())
 
+    def _matcher(self, k: int) -> Callable[[pa.Table], tuple[pa.Table, pa.Table, np.ndarray, np.ndarray]]:
+        """A function for tasks that gives a cell's positions, its candidates in tie order, and their nearest pairs."""
+        spot, tie_order = self._spot, self._tie_order
+
+        def match(cell: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray, np.ndarray]:
+            listed = cell.filter(pc.invert(cell["_asks"]))
+            listed = listed.sort_by([(name, "ascending") for name in tie_order], null_placement="at_start")
+            asking = cell.filter(cell["_asks"]).select(spot)[: len(cell) if len(listed) else 0]
+            sides = (np.array([side[name].to_numpy() for name in spot[-2:]], float) for side in (asking, listed))
+            return asking, listed, *nearest_pairs(*sides, k)
+
+        return match
+
     def _cover(self, members: DataFrame, k: int) -> DataFrame:
         """The positions and candidates, each with a ``_cell`` that fits a task. A candidate may be in several."""
         cells, settled = members.selectExpr("* EXCEPT (_rank)", "'' AS _cell"), []
@@ -95,23 +109,53 @@ class NearestJoin:
             if written.count <= CELL_ROWS or (crowded := materialize(self._crowded(cells))).isEmpty():
                 return stack([*settled, cells])
             settled.append(attach(cells, crowded, self._cell, "left_anti"))
-            cells = self._split(cells, crowded, k)
+            has_few = F.col("_positions") * k <= CELL_ROWS // 4
+            ways = ((self._thinned, crowded.where(has_few)), (self._split, crowded.where(~has_few)))
+            cells = stack([narrow(cells, chosen, k) for narrow, chosen in ways if not chosen.isEmpty()])
 
     def _crowded(self, cells: DataFrame) -> DataFrame:
-        """The box and the quartiles of the positions in each cell that is too large and more than a point."""
+        """The cells that are too large and more than a point.
+
+        Each has the number, box and quartiles of its positions, and the least and most degrees of its candidates.
+        """
         quartiles = (f"approx_percentile({name}, array(0.25, 0.5, 0.75), 100) AS {name}s" for name in ("_lat", "_lon"))
-        figures = map(F.expr, ("count(*) AS _size", *BOX, *quartiles))
+        ends = (f"{end}({name}) FILTER (WHERE NOT _asks) _{end}_{name}" for name in POSITION for end in ("min", "max"))
+        figures = map(F.expr, ("count(*) AS _size", "count_if(_asks) AS _positions", *BOX, *quartiles, *ends))
         measured = _with_asked_position(cells).groupBy(*self._cell).agg(*figures)
         return measured.where(f"_size > {CELL_ROWS} AND (_south = _north AND _west = _east) IS NOT TRUE")
 
+    def _thinned(self, cells: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
+        """The crowded cells with only the candidates that some position chooses from their piece of the list.
+
+        A piece fills half a task and meets all of its cell's positions, which must be too few to choose over half.
+        """
+        match = self._matcher(k)
+
+        def chosen_from(piece: pa.Table) -> pa.Table:
+            _, listed, numbers, _ = match(piece)
+            return listed.take(np.unique(numbers)).drop_columns("_piece")
+
+        counted = crowded.selectExpr(*self._cell, f"ceil((_size - _positions) / {CELL_ROWS // 2}) AS _pieces")
+        members = attach(cells, counted, self._cell, "inner")
+        own = F.array(F.pmod(F.xxhash64(*POSITION), F.col("_pieces")))
+        piece = F.explode(F.when(F.col("_asks"), F.expr("sequence(0, _pieces - 1)")).otherwise(own))
+        pieces = spread(members.select(*cells.columns, piece.alias("_piece")), *self._cell, "_piece")
+        chosen = pieces.groupBy(*self._cell, "_piece").applyInArrow(chosen_from, cells.schema)
+        return stack([members.where("_asks").drop("_pieces"), chosen])
+
     def _split(self, cells: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
-        """Deal the positions of each crowded cell into up to 16 smaller ones, and give each its list."""
+        """Deal the positions of each crowded cell into up to 17 smaller ones, and give each its list.
+
+        Outlying positions are set apart only once, and from then on split like any others.
+        """
 
         def quarter(name: str, low: str, high: str) -> str:
             """The two ends of a cell always part, whatever its quartiles are."""
             return f"CASE {name} WHEN {low} THEN 0 WHEN {high} THEN 3 ELSE size(filter({name}s, q -> q < {name})) END"
 
-        child = f"concat(_cell, hex(4 * {quarter('_lat', '_south', '_north')} + {quarter('_lon', '_west', '_east')}))"
+        part = f"hex(4 * {quarter('_lat', '_south', '_north')} + {quarter('_lon', '_west', '_east')})"
+        is_amid = " AND ".join(f"{name} BETWEEN _min_{name} AND _max_{name}" for name in POSITION)
+        child = f"concat(_cell, if(NOT ({is_amid} OR contains(_cell, '{OUTLYING}')), '{OUTLYING}', {part}))"
         asking = attach(_with_asked_position(cells.where("_asks")), crowded, self._cell, "inner")
         asking = asking.selectExpr(*cells.columns, "_lat", "_lon", f"{child} AS _child")
         boxes = materialize(asking.groupBy(*self._cell, "_child").agg(*map(F.expr, BOX)))

@@ -99,6 +99,36 @@ def test_within_groups_and_without_any_broadcast(spark, frame, monkeypatch):
         assert by_join(frame, places, candidates, ["zone"]) == by_trying_all(places, candidates, same_zone=True)
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_far_off_positions_cost_no_further_splits_and_no_long_lists(frame, monkeypatch, k):
+    splits, split = [], NearestJoin._split
+    monkeypatch.setattr(nearest, "CELL_ROWS", 4000)
+    monkeypatch.setattr(NearestJoin, "_split", lambda *given: splits.append(split(*given)) or splits[-1])
+    amid, candidates = (np.random.default_rng(count).integers(0, 400, (count, 2)) / 8 for count in (1500, 20_000))
+    places = np.vstack([amid, [(25 + 300 * math.sin(n), 25 + 300 * math.cos(n)) for n in range(20)]])
+    asking, offered = (
+        frame(POINTS, [(n, 0, *point) for n, point in enumerate(side.tolist())]) for side in (places, candidates)
+    )
+    found = tuples(NearestJoin(offered, ["id"]).with_neighbours(asking, k, "id"), "id", "neighbours.id")
+    ranked = (np.argsort(np.square(candidates - place).sum(axis=1), kind="stable")[:k].tolist() for place in places)
+    assert found == list(enumerate(ranked))
+    assert len(splits) == 1 and splits[0].where("NOT _asks").count() < 3 * len(candidates)
+
+
+def test_crowded_groups_with_null_keys_copies_or_only_one_side(frame, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_ROWS", 200)
+
+    def in_zone(zone, rows):
+        return [(number, zone, *position) for number, _, *position in rows]
+
+    beside = [(n, 3, -1.0 - n % 9, 90.0 + n // 9) for n in range(80)]
+    places = [*in_zone(None, scatter(1, 60)), *in_zone(1, scatter(2, 200)), *in_zone(4, scatter(3, 10)), *beside]
+    places = [(n, *row[1:]) for n, row in enumerate(places) for _ in range(2)]
+    candidates = [row for zone in (None, 2, 4) for row in in_zone(zone, scatter(4, 200))] * 2
+    candidates += [(n, 3, n % 20 / 2, 90.5 + n // 20) for n in range(200)]
+    assert by_join(frame, places, candidates, ["zone"]) == by_trying_all(places, candidates, same_zone=True)
+
+
 def test_a_search_in_which_every_box_stays_open(frame):
     ring = [(n, 0, math.sin(n / 500), math.cos(n / 500)) for n in range(3140)]
     centres = [(n, 0, 1e-9 * math.sin(n), 1e-9 * math.cos(n)) for n in range(30)]
