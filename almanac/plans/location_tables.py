build_districts: join geocodes and provinces once

Symptom: Snapping reads the district rows twice, so their three large joins ran twice, and these turn from broadcasts into shuffles as the tables grow.
Evidence: With 12,404 districts, two stages each scanned and shuffled all 80,000 places, and four stages scanned the geocodes.
Fix: Write the joined district rows to scratch once, and snap those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 633 -> 345 s, shuffle 0.51 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 231 -> 196 MB; at 6 GB of input CPU 2643 -> 757 s, shuffle 7.51 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 1.27 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 151 MB; with hot keys, at 1 GB of input CPU 580 -> 323 s, shuffle 0.51 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 231 -> 196 MB.

@@ -82,7 +82,8 @@ class LocationTables:
                 areas.districts(self._hierarchy, self._inputs["geocodes"]), self._hierarchy
             )
 
-        return self._export("districts", self._snapped(build))
+        # Snapping reads its rows twice, and would repeat the joins behind them.
+        return self._export("districts", self._snapped(lambda: materialize(build())))
 
     def subdistricts(self) -> DataFrame:
         snapped = self._snapped(lambda: areas.subdistricts(self._hierarchy))

@@ -7,7 +7,9 @@ from almanac.places import areas, grid, queries, stations
 from almanac.places.clustering import cluster_places
 from almanac.places.hierarchy import read_sheet
 from almanac.plans.location_tables import LocationTables
+from almanac.scratch import materialize
 from tests.brute_force import distance2, is_located, read_rows
+from tests.counters import counting
 from tests.samples import INF, NAN, RUN, tuples
 
 # Made up, with repeated keys and values of the wrong kind.
@@ -72,6 +74,31 @@ def test_a_refresh_lists_what_it_could_not_use(store, frame, tmp_path):
     assert tuples(run.listing("malformed_station_lists")) == [(4, "s2")]
 
 
+def test_the_joins_behind_the_districts_run_once(spark, store, frame, tmp_path):
+    places = materialize(frame("places", [(n, "Nan", "น่าน", f"D{n % 3}") for n in range(1000)]))
+    inputs = {"places": places, "source_files": frame("source_files", FILES), "geocodes": frame("geocodes", [])}
+    with counting(spark) as cost:
+        LocationTables(store.run("locations"), inputs, str(tmp_path), RUN).districts()
+    # Once for each numbering, and once for the districts' provinces.
+    assert cost["rows_read"] // 1000 == 3
+
+
+def test_districts_with_null_names_repeated_rows_or_no_rows(store, frame, tmp_path):
+    def districts(places):
+        geocodes = [(1, "geocoder", "D, Thailand", 1.0, 2.0), (2, "manual", "D", NAN, 2.0)] * 2
+        tables = {"places": places, "source_files": FILES, "geocodes": geocodes}
+        inputs = {name: frame(name, rows) for name, rows in tables.items()}
+        built = LocationTables(store.run("locations"), inputs, str(tmp_path), RUN).districts()
+        return tuples(built, "id", "name_en", "province_id", "latitude", "geocoded", "corrected", "coordinate_id")
+
+    assert districts([(1, "Nan", "น่าน", "D"), (1, "Nan", "น่าน", "D"), (2,), (3, "Nan", "น่าน", "")]) == [
+        *[("DIST1", "D", "PROV1", 1.0, True, False, "COOR9")] * 2,
+        ("DIST2", None, "PROV2", 0.0, False, False, "COOR9"),
+        ("DIST3", "", "PROV1", 0.0, False, False, "COOR9"),
+    ]
+    assert districts([]) == []
+
+
 def plain_k_means(places, iterations):
     rows = sorted(places, key=lambda row: -row["row_no"])
     points = {
