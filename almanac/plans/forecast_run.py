fetch_and_load_forecasts: read the parsed steps twice, not five times

Symptom: Each feed's load, the list of untimed steps and the summary all scanned every parsed step, and the summary picked the newest step per key a second time.
Evidence: On 0.06 GB, five jobs each read all 480,873 steps; one of them kept 1,894.
Fix: Write the steps in folders by feed and by whether they have a time, and count the stored rows from the winners that the loads already hold.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1210 -> 1098 s, shuffle 6.24 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 17.60 -> 5.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 341 -> 268 MB; at 6 GB of input CPU 8334 -> 4010 s, shuffle 37.62 -> 40.79 GB, spill 0.18 -> 0.33 GB, read 527.02 -> 30.91 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1111 -> 960 s, shuffle 5.28 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 14.31 -> 3.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 306 -> 268 MB.

@@ -11,21 +11,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.dedupe import last_per_key
-from almanac.operators.frames import conform, no_rows
+from almanac.operators.frames import conform, no_rows, stack
 from almanac.operators.lookup import attach
 from almanac.plans.feed_landing import ForecastService, land_forecasts
 from almanac.plans.forecast_load import TableNames, store_newest
-from almanac.schemas import LOCAL_ZONE, MEASURES, typed
-from almanac.scratch import materialize, scratch_scope
-from almanac.session import run_together
+from almanac.schemas import LOCAL_ZONE, MEASURES, TableSpec, typed
+from almanac.scratch import materialize, materialize_by, scratch_scope
+from almanac.session import run_together, session_settings
 from almanac.sources.jdbc import Database
 from almanac.sources.store import Run
 from almanac.tables import FORECAST_RESPONSES
 from almanac.weather import responses
 from almanac.weather.locations import Ids, run_locations
-from almanac.weather.requests import DAILY, Horizon, plan_fetches, plan_requests
-from almanac.weather.responses import FETCH, REQUEST, STEP_ORDER
+from almanac.weather.requests import Horizon, plan_fetches, plan_requests
+from almanac.weather.responses import FETCH, REQUEST
 
 log = logging.getLogger(__name__)
 
@@ -83,17 +82,29 @@ def fetch_and_load(
     )
 
     landed = attach(run.table(FORECAST_RESPONSES).read_around(requests), requests, REQUEST, "left_semi")
-    calls = materialize(responses.parse_requested(landed, service.fields, coverage.zone, service.policy))
+    calls = _written_apart(responses.parse_requested(landed, service.fields, coverage.zone, service.policy))
     fetches = materialize(_fetch_outcomes(requests, calls, service))
-    accepted = attach(calls.where("forecast_datetime IS NOT NULL"), fetches.where("ok"), FETCH, "left_semi")
+    accepted = attach(calls.where("is_timed"), fetches.where("ok"), FETCH, "left_semi")
     steps = responses.stamped(accepted)
-    loads = [(steps.where(F.col("feed") == feed), specs) for feed, specs in names.by_feed().items()]
-    run_together(
+
+    def load(feed: str, targets: list[TableSpec]) -> DataFrame:
+        counts = store_newest(run, steps.where(F.col("feed") == feed), targets, database, _stored_per_fetch)
+        return counts.withColumn("feed", F.lit(feed))
+
+    *stored, _ = run_together(
         run.spark,
-        *(partial(store_newest, run, *load, database) for load in loads),
-        lambda: run.set_aside("untimed_steps", responses.untimed_steps(calls)),
+        *(partial(load, feed, targets) for feed, targets in names.by_feed().items()),
+        lambda: run.set_aside("untimed_steps", responses.untimed_steps(calls.where("NOT is_timed"))),
     )
-    return _summarise(run, fetches.join(_stored_per_fetch(steps), list(FETCH), "left").fillna(0), source)
+    return _summarise(run, fetches.join(stack(stored), list(FETCH), "left").fillna(0), source)
+
+
+def _written_apart(calls: DataFrame) -> DataFrame:
+    """Write parsed calls down by ``feed`` and ``is_timed``, so that each load and listing reads only its own steps."""
+    marked = calls.withColumn("is_timed", F.col("forecast_datetime").isNotNull())
+    # Allowed more open files than there are folders, a task writes its steps without sorting them first.
+    with session_settings(calls.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+        return materialize_by(marked, "feed", "is_timed")
 
 
 def _fetch_outcomes(requests: DataFrame, calls: DataFrame, service: ForecastService) -> DataFrame:
@@ -110,12 +121,11 @@ def _fetch_outcomes(requests: DataFrame, calls: DataFrame, service: ForecastServ
     return outcomes.selectExpr("*", "answered <=> count AS ok", "if(answered <=> count, timed, 0) AS rows_submitted")
 
 
-def _stored_per_fetch(steps: DataFrame) -> DataFrame:
-    time = F.expr(f"if(feed = '{DAILY}', CAST(date(forecast_datetime) AS timestamp_ntz), forecast_datetime)")
+def _stored_per_fetch(winners: DataFrame) -> DataFrame:
+    """The rows and values that each fetch has among one feed's stored steps."""
     values = F.array_size(F.array_compact(F.array(*MEASURES)))
-    counted = steps.select("feed", "coordinate_id", *STEP_ORDER, time.alias("time"), values.alias("values"))
-    winners = last_per_key(counted, ["feed", "coordinate_id", "time"], STEP_ORDER)
-    return winners.groupBy(*FETCH).agg(F.count("*").alias("rows_stored"), F.sum("values").alias("values_stored"))
+    by_fetch = winners.groupBy("run_ts", "coordinate_id")
+    return by_fetch.agg(F.count("*").alias("rows_stored"), F.sum(values).alias("values_stored"))
 
 
 def _summarise(run: Run, fetches: DataFrame, source: str) -> DataFrame:
