fetch_and_load_forecasts: count each wave's calls while writing them

Symptom: After every wave of requests, a job of its own read the calls back only to count them.
Evidence: On 0.06 GB, six waves spent 12 stages and 6 scans on that, reading 54,053 rows.
Fix: The write of the calls takes the three counts as an observation.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1210 -> 1098 s, shuffle 6.24 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 17.60 -> 5.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 341 -> 268 MB; at 6 GB of input CPU 8334 -> 4010 s, shuffle 37.62 -> 40.79 GB, spill 0.18 -> 0.33 GB, read 527.02 -> 30.91 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1111 -> 960 s, shuffle 5.28 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 14.31 -> 3.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 306 -> 268 MB.

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.documents import with_document
@@ -32,6 +32,7 @@ from almanac.weather.responses import FETCH, REQUEST
 log = logging.getLogger(__name__)
 
 IS_ANSWERED = f"status <=> {ANSWERED}"
+CALL_COUNTS = {"made": "count(*)", "recorded": "count(log_id)", "answered": f"count_if({IS_ANSWERED})"}
 
 # The station services answer for the whole country at once, and slowly. The next poll makes up for a failed one.
 STATION_POLICY = CallPolicy(max_calls=1, timeout_seconds=300, connections=1)
@@ -95,9 +96,11 @@ def land_forecasts(
 
     @scratch_scope()
     def land(wave: DataFrame) -> tuple[int, int]:
-        asked = as_service_requests(wave, service.fields)
-        calls = materialize(call_service(asked, endpoint, service.client, service.policy, zone, **sending))
-        made, recorded, answered = calls.selectExpr("count(*)", "count(log_id)", f"count_if({IS_ANSWERED})").first()
+        asked, tally = as_service_requests(wave, service.fields), Observation()
+        calls = call_service(asked, endpoint, service.client, service.policy, zone, **sending)
+        # The tasks that write the calls count them, and Spark takes each writer's counts once even if it ran twice.
+        calls = materialize(calls.observe(tally, *(F.expr(count).alias(name) for name, count in CALL_COUNTS.items())))
+        made, recorded, answered = (tally.get[name] for name in CALL_COUNTS)
         if recorded < made:
             _append_numbered(table, calls, [*REQUEST, "attempt"])
         else:

@@ -1,18 +1,21 @@
 """What a whole forecast run reads and reports. The service and all its answers are made up."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from almanac.operators.lookup import attach
 from almanac.plans import forecast_run
-from almanac.plans.feed_landing import ForecastService
+from almanac.plans.feed_landing import ForecastService, land_forecasts
+from almanac.scratch import materialize
 from almanac.sources.http import CallPolicy, ReplayClient
 from almanac.tables import HOURLY_FORECASTS, TEN_DAY_FORECASTS
 from almanac.weather.requests import Horizon
 from almanac.weather.responses import REQUEST, recorded_requests
 from tests.counters import counting
 from tests.samples import RUN, forecast_body, response, tuples
+from tests.shuffle_loss import losing_shuffles
 
 SERVICE = ForecastService("https://weather.example/{feed}", "made-up", ReplayClient(), CallPolicy().unthrottled())
 DAILY = {"feed": "daily", "request_hour": None}
@@ -41,6 +44,26 @@ def test_each_parsed_step_is_read_once_to_judge_its_fetch_and_once_to_store_it(s
     assert cost["rows_read"] // 2000 == 2
 
 
+@pytest.fixture
+def requests(frame):
+    """A hundred recorded requests, each answered at its second call."""
+    answers = [response(n, coordinate_id=n // 2, status=200 if n % 2 else None) for n in range(200)]
+    return materialize(recorded_requests(frame("forecast_responses", answers)))
+
+
+def test_calls_are_counted_without_being_read_again(spark, store, requests):
+    with counting(spark) as cost:
+        assert land_forecasts(store.run("fetch"), requests, SERVICE) == {"calls": 200, "answered": 100}
+    # The requests are counted and sent, and the calls are read only to land them.
+    assert cost["rows_read"] == 2 * 100 + 200
+
+
+def test_calls_are_counted_once_when_shuffles_are_lost(spark, store, requests):
+    with losing_shuffles(spark):
+        report = land_forecasts(store.run("fetch"), requests, replace(SERVICE, wave_requests=25), end_at_failure=True)
+    assert report == {"calls": 200, "answered": 100}
+
+
 def test_rows_are_credited_to_the_fetch_that_wins_them_whatever_else_came(store, replay):
     noon, one, later = "2024-03-09 12:00:00", "2024-03-09 13:00:00", RUN + timedelta(microseconds=1)
     answers = [
